@@ -1,0 +1,34 @@
+"""Run a one-document-to-many-rows step over Arrow batches."""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_ROWS_PER_BATCH = 10_000
+
+
+def flat_map_documents(documents: DataFrame, rows_of: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
+    """Call ``rows_of`` with the columns after ``doc_id``, and put that id in front of each row it gives."""
+    schema = StructType([documents.schema["doc_id"], *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def as_batch(ids: list, rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([ids, *zip(*rows)], schema=arrow_schema)
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, rows = [], []
+        for batch in batches:
+            for doc_id, *arguments in zip(*(column.to_pylist() for column in batch.columns)):
+                for row in rows_of(*arguments):
+                    ids.append(doc_id)
+                    rows.append(row)
+                    if len(rows) == _ROWS_PER_BATCH:
+                        yield as_batch(ids, rows)
+                        ids, rows = [], []
+        if rows:
+            yield as_batch(ids, rows)
+
+    return documents.mapInArrow(expand, schema)
