@@ -23,23 +23,21 @@ def cross_syntax_diff(documents: DataFrame, quads: DataFrame) -> DataFrame:
     counts and the triples in common, so a baseline's triples are not copied for each of its variants.
     """
     variants = materialize(_variants(documents))
-    ground_triple = F.when(is_ground(), fingerprint(*TRIPLE)).alias("triple")
     triples = materialize(
         join_lookup(default_graph(quads), variants, "doc_id")
-        .select("doc_id", "baseline_doc_id", *TRIPLE)
+        .select("doc_id", "baseline_doc_id", "p", is_ground().alias("ground"), fingerprint(*TRIPLE).alias("triple"))
         .distinct()
-        .select("doc_id", "baseline_doc_id", "p", ground_triple)
     )
     baseline, compared = triples.where("doc_id = baseline_doc_id"), triples.where("doc_id != baseline_doc_id")
-    shared = join_lookup(compared.where("triple IS NOT NULL"), baseline, ["baseline_doc_id", "triple"], "left_semi")
+    shared = join_lookup(compared.where("ground"), baseline.where("ground"), ["baseline_doc_id", "triple"], "left_semi")
     expected = baseline.groupBy("baseline_doc_id", "p").agg(
-        F.expr("count(triple) AS missing"), F.expr("-count_if(triple IS NULL) AS blank_delta")
+        F.expr("count_if(ground) AS missing"), F.expr("-count_if(NOT ground) AS blank_delta")
     )
     key = ("doc_id", "p", "baseline_doc_id")
     return (
         join_lookup(variants.where("doc_id != baseline_doc_id"), expected, "baseline_doc_id")
         .selectExpr(*key, "missing", "0 AS extra", "blank_delta")
-        .union(compared.selectExpr(*key, "0", "int(triple IS NOT NULL)", "int(triple IS NULL)"))
+        .union(compared.selectExpr(*key, "0", "int(ground)", "int(NOT ground)"))
         .union(shared.selectExpr(*key, "-1", "-1", "0"))
         .groupBy(*key)
         .agg(*(F.sum(name).alias(name) for name in ("missing", "extra", "blank_delta")))
@@ -50,13 +48,16 @@ def cross_syntax_diff(documents: DataFrame, quads: DataFrame) -> DataFrame:
 def same_graph_check(documents: DataFrame, quads: DataFrame) -> DataFrame:
     """Whether each document is the ``same`` graph as its baseline, up to the naming of blank nodes."""
     variants = materialize(_variants(documents))
-    triples = join_lookup(default_graph(quads), variants, "doc_id", "left_semi").select("doc_id", *TRIPLE).distinct()
-    ground = triples.where(is_ground()).select("doc_id", fingerprint(*TRIPLE).alias("triple"))
-    graphs = materialize(
-        variants.join(ground.groupBy("doc_id").agg(multiset_fingerprint("triple").alias("ground")), "doc_id", "left").join(
-            shape_fingerprints(triples.where(~is_ground())), "doc_id", "left"
-        )
+    statements = join_lookup(default_graph(quads), variants, "doc_id", "left_semi")
+    ground = (
+        statements.where(is_ground())
+        .select("doc_id", fingerprint(*TRIPLE).alias("triple"))
+        .distinct()
+        .groupBy("doc_id")
+        .agg(multiset_fingerprint("triple").alias("ground"))
     )
+    shapes = shape_fingerprints(statements.where(~is_ground()).select("doc_id", *TRIPLE).distinct())
+    graphs = materialize(variants.join(ground, "doc_id", "left").join(shapes, "doc_id", "left"))
     baselines = graphs.where("doc_id = baseline_doc_id").selectExpr("baseline_doc_id", "struct(ground, shape) AS baseline")
     verdict = (
         F.when(~F.equal_null("ground", "baseline.ground"), "ground_differs")

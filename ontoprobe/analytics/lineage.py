@@ -27,7 +27,7 @@ def version_lineage(quads: DataFrame) -> DataFrame:
     # A walk that enters a cycle goes all the way round, and stops just before its point of entry.
     on_cycles = traced.where("steps = 0")
     laps = on_cycles.groupBy("cycle").agg((F.count("*") - 1).alias("lap"))
-    stops = (
+    stops = materialize(
         join_lookup(on_cycles, laps, "cycle")
         .selectExpr("next AS end", "node AS oldest", "lap", "'cycle' AS ending")
         .union(versions.where("next IS NULL").selectExpr("node", "node", "0", "'first_release'"))
@@ -61,22 +61,34 @@ def import_rank(documents: DataFrame, quads: DataFrame) -> DataFrame:
 def class_hierarchy(documents: DataFrame, quads: DataFrame) -> DataFrame:
     """Parents, ancestors and nearest root of each class, across all current ontologies together."""
     subclass = (F.col("p") == RDFS + "subClassOf") & F.expr("s_kind = 'iri' AND o_kind = 'iri' AND s != o")
-    edges = current_statements(documents, quads.where(subclass)).selectExpr("s AS source", "o AS target")
-    ancestry = transitive_closure(edges)
-    parents = ancestry.where("distance = 1")
-    roots = parents.select("target").subtract(parents.select("source")).selectExpr("target", "true AS is_root")
-    below_roots = (
-        join_lookup(ancestry, roots, "target", "left")
+    edges = materialize(current_statements(documents, quads.where(subclass)).select("s", "o").distinct())
+    # There are several times more ancestors than edges, so the closure runs on numbers instead of IRIs.
+    classes = materialize(
+        edges.selectExpr("stack(2, s, 1, o, 0) AS (class_iri, parents)")
+        .groupBy("class_iri")
+        .agg(F.sum("parents").alias("parents"))
+        .withColumn("source", F.monotonically_increasing_id())
+    )
+    numbered = join_lookup(edges, classes.selectExpr("class_iri AS o", "source AS target"), "o")
+    numbered = join_lookup(numbered, classes.selectExpr("class_iri AS s", "source"), "s")
+    roots = classes.where("parents = 0").selectExpr("source AS target", "class_iri AS root_iri")
+    ancestry = (
+        join_lookup(transitive_closure(numbered), roots, "target", "left")
         .groupBy("source")
         .agg(
-            F.expr("count_if(distance = 1) AS parents"),
             F.expr("count_if(target != source) AS ancestors"),
             F.expr("bool_or(target = source) AS in_cycle"),
-            F.expr("min(struct(distance AS depth, target AS root_iri)) FILTER (WHERE is_root) AS nearest"),
+            F.expr("min(struct(distance, root_iri)) FILTER (WHERE root_iri IS NOT NULL) AS nearest"),
         )
-        .selectExpr("source AS class_iri", "parents", "ancestors", "in_cycle", "nearest.*")
     )
-    return below_roots.union(roots.selectExpr("target", "0", "0", "false", "0", "target"))
+    return classes.join(ancestry, "source", "left").selectExpr(
+        "class_iri",
+        "parents",
+        "coalesce(ancestors, 0) AS ancestors",
+        "coalesce(in_cycle, false) AS in_cycle",
+        "if(parents = 0, 0, nearest.distance) AS depth",
+        "if(parents = 0, class_iri, nearest.root_iri) AS root_iri",
+    )
 
 
 def list_members(quads: DataFrame) -> DataFrame:
@@ -114,7 +126,7 @@ def list_members(quads: DataFrame) -> DataFrame:
     )
     followers = triples.where("NOT is_first AND object != node").selectExpr("object AS node").distinct()
     heads = cells.join(followers, "node", "left_anti").selectExpr("node AS start")
-    visits = walk_chains(materialize(heads), cells.where("ending = 'cycle'"))
+    visits = walk_chains(heads, cells.where("ending = 'cycle'"))
     return (
         join_lookup(visits, cells, "node", "left")
         .groupBy("start")

@@ -115,7 +115,7 @@ def broken_references(documents: DataFrame, quads: DataFrame) -> DataFrame:
     """References from current ontologies to terms that are ``deprecated`` or ``undeclared`` in all of them."""
     is_standard = F.concat(F.substring_index("o", "#", 1), F.lit("#")).isin(RDF, RDFS, OWL, XSD) & F.col("o").contains("#")
     refers = F.col("p").isin(*_REFERRING_PREDICATES) & (F.col("o_kind") == "iri") & ~is_standard
-    references = (
+    references = materialize(
         current_statements(documents, quads.where(refers))
         .select("iri", *TRIPLE)
         .distinct()

@@ -9,7 +9,7 @@ from ontoprobe.operators.chains import trace_chains
 from ontoprobe.operators.inspection import is_success
 from ontoprobe.operators.iri_list import expand_probes
 from ontoprobe.operators.numbering import running_total
-from ontoprobe.operators.redirects import RecordedWeb, current_hops, redirect_links
+from ontoprobe.operators.redirects import RecordedWeb, current_hops
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.sources.web import TIMEOUT_SECONDS
 
@@ -73,9 +73,10 @@ def host_dependencies(iris: DataFrame, exchanges: DataFrame) -> DataFrame:
 
 def redirect_cycles(exchanges: DataFrame) -> DataFrame:
     """Every redirect loop, of any length, with the number of other addresses that lead into it."""
-    links = materialize(redirect_links(current_hops(exchanges)).select("node", "next"))
+    redirects = current_hops(exchanges).where("next_url IS NOT NULL")
+    links = redirects.selectExpr("struct(url, accept_header) AS node", "struct(next_url AS url, accept_header) AS next")
     return (
-        trace_chains(links)
+        trace_chains(materialize(links))
         .where("cycle IS NOT NULL")
         .groupBy(F.col("cycle.accept_header").alias("accept_header"), F.col("cycle.url").alias("first_url"))
         .agg(F.expr("count_if(steps = 0) AS cycle_length"), F.expr("count_if(steps > 0) AS feeder_urls"))

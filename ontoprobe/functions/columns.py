@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_HALVES = ("high", "low")
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` mentions it."""
@@ -23,11 +25,12 @@ def null_text() -> Column:
 
 
 def fingerprint(*columns: ColumnOrName) -> Column:
-    """A 128-bit identity for a tuple of values, which keeps nulls and empty texts apart."""
-    return F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32)
+    """A 128-bit stand-in for a tuple of values, as ``struct(high, low)``. It is fast, not cryptographic."""
+    # The hash skips nulls, so it is told where they were.
+    values = (*columns, *map(F.isnull, columns))
+    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in _HALVES))
 
 
-def multiset_fingerprint(fingerprints: ColumnOrName) -> Column:
-    """Aggregate a group's fingerprints into one, in any order and without collecting them."""
-    lanes = (F.conv(F.substring(fingerprints, start, 16), 16, 10).cast("decimal(28,0)") for start in (1, 17))
-    return fingerprint(F.count(fingerprints), *map(F.sum, lanes))
+def multiset_fingerprint(name: str) -> Column:
+    """Aggregate a column of fingerprints into one, in any order and without collecting them."""
+    return fingerprint(F.count(name), *(F.expr(f"sum(CAST({name}.{half} AS DECIMAL(28, 0)))") for half in _HALVES))

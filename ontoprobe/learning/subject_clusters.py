@@ -27,16 +27,14 @@ def cluster_ontologies(documents: DataFrame, quads: DataFrame, clusters: int = 8
     uses = materialize(current_statements(documents, texts).select("iri", F.explode(words("o")).alias("word")).distinct())
     vocabulary = uses.groupBy("word").count().where("count > 1")
     dimensions = min(_SLOTS_PER_WORD * vocabulary.count(), _MAX_DIMENSIONS)
+    slots = F.collect_set(F.pmod(F.hash("word"), F.lit(_MAX_DIMENSIONS)))
+    shared = join_lookup(uses, vocabulary, "word", "left_semi")
+    profiles = materialize(shared.groupBy("iri").agg(F.count("*").alias("word_count"), slots.alias("slots")))
     if not dimensions:
-        return uses.where("false").selectExpr("iri", "0L AS word_count", "0 AS cluster_no")
-
-    slots = (
-        join_lookup(uses, vocabulary, "word", "left_semi")
-        .groupBy("iri")
-        .agg(F.count("*").alias("word_count"), F.collect_set(F.pmod(F.hash("word"), F.lit(_MAX_DIMENSIONS))).alias("slots"))
-    )
-    present = HashingTF(inputCol="slots", outputCol="present", numFeatures=dimensions, binary=True).transform(slots)
-    vectors = materialize(Normalizer(inputCol="present", outputCol="features").transform(present).drop("slots", "present"))
+        return profiles.selectExpr("iri", "word_count", "0 AS cluster_no")
+
+    present = HashingTF(inputCol="slots", outputCol="present", numFeatures=dimensions, binary=True).transform(profiles)
+    vectors = Normalizer(inputCol="present", outputCol="features").transform(present)
     return _fit(vectors, clusters).transform(vectors).select("iri", "word_count", "cluster_no")
 
 
@@ -44,8 +42,9 @@ def _fit(vectors: DataFrame, clusters: int) -> KMeansModel:
     """On sparse text, k-means can settle on a few outliers and one cluster for the rest. Then it starts anew."""
     models = []
     for seed in range(_MAX_STARTS):
-        models.append(KMeans(k=clusters, seed=seed, maxIter=30, predictionCol="cluster_no").fit(vectors))
-        sizes = models[-1].summary.clusterSizes
-        if models[-1].summary.trainingCost < 1e-9 or (min(sizes) > 0 and 2 * max(sizes) <= sum(sizes)):
-            return models[-1]
+        model = KMeans(k=clusters, seed=seed, maxIter=30, solver="row", predictionCol="cluster_no").fit(vectors)
+        sizes = model.summary.clusterSizes
+        if model.summary.trainingCost < 1e-9 or (min(sizes) > 0 and 2 * max(sizes) <= sum(sizes)):
+            return model
+        models.append(model)
     return min(models, key=lambda model: max(model.summary.clusterSizes))

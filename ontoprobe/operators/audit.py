@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoprobe.operators.inspection import UNKNOWN_FORMAT, inspect_responses, is_success
@@ -84,9 +84,14 @@ def unknown_format_as_error(audit: DataFrame) -> DataFrame:
     return audit.withColumns({name: F.when(unknown, value).otherwise(F.col(name)) for name, value in legacy.items()})
 
 
+def accept_position() -> Column:
+    """The place, from 1, of a row's ``accept_header`` among the five rows of its line."""
+    return F.array_position(F.lit(list(ACCEPT_HEADERS)), F.col("accept_header"))
+
+
 def in_list_order(audit: DataFrame) -> DataFrame:
     """Sort by line of the list, then by media type. Only files for people need this."""
-    return audit.orderBy("line_no", F.array_position(F.lit(list(ACCEPT_HEADERS)), F.col("accept_header")))
+    return audit.orderBy("line_no", accept_position())
 
 
 def _audit_rows(responses: DataFrame, inspected: DataFrame, kept: list[str]) -> DataFrame:

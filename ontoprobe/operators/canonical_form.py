@@ -1,9 +1,11 @@
-"""Canonical labelling of one small, connected knot of blank nodes that refinement cannot tell apart."""
+"""Canonical labelling of the few blank nodes of a graph that refinement cannot tell apart."""
 
 import hashlib
 import sys
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 
@@ -14,8 +16,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Edge = tuple[str | None, str, str | None]
 
 
-def canonical_form(edges: list[Edge], chosen: str | None = None) -> tuple[str, list[str]]:
-    """A digest that only isomorphic graphs share, and the nodes in an order that maps one onto the other."""
+class Form(NamedTuple):
+    digest: str
+    """Shared by isomorphic graphs and no others."""
+    order: list[str]
+    """The nodes, in an order that maps graphs with the same digest onto each other."""
+    symmetric: set[tuple[str, str]]
+    """Pairs of nodes that were found to be interchangeable."""
+
+
+def canonical_form(edges: list[Edge], chosen: str | None = None) -> Form:
+    """The form of a graph, in which the node ``chosen`` counts as different from all others."""
     colours = _refine(edges, chosen)
     sizes = Counter(colours.values())
     fixed = {node: colour for node, colour in colours.items() if sizes[colour] == 1}
@@ -33,20 +44,24 @@ def canonical_form(edges: list[Edge], chosen: str | None = None) -> tuple[str, l
         parts[root(o if s is None else s)].append((s, label, o))
     settled = sorted(label for _, label, _ in parts.pop(None, ()))
     forms = sorted(map(canonical_form, parts.values()))
-    order = sorted(fixed, key=fixed.get) + [node for _, nodes in forms for node in nodes]
-    return _digest((settled, [digest for digest, _ in forms])), order
+    twins = (zip(one.order, other.order) for one, other in pairwise(forms) if one.digest == other.digest)
+    return Form(
+        _digest((settled, [form.digest for form in forms])),
+        sorted(fixed, key=fixed.get) + [node for form in forms for node in form.order],
+        set().union(*twins, *(form.symmetric for form in forms)),
+    )
 
 
-def _best_choice(edges: list[Edge], candidates: list[str]) -> tuple[str, list[str]]:
-    """Single out each candidate in turn. Two equal outcomes reveal a symmetry, which spares further trials."""
-    outcomes, symmetric, tried, orbit = {}, [], [], _roots(())
+def _best_choice(edges: list[Edge], candidates: list[str]) -> Form:
+    """Single out each candidate in turn, except those known to be interchangeable with one already tried."""
+    orders, symmetric, tried, orbit = {}, set(), [], _roots(())
     for node in candidates:
         if orbit(node) not in map(orbit, tried):
             tried.append(node)
-            digest, order = canonical_form(edges, node)
-            symmetric += zip(outcomes.setdefault(digest, order), order)
+            form = canonical_form(edges, node)
+            symmetric.update(form.symmetric, zip(orders.setdefault(form.digest, form.order), form.order))
             orbit = _roots(symmetric)
-    return min(outcomes.items())
+    return Form(*min(orders.items()), symmetric)
 
 
 def _refine(edges: list[Edge], chosen: str | None) -> dict[str, int]:
@@ -67,13 +82,14 @@ def _refine(edges: list[Edge], chosen: str | None) -> dict[str, int]:
         colours = {node: ranks[view] for node, view in views.items()}
 
 
-def _roots(pairs: Iterable[tuple[Hashable, Hashable]]):
+def _roots(pairs: Iterable[tuple[Hashable, Hashable]]) -> Callable[[Hashable], Hashable]:
     """A function that gives the same answer for all items connected by the pairs."""
     parent = {}
 
     def root(item):
         while parent.setdefault(item, item) != item:
-            parent[item] = item = parent[parent[item]]
+            parent[item] = parent[parent[item]]
+            item = parent[item]
         return item
 
     for one, other in pairs:

@@ -27,10 +27,11 @@ def follow_chains(links: DataFrame, max_steps: int | None = None, carry: Mapping
     pending = links.selectExpr("*", "next AS ahead", "1L AS steps", "false AS ended").select("node", "ahead", "ended", *carry)
     finished, reach = [], 1
     while True:
-        jumped = materialize(_jump(pending, _union(pending, *finished), carry))
+        jumped = _jump(pending, _union(pending, *finished), carry)
         reach *= FAN
         if max_steps is not None and reach > max_steps:
             return _union(jumped, *finished)
+        jumped = materialize(jumped)
         # If a pass ends no chain, none ever will: the nearest node to any end would have reached it.
         if not all(jumped.selectExpr("count_if(ended)", "count_if(NOT ended)").first()):
             return _union(jumped, *finished)
@@ -44,15 +45,15 @@ def trace_chains(links: DataFrame) -> DataFrame:
     A chain stops at a node without a successor or at the first node that lies on a cycle. In the
     second case ``cycle`` is the smallest node of that cycle; otherwise it is null.
     """
-    followed = follow_chains(links.withColumn("smallest", F.col("node")), carry={"smallest": "least"})
+    followed = follow_chains(links.withColumn("smallest", F.col("node")), carry={"smallest": "least", "next": "coalesce"})
     traced = followed.where("ended").selectExpr("node", "ahead AS end", "steps", "if(false, node, NULL) AS cycle")
     endless = followed.where("NOT ended")
     if endless.isEmpty():
         return traced
 
     cycles = _cycle_members(endless)
-    feeders = links.join(endless, "node", "left_semi").join(cycles, "node", "left_anti")
-    entering = follow_chains(materialize(feeders)).selectExpr("node", "ahead AS end", "steps")
+    feeders = endless.select("node", "next").join(cycles, "node", "left_anti")
+    entering = follow_chains(feeders).selectExpr("node", "ahead AS end", "steps")
     return _union(
         traced,
         cycles.selectExpr("node", "node AS end", "0L AS steps", "cycle"),
@@ -65,20 +66,29 @@ def walk_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     visits = starts.selectExpr("start", "start AS node", "0L AS step")
     jumps, reach, finished = links.select("node", "next"), 1, []
     while True:
-        shifted = [visits]
-        for _ in range(FAN - 1):
-            shifted.append(shifted[-1].join(jumps, "node").selectExpr("start", "next AS node", f"step + {reach} AS step"))
-        visits = materialize(_union(*shifted).groupBy("start", "node").agg(F.min("step").alias("step")))
+        passed = _take_jumps(visits, jumps).select("start", "step", F.posexplode("path").alias("jumps", "node"))
+        first_visit = F.min(F.col("step") + F.col("jumps").cast("bigint") * reach).alias("step")
+        visits = materialize(passed.where("node IS NOT NULL").groupBy("start", "node").agg(first_visit))
         reach *= FAN
         still_going = visits.where(F.col("step") == reach - 1).select("start")
         if still_going.isEmpty():
             return _union(visits, *finished)
         finished.append(join_lookup(visits, still_going, "start", "left_anti"))
-        visits = materialize(join_lookup(visits, still_going, "start", "left_semi"))
-        single = jumps.selectExpr("node AS next", "next AS further")
-        for _ in range(FAN - 1):
-            jumps = jumps.join(single, "next").selectExpr("node", "further AS next")
-        jumps = materialize(jumps)
+        visits = join_lookup(visits, still_going, "start", "left_semi")
+        longer = _take_jumps(jumps.selectExpr("node AS origin", "next AS node"), jumps)
+        jumps = materialize(longer.selectExpr("origin AS node", f"path[{FAN - 1}] AS next").where("next IS NOT NULL"))
+
+
+def _take_jumps(rows: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Add ``path``: the row's ``node`` and where ``FAN - 1`` jumps take it, null beyond the end."""
+    kept = [name for name in rows.columns if name != "node"]
+    rows = rows.withColumn("path", F.array("node"))
+    for _ in range(FAN - 1):
+        # A row that has run out keeps its last node, which matches nothing and spreads better than null.
+        rows = rows.join(jumps, "node", "left").selectExpr(
+            *kept, "coalesce(next, node) AS node", "array_append(path, next) AS path"
+        )
+    return rows
 
 
 def _union(*frames: DataFrame) -> DataFrame:

@@ -2,15 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ontoprobe.functions.columns import fingerprint
 from ontoprobe.functions.media import served_syntax
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.operators.statements import TRIPLE
-from ontoprobe.operators.versions import declared_versions, is_header_statement
+from ontoprobe.operators.versions import is_header_statement, last_versions
 from ontoprobe.readers.documents import read_statements, stage_by_syntax
 
 # The outcome texts of the audit table.
@@ -53,7 +52,7 @@ def ingest(documents: DataFrame, contexts: DataFrame | None = None) -> Ingested:
     staged = stage_by_syntax(documents)
     parsed = materialize(distinct_statements(read_statements(staged, contexts)))
     statements = valid_statements(parsed, first_errors(parsed)).select("doc_id", "stmt_pos", *TRIPLE, "g")
-    return Ingested(statements, _with_outcome(staged.drop("body"), _tally(parsed)))
+    return Ingested(statements, _with_outcome(staged.drop("body"), _summarize(parsed)))
 
 
 def inspect_responses(responses: DataFrame, contexts: DataFrame | None = None) -> DataFrame:
@@ -66,41 +65,41 @@ def inspect_responses(responses: DataFrame, contexts: DataFrame | None = None) -
     documents = responses.select(
         "exchange_id", served_syntax("content_type").alias("rdf_format"), F.col("url").alias("base_iri"), "body"
     ).withColumn("body", F.when(F.isnotnull("rdf_format"), F.col("body")))
-    content = F.unhex(fingerprint("rdf_format", "base_iri", F.sha2("body", 256)))
-    staged = stage_by_syntax(documents.withColumn("doc_id", content))
-    tally = materialize(_tally(distinct_statements(read_statements(staged, contexts))))
+    content = F.concat_ws(" ", "rdf_format", "base_iri", F.sha2(F.coalesce("body", F.lit(b"")), 256))
+    staged = stage_by_syntax(documents.withColumn("doc_id", F.unhex(F.substring(F.sha2(content, 256), 1, 32))))
+    summaries = _summarize(distinct_statements(read_statements(staged, contexts)))
     exchanges = staged.select("exchange_id", "rdf_format", "doc_id").distinct()
-    return _with_outcome(exchanges, tally).select("exchange_id", "rdf_format", *OUTCOME)
+    return _with_outcome(exchanges, summaries).select("exchange_id", "rdf_format", *OUTCOME)
 
 
-def _tally(statements: DataFrame) -> DataFrame:
-    """Shrink a document to one row of counts, its header statements and its errors."""
-    header = F.when(F.isnull("error") & is_header_statement(), F.struct(*TRIPLE, "g"))
-    return statements.groupBy("doc_id", header.alias("header"), "error").agg(
+def _summarize(statements: DataFrame) -> DataFrame:
+    """Counts, versions and first error of each document, in one pass over its distinct statements."""
+    # This aggregate leaves of a document only a row of counts, its header and its errors for the window.
+    header = F.when(F.isnull("error") & is_header_statement(), F.struct(*TRIPLE))
+    tally = statements.groupBy("doc_id", header.alias("header"), "error").agg(
         F.min("stmt_pos").alias("stmt_pos"),
         F.count_if(F.isnull("g")).alias("triples"),
         F.count("*").alias("statements"),
     )
+    document = Window.partitionBy("doc_id")
+    totals = {
+        "triples": F.sum("triples").over(document),
+        "statements": F.sum("statements").over(document),
+        "fault": F.min(F.when(F.isnotnull("error"), F.struct("stmt_pos", "error"))).over(document),
+    }
+    before_fault = tally.withColumns(totals).withColumn("header", F.expr("if(stmt_pos > fault.stmt_pos, NULL, header)"))
+    return materialize(last_versions(before_fault.select("*", "header.*"), *totals))
 
 
-def _with_outcome(documents: DataFrame, tally: DataFrame) -> DataFrame:
-    totals = tally.groupBy("doc_id").agg(
-        F.sum("triples").alias("triples"),
-        F.sum("statements").alias("statements"),
-        F.expr("min(struct(stmt_pos, error)) FILTER (WHERE error IS NOT NULL)").alias("fault"),
-    )
-    header = tally.where("header IS NOT NULL").select("doc_id", "stmt_pos", "header.*")
-    before_fault = join_lookup(header, totals, "doc_id").where("fault IS NULL OR stmt_pos < fault.stmt_pos")
-    summaries = totals.join(declared_versions(before_fault), "doc_id", "left")
-
+def _with_outcome(documents: DataFrame, summaries: DataFrame) -> DataFrame:
     parsed = F.expr("rdf_format IS NOT NULL AND fault IS NULL")
     message = F.when(parsed, PARSED).when(F.isnull("rdf_format"), UNKNOWN_FORMAT).otherwise(PARSE_ERROR)
     return join_lookup(documents, summaries, "doc_id", "left").select(
         *documents.columns,
         parsed.alias("parsed_successfully"),
         F.zeroifnull(F.when(parsed, F.col("triples"))).alias("triple_count"),
-        "current_version",
-        "previous_version",
+        F.col("current.o").alias("current_version"),
+        F.col("previous.o").alias("previous_version"),
         message.alias("message"),
         F.col("fault.error").alias("detail"),
         F.zeroifnull(F.when(parsed, F.col("statements"))).alias("stored_statements"),

@@ -1,9 +1,9 @@
 """Fingerprints of RDF graphs that ignore the naming of blank nodes.
 
 Blank nodes are coloured by their surroundings (colour refinement). A node whose colour is unique in
-its graph is *fixed*: the colour can stand in for its name. The nodes still *open* fall into connected
-parts, which are nearly always tiny and get an exact canonical form one by one. A large part is treated
-as a graph of its own and refined further, until it falls apart.
+its graph is *fixed*: the colour can stand in for its name. The nodes still *open* are nearly always
+few, and get an exact canonical form. Where they are many, they are split into connected parts, and a
+large part is treated as a graph of its own and refined further, until it falls apart.
 
 An edge table has ``scope`` (the graph), ``s_node`` and ``o_node`` (null unless open) and a ``label``
 that stands for everything else.
@@ -36,33 +36,40 @@ def shape_fingerprints(triples: DataFrame) -> DataFrame:
 
 
 def _shapes(edges: DataFrame) -> DataFrame:
-    """``scope`` and ``shape``: a sum over the settled edges and the shapes of the open parts."""
+    """``scope`` and ``shape``: a sum over the settled edges and the shapes of what is open."""
     pieces = edges.where(f"NOT ({_IS_OPEN})").select("scope", "label")
-    open_edges = edges.where(_IS_OPEN)
-    if not open_edges.isEmpty():
-        parted = _with_parts(open_edges)
-        part_shapes = _part_shapes(parted.drop("scope").withColumnRenamed("part", "scope"))
-        owners = parted.select("scope", "part").distinct()
-        pieces = pieces.union(owners.join(part_shapes.toDF("part", "shape"), "part").select("scope", "shape"))
+    small, large = _by_size(edges.where(_IS_OPEN))
+    pieces = pieces.union(_searched(small))
+    if large is not None:
+        parted = _with_parts(large)
+        part_shapes = _part_shapes(parted.drop("scope").withColumnRenamed("part", "scope")).toDF("part", "shape")
+        pieces = pieces.union(parted.select("scope", "part").distinct().join(part_shapes, "part").drop("part"))
     return pieces.groupBy("scope").agg(multiset_fingerprint("label").alias("shape"))
 
 
-def _with_parts(edges: DataFrame) -> DataFrame:
-    links = edges.where(_JOINS_OPEN_NODES).select(fingerprint("scope", F.col("s_node").alias("node")).alias("a"), fingerprint("scope", F.col("o_node").alias("node")).alias("b"))
-    anchored = edges.withColumn("node", fingerprint("scope", F.coalesce("s_node", "o_node").alias("node")))
-    joined = join_lookup(anchored, connected_components(links), "node", "left")
-    return materialize(joined.select(*edges.columns, F.coalesce("component", "node").alias("part")))
+def _part_shapes(edges: DataFrame) -> DataFrame:
+    small, large = _by_size(edges)
+    if large is None:
+        return _searched(small)
+    refined = _refine(large, _chain_positions(large))
+    # A large part is left to the search only if no node in it differs from its look-alikes in any way.
+    return _searched(small).union(_searched(large) if _progress(refined) == _progress(large) else _shapes(refined))
 
 
-def _part_shapes(edges: DataFrame) -> DataFrame:
-    oversized = materialize(edges.groupBy("scope").count().where(F.col("count") > SMALL_PART_EDGES))
+def _by_size(edges: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The edges of the scopes that are small enough to search, and those of the others, if any."""
+    oversized = edges.groupBy("scope").count().where(F.col("count") > SMALL_PART_EDGES)
     if oversized.isEmpty():
-        return _searched(edges)
-    small = _searched(join_lookup(edges, oversized, "scope", "left_anti"))
+        return edges, None
     large = materialize(join_lookup(edges, oversized, "scope", "left_semi"))
-    refined = _refine(large, _chain_positions(large))
-    # Only a part in which no node differs from its look-alikes in any way is left to the search.
-    return small.union(_searched(large) if _progress(refined) == _progress(large) else _shapes(refined))
+    return join_lookup(edges, oversized, "scope", "left_anti"), large
+
+
+def _with_parts(edges: DataFrame) -> DataFrame:
+    links = edges.where(_JOINS_OPEN_NODES).select(fingerprint("scope", "s_node"), fingerprint("scope", "o_node"))
+    anchored = edges.withColumn("node", fingerprint("scope", F.coalesce("s_node", "o_node")))
+    joined = join_lookup(anchored, connected_components(links.toDF("a", "b")), "node", "left")
+    return materialize(joined.select(*edges.columns, F.coalesce("component", "node").alias("part")))
 
 
 def _progress(edges: DataFrame) -> tuple:
@@ -109,7 +116,7 @@ def _searched(edges: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
     def digest(parts: pa.Array) -> pa.Array:
         forms = (canonical_form([tuple(edge.values()) for edge in part]) for part in parts.to_pylist())
-        return pa.array([form for form, _ in forms], pa.string())
+        return pa.array([form.digest for form in forms], pa.string())
 
     parts = edges.groupBy("scope").agg(F.collect_list(F.struct("s_node", F.col("label").cast("string"), "o_node")).alias("edges"))
     return parts.select("scope", fingerprint(digest("edges")).alias("shape"))

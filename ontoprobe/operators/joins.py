@@ -25,7 +25,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     if _fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
 
-    key_hash = f"xxhash64({', '.join(keys)})"
+    # Both sides must agree on which keys are hot, and equal numbers of different width hash differently.
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
     (hot_hashes,) = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], _HOT_SHARE).first()
     if not hot_hashes:
         return rows.join(lookup, keys, how)

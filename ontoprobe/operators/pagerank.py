@@ -44,7 +44,8 @@ def _spread(frontier: DataFrame, weighted: DataFrame, depth: int, steps: int) ->
     for step in range(1, steps + 1):
         sums = (F.expr(f"sum(share * after_{hop - 1}) AS after_{hop}") for hop in range(1, step + 1))
         arrived = moving.groupBy(F.col("target").alias("source")).agg(*sums).dropna(thresh=2)
-        moving = seeded.join(arrived, "source", "left")
+        # The sums are already partitioned by node, so a hash join adds no exchange, unlike a broadcast.
+        moving = seeded.join(arrived.hint("shuffle_hash"), "source", "left")
     columns = ", ".join(f"{depth + hop}, after_{hop}" for hop in range(1, steps + 1))
     return arrived.selectExpr("source AS node", f"stack({steps}, {columns}) AS (depth, inflow)").dropna()
 

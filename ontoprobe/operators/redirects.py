@@ -34,13 +34,6 @@ def current_hops(exchanges: DataFrame) -> DataFrame:
     )
 
 
-def redirect_links(hops: DataFrame) -> DataFrame:
-    """The redirects as chain links between ``struct(accept_header, url)`` nodes."""
-    return hops.where("next_url IS NOT NULL").selectExpr(
-        "struct(accept_header, url) AS node", "struct(accept_header, next_url AS url) AS next", "status_code"
-    )
-
-
 class RecordedWeb:
     """Recorded traffic with all its redirect chains worked out once, ready to answer any list of probes.
 
@@ -49,11 +42,16 @@ class RecordedWeb:
 
     def __init__(self, exchanges: DataFrame, trails: bool = False):
         self.exchanges = exchanges
-        self._hops = materialize(current_hops(exchanges))
         self._carried = {"trail": "concat"} if trails else {}
-        links = redirect_links(self._hops).withColumn("trail", F.expr("array(struct(node.url, status_code))"))
-        self._chains = follow_chains(links, MAX_REDIRECTS, self._carried).selectExpr(
-            "node.url", "node.accept_header", "ahead.url AS last_url", "steps", *self._carried
+        self._hops = materialize(current_hops(exchanges))
+        # Chains run on exchange ids, which are far smaller than URLs. An unrecorded target is null.
+        targets = self._hops.selectExpr("url AS next_url", "accept_header", "exchange_id AS next")
+        links = join_lookup(self._hops.where("next_url IS NOT NULL"), targets, ["next_url", "accept_header"], "left")
+        links = links.selectExpr("exchange_id AS node", "next", "array(struct(url, status_code)) AS trail")
+        self._ends = materialize(
+            self._hops.selectExpr("url", "accept_header", "exchange_id AS node")
+            .join(follow_chains(links, MAX_REDIRECTS, self._carried), "node", "left")
+            .selectExpr("url", "accept_header", "if(steps IS NULL, node, ahead) AS exchange_id", "steps", *self._carried)
         )
 
     def resolve(self, probes: DataFrame) -> DataFrame:
@@ -61,9 +59,9 @@ class RecordedWeb:
 
         The response is ``exchange_id, status_code, final_url, content_type, redirects``.
         """
-        request = ["url", "accept_header"]
-        chained = join_lookup(probes.withColumn("url", without_fragment("iri")), self._chains, request, "left")
-        answered = join_lookup(chained.withColumn("url", F.coalesce("last_url", "url")), self._hops, request, "left")
+        requests = probes.withColumn("url", without_fragment("iri"))
+        ended = join_lookup(requests, self._ends, ["url", "accept_header"], "left").drop("url")
+        answered = join_lookup(ended, self._hops.drop("accept_header", "next_url"), "exchange_id", "left")
         failure = (
             F.when(F.col("steps") > MAX_REDIRECTS, TOO_MANY_REDIRECTS)
             .when(F.isnull("exchange_id"), NOT_RECORDED)
@@ -82,3 +80,8 @@ class RecordedWeb:
             .withColumn("response", F.when(F.isnull("error_text"), response))
             .select(*probes.columns, "response.*", "error_text")
         )
+
+    def fetch(self, probes: DataFrame) -> DataFrame:
+        """``resolve``, with the ``body`` of each response as well."""
+        bodies = self.exchanges.where("body IS NOT NULL").select("exchange_id", "body").dropDuplicates(["exchange_id"])
+        return join_lookup(materialize(self.resolve(probes)), bodies, "exchange_id", "left")

@@ -4,6 +4,7 @@ A document's *triples* are its distinct statements in the default graph. Terms a
 and exact text; literals also by datatype and language. Blank node labels are local to a ``doc_id``.
 """
 
+import operator
 from collections.abc import Mapping
 from functools import reduce
 
@@ -83,7 +84,7 @@ def declares(*classes: str) -> Column:
 
 
 def matches(pattern: Pattern) -> Column:
-    """A triple pattern as a filter that Parquet can push down. A repeated variable means equal terms."""
+    """A triple pattern as a filter. A repeated variable means equal terms."""
     places = ((F.col("s"), F.col("s_kind")), (F.col("p"), F.lit("iri")), (F.col("o"), F.col("o_kind")))
     conditions, bound = [], {}
     for wanted, (text, kind) in zip(pattern, places, strict=True):
@@ -93,14 +94,15 @@ def matches(pattern: Pattern) -> Column:
             conditions += [text == bound[wanted][0], kind == bound[wanted][1]]
         elif wanted != "?":
             bound[wanted] = text, kind
-    return reduce(lambda left, right: left & right, conditions, F.lit(True))
+    return reduce(operator.and_, conditions, F.lit(True))
 
 
 def match_patterns(quads: DataFrame, patterns: Mapping[str, Pattern]) -> DataFrame:
     """The triples that match each named pattern, found in one scan."""
-    conditions = {name: matches(pattern) for name, pattern in patterns.items()}
-    any_pattern = reduce(lambda left, right: left | right, conditions.values())
-    names = F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
-    return distinct_triples(quads.where(any_pattern)).select(
+    # Parquet cannot compare two columns, so the scan is filtered as if each variable were a wildcard.
+    loosened = (tuple("?" if place.startswith("?") else place for place in pattern) for pattern in patterns.values())
+    names = F.array_compact(F.array(*(F.when(matches(pattern), name) for name, pattern in patterns.items())))
+    matching = quads.where(reduce(operator.or_, map(matches, loosened))).where(F.size(names) > 0)
+    return distinct_triples(matching).select(
         F.explode(names).alias("pattern_name"), "doc_id", "stmt_pos", "s", "s_kind", "p", "o", "o_kind"
     )

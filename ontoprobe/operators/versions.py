@@ -34,36 +34,39 @@ def ontology_subjects(quads: DataFrame) -> DataFrame:
     return default_graph(quads).where(_marks_ontology()).select("doc_id", "s", "s_kind").distinct()
 
 
-def version_statements(quads: DataFrame, field: str) -> DataFrame:
+def version_statements(quads: DataFrame, *fields: str) -> DataFrame:
     """All triples that give an ontology subject a ``current`` or a ``previous`` version."""
-    stated = quads.where(F.col("p") == VERSION_PREDICATES[field])
+    stated = quads.where(F.col("p").isin([VERSION_PREDICATES[field] for field in fields]))
     of_ontologies = join_lookup(stated, ontology_subjects(quads), ["doc_id", "s", "s_kind"], "left_semi")
     return distinct_triples(of_ontologies).select("doc_id", "stmt_pos", "s", "o", "o_kind")
 
 
-def _last_statements(header: DataFrame) -> DataFrame:
-    """Per document, ``struct(stmt_pos, o)`` of the winning triple of each field, by two aggregates."""
+def last_versions(header: DataFrame, *per_document: str) -> DataFrame:
+    """For each ``doc_id`` among distinct triples, ``struct(stmt_pos, o)`` of its ``current`` and ``previous`` version.
+
+    Rows without a triple keep their document in the result, and so do the ``per_document`` columns.
+    """
     statement = F.struct("stmt_pos", "o")
     last = (F.max(F.when(F.col("p") == p, statement)).alias(field) for field, p in VERSION_PREDICATES.items())
     return (
-        header.groupBy("doc_id", "s", "s_kind")
+        header.groupBy("doc_id", *per_document, "s", "s_kind")
         .agg(F.bool_or(_marks_ontology()).alias("is_ontology"), *last)
-        .where("is_ontology")
-        .groupBy("doc_id")
-        .agg(*(F.max(field).alias(field) for field in VERSION_PREDICATES))
+        .groupBy("doc_id", *per_document)
+        .agg(*(F.expr(f"max({field}) FILTER (WHERE is_ontology) AS {field}") for field in VERSION_PREDICATES))
     )
 
 
-def declared_versions(quads: DataFrame) -> DataFrame:
-    """``doc_id, current_version, previous_version`` of the documents that have an ontology subject."""
-    last = _last_statements(distinct_triples(quads.where(is_header_statement())))
-    return last.selectExpr("doc_id", "current.o AS current_version", "previous.o AS previous_version")
+def declared_versions(quads: DataFrame, also_for: DataFrame | None = None) -> DataFrame:
+    """``doc_id, current_version, previous_version`` of the documents with header statements or in ``also_for``."""
+    header = distinct_triples(quads.where(is_header_statement()))
+    if also_for is not None:
+        header = header.unionByName(also_for.select("doc_id"), allowMissingColumns=True)
+    return last_versions(header).selectExpr("doc_id", "current.o AS current_version", "previous.o AS previous_version")
 
 
 def version_summary(documents: DataFrame, quads: DataFrame) -> DataFrame:
     """The declared versions of every document in either table; null where there is none."""
-    ids = documents.select("doc_id").union(quads.select("doc_id")).distinct()
-    return ids.join(declared_versions(quads), "doc_id", "left")
+    return declared_versions(quads, also_for=documents.select("doc_id").union(quads.select("doc_id")).distinct())
 
 
 def version_declarations(quads: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def version_declarations(quads: DataFrame) -> DataFrame:
     header = materialize(distinct_triples(quads.where(is_header_statement())))
     subjects = header.where(_marks_ontology()).selectExpr("doc_id", "s", "s_kind", "true AS is_ontology").distinct()
     judged = join_lookup(header.where(_states_version()), subjects, ["doc_id", "s", "s_kind"], "left")
-    judged = join_lookup(judged, _last_statements(header), "doc_id", "left")
+    judged = join_lookup(judged, last_versions(header), "doc_id", "left")
     outcome = (
         F.when(F.isnull("is_ontology"), "ignored")
         .when(F.expr("stmt_pos IN (current.stmt_pos, previous.stmt_pos)"), "reported")

@@ -4,4 +4,6 @@ Each syntax has its own reader. All of them take ``doc_id, rdf_format, base_iri,
 ``doc_id, stmt_pos, s, p, o, is_literal, o_datatype, o_lang, g, error``, with blank nodes written as
 ``_:label``. A fault never fails a task: it becomes a row with ``error`` set, positioned after the
 statements that were complete before it. ``documents.read_statements`` combines the readers.
+
+The large expressions of a reader take about a second to build from Python, so they are built once.
 """

@@ -10,9 +10,14 @@ and the punctuation ``. ; , [ ] ( )`` as itself.
 """
 
 import re
+from array import array
+from itertools import chain
 
-# Terms that no token spells out. Numbers below NIL are the later cells of a collection.
-FIRST, REST, NIL = -1, -2, -3
+import numpy as np
+import pyarrow as pa
+
+# Stand-ins for token positions. Numbers below FAULT are the later cells of a collection.
+FIRST, REST, NIL, FAULT = -1, -2, -3, -4
 
 _VERBS = {"I": "object", "a": "object", "h": "has", "i": "is"}
 _ENDS = {".": "subject", "]": None}
@@ -33,18 +38,29 @@ _OPENERS = {"[": "verb", "(": "first member"}
 _ANNOTATED_STRING = re.compile(r"S@|S\^I")
 
 
-def arrange(symbols: str) -> list[tuple[int | None, int | None, int]]:
+def arrange_all(pieces: pa.Array) -> pa.Array:
+    """``arrange`` for a batch, as lists of ``struct(s, p, o)``. The positions are packed as they come."""
+    positions, offsets = array("i"), [0]
+    for symbols in pieces.to_pylist():
+        positions.extend(chain.from_iterable(arrange(symbols)))
+        offsets.append(len(positions) // 3)
+    columns = np.asarray(positions, np.int32).reshape(-1, 3).T
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(columns), names=["s", "p", "o"]))
+
+
+def arrange(symbols: str) -> list[tuple[int, int, int]]:
     """Triples of token positions, in the order written.
 
-    At a fault, the triples of the unfinished statement give way to ``(None, None, position)``.
+    At a fault, the triples of the unfinished statement give way to ``(FAULT, FAULT, position)``.
     """
     triples, enclosing, complete = [], [], 0
-    state, subject, verb, inverse = "subject", None, None, False
+    state, subject, verb, inverse = "subject", FAULT, FAULT, False
     for at, symbol in enumerate(_ANNOTATED_STRING.sub(lambda match: "S".ljust(len(match[0])), symbols)):
         if symbol == " ":
             continue
-        if symbol not in _GRAMMAR[state] or symbol == ("." if enclosing else "]"):
-            return [*triples[:complete], (None, None, at)]
+        wrong_end, literal_subject = symbol == ("." if enclosing else "]"), inverse and symbol in "SN"
+        if symbol not in _GRAMMAR[state] or wrong_end or literal_subject:
+            return [*triples[:complete], (FAULT, FAULT, at)]
 
         if state == "object":
             triples.append((at, verb, subject) if inverse else (subject, verb, at))
@@ -55,7 +71,7 @@ def arrange(symbols: str) -> list[tuple[int | None, int | None, int]]:
         elif state == "first member":
             triples.append((subject, FIRST, at))
         elif state == "member":
-            cell = NIL - at
+            cell = FAULT - at
             triples += [(subject, REST, cell), (cell, FIRST, at)]
             subject = cell
         elif symbol in "Ia":
@@ -64,9 +80,9 @@ def arrange(symbols: str) -> list[tuple[int | None, int | None, int]]:
         state = _GRAMMAR[state][symbol]
         if symbol in _OPENERS:
             enclosing.append((state, subject, verb, inverse))
-            state, subject = _OPENERS[symbol], at
+            state, subject, inverse = _OPENERS[symbol], at, False
         elif state is None:
             state, subject, verb, inverse = enclosing.pop()
         elif symbol == ".":
             complete = len(triples)
-    return triples if state == "subject" else [*triples[:complete], (None, None, len(symbols))]
+    return triples if state == "subject" else [*triples[:complete], (FAULT, FAULT, len(symbols))]

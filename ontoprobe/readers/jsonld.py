@@ -1,5 +1,7 @@
 """JSON-LD 1.1. Remote contexts come from a table of ``url`` and ``body``, never from the network."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ def read_jsonld(documents: DataFrame, contexts: DataFrame | None = None) -> Data
     return values.where(F.isnotnull("error") | _is_well_formed())
 
 
+@cache
 def _is_well_formed() -> Column:
     """JSON-LD leaves out statements with relative IRIs, blank predicates or malformed language tags."""
     node = rf"\A_:|{_IRI}"

@@ -1,6 +1,8 @@
 """N-Triples and N-Quads, read entirely with built-in expressions."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoprobe.functions.columns import let
@@ -12,7 +14,8 @@ SYNTAXES = ("nt", "nquads")
 LINES_PER_PIECE = 2000
 
 _GAP = r"[ \t]*+"
-_IRI = f"<(?!>)({IRI_TEXT})>"
+# Once its brackets are gone, an IRI must not pass for an absent term or a blank node.
+_IRI = rf"<(?![>_]|\\(?:u|U0000)005[Ff])({IRI_TEXT})>"
 _NODE = rf"(?:{_IRI}|(_:[{NAME_START}_:0-9](?:\.*+[{NAME_PART}:]++)*+))"
 _LITERAL = rf"""(")({quoted_text('"')})"(?:{_GAP}\^\^{_GAP}{_IRI}|{_GAP}@({LANGUAGE}))?+"""
 _LINE_END = rf"{_GAP}(?:#(?s:.*+))?+\z"
@@ -42,11 +45,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Also needs ``rdf_format`` and ``line_no``. Blank and comment lines are dropped. A null line
     stands for bytes that are not UTF-8.
     """
+    is_filler = F.regexp_like("line_text", F.lit(rf"\A{_LINE_END}"))
+    stated = lines.where(F.isnull("line_text") | ~is_filler)
+    return stated.withColumn("fields", _fields()).withColumns(_statement_columns()).drop("fields")
+
+
+@cache
+def _fields() -> Column:
+    """The unescaped ``_FIELDS`` of a line. A line that does not match stays whole, as a single field."""
     line = F.col("line_text")
     split = F.split(F.regexp_replace(line, _STATEMENT, "\n".join(_FIELDS.values())), "\n")
-    fields = let(split, lambda raw: F.when(line.contains("\\"), F.transform(raw, unescape)).otherwise(raw))
-    stated = lines.where(line.isNull() | ~line.rlike(rf"\A{_LINE_END}")).withColumn("fields", fields)
+    has_escapes = line.contains("\\")
+    return let(split, lambda raw: F.when(has_escapes & (F.size(raw) > 1), F.transform(raw, unescape)).otherwise(raw))
+
 
+@cache
+def _statement_columns() -> dict[str, Column]:
     s, p, o, quote, datatype, language, graph = (F.get("fields", index) for index in range(len(_FIELDS)))
     is_literal = quote != ""
     iris = F.concat_ws("\n", s, p, F.when(~is_literal, o), datatype, graph)
@@ -55,19 +69,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when((graph != "") & (F.col("rdf_format") == "nt"), "has a fourth term")
         .when(~iris.rlike(rf"\A(?:(?:{SCHEME}|_:)[^\n]*+\n*+)++\z"), "has a relative IRI")
     )
-    error = F.when(line.isNull(), "the text is not UTF-8").otherwise(
+    error = F.when(F.isnull("line_text"), "the text is not UTF-8").otherwise(
         F.concat(F.format_string("line %d ", "line_no"), problem)
     )
     empty = F.lit("")
-    return stated.withColumns(
-        {
-            "s": s,
-            "p": p,
-            "o": o,
-            "is_literal": is_literal,
-            "o_datatype": F.nullif(datatype, empty),
-            "o_lang": F.nullif(language, empty),
-            "g": F.nullif(graph, empty),
-            "error": error,
-        }
-    ).drop("fields")
+    return {
+        "s": s,
+        "p": p,
+        "o": o,
+        "is_literal": is_literal,
+        "o_datatype": F.nullif(datatype, empty),
+        "o_lang": F.nullif(language, empty),
+        "g": F.nullif(graph, empty),
+        "error": error,
+    }

@@ -1,5 +1,7 @@
 """RDF/XML: the productions of the RDF 1.1 XML Syntax as column expressions over a table of elements."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,13 @@ _PROPERTY_ATTRIBUTES = _rdf("parseType", "resource", "nodeID", "datatype")
 def read_rdfxml(documents: DataFrame) -> DataFrame:
     """The statements of RDF/XML documents. A fault voids the whole top-level node that holds it."""
     distinct = documents.select("doc_id", "base_iri", "body").dropDuplicates(["doc_id"])
-    elements = _classified(flat_map_documents(distinct, element_rows, COLUMNS))
-    checked = elements.withColumn("error", F.coalesce("error", _fault()))
+    elements = flat_map_documents(distinct, element_rows, COLUMNS)
+    checked = (
+        elements.withColumn("properties", _property_attributes())
+        .withColumn("markers", F.array_except(F.map_keys("attributes"), F.map_keys("properties")))
+        .withColumn("form", _form())
+        .withColumn("error", F.coalesce("error", _fault()))
+    )
     placeholder = F.array(_triple(null_text(), null_text(), null_text()))
     triples = F.when(F.isnull("error"), _triples()).otherwise(placeholder)
     return checked.select("doc_id", "element_no", "top_no", "error", F.posexplode(triples)).selectExpr(
@@ -45,26 +52,28 @@ def _attribute(name: str) -> Column:
     return F.try_element_at("attributes", F.lit(RDF + name))
 
 
-def _classified(elements: DataFrame) -> DataFrame:
-    """Part the attributes into ``markers`` and ``properties``, and name the ``form`` of each element."""
-    reserved = [*_SYNTAX_NAMES, *_rdf("Description", "li")]
+@cache
+def _property_attributes() -> Column:
+    """The attributes that state something. The others are *markers* that steer the syntax."""
+    return F.map_filter("attributes", lambda name, _: ~name.isin(*_SYNTAX_NAMES, *_rdf("Description", "li")))
+
+
+@cache
+def _form() -> Column:
+    """Which production an element falls under."""
     parse_type = _attribute("parseType")
     names_a_resource = F.isnotnull(F.coalesce(_attribute("resource"), _attribute("nodeID")))
     return (
-        elements.withColumn("properties", F.map_filter("attributes", lambda name, _: ~name.isin(reserved)))
-        .withColumn("markers", F.array_except(F.map_keys("attributes"), F.map_keys("properties")))
-        .withColumn(
-            "form",
-            F.when(F.col("is_node"), "node")
-            .when(parse_type.isin("Resource", "Collection"), parse_type)
-            .when(F.isnotnull(parse_type), "markup")
-            .when(F.size("members") > 0, "nested")
-            .when(names_a_resource | (F.size("properties") > 0), "reference")
-            .otherwise("text"),
-        )
+        F.when(F.col("is_node"), "node")
+        .when(parse_type.isin("Resource", "Collection"), parse_type)
+        .when(F.isnotnull(parse_type), "markup")
+        .when(F.size("members") > 0, "nested")
+        .when(names_a_resource | (F.size("properties") > 0), "reference")
+        .otherwise("text")
     )
 
 
+@cache
 def _fault() -> Column:
     name, form, is_node = F.col("name"), F.col("form"), F.col("is_node")
     markers = F.when(is_node, F.col("markers")).otherwise(F.array_remove("markers", RDF + "ID"))
@@ -95,6 +104,7 @@ def _triple(
     return F.struct(*((null_text() if value is None else F.lit(value)).alias(name) for name, value in fields.items()))
 
 
+@cache
 def _triples() -> Column:
     """Everything that one element states, as an array."""
     name, form, node, language = F.col("name"), F.col("form"), F.col("node"), F.col("language")

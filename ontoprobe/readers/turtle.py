@@ -6,14 +6,15 @@ Tokenising, prefix expansion, IRI resolution and unescaping are column expressio
 matching of brackets is left to a helper.
 """
 
-import pyarrow as pa
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoprobe.functions.columns import let, null_text, translate
 from ontoprobe.functions.text import utf8_text
 from ontoprobe.functions.urls import resolve_reference
-from ontoprobe.readers.helpers.nesting import NIL, arrange
+from ontoprobe.readers.helpers.nesting import FAULT, arrange_all
 from ontoprobe.readers.terminals import ESCAPE, HEX, IRI_TEXT, LANGUAGE, NAME_PART, NAME_START, quoted_text, unescape
 from ontoprobe.vocabulary import OWL, RDF, XSD
 
@@ -48,7 +49,7 @@ _TOKEN = "|".join(
 )
 _JUNK = rf"(?!{_DIRECTIVE})(?:[{NAME_PART}]++|[^.])"
 _PREAMBLE = rf"(?:{_GAP}(?:{_DIRECTIVE}))*+"
-_PIECE = rf"\G(?!\z){_PREAMBLE}(?:(?:{_GAP}(?:{_TOKEN}|{_JUNK}))*+{_GAP}\.?+){{1,{STATEMENTS_PER_PIECE}}}+"
+_PIECE = rf"\G(?:\A|(?!\z)){_PREAMBLE}(?:(?:{_GAP}(?:{_TOKEN}|{_JUNK}))*+{_GAP}\.?+){{1,{STATEMENTS_PER_PIECE}}}+"
 # Junk is matched outside the group, so it comes out as an empty token.
 _TOKENS = rf"\G(?:\A{_PREAMBLE})?+{_GAP}(?:({_TOKEN}|\.)|{_JUNK})"
 
@@ -58,25 +59,37 @@ _KEYWORD_IRIS = {"a": RDF + "type", "=": OWL + "sameAs"}
 
 def read_turtle(documents: DataFrame) -> DataFrame:
     """The statements of Turtle and N3 documents. Formulas, variables, paths and rules are errors."""
+    texts = documents.withColumn("pieces", F.regexp_extract_all(utf8_text(F.col("body")), F.lit(_PIECE), 0))
+    pieces = (
+        texts.select("doc_id", "rdf_format", F.posexplode_outer(_scoped_pieces()))
+        .selectExpr("doc_id", "rdf_format", "coalesce(pos, 0) AS piece_no", "col.pieces AS piece", "col.scopes AS scope")
+        .dropDuplicates(["doc_id", "piece_no"])
+    )
+    tokens, token_texts, symbols, statements = _piece_steps()
+    arranged = F.arrow_udf(arrange_all, "array<struct<s: int, p: int, o: int>>")
+    return (
+        pieces.withColumn("tokens", tokens)
+        .withColumn("texts", token_texts)
+        .withColumn("symbols", symbols)
+        .withColumn("triples", arranged(F.array_join("symbols", "")))
+        .select("doc_id", F.inline(statements))
+    )
 
-    @F.arrow_udf("array<struct<s: int, p: int, o: int>>")
-    def arranged(symbols: pa.Array) -> pa.Array:
-        triple = pa.struct([(name, pa.int32()) for name in "spo"])
-        return pa.array([arrange(piece) for piece in symbols.to_pylist()], pa.list_(triple))
 
+@cache
+def _piece_steps() -> tuple[Column, ...]:
     undecodable = F.array(F.lit(""))
     return (
-        _pieces(documents)
-        .withColumn("tokens", F.coalesce(F.regexp_extract_all("piece", F.lit(_TOKENS), 1), undecodable))
-        .withColumn("texts", F.transform("tokens", _token_text))
-        .withColumn("symbols", F.zip_with("tokens", "texts", _token_symbol))
-        .withColumn("triples", arranged(F.array_join("symbols", "")))
-        .select("doc_id", F.inline(F.transform("triples", _statement)))
+        F.coalesce(F.regexp_extract_all("piece", F.lit(_TOKENS), 1), undecodable),
+        F.transform("tokens", _token_text),
+        F.zip_with("tokens", "texts", _token_symbol),
+        F.transform("triples", _statement),
     )
 
 
-def _pieces(documents: DataFrame) -> DataFrame:
-    """One row per run of statements, with the ``scope`` that the directives up to there have built."""
+@cache
+def _scoped_pieces() -> Column:
+    """Each of a document's ``pieces`` with the scope that the directives up to there have built."""
 
     def with_next_scope(scopes: Column, piece: Column) -> Column:
         directives = F.regexp_extract_all(piece, F.lit(rf"\G{_GAP}({_DIRECTIVE})"), 1)
@@ -84,12 +97,7 @@ def _pieces(documents: DataFrame) -> DataFrame:
 
     outer_scope = F.expr("array(struct(base_iri AS base, CAST(map() AS MAP<STRING, STRING>) AS prefixes))")
     scopes = F.slice(F.aggregate("pieces", outer_scope, with_next_scope), 2, F.size("pieces"))
-    return (
-        documents.withColumn("pieces", F.regexp_extract_all(utf8_text(F.col("body")), F.lit(_PIECE), 0))
-        .select("doc_id", "rdf_format", F.posexplode_outer(F.arrays_zip("pieces", scopes.alias("scopes"))))
-        .selectExpr("doc_id", "rdf_format", "coalesce(pos, 0) AS piece_no", "col.pieces AS piece", "col.scopes AS scope")
-        .dropDuplicates(["doc_id", "piece_no"])
-    )
+    return F.arrays_zip("pieces", scopes.alias("scopes"))
 
 
 def _apply_directive(scope: Column, directive: Column) -> Column:
@@ -156,7 +164,7 @@ def _statement(triple: Column, position: Column) -> Column:
     list_terms = F.array(*(F.lit(RDF + name) for name in ("nil", "rest", "first")))
 
     def term(at: Column) -> Column:
-        implied = F.when(at >= NIL, F.try_element_at(list_terms, at)).otherwise(_fresh_blank_node(at))
+        implied = F.when(at > FAULT, F.try_element_at(list_terms, at)).otherwise(_fresh_blank_node(at))
         return F.when(at >= 0, F.get("texts", at)).otherwise(implied)
 
     at = triple["o"]
@@ -180,5 +188,5 @@ def _statement(triple: Column, position: Column) -> Column:
         F.when(symbol == "N", bare_datatype).when(annotation == "^", F.get("texts", at + 2)).alias("o_datatype"),
         F.when(annotation == "@", F.get("texts", at + 1)).alias("o_lang"),
         null_text().alias("g"),
-        F.when(F.isnull(triple["p"]), fault).alias("error"),
+        F.when(triple["p"] == FAULT, fault).alias("error"),
     )

@@ -26,15 +26,16 @@ class CsvTables(NamedTuple):
     files: DataFrame
     """``csv_id, header, record_count, problem``: one row per file; ``problem`` says why it is unreadable."""
     records: DataFrame
-    """``csv_id, record_no, cells`` after the headers, numbered from 1; an empty cell is null.
-
-    Records of unreadable files are included; they drop out in the join with ``readable``.
-    """
+    """``csv_id, record_no, cells`` of all files, numbered from 1 after the header; an empty cell is null."""
 
     @property
     def readable(self) -> DataFrame:
         return self.files.where("problem IS NULL").drop("problem")
 
+    @property
+    def readable_records(self) -> DataFrame:
+        return join_lookup(self.records, self.readable, "csv_id", "left_semi")
+
     @property
     def unreadable(self) -> DataFrame:
         return self.files.where("problem IS NOT NULL").select("csv_id", "problem")

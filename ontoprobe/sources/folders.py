@@ -22,10 +22,10 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``uri``, relative ``file_path`` and ``body`` of every file below a folder, empty ones included."""
     scan = _scan(spark, folder)
-    uri = F.col("_metadata.file_path")
-    filled = scan.select(uri.alias("uri"), relative_path(spark, folder, uri).alias("file_path"), F.col("content").alias("body"))
-    empty = _listing(scan, folder).join(filled, "file_path", "left_anti")
-    return filled.unionByName(empty.withColumn("body", F.lit(b"")))
+    contents = scan.select(relative_path(spark, folder, F.col("_metadata.file_path")).alias("file_path"), "content")
+    # The shuffle also packs small files into partitions of a useful size.
+    files = _listing(scan, folder).join(contents.hint("merge"), "file_path", "left")
+    return files.select("uri", "file_path", F.coalesce("content", F.lit(b"")).alias("body"))
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:

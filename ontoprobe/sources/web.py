@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ontoprobe.functions.columns import fingerprint
 from ontoprobe.functions.media import shown_content_type
 from ontoprobe.functions.urls import host_of
 from ontoprobe.vocabulary import ACCEPT_HEADERS
@@ -58,7 +57,7 @@ def fetch_responses(
     fetched = spread.mapInArrow(partial(_fetch_all, session_factory, timeout, to_arrow_schema(schema)), schema)
     return fetched.withColumns(
         {
-            "exchange_id": fingerprint("iri", "accept_header"),
+            "exchange_id": F.monotonically_increasing_id(),
             "content_type": F.when(F.isnull("error_text"), shown_content_type("content_type")),
         }
     )
