@@ -1,5 +1,7 @@
 """The few Hadoop file system calls that PySpark has no public API for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,16 +23,21 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-
-
 def absolute_path(spark: SparkSession, path: str) -> str:
     """A path from the root of its file system, without scheme or authority."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().getPath()
+
+
+class TemporaryFolder:
+    """A new folder under ``parent`` that goes away on ``cleanup`` or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/ontoprobe-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def cleanup(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -5,8 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ontoprobe.functions.columns import null_text
 from ontoprobe.functions.media import syntax_from_suffix
-from ontoprobe.operators.inspection import Ingested, ingest
+from ontoprobe.operators.inspection import Ingested, ingest, unread_documents
 from ontoprobe.operators.numbering import number_scanned_rows
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.operators.statements import TRIPLE
@@ -15,6 +16,9 @@ from ontoprobe.readers.documents import with_term_kinds
 from ontoprobe.sinks.output import write_table
 from ontoprobe.sources.folders import list_folder, read_folder, relative_path
 
+# A document is one Spark row, which must stay below 2 GiB. ``load_dumps`` has no such limit.
+MAX_DOCUMENT_BYTES = 1 << 30
+
 
 class LoadedDumps(NamedTuple):
     statements: DataFrame
@@ -31,19 +35,14 @@ def ingest_folder(
     Writes ``statements``, ``status`` and ``quarantine`` under ``output``, in place of an earlier load.
     ``bases`` gives the ``base_iri`` at which a ``file_path`` was published; the default is its own URI.
     """
-    files = read_folder(spark, folder)
-    if bases is None:
-        files = files.withColumn("base_iri", F.col("uri"))
-    else:
-        files = files.join(bases, "file_path", "left").withColumn("base_iri", F.coalesce("base_iri", "uri"))
-    documents = files.select(F.col("file_path").alias("doc_id"), syntax_from_suffix("file_path").alias("rdf_format"), "base_iri", "body")
-    return store_ingested(ingest(documents, contexts), output)
-
+    files, oversized = read_folder(spark, folder, MAX_DOCUMENT_BYTES)
+    based = files.withColumn("base_iri", null_text()) if bases is None else files.join(bases, "file_path", "left")
+    named = (F.col("file_path").alias("doc_id"), syntax_from_suffix("file_path").alias("rdf_format"))
+    ingested = ingest(based.select(*named, F.coalesce("base_iri", "uri").alias("base_iri"), "body"), contexts)
+    refused = unread_documents(oversized.select(*named, F.col("uri").alias("base_iri")), "the file is too large")
 
-def store_ingested(ingested: Ingested, output: str) -> Ingested:
-    """Write the statements, the status of every document, and the reason for each one that was left out."""
     statements = write_table(ingested.statements, f"{output}/statements")
-    status = write_table(ingested.status, f"{output}/status")
+    status = write_table(ingested.status.unionByName(refused), f"{output}/status")
     write_table(status.where("NOT parsed_successfully").select("doc_id", "message", "detail"), f"{output}/quarantine")
     return Ingested(statements, status)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontoprobe.operators.audit import AUDIT_SCHEMA, Auditor
-from ontoprobe.operators.scratch import materialize
+from ontoprobe.operators.scratch import materialize, scratch_scope
 from ontoprobe.sinks.stored_table import StoredTable
 
 
@@ -36,5 +36,6 @@ def resume_audit(
     todo = list(zip([None, *ends], ends))[:max_batches]
     for after, end in todo:
         batch = pending.where(F.col("line_no") <= end if after is None else F.col("line_no").between(after + 1, end))
-        store.append(audit(batch).withColumn("attempt", F.lit(attempt)))
+        with scratch_scope(iris.sparkSession):
+            store.append(audit(batch).withColumn("attempt", F.lit(attempt)))
     return len(ends) - len(todo)

@@ -72,6 +72,19 @@ def inspect_responses(responses: DataFrame, contexts: DataFrame | None = None) -
     return _with_outcome(exchanges, summaries).select("exchange_id", "rdf_format", *OUTCOME)
 
 
+def unread_documents(documents: DataFrame, reason: str) -> DataFrame:
+    """Status rows for documents that could not even be handed to a reader."""
+    return documents.selectExpr(
+        "*",
+        "false AS parsed_successfully",
+        "0L AS triple_count",
+        "string(NULL) AS current_version",
+        "string(NULL) AS previous_version",
+        f"if(rdf_format IS NULL, '{UNKNOWN_FORMAT}', '{PARSE_ERROR}') AS message",
+        "0L AS stored_statements",
+    ).withColumn("detail", F.when(F.isnotnull("rdf_format"), reason))
+
+
 def _summarize(statements: DataFrame) -> DataFrame:
     """Counts, versions and first error of each document, in one pass over its distinct statements."""
     # This aggregate leaves of a document only a row of counts, its header and its errors for the window.

@@ -17,12 +17,12 @@ def _fits_broadcast(frame: DataFrame) -> bool:
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join many ``rows`` per key with the few that ``lookup`` has (inner, left, semi or anti).
 
-    A lookup within the session's broadcast limit needs no shuffle. Beyond it, one pass over the keys
-    of ``rows`` finds the hot ones (at most 1 / ``_HOT_SHARE``), and only those are salted. That pass
-    recomputes ``rows``, so it should be a scan or a materialised table.
+    A lookup within the session's broadcast limit needs no shuffle, and so few rows have no hot key worth
+    the name. Otherwise one pass over the keys of ``rows`` finds the hot ones (at most 1 / ``_HOT_SHARE``),
+    and only those are salted. That pass recomputes ``rows``, so it should be cheap or materialised.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(lookup):
+    if _fits_broadcast(lookup) or _fits_broadcast(rows):
         return rows.join(lookup, keys, how)
 
     # Both sides must agree on which keys are hot, and equal numbers of different width hash differently.

@@ -7,14 +7,17 @@ column pruning and true sizes to plan joins with.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ontoprobe import filesystem
+from ontoprobe.filesystem import TemporaryFolder
 
 _SETTING = "spark.checkpoint.dir"
-_own_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,14 +30,28 @@ def _shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = _shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = TemporaryFolder(spark, shared)
+    return _scope_folder.get() or _application_folders[shared]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the tables made within the block when it ends, so that a long series of batches does not pile them up."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.cleanup()
+
+
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """An unused path on shared storage that lasts as long as the application."""
-    shared = _shared_folder(spark).rstrip("/")
-    if shared not in _own_folders:
-        own = f"{shared}/ontoprobe-{uuid.uuid4().hex}"
-        filesystem.create_temporary_folder(spark, own)
-        _own_folders[shared] = own
-    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
+    """An unused path on shared storage that lasts as long as the ``scratch_scope``, or else the application."""
+    return f"{_current_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

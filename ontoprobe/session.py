@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of every column expression dominates the planning of short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One audit generates more classes than the default cache holds, so each batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

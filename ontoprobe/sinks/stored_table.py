@@ -29,12 +29,15 @@ class _Load(NamedTuple):
 class StoredTable:
     """``key`` names the non-null columns that rows are replaced by; without it, rows are only appended.
 
-    Once ``max_deltas`` replacing loads have piled up, the next one writes the whole table, and the
-    folders before it are no longer read.
+    Once ``max_deltas`` loads have piled up, the next one writes the whole table, and the folders before
+    it are no longer read. Appended loads cost a reader little, so by default many more may pile up.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), max_deltas: int = 20):
-        self._spark, self._path, self._key, self._max_deltas = spark, path, list(key), max_deltas
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), max_deltas: int | None = None
+    ):
+        self._spark, self._path, self._key = spark, path, list(key)
+        self._max_deltas = max_deltas or (20 if key else 500)
         self._schema = f"{schema}, is_key BOOLEAN"
         self._columns = StructType.fromDDL(schema).names
 
@@ -52,14 +55,14 @@ class StoredTable:
         following = loads[-1].number + 1 if loads else 0
         if load_no is not None and load_no < following:
             return
+        replaced = keys.select(*self._key).distinct() if keys is not None and loads else None
         content, kind = rows.select(*self._columns), "delta"
-        if keys is not None and loads:
-            replaced = keys.select(*self._key).distinct()
-            if len(loads) > self._max_deltas:
-                kept = join_lookup(self._rows(loads), replaced, self._key, "left_anti")
-                content, kind = content.unionByName(kept), "full"
-            else:
-                content = content.unionByName(replaced.withColumn("is_key", F.lit(True)), allowMissingColumns=True)
+        if len(loads) > self._max_deltas:
+            stored = self._rows(loads)
+            kept = stored if replaced is None else join_lookup(stored, replaced, self._key, "left_anti")
+            content, kind = content.unionByName(kept), "full"
+        elif replaced is not None:
+            content = content.unionByName(replaced.withColumn("is_key", F.lit(True)), allowMissingColumns=True)
         folder = f"{self._path}/load-{following if load_no is None else load_no:010d}-{kind}-{uuid.uuid4().hex}"
         content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from ontoprobe.functions.text import natural_order, without_byte_order_mark
 from ontoprobe.operators.joins import join_lookup
+from ontoprobe.operators.numbering import number_scanned_rows, running_total
 from ontoprobe.operators.scratch import materialize
-from ontoprobe.sources.folders import read_folder
+from ontoprobe.sources.folders import read_folder, relative_path
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 # From the first misplaced quote on, the text is matched outside the group and gives one empty record.
-_RECORD = rf"\G[\r\n]*+(?!\z)(?:({_FIELD}(?:,{_FIELD})*+)(?:[\r\n]|\z)|(?s:.++))"
+_NEXT_RECORD = rf"\G[\r\n]*+(?!\z)(?:({_RECORD})(?:[\r\n]|\z)|(?s:.++))"
+
+# Larger files are read in splits, which takes two more shuffles.
+WHOLE_FILE_BYTES = 128 << 20
 
 # Column types in order of preference, with the cells that fit each. Anything else is text.
 _TYPE_PATTERNS = {"boolean": "(?i)true|false", "integer": "[+-]?[0-9]++", "decimal": r"[+-]?[0-9]++(?:\.[0-9]++)?"}
@@ -42,24 +47,64 @@ class CsvTables(NamedTuple):
 
 
 def read_csv_files(spark: SparkSession, path: str) -> CsvTables:
-    """Parse a file, or all files below a folder. ``csv_id`` is the path below ``path``."""
-    return parse_csv(read_folder(spark, path).selectExpr("file_path AS csv_id", "try_validate_utf8(string(body)) AS csv_text"))
+    """Parse a file of any size, or all files below a folder. ``csv_id`` is the path below ``path``."""
+    files, large = read_folder(spark, path, WHOLE_FILE_BYTES)
+    records = _split_texts(files.selectExpr("file_path AS csv_id", "try_validate_utf8(string(body)) AS csv_text"))
+    return _tabulate(records if large.isEmpty() else records.unionByName(_split_large_files(spark, path)))
 
 
 def parse_csv(texts: DataFrame) -> CsvTables:
-    """Split each ``csv_id, csv_text`` into records and spread those over the cluster. Null text is not UTF-8."""
-    split = F.regexp_extract_all(without_byte_order_mark(F.col("csv_text")), F.lit(_RECORD), 1)
-    rows = materialize(
+    """Parse a table of ``csv_id`` and ``csv_text``."""
+    return _tabulate(_split_texts(texts))
+
+
+def _split_texts(texts: DataFrame) -> DataFrame:
+    """Cut whole texts into records, numbered from 0, and spread those over the cluster. Null text is not UTF-8."""
+    split = F.regexp_extract_all(without_byte_order_mark(F.col("csv_text")), F.lit(_NEXT_RECORD), 1)
+    return (
         texts.select("csv_id", F.isnull("csv_text").alias("undecodable"), F.posexplode_outer(split))
-        .repartition("csv_id", "pos")
-        .select(
-            "csv_id",
-            "undecodable",
-            F.col("pos").cast("bigint").alias("record_no"),
-            (F.col("col") == "").alias("misquoted"),
-            _cells(F.col("col")).alias("cells"),
-        )
+        .selectExpr("csv_id", "bigint(pos) AS record_no", "col AS record", "undecodable", "col = '' AS misquoted")
+        .repartition("csv_id", "record_no")
+    )
+
+
+def _split_large_files(spark: SparkSession, path: str) -> DataFrame:
+    """The same for files that are read in splits. A line continues a record if an odd number of quotes precede it."""
+    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    large = scan.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).withColumn("value", F.try_validate_utf8("value"))
+    at_carriage_returns = F.split(F.concat("value", F.lit("\n")), r"(?<=\r)(?!\n)")
+    lines = (
+        number_scanned_rows(large, "line_no", per_file=True)
+        .select(relative_path(spark, path, F.col("path")).alias("csv_id"), "line_no", F.posexplode_outer(at_carriage_returns))
+        .selectExpr("csv_id", "shiftright(line_no, 18) AS block", "struct(line_no, pos) AS place", "col AS line")
+        .withColumn("quotes", F.regexp_count("line", F.lit('"')))
+    )
+    # With the quotes of its open ends supplied, each line of a valid file is a valid record by itself.
+    mended = F.expr("""concat(if(continues, '"', ''), line, if(running_total % 2 = 1, '"', ''))""")
+    lines = materialize(
+        running_total(lines, ["csv_id"], "block", "place", "quotes")
+        .withColumn("continues", F.expr("(running_total - quotes) % 2 = 1"))
+        .withColumn("misquoted", ~mended.rlike(rf"\A{_RECORD}[\r\n]*+\z"))
+        .withColumn("starts", (~F.col("continues") & F.col("line").rlike(r"[^\r\n]")).cast("int"))
+        .drop("running_total")
+    )
+    faulty = (
+        lines.groupBy("csv_id")
+        .agg(F.expr("bool_or(line IS NULL) AS undecodable"), F.expr("bool_or(misquoted) OR sum(quotes) % 2 = 1 AS misquoted"))
+        .where("undecodable OR misquoted")
     )
+    sound = join_lookup(lines.where("continues OR starts = 1"), faulty, "csv_id", "left_anti")
+    records = (
+        running_total(sound, ["csv_id"], "block", "place", "starts")
+        .groupBy("csv_id", (F.col("running_total") - 1).alias("record_no"))
+        .agg(F.expr("array_join(sort_array(collect_list(struct(place, line))).line, '') AS record"))
+    )
+    without_records = faulty.unionByName(lines.select("csv_id").distinct(), allowMissingColumns=True)
+    return records.unionByName(without_records, allowMissingColumns=True)
+
+
+def _tabulate(records: DataFrame) -> CsvTables:
+    rows = materialize(records.withColumn("cells", _cells(F.col("record"))).drop("record"))
     header = F.max(F.when(F.col("record_no") == 0, F.col("cells")))
     problem = (
         F.when(F.bool_or("undecodable"), "the text is not UTF-8")

@@ -19,13 +19,19 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _listing(_scan(spark, folder), folder)
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``uri``, relative ``file_path`` and ``body`` of every file below a folder, empty ones included."""
-    scan = _scan(spark, folder)
-    contents = scan.select(relative_path(spark, folder, F.col("_metadata.file_path")).alias("file_path"), "content")
+def read_folder(spark: SparkSession, folder: str, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The files below a folder, as ``uri`` and relative ``file_path``.
+
+    First those of at most ``max_bytes`` with their ``body``, empty ones included; then the larger ones.
+    """
+    scan, uri = _scan(spark, folder), F.col("_metadata.file_path")
+    file_path = relative_path(spark, folder, uri).alias("file_path")
+    fits = F.col("_metadata.file_size") <= max_bytes
+    large = scan.where(~fits).select(uri.alias("uri"), file_path)
     # The shuffle also packs small files into partitions of a useful size.
-    files = _listing(scan, folder).join(contents.hint("merge"), "file_path", "left")
-    return files.select("uri", "file_path", F.coalesce("content", F.lit(b"")).alias("body"))
+    contents = scan.where(fits).select(file_path, "content").hint("merge")
+    files = _listing(scan, folder).join(contents, "file_path", "left").join(large, "file_path", "left_anti")
+    return files.select("uri", "file_path", F.coalesce("content", F.lit(b"")).alias("body")), large
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:

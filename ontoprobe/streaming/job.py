@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ontoprobe.operators.scratch import materialize
+from ontoprobe.operators.scratch import materialize, scratch_scope
 from ontoprobe.sinks.stored_table import StoredTable
 
 
@@ -16,9 +16,7 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as ``"1 minute"``."""
-        # A batch is stored first because handlers read it several times, or not at all when it is a
-        # replay, and stateful operators must run exactly once per batch.
-        writer = self._prepare(stream).writeStream.foreachBatch(lambda batch, number: self._apply(materialize(batch), number))
+        writer = self._prepare(stream).writeStream.foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.outputMode("update").option("checkpointLocation", f"{self._path}/checkpoint").start()
 
@@ -26,6 +24,12 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last complete batch."""
 
+    def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
+        # Stateful operators must run exactly once per batch, but a handler reads it several times,
+        # or not at all when it is a replay. So it is stored first.
+        with scratch_scope(self._spark):
+            self._apply(materialize(batch), batch_no)
+
     def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self._spark, f"{self._path}/{name}", schema, key)
 

@@ -11,7 +11,7 @@ from ontoprobe.operators.audit import AUDIT_COLUMNS
 from ontoprobe.operators.audit_records import REQUIRED, audit_records
 from ontoprobe.plans.csv_files import scan_csv_columns
 from ontoprobe.sinks.markdown import render_markdown
-from ontoprobe.sources.csv_tables import parse_csv
+from ontoprobe.sources import csv_tables
 from ontoprobe.sources.tables import read_table
 from tests.support import csv_rules
 from tests.support.compare import bag
@@ -42,7 +42,7 @@ def data_dir(spark, texts, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def tables(spark, data_dir):
-    return parse_csv(read_table(spark, data_dir, "csv_files"))
+    return csv_tables.parse_csv(read_table(spark, data_dir, "csv_files"))
 
 
 def test_columns_and_unreadable_files(spark, data_dir, texts, tmp_path):
@@ -74,6 +74,18 @@ def test_audit_records(tables, texts):
     assert bag(audit_records(tables).drop("cells")) == bag(expected)
 
 
+def test_files_read_in_splits_give_the_same_tables(spark, texts, tmp_path, monkeypatch, configure):
+    files = {str(n): text for n, text in texts.items() if n < 400} | {"latin": b"a\n\xe9\n" * 5, "blank": "\n" * 9}
+    folder = write_files(tmp_path, files)
+    whole = csv_tables.read_csv_files(spark, folder)
+    monkeypatch.setattr(csv_tables, "WHOLE_FILE_BYTES", 5)
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    configure("spark.sql.files.openCostInBytes", 1)
+    split = csv_tables.read_csv_files(spark, folder)
+    for part in ("readable", "unreadable", "readable_records"):
+        assert bag(getattr(split, part)) == bag(getattr(whole, part))
+
+
 def test_report_layout(spark, tmp_path):
     write_files(tmp_path, {"in.csv": "name,ok,n\r\nalpha beta,TRUE,12\r\n,false,\r\n"})
     csv_to_markdown(spark, str(tmp_path / "in.csv"), str(tmp_path / "report"), single_file=True)

@@ -74,7 +74,8 @@ def test_output_never_replaces_foreign_files(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_ingest_folder(spark, tmp_path):
+def test_ingest_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ontoprobe.jobs.rdf_folder.MAX_DOCUMENT_BYTES", 1000)
     files = {
         "one.TTL": "_:a <p> <o>, <o> .",
         "d=1/two + 100%.nq": "_:a <a:p> <a:o> .\n_:a <a:p> <a:o> <a:g> .",
@@ -83,6 +84,7 @@ def test_ingest_folder(spark, tmp_path):
         "empty.json": "",
         "cut.nt": HEADER + "<a:s",
         "notes.txt": HEADER,
+        "huge.nt": HEADER * 10,
     }
     folder = write_files(tmp_path / "in put", files)
     bases = frame(spark, "file_path STRING, base_iri STRING", [("one.TTL", HOST)])
@@ -97,12 +99,13 @@ def test_ingest_folder(spark, tmp_path):
             ("empty.json", "Parse error:", 0, 0, None),
             ("cut.nt", "Parse error:", 0, 0, "a:2"),
             ("notes.txt", "Unknown format", 0, 0, None),
+            ("huge.nt", "Parse error:", 0, 0, None),
         ]
     )
     assert statements.count() == 6
     assert statements.where("doc_id = 'one.TTL'").first().p == HOST + "p"
     quarantined = spark.read.parquet(str(tmp_path / "out/quarantine"))
-    assert {row.doc_id for row in quarantined.collect()} == {"empty.json", "cut.nt", "notes.txt"}
+    assert {row.doc_id for row in quarantined.collect()} == {"empty.json", "cut.nt", "notes.txt", "huge.nt"}
 
 
 def test_dumps_keep_good_lines_and_set_bad_ones_aside(spark, tmp_path, many_parts):
