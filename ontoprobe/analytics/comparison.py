@@ -12,7 +12,9 @@ from ontoprobe.operators.statements import TRIPLE, default_graph, is_ground
 
 def _variants(documents: DataFrame) -> DataFrame:
     """Documents that share a harvest and an IRI with others, and ``baseline_doc_id``, the lowest of them."""
-    groups = documents.groupBy("harvest_no", "iri").agg(F.min("doc_id").alias("baseline_doc_id"), F.count("*").alias("size"))
+    groups = documents.groupBy("harvest_no", "iri").agg(
+        F.min("doc_id").alias("baseline_doc_id"), F.count("*").alias("size")
+    )
     return join_lookup(documents, groups.where("size > 1"), ["harvest_no", "iri"]).select("doc_id", "baseline_doc_id")
 
 
@@ -58,7 +60,9 @@ def same_graph_check(documents: DataFrame, quads: DataFrame) -> DataFrame:
     )
     shapes = shape_fingerprints(statements.where(~is_ground()).select("doc_id", *TRIPLE).distinct())
     graphs = materialize(variants.join(ground, "doc_id", "left").join(shapes, "doc_id", "left"))
-    baselines = graphs.where("doc_id = baseline_doc_id").selectExpr("baseline_doc_id", "struct(ground, shape) AS baseline")
+    baselines = graphs.where("doc_id = baseline_doc_id").selectExpr(
+        "baseline_doc_id", "struct(ground, shape) AS baseline"
+    )
     verdict = (
         F.when(~F.equal_null("ground", "baseline.ground"), "ground_differs")
         .when(~F.equal_null("shape", "baseline.shape"), "blank_nodes_differ")

@@ -109,14 +109,17 @@ def syntax_agreement(log: DataFrame) -> DataFrame:
             (F.min(versions) == F.max(versions)).alias("versions_agree"),
         )
         .where("parsed_probes >= 2")
-        .withColumn("deviating", F.expr("filter(deviating, probe -> probe.triple_count != usual_triples).accept_header"))
+        .withColumn(
+            "deviating", F.expr("filter(deviating, probe -> probe.triple_count != usual_triples).accept_header")
+        )
     )
 
 
 def audit_changes(log: DataFrame) -> DataFrame:
     """What broke, recovered, moved or changed since the previous audit of each probe."""
     compared = ("http_status", "current_version", "triple_count", "final_url")
-    before = F.lag(F.struct("run_no", "parsed_successfully", *compared)).over(Window.partitionBy(*PROBE).orderBy("run_no"))
+    in_time = Window.partitionBy(*PROBE).orderBy("run_no")
+    before = F.lag(F.struct("run_no", "parsed_successfully", *compared)).over(in_time)
 
     def changed(name: str) -> Column:
         return ~F.equal_null(name, f"old.{name}")
@@ -247,7 +250,9 @@ def top_failure_causes(log: DataFrame, top: int = 3) -> DataFrame:
         run_results(log, cause.alias("cause"))
         .where("NOT parsed_successfully")
         .groupBy(host_of("iri").alias("host"), "cause")
-        .agg(F.count("*").alias("failures"), F.count_distinct("iri").alias("iris"), F.max("run_no").alias("last_run_no"))
+        .agg(
+            F.count("*").alias("failures"), F.count_distinct("iri").alias("iris"), F.max("run_no").alias("last_run_no")
+        )
         .select("host", rank.alias("cause_rank"), "cause", "failures", "iris", "last_run_no")
         .where(F.col("cause_rank") <= top)
     )

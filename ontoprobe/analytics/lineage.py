@@ -131,10 +131,17 @@ def list_members(quads: DataFrame) -> DataFrame:
         join_lookup(visits, cells, "node", "left")
         .groupBy("start")
         .agg(
-            F.expr("sort_array(collect_list(struct(step, member)) FILTER (WHERE member IS NOT NULL)).member AS members"),
+            F.expr(
+                "sort_array(collect_list(struct(step, member)) FILTER (WHERE member IS NOT NULL)).member AS members"
+            ),
             F.expr("max_by(coalesce(ending, 'broken'), step) AS ending"),
         )
         .selectExpr(
-            "start.doc_id", "start.text AS head", "start.kind AS head_kind", "members", "size(members) AS member_count", "ending"
+            "start.doc_id",
+            "start.text AS head",
+            "start.kind AS head_kind",
+            "members",
+            "size(members) AS member_count",
+            "ending",
         )
     )

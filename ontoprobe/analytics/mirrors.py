@@ -22,12 +22,16 @@ def find_mirrors(documents: DataFrame, quads: DataFrame, min_overlap: float = 0.
     """All pairs of IRIs whose current documents share ``min_overlap`` of their triples without blank nodes."""
     ground = current_statements(documents, quads.where(is_ground()))
     holdings = _blocks(materialize(ground.select("doc_id", fingerprint(*TRIPLE).alias("block")).distinct()))
-    contents = holdings.groupBy("doc_id").agg(F.sum("weight").alias("size"), multiset_fingerprint("block").alias("content"))
+    contents = holdings.groupBy("doc_id").agg(
+        F.sum("weight").alias("size"), multiset_fingerprint("block").alias("content")
+    )
     members = materialize(contents.join(current_documents(documents), "doc_id"))
     representatives = members.groupBy("content", "size").agg(F.min("doc_id").alias("doc_id"))
     distinct = join_lookup(holdings, representatives, "doc_id").drop("doc_id")
 
-    identical = representatives.selectExpr("content AS small", "content AS large", "size AS shared_triples", "1D AS overlap")
+    identical = representatives.selectExpr(
+        "content AS small", "content AS large", "size AS shared_triples", "1D AS overlap"
+    )
     pairs = _similar_pairs(distinct, min_overlap).unionByName(identical)
     # A group of copies yields many pairs, so its members are spread out before each meets the others.
     half = join_lookup(members.selectExpr("content AS small", "iri AS one"), materialize(pairs), "small")
@@ -52,13 +56,17 @@ def _blocks(triples: DataFrame) -> DataFrame:
 def _similar_pairs(holdings: DataFrame, min_overlap: float) -> DataFrame:
     """Pairs of different contents, ``small`` and ``large``, with their exact ``shared_triples`` and ``overlap``."""
     ranked = running_total(holdings, ["content"], "holders", "block", "weight")
-    ranked = materialize(ranked.selectExpr("content", "size", "block", "weight", "size - running_total + weight AS rest"))
+    ranked = materialize(
+        ranked.selectExpr("content", "size", "block", "weight", "size - running_total + weight AS rest")
+    )
 
     # A pair needs this share of its summed sizes in common, all of it from its rarest common block on.
     needed = min_overlap / (1 + min_overlap) - 1e-9
     rest, size = F.col("rest"), F.col("size")
     as_small = ranked.where(rest >= 2 * needed * size).selectExpr("block", "struct(size, content, rest) AS small")
-    as_large = ranked.where(rest >= (1 + min_overlap) * needed * size).selectExpr("block", "struct(size, content, rest) AS large")
+    as_large = ranked.where(rest >= (1 + min_overlap) * needed * size).selectExpr(
+        "block", "struct(size, content, rest) AS large"
+    )
     candidates = materialize(
         join_lookup(as_large, as_small, "block")
         .where(f"small < large AND least(small.rest, large.rest) >= {needed}D * (small.size + large.size)")

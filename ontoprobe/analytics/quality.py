@@ -92,7 +92,10 @@ def label_coverage(documents: DataFrame, quads: DataFrame) -> DataFrame:
             (F.min(label) != F.max(label)).alias("ambiguous"),
         )
         .groupBy("iri", "s")
-        .agg(*(F.bool_or(flag).alias(flag) for flag in ("is_class", "defined", "ambiguous")), F.collect_set("language").alias("languages"))
+        .agg(
+            *(F.bool_or(flag).alias(flag) for flag in ("is_class", "defined", "ambiguous")),
+            F.collect_set("language").alias("languages"),
+        )
         .where("is_class")
     )
     once = F.expr("coalesce(pos, 0) = 0")
@@ -113,7 +116,9 @@ def label_coverage(documents: DataFrame, quads: DataFrame) -> DataFrame:
 
 def broken_references(documents: DataFrame, quads: DataFrame) -> DataFrame:
     """References from current ontologies to terms that are ``deprecated`` or ``undeclared`` in all of them."""
-    is_standard = F.concat(F.substring_index("o", "#", 1), F.lit("#")).isin(RDF, RDFS, OWL, XSD) & F.col("o").contains("#")
+    is_standard = (
+        F.concat(F.substring_index("o", "#", 1), F.lit("#")).isin(RDF, RDFS, OWL, XSD) & F.col("o").contains("#")
+    )
     refers = F.col("p").isin(*_REFERRING_PREDICATES) & (F.col("o_kind") == "iri") & ~is_standard
     references = materialize(
         current_statements(documents, quads.where(refers))
@@ -124,7 +129,11 @@ def broken_references(documents: DataFrame, quads: DataFrame) -> DataFrame:
     )
     deprecates = (F.col("p") == OWL + "deprecated") & F.expr("o_kind = 'literal' AND o IN ('true', '1')")
     about_terms = quads.where((F.col("s_kind") == "iri") & ((F.col("p") == RDF + "type") | deprecates))
-    known = current_statements(documents, about_terms).groupBy(F.col("s").alias("term")).agg(F.bool_or(deprecates).alias("deprecated"))
+    known = (
+        current_statements(documents, about_terms)
+        .groupBy(F.col("s").alias("term"))
+        .agg(F.bool_or(deprecates).alias("deprecated"))
+    )
     problem = F.when(F.col("deprecated"), "deprecated").when(F.isnull("deprecated"), "undeclared")
     judged = join_lookup(references, known, "term", "left")
     return judged.select("iri", "term", problem.alias("problem"), "reference_count").where("problem IS NOT NULL")

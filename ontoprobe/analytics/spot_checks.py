@@ -30,7 +30,10 @@ def check_version_iris(iris: DataFrame, audit: Auditor) -> DataFrame:
     )
     parsed, matching = F.col("parsed_probes"), F.col("matching_probes")
     verdict = (
-        F.when(parsed == 0, "unavailable").when(matching == 0, "other_release").when(matching < parsed, "mixed").otherwise("ok")
+        F.when(parsed == 0, "unavailable")
+        .when(matching == 0, "other_release")
+        .when(matching < parsed, "mixed")
+        .otherwise("ok")
     )
     return declared.join(served, "version_iri", "left").fillna(0).withColumn("verdict", verdict)
 
@@ -49,4 +52,6 @@ def estimate_availability(iris: DataFrame, audit: Auditor, per_host: int = 20) -
         .agg(F.count("*").alias("sampled_iris"), F.count_if("usable").alias("usable_sampled"))
     )
     sizes = listed.groupBy("host").agg(F.count("*").alias("listed_iris"))
-    return sizes.join(sampled, "host").selectExpr("*", "listed_iris * usable_sampled / sampled_iris AS estimated_usable")
+    return sizes.join(sampled, "host").selectExpr(
+        "*", "listed_iris * usable_sampled / sampled_iris AS estimated_usable"
+    )

@@ -92,7 +92,9 @@ def host_request_peaks(exchanges: DataFrame, window_seconds: int = 60) -> DataFr
     requests = exchanges.select("exchange_id", host_of("url").alias("host"), "fetched_at", "status_code").distinct()
     changes = materialize(
         requests.selectExpr("*", "explode(array(1, -1)) AS change")
-        .withColumn("at", F.expr(f"unix_micros(fetched_at) + if(change < 0, {window_seconds * _MICROS_PER_SECOND}L, 0)"))
+        .withColumn(
+            "at", F.expr(f"unix_micros(fetched_at) + if(change < 0, {window_seconds * _MICROS_PER_SECOND}L, 0)")
+        )
         .groupBy("host", "at")
         .agg(
             F.sum("change").alias("change"),

@@ -41,7 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     command("combine", csv_folder.combine_audit_csvs, "load a folder of audit CSVs into one table", "folder", "output")
     ingest = command("ingest", _ingest, "load a folder of RDF files into a statement table", "folder", "output")
     command("load-dumps", rdf_folder.load_dumps, "load N-Triples and N-Quads dumps leniently", "folder", "output")
-    command("plan", _plan, "run a query such as history.outage_spans into a Parquet table", "name", "data_dir", "output")
+    command(
+        "plan", _plan, "run a query such as history.outage_spans into a Parquet table", "name", "data_dir", "output"
+    )
     for parses_rdf in (audit, ingest):
         parses_rdf.add_argument("--contexts", help="Parquet table of the remote JSON-LD contexts that may be used")
     for writes_text in (audit, report):

@@ -34,7 +34,9 @@ class AuditState:
 
     def load(self, log: DataFrame) -> None:
         """Merge log rows in. Only the probes that they mention are written anew."""
-        dated = log.selectExpr("*", "audited_at AS first_seen", "if(parsed_successfully, audited_at, NULL) AS last_parsed_at")
+        dated = log.selectExpr(
+            "*", "audited_at AS first_seen", "if(parsed_successfully, audited_at, NULL) AS last_parsed_at"
+        )
         touched = log.select(*PROBE).distinct()
         known = self._table.read().join(touched, list(PROBE), "left_semi")
         outcome = [name for name in AUDIT_COLUMNS if name not in PROBE]

@@ -20,7 +20,7 @@ class BodyStore:
     def load(self, exchanges: DataFrame) -> None:
         """Add what is new among the successful exchanges. Bodies go first, so the index never points at nothing."""
         hashed = exchanges.where(is_success() & F.isnotnull("body")).withColumn("body_sha256", F.sha2("body", 256))
-        bodies = hashed.selectExpr("body_sha256", "bigint(length(body)) AS body_bytes", "body").dropDuplicates(["body_sha256"])
+        bodies = hashed.dropDuplicates(["body_sha256"]).withColumn("body_bytes", F.length("body").cast("bigint"))
         self.bodies.append(bodies.join(self.bodies.read(), "body_sha256", "left_anti"))
         entries = hashed.select("exchange_id", "body_sha256", "fetched_at", "url", "content_type").distinct()
         self.index.append(entries.join(self.index.read(), "exchange_id", "left_anti"))

@@ -24,7 +24,9 @@ def predict_body_syntax(exchanges: DataFrame) -> DataFrame:
     Holding out by body hash keeps the copies of one body on one side of the split.
     """
     syntax = served_syntax("content_type")
-    served = F.coalesce(translate(syntax, _MERGED_LABELS), syntax, F.when(media_type("content_type") == "text/html", "html"))
+    served = F.coalesce(
+        translate(syntax, _MERGED_LABELS), syntax, F.when(media_type("content_type") == "text/html", "html")
+    )
     examples = materialize(
         exchanges.where(is_success() & (F.length("body") > 0))
         .select(
@@ -39,11 +41,18 @@ def predict_body_syntax(exchanges: DataFrame) -> DataFrame:
     labels = sorted(row.served_label for row in training.select("served_label").distinct().collect())
     known = ("exchange_id", "served_label", "held_out")
     if not labels:
-        return examples.select(*known, null_text().alias("predicted_label"), F.lit(None).cast("double").alias("confidence"))
+        return examples.select(
+            *known, null_text().alias("predicted_label"), F.lit(None).cast("double").alias("confidence")
+        )
 
     names = F.lit(labels)
-    stages = [HashingTF(inputCol="shapes", outputCol="features", numFeatures=1 << 12, binary=True), NaiveBayes(smoothing=0.1)]
-    model = Pipeline(stages=stages).fit(training.withColumn("label", F.array_position(names, F.col("served_label")) - 1))
+    stages = [
+        HashingTF(inputCol="shapes", outputCol="features", numFeatures=1 << 12, binary=True),
+        NaiveBayes(smoothing=0.1),
+    ]
+    model = Pipeline(stages=stages).fit(
+        training.withColumn("label", F.array_position(names, F.col("served_label")) - 1)
+    )
     return model.transform(examples).select(
         *known,
         F.get(names, F.col("prediction").cast("int")).alias("predicted_label"),
@@ -55,4 +64,6 @@ def _token_shapes(body: Column) -> Column:
     """The distinct tokens of the whole body with words blanked out: ``w:w``, ``<w://w>``, ``"@w":`` and so on."""
     # Without its zero bytes, UTF-16 markup reads like ASCII.
     text = F.replace(F.make_valid_utf8(body.cast("string")), F.lit("\0"))
-    return F.array_distinct(F.split(F.regexp_replace(text, r"[^\s\p{Punct}](?:[^\s\p{Punct}]++|[_./#%-])*+", "w"), r"\s++"))
+    return F.array_distinct(
+        F.split(F.regexp_replace(text, r"[^\s\p{Punct}](?:[^\s\p{Punct}]++|[_./#%-])*+", "w"), r"\s++")
+    )

@@ -44,4 +44,6 @@ def _with_features(results: DataFrame) -> DataFrame:
     # Shares are centred, so that no history is the same as no evidence.
     features = [F.zeroifnull(share - 0.5) for share in history]
     features += [(F.col("accept_header") == accept).cast("double") for accept in ACCEPT_HEADERS]
-    return results.select("run_no", *PROBE, F.expr("NOT parsed_successfully AS failed"), F.array(*features).alias("features"))
+    return results.select(
+        "run_no", *PROBE, F.expr("NOT parsed_successfully AS failed"), F.array(*features).alias("features")
+    )

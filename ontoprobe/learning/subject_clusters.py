@@ -24,7 +24,9 @@ def cluster_ontologies(documents: DataFrame, quads: DataFrame, clusters: int = 8
     large the vocabulary grows.
     """
     texts = quads.where(F.col("p").isin(*_TEXT_PREDICATES) & (F.col("o_kind") == "literal"))
-    uses = materialize(current_statements(documents, texts).select("iri", F.explode(words("o")).alias("word")).distinct())
+    uses = materialize(
+        current_statements(documents, texts).select("iri", F.explode(words("o")).alias("word")).distinct()
+    )
     vocabulary = uses.groupBy("word").count().where("count > 1")
     dimensions = min(_SLOTS_PER_WORD * vocabulary.count(), _MAX_DIMENSIONS)
     slots = F.collect_set(F.pmod(F.hash("word"), F.lit(_MAX_DIMENSIONS)))

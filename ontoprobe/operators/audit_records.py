@@ -17,7 +17,9 @@ def _lacking() -> Column:
 def unusable_files(tables: CsvTables) -> DataFrame:
     """``csv_id`` and ``problem`` of the files that are unreadable or lack a required column."""
     incomplete = tables.readable.where(F.size(_lacking()) > 0)
-    return tables.unreadable.union(incomplete.select("csv_id", F.concat(F.lit("no column "), F.array_join(_lacking(), ", "))))
+    return tables.unreadable.union(
+        incomplete.select("csv_id", F.concat(F.lit("no column "), F.array_join(_lacking(), ", ")))
+    )
 
 
 def audit_records(tables: CsvTables) -> DataFrame:
@@ -25,7 +27,10 @@ def audit_records(tables: CsvTables) -> DataFrame:
     places = F.transform(F.lit(list(AUDIT_COLUMNS)), lambda name: (F.array_position("header", name) - 1).cast("int"))
     layouts = tables.readable.where(F.size(_lacking()) == 0).select("csv_id", places.alias("places"))
     values = {name: F.expr(f"get(cells, places[{index}])") for index, name in enumerate(AUDIT_COLUMNS)}
-    for name, form, data_type in (("parsed_successfully", "(?i)true|false", "boolean"), ("triple_count", "[0-9]{1,18}", "bigint")):
+    for name, form, data_type in (
+        ("parsed_successfully", "(?i)true|false", "boolean"),
+        ("triple_count", "[0-9]{1,18}", "bigint"),
+    ):
         values[name] = F.when(values[name].rlike(rf"\A(?:{form})\z"), values[name].cast(data_type))
     return join_lookup(tables.records, layouts, "csv_id").withColumns(values).select(
         "csv_id",

@@ -23,8 +23,8 @@ def follow_chains(links: DataFrame, max_steps: int | None = None, carry: Mapping
     A chain that has not ended runs into a cycle or is longer than ``max_steps``. ``carry`` maps more
     columns of ``links`` to the SQL function that combines their values along the way.
     """
-    carry = {"steps": "`+`", **(carry or {})}
-    pending = links.selectExpr("*", "next AS ahead", "1L AS steps", "false AS ended").select("node", "ahead", "ended", *carry)
+    pending = links.selectExpr("node", "next AS ahead", "false AS ended", "1L AS steps", *(carry or ()))
+    carry = {"steps": "try_add", **(carry or {})}
     finished, reach = [], 1
     while True:
         jumped = _jump(pending, _union(pending, *finished), carry)
@@ -45,7 +45,9 @@ def trace_chains(links: DataFrame) -> DataFrame:
     A chain stops at a node without a successor or at the first node that lies on a cycle. In the
     second case ``cycle`` is the smallest node of that cycle; otherwise it is null.
     """
-    followed = follow_chains(links.withColumn("smallest", F.col("node")), carry={"smallest": "least", "next": "coalesce"})
+    followed = follow_chains(
+        links.withColumn("smallest", F.col("node")), carry={"smallest": "least", "next": "coalesce"}
+    )
     traced = followed.where("ended").selectExpr("node", "ahead AS end", "steps", "if(false, node, NULL) AS cycle")
     endless = followed.where("NOT ended")
     if endless.isEmpty():
@@ -98,7 +100,10 @@ def _union(*frames: DataFrame) -> DataFrame:
 def _jump(rows: DataFrame, table: DataFrame, carry: Mapping[str, str]) -> DataFrame:
     """Extend each row by ``FAN - 1`` jumps of ``table``."""
     onward = table.select(F.col("node").alias("via"), F.struct("ahead", "ended", *carry).alias("onward"))
-    combined = [f"if(ended OR onward IS NULL, {name}, {combine}({name}, onward.{name})) AS {name}" for name, combine in carry.items()]
+    combined = [
+        f"if(ended OR onward IS NULL, {name}, {combine}({name}, onward.{name})) AS {name}"
+        for name, combine in carry.items()
+    ]
     for _ in range(FAN - 1):
         # Ended rows join on their own node and ignore the match, so a popular end is not a hot key.
         rows = (

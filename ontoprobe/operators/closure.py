@@ -18,6 +18,8 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     while not (frontier := paths.where(F.col("distance") == reach)).isEmpty():
         onward = paths.selectExpr("source AS via", "target", f"distance + {reach} AS distance")
         longer = join_lookup(frontier.selectExpr("source", "target AS via"), onward, "via").drop("via")
-        paths = materialize(paths.unionByName(longer).groupBy("source", "target").agg(F.min("distance").alias("distance")))
+        paths = materialize(
+            paths.unionByName(longer).groupBy("source", "target").agg(F.min("distance").alias("distance"))
+        )
         reach *= 2
     return paths

@@ -41,6 +41,8 @@ def _small_star(stars: DataFrame) -> DataFrame:
 
 def _is_settled(stars: DataFrame) -> bool:
     """True when every node that points down has just that one edge."""
-    ends = stars.selectExpr("inline(array(struct(high AS node, true AS points_down), struct(low AS node, false AS points_down)))")
+    ends = stars.selectExpr(
+        "inline(array(struct(high AS node, true AS points_down), struct(low AS node, false AS points_down)))"
+    )
     degrees = ends.groupBy("node").agg(F.expr("bool_or(points_down) AND count(*) > 1").alias("unsettled"))
     return degrees.where("unsettled").isEmpty()

@@ -31,7 +31,9 @@ def shape_fingerprints(triples: DataFrame) -> DataFrame:
     s_node, o_node = (F.expr(f"if({end}_kind = 'bnode', {end}, NULL)") for end in "so")
     s_term, o_term = (F.expr(f"if({end}_kind = 'bnode', NULL, {end})") for end in "so")
     label = fingerprint(s_term, "s_kind", "p", o_term, "o_kind", "o_datatype", "o_lang", s_node == o_node)
-    edges = triples.select(F.col("doc_id").alias("scope"), s_node.alias("s_node"), o_node.alias("o_node"), "p", label.alias("label"))
+    edges = triples.select(
+        F.col("doc_id").alias("scope"), s_node.alias("s_node"), o_node.alias("o_node"), "p", label.alias("label")
+    )
     return _shapes(_refine(materialize(edges))).withColumnRenamed("scope", "doc_id")
 
 
@@ -118,5 +120,7 @@ def _searched(edges: DataFrame) -> DataFrame:
         forms = (canonical_form([tuple(edge.values()) for edge in part]) for part in parts.to_pylist())
         return pa.array([form.digest for form in forms], pa.string())
 
-    parts = edges.groupBy("scope").agg(F.collect_list(F.struct("s_node", F.col("label").cast("string"), "o_node")).alias("edges"))
+    parts = edges.groupBy("scope").agg(
+        F.collect_list(F.struct("s_node", F.col("label").cast("string"), "o_node")).alias("edges")
+    )
     return parts.select("scope", fingerprint(digest("edges")).alias("shape"))

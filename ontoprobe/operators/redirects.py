@@ -51,7 +51,9 @@ class RecordedWeb:
         self._ends = materialize(
             self._hops.selectExpr("url", "accept_header", "exchange_id AS node")
             .join(follow_chains(links, MAX_REDIRECTS, self._carried), "node", "left")
-            .selectExpr("url", "accept_header", "if(steps IS NULL, node, ahead) AS exchange_id", "steps", *self._carried)
+            .selectExpr(
+                "url", "accept_header", "if(steps IS NULL, node, ahead) AS exchange_id", "steps", *self._carried
+            )
         )
 
     def resolve(self, probes: DataFrame) -> DataFrame:

@@ -81,4 +81,6 @@ def version_declarations(quads: DataFrame) -> DataFrame:
         .otherwise("overridden")
     )
     field = F.when(F.col("p") == VERSION_PREDICATES["current"], "current").otherwise("previous")
-    return judged.select("doc_id", "stmt_pos", field.alias("version_field"), "s", "o", "o_kind", outcome.alias("outcome"))
+    return judged.select(
+        "doc_id", "stmt_pos", field.alias("version_field"), "s", "o", "o_kind", outcome.alias("outcome")
+    )

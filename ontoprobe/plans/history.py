@@ -77,7 +77,8 @@ SYNTAX_AGREEMENT_SQL = f"""
 WITH {RESULTS}, parsed AS (
     SELECT *, count(*) OVER (PARTITION BY run_no, iri, triple_count) AS votes FROM results WHERE parsed_successfully),
 judged AS (
-    SELECT *, first(triple_count) OVER (PARTITION BY run_no, iri ORDER BY votes DESC, triple_count) AS usual FROM parsed)
+    SELECT *, first(triple_count) OVER (PARTITION BY run_no, iri ORDER BY votes DESC, triple_count) AS usual
+    FROM parsed)
 SELECT run_no, iri, count(*)::INT AS parsed_probes, min(triple_count) AS min_triples, max(triple_count) AS max_triples,
        max(usual) AS usual_triples,
        coalesce(list(accept_header ORDER BY accept_header) FILTER (triple_count <> usual), []) AS deviating,

@@ -18,7 +18,9 @@ from ontoprobe.sources.tables import read_table
 def uploaded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads as documents, in the syntax that their suffix names."""
     files = read_table(spark, data_dir, "rdf_files")
-    return files.select(F.col("file_id").alias("doc_id"), syntax_from_suffix("file_path").alias("rdf_format"), "base_iri", "body")
+    return files.select(
+        F.col("file_id").alias("doc_id"), syntax_from_suffix("file_path").alias("rdf_format"), "base_iri", "body"
+    )
 
 
 def ingest_rdfxml(spark: SparkSession, data_dir: str, errors_path: str | None = None) -> DataFrame:

@@ -41,7 +41,8 @@ SELECT iri, doc_id, arg_min(o, stmt_pos) FILTER (field = 'title') AS title,
        arg_min(o, stmt_pos) FILTER (field = 'license') AS license,
        count(DISTINCT o) FILTER (field = 'creator') AS creators, current_version,
        title IS NOT NULL AND license IS NOT NULL AND current_version IS NOT NULL AND creators > 0 AS is_complete
-FROM current_docs LEFT JOIN versions USING (doc_id) LEFT JOIN fields USING (doc_id) GROUP BY iri, doc_id, current_version
+FROM current_docs LEFT JOIN versions USING (doc_id) LEFT JOIN fields USING (doc_id)
+GROUP BY iri, doc_id, current_version
 """
 
 
@@ -77,7 +78,8 @@ WITH {CURRENT},
 named AS (SELECT * FROM current_triples WHERE s_kind = 'iri'),
 judged AS (
     SELECT iri, o AS term,
-           CASE WHEN o IN (SELECT s FROM named WHERE p = '{OWL}deprecated' AND o_kind = 'literal' AND o IN ('true', '1'))
+           CASE WHEN o IN (SELECT s FROM named
+                           WHERE p = '{OWL}deprecated' AND o_kind = 'literal' AND o IN ('true', '1'))
                 THEN 'deprecated'
                 WHEN o NOT IN (SELECT s FROM named WHERE p = '{RDF}type') THEN 'undeclared' END AS problem
     FROM current_triples

@@ -58,7 +58,12 @@ def fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each probe brings back from the recorded traffic, with the size and SHA-256 of the body."""
     responses = RecordedWeb(read_table(spark, data_dir, "exchanges")).fetch(expand_probes(spark, data_dir))
     return responses.selectExpr(
-        "line_no", "accept_header", "status_code", "length(body) AS body_bytes", "sha2(body, 256) AS body_sha256", "error_text"
+        "line_no",
+        "accept_header",
+        "status_code",
+        "length(body) AS body_bytes",
+        "sha2(body, 256) AS body_sha256",
+        "error_text",
     )
 
 
@@ -84,7 +89,9 @@ SELECT line_no, accept_header, status_code, urls[-1] AS final_url, content_type
 
 def status_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchanges whose bodies the audit goes on to inspect, and how many probes end at each."""
-    return resolve_redirects(spark, data_dir).where(is_success()).groupBy("exchange_id").agg(F.count("*").alias("probes"))
+    return (
+        resolve_redirects(spark, data_dir).where(is_success()).groupBy("exchange_id").agg(F.count("*").alias("probes"))
+    )
 
 
 STATUS_GATE_SQL = f"""
@@ -100,12 +107,15 @@ def error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successful responses that are not parsed because their Content-Type names no RDF syntax."""
-    skipped = read_table(spark, data_dir, "exchanges").where(is_success() & media.served_syntax("content_type").isNull())
+    skipped = read_table(spark, data_dir, "exchanges").where(
+        is_success() & media.served_syntax("content_type").isNull()
+    )
     return skipped.select("exchange_id", "url", "content_type").distinct()
 
 
 UNKNOWN_FORMAT_SQL = f"""
-SELECT DISTINCT exchange_id, url, content_type FROM (SELECT *, {shared_sql.media_type('content_type')} AS m FROM exchanges)
+SELECT DISTINCT exchange_id, url, content_type
+FROM (SELECT *, {shared_sql.media_type('content_type')} AS m FROM exchanges)
 WHERE status_code = 200 AND error_text IS NULL
   AND coalesce({shared_sql.registered_syntax('m')}, {shared_sql.suffix_syntax('m')}) IS NULL
 """
@@ -164,7 +174,9 @@ def version_iris(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.version_statements(read_table(spark, data_dir, "quads"), "current")
 
 
-VERSION_IRIS_SQL = f"WITH {TRIPLES}, {VERSIONS} SELECT doc_id, stmt_pos, s, o, o_kind FROM header WHERE p = '{OWL}versionIRI'"
+VERSION_IRIS_SQL = f"""
+WITH {TRIPLES}, {VERSIONS} SELECT doc_id, stmt_pos, s, o, o_kind FROM header WHERE p = '{OWL}versionIRI'
+"""
 
 
 def prior_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +184,9 @@ def prior_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.version_statements(read_table(spark, data_dir, "quads"), "previous")
 
 
-PRIOR_VERSIONS_SQL = VERSION_IRIS_SQL.replace(f"WHERE p = '{OWL}versionIRI'", f"WHERE p = '{OWL}priorVersion'")
+PRIOR_VERSIONS_SQL = f"""
+WITH {TRIPLES}, {VERSIONS} SELECT doc_id, stmt_pos, s, o, o_kind FROM header WHERE p = '{OWL}priorVersion'
+"""
 
 
 def term_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from ontoprobe.readers.helpers.references import has_scheme, resolve
 
 _SETTINGS = {"@base", "@direction", "@import", "@language", "@propagate", "@protected", "@version", "@vocab"}
 _CONTAINERS = {"@graph", "@id", "@index", "@language", "@list", "@set", "@type"}
-_TERM_OPTIONS = set("@container @context @direction @id @index @language @nest @prefix @protected @reverse @type".split())
+_TERM_OPTIONS = set(
+    "@container @context @direction @id @index @language @nest @prefix @protected @reverse @type".split()
+)
 KEYWORDS = _SETTINGS | _CONTAINERS | _TERM_OPTIONS | {"@included", "@json", "@none", "@value"}
 DIRECTIONS = (None, "ltr", "rtl")
 
@@ -165,7 +167,9 @@ class Context:
         require(options.keys() <= _TERM_OPTIONS, f"invalid definition of {name!r}")
         _check_options(options)
 
-        kept = {key: options[key] for key in ("@context", "@direction", "@index", "@language", "@nest") if key in options}
+        kept = {
+            key: options[key] for key in ("@context", "@direction", "@index", "@language", "@nest") if key in options
+        }
         term = Term(reverse="@reverse" in options, container=_container(options), options=kept)
         target = options.get("@reverse", options.get("@id", name))
         if target is not None:
@@ -186,8 +190,12 @@ class Context:
         is_word = ":" not in name and "/" not in name
         is_namespace = bool(term.iri) and (term.iri[-1] in ":/?#[]@" or term.iri.startswith("_:"))
         term.is_prefix = options.get("@prefix", is_word and isinstance(written, str) and is_namespace)
-        require("@prefix" not in options or is_word and not (term.is_prefix and term.iri in KEYWORDS), "invalid @prefix")
-        require("@index" not in options or "@index" in term.container and options["@index"][:1] != "@", "invalid @index")
+        require(
+            "@prefix" not in options or is_word and not (term.is_prefix and term.iri in KEYWORDS), "invalid @prefix"
+        )
+        require(
+            "@index" not in options or "@index" in term.container and options["@index"][:1] != "@", "invalid @index"
+        )
         require(options.get("@nest") not in KEYWORDS - {"@nest"}, "invalid @nest")
         return term
 

@@ -213,7 +213,9 @@ class _Walk:
     def map_entry(self, context, key, term, index, items, graph, link):
         """One key of an id, index or type map. The key says something about each value under it."""
         is_keyed = context.expand(index) != "@none"
-        map_id = context.expand(index, vocabulary=False, relative=True) if is_keyed and "@id" in term.container else None
+        map_id = (
+            context.expand(index, vocabulary=False, relative=True) if is_keyed and "@id" in term.container else None
+        )
         inner = context if "@index" in term.container else context.previous or context
         if "@type" in term.container:
             inner = inner.scoped(inner.terms.get(index), by_type=True)

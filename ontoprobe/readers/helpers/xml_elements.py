@@ -99,7 +99,9 @@ class _Flattener:
         parser.StartElementHandler, parser.EndElementHandler = self.start, self.end
         parser.CharacterDataHandler = self.characters
         parser.CommentHandler = lambda text: self.keep_in_literal(f"<!--{text}-->")
-        parser.ProcessingInstructionHandler = lambda *parts: self.keep_in_literal(f"<?{' '.join(filter(None, parts))}?>")
+        parser.ProcessingInstructionHandler = lambda *parts: self.keep_in_literal(
+            f"<?{' '.join(filter(None, parts))}?>"
+        )
 
     def start(self, raw_name: str, raw_attributes: dict) -> None:
         if self.markup:
@@ -181,6 +183,8 @@ class _Flattener:
         declared = self.markup[-1][1]
         pairs = [(qualified("xmlns", short), iri) for short, iri in sorted(used.items()) if declared.get(short) != iri]
         pairs += [(qualified(short, name), value) for _, name, short, value in attributes]
-        written = "".join(f' {name}="{escape(value, _ATTRIBUTE_ESCAPES).replace("&gt;", ">")}"' for name, value in pairs)
+        written = "".join(
+            f' {name}="{escape(value, _ATTRIBUTE_ESCAPES).replace("&gt;", ">")}"' for name, value in pairs
+        )
         self.keep_in_literal(f"<{qualified(prefix, local)}{written}>")
         self.markup.append((f"</{qualified(prefix, local)}>", declared | used))

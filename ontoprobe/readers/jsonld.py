@@ -69,7 +69,9 @@ def _with_reachable_contexts(texts: DataFrame, contexts: DataFrame) -> DataFrame
     includes = _mentions(contexts.selectExpr("url AS source", "url AS base_iri", "body AS text"), contexts)
     reachable = transitive_closure(includes).selectExpr("source AS named", "target AS url")
     reachable = reachable.unionByName(contexts.selectExpr("url AS named", "url"))
-    named = _mentions(texts.withColumnRenamed("doc_id", "source"), contexts).selectExpr("source AS doc_id", "target AS named")
+    named = _mentions(texts.withColumnRenamed("doc_id", "source"), contexts).selectExpr(
+        "source AS doc_id", "target AS named"
+    )
     needed = materialize(join_lookup(named, reachable, "named").select("doc_id", "url").distinct())
     own = join_lookup(needed, contexts, "url").groupBy("doc_id")
     return texts.join(own.agg(F.map_from_entries(F.collect_list(F.struct("url", "body")))), "doc_id", "left")

@@ -62,7 +62,9 @@ def read_turtle(documents: DataFrame) -> DataFrame:
     texts = documents.withColumn("pieces", F.regexp_extract_all(utf8_text(F.col("body")), F.lit(_PIECE), 0))
     pieces = (
         texts.select("doc_id", "rdf_format", F.posexplode_outer(_scoped_pieces()))
-        .selectExpr("doc_id", "rdf_format", "coalesce(pos, 0) AS piece_no", "col.pieces AS piece", "col.scopes AS scope")
+        .selectExpr(
+            "doc_id", "rdf_format", "coalesce(pos, 0) AS piece_no", "col.pieces AS piece", "col.scopes AS scope"
+        )
         .dropDuplicates(["doc_id", "piece_no"])
     )
     tokens, token_texts, symbols, statements = _piece_steps()

@@ -21,14 +21,21 @@ def column_layout(tables: CsvTables) -> DataFrame:
     width = F.greatest(F.length(title) + 2, "longest", F.when(F.col("missing_count") > 0, len(MISSING)))
     right_aligned = F.col("column_type").isin(*_RIGHT_ALIGNED)
     return columns.select(
-        "csv_id", "column_no", title.alias("title"), "column_type", width.alias("width"), right_aligned.alias("right_aligned")
+        "csv_id",
+        "column_no",
+        title.alias("title"),
+        "column_type",
+        width.alias("width"),
+        right_aligned.alias("right_aligned"),
     )
 
 
 def render_markdown(tables: CsvTables) -> DataFrame:
     """``csv_id, line_no, line_text`` for each readable file: the header, the rule, then the records."""
     column = F.struct("column_no", "title", "column_type", "width", "right_aligned")
-    layouts = materialize(column_layout(tables).groupBy("csv_id").agg(F.sort_array(F.collect_list(column)).alias("layout")))
+    layouts = materialize(
+        column_layout(tables).groupBy("csv_id").agg(F.sort_array(F.collect_list(column)).alias("layout"))
+    )
     head = F.array(_line(lambda column, _: _padded(column["title"], column)), _line(_rule))
     body = _line(lambda column, index: _padded(_shown(F.get("cells", index), column), column))
     heads = layouts.select("csv_id", F.posexplode(head)).selectExpr("csv_id", "pos + 1L AS line_no", "col AS line_text")

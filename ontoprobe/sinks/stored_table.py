@@ -79,11 +79,15 @@ class StoredTable:
 
     def _scan(self, loads: list[_Load]) -> DataFrame:
         number = F.regexp_extract("_metadata.file_path", rf"/{_FOLDER}/[^/]*\z", 1).cast("bigint")
-        return self._spark.read.schema(self._schema).parquet(*(load.path for load in loads)).withColumn("load_no", number)
+        return (
+            self._spark.read.schema(self._schema).parquet(*(load.path for load in loads)).withColumn("load_no", number)
+        )
 
     def _rows(self, loads: list[_Load]) -> DataFrame:
         rows = self._scan(loads).where("is_key IS NULL")
         if self._key and len(loads) > 1:
-            replaced = self._scan(loads[1:]).where("is_key").groupBy(*self._key).agg(F.max("load_no").alias("replaced_in"))
+            replaced = (
+                self._scan(loads[1:]).where("is_key").groupBy(*self._key).agg(F.max("load_no").alias("replaced_in"))
+            )
             rows = join_lookup(rows, replaced, self._key, "left").where("load_no >= coalesce(replaced_in, 0)")
         return rows.select(*self._columns)

@@ -71,11 +71,17 @@ def _split_texts(texts: DataFrame) -> DataFrame:
 def _split_large_files(spark: SparkSession, path: str) -> DataFrame:
     """The same for files that are read in splits. A line continues a record if an odd number of quotes precede it."""
     scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    large = scan.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).withColumn("value", F.try_validate_utf8("value"))
+    large = scan.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).withColumn(
+        "value", F.try_validate_utf8("value")
+    )
     at_carriage_returns = F.split(F.concat("value", F.lit("\n")), r"(?<=\r)(?!\n)")
     lines = (
         number_scanned_rows(large, "line_no", per_file=True)
-        .select(relative_path(spark, path, F.col("path")).alias("csv_id"), "line_no", F.posexplode_outer(at_carriage_returns))
+        .select(
+            relative_path(spark, path, F.col("path")).alias("csv_id"),
+            "line_no",
+            F.posexplode_outer(at_carriage_returns),
+        )
         .selectExpr("csv_id", "shiftright(line_no, 18) AS block", "struct(line_no, pos) AS place", "col AS line")
         .withColumn("quotes", F.regexp_count("line", F.lit('"')))
     )
@@ -90,7 +96,10 @@ def _split_large_files(spark: SparkSession, path: str) -> DataFrame:
     )
     faulty = (
         lines.groupBy("csv_id")
-        .agg(F.expr("bool_or(line IS NULL) AS undecodable"), F.expr("bool_or(misquoted) OR sum(quotes) % 2 = 1 AS misquoted"))
+        .agg(
+            F.expr("bool_or(line IS NULL) AS undecodable"),
+            F.expr("bool_or(misquoted) OR sum(quotes) % 2 = 1 AS misquoted"),
+        )
         .where("undecodable OR misquoted")
     )
     sound = join_lookup(lines.where("continues OR starts = 1"), faulty, "csv_id", "left_anti")
@@ -124,7 +133,9 @@ def concatenate_parts(parts: CsvTables) -> CsvTables:
     faulty = parts.unreadable.first()
     if faulty:
         raise ValueError(f"Cannot read {faulty.csv_id}: {faulty.problem}.")
-    tables = parts.files.groupBy("header").agg(F.sum("record_count").alias("record_count"), F.max("problem").alias("problem"))
+    tables = parts.files.groupBy("header").agg(
+        F.sum("record_count").alias("record_count"), F.max("problem").alias("problem")
+    )
     if tables.count() != 1:
         raise ValueError("Expected one or more CSV files with the same header.")
     before = F.sum("record_count").over(Window.orderBy(natural_order("csv_id"), "csv_id")) - F.col("record_count")

@@ -9,8 +9,14 @@ from ontoprobe.operators.iri_list import clean_iris
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.streaming.job import StreamingJob
 
-_ENTRIES = "iri STRING, accept_header STRING, audited_at TIMESTAMP, entry_id BIGINT, parsed_successfully BOOLEAN, http_status STRING"
-_ALERTS = "iri STRING, accept_header STRING, last_parsed_at TIMESTAMP, failing_since TIMESTAMP, failures BIGINT, last_status STRING"
+_ENTRIES = (
+    "iri STRING, accept_header STRING, audited_at TIMESTAMP, entry_id BIGINT, parsed_successfully BOOLEAN, "
+    "http_status STRING"
+)
+_ALERTS = (
+    "iri STRING, accept_header STRING, last_parsed_at TIMESTAMP, failing_since TIMESTAMP, failures BIGINT, "
+    "last_status STRING"
+)
 
 
 class ContinuousAudit(StreamingJob):

@@ -72,13 +72,18 @@ class ErrorBursts(StreamingJob):
         return self._bursts.read()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        failed = stream.where("error_text IS NOT NULL OR status_code IS NULL OR status_code = 429 OR status_code >= 500")
-        return failed.select("exchange_id", host_of("url").alias("host"), "fetched_at", "url").dropDuplicates(["exchange_id"])
+        return (
+            stream.where("error_text IS NOT NULL OR status_code IS NULL OR status_code = 429 OR status_code >= 500")
+            .select("exchange_id", host_of("url").alias("host"), "fetched_at", "url")
+            .dropDuplicates(["exchange_id"])
+        )
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         self._failures.append(batch, batch_no)
         reach = batch.groupBy("host").agg((F.min("fetched_at") - self._gap).alias("since"))
-        superseded = join_lookup(self._bursts.read(), reach, "host").where("ended_at >= since").select("host", "started_at")
+        superseded = (
+            join_lookup(self._bursts.read(), reach, "host").where("ended_at >= since").select("host", "started_at")
+        )
         starts = reach.union(superseded).groupBy("host").agg(F.min("since").alias("since"))
         recent = materialize(join_lookup(self._failures.read(), starts, "host").where("fetched_at >= since"))
         self._bursts.replace(superseded, failure_bursts(recent, self._gap), batch_no)

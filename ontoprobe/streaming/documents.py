@@ -73,11 +73,17 @@ class StatementStore(StreamingJob):
         """For each path, its newest upload, the upload in the store, and that one's size and version."""
         sizes = self.statements.read().groupBy("file_path").count()
         return _standings(self._uploads.read()).join(sizes, "file_path", "left").select(
-            "file_path", "newest_file_id", "stored_file_id", F.zeroifnull("count").alias("stored_statements"), "current_version"
+            "file_path",
+            "newest_file_id",
+            "stored_file_id",
+            F.zeroifnull("count").alias("stored_statements"),
+            "current_version",
         )
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["file_id"]).withColumns({"doc_id": F.col("file_id"), "rdf_format": syntax_from_suffix("file_path")})
+        return stream.dropDuplicates(["file_id"]).withColumns(
+            {"doc_id": F.col("file_id"), "rdf_format": syntax_from_suffix("file_path")}
+        )
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         ingested = ingest(batch, self._contexts)
@@ -87,7 +93,9 @@ class StatementStore(StreamingJob):
         self.quarantine.append(batch.join(reasons, "doc_id"), batch_no)
 
         standings = _standings(join_lookup(uploads, batch.select("file_path").distinct(), "file_path", "left_semi"))
-        winners = materialize(standings.selectExpr("file_path", "stored_file_id AS doc_id").join(batch, "doc_id", "left_semi"))
+        winners = materialize(
+            standings.selectExpr("file_path", "stored_file_id AS doc_id").join(batch, "doc_id", "left_semi")
+        )
         self.statements.replace(winners, join_lookup(ingested.statements, winners, "doc_id"), batch_no)
 
 
@@ -96,5 +104,7 @@ def _standings(uploads: DataFrame) -> DataFrame:
     return (
         uploads.groupBy("file_path")
         .agg(F.max(upload).alias("newest"), F.max(F.when(F.col("parsed_successfully"), upload)).alias("stored"))
-        .selectExpr("file_path", "newest.doc_id AS newest_file_id", "stored.doc_id AS stored_file_id", "stored.current_version")
+        .selectExpr(
+            "file_path", "newest.doc_id AS newest_file_id", "stored.doc_id AS stored_file_id", "stored.current_version"
+        )
     )

@@ -20,7 +20,10 @@ class Reading(NamedTuple):
 
 def read_all(spark, documents: list[tuple[str, str | bytes]], contexts=None) -> list[Reading]:
     """Read ``(syntax, body)`` pairs in one job."""
-    rows = [(n, syntax, BASE, body if isinstance(body, bytes) else body.encode()) for n, (syntax, body) in enumerate(documents)]
+    rows = [
+        (n, syntax, BASE, body if isinstance(body, bytes) else body.encode())
+        for n, (syntax, body) in enumerate(documents)
+    ]
     table = frame(spark, "doc_id INT, rdf_format STRING, base_iri STRING, body BINARY", rows)
     statements, errors = defaultdict(list), {}
     read = read_statements(table, contexts, {syntax for syntax, _ in documents})

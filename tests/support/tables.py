@@ -19,7 +19,9 @@ START = datetime(2024, 3, 1, tzinfo=UTC)
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows are tuples, or dicts in which absent columns are null. ``schema`` is DDL or the name of a table."""
     columns = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
@@ -100,7 +102,9 @@ def _audit_log(rng: random.Random, iris: list[str]) -> list:
 
 
 def _archive(rng: random.Random) -> dict[str, list]:
-    names = [f"https://o.example/{name}" for name in ("a", "b", "c", "d#e", "d#f", "g/", "h", "i", "j", "k")] + ["urn:z"]
+    names = (
+        [f"https://o.example/{name}" for name in ("a", "b", "c", "d#e", "d#f", "g/", "h", "i", "j", "k")] + ["urn:z"]
+    )
     nodes = [(name, "iri") for name in names] + [(name, "bnode") for name in ("b1", "b2", "b3", names[0])]
     texts = ["", " ", "a", "A", "1", "+01", "1.", ".", "true", "True", "1\n", names[0], OWL + "Ontology", RDF + "nil"]
     texts += ["2024-02-29Z", "2023-02-29", "0000-01-01", "2020-01-01+14:00", "2020-01-01-14:01", "1582-10-10"]
@@ -134,5 +138,7 @@ def _archive(rng: random.Random) -> dict[str, list]:
         stated += [triple() for _ in range(doc_id % 3 * 4)] + (cells() if doc_id % 5 == 0 else [])
         graphs = [None] if doc_id % 3 == 0 else [None] * 30 + ["urn:g", ""]
         quads += [(doc_id, 2 * n, *row, rng.choice(graphs)) for n, row in enumerate(_with_copies(rng, stated))]
-    documents = [(n, rng.randrange(3), rng.choice(names[:-2]), rng.choice(["xml", "nt"]), None, START) for n in range(60)]
+    documents = [
+        (n, rng.randrange(3), rng.choice(names[:-2]), rng.choice(["xml", "nt"]), None, START) for n in range(60)
+    ]
     return {"archive_docs": documents, "quads": _with_copies(rng, quads)}

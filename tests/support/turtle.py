@@ -1,4 +1,4 @@
-"""A plain recursive-descent Turtle reader. Tests write expected graphs in Turtle and check the Spark reader against it."""
+"""A plain recursive-descent Turtle reader. It reads expected graphs, and the Spark reader is checked against it."""
 
 import re
 from itertools import count

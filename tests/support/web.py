@@ -16,7 +16,10 @@ from tests.support.tables import START
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HOST = "http://example.org/"
-HEADER = f'<a:o> <{RDF}type> <{OWL}Ontology> .\n<a:o> <{OWL}versionIRI> <a:2> .\n<a:o> <{OWL}priorVersion> "1, \\"old\\"" .\n'
+HEADER = rf"""<a:o> <{RDF}type> <{OWL}Ontology> .
+<a:o> <{OWL}versionIRI> <a:2> .
+<a:o> <{OWL}priorVersion> "1, \"old\"" .
+"""
 VERSIONS = ("a:2", '1, "old"')
 BODIES = {
     "application/rdf+xml": (
@@ -62,7 +65,9 @@ def exchanges() -> list[dict]:
             **{f"hop/{n}": _moved(str(n - 1), 308) for n in range(1, 31)},
         }
         for path, answer in answers.items():
-            rows.append({"exchange_id": len(rows), "fetched_at": START, "url": HOST + path, "accept_header": accept} | answer)
+            rows.append(
+                {"exchange_id": len(rows), "fetched_at": START, "url": HOST + path, "accept_header": accept} | answer
+            )
     return rows
 
 

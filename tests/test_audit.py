@@ -47,7 +47,17 @@ def expected_rows() -> list[tuple]:
     for line_no, path in enumerate(PATHS):
         status, final, served, *rest = OUTCOMES[path]
         for accept in ACCEPT_HEADERS:
-            rows.append((line_no, HOST + path, accept, status, final and HOST + final, served and served.format(accept=accept), *rest))
+            rows.append(
+                (
+                    line_no,
+                    HOST + path,
+                    accept,
+                    status,
+                    final and HOST + final,
+                    served and served.format(accept=accept),
+                    *rest,
+                )
+            )
     return rows
 
 
@@ -64,7 +74,9 @@ def audit(spark, iris):
 def test_every_outcome(audit):
     assert audit.columns == ["line_no", *AUDIT_COLUMNS, "detail"]
     assert bag(audit.drop("detail")) == bag(expected_rows())
-    assert set(bag(audit.where("detail IS NOT NULL").select("iri", "detail"))) == {(HOST + "broken", "line 4 is not a statement")}
+    assert set(bag(audit.where("detail IS NOT NULL").select("iri", "detail"))) == {
+        (HOST + "broken", "line 4 is not a statement")
+    }
 
 
 def test_unknown_format_as_error(audit):
@@ -97,8 +109,12 @@ def test_the_audit_is_the_final_responses_with_their_inspection(spark, request,
         outcome = (False, 0, None, None, row["error_text"] or f"HTTP {row['status_code']}", None)
         if row["status_code"] == 200:
             outcome = tuple(inspected[row["exchange_id"]][name] for name in OUTCOME)
-        expected.append((row["line_no"], row["accept_header"], str(row["status_code"] or "ERROR"), row["final_url"], *outcome))
-    assert bag(plans.audit_iris(spark, data_dir).select("line_no", "accept_header", "http_status", "final_url", *OUTCOME)) == bag(expected)
+        expected.append(
+            (row["line_no"], row["accept_header"], str(row["status_code"] or "ERROR"), row["final_url"], *outcome)
+        )
+    assert bag(
+        plans.audit_iris(spark, data_dir).select("line_no", "accept_header", "http_status", "final_url", *OUTCOME)
+    ) == bag(expected)
 
 
 def table_auditor(spark, served: list[tuple], asked: list):
@@ -115,8 +131,18 @@ def table_auditor(spark, served: list[tuple], asked: list):
 
 def test_version_iris_are_checked_one_step_deep(spark):
     xml, turtle = ACCEPT_HEADERS[:2]
-    served = [("a", xml, "ok", "gone"), ("a", turtle, "ok", " ok"), ("b", xml, "mixed", "ok"), ("b", turtle, "stale", " ")]
-    served += [("ok", xml, "ok", "older"), ("mixed", xml, "mixed", None), ("mixed", turtle, None, None), ("stale", xml, "ok", None)]
+    served = [
+        ("a", xml, "ok", "gone"),
+        ("a", turtle, "ok", " ok"),
+        ("b", xml, "mixed", "ok"),
+        ("b", turtle, "stale", " "),
+    ]
+    served += [
+        ("ok", xml, "ok", "older"),
+        ("mixed", xml, "mixed", None),
+        ("mixed", turtle, None, None),
+        ("stale", xml, "ok", None),
+    ]
     checked = check_version_iris(frame(spark, "iri STRING", [("a",), ("a",), ("b",)]), table_auditor(spark, served, []))
     assert bag(checked) == bag(
         [

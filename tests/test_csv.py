@@ -22,7 +22,23 @@ from tests.support.tables import read_rows, write_tables
 @pytest.fixture(scope="module")
 def texts(sample_dir) -> dict[int, str]:
     rng = random.Random(2)
-    cells = ["", "", '""', "1", "-2", "+3.50", "4.", "TRUE", "false", " ", " a|b ", '"x,\r\ny"', '""""', '"5"', chr(0x1F600)]
+    cells = [
+        "",
+        "",
+        '""',
+        "1",
+        "-2",
+        "+3.50",
+        "4.",
+        "TRUE",
+        "false",
+        " ",
+        " a|b ",
+        '"x,\r\ny"',
+        '""""',
+        '"5"',
+        chr(0x1F600),
+    ]
 
     def table() -> str:
         columns = [rng.sample(cells, 2) for _ in range(rng.randint(1, 3))]
@@ -69,7 +85,9 @@ def test_audit_records(tables, texts):
         for record_no, cells in enumerate(rows if set(REQUIRED) <= set(header) else [], start=1):
             row = {name: name in header and cells[header.index(name)] or None for name in AUDIT_COLUMNS}
             row["parsed_successfully"] = {"true": True, "false": False}.get((row["parsed_successfully"] or "").lower())
-            row["triple_count"] = int(row["triple_count"]) if re.fullmatch("[0-9]{1,18}", row["triple_count"] or "") else None
+            row["triple_count"] = (
+                int(row["triple_count"]) if re.fullmatch("[0-9]{1,18}", row["triple_count"] or "") else None
+            )
             expected.append((csv_id, record_no, *row.values(), all(row[name] is not None for name in REQUIRED)))
     assert bag(audit_records(tables).drop("cells")) == bag(expected)
 
@@ -105,13 +123,20 @@ def test_a_report_needs_one_readable_table(spark, tmp_path, parts):
 
 def test_a_folder_gets_one_ordered_report_per_file(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    files = {name: "n\n" + "\n".join(map(str, range(size))) for name, size in (("a.csv", 700), ("b.csv", 0), ("c.csv", 90))}
+    files = {
+        name: "n\n" + "\n".join(map(str, range(size))) for name, size in (("a.csv", 700), ("b.csv", 0), ("c.csv", 90))
+    }
     report_csv_folder(spark, write_files(tmp_path / "old", {"gone.csv": "x"}), str(tmp_path / "out"))
     folder = write_files(tmp_path / "in", files | {"empty.csv": "", "sub dir/latin+1.csv": b"\xe9"})
     reports = report_csv_folder(spark, folder, str(tmp_path / "out"))
-    written = {path.name: "".join(part_texts(path)).splitlines() for path in (tmp_path / "out/reports").glob("csv_id=*")}
+    written = {
+        path.name: "".join(part_texts(path)).splitlines() for path in (tmp_path / "out/reports").glob("csv_id=*")
+    }
     assert written == {f"csv_id={name}": csv_rules.markdown(text) for name, text in files.items()}
-    assert dict(reports.unreadable.collect()) == {"empty.csv": "there is no header", "sub dir/latin+1.csv": "the text is not UTF-8"}
+    assert dict(reports.unreadable.collect()) == {
+        "empty.csv": "there is no header",
+        "sub dir/latin+1.csv": "the text is not UTF-8",
+    }
 
 
 def test_combining_audits_sorts_records_and_files(spark, tmp_path):

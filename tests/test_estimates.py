@@ -58,7 +58,8 @@ def test_body_syntax_is_recognised_in_held_out_responses(spark, request, data):
 @pytest.mark.parametrize("data", ["sample_dir", "large_sample_dir"])
 def test_failures_are_foreseen_better_than_by_the_base_rate(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    sql = f"WITH {RESULTS} SELECT avg((NOT parsed_successfully)::INT) FROM results WHERE run_no < (SELECT max(run_no) FROM results)"
+    sql = f"""WITH {RESULTS} SELECT avg((NOT parsed_successfully)::INT)
+              FROM results WHERE run_no < (SELECT max(run_no) FROM results)"""
     base_rate = run_sql(data_dir, sql)[0][0].as_py()
     failed, probability = np.array([row[2:] for row in models.learn_probe_failure(spark, data_dir).collect()], float).T
     assert np.mean((probability - failed) ** 2) <= 0.6 * np.mean((base_rate - failed) ** 2)
@@ -67,7 +68,10 @@ def test_failures_are_foreseen_better_than_by_the_base_rate(spark, request, data
 def test_the_last_run_does_not_leak_into_its_prediction(spark, awkward_dir):
     log = read_table(spark, awkward_dir, "audit_log")
     flipped = log.withColumns(
-        {"parsed_successfully": F.expr("parsed_successfully != (run_no = 12)"), "http_status": F.expr("if(run_no = 12, '410', http_status)")}
+        {
+            "parsed_successfully": F.expr("parsed_successfully != (run_no = 12)"),
+            "http_status": F.expr("if(run_no = 12, '410', http_status)"),
+        }
     )
     assert bag(predict_last_run(log).drop("failed")) == bag(predict_last_run(flipped).drop("failed"))
 
@@ -85,7 +89,12 @@ def test_clusters_are_compact_and_balanced(spark, request, data):
         iri: count for iri, own in words.items() if (count := len(own.intersection(shared)))
     }
 
-    vectors = np.array([[(word in own) / size**0.5 for word in shared] for own, size in ((words[row.iri], row.word_count) for row in rows)])
+    vectors = np.array(
+        [
+            [(word in own) / size**0.5 for word in shared]
+            for own, size in ((words[row.iri], row.word_count) for row in rows)
+        ]
+    )
     numbers, assigned, sizes = np.unique([row.cluster_no for row in rows], return_inverse=True, return_counts=True)
     means = np.array([vectors[assigned == number].mean(axis=0) for number in range(len(numbers))])
     nearest = ((means**2).sum(axis=1) - 2 * vectors @ means.T).argmin(axis=1)
@@ -123,7 +132,8 @@ def test_held_out_matches_play_no_part(spark, sample_dir):
 
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(
-    "plan", [models.learn_body_syntax, models.learn_probe_failure, models.cluster_ontologies, models.suggest_term_matches]
+    "plan",
+    [models.learn_body_syntax, models.learn_probe_failure, models.cluster_ontologies, models.suggest_term_matches]
 )
 def test_models_cope_with_next_to_nothing(spark, request, plan, data):
     rows = plan(spark, request.getfixturevalue(data)).collect()

@@ -35,13 +35,36 @@ def many_parts(configure):
 
 def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path, many_parts):
     lines = [f'"{n}, x' if n % 7 else "" for n in range(1, 1500)]
-    parts = {"part-9": "\r\n".join(lines[:1000]), "part-10": lines[1000] + "\n", "part-11": "", "part-12": "\n".join(lines[1001:])}
+    parts = {
+        "part-9": "\r\n".join(lines[:1000]),
+        "part-10": lines[1000] + "\n",
+        "part-11": "",
+        "part-12": "\n".join(lines[1001:]),
+    }
     assert bag(read_numbered_lines(spark, write_files(tmp_path, parts))) == bag(enumerate(lines, start=1))
 
 
 def test_awkward_cells_survive_the_csv(spark, tmp_path):
-    texts = ["a,b", '"q"', '""', " pad ", "x\ny", "x\r\ny", "x\ry", "\r", "back\\", '\\"', "#c", "\xe9\0z", "nan", "", None]
-    rows = [(n, text, "text/n3", "200", text, None, n % 2 == 0, None, None, n, text, None) for n, text in enumerate(texts)]
+    texts = [
+        "a,b",
+        '"q"',
+        '""',
+        " pad ",
+        "x\ny",
+        "x\r\ny",
+        "x\ry",
+        "\r",
+        "back\\",
+        '\\"',
+        "#c",
+        "\xe9\0z",
+        "nan",
+        "",
+        None,
+    ]
+    rows = [
+        (n, text, "text/n3", "200", text, None, n % 2 == 0, None, None, n, text, None) for n, text in enumerate(texts)
+    ]
     write_audit_csv(frame(spark, AUDIT_SCHEMA, rows[::-1]), str(tmp_path))
     expected = [["" if cell is None else str(cell) for cell in row[1:-1]] for row in rows]
     assert csv_records(tmp_path) == expected

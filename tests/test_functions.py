@@ -89,7 +89,9 @@ def test_references_resolve_as_the_standard_says(spark):
 @given(
     pairs=st.lists(
         st.tuples(
-            st.sampled_from(["http://a", "http://a?q/r", "http://a/", "http://a/b//c?d#e/f", "urn:x", "tag:a/b", "file:/a"]),
+            st.sampled_from(
+                ["http://a", "http://a?q/r", "http://a/", "http://a/b//c?d#e/f", "urn:x", "tag:a/b", "file:/a"]
+            ),
             st.lists(st.sampled_from(["/", "/", ".", "..", "x", "?", "#", "y:"]), max_size=7).map("".join),
         ),
         min_size=200,
@@ -107,7 +109,11 @@ def test_served_syntax(spark):
 
 
 def test_syntax_from_suffix(spark):
-    check(spark, syntax_from_suffix, {"a/b (2).TTL": "turtle", "a.nt.bak": None, "a.nt/b": None, "ttl": None, ".json": "json-ld"})
+    check(
+        spark,
+        syntax_from_suffix,
+        {"a/b (2).TTL": "turtle", "a.nt.bak": None, "a.nt/b": None, "ttl": None, ".json": "json-ld"},
+    )
 
 
 def test_utf8_decoding_is_strict(spark):
@@ -122,7 +128,10 @@ def test_ill_typed_literals(spark):
         "boolean": (["true", "0"], ["True", "", "1\n"]),
         "integer": (["+01", "9" * 50], [" 1", "1.0", "-", chr(0x661)]),
         "decimal": (["1.", "-.5", "7"], [".", "1e3", "1.2.3"]),
-        "date": (["2024-02-29", "1582-10-10Z", "0001-01-01-14:00"], ["1900-02-29", "0000-01-01", "2024-1-01", "2024-01-01+14:01"]),
+        "date": (
+            ["2024-02-29", "1582-10-10Z", "0001-01-01-14:00"],
+            ["1900-02-29", "0000-01-01", "2024-1-01", "2024-01-01+14:01"],
+        ),
         "double": (["unchecked"], []),
     }
     expected = {
@@ -147,7 +156,11 @@ def test_fingerprint_tells_nulls_and_boundaries_apart(spark):
 
 
 def test_multiset_fingerprint_ignores_order_but_not_multiplicity(spark):
-    rows = frame(spark, "name STRING, item STRING", [(name, item) for name in ("aab", "aba", "abb", "b") for item in name])
-    prints = dict(rows.withColumn("item", fingerprint("item")).groupBy("name").agg(multiset_fingerprint("item")).collect())
+    rows = frame(
+        spark, "name STRING, item STRING", [(name, item) for name in ("aab", "aba", "abb", "b") for item in name]
+    )
+    prints = dict(
+        rows.withColumn("item", fingerprint("item")).groupBy("name").agg(multiset_fingerprint("item")).collect()
+    )
     assert prints["aab"] == prints["aba"]
     assert len(set(prints.values())) == 3

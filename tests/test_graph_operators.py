@@ -115,5 +115,7 @@ def test_pagerank(spark, edges, iterations):
         stranded = sum(scores[node] for node in nodes if not degree[node]) / len(nodes)
         received = {node: sum(scores[a] / degree[a] for a, b in edges if b == node) for node in nodes}
         scores = {node: 0.15 / len(nodes) + 0.85 * (received[node] + stranded) for node in nodes}
-    ranked = pagerank(frame(spark, "node INT", [(n,) for n in nodes]), frame(spark, "source INT, target INT", edges), iterations)
+    ranked = pagerank(
+        frame(spark, "node INT", [(n,) for n in nodes]), frame(spark, "source INT, target INT", edges), iterations
+    )
     assert dict(ranked.collect()) == pytest.approx(scores, rel=1e-12)

@@ -40,15 +40,28 @@ VALID = {
         ':s :p "x", true, 5, 7, "-2.5E-1"^^xsd:double, "1.0E21"^^xsd:double .',
     ),
     "value objects": (
-        about_s(p=[{"@value": 1, "@type": XSD + "double"}, {"@value": "x", "@language": "EN", "@direction": "rtl"}, {"@value": None}]),
+        about_s(
+            p=[
+                {"@value": 1, "@type": XSD + "double"},
+                {"@value": "x", "@language": "EN", "@direction": "rtl"},
+                {"@value": None},
+            ]
+        ),
         ':s :p "1.0E0"^^xsd:double, "x"@en .',
     ),
     "coercion": (
-        about_s({"p": {"@type": "@id"}, "q": {"@type": "@vocab"}, "r": {"@type": "T"}}, p=["#a", 1], q="b", r=["c", 1.5]),
+        about_s(
+            {"p": {"@type": "@id"}, "q": {"@type": "@vocab"}, "r": {"@type": "T"}}, p=["#a", 1], q="b", r=["c", 1.5]
+        ),
         ':s :p <#a>, 1 ; :q :b ; :r "c"^^:T, "1.5E0"^^:T .',
     ),
     "languages": (
-        about_s({"@language": "en", "q": {"@language": None}, "r": {"@language": "de"}}, p=["a", 1, {"@value": "b"}], q="c", r="d"),
+        about_s(
+            {"@language": "en", "q": {"@language": None}, "r": {"@language": "de"}},
+            p=["a", 1, {"@value": "b"}],
+            q="c",
+            r="d",
+        ),
         ':s :p "a"@en, 1, "b" ; :q "c" ; :r "d"@de .',
     ),
     "aliases": ({"@context": {"id": "@id", "a": "@type"}, "id": "", "a": "T", "unmapped": 1, "@odd": 1}, "<> a <T> ."),
@@ -57,9 +70,17 @@ VALID = {
         about_s({"x": E + "x", "y": {"@id": E + "y", "@prefix": True}}, **{"x:a": 1, "y:a": 2}),
         ":s <x:a> 1 ; :ya 2 .",
     ),
-    "base and relative vocabulary": ({"@context": {"@base": "../b", "@vocab": "#"}, "@id": "", "p": 1}, "</b> </b#p> 1 ."),
+    "base and relative vocabulary": (
+        {"@context": {"@base": "../b", "@vocab": "#"}, "@id": "", "p": 1},
+        "</b> </b#p> 1 .",
+    ),
     "ill-formed terms are dropped": (
-        about_s({"@base": None, "b": "_:b", "n": None}, b=1, n=2, p=[{"@id": "r"}, {"@id": "e:a b"}, {"@value": "x", "@language": "a b"}, 3]),
+        about_s(
+            {"@base": None, "b": "_:b", "n": None},
+            b=1,
+            n=2,
+            p=[{"@id": "r"}, {"@id": "e:a b"}, {"@value": "x", "@language": "a b"}, 3],
+        ),
         ":s :p 3 .",
     ),
     "nulled context": (about_s(p={"@context": None, "@id": "e:o", "q": 1}), ":s :p <e:o> ."),
@@ -72,19 +93,37 @@ VALID = {
     ),
     "language map": (with_p({"de": ["a", None], "@none": "b"}, container="@language"), ':s :p "a"@de, "b" .'),
     "index map": (with_p({"k": [1, {"q": 2}]}, container=["@index", "@set"]), ":s :p 1, [ :q 2 ] ."),
-    "property index": (with_p({"k": {"@id": "e:a"}, "@none": {"@id": "e:b"}}, container="@index", index="q"), ':s :p :a, :b . :a :q "k" .'),
+    "property index": (
+        with_p({"k": {"@id": "e:a"}, "@none": {"@id": "e:b"}}, container="@index", index="q"),
+        ':s :p :a, :b . :a :q "k" .',
+    ),
     "id map": (with_p({"e:a": {"q": 1}, "e:b": {"@id": "e:c"}}, container="@id"), ":s :p :a, :c . :a :q 1 ."),
     "type map": (with_p({"T": "e:a", "@none": {"q": 1}}, container="@type"), ":s :p :a, [ :q 1 ] . :a a :T ."),
     "default graph": ({"@context": {"@vocab": E}, "@graph": [{"p": 1}]}, "[] :p 1 ."),
     "named graph": (about_s(p=1, _graph={"@id": "e:a", "p": 2}), ":s :p 1 . GRAPH :s :a :p 2 ."),
     "anonymous graph": ([{"@graph": [about_s(p=1)]}], "GRAPH _:g :s :p 1 ."),
     "graph container": (with_p({"@id": "e:a", "q": 1}, container="@graph"), ":s :p _:g . GRAPH _:g :a :q 1 ."),
-    "graph map": (with_p({"e:g": {"@id": "e:a", "q": 1}}, container=["@graph", "@id"]), ":s :p :g . GRAPH :g :a :q 1 ."),
-    "nest and included": (about_s({"n": "@nest"}, n={"p": 1}, _included=[{"@id": "e:a", "p": 2}]), ":s :p 1 . :a :p 2 ."),
-    "json literal": (with_p({"b": [1.0, None], "a": "x"}, type="@json"), """:s :p '{"a":"x","b":[1,null]}'^^rdf:JSON ."""),
+    "graph map": (
+        with_p({"e:g": {"@id": "e:a", "q": 1}}, container=["@graph", "@id"]),
+        ":s :p :g . GRAPH :g :a :q 1 .",
+    ),
+    "nest and included": (
+        about_s({"n": "@nest"}, n={"p": 1}, _included=[{"@id": "e:a", "p": 2}]),
+        ":s :p 1 . :a :p 2 .",
+    ),
+    "json literal": (
+        with_p({"b": [1.0, None], "a": "x"}, type="@json"),
+        """:s :p '{"a":"x","b":[1,null]}'^^rdf:JSON .""",
+    ),
     "property scope propagates": (with_p({"q": {"q": 1}}, context={"q": "e:r"}), ":s :p [ :r [ :r 1 ] ] ."),
-    "type scope does not": (about_s({"T": {"@context": {"q": "e:r"}}}, _type="T", q={"q": 1}), ":s a :T ; :r [ :q 1 ] ."),
-    "protected term restated": (about_s({"@protected": True, "p": "e:p"}, q={"@context": {"p": E + "p"}, "p": 1}), ":s :q [ :p 1 ] ."),
+    "type scope does not": (
+        about_s({"T": {"@context": {"q": "e:r"}}}, _type="T", q={"q": 1}),
+        ":s a :T ; :r [ :q 1 ] .",
+    ),
+    "protected term restated": (
+        about_s({"@protected": True, "p": "e:p"}, q={"@context": {"p": E + "p"}, "p": 1}),
+        ":s :q [ :p 1 ] .",
+    ),
     "remote contexts": ({"@context": "near", "@id": "", "p": 1, "q": 2}, "<> :p 1 ; :q 2 ."),
     "imported context": ({"@context": {"@import": "../far", "e": "http://f/"}, "@id": E, "q": 1}, ": <http://f/q> 1 ."),
     "context scoped to itself": ({"@context": "http://c/tree", "p": {"p": 1}}, "[] :p [ :p 1 ] ."),
@@ -93,10 +132,19 @@ INVALID = [
     *("", "{", "1", '{"a:p": NaN}', '{"a:p": "\\ud800"}', b'{"a:p": "\xff"}'),
     *({"@context": context} for context in ("http://c/absent", "http://c/loop", "http://c/bare", "http://c/cut", 1)),
     *({"@context": context} for context in ({"a": "b:x", "b": "a:x"}, {"p": 1}, {"p": {}}, {"p": "q"}, {"@id": "a:b"})),
-    *(about_s(context) for context in ({"@vocab": 1}, {"@version": 1.0}, {"@language": 1}, {"c": "@context"}, {"": "e:p"})),
+    *(
+        about_s(context)
+        for context in ({"@vocab": 1}, {"@version": 1.0}, {"@language": 1}, {"c": "@context"}, {"": "e:p"})
+    ),
     *(with_p(1, **definition) for definition in ({"container": "@x"}, {"type": "_:t"}, {"other": 1}, {"id": 1})),
-    *(about_s(**entries) for entries in ({"_id": 1}, {"_type": 1}, {"_reverse": 1}, {"_reverse": {"p": 1}}, {"_index": 1})),
-    *(about_s(p={"@value": "x", **rest}) for rest in ({"q": 1}, {"@id": "a"}, {"@type": "T", "@language": "en"}, {"@type": "_:t"})),
+    *(
+        about_s(**entries)
+        for entries in ({"_id": 1}, {"_type": 1}, {"_reverse": 1}, {"_reverse": {"p": 1}}, {"_index": 1})
+    ),
+    *(
+        about_s(p={"@value": "x", **rest})
+        for rest in ({"q": 1}, {"@id": "a"}, {"@type": "T", "@language": "en"}, {"@type": "_:t"})
+    ),
     *(about_s(p=value) for value in ({"@value": [1]}, {"@value": 1, "@language": "en"}, {"@list": [], "@id": "a"})),
     about_s({"id": "@id"}, id="e:t"),
     about_s({"@protected": True, "p": "e:p"}, q={"@context": {"p": "e:other"}}),

@@ -23,7 +23,10 @@ def declaring(encoding: str, text: str) -> bytes:
 VALID = {
     "no nodes": (document(" <!-- c --> ") + "<!-- end -->", ""),
     "node as root": (f'<T {NAMESPACES} r:about=""><p>x</p></T>', '<> a :T ; :p "x" .'),
-    "typed nodes": (document('<T r:about="#a"/><e:T r:ID="b"/><T/><r:Description/>'), "<#a> a :T . <#b> a :T . [] a :T ."),
+    "typed nodes": (
+        document('<T r:about="#a"/><e:T r:ID="b"/><T/><r:Description/>'),
+        "<#a> a :T . <#b> a :T . [] a :T .",
+    ),
     "literals": (
         about_s('<p/><p> a\r\n&lt;<![CDATA[&]]><!-- c -->&#233;</p><p r:datatype="#t">01</p><q r:datatype="#t"/>'),
         ':s :p "", " a\\n<&\xe9", "01"^^<#t> ; :q ""^^<#t> .',
@@ -45,7 +48,10 @@ VALID = {
         ':s :p [ :a "1" ; a <#T> ] ; :q :o . :o :a "2" .',
     ),
     "unqualified attributes": (document('<T about="#a" xmlfoo="x"><p resource="#b"/></T>'), "<#a> a :T ; :p <#b> ."),
-    "resource": (about_s('<p r:parseType="Resource"><q>x</q><q r:parseType="Resource"/></p>'), ':s :p [ :q "x", [] ] .'),
+    "resource": (
+        about_s('<p r:parseType="Resource"><q>x</q><q r:parseType="Resource"/></p>'),
+        ':s :p [ :q "x", [] ] .',
+    ),
     "collections": (
         about_s('<p r:parseType="Collection"><T r:about="#a"/> <T/></p><q r:parseType="Collection"/>'),
         ":s :p ( <#a> [ a :T ] ) ; :q () . <#a> a :T .",
@@ -59,7 +65,9 @@ VALID = {
         ':s :p "x"@en . <#i> a rdf:Statement ; rdf:subject :s ; rdf:predicate :p ; rdf:object "x"@en .',
     ),
     "xml literal": (
-        about_s("""<p r:parseType="Literal" xml:lang="en">a&amp;<b z='"' e:y=">" a="1"><c/><d xmlns=""/></b><!--c--></p>"""),
+        about_s(
+            """<p r:parseType="Literal" xml:lang="en">a&amp;<b z='"' e:y=">" a="1"><c/><d xmlns=""/></b><!--c--></p>"""
+        ),
         """:s :p 'a&amp;<b xmlns="http://e/" xmlns:e="http://e/" a="1" z="&quot;" e:y=">"><c></c><d xmlns=""></d></b>"""
         "<!--c-->'^^rdf:XMLLiteral .",
     ),
@@ -93,9 +101,20 @@ INVALID = {
     **{
         content: about_s(content)
         for content in (
-            *("<r:Description/>", "<r:about/>", "<p><T/><T/></p>", "<p>x<T/></p>", '<p r:resource="a">x</p>', "<p>&x;</p>"),
+            *(
+                "<r:Description/>",
+                "<r:about/>",
+                "<p><T/><T/></p>",
+                "<p>x<T/></p>",
+                '<p r:resource="a">x</p>',
+                "<p>&x;</p>",
+            ),
             *('<p r:resource="a" r:nodeID="b"/>', '<p r:resource="a"><T/></p>', '<p e:a="1">x</p>', '<p r:about="a"/>'),
-            *('<p r:parseType="Literal" r:resource="a"/>', '<p r:parseType="Resource" e:a="1"/>', '<p r:ID="a"/><p r:ID="a"/>'),
+            *(
+                '<p r:parseType="Literal" r:resource="a"/>',
+                '<p r:parseType="Resource" e:a="1"/>',
+                '<p r:ID="a"/><p r:ID="a"/>',
+            ),
         )
     },
 }
@@ -104,7 +123,9 @@ COMPLETE = '<T r:about="http://e/s"/>'
 BROKEN_LATER = {
     "cut off inside a node": document(COMPLETE + "<T><p>x</p></T>")[:-14],
     "cut off between nodes": document(COMPLETE)[:-8],
-    "fault deep in a node": document(COMPLETE + "<T><p>x</p><p><T><r:about/></T></p></T>" + COMPLETE.replace("/s", "/t")),
+    "fault deep in a node": document(
+        COMPLETE + "<T><p>x</p><p><T><r:about/></T></p></T>" + COMPLETE.replace("/s", "/t")
+    ),
     "fault in a start tag": document(COMPLETE + '<T r:ID="1"/>'),
     "junk after the root": document(COMPLETE) + "<x/>",
 }

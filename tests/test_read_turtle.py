@@ -13,7 +13,10 @@ from tests.support.tables import read_rows
 VALID = {
     "only directives": ("# nothing", ""),
     "lists of predicates and objects": (":s :p :a, :b ;; a :T ; .", ":s :p :a . :s :p :b . :s rdf:type :T ."),
-    "redefined prefix": (":s :p :o . PrEfIx : <http://f/> :s :p :o .", ":s :p :o . <http://f/s> <http://f/p> <http://f/o> ."),
+    "redefined prefix": (
+        ":s :p :o . PrEfIx : <http://f/> :s :p :o .",
+        ":s :p :o . <http://f/s> <http://f/p> <http://f/o> .",
+    ),
     "prefixes like keywords": (
         "@prefix a:<http://e/>.@prefix true: <http://e/> . PREFIX base: <http://e/> base:s a: true:o .",
         ":s <http://e/> :o .",
@@ -29,11 +32,20 @@ VALID = {
         ':s :p "+01"^^xsd:integer, "-.50"^^xsd:decimal, "1.e3"^^xsd:double, "2E-1"^^xsd:double, "true"^^xsd:boolean ;'
         ' :q "7"^^xsd:integer .',
     ),
-    "quotes": (""":s :p '', "'", '''a'b''c''', \"\"\"\"x\r\n\\\"\"\"\", '''''' .""", r""":s :p "", "'", "a'b''c", "\"x\r\n\"" ."""),
-    "annotations": (':s :p "a"@EN, "b" ^^ :t, "c"^^xsd:string, "d"@base .', ':s :p "a"@en, "b"^^<http://e/t>, "c", "d"@base .'),
+    "quotes": (
+        """:s :p '', "'", '''a'b''c''', \"\"\"\"x\r\n\\\"\"\"\", '''''' .""",
+        r""":s :p "", "'", "a'b''c", "\"x\r\n\"" .""",
+    ),
+    "annotations": (
+        ':s :p "a"@EN, "b" ^^ :t, "c"^^xsd:string, "d"@base .',
+        ':s :p "a"@en, "b"^^<http://e/t>, "c", "d"@base .',
+    ),
     "escapes": (':s :p "\\u00e9\\t\\\\t", <\\U00000061:b> .', ':s :p "\xe9\t\\\\t", <a:b> .'),
     "syntax in strings and comments": (':s :p "# . @prefix : <x> ." # " . [\n .', ':s :p "# . @prefix : <x> ." .'),
-    "nested nodes": ("[] :p [ :q [ #c\n ] ; ] . [ :r _:x ] . [ :r _:x ] :p :o .", "_:a :p _:b . _:b :q _:c . _:d :r _:x . _:e :r _:x ; :p :o ."),
+    "nested nodes": (
+        "[] :p [ :q [ #c\n ] ; ] . [ :r _:x ] . [ :r _:x ] :p :o .",
+        "_:a :p _:b . _:b :q _:c . _:d :r _:x . _:e :r _:x ; :p :o .",
+    ),
     "collections": (
         '( :a ) :p ( "x"@en () ( [ :q 1 ] ) ), () .',
         '_:a rdf:first :a ; rdf:rest rdf:nil ; :p _:b, rdf:nil . _:b rdf:first "x"@en ; rdf:rest _:c .'
@@ -42,15 +54,60 @@ VALID = {
     ),
     "long literal": (f':s :p """{"long\n" * 60_000}""" .', f':s :p "{"long\\n" * 60_000}" .'),
 }
-N3_VERBS = (":a = :b ; has :p :c, 1 ; is :q of :d, [ :r :e ] .", ":a owl:sameAs :b ; :p :c, 1 . :d :q :a . [ :r :e ] :q :a .")
+N3_VERBS = (
+    ":a = :b ; has :p :c, 1 ; is :q of :d, [ :r :e ] .",
+    ":a owl:sameAs :b ; :p :c, 1 . :d :q :a . [ :r :e ] :q :a .",
+)
 INVALID = [
-    *(":s :p :o", ":s :p .", ":s .", "[] .", "( :a ) .", ".", ":s :p :o , .", ":s ; :p :o .", ":s :p :o :g .", "x:s :p :o ."),
+    *(
+        ":s :p :o",
+        ":s :p .",
+        ":s .",
+        "[] .",
+        "( :a ) .",
+        ".",
+        ":s :p :o , .",
+        ":s ; :p :o .",
+        ":s :p :o :g .",
+        "x:s :p :o .",
+    ),
     *('"s" :p :o .', "1 :p :o .", ":s _:p :o .", ":s [] :o .", ":s () :o .", "a :p :o .", ":s :p a .", ":s A :o ."),
-    *(":s :p TRUE .", ":s :p 1e .", ':s :p "\\q" .', ':s :p "a\nb" .', ':s :p """a" .', ':s :p "a"@en^^:t .', ":s :p 1@en ."),
-    *(':s :p "a"^^x:t .', ':s :p "a"^^"t" .', ":s :p <a b> .", ":s :p :-o .", ":s :p :%2 .", ":s :p [ :q :o .", ":s :p :o ] ."),
-    *(":s :p [ :q :o . ] .", ":s :p ( :a ] .", ":s :p ( :a, :b ) .", ":s :p [ ; ] .", "@prefix x: <y>", "PREFIX x: <y> ."),
+    *(
+        ":s :p TRUE .",
+        ":s :p 1e .",
+        ':s :p "\\q" .',
+        ':s :p "a\nb" .',
+        ':s :p """a" .',
+        ':s :p "a"@en^^:t .',
+        ":s :p 1@en .",
+    ),
+    *(
+        ':s :p "a"^^x:t .',
+        ':s :p "a"^^"t" .',
+        ":s :p <a b> .",
+        ":s :p :-o .",
+        ":s :p :%2 .",
+        ":s :p [ :q :o .",
+        ":s :p :o ] .",
+    ),
+    *(
+        ":s :p [ :q :o . ] .",
+        ":s :p ( :a ] .",
+        ":s :p ( :a, :b ) .",
+        ":s :p [ ; ] .",
+        "@prefix x: <y>",
+        "PREFIX x: <y> .",
+    ),
     *("@PREFIX x: <y> .", "@prefix x <y> .", ":s :p @prefix x: <y> . :o .", "<html lang=en>"),
-    *("{ :a :b :c } :p :o .", ":s :p ?x .", ":s!:p :q :o .", ":s => :o .", ":s <= :o .", "@forAll :x .", ":s is :p :o ."),
+    *(
+        "{ :a :b :c } :p :o .",
+        ":s :p ?x .",
+        ":s!:p :q :o .",
+        ":s => :o .",
+        ":s <= :o .",
+        "@forAll :x .",
+        ":s is :p :o .",
+    ),
 ]
 
 
@@ -96,7 +153,9 @@ def test_a_literal_cannot_become_a_subject(spark):
 
 
 def test_empty_and_undecodable_bodies(spark):
-    empty, marked, undecodable = read_all(spark, [("turtle", b""), ("turtle", b"\xef\xbb\xbf"), ("turtle", b"<a:s> a <a:o> . #\xff")])
+    empty, marked, undecodable = read_all(
+        spark, [("turtle", b""), ("turtle", b"\xef\xbb\xbf"), ("turtle", b"<a:s> a <a:o> . #\xff")]
+    )
     assert empty == marked == ([], None)
     assert undecodable.error and not undecodable.statements
 

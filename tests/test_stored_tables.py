@@ -35,14 +35,20 @@ def test_failed_half_written_and_replayed_loads_do_not_show(spark, tmp_path):
     table.append(rows, load_no=0)
     table.append(rows, load_no=0)
     with pytest.raises(Exception, match="made-up crash"):
-        table.append(rows.repartition(1).withColumn("value", F.raise_error(F.lit("made-up crash")).cast("int")), load_no=1)
+        table.append(
+            rows.repartition(1).withColumn("value", F.raise_error(F.lit("made-up crash")).cast("int")), load_no=1
+        )
     write_files(tmp_path / "load-0000000001-delta-abc", {"part-0.parquet": "half a file"})
     assert bag(table.read()) == {("a", 1): 1}
     table.append(rows, load_no=1)
     assert bag(table.read()) == {("a", 1): 2}
 
 
-@pytest.mark.parametrize("kind, sql", [(AuditState, AUDIT_STATE_UPSERT_SQL), (VersionHistory, VERSION_HISTORY_SQL)], ids=["state", "versions"])
+@pytest.mark.parametrize(
+    "kind, sql",
+    [(AuditState, AUDIT_STATE_UPSERT_SQL), (VersionHistory, VERSION_HISTORY_SQL)],
+    ids=["state", "versions"],
+)
 def test_loads_may_overlap_and_come_in_any_order(spark, awkward_dir, tmp_path, kind, sql):
     log = read_table(spark, awkward_dir, "audit_log")
     for part in ("run_no IN (2, 6, 12)", "entry_id < 500", "entry_id >= 400"):
@@ -72,7 +78,9 @@ def test_an_audit_resumes_where_it_stopped(spark, tmp_path):
         resume_audit(iris, audit, str(tmp_path), batch_lines=2)
     assert resume_audit(iris, audit, str(tmp_path)) == resume_audit(iris, audit, str(tmp_path)) == 0
     assert asked == [[0, 10], [20, 30], [40, 50], [40, 50]]
-    assert bag(audit_store(spark, str(tmp_path)).read().select("line_no", "attempt")) == {(10 * n, n // 2 + 1): 5 for n in range(6)}
+    assert bag(audit_store(spark, str(tmp_path)).read().select("line_no", "attempt")) == {
+        (10 * n, n // 2 + 1): 5 for n in range(6)
+    }
 
 
 def test_the_recheck_list_is_written_in_line_order(spark, awkward_dir, tmp_path):
