@@ -13,13 +13,16 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     Each pass doubles the distance covered. Only the pairs at the edge of what is known are extended,
     since every longer shortest path starts with one of them.
     """
-    paths = materialize(edges.selectExpr("source", "target", "1 AS distance").distinct())
+    paths = newest = materialize(edges.selectExpr("source", "target", "1 AS distance").distinct())
     reach = 1
-    while not (frontier := paths.where(F.col("distance") == reach)).isEmpty():
+    while not (frontier := newest.where(F.col("distance") == reach)).isEmpty():
         onward = paths.selectExpr("source AS via", "target", f"distance + {reach} AS distance")
-        longer = join_lookup(frontier.selectExpr("source", "target AS via"), onward, "via").drop("via")
-        paths = materialize(
-            paths.unionByName(longer).groupBy("source", "target").agg(F.min("distance").alias("distance"))
+        # Paths compress so well that their size on disk would tempt Spark into broadcasting them.
+        newest = materialize(
+            join_lookup(frontier.selectExpr("source", "target AS via"), onward, "via")
+            .groupBy("source", "target")
+            .agg(F.min("distance").alias("distance"))
+            .join(paths.hint("merge"), ["source", "target"], "left_anti")
         )
-        reach *= 2
+        paths, reach = paths.unionByName(newest), 2 * reach
     return paths

@@ -2,8 +2,8 @@
 
 A document is cut between statements into pieces, and each piece is given the base and prefixes in
 force there. From then on pieces are independent, so a large document spreads over many tasks.
-Tokenising, prefix expansion, IRI resolution and unescaping are column expressions; only the
-matching of brackets is left to a helper.
+Tokenising, prefix expansion, IRI resolution and unescaping are column expressions; helpers only
+carry the directives forward and match the brackets.
 """
 
 from functools import cache
@@ -15,6 +15,7 @@ from ontoprobe.functions.columns import let, null_text, translate
 from ontoprobe.functions.text import utf8_text
 from ontoprobe.functions.urls import resolve_reference
 from ontoprobe.readers.helpers.nesting import FAULT, arrange_all
+from ontoprobe.readers.helpers.scopes import scopes_of_all
 from ontoprobe.readers.terminals import ESCAPE, HEX, IRI_TEXT, LANGUAGE, NAME_PART, NAME_START, quoted_text, unescape
 from ontoprobe.vocabulary import OWL, RDF, XSD
 
@@ -34,6 +35,7 @@ _DIRECTIVE = (
     rf"|(?:(?i:PREFIX)(?=[ \t\r\n#]){_GAP}{_PREFIX}|(?i:BASE)){_GAP}<{IRI_TEXT}>"
 )
 _DIRECTIVE_PARTS = rf"\A@?[A-Za-z]++{_GAP}({_PREFIX})?+{_GAP}<([^>]*+)>"
+_NAME_BEFORE_COLON = f"(?<![{NAME_PART}.])[{NAME_PART}.]*+:"
 _TOKEN = "|".join(
     (
         "[;,]",
@@ -59,12 +61,12 @@ _KEYWORD_IRIS = {"a": RDF + "type", "=": OWL + "sameAs"}
 
 def read_turtle(documents: DataFrame) -> DataFrame:
     """The statements of Turtle and N3 documents. Formulas, variables, paths and rules are errors."""
-    texts = documents.withColumn("pieces", F.regexp_extract_all(utf8_text(F.col("body")), F.lit(_PIECE), 0))
+    scopes = F.arrow_udf(scopes_of_all, "array<struct<base: string, prefixes: map<string, string>>>")
     pieces = (
-        texts.select("doc_id", "rdf_format", F.posexplode_outer(_scoped_pieces()))
-        .selectExpr(
-            "doc_id", "rdf_format", "coalesce(pos, 0) AS piece_no", "col.pieces AS piece", "col.scopes AS scope"
-        )
+        documents.withColumn("piece", F.regexp_extract_all(utf8_text(F.col("body")), F.lit(_PIECE), 0))
+        .withColumn("scope", scopes("base_iri", _outline()))
+        .select("doc_id", "rdf_format", F.posexplode_outer(F.arrays_zip("piece", "scope")))
+        .selectExpr("doc_id", "rdf_format", "coalesce(pos, 0) AS piece_no", "col.*")
         .dropDuplicates(["doc_id", "piece_no"])
     )
     tokens, token_texts, symbols, statements = _piece_steps()
@@ -90,33 +92,19 @@ def _piece_steps() -> tuple[Column, ...]:
 
 
 @cache
-def _scoped_pieces() -> Column:
-    """Each of a document's ``pieces`` with the scope that the directives up to there have built."""
+def _outline() -> Column:
+    """What ``helpers.scopes`` needs to know of each piece in a document's array ``piece``."""
 
-    def with_next_scope(scopes: Column, piece: Column) -> Column:
-        directives = F.regexp_extract_all(piece, F.lit(rf"\G{_GAP}({_DIRECTIVE})"), 1)
-        return F.array_append(scopes, F.aggregate(directives, F.element_at(scopes, -1), _apply_directive))
+    def parts(directive: Column) -> Column:
+        prefix, reference = (F.regexp_extract(directive, _DIRECTIVE_PARTS, group) for group in (1, 2))
+        return F.struct(prefix.alias("prefix"), let(reference, unescape).alias("reference"))
 
-    outer_scope = F.expr("array(struct(base_iri AS base, CAST(map() AS MAP<STRING, STRING>) AS prefixes))")
-    scopes = F.slice(F.aggregate("pieces", outer_scope, with_next_scope), 2, F.size("pieces"))
-    return F.arrays_zip("pieces", scopes.alias("scopes"))
+    def outline(piece: Column) -> Column:
+        directives = F.transform(F.regexp_extract_all(piece, F.lit(rf"\G{_GAP}({_DIRECTIVE})"), 1), parts)
+        names = F.array_distinct(F.regexp_extract_all(piece, F.lit(_NAME_BEFORE_COLON), 0))
+        return F.struct(directives.alias("directives"), F.when(F.size("piece") > 1, names).alias("names"))
 
-
-def _apply_directive(scope: Column, directive: Column) -> Column:
-    base, prefixes = scope["base"], scope["prefixes"]
-    prefix, reference = (F.regexp_extract(directive, _DIRECTIVE_PARTS, group) for group in (1, 2))
-
-    def declare(iri: Column) -> Column:
-        others = F.map_filter(prefixes, lambda name, _: name != prefix)
-        return F.when(prefix == "", F.struct(iri.alias("base"), prefixes.alias("prefixes"))).otherwise(
-            F.struct(base.alias("base"), F.map_concat(others, F.create_map(prefix, iri)).alias("prefixes"))
-        )
-
-    return let(_absolute(base, reference), declare)
-
-
-def _absolute(base: Column, escaped: Column) -> Column:
-    return let(unescape(escaped), lambda reference: resolve_reference(base, reference))
+    return F.transform("piece", outline)
 
 
 def _fresh_blank_node(position: Column) -> Column:
@@ -135,7 +123,7 @@ def _token_text(token: Column, position: Column) -> Column:
     namespace = F.try_element_at("scope.prefixes", F.left(token, colon))
     return (
         F.when(token.isin(";", ",", "."), token)
-        .when(lead == "<", _absolute(F.col("scope.base"), inside(1)))
+        .when(lead == "<", let(unescape(inside(1)), lambda iri: resolve_reference(F.col("scope.base"), iri)))
         .when(lead.isin('"', "'"), let(inside(quotes), unescape))
         .when(lead == "@", F.substr(token, F.lit(2)))
         .when((lead == "[") | (token == "("), _fresh_blank_node(position))

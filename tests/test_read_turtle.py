@@ -170,6 +170,13 @@ def test_scope_labels_and_order_carry_across_pieces(spark):
     assert reading.error
 
 
+def test_thousands_of_prefixes_declared_on_the_way(spark):
+    text = "".join(f'@prefix ns{n}: <{n}#> . <s> <p> "x"@en.ns{n}:s ns{n // 2}:p ns0:o .' for n in range(20_000))
+    (reading,) = read_all(spark, [("turtle", text)])
+    assert (len(reading.statements), reading.error) == (40_000, None)
+    assert reading.statements[-1][1] == turtle.iri("http://example.org/dir/9999#p")
+
+
 def test_nesting_has_no_depth_limit(spark):
     (reading,) = read_all(spark, [("turtle", f"{PREFIXES}:s :p {'[ :p ' * 20_000}:o{' ]' * 20_000} .")])
     assert (len(reading.statements), reading.error) == (20_001, None)
