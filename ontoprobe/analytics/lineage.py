@@ -70,7 +70,7 @@ def class_hierarchy(documents: DataFrame, quads: DataFrame) -> DataFrame:
         .withColumn("source", F.monotonically_increasing_id())
     )
     numbered = join_lookup(edges, classes.selectExpr("class_iri AS o", "source AS target"), "o")
-    numbered = join_lookup(numbered, classes.selectExpr("class_iri AS s", "source"), "s")
+    numbered = join_lookup(numbered, classes.selectExpr("class_iri AS s", "source"), "s", costly_rows=True)
     roots = classes.where("parents = 0").selectExpr("source AS target", "class_iri AS root_iri")
     ancestry = (
         join_lookup(transitive_closure(numbered), roots, "target", "left")
@@ -128,7 +128,7 @@ def list_members(quads: DataFrame) -> DataFrame:
     heads = cells.join(followers, "node", "left_anti").selectExpr("node AS start")
     visits = walk_chains(heads, cells.where("ending = 'cycle'"))
     return (
-        join_lookup(visits, cells, "node", "left")
+        join_lookup(visits, cells, "node", "left", costly_rows=True)
         .groupBy("start")
         .agg(
             F.expr(

@@ -58,7 +58,7 @@ def audit_recorded(iris: DataFrame, web: RecordedWeb, contexts: DataFrame | None
     The result has the input's columns, ``AUDIT_COLUMNS`` and the ``detail`` of a parse error. Only the
     bodies that some probe ends at are parsed, each of them once.
     """
-    responses = materialize(web.resolve(expand_probes(iris)))
+    responses = materialize(web.resolve(expand_probes(_packed(iris))))
     reached = responses.where(is_success()).select("exchange_id").distinct()
     documents = web.exchanges.where(is_success()).select("exchange_id", "url", "content_type", "body")
     inspected = inspect_responses(join_lookup(documents, reached, "exchange_id", "left_semi"), contexts)
@@ -73,7 +73,7 @@ def audit_live(iris: DataFrame, contexts: DataFrame | None = None, **fetch_optio
     """
     fetched = materialize(fetch_responses(iris, **fetch_options))
     documents = fetched.where(is_success()).selectExpr("exchange_id", "final_url AS url", "content_type", "body")
-    responses = join_lookup(iris, fetched.drop("body"), "iri")
+    responses = join_lookup(_packed(iris), fetched.drop("body"), "iri")
     return _audit_rows(responses, inspect_responses(documents, contexts), iris.columns)
 
 
@@ -94,6 +94,11 @@ def in_list_order(audit: DataFrame) -> DataFrame:
     return audit.orderBy("line_no", accept_position())
 
 
+def _packed(iris: DataFrame) -> DataFrame:
+    """Set the caller's columns aside, since they may have the same names as those of the audit's stages."""
+    return iris.select("iri", F.struct("*").alias("given"))
+
+
 def _audit_rows(responses: DataFrame, inspected: DataFrame, kept: list[str]) -> DataFrame:
     status = F.col("status_code").cast("string")
     rows = join_lookup(responses, inspected, "exchange_id", "left").withColumns(
@@ -104,4 +109,5 @@ def _audit_rows(responses: DataFrame, inspected: DataFrame, kept: list[str]) ->
             "message": F.coalesce("error_text", "message", F.concat(F.lit("HTTP "), status)),
         }
     )
-    return rows.select(*(name for name in kept if name != "iri"), *AUDIT_COLUMNS, "detail")
+    own = (*AUDIT_COLUMNS, "detail")
+    return rows.select(*(F.col("given")[name].alias(name) for name in kept if name not in own), *own)

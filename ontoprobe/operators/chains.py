@@ -2,7 +2,7 @@
 
 ``links`` has one row per ``node`` that has a ``next``; a node without a row ends its chain. Nodes may
 be of any orderable type, structs included. Each pass joins a table of jumps to itself, so the
-distance covered grows by a factor of ``FAN`` per pass and no chain is ever held in one task.
+distance covered at least doubles per pass and no chain is ever held in one task.
 """
 
 from collections.abc import Mapping
@@ -11,10 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontoprobe.operators.joins import join_lookup
+from ontoprobe.operators.joins import fits_broadcast, join_lookup
 from ontoprobe.operators.scratch import materialize
 
-FAN = 6
+_JUMPS_PER_BROADCAST = 5
 
 
 def follow_chains(links: DataFrame, max_steps: int | None = None, carry: Mapping[str, str] | None = None) -> DataFrame:
@@ -27,8 +27,9 @@ def follow_chains(links: DataFrame, max_steps: int | None = None, carry: Mapping
     carry = {"steps": "try_add", **(carry or {})}
     finished, reach = [], 1
     while True:
-        jumped = _jump(pending, _union(pending, *finished), carry)
-        reach *= FAN
+        table = _union(pending, *finished)
+        jumps = _jumps_per_pass(table)
+        jumped, reach = _jump(pending, table, jumps, carry), reach * (jumps + 1)
         if max_steps is not None and reach > max_steps:
             return _union(jumped, *finished)
         jumped = materialize(jumped)
@@ -45,9 +46,8 @@ def trace_chains(links: DataFrame) -> DataFrame:
     A chain stops at a node without a successor or at the first node that lies on a cycle. In the
     second case ``cycle`` is the smallest node of that cycle; otherwise it is null.
     """
-    followed = follow_chains(
-        links.withColumn("smallest", F.col("node")), carry={"smallest": "least", "next": "coalesce"}
-    )
+    marked = links.withColumn("smallest", F.col("node"))
+    followed = follow_chains(marked, carry={"smallest": "least", "next": "coalesce"})
     traced = followed.where("ended").selectExpr("node", "ahead AS end", "steps", "if(false, node, NULL) AS cycle")
     endless = followed.where("NOT ended")
     if endless.isEmpty():
@@ -66,55 +66,52 @@ def trace_chains(links: DataFrame) -> DataFrame:
 def walk_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Every distinct ``node`` on the way from each ``start``, with the ``step`` (from 0) of its first visit."""
     visits = starts.selectExpr("start", "start AS node", "0L AS step")
-    jumps, reach, finished = links.select("node", "next"), 1, []
+    table, reach, finished = links.select("node", "next"), 1, []
     while True:
-        passed = _take_jumps(visits, jumps).select("start", "step", F.posexplode("path").alias("jumps", "node"))
+        jumps = _jumps_per_pass(table)
+        passed = _with_path(visits, table, jumps).select("start", "step", F.posexplode("path").alias("jumps", "node"))
         first_visit = F.min(F.col("step") + F.col("jumps").cast("bigint") * reach).alias("step")
         visits = materialize(passed.where("node IS NOT NULL").groupBy("start", "node").agg(first_visit))
-        reach *= FAN
+        reach *= jumps + 1
         still_going = visits.where(F.col("step") == reach - 1).select("start")
         if still_going.isEmpty():
             return _union(visits, *finished)
         finished.append(join_lookup(visits, still_going, "start", "left_anti"))
         visits = join_lookup(visits, still_going, "start", "left_semi")
-        longer = _take_jumps(jumps.selectExpr("node AS origin", "next AS node"), jumps)
-        jumps = materialize(longer.selectExpr("origin AS node", f"path[{FAN - 1}] AS next").where("next IS NOT NULL"))
-
-
-def _take_jumps(rows: DataFrame, jumps: DataFrame) -> DataFrame:
-    """Add ``path``: the row's ``node`` and where ``FAN - 1`` jumps take it, null beyond the end."""
-    kept = [name for name in rows.columns if name != "node"]
-    rows = rows.withColumn("path", F.array("node"))
-    for _ in range(FAN - 1):
-        # A row that has run out keeps its last node, which matches nothing and spreads better than null.
-        rows = rows.join(jumps, "node", "left").selectExpr(
-            *kept, "coalesce(next, node) AS node", "array_append(path, next) AS path"
-        )
-    return rows
+        longer = _with_path(table.selectExpr("node AS origin", "next AS node"), table, jumps)
+        table = materialize(longer.selectExpr("origin AS node", f"path[{jumps}] AS next").where("next IS NOT NULL"))
 
 
 def _union(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _jump(rows: DataFrame, table: DataFrame, carry: Mapping[str, str]) -> DataFrame:
-    """Extend each row by ``FAN - 1`` jumps of ``table``."""
-    onward = table.select(F.col("node").alias("via"), F.struct("ahead", "ended", *carry).alias("onward"))
-    combined = [
-        f"if(ended OR onward IS NULL, {name}, {combine}({name}, onward.{name})) AS {name}"
-        for name, combine in carry.items()
-    ]
-    for _ in range(FAN - 1):
-        # Ended rows join on their own node and ignore the match, so a popular end is not a hot key.
-        rows = (
-            rows.selectExpr("*", "if(ended, node, ahead) AS via")
-            .join(onward, "via", "left")
-            .selectExpr(
-                "node",
-                "if(ended OR onward IS NULL, ahead, onward.ahead) AS ahead",
-                "ended OR coalesce(onward.ended, true) AS ended",
-                *combined,
-            )
+def _jumps_per_pass(table: DataFrame) -> int:
+    """One broadcast can serve several joins. With shuffles, it pays to drop the ended chains after each."""
+    return _JUMPS_PER_BROADCAST if fits_broadcast(table) else 1
+
+
+def _jump(rows: DataFrame, table: DataFrame, jumps: int, carry: Mapping[str, str]) -> DataFrame:
+    """Extend each row by ``jumps`` rows of ``table``."""
+    onward = table.select(F.struct("ahead", "ended", *carry).alias("onward"), F.col("node").alias("ahead"))
+    combined = [f"if(onward IS NULL, {name}, {how}({name}, onward.{name})) AS {name}" for name, how in carry.items()]
+    for _ in range(jumps):
+        rows = join_lookup(rows, onward, "ahead", "left").selectExpr(
+            "node",
+            "if(onward IS NULL, ahead, onward.ahead) AS ahead",
+            "coalesce(onward.ended, true) AS ended",
+            *combined
+        )
+    return rows
+
+
+def _with_path(rows: DataFrame, table: DataFrame, jumps: int) -> DataFrame:
+    """Add ``path``: the row's ``node`` and where each of the ``jumps`` takes it, null beyond the end."""
+    kept = [name for name in rows.columns if name != "node"]
+    rows = rows.withColumn("path", F.array("node"))
+    for _ in range(jumps):
+        rows = join_lookup(rows, table, "node", "left").selectExpr(
+            *kept, "next AS node", "array_append(path, next) AS path"
         )
     return rows
 
@@ -131,4 +128,4 @@ def _cycle_members(endless: DataFrame) -> DataFrame:
         if checked.where("seen_before IS DISTINCT FROM smallest").isEmpty():
             return checked.selectExpr("node", "smallest AS cycle")
         landed_on = checked.where("seen_before IS NOT NULL")
-        endless = materialize(_jump(landed_on, landed_on, {"smallest": "least"}))
+        endless = materialize(_jump(landed_on, landed_on, _jumps_per_pass(landed_on), {"smallest": "least"}))

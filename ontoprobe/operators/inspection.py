@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from ontoprobe.functions.media import served_syntax
 from ontoprobe.operators.joins import join_lookup
-from ontoprobe.operators.scratch import materialize
 from ontoprobe.operators.statements import TRIPLE
 from ontoprobe.operators.versions import is_header_statement, last_versions
-from ontoprobe.readers.documents import read_statements, stage_by_syntax
+from ontoprobe.readers.documents import read_statements, run_readers, stage_by_syntax
 
 # The outcome texts of the audit table.
 PARSED = "Parsed"
@@ -50,7 +49,7 @@ def valid_statements(statements: DataFrame, errors: DataFrame) -> DataFrame:
 def ingest(documents: DataFrame, contexts: DataFrame | None = None) -> Ingested:
     """Parse ``doc_id, rdf_format, base_iri, body`` in any mix of syntaxes, once, and keep the statements."""
     staged = stage_by_syntax(documents)
-    parsed = materialize(distinct_statements(read_statements(staged, contexts)))
+    parsed = run_readers(distinct_statements(read_statements(staged, contexts)))
     statements = valid_statements(parsed, first_errors(parsed)).select("doc_id", "stmt_pos", *TRIPLE, "g")
     return Ingested(statements, _with_outcome(staged.drop("body"), _summarize(parsed)))
 
@@ -101,7 +100,7 @@ def _summarize(statements: DataFrame) -> DataFrame:
         "fault": F.min(F.when(F.isnotnull("error"), F.struct("stmt_pos", "error"))).over(document),
     }
     before_fault = tally.withColumns(totals).withColumn("header", F.expr("if(stmt_pos > fault.stmt_pos, NULL, header)"))
-    return materialize(last_versions(before_fault.select("*", "header.*"), *totals))
+    return run_readers(last_versions(before_fault.select("*", "header.*"), *totals))
 
 
 def _with_outcome(documents: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def _refine(edges: DataFrame, hints: DataFrame | None = None) -> DataFrame:
     nodes = join_lookup(colours, shared, ["scope", "colour"], "left")
     for end in "so":
         known = nodes.selectExpr("scope", f"node AS {end}_node", f"struct(colour, is_open) AS {end}")
-        edges = join_lookup(edges, known, ["scope", f"{end}_node"], "left")
+        edges = join_lookup(edges, known, ["scope", f"{end}_node"], "left", costly_rows=end == "o")
     still_open = (F.expr(f"if({end}.is_open, {end}_node, NULL) AS {end}_node") for end in "so")
     label = fingerprint(F.col("s.colour").alias("s"), "label", F.col("o.colour").alias("o"))
     return materialize(edges.select("scope", *still_open, "p", label.alias("label")))

@@ -1,40 +1,58 @@
 """A join that stays balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HOT_SHARE = 0.001
-_MAX_SALTS = 1024
+from ontoprobe.operators.scratch import materialize
 
+_MAX_HOT_KEYS = 1000
+_SALTS_PER_PARTITION = 8
 
-def _fits_broadcast(frame: DataFrame) -> bool:
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", costly_rows: bool = False
+) -> DataFrame:
     """Equi-join many ``rows`` per key with the few that ``lookup`` has (inner, left, semi or anti).
 
-    A lookup within the session's broadcast limit needs no shuffle, and so few rows have no hot key worth
-    the name. Otherwise one pass over the keys of ``rows`` finds the hot ones (at most 1 / ``_HOT_SHARE``),
-    and only those are salted. That pass recomputes ``rows``, so it should be cheap or materialised.
+    If either side is small, this is a plain join. Otherwise one pass over the keys of ``rows`` finds
+    the hot ones, and only those are salted, each in proportion to its size. With ``costly_rows``, the rows
+    are then stored rather than computed twice.
+
+    Adaptive execution alone would not do: it splits no partition of a join that has an aggregate on
+    the same key before or, by default, after it.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(lookup) or _fits_broadcast(rows):
+    if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, keys, how)
 
+    rows = materialize(rows) if costly_rows else rows
     # Both sides must agree on which keys are hot, and equal numbers of different width hash differently.
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    (hot_hashes,) = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], _HOT_SHARE).first()
-    if not hot_hashes:
+    hot = _salts_by_hash(rows, key_hash)
+    if not hot:
         return rows.join(lookup, keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})")
-    salts = F.when(is_hot, min(4 * partitions, _MAX_SALTS)).otherwise(1)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    entries = ", ".join(f"{value}L, {count}" for value, count in hot.items())
+    salts = F.expr(f"coalesce(try_element_at(map({entries}), {key_hash}), 1)")
+    # The partition number spreads exact copies too, and unlike a random number it is the same on a retry.
+    salt = F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)).otherwise(0)
     replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, "salt"], how).drop("salt")
+    return rows.withColumn("salt", salt).join(replicated, [*keys, "salt"], how).drop("salt")
+
+
+def _salts_by_hash(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """Into how many parts to split each key that would fill more than half a shuffle partition by itself."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {_MAX_HOT_KEYS})").first()
+    filled = {value: count * partitions / total for value, count in commonest}
+    return {value: math.ceil(share * _SALTS_PER_PARTITION) for value, share in filled.items() if share > 0.5}

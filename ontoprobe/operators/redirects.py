@@ -47,25 +47,24 @@ class RecordedWeb:
         # Chains run on exchange ids, which are far smaller than URLs. An unrecorded target is null.
         targets = self._hops.selectExpr("url AS next_url", "accept_header", "exchange_id AS next")
         links = join_lookup(self._hops.where("next_url IS NOT NULL"), targets, ["next_url", "accept_header"], "left")
-        links = links.selectExpr("exchange_id AS node", "next", "array(struct(url, status_code)) AS trail")
-        self._ends = materialize(
-            self._hops.selectExpr("url", "accept_header", "exchange_id AS node")
-            .join(follow_chains(links, MAX_REDIRECTS, self._carried), "node", "left")
-            .selectExpr(
-                "url", "accept_header", "if(steps IS NULL, node, ahead) AS exchange_id", "steps", *self._carried
-            )
-        )
+        links = links.withColumn("trail", F.expr("array(struct(url, status_code))"))
+        links = materialize(links.selectExpr("exchange_id AS node", "next", *self._carried))
+        starts = self._hops.selectExpr("url", "accept_header", "exchange_id AS node")
+        followed = starts.join(follow_chains(links, MAX_REDIRECTS, self._carried), "node", "left")
+        last = F.expr("if(steps IS NULL, node, ahead) AS exchange_id")
+        self._ends = materialize(followed.select("url", "accept_header", last, "steps", "ended", *self._carried))
 
     def resolve(self, probes: DataFrame) -> DataFrame:
         """Add the final response of each ``iri`` and ``accept_header``, or else its ``error_text``.
 
         The response is ``exchange_id, status_code, final_url, content_type, redirects``.
         """
-        requests = probes.withColumn("url", without_fragment("iri"))
-        ended = join_lookup(requests, self._ends, ["url", "accept_header"], "left").drop("url")
-        answered = join_lookup(ended, self._hops.drop("accept_header", "next_url"), "exchange_id", "left")
+        requests = probes.select(F.struct("*").alias("probe"), without_fragment("iri").alias("url"), "accept_header")
+        ended = join_lookup(requests, self._ends, ["url", "accept_header"], "left").drop("url", "accept_header")
+        answers = self._hops.drop("accept_header", "next_url")
+        answered = join_lookup(ended, answers, "exchange_id", "left", costly_rows=True)
         failure = (
-            F.when(F.col("steps") > MAX_REDIRECTS, TOO_MANY_REDIRECTS)
+            F.when(~F.col("ended") | (F.col("steps") > MAX_REDIRECTS), TOO_MANY_REDIRECTS)
             .when(F.isnull("exchange_id"), NOT_RECORDED)
             .otherwise(F.coalesce("error_text", F.when(F.isnull("status_code"), NO_STATUS)))
         )
@@ -80,7 +79,7 @@ class RecordedWeb:
         return (
             answered.withColumn("error_text", failure)
             .withColumn("response", F.when(F.isnull("error_text"), response))
-            .select(*probes.columns, "response.*", "error_text")
+            .select("probe.*", "response.*", "error_text")
         )
 
     def fetch(self, probes: DataFrame) -> DataFrame:

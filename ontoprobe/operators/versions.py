@@ -74,7 +74,7 @@ def version_declarations(quads: DataFrame) -> DataFrame:
     header = materialize(distinct_triples(quads.where(is_header_statement())))
     subjects = header.where(_marks_ontology()).selectExpr("doc_id", "s", "s_kind", "true AS is_ontology").distinct()
     judged = join_lookup(header.where(_states_version()), subjects, ["doc_id", "s", "s_kind"], "left")
-    judged = join_lookup(judged, last_versions(header), "doc_id", "left")
+    judged = join_lookup(judged, last_versions(header), "doc_id", "left", costly_rows=True)
     outcome = (
         F.when(F.isnull("is_ontology"), "ignored")
         .when(F.expr("stmt_pos IN (current.stmt_pos, previous.stmt_pos)"), "reported")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ontoprobe.functions.media import syntax_from_suffix
 from ontoprobe.operators.inspection import distinct_statements, first_errors, valid_statements
-from ontoprobe.operators.scratch import materialize, scratch_path
-from ontoprobe.readers.documents import read_statements
+from ontoprobe.operators.scratch import scratch_path
+from ontoprobe.readers.documents import read_statements, run_readers
 from ontoprobe.sinks.output import write_table
 from ontoprobe.sources.tables import read_table
 
@@ -55,7 +55,7 @@ def ingest_nquads(spark: SparkSession, data_dir: str, errors_path: str | None =
 
 def _ingest(spark: SparkSession, data_dir: str, syntax: str, errors_path: str | None) -> DataFrame:
     contexts = read_table(spark, data_dir, "jsonld_contexts")
-    parsed = materialize(read_statements(uploaded_documents(spark, data_dir), contexts, [syntax]))
+    parsed = run_readers(read_statements(uploaded_documents(spark, data_dir), contexts, [syntax]))
     errors = write_table(first_errors(parsed), errors_path or scratch_path(spark, "errors"))
     return distinct_statements(valid_statements(parsed, errors)).selectExpr(
         "doc_id AS file_id",

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.operators.statements import TRIPLE, normalize_literals
 from ontoprobe.readers import jsonld, lines, rdfxml, turtle
+from ontoprobe.session import overriding
 
 SYNTAXES = (*rdfxml.SYNTAXES, *turtle.SYNTAXES, *jsonld.SYNTAXES, *lines.SYNTAXES)
 
+# Adaptive execution sizes tasks by shuffled bytes, and parsing a byte costs far more than joining one.
+_SMALLER_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
 
 def stage_by_syntax(documents: DataFrame) -> DataFrame:
     """Store a mixed corpus with one folder per syntax, so that each reader scans only its own bodies."""
@@ -41,6 +48,12 @@ def read_statements(
     return with_term_kinds(reduce(DataFrame.unionByName, parts)).select("doc_id", "stmt_pos", *TRIPLE, "g", "error")
 
 
+def run_readers(frame: DataFrame) -> DataFrame:
+    """Materialise ``read_statements`` or what is derived from it, so that each document is parsed once."""
+    with overriding(frame.sparkSession, _SMALLER_TASKS):
+        return materialize(frame)
+
+
 def with_term_kinds(statements: DataFrame) -> DataFrame:
     """Bring the output of a reader into the form of the quads table."""
 

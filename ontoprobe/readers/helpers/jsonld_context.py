@@ -66,7 +66,10 @@ class Context:
             return term.iri
         prefix, colon, suffix = value.partition(":")
         if prefix and colon:
-            if prefix == "_" or suffix.startswith("//"):
+            if prefix == "_":
+                # A single "#" marks the labels of unnamed nodes.
+                return value.replace("#", "##")
+            if suffix.startswith("//"):
                 return value
             if define:
                 define(prefix)

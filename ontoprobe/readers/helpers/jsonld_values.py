@@ -32,8 +32,10 @@ def value_rows(base_iri: str, text: str | None, remote: Mapping[str, str]) -> li
         # Steps yield their sub-steps instead of calling them, so deep nesting needs no deep stack.
         steps = [walk.element(Context(remote, base_iri, base_iri), None, document, None, None, is_root=True)]
         while steps:
-            step = next(steps[-1], None)
-            steps.pop() if step is None else steps.append(step)
+            if step := next(steps[-1], None):
+                steps.append(step)
+            else:
+                steps.pop()
     except (ValueError, OverflowError, RecursionError) as error:
         return [(0, *[None] * 7, ascii(str(error))[1:-1])]
     return walk.rows
@@ -97,7 +99,7 @@ class _Walk:
 
     def __init__(self):
         self.rows: list[tuple] = []
-        self.blank_nodes = (f"_:\n{number}" for number in count())
+        self.blank_nodes = (f"_:#{number}" for number in count())
 
     def state(self, graph: str | None, subject: str, predicate: str, term: tuple, reverse: bool = False) -> None:
         if reverse:

@@ -36,21 +36,17 @@ _DIRECTIVE = (
 )
 _DIRECTIVE_PARTS = rf"\A@?[A-Za-z]++{_GAP}({_PREFIX})?+{_GAP}<([^>]*+)>"
 _NAME_BEFORE_COLON = f"(?<![{NAME_PART}.])[{NAME_PART}.]*+:"
-_TOKEN = "|".join(
-    (
-        "[;,]",
-        f"<{IRI_TEXT}>",
-        f"{_PREFIX}(?:{_LOCAL})?+",
-        _STRING,
-        f"(?!{_DIRECTIVE})@{LANGUAGE}",
-        "(?:a|true|false|has|is|of)(?![A-Za-z])",
-        rf"_:[{NAME_START}_0-9](?:\.*+[{NAME_PART}]++)*+",
-        r"[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)[eE][+-]?+[0-9]++|[0-9]*+\.[0-9]++|[0-9]++)",
-        rf"\[{_GAP}\]|\({_GAP}\)|\^\^|[\[\]()=]",
-    )
-)
+_KEYWORD = "(?:a|true|false|has|is|of)(?![A-Za-z])"
+_BLANK_NODE = rf"_:[{NAME_START}_0-9](?:\.*+[{NAME_PART}]++)*+|\[{_GAP}\]"
+_EMPTY_LIST = rf"\({_GAP}\)"
+_NUMBER = r"[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)[eE][+-]?+[0-9]++|[0-9]*+\.[0-9]++|[0-9]++)"
+_ANNOTATION = rf"(?!{_DIRECTIVE})@{LANGUAGE}|\^\^"
+_IRI = f"<{IRI_TEXT}>|{_PREFIX}(?:{_LOCAL})?+"
+# Any token but the full stop. Order matters: "a:" is a name and not a keyword, and "[ ]" is not a bracket.
+_TOKEN = rf"[;,]|{_IRI}|{_STRING}|{_ANNOTATION}|{_KEYWORD}|{_BLANK_NODE}|{_EMPTY_LIST}|{_NUMBER}|[\[\]()=]"
 _JUNK = rf"(?!{_DIRECTIVE})(?:[{NAME_PART}]++|[^.])"
 _PREAMBLE = rf"(?:{_GAP}(?:{_DIRECTIVE}))*+"
+# A piece is a run of directives and then of statements. Every text, even an empty one, is a series of pieces.
 _PIECE = rf"\G(?:\A|(?!\z)){_PREAMBLE}(?:(?:{_GAP}(?:{_TOKEN}|{_JUNK}))*+{_GAP}\.?+){{1,{STATEMENTS_PER_PIECE}}}+"
 # Junk is matched outside the group, so it comes out as an empty token.
 _TOKENS = rf"\G(?:\A{_PREAMBLE})?+{_GAP}(?:({_TOKEN}|\.)|{_JUNK})"
@@ -165,10 +161,6 @@ def _statement(triple: Column, position: Column) -> Column:
         .when(text.contains("."), XSD + "decimal")
         .otherwise(XSD + "integer")
     )
-    preceding = F.array_join(F.array(*(F.get("tokens", at - back) for back in (2, 1, 0))), " ")
-    fault = F.when(F.isnull("piece"), "the text is not UTF-8").otherwise(
-        F.format_string("invalid or unfinished statement near '%s'", F.right(preceding, F.lit(80)))
-    )
     return F.struct(
         (F.shiftleft(F.col("piece_no").cast("bigint"), 32) + position).alias("stmt_pos"),
         term(triple["s"]).alias("s"),
@@ -178,5 +170,19 @@ def _statement(triple: Column, position: Column) -> Column:
         F.when(symbol == "N", bare_datatype).when(annotation == "^", F.get("texts", at + 2)).alias("o_datatype"),
         F.when(annotation == "@", F.get("texts", at + 1)).alias("o_lang"),
         null_text().alias("g"),
-        F.when(triple["p"] == FAULT, fault).alias("error"),
+        F.when(triple["p"] == FAULT, _fault(at)).alias("error"),
+    )
+
+
+def _fault(at: Column) -> Column:
+    """Say what is wrong at a token, and quote the tokens up to it."""
+    token = F.get("tokens", at)
+    problem = (
+        F.when(token.isNull(), "unfinished statement")
+        .when(token == "", "invalid text")
+        .when(F.get("texts", at).isNull(), "undeclared prefix")
+        .otherwise("unexpected token")
     )
+    quoted = F.trim(F.concat_ws(" ", *(F.get("tokens", at - back) for back in (3, 2, 1)), token))
+    place = F.when(quoted != "", F.format_string("near '%s'", F.right(quoted, F.lit(80))))
+    return F.when(F.isnull("piece"), "the text is not UTF-8").otherwise(F.concat_ws(" ", problem, place))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ontoprobe.operators.scratch import materialize, scratch_scope
+from ontoprobe.session import overriding
 from ontoprobe.sinks.stored_table import StoredTable
 
 
@@ -14,11 +15,16 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep going at an interval such as ``"1 minute"``."""
-        writer = self._prepare(stream).writeStream.foreachBatch(self._run_batch)
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Process what has arrived and stop, or keep going at an interval such as ``"1 minute"``.
+
+        The first start fixes the number of state ``partitions`` for good; the default is one per core.
+        """
+        writer = self._prepare(stream).writeStream.outputMode("update").foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.outputMode("update").option("checkpointLocation", f"{self._path}/checkpoint").start()
+        partitions = partitions or self._spark.sparkContext.defaultParallelism
+        with overriding(self._spark, {"spark.sql.shuffle.partitions": partitions}):
+            return writer.start(checkpointLocation=f"{self._path}/checkpoint")
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -1,8 +1,10 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from ontoprobe import build_session
+from ontoprobe.session import overriding
 from tests.support.tables import awkward_rows, write_tables
 
 
@@ -23,15 +25,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    changed = {}
-
-    def apply(name: str, value: object) -> None:
-        changed.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, str(value))
-
-    yield apply
-    for name, value in changed.items():
-        spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda name, value: stack.enter_context(overriding(spark, {name: value}))
 
 
 @pytest.fixture(scope="session")

@@ -1 +1,5 @@
 """Inputs that the tests build, and slow but obvious implementations to compare with."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare", "tests.support.graphs")

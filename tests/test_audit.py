@@ -8,6 +8,7 @@ from ontoprobe.analytics.spot_checks import check_version_iris, estimate_availab
 from ontoprobe.operators.audit import AUDIT_COLUMNS, LEGACY_UNKNOWN_FORMAT
 from ontoprobe.operators.inspection import OUTCOME
 from ontoprobe.operators.iri_list import expand_probes
+from ontoprobe.operators.redirects import RecordedWeb
 from ontoprobe.plans import audit as plans
 from ontoprobe.plans.traffic import RESOLVE_REDIRECTS_SQL
 from ontoprobe.vocabulary import ACCEPT_HEADERS
@@ -79,6 +80,20 @@ def test_every_outcome(audit):
     }
 
 
+def test_the_callers_columns_ride_along_whatever_their_names(spark):
+    given = frame(
+        spark, "url STRING, iri STRING, rdf_format STRING, message STRING", [("u", HOST + "good", "f", "old")]
+    )
+    audit = recorded_auditor(frame(spark, "exchanges", web.exchanges()))(given)
+    assert bag(audit.select("url", "rdf_format", "message")) == {("u", "f", "Parsed"): 5}
+
+
+def test_a_loop_fails_also_when_there_is_no_other_redirect(spark):
+    loops = frame(spark, "exchanges", [row for row in web.exchanges() if row["url"] == HOST + "loop"])
+    resolved = RecordedWeb(loops).resolve(loops.selectExpr("url AS iri", "accept_header"))
+    assert bag(resolved.select("error_text")) == {("Exceeded 30 redirects.",): 5}
+
+
 def test_unknown_format_as_error(audit):
     legacy = ("ERROR", None, None, *NO_DOCUMENT, LEGACY_UNKNOWN_FORMAT)
     expected = [row[:3] + legacy if row[-1] == "Unknown format" else row for row in expected_rows()]

@@ -84,6 +84,13 @@ def test_walk_chains(spark, successors):
     assert bag(visits.select("start", "node", "step")) == bag(expected)
 
 
+def test_chains_too_large_to_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    successors = dict([*path(range(8)), *path(range(10, 18)), (18, 13)])
+    test_trace_chains(spark, successors)
+    test_walk_chains(spark, successors)
+
+
 def test_follow_chains_carries_values_in_order_up_to_a_limit(spark):
     links = links_of(spark, dict(path(range(50)))).selectExpr("*", "array(node) AS passed")
     rows = follow_chains(links, max_steps=30, carry={"passed": "concat"}).collect()

@@ -142,6 +142,12 @@ def test_invalid(readings, text, syntax):
     assert readings[syntax, text].statements == []
 
 
+def test_errors_say_what_and_where(readings):
+    assert readings["turtle", "x:s :p :o ."].error == "undeclared prefix near 'x:s'"
+    assert readings["turtle", ":s :p :o"].error == "unfinished statement near ':s :p :o'"
+    assert readings["turtle", ":s :p ?x ."].error == "invalid text near ':s :p'"
+
+
 def test_n3_verbs_are_for_n3_only(readings):
     assert_reads_as(readings["n3", N3_VERBS[0]], N3_VERBS[1])
     assert readings["turtle", N3_VERBS[0]].error
