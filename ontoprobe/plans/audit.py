@@ -1,11 +1,15 @@
 """Audits of the list in ``iri_lines``."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ontoprobe.analytics import spot_checks
+from ontoprobe.jobs.resumable_audit import audit_store, resume_audit
 from ontoprobe.operators.audit import Auditor, live_auditor, recorded_auditor, unknown_format_as_error
 from ontoprobe.operators.inspection import inspect_responses, is_success
 from ontoprobe.operators.iri_list import clean_iris
+from ontoprobe.operators.scratch import scratch_path
 from ontoprobe.sources.tables import read_table, read_tables
 
 
@@ -34,6 +38,20 @@ def audit_live(spark: SparkSession, data_dir: str, **fetch_options) -> DataFrame
     return live_auditor(read_table(spark, data_dir, "jsonld_contexts"), **fetch_options)(listed_iris(spark, data_dir))
 
 
+def audit_resume(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The audit in sittings, kept at ``path``, with the ``attempt`` that stored each row.
+
+    The first attempt stops after half of the list, the second finishes, and a third confirms that
+    nothing is left.
+    """
+    path = path or scratch_path(spark, "audit")
+    iris, audit = listed_iris(spark, data_dir), auditor_for(spark, data_dir)
+    resume_audit(iris, audit, path, batch_lines=max(1, math.ceil(iris.count() / 2)), max_batches=1)
+    resume_audit(iris, audit, path)
+    resume_audit(iris, audit, path)
+    return audit_store(spark, path).read()
+
+
 def inspect_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The syntax, parse outcome, triple count and versions of every successful response."""
     exchanges, contexts = read_tables(spark, data_dir, "exchanges", "jsonld_contexts")

@@ -52,7 +52,7 @@ def fetch_responses(
     """
     schema = StructType.fromDDL(_RESPONSE)
     lane = F.pmod(F.xxhash64("iri"), F.lit(tasks_per_host))
-    tasks = tasks or iris.sparkSession.sparkContext.defaultParallelism
+    tasks = tasks or int(iris.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = iris.select("iri").distinct().repartition(tasks, host_of("iri"), lane)
     fetched = spread.mapInArrow(partial(_fetch_all, session_factory, timeout, to_arrow_schema(schema)), schema)
     return fetched.withColumns(

@@ -18,12 +18,11 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as ``"1 minute"``.
 
-        The first start fixes the number of state ``partitions`` for good; the default is one per core.
+        The first start fixes the number of state ``partitions`` for good; the default is the session's.
         """
         writer = self._prepare(stream).writeStream.outputMode("update").foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        partitions = partitions or self._spark.sparkContext.defaultParallelism
-        with overriding(self._spark, {"spark.sql.shuffle.partitions": partitions}):
+        with overriding(self._spark, {"spark.sql.shuffle.partitions": partitions} if partitions else {}):
             return writer.start(checkpointLocation=f"{self._path}/checkpoint")
 
     @abstractmethod

@@ -14,7 +14,7 @@ from ontoprobe.plans.traffic import RESOLVE_REDIRECTS_SQL
 from ontoprobe.vocabulary import ACCEPT_HEADERS
 from tests.support import web
 from tests.support.compare import bag, run_sql
-from tests.support.tables import frame
+from tests.support.tables import frame, write_tables
 from tests.support.web import HOST, VERSIONS
 
 NO_DOCUMENT = (False, None, None, 0)
@@ -94,6 +94,13 @@ def test_a_loop_fails_also_when_there_is_no_other_redirect(spark):
     assert bag(resolved.select("error_text")) == {("Exceeded 30 redirects.",): 5}
 
 
+def test_an_audit_in_sittings_gives_the_same_rows(spark, tmp_path):
+    data_dir = write_tables(tmp_path, exchanges=web.exchanges(), iri_lines=enumerate(HOST + path for path in PATHS))
+    resumed = plans.audit_resume(spark, data_dir)
+    assert bag(resumed.drop("detail", "attempt")) == bag(expected_rows())
+    assert bag(resumed.select("line_no", "attempt")) == {(n, 1 + 2 * n // len(PATHS)): 5 for n in range(len(PATHS))}
+
+
 def test_unknown_format_as_error(audit):
     legacy = ("ERROR", None, None, *NO_DOCUMENT, LEGACY_UNKNOWN_FORMAT)
     expected = [row[:3] + legacy if row[-1] == "Unknown format" else row for row in expected_rows()]
