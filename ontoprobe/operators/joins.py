@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoprobe.operators.scratch import materialize
+from ontoprobe.session import shuffle_partitions
 
 _MAX_HOT_KEYS = 1000
 _SALTS_PER_PARTITION = 8
@@ -52,7 +53,7 @@ def join_lookup(
 
 def _salts_by_hash(rows: DataFrame, key_hash: str) -> dict[int, int]:
     """Into how many parts to split each key that would fill more than half a shuffle partition by itself."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {_MAX_HOT_KEYS})").first()
     filled = {value: count * partitions / total for value, count in commonest}
     return {value: math.ceil(share * _SALTS_PER_PARTITION) for value, share in filled.items() if share > 0.5}

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from ontoprobe import filesystem
+from ontoprobe.session import shuffle_partitions
 
 _WRITTEN_BY_SPARK = re.compile(r"\.?part-\d.*|\.?_(?:SUCCESS|temporary|started|committed).*|\.spark-staging-.*|\w+=.*")
 
@@ -33,5 +34,12 @@ def write_lines(lines: DataFrame, path: str, folder_by: str | None = None, singl
     short texts, since one task then writes everything.
     """
     folders = [folder_by] if folder_by else []
-    ordered = lines.orderBy(*folders, "line_no").select(*folders, "line_text")
-    replacing(ordered.coalesce(1) if single_file else ordered, path).partitionBy(*folders).format("text").save()
+    if single_file:
+        lines = lines.repartition(1)
+    elif folder_by:
+        # The cost lies in opening many files, so the tasks must not be merged for holding few bytes.
+        lines = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), folder_by, "line_no")
+    else:
+        lines = lines.repartitionByRange("line_no")
+    ordered = lines.sortWithinPartitions(*folders, "line_no").select(*folders, "line_text")
+    replacing(ordered, path).partitionBy(*folders).format("text").save()

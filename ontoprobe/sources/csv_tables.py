@@ -61,8 +61,10 @@ def parse_csv(texts: DataFrame) -> CsvTables:
 def _split_texts(texts: DataFrame) -> DataFrame:
     """Cut whole texts into records, numbered from 0, and spread those over the cluster. Null text is not UTF-8."""
     split = F.regexp_extract_all(without_byte_order_mark(F.col("csv_text")), F.lit(_NEXT_RECORD), 1)
+    # The text is dropped before the explode, which would otherwise copy it into every record.
     return (
-        texts.select("csv_id", F.isnull("csv_text").alias("undecodable"), F.posexplode_outer(split))
+        texts.select("csv_id", F.isnull("csv_text").alias("undecodable"), split.alias("records"))
+        .select("csv_id", "undecodable", F.posexplode_outer("records"))
         .selectExpr("csv_id", "bigint(pos) AS record_no", "col AS record", "undecodable", "col = '' AS misquoted")
         .repartition("csv_id", "record_no")
     )

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from ontoprobe.functions.media import shown_content_type
 from ontoprobe.functions.urls import host_of
+from ontoprobe.session import shuffle_partitions
 from ontoprobe.vocabulary import ACCEPT_HEADERS
 
 # Tasks carry this module with them, so executors need no installed copy of the package.
@@ -52,7 +53,7 @@ def fetch_responses(
     """
     schema = StructType.fromDDL(_RESPONSE)
     lane = F.pmod(F.xxhash64("iri"), F.lit(tasks_per_host))
-    tasks = tasks or int(iris.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or shuffle_partitions(iris.sparkSession)
     spread = iris.select("iri").distinct().repartition(tasks, host_of("iri"), lane)
     fetched = spread.mapInArrow(partial(_fetch_all, session_factory, timeout, to_arrow_schema(schema)), schema)
     return fetched.withColumns(

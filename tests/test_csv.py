@@ -104,6 +104,14 @@ def test_files_read_in_splits_give_the_same_tables(spark, texts, tmp_path, monke
         assert bag(getattr(split, part)) == bag(getattr(whole, part))
 
 
+def test_a_long_text_is_split_in_linear_time(spark):
+    # Copying this text once per record would move nine terabytes.
+    text = spark.range(1).selectExpr(
+        "id AS csv_id", "repeat(repeat('a', 99 + int(id)) || char(10), 300000) AS csv_text"
+    )
+    assert csv_tables.parse_csv(text).readable.first().record_count == 299_999
+
+
 def test_report_layout(spark, tmp_path):
     write_files(tmp_path, {"in.csv": "name,ok,n\r\nalpha beta,TRUE,12\r\n,false,\r\n"})
     csv_to_markdown(spark, str(tmp_path / "in.csv"), str(tmp_path / "report"), single_file=True)
