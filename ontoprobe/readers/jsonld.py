@@ -18,7 +18,7 @@ SYNTAXES = ("json-ld",)
 BROADCAST_CONTEXT_BYTES = 32 << 20
 
 _IRI = rf"""\A{SCHEME}[^\x00-\x20<>"{{}}|^`\\]*+\z"""
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"?+'
 
 
 def read_jsonld(documents: DataFrame, contexts: DataFrame | None = None) -> DataFrame:

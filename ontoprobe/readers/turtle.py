@@ -36,7 +36,8 @@ _DIRECTIVE = (
 )
 _DIRECTIVE_PARTS = rf"\A@?[A-Za-z]++{_GAP}({_PREFIX})?+{_GAP}<([^>]*+)>"
 _NAME_BEFORE_COLON = f"(?<![{NAME_PART}.])[{NAME_PART}.]*+:"
-_KEYWORD = "(?:a|true|false|has|is|of)(?![A-Za-z])"
+# In a long run such as "a1a1a1...", each keyword would start another search for the colon of a name.
+_KEYWORD = f"(?:a|true|false|has|is|of)(?![A-Za-z]|[{NAME_PART}.]{{100}})"
 _BLANK_NODE = rf"_:[{NAME_START}_0-9](?:\.*+[{NAME_PART}]++)*+|\[{_GAP}\]"
 _EMPTY_LIST = rf"\({_GAP}\)"
 _NUMBER = r"[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)[eE][+-]?+[0-9]++|[0-9]*+\.[0-9]++|[0-9]++)"
@@ -44,7 +45,8 @@ _ANNOTATION = rf"(?!{_DIRECTIVE})@{LANGUAGE}|\^\^"
 _IRI = f"<{IRI_TEXT}>|{_PREFIX}(?:{_LOCAL})?+"
 # Any token but the full stop. Order matters: "a:" is a name and not a keyword, and "[ ]" is not a bracket.
 _TOKEN = rf"[;,]|{_IRI}|{_STRING}|{_ANNOTATION}|{_KEYWORD}|{_BLANK_NODE}|{_EMPTY_LIST}|{_NUMBER}|[\[\]()=]"
-_JUNK = rf"(?!{_DIRECTIVE})(?:[{NAME_PART}]++|[^.])"
+# Nothing counts after the first fault, so junk takes the rest of the text and no unclosed string is retried.
+_JUNK = rf"(?!{_DIRECTIVE})[^.](?s:.*+)"
 _PREAMBLE = rf"(?:{_GAP}(?:{_DIRECTIVE}))*+"
 # A piece is a run of directives and then of statements. Every text, even an empty one, is a series of pieces.
 _PIECE = rf"\G(?:\A|(?!\z)){_PREAMBLE}(?:(?:{_GAP}(?:{_TOKEN}|{_JUNK}))*+{_GAP}\.?+){{1,{STATEMENTS_PER_PIECE}}}+"

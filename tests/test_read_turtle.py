@@ -183,6 +183,11 @@ def test_thousands_of_prefixes_declared_on_the_way(spark):
     assert reading.statements[-1][1] == turtle.iri("http://example.org/dir/9999#p")
 
 
+def test_hostile_repetition_is_rejected_in_linear_time(spark):
+    units = ["a.", "a1", '"\\', '\\"', "<", "[ ", "1.", "@a", "e1", "_:", "..:", "'''x"]
+    assert all(reading.error for reading in read_all(spark, [("turtle", unit * 200_000) for unit in units]))
+
+
 def test_nesting_has_no_depth_limit(spark):
     (reading,) = read_all(spark, [("turtle", f"{PREFIXES}:s :p {'[ :p ' * 20_000}:o{' ]' * 20_000} .")])
     assert (len(reading.statements), reading.error) == (20_001, None)
