@@ -99,7 +99,9 @@ def fit_quality_model(
     if not count:
         return QualityModel(features, np.zeros(n_features + 1), np.zeros(1), np.ones(1))
     gram, moments = _normal_equations(examples, features)
-    inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
+    # Not np.linalg.inv: the threaded LU of OpenBLAS can hang in a process that has forked to start the JVM.
+    eigenvalues, eigenvectors = np.linalg.eigh(gram)
+    inverse = eigenvectors / (eigenvalues + ridge) @ eigenvectors.T
     weights = inverse @ moments
     return QualityModel(features, weights, *isotonic_curve(_score_counts(examples, features, weights, inverse)))
 
