@@ -10,12 +10,16 @@ from ontoprobe.llm.corpus import or_empty
 from ontoprobe.llm.decontamination import find_contamination
 from ontoprobe.llm.exact_dedup import DigestIndex
 from ontoprobe.llm.html_text import extract_main_text
+from ontoprobe.llm.language_model import score_texts
 from ontoprobe.llm.license_templates import BASE_PHRASES, TEMPLATES
 from ontoprobe.llm.licenses import scan_licenses
+from ontoprobe.llm.packing import pack_pieces
 from ontoprobe.llm.quality import score_quality
 from ontoprobe.llm.sharding import write_shards
+from ontoprobe.llm.simhash import near_duplicate_groups
 from ontoprobe.llm.tables import read_corpus_table, tokenizer_file
 from ontoprobe.llm.token_counts import count_tokens, read_piece_scores
+from ontoprobe.llm.token_pieces import token_pieces
 from ontoprobe.operators.scratch import scratch_path
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
@@ -49,6 +53,14 @@ FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the smallest id that close fingerprints link it to."""
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.selectExpr(
+        "doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "leader.doc_id AS component_id"
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
@@ -71,6 +83,11 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document under a bigram model learned from nine tenths of them."""
+    return score_texts(read_corpus_table(spark, data_dir, "documents"), held_out=_fold(10) == 0)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes, pre-tokens and unigram tokens of every document."""
     pieces = read_piece_scores(tokenizer_file(PIECE_MODEL))
@@ -148,3 +165,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_quality(read_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return scores.select("doc_id", _held_out_of_quality().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    pieces = token_pieces(documents, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    listed = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack_pieces(listed, SEQUENCE_TOKENS).select("item.*", "sequence_id", "offset")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``packed_pieces`` of all documents."""
+    return packed_pieces(read_corpus_table(spark, data_dir, "documents"))

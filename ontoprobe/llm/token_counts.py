@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from ontoprobe.llm.batches import map_texts, run_sums
+from ontoprobe.llm.batches import map_texts, run_sums, utf8
 from ontoprobe.llm.corpus import keyed_texts
 
 # SentencePiece's mark for the start of a word, and how far below the worst piece it scores an unknown character.
