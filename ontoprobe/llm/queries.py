@@ -151,6 +151,18 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# All columns but the checksum, since DuckDB has no CRC-32.
+SHARD_PLACES_SQL = f"""
+WITH sized AS (SELECT doc_id, strlen(coalesce(text, '')) + 1 AS size FROM documents),
+cut AS (
+    SELECT *, ((2 * sum(size) OVER (ORDER BY doc_id) - size) * {SHARDS} // (2 * sum(size) OVER ()))::INT AS shard
+    FROM sized)
+SELECT doc_id, size, 'bytes' AS law, shard, row_number() OVER (PARTITION BY shard ORDER BY doc_id) - 1 AS slot,
+       NULL::INT AS grown_shard
+FROM cut
+"""
+
+
 def _held_out_of_quality() -> Column:
     return _fold(4).eqNullSafe(2)
 
