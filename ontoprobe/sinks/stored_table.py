@@ -8,42 +8,52 @@ job writes to a table at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ontoprobe import filesystem
 from ontoprobe.operators.joins import join_lookup
 
-_FOLDER = r"load-(\d+)-(full|delta)-[0-9a-f]+"
-
-
-class _Load(NamedTuple):
-    number: int
-    path: str
+_LOAD = r"load-(\d+)-[0-9a-f]+"
+_PART = r"part=(-?\d+)-(full|delta)"
 
 
 class StoredTable:
     """``key`` names the non-null columns that rows are replaced by; without it, rows are only appended.
 
-    Once ``max_deltas`` loads have piled up, the next one writes the whole table, and the folders before
-    it are no longer read. Appended loads cost a reader little, so by default many more may pile up.
+    ``part`` is a whole number that follows from the key, such as a day or a hash bucket, and lets a reader skip
+    the rest. Once ``max_deltas`` loads have piled up in a part, the next load writes that part whole, and its
+    earlier folders are no longer read. Appended loads cost a reader little, so by default many more may pile up.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), max_deltas: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        part: Column | None = None,
+        max_deltas: int | None = None,
     ):
-        self._spark, self._path, self._key = spark, path, list(key)
+        self._spark, self._path, self._key, self._part = spark, path, list(key), part
         self._max_deltas = max_deltas or (20 if key else 500)
         self._schema = f"{schema}, is_key BOOLEAN"
         self._columns = StructType.fromDDL(schema).names
+        # A complete load never changes, so its folder is listed once.
+        self._complete: dict[str, list[str]] = {}
+
+    def read(self, wanted: Callable[[int], bool] = lambda part: True) -> DataFrame:
+        """The rows of the ``wanted`` parts as of the last complete load."""
+        return self._rows([folders for part, folders in self._folders().items() if wanted(part)])
 
-    def read(self) -> DataFrame:
-        """The rows as of the last complete load."""
-        return self._rows(self._loads())
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Only the parts that ``rows`` would fall in."""
+        return self.read({part for (part,) in rows.select(self._part).distinct().collect()}.__contains__)
 
     def append(self, rows: DataFrame, load_no: int | None = None) -> None:
         """Add rows. A ``load_no`` that is already complete is skipped, which makes a replayed batch harmless."""
@@ -51,43 +61,46 @@ class StoredTable:
 
     def replace(self, keys: DataFrame | None, rows: DataFrame, load_no: int | None = None) -> None:
         """Drop the stored rows under ``keys`` and add ``rows``, in one step."""
-        loads = self._loads()
-        following = loads[-1].number + 1 if loads else 0
+        piled_up = {part: folders for part, folders in self._folders().items() if len(folders) > self._max_deltas}
+        following = max((int(re.fullmatch(_LOAD, name)[1]) + 1 for name in self._complete), default=0)
         if load_no is not None and load_no < following:
             return
-        replaced = keys.select(*self._key).distinct() if keys is not None and loads else None
-        content, kind = rows.select(*self._columns), "delta"
-        if len(loads) > self._max_deltas:
-            stored = self._rows(loads)
+        replaced = keys.select(*self._key).distinct() if keys is not None and following else None
+        part = F.lit(0) if self._part is None else self._part
+        is_full = part.isin(*piled_up)
+        content = rows.select(*self._columns)
+        if piled_up:
+            stored = self._rows(list(piled_up.values()))
             kept = stored if replaced is None else join_lookup(stored, replaced, self._key, "left_anti")
-            content, kind = content.unionByName(kept), "full"
-        elif replaced is not None:
-            content = content.unionByName(replaced.withColumn("is_key", F.lit(True)), allowMissingColumns=True)
-        folder = f"{self._path}/load-{following if load_no is None else load_no:010d}-{kind}-{uuid.uuid4().hex}"
-        content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-
-    def _loads(self) -> list[_Load]:
-        """The complete loads from the last full one on, oldest first."""
-        loads = []
-        for name in reversed(filesystem.entry_names(self._spark, self._path)):
-            match = re.fullmatch(_FOLDER, name)
-            if match and filesystem.exists(self._spark, f"{self._path}/{name}/_SUCCESS"):
-                loads.append(_Load(int(match[1]), f"{self._path}/{name}"))
+            content = content.unionByName(kept)
+        if replaced is not None:
+            hiding = replaced.where(~is_full).withColumn("is_key", F.lit(True))
+            content = content.unionByName(hiding, allowMissingColumns=True)
+        content = content.withColumn("part", F.format_string("%d-%s", part, F.when(is_full, "full").otherwise("delta")))
+        writer = (content if self._part is None else content.hint("rebalance", "part")).write.partitionBy("part")
+        folder = f"{self._path}/load-{following if load_no is None else load_no:010d}-{uuid.uuid4().hex}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+
+    def _folders(self) -> dict[int, list[str]]:
+        """For each part, its folders in the complete loads from its last full one on."""
+        for load in filesystem.entry_names(self._spark, self._path):
+            if load not in self._complete and re.fullmatch(_LOAD, load):
+                names = filesystem.entry_names(self._spark, f"{self._path}/{load}")
+                if "_SUCCESS" in names:
+                    self._complete[load] = names
+        folders = defaultdict(list)
+        for load, names in sorted(self._complete.items()):
+            for match in filter(None, (re.fullmatch(_PART, name) for name in names)):
                 if match[2] == "full":
-                    break
-        return loads[::-1]
-
-    def _scan(self, loads: list[_Load]) -> DataFrame:
-        number = F.regexp_extract("_metadata.file_path", rf"/{_FOLDER}/[^/]*\z", 1).cast("bigint")
-        return (
-            self._spark.read.schema(self._schema).parquet(*(load.path for load in loads)).withColumn("load_no", number)
-        )
-
-    def _rows(self, loads: list[_Load]) -> DataFrame:
-        rows = self._scan(loads).where("is_key IS NULL")
-        if self._key and len(loads) > 1:
-            replaced = (
-                self._scan(loads[1:]).where("is_key").groupBy(*self._key).agg(F.max("load_no").alias("replaced_in"))
-            )
+                    folders[int(match[1])].clear()
+                folders[int(match[1])].append(f"{self._path}/{load}/{match[0]}")
+        return folders
+
+    def _rows(self, parts: list[list[str]]) -> DataFrame:
+        number = F.regexp_extract("_metadata.file_path", rf"/{_LOAD}/[^/]*/[^/]*\z", 1).cast("bigint")
+        scan = self._spark.read.schema(self._schema).parquet(*chain(*parts)).withColumn("load_no", number)
+        rows = scan.where("is_key IS NULL")
+        if self._key and any(len(folders) > 1 for folders in parts):
+            replaced = scan.where("is_key").groupBy(*self._key).agg(F.max("load_no").alias("replaced_in"))
             rows = join_lookup(rows, replaced, self._key, "left").where("load_no >= coalesce(replaced_in, 0)")
         return rows.select(*self._columns)

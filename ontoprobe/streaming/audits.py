@@ -7,7 +7,7 @@ from ontoprobe.analytics.history import PROBE
 from ontoprobe.operators.audit import AUDIT_SCHEMA, Auditor
 from ontoprobe.operators.iri_list import clean_iris
 from ontoprobe.operators.joins import join_lookup
-from ontoprobe.streaming.job import StreamingJob
+from ontoprobe.streaming.job import StreamingJob, bucket_of
 
 _ENTRIES = (
     "iri STRING, accept_header STRING, audited_at TIMESTAMP, entry_id BIGINT, parsed_successfully BOOLEAN, "
@@ -47,8 +47,8 @@ class ProbeAlerts(StreamingJob):
     def __init__(self, spark: SparkSession, path: str, min_failures: int = 3):
         super().__init__(spark, path)
         self._min_failures = min_failures
-        self._tails = self._table("tails", _ENTRIES, PROBE)
-        self._alerts = self._table("alerts", _ALERTS, PROBE)
+        self._tails = self._table("tails", _ENTRIES, PROBE, bucket_of("iri"))
+        self._alerts = self._table("alerts", _ALERTS, PROBE, bucket_of("iri"))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -58,14 +58,14 @@ class ProbeAlerts(StreamingJob):
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         touched = batch.select(*PROBE).distinct()
-        entries = join_lookup(self._tails.read(), touched, PROBE, "left_semi").unionByName(batch)
+        entries = join_lookup(self._tails.read_near(batch), touched, PROBE, "left_semi").unionByName(batch)
         order = F.struct("audited_at", "entry_id")
         successes = entries.where("parsed_successfully").groupBy(*PROBE).agg(F.max(order).alias("last_success"))
         tails = join_lookup(entries.distinct(), successes, PROBE, "left")
         self._tails.replace(touched, tails.where(F.isnull("last_success") | (order >= F.col("last_success"))), batch_no)
 
         alerts = (
-            join_lookup(self._tails.read(), touched, PROBE, "left_semi")
+            join_lookup(self._tails.read_near(batch), touched, PROBE, "left_semi")
             .groupBy(*PROBE)
             .agg(
                 F.expr("max(audited_at) FILTER (WHERE parsed_successfully) AS last_parsed_at"),

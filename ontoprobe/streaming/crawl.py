@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ontoprobe.functions.urls import host_of
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
-from ontoprobe.streaming.job import StreamingJob
+from ontoprobe.streaming.job import StreamingJob, bucket_of, day_of
 
 _HOURS = (
     "host STRING, hour_start TIMESTAMP, requests BIGINT, transport_errors BIGINT, ok BIGINT, redirected BIGINT, "
@@ -23,7 +23,7 @@ class HostHealth(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._hours = self._table("hours", _HOURS, ["host", "hour_start"])
+        self._hours = self._table("hours", _HOURS, ["host", "hour_start"], day_of("hour_start"))
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -65,8 +65,8 @@ class ErrorBursts(StreamingJob):
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=10)):
         super().__init__(spark, path)
         self._gap = gap
-        self._failures = self._table("failures", _FAILURES)
-        self._bursts = self._table("bursts", _BURSTS, ["host", "started_at"])
+        self._failures = self._table("failures", _FAILURES, part=day_of("fetched_at"))
+        self._bursts = self._table("bursts", _BURSTS, ["host", "started_at"], bucket_of("host"))
 
     def read(self) -> DataFrame:
         return self._bursts.read()
@@ -81,11 +81,12 @@ class ErrorBursts(StreamingJob):
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         self._failures.append(batch, batch_no)
         reach = batch.groupBy("host").agg((F.min("fetched_at") - self._gap).alias("since"))
-        superseded = (
-            join_lookup(self._bursts.read(), reach, "host").where("ended_at >= since").select("host", "started_at")
-        )
-        starts = reach.union(superseded).groupBy("host").agg(F.min("since").alias("since"))
-        recent = materialize(join_lookup(self._failures.read(), starts, "host").where("fetched_at >= since"))
+        nearby = join_lookup(self._bursts.read_near(batch), reach, "host")
+        superseded = nearby.where("ended_at >= since").select("host", "started_at")
+        starts = materialize(reach.union(superseded).groupBy("host").agg(F.min("since").alias("since")))
+        first_day = starts.agg(F.min(day_of("since"))).first()[0]
+        failures = self._failures.read(lambda day: first_day is not None and day >= first_day)
+        recent = materialize(join_lookup(failures, starts, "host").where("fetched_at >= since"))
         self._bursts.replace(superseded, failure_bursts(recent, self._gap), batch_no)
 
 

@@ -11,7 +11,7 @@ from ontoprobe.operators.scratch import materialize
 from ontoprobe.operators.statements import TRIPLE, normalize_literals
 from ontoprobe.operators.versions import declared_versions, is_header_statement
 from ontoprobe.sources.tables import SCHEMAS
-from ontoprobe.streaming.job import StreamingJob
+from ontoprobe.streaming.job import StreamingJob, bucket_of
 
 _SUMMARIES = "doc_id BIGINT, triple_count BIGINT, current_version STRING, previous_version STRING"
 _UPLOADS = (
@@ -30,8 +30,10 @@ class DocumentSummaries(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._headers = self._table("headers", SCHEMAS["quads"])
-        self._summaries = self._table("summaries", _SUMMARIES, ["doc_id"])
+        # Documents that arrive together tend to have close ids.
+        part = bucket_of(F.shiftright("doc_id", 12), buckets=1024)
+        self._headers = self._table("headers", SCHEMAS["quads"], part=part)
+        self._summaries = self._table("summaries", _SUMMARIES, ["doc_id"], part)
 
     def read(self) -> DataFrame:
         return self._summaries.read()
@@ -49,10 +51,10 @@ class DocumentSummaries(StreamingJob):
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         self._headers.append(batch.where("header IS NOT NULL").select("doc_id", "header.*"), batch_no)
-        added = batch.groupBy("doc_id").agg(F.count("triple").alias("added"))
-        versions = declared_versions(join_lookup(self._headers.read(), added, "doc_id", "left_semi"))
+        added = materialize(batch.groupBy("doc_id").agg(F.count("triple").alias("added")))
+        versions = declared_versions(join_lookup(self._headers.read_near(added), added, "doc_id", "left_semi"))
         summaries = (
-            added.join(self._summaries.read().select("doc_id", "triple_count"), "doc_id", "left")
+            added.join(self._summaries.read_near(added).select("doc_id", "triple_count"), "doc_id", "left")
             .join(versions, "doc_id", "left")
             .withColumn("triple_count", F.zeroifnull("triple_count") + F.col("added"))
         )
@@ -65,8 +67,9 @@ class StatementStore(StreamingJob):
     def __init__(self, spark: SparkSession, path: str, contexts: DataFrame | None = None):
         super().__init__(spark, path)
         self._contexts = contexts
-        self._uploads = self._table("uploads", _UPLOADS)
-        self.statements = self._table("statements", f"file_path STRING, {SCHEMAS['quads']}", ["file_path"])
+        part = bucket_of("file_path")
+        self._uploads = self._table("uploads", _UPLOADS, part=part)
+        self.statements = self._table("statements", f"file_path STRING, {SCHEMAS['quads']}", ["file_path"], part)
         self.quarantine = self._table("quarantine", _QUARANTINE)
 
     def read(self) -> DataFrame:
@@ -88,7 +91,7 @@ class StatementStore(StreamingJob):
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         ingested = ingest(batch, self._contexts)
         self._uploads.append(ingested.status, batch_no)
-        uploads = self._uploads.read()
+        uploads = self._uploads.read_near(batch)
         reasons = uploads.where("NOT parsed_successfully").select("doc_id", "message", "detail")
         self.quarantine.append(batch.join(reasons, "doc_id"), batch_no)
 

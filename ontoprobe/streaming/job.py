@@ -3,13 +3,27 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ontoprobe.operators.scratch import materialize, scratch_scope
 from ontoprobe.session import overriding
 from ontoprobe.sinks.stored_table import StoredTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def bucket_of(*key: Column | str, buckets: int = 32) -> Column:
+    """A part of a stored table for keys that arrive in no order."""
+    return F.pmod(F.xxhash64(*key), F.lit(buckets))
+
+
+def day_of(time: Column | str) -> Column:
+    """A part of a stored table for each UTC day."""
+    return F.floor(F.unix_seconds(time) / 86400)
+
 
 class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
@@ -19,10 +33,12 @@ class StreamingJob(ABC):
         """Process what has arrived and stop, or keep going at an interval such as ``"1 minute"``.
 
         The first start fixes the number of state ``partitions`` for good; the default is the session's.
+        State is kept in RocksDB, off the heap, unless the session names another store.
         """
         writer = self._prepare(stream).writeStream.outputMode("update").foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with overriding(self._spark, {"spark.sql.shuffle.partitions": partitions} if partitions else {}):
+        settings = {"spark.sql.shuffle.partitions": partitions} if partitions else {}
+        with overriding(self._spark, settings | {_STATE_STORE: self._spark.conf.get(_STATE_STORE, _ON_DISK)}):
             return writer.start(checkpointLocation=f"{self._path}/checkpoint")
 
     @abstractmethod
@@ -35,8 +51,8 @@ class StreamingJob(ABC):
         with scratch_scope(self._spark):
             self._apply(materialize(batch), batch_no)
 
-    def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self._spark, f"{self._path}/{name}", schema, key)
+    def _table(self, name: str, schema: str, key: Sequence[str] = (), part: Column | None = None) -> StoredTable:
+        return StoredTable(self._spark, f"{self._path}/{name}", schema, key, part)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as streaming operators."""

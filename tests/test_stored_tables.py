@@ -26,7 +26,19 @@ def test_replacing_by_key_through_a_compaction(spark, tmp_path):
         table.replace(frame(spark, "key STRING", [(key,) for key in replaced]), frame(spark, SCHEMA, rows))
         expected |= {key: [row for row in rows if row[0] == key] for key in replaced}
         assert bag(table.read()) == bag(sum(expected.values(), []))
-    assert len(list(tmp_path.glob("*-full-*"))) == 1
+    assert len(list(tmp_path.glob("*/*-full"))) == 1
+
+
+def test_untouched_parts_are_neither_read_nor_rewritten(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], F.length("key"), max_deltas=2)
+    table.append(frame(spark, SCHEMA, [("a", 0), ("b", 0), ("cold", 0)]))
+    for number in range(1, 5):
+        rows = frame(spark, SCHEMA, [("a", number)])
+        table.replace(rows, rows)
+    assert bag(table.read()) == bag([("a", 4), ("b", 0), ("cold", 0)])
+    assert bag(table.read_near(rows)) == bag([("a", 4), ("b", 0)])
+    assert {path.split("/")[-2] for path in table.read_near(rows).inputFiles()} == {"part=1-full", "part=1-delta"}
+    assert len(list(tmp_path.glob("*/part=4-*"))) == 1
 
 
 def test_failed_half_written_and_replayed_loads_do_not_show(spark, tmp_path):
@@ -38,7 +50,7 @@ def test_failed_half_written_and_replayed_loads_do_not_show(spark, tmp_path):
         table.append(
             rows.repartition(1).withColumn("value", F.raise_error(F.lit("made-up crash")).cast("int")), load_no=1
         )
-    write_files(tmp_path / "load-0000000001-delta-abc", {"part-0.parquet": "half a file"})
+    write_files(tmp_path / "load-0000000001-abc", {"part=0-delta/part-0.parquet": "half a file"})
     assert bag(table.read()) == {("a", 1): 1}
     table.append(rows, load_no=1)
     assert bag(table.read()) == {("a", 1): 2}
