@@ -16,6 +16,7 @@ from ontoprobe.plans.shared_sql import CURRENT, RESULTS, host
 from ontoprobe.sources.tables import read_archive, read_table
 from ontoprobe.vocabulary import OWL, RDF, RDFS, SKOS
 from tests.support.compare import bag, run_sql
+from tests.support.tables import frame
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "large_sample_dir"])
@@ -124,6 +125,26 @@ def test_held_out_matches_are_found(spark, large_sample_dir):
     assert all(0 <= row.score <= 1 for row in rows) and len(dict(suggested)) == len(rows)
 
 
+def test_typos_added_words_and_namesakes_in_context_are_matched(spark):
+    own = {"typo": "mepal", "added": "tensile test method", "child": "sample", "sibling": "sample", "alone": "x y z"}
+    imported = {"metal": "Metal", "test": "tensile test", **{f"sample{n}": "sample" for n in range(1, 5)}}
+    rows = [(1, "own", OWL + "imports", "other", "iri")]
+    for doc_id, labels in ((1, own), (2, imported)):
+        for name, label in labels.items():
+            rows.append((doc_id, name, RDF + "type", OWL + "Class", "iri"))
+            rows.append((doc_id, name, RDFS + "label", label, "literal"))
+    for doc_id, name, parent in ((1, "child", "sample2"), (1, "sibling", "part"), (2, "sample3", "part")):
+        rows.append((doc_id, name, RDFS + "subClassOf", parent, "iri"))
+    quads = frame(spark, "quads", [(doc_id, 0, s, "iri", *rest) for doc_id, s, *rest in rows])
+    matches = suggest_matches(frame(spark, "archive_docs", [(1, 1, "own"), (2, 1, "other")]), quads)
+    assert dict(matches.drop("score").collect()) == {
+        "typo": "metal",
+        "added": "test",
+        "child": "sample2",
+        "sibling": "sample3",
+    }
+
+
 def test_held_out_matches_play_no_part(spark, sample_dir):
     documents, quads = read_archive(spark, sample_dir)
     hidden = (F.col("p") == SKOS + "exactMatch") & F.substring(F.sha2("s", 256), 1, 1).isin(*HELD_OUT_DIGITS)
