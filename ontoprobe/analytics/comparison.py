@@ -58,8 +58,14 @@ def same_graph_check(documents: DataFrame, quads: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(multiset_fingerprint("triple").alias("ground"))
     )
-    shapes = shape_fingerprints(statements.where(~is_ground()).select("doc_id", *TRIPLE).distinct())
-    graphs = materialize(variants.join(ground, "doc_id", "left").join(shapes, "doc_id", "left"))
+    grounded = materialize(variants.join(ground, "doc_id", "left"))
+    # Blank nodes matter only where a baseline and some other document agree on all else.
+    same_ground = F.struct("baseline_doc_id", "ground").alias("kind")
+    undecided = grounded.groupBy(same_ground).agg(F.expr("count(*) > 1 AND bool_or(doc_id = baseline_doc_id) AS open"))
+    wanted = materialize(join_lookup(grounded.select("doc_id", same_ground), undecided.where("open"), "kind"))
+    blank = join_lookup(default_graph(quads).where(~is_ground()), wanted, "doc_id", "left_semi")
+    shapes = shape_fingerprints(blank.select("doc_id", *TRIPLE).distinct())
+    graphs = materialize(grounded.join(shapes, "doc_id", "left"))
     baselines = graphs.where("doc_id = baseline_doc_id").selectExpr(
         "baseline_doc_id", "struct(ground, shape) AS baseline"
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoprobe.analytics.archive import current_statements, direct_imports
+from ontoprobe.operators.ancestry import ancestry
 from ontoprobe.operators.chains import trace_chains, walk_chains
 from ontoprobe.operators.closure import transitive_closure
 from ontoprobe.operators.joins import join_lookup
@@ -61,33 +62,9 @@ def import_rank(documents: DataFrame, quads: DataFrame) -> DataFrame:
 def class_hierarchy(documents: DataFrame, quads: DataFrame) -> DataFrame:
     """Parents, ancestors and nearest root of each class, across all current ontologies together."""
     subclass = (F.col("p") == RDFS + "subClassOf") & F.expr("s_kind = 'iri' AND o_kind = 'iri' AND s != o")
-    edges = materialize(current_statements(documents, quads.where(subclass)).select("s", "o").distinct())
-    # There are several times more ancestors than edges, so the closure runs on numbers instead of IRIs.
-    classes = materialize(
-        edges.selectExpr("stack(2, s, 1, o, 0) AS (class_iri, parents)")
-        .groupBy("class_iri")
-        .agg(F.sum("parents").alias("parents"))
-        .withColumn("source", F.monotonically_increasing_id())
-    )
-    numbered = join_lookup(edges, classes.selectExpr("class_iri AS o", "source AS target"), "o")
-    numbered = join_lookup(numbered, classes.selectExpr("class_iri AS s", "source"), "s", costly_rows=True)
-    roots = classes.where("parents = 0").selectExpr("source AS target", "class_iri AS root_iri")
-    ancestry = (
-        join_lookup(transitive_closure(numbered), roots, "target", "left")
-        .groupBy("source")
-        .agg(
-            F.expr("count_if(target != source) AS ancestors"),
-            F.expr("bool_or(target = source) AS in_cycle"),
-            F.expr("min(struct(distance, root_iri)) FILTER (WHERE root_iri IS NOT NULL) AS nearest"),
-        )
-    )
-    return classes.join(ancestry, "source", "left").selectExpr(
-        "class_iri",
-        "parents",
-        "coalesce(ancestors, 0) AS ancestors",
-        "coalesce(in_cycle, false) AS in_cycle",
-        "if(parents = 0, 0, nearest.distance) AS depth",
-        "if(parents = 0, class_iri, nearest.root_iri) AS root_iri",
+    edges = current_statements(documents, quads.where(subclass)).selectExpr("s AS node", "o AS next")
+    return ancestry(materialize(edges.distinct())).selectExpr(
+        "node AS class_iri", "parents", "ancestors", "in_cycle", "int(depth) AS depth", "root AS root_iri"
     )
 
 

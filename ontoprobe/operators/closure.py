@@ -26,3 +26,17 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         )
         paths, reach = paths.unionByName(newest), 2 * reach
     return paths
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """The same for edges that each have a positive ``distance``. A pass extends the paths that just got shorter."""
+    shortest = F.min("distance").alias("distance")
+    paths = newest = materialize(edges.groupBy("source", "target").agg(shortest))
+    while not newest.isEmpty():
+        onward = paths.selectExpr("source AS via", "target", "distance AS rest")
+        longer = join_lookup(newest.withColumnRenamed("target", "via"), onward, "via")
+        known = paths.selectExpr("source", "target", "distance", "distance AS before")
+        both = known.union(longer.selectExpr("source", "target", "distance + rest", "NULL"))
+        paths = materialize(both.groupBy("source", "target").agg(shortest, F.min("before").alias("before")))
+        newest = paths.where("distance IS DISTINCT FROM before")
+    return paths.drop("before")

@@ -3,7 +3,7 @@
 Blank nodes are coloured by their surroundings (colour refinement). A node whose colour is unique in
 its graph is *fixed*: the colour can stand in for its name. The nodes still *open* are nearly always
 few, and get an exact canonical form. Where they are many, they are split into connected parts, and a
-large part is treated as a graph of its own and refined further, until it falls apart.
+large part is treated as a graph of its own and refined further, until it falls apart or is stable.
 
 An edge table has ``scope`` (the graph), ``s_node`` and ``o_node`` (null unless open) and a ``label``
 that stands for everything else.
@@ -53,9 +53,55 @@ def _part_shapes(edges: DataFrame) -> DataFrame:
     small, large = _by_size(edges)
     if large is None:
         return _searched(small)
-    refined = _refine(large, _chain_positions(large))
-    # A large part is left to the search only if no node in it differs from its look-alikes in any way.
-    return _searched(small).union(_searched(large) if _progress(refined) == _progress(large) else _shapes(refined))
+    labels, open_ends = _progress(large)
+    refined = _refine(_along_paths(large), _chain_positions(large))
+    # Until a node gets fixed, the parts stay what they are.
+    while (progress := _progress(refined))[1] == open_ends:
+        if progress[0] == labels:
+            return _searched(small).union(_stable_shapes(refined))
+        labels, refined = progress[0], _refine(refined)
+    return _searched(small).union(_shapes(refined))
+
+
+def _stable_shapes(edges: DataFrame) -> DataFrame:
+    """Shapes of connected parts that refinement splits no further. Only those with several cycles need a search.
+
+    Stable colours say how a graph unrolls into a tree. Together with the size, that fixes a graph of at most
+    one cycle, which is one of no more links than nodes.
+    """
+    nodes = edges.selectExpr("scope", "explode(array_compact(array(s_node, o_node))) AS one", "NULL AS other")
+    links = edges.where("s_node != o_node").selectExpr("scope", "least(s_node, o_node)", "greatest(s_node, o_node)")
+    sizes = nodes.union(links).distinct().groupBy("scope").agg(F.expr("2 * count(other) > count(*) AS is_knot"))
+    judged = materialize(join_lookup(edges, sizes, "scope"))
+    plain = judged.where("NOT is_knot").groupBy("scope").agg(multiset_fingerprint("label").alias("shape"))
+    return plain.union(_searched(judged.where("is_knot")))
+
+
+def _along_paths(edges: DataFrame) -> DataFrame:
+    """Fold into each label all that lies ahead in either direction, through nodes of just two neighbours.
+
+    Each pass doubles the distance seen. Refinement alone would need one pass per node of a path or ring.
+    """
+    ways = "stack(2, s_node, o_node, 0, o_node, s_node, 1) AS (tail, head, side)"
+    seen = edges.where("s_node != o_node").selectExpr("scope", "label", ways)
+    bundles = seen.withColumn("view", fingerprint("side", "label")).groupBy("scope", "tail", "head")
+    steps = materialize(bundles.agg(multiset_fingerprint("view").alias("view")))
+    sides = steps.groupBy("scope", "head").agg(F.min("tail"), F.max("tail"), F.count("*"))
+    passages = materialize(sides.toDF("scope", "head", "one", "other", "neighbours").where("neighbours = 2"))
+    following = F.when(F.isnotnull("one"), fingerprint("scope", "head", F.expr("if(tail = one, other, one)")))
+    table = steps.join(passages, ["scope", "head"], "left").withColumn("step", fingerprint("scope", "tail", "head"))
+    table = materialize(table.select("step", following.alias("next"), "view"))
+
+    longest = passages.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
+    for _ in range(longest.bit_length()):
+        joined = table.join(table.toDF("next", "further", "rest"), "next", "left")
+        table = materialize(joined.select("step", "further", fingerprint("view", "rest")).toDF(*table.columns))
+        if table.where("next IS NOT NULL").isEmpty():
+            break
+    for tail, head in (("s_node", "o_node"), ("o_node", "s_node")):
+        viewed = edges.withColumn("step", fingerprint("scope", tail, head)).join(table, "step", "left")
+        edges = viewed.withColumn("label", fingerprint("label", "view")).select(*edges.columns)
+    return materialize(edges)
 
 
 def _by_size(edges: DataFrame) -> tuple[DataFrame, DataFrame | None]:

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from ontoprobe.operators.ancestry import ancestry
 from ontoprobe.operators.chains import follow_chains, trace_chains, walk_chains
 from ontoprobe.operators.closure import transitive_closure
 from ontoprobe.operators.components import connected_components
@@ -126,3 +127,20 @@ def test_pagerank(spark, edges, iterations):
         frame(spark, "node INT", [(n,) for n in nodes]), frame(spark, "source INT, target INT", edges), iterations
     )
     assert dict(ranked.collect()) == pytest.approx(scores, rel=1e-12)
+
+
+def test_ancestry_of_a_long_chain_lists_no_pairs(spark):
+    # The pairs of a class and an ancestor would be five billion.
+    size = 100_000
+    forks = frame(spark, "node BIGINT, next BIGINT", [(-1, 0), (-1, size - 1), (5, 2)])
+    found = ancestry(spark.range(size).selectExpr("id AS node", "id + 1 AS next").union(forks))
+    assert bag(found.where(f"node IN (-1, 0, 2, 5, 6, {size})")) == bag(
+        [
+            (-1, 2, size + 1, False, 2, size),
+            (0, 1, size, False, size, size),
+            (2, 1, size - 2, True, size - 2, size),
+            (5, 2, size - 2, True, size - 5, size),
+            (6, 1, size - 6, False, size - 6, size),
+            (size, 0, 0, False, 0, size),
+        ]
+    )
