@@ -29,6 +29,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, so that it means the same on every machine. Nothing is escaped."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 class TemporaryFolder:
     """A new folder under ``parent`` that goes away on ``cleanup`` or when the application ends."""
 

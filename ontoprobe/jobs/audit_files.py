@@ -5,9 +5,10 @@ from pyspark.sql import SparkSession
 from ontoprobe.operators.audit import Auditor
 from ontoprobe.operators.iri_list import clean_iris
 from ontoprobe.sinks.audit_csv import write_audit_csv
-from ontoprobe.sinks.markdown import render_markdown
-from ontoprobe.sinks.output import write_lines
-from ontoprobe.sources.csv_tables import concatenate_parts, read_csv_files
+from ontoprobe.sinks.markdown import render_in_place
+from ontoprobe.sinks.output import replacing, write_file
+from ontoprobe.sources.csv_tables import scan_rows
+from ontoprobe.sources.folders import list_folder
 from ontoprobe.sources.text_files import read_numbered_lines
 
 
@@ -17,9 +18,12 @@ def audit_file(spark: SparkSession, list_path: str, csv_path: str, audit: Audito
 
 
 def csv_to_markdown(spark: SparkSession, csv_path: str, report_path: str, single_file: bool = False) -> None:
-    """Render a CSV file, or a folder of parts with one header, as a Markdown table."""
-    table = concatenate_parts(read_csv_files(spark, csv_path))
-    write_lines(render_markdown(table), report_path, single_file=single_file)
+    """Render a CSV file, or a folder of parts with one header, as a Markdown table in ordered parts or one file."""
+    lines = render_in_place(scan_rows(list_folder(spark, csv_path), in_order=True))
+    if single_file:
+        write_file(lines, report_path, format="text")
+    else:
+        replacing(lines, report_path).format("text").save()
 
 
 def audit_and_report(

@@ -2,22 +2,19 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontoprobe.functions.columns import null_text
 from ontoprobe.functions.media import syntax_from_suffix
-from ontoprobe.operators.inspection import Ingested, ingest, unread_documents
-from ontoprobe.operators.numbering import number_scanned_rows
+from ontoprobe.operators.inspection import Ingested, ingest
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.operators.statements import TRIPLE
 from ontoprobe.readers import lines
 from ontoprobe.readers.documents import with_term_kinds
+from ontoprobe.readers.files import read_document_files
 from ontoprobe.sinks.output import write_table
-from ontoprobe.sources.folders import list_folder, read_folder, relative_path
-
-# A document is one Spark row, which must stay below 2 GiB. ``load_dumps`` has no such limit.
-MAX_DOCUMENT_BYTES = 1 << 30
+from ontoprobe.sources.folders import list_folder, read_file_lines
 
 
 class LoadedDumps(NamedTuple):
@@ -30,50 +27,57 @@ class LoadedDumps(NamedTuple):
 def ingest_folder(
     spark: SparkSession, folder: str, output: str, contexts: DataFrame | None = None, bases: DataFrame | None = None
 ) -> Ingested:
-    """Load files in mixed syntaxes, each whole or not at all. ``doc_id`` is a file's relative path.
+    """Load files of any size in mixed syntaxes, each whole or not at all. ``doc_id`` is a file's relative path.
 
     Writes ``statements``, ``status`` and ``quarantine`` under ``output``, in place of an earlier load.
     ``bases`` gives the ``base_iri`` at which a ``file_path`` was published; the default is its own URI.
     """
-    files, oversized = read_folder(spark, folder, MAX_DOCUMENT_BYTES)
+    files = list_folder(spark, folder)
     based = files.withColumn("base_iri", null_text()) if bases is None else files.join(bases, "file_path", "left")
-    named = (F.col("file_path").alias("doc_id"), syntax_from_suffix("file_path").alias("rdf_format"))
-    ingested = ingest(based.select(*named, F.coalesce("base_iri", "uri").alias("base_iri"), "body"), contexts)
-    refused = unread_documents(oversized.select(*named, F.col("uri").alias("base_iri")), "the file is too large")
+    named = based.select(
+        F.col("file_path").alias("doc_id"),
+        syntax_from_suffix("file_path").alias("rdf_format"),
+        F.coalesce("base_iri", _escaped(F.col("uri"))).alias("base_iri"),
+        "uri",
+        "size",
+    )
+    ingested = ingest(read_document_files(named), contexts)
 
     statements = write_table(ingested.statements, f"{output}/statements")
-    status = write_table(ingested.status.unionByName(refused), f"{output}/status")
+    status = write_table(ingested.status, f"{output}/status")
     write_table(status.where("NOT parsed_successfully").select("doc_id", "message", "detail"), f"{output}/quarantine")
     return Ingested(statements, status)
 
 
+def _escaped(path: Column) -> Column:
+    escaped = F.url_encode(path)
+    for written, meant in {"%2F": "/", "%3A": ":", "+": "%20"}.items():
+        escaped = F.replace(escaped, F.lit(written), F.lit(meant))
+    return escaped
+
+
 def load_dumps(spark: SparkSession, folder: str, output: str) -> LoadedDumps:
     """Load N-Triples and N-Quads files of any size leniently, reading them in splits.
 
     Good lines go to ``output/statements``. Bad ones go to ``output/quarantine`` with their number and bytes.
     """
-    scan = (
-        spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.[nN][tTqQ]*")
-        .withColumn("rdf_format", syntax_from_suffix("_metadata.file_name"))
-        .where(F.col("rdf_format").isin(*lines.SYNTAXES))
-        .withColumn("value", F.col("value").cast("binary"))
-    )
-    numbered = number_scanned_rows(scan, "line_no", per_file=True)
-    parsed = lines.parse_lines(numbered.withColumn("line_text", F.expr("try_validate_utf8(string(value))")))
+    files = list_folder(spark, folder).withColumn("rdf_format", syntax_from_suffix("file_path"))
+    dumps = files.where(F.col("rdf_format").isin(*lines.SYNTAXES))
+    numbered = read_file_lines(dumps).withColumn("line_text", F.expr("try_validate_utf8(string(content))"))
+    parsed = lines.parse_lines(numbered)
     judged = materialize(
         with_term_kinds(parsed).select(
-            relative_path(spark, folder, F.col("path")).alias("file_path"),
+            "file_path",
             "line_no",
             *TRIPLE,
             "g",
             "error",
-            F.expr("if(error IS NULL, NULL, value) AS content"),
+            F.expr("if(error IS NULL, NULL, content) AS content"),
         )
     )
     statements = write_table(judged.where("error IS NULL").drop("error", "content"), f"{output}/statements")
     quarantine = write_table(judged.where("error IS NOT NULL").drop(*TRIPLE, "g"), f"{output}/quarantine")
 
-    dumps = list_folder(spark, folder).where(syntax_from_suffix("file_path").isin(*lines.SYNTAXES))
     summary = (
         statements.selectExpr("file_path", "line_no AS good", "NULL AS bad")
         .union(quarantine.selectExpr("file_path", "NULL", "line_no"))

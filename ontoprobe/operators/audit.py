@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ontoprobe.functions.columns import null_text
 from ontoprobe.operators.inspection import UNKNOWN_FORMAT, inspect_responses, is_success
 from ontoprobe.operators.iri_list import expand_probes
-from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.redirects import RecordedWeb
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.sources.web import fetch_responses
@@ -42,11 +43,30 @@ LEGACY_UNKNOWN_FORMAT = "not enough values to unpack (expected 4, got 3)"
 Auditor = Callable[[DataFrame], DataFrame]
 
 
+class Responses(NamedTuple):
+    probes: DataFrame
+    """The rows asked for, once per ``accept_header``, with the final response but not its body."""
+    documents: DataFrame
+    """Successful responses as ``inspect_responses`` takes them."""
+    reached: DataFrame | None
+    """The ``exchange_id`` of the documents that some probe ends at, unless that is all of them."""
+
+
 def recorded_auditor(exchanges: DataFrame, contexts: DataFrame | None = None) -> Auditor:
     """An auditor that answers from recorded traffic, whose redirects it works out only once."""
     return partial(audit_recorded, web=RecordedWeb(exchanges), contexts=contexts)
 
 
+def sample_auditor(exchanges: DataFrame, contexts: DataFrame | None = None) -> Auditor:
+    """An auditor for a few IRIs among much recorded traffic. It follows only their own redirects."""
+
+    def audit(iris: DataFrame) -> DataFrame:
+        iris = materialize(iris)
+        return audit_recorded(iris, RecordedWeb(exchanges, only=expand_probes(iris)), contexts)
+
+    return audit
+
+
 def live_auditor(contexts: DataFrame | None = None, **fetch_options) -> Auditor:
     """An auditor that asks the servers."""
     return partial(audit_live, contexts=contexts, **fetch_options)
@@ -58,11 +78,7 @@ def audit_recorded(iris: DataFrame, web: RecordedWeb, contexts: DataFrame | None
     The result has the input's columns, ``AUDIT_COLUMNS`` and the ``detail`` of a parse error. Only the
     bodies that some probe ends at are parsed, each of them once.
     """
-    responses = materialize(web.resolve(expand_probes(_packed(iris))))
-    reached = responses.where(is_success()).select("exchange_id").distinct()
-    documents = web.exchanges.where(is_success()).select("exchange_id", "url", "content_type", "body")
-    inspected = inspect_responses(join_lookup(documents, reached, "exchange_id", "left_semi"), contexts)
-    return _audit_rows(responses, inspected, iris.columns)
+    return _audit_rows(recorded_responses(_packed(iris), web), contexts, iris)
 
 
 def audit_live(iris: DataFrame, contexts: DataFrame | None = None, **fetch_options) -> DataFrame:
@@ -71,10 +87,26 @@ def audit_live(iris: DataFrame, contexts: DataFrame | None = None, **fetch_optio
     Responses are stored as they arrive, so that no later stage or retry of one asks the servers
     again. ``fetch_options`` go to ``sources.web.fetch_responses``.
     """
+    return _audit_rows(live_responses(_packed(iris), **fetch_options), contexts, iris)
+
+
+def recorded_responses(iris: DataFrame, web: RecordedWeb) -> Responses:
+    probes = materialize(web.resolve(expand_probes(iris)))
+    documents = web.exchanges.where(is_success()).select("exchange_id", "url", "content_type", "body")
+    return Responses(probes, documents, probes.where(is_success()).select("exchange_id").distinct())
+
+
+def live_responses(iris: DataFrame, **fetch_options) -> Responses:
     fetched = materialize(fetch_responses(iris, **fetch_options))
-    documents = fetched.where(is_success()).selectExpr("exchange_id", "final_url AS url", "content_type", "body")
-    responses = join_lookup(_packed(iris), fetched.drop("body"), "iri")
-    return _audit_rows(responses, inspect_responses(documents, contexts), iris.columns)
+    documents = fetched.where(is_success()).withColumnRenamed("final_url", "url")
+    return Responses(iris.join(fetched.drop("body", "uri", "size"), "iri"), documents, None)
+
+
+def failed_requests(iris: DataFrame, web: RecordedWeb) -> DataFrame:
+    """The rows of the audit whose request got no response. No body is read for them."""
+    failed = web.resolve(expand_probes(_packed(iris))).where("error_text IS NOT NULL")
+    texts = dict.fromkeys(("current_version", "previous_version", "message", "detail"), null_text())
+    return _shown(failed.withColumns(texts | {"parsed_successfully": F.lit(False), "triple_count": F.expr("0L")}), iris)
 
 
 def unknown_format_as_error(audit: DataFrame) -> DataFrame:
@@ -99,9 +131,14 @@ def _packed(iris: DataFrame) -> DataFrame:
     return iris.select("iri", F.struct("*").alias("given"))
 
 
-def _audit_rows(responses: DataFrame, inspected: DataFrame, kept: list[str]) -> DataFrame:
+def _audit_rows(responses: Responses, contexts: DataFrame | None, iris: DataFrame) -> DataFrame:
+    inspected = inspect_responses(responses.documents, contexts, responses.reached)
+    return _shown(responses.probes.join(inspected, "exchange_id", "left"), iris)
+
+
+def _shown(outcomes: DataFrame, iris: DataFrame) -> DataFrame:
     status = F.col("status_code").cast("string")
-    rows = join_lookup(responses, inspected, "exchange_id", "left").withColumns(
+    rows = outcomes.withColumns(
         {
             "http_status": F.coalesce(status, F.lit(ERROR_STATUS)),
             "parsed_successfully": F.coalesce("parsed_successfully", F.lit(False)),
@@ -110,4 +147,4 @@ def _audit_rows(responses: DataFrame, inspected: DataFrame, kept: list[str]) ->
         }
     )
     own = (*AUDIT_COLUMNS, "detail")
-    return rows.select(*(F.col("given")[name].alias(name) for name in kept if name not in own), *own)
+    return rows.select(*(F.col("given")[name].alias(name) for name in iris.columns if name not in own), *own)

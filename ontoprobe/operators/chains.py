@@ -34,7 +34,7 @@ def follow_chains(links: DataFrame, max_steps: int | None = None, carry: Mapping
             return _union(jumped, *finished)
         jumped = materialize(jumped)
         # If a pass ends no chain, none ever will: the nearest node to any end would have reached it.
-        if not all(jumped.selectExpr("count_if(ended)", "count_if(NOT ended)").first()):
+        if max_steps is None and not all(jumped.selectExpr("count_if(ended)", "count_if(NOT ended)").first()):
             return _union(jumped, *finished)
         finished.append(jumped.where("ended"))
         pending = jumped.where("NOT ended")
@@ -92,11 +92,11 @@ def _jumps_per_pass(table: DataFrame) -> int:
 
 
 def _jump(rows: DataFrame, table: DataFrame, jumps: int, carry: Mapping[str, str]) -> DataFrame:
-    """Extend each row by ``jumps`` rows of ``table``."""
+    """Extend each row by ``jumps`` rows of ``table``. Both are stored, so adaptive execution splits hot targets."""
     onward = table.select(F.struct("ahead", "ended", *carry).alias("onward"), F.col("node").alias("ahead"))
     combined = [f"if(onward IS NULL, {name}, {how}({name}, onward.{name})) AS {name}" for name, how in carry.items()]
     for _ in range(jumps):
-        rows = join_lookup(rows, onward, "ahead", "left").selectExpr(
+        rows = rows.join(onward, "ahead", "left").selectExpr(
             "node",
             "if(onward IS NULL, ahead, onward.ahead) AS ahead",
             "coalesce(onward.ended, true) AS ended",

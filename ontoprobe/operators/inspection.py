@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ontoprobe.functions.media import served_syntax
 from ontoprobe.operators.joins import join_lookup
+from ontoprobe.operators.scratch import materialize
 from ontoprobe.operators.statements import TRIPLE
 from ontoprobe.operators.versions import is_header_statement, last_versions
-from ontoprobe.readers.documents import read_statements, run_readers, stage_by_syntax
+from ontoprobe.readers.documents import read_statements, run_readers, stage_by_syntax, with_part_columns
+from ontoprobe.readers.files import read_document_files
 
 # The outcome texts of the audit table.
 PARSED = "Parsed"
@@ -47,57 +49,71 @@ def valid_statements(statements: DataFrame, errors: DataFrame) -> DataFrame:
 
 
 def ingest(documents: DataFrame, contexts: DataFrame | None = None) -> Ingested:
-    """Parse ``doc_id, rdf_format, base_iri, body`` in any mix of syntaxes, once, and keep the statements."""
+    """Parse what ``read_statements`` takes, in any mix of syntaxes, once, and keep the statements."""
     staged = stage_by_syntax(documents)
     parsed = run_readers(distinct_statements(read_statements(staged, contexts)))
     statements = valid_statements(parsed, first_errors(parsed)).select("doc_id", "stmt_pos", *TRIPLE, "g")
-    return Ingested(statements, _with_outcome(staged.drop("body"), _summarize(parsed)))
+    listed = with_part_columns(staged).where("skipped = 0").drop("body", "skipped", "stored_at")
+    return Ingested(statements, _with_outcome(listed, _summarize(parsed)))
 
 
-def inspect_responses(responses: DataFrame, contexts: DataFrame | None = None) -> DataFrame:
-    """``rdf_format`` and the ``OUTCOME`` columns for each distinct ``exchange_id``.
+def inspect_responses(
+    responses: DataFrame, contexts: DataFrame | None = None, reached: DataFrame | None = None
+) -> DataFrame:
+    """``rdf_format`` and the ``OUTCOME`` columns for each distinct ``exchange_id``, or for those ``reached``.
 
     Also needs ``url``, ``content_type`` and ``body``. The served type decides the syntax. A body that
     one URL serves again, for instance whatever the Accept value, is parsed once. Statements are
     reduced to counts as they are read and never stored.
     """
-    documents = responses.select(
-        "exchange_id", served_syntax("content_type").alias("rdf_format"), F.col("url").alias("base_iri"), "body"
-    ).withColumn("body", F.when(F.isnotnull("rdf_format"), F.col("body")))
-    content = F.concat_ws(" ", "rdf_format", "base_iri", F.sha2(F.coalesce("body", F.lit(b"")), 256))
-    staged = stage_by_syntax(documents.withColumn("doc_id", F.unhex(F.substring(F.sha2(content, 256), 1, 32))))
-    summaries = _summarize(distinct_statements(read_statements(staged, contexts)))
-    exchanges = staged.select("exchange_id", "rdf_format", "doc_id").distinct()
+    exchanges, documents = stage_responses(responses, reached)
+    summaries = _summarize(distinct_statements(read_statements(documents, contexts)))
     return _with_outcome(exchanges, summaries).select("exchange_id", "rdf_format", *OUTCOME)
 
 
-def unread_documents(documents: DataFrame, reason: str) -> DataFrame:
-    """Status rows for documents that could not even be handed to a reader."""
-    return documents.selectExpr(
-        "*",
-        "false AS parsed_successfully",
-        "0L AS triple_count",
-        "string(NULL) AS current_version",
-        "string(NULL) AS previous_version",
-        f"if(rdf_format IS NULL, '{UNKNOWN_FORMAT}', '{PARSE_ERROR}') AS message",
-        "0L AS stored_statements",
-    ).withColumn("detail", F.when(F.isnotnull("rdf_format"), reason))
+def stage_responses(responses: DataFrame, reached: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``exchange_id, rdf_format, doc_id`` of the responses, and their distinct documents ready for the readers.
+
+    A first scan hashes the bodies where they lie. Only one copy of each is then wanted, and bodies cross the
+    single shuffle that picks it. A response may have a ``uri`` and ``size`` in place of a body.
+    """
+    served = responses.withColumns({"rdf_format": served_syntax("content_type"), "base_iri": F.col("url")})
+    files = [name for name in ("uri", "size") if name in responses.columns]
+    content = F.concat_ws(" ", "rdf_format", "base_iri", *files, F.sha2(F.coalesce("body", F.lit(b"")), 256))
+    doc_id = F.when(F.isnotnull("rdf_format"), F.unhex(F.substring(F.sha2(content, 256), 1, 32)))
+    exchanges = served.select("exchange_id", "rdf_format", doc_id.alias("doc_id"))
+    exchanges = materialize((exchanges if reached is None else exchanges.join(reached, "exchange_id")).distinct())
+
+    firsts = exchanges.groupBy("doc_id").agg(F.min("exchange_id").alias("exchange_id"))
+    bodies = served.where("rdf_format IS NOT NULL").select("exchange_id", "rdf_format", "base_iri", "body", *files)
+    staged = stage_by_syntax(bodies.join(firsts, "exchange_id").dropDuplicates(["exchange_id"]).drop("exchange_id"))
+    if files and not (large := staged.where("uri IS NOT NULL").drop("body")).isEmpty():
+        inline = staged.where("uri IS NULL").drop(*files)
+        staged = inline.unionByName(stage_by_syntax(read_document_files(large)), allowMissingColumns=True)
+    return exchanges, staged
 
 
 def _summarize(statements: DataFrame) -> DataFrame:
     """Counts, versions and first error of each document, in one pass over its distinct statements."""
-    # This aggregate leaves of a document only a row of counts, its header and its errors for the window.
     header = F.when(F.isnull("error") & is_header_statement(), F.struct(*TRIPLE))
-    tally = statements.groupBy("doc_id", header.alias("header"), "error").agg(
+    counted = statements.groupBy("doc_id", header.alias("header"), "error").agg(
         F.min("stmt_pos").alias("stmt_pos"),
         F.count_if(F.isnull("g")).alias("triples"),
         F.count("*").alias("statements"),
     )
+    # Picking the first error takes a sort, so it follows the counting. The window then gets of a document only
+    # its header and one more row, however many statements and errors it has.
+    tally = counted.groupBy("doc_id", "header").agg(
+        F.min(F.when(F.isnotnull("error"), F.struct("stmt_pos", "error"))).alias("fault"),
+        F.min("stmt_pos").alias("stmt_pos"),
+        F.sum("triples").alias("triples"),
+        F.sum("statements").alias("statements"),
+    )
     document = Window.partitionBy("doc_id")
     totals = {
         "triples": F.sum("triples").over(document),
         "statements": F.sum("statements").over(document),
-        "fault": F.min(F.when(F.isnotnull("error"), F.struct("stmt_pos", "error"))).over(document),
+        "fault": F.min("fault").over(document),
     }
     before_fault = tally.withColumns(totals).withColumn("header", F.expr("if(stmt_pos > fault.stmt_pos, NULL, header)"))
     return run_readers(last_versions(before_fault.select("*", "header.*"), *totals))
@@ -106,7 +122,7 @@ def _summarize(statements: DataFrame) -> DataFrame:
 def _with_outcome(documents: DataFrame, summaries: DataFrame) -> DataFrame:
     parsed = F.expr("rdf_format IS NOT NULL AND fault IS NULL")
     message = F.when(parsed, PARSED).when(F.isnull("rdf_format"), UNKNOWN_FORMAT).otherwise(PARSE_ERROR)
-    return join_lookup(documents, summaries, "doc_id", "left").select(
+    return documents.join(summaries, "doc_id", "left").select(
         *documents.columns,
         parsed.alias("parsed_successfully"),
         F.zeroifnull(F.when(parsed, F.col("triples"))).alias("triple_count"),

@@ -1,6 +1,7 @@
 """A join that stays balanced when one key holds a large share of the rows."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from ontoprobe.session import shuffle_partitions
 
 _MAX_HOT_KEYS = 1000
 _SALTS_PER_PARTITION = 8
+# Types that Spark cannot hash, or that are too large to be worth it.
+_UNHASHED = r"\b(?:map<|(?:variant|binary)\b)"
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -28,8 +31,8 @@ def join_lookup(
     the hot ones, and only those are salted, each in proportion to its size. With ``costly_rows``, the rows
     are then stored rather than computed twice.
 
-    Adaptive execution alone would not do: it splits no partition of a join that has an aggregate on
-    the same key before or, by default, after it.
+    Between two stored tables a plain join is better, since adaptive execution splits its hot partitions
+    without that pass. It does not where an aggregate on the same key comes before or, by default, after.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup) or fits_broadcast(rows):
@@ -46,7 +49,8 @@ def join_lookup(
     entries = ", ".join(f"{value}L, {count}" for value, count in hot.items())
     salts = F.expr(f"coalesce(try_element_at(map({entries}), {key_hash}), 1)")
     # The partition number spreads exact copies too, and unlike a random number it is the same on a retry.
-    salt = F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)).otherwise(0)
+    hashable = [name for name, kind in types.items() if not re.search(_UNHASHED, kind)]
+    salt = F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)).otherwise(0)
     replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("salt", salt).join(replicated, [*keys, "salt"], how).drop("salt")
 

@@ -23,7 +23,7 @@ def running_total(rows: DataFrame, group: Sequence[str], block: str, order: str,
     return rows.join(offsets, [*group, block]).withColumn("running_total", within + F.col("offset")).drop("offset")
 
 
-def number_scanned_rows(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame:
+def number_scanned_rows(scan: DataFrame, name: str) -> DataFrame:
     """Add the ``path`` of each row of a file scan, and its number from 1 in the order of the files.
 
     Rows of one file split get consecutive ids when scanned, so only one row per split needs sorting.
@@ -38,7 +38,7 @@ def number_scanned_rows(scan: DataFrame, name: str, per_file: bool = False) -> D
         )
     )
     splits = tagged.groupBy("path", "split").agg(F.min("scan_id").alias("first_id"), F.count("*").alias("size"))
-    in_order = (Window.partitionBy("path") if per_file else Window).orderBy(natural_order("path"), "path", "split")
+    in_order = Window.orderBy(natural_order("path"), "path", "split")
     shift = F.sum("size").over(in_order) - F.col("size") - F.col("first_id") + 1
     shifted = join_lookup(tagged, splits.select("path", "split", shift.alias("shift")), ["path", "split"])
     return shifted.withColumn(name, F.col("scan_id") + F.col("shift")).drop("split", "scan_id", "shift")

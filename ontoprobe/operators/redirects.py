@@ -1,5 +1,7 @@
 """Replay HTTP requests over a table of recorded single hops."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ TOO_MANY_REDIRECTS = f"Exceeded {MAX_REDIRECTS} redirects."
 NOT_RECORDED = "No recorded response"
 NO_STATUS = "No status"
 
+_REQUEST = ["url", "accept_header"]
+_HOPS_PER_PASS = 3
+
 
 def current_hops(exchanges: DataFrame) -> DataFrame:
     """The newest recording of each ``url`` and ``accept_header``, with the ``next_url`` it redirects to.
@@ -34,25 +39,47 @@ def current_hops(exchanges: DataFrame) -> DataFrame:
     )
 
 
+def hops_on_the_way(hops: DataFrame, probes: DataFrame) -> DataFrame:
+    """Those of the stored ``hops`` that the requests for ``iri`` and ``accept_header`` pass, found by walking."""
+    asked = materialize(probes.select(without_fragment("iri").alias("url"), "accept_header").distinct())
+    newest, links = asked, hops.where("next_url IS NOT NULL")
+    for _ in range(0, MAX_REDIRECTS, _HOPS_PER_PASS):
+        steps = [newest]
+        for _ in range(_HOPS_PER_PASS):
+            steps.append(links.join(steps[-1], _REQUEST).selectExpr("next_url AS url", "accept_header").distinct())
+        further = reduce(DataFrame.union, steps[1:]).distinct()
+        newest = materialize(further.join(asked, _REQUEST, "left_anti"))
+        if newest.isEmpty():
+            break
+        asked = asked.union(newest)
+    return hops.join(asked, _REQUEST, "left_semi")
+
+
 class RecordedWeb:
-    """Recorded traffic with all its redirect chains worked out once, ready to answer any list of probes.
+    """Recorded traffic with its redirect chains worked out once, ready to answer any list of probes.
 
+    With ``only``, a frame of a few probes, just their chains are followed, and no others can be answered.
     With ``trails``, answers also list the ``url`` and ``status_code`` of each redirect as ``trail``.
+
+    Every join here is between stored tables, so adaptive execution splits a page that many requests end at.
     """
 
-    def __init__(self, exchanges: DataFrame, trails: bool = False):
+    def __init__(self, exchanges: DataFrame, trails: bool = False, only: DataFrame | None = None):
         self.exchanges = exchanges
         self._carried = {"trail": "concat"} if trails else {}
-        self._hops = materialize(current_hops(exchanges))
+        hops = materialize(current_hops(exchanges))
+        hops = hops if only is None else materialize(hops_on_the_way(hops, only))
         # Chains run on exchange ids, which are far smaller than URLs. An unrecorded target is null.
-        targets = self._hops.selectExpr("url AS next_url", "accept_header", "exchange_id AS next")
-        links = join_lookup(self._hops.where("next_url IS NOT NULL"), targets, ["next_url", "accept_header"], "left")
+        targets = hops.selectExpr("url AS next_url", "accept_header", "exchange_id AS next")
+        links = hops.where("next_url IS NOT NULL").join(targets, ["next_url", "accept_header"], "left")
         links = links.withColumn("trail", F.expr("array(struct(url, status_code))"))
         links = materialize(links.selectExpr("exchange_id AS node", "next", *self._carried))
-        starts = self._hops.selectExpr("url", "accept_header", "exchange_id AS node")
+        starts = hops.selectExpr("url", "accept_header", "exchange_id AS node")
         followed = starts.join(follow_chains(links, MAX_REDIRECTS, self._carried), "node", "left")
         last = F.expr("if(steps IS NULL, node, ahead) AS exchange_id")
-        self._ends = materialize(followed.select("url", "accept_header", last, "steps", "ended", *self._carried))
+        answers = hops.drop("accept_header", "next_url").withColumnRenamed("url", "final_url")
+        ends = followed.select(*_REQUEST, last, "steps", "ended", *self._carried)
+        self._answers = materialize(ends.join(answers, "exchange_id", "left"))
 
     def resolve(self, probes: DataFrame) -> DataFrame:
         """Add the final response of each ``iri`` and ``accept_header``, or else its ``error_text``.
@@ -60,9 +87,7 @@ class RecordedWeb:
         The response is ``exchange_id, status_code, final_url, content_type, redirects``.
         """
         requests = probes.select(F.struct("*").alias("probe"), without_fragment("iri").alias("url"), "accept_header")
-        ended = join_lookup(requests, self._ends, ["url", "accept_header"], "left").drop("url", "accept_header")
-        answers = self._hops.drop("accept_header", "next_url")
-        answered = join_lookup(ended, answers, "exchange_id", "left", costly_rows=True)
+        answered = requests.join(self._answers, _REQUEST, "left")
         failure = (
             F.when(~F.col("ended") | (F.col("steps") > MAX_REDIRECTS), TOO_MANY_REDIRECTS)
             .when(F.isnull("exchange_id"), NOT_RECORDED)
@@ -71,7 +96,7 @@ class RecordedWeb:
         response = F.struct(
             "exchange_id",
             "status_code",
-            F.col("url").alias("final_url"),
+            "final_url",
             shown_content_type("content_type").alias("content_type"),
             F.zeroifnull("steps").cast("int").alias("redirects"),
             *self._carried,

@@ -26,8 +26,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ontoprobe-"))
-    return spark.sparkContext.getCheckpointDir()
+    # A local session has all its executors on this machine.
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _current_folder(spark: SparkSession) -> TemporaryFolder:

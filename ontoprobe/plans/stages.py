@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ontoprobe.functions import media
 from ontoprobe.operators import iri_list, statements, versions
-from ontoprobe.operators.audit import AUDIT_COLUMNS, ERROR_STATUS, accept_position
+from ontoprobe.operators.audit import AUDIT_COLUMNS, accept_position, failed_requests
 from ontoprobe.operators.audit_records import audit_records
 from ontoprobe.operators.inspection import ingest, is_success
 from ontoprobe.operators.numbering import running_total
@@ -102,7 +102,7 @@ SELECT exchange_id, count(*) AS probes FROM resolved WHERE failure IS NULL AND s
 
 def error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit rows of the requests that got no response."""
-    return audit_iris(spark, data_dir).where(F.col("http_status") == ERROR_STATUS)
+    return failed_requests(listed_iris(spark, data_dir), RecordedWeb(read_table(spark, data_dir, "exchanges")))
 
 
 def unknown_format(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ MEDIA_TYPE_SQL = f"SELECT DISTINCT exchange_id, {shared_sql.media_type('content_
 
 
 def rdf_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The syntax of each exchange whose media type is a registered RDF type."""
+    """The media type of each exchange with its syntax, which is null unless that is a registered RDF type."""
     return media_type(spark, data_dir).withColumn("rdf_format", media.registered_syntax(F.col("media_type")))
 
 
@@ -148,7 +148,8 @@ FORMAT_FROM_SUFFIX_SQL = f"SELECT file_id, {shared_sql.suffix_syntax('file_path'
 
 def parse_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file parses, with its counts and versions or its first error."""
-    return ingest(uploaded_documents(spark, data_dir), read_table(spark, data_dir, "jsonld_contexts")).status
+    uploads = uploaded_documents(spark, data_dir).repartition("doc_id")
+    return ingest(uploads, read_table(spark, data_dir, "jsonld_contexts")).status
 
 
 def distinct_triples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ontoprobe.functions.columns import null_text
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.operators.statements import TRIPLE, normalize_literals
 from ontoprobe.readers import jsonld, lines, rdfxml, turtle
@@ -13,16 +14,24 @@ from ontoprobe.session import overriding
 
 SYNTAXES = (*rdfxml.SYNTAXES, *turtle.SYNTAXES, *jsonld.SYNTAXES, *lines.SYNTAXES)
 
-# Adaptive execution sizes tasks by shuffled bytes, and parsing a byte costs far more than joining one.
+# Spark sizes tasks by bytes, and parsing a byte costs far more than joining one.
 _SMALLER_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.files.maxPartitionBytes": "16m",
 }
 
 
 def stage_by_syntax(documents: DataFrame) -> DataFrame:
     """Store a mixed corpus with one folder per syntax, so that each reader scans only its own bodies."""
-    return materialize(documents, partition_by=["rdf_format"])
+    with overriding(documents.sparkSession, _SMALLER_TASKS):
+        return materialize(documents, partition_by=["rdf_format"])
+
+
+def with_part_columns(documents: DataFrame) -> DataFrame:
+    """Supply ``skipped`` and ``stored_at`` where every row is a whole document with its body."""
+    defaults = {"skipped": F.expr("0L"), "stored_at": null_text()}
+    return documents.withColumns({name: value for name, value in defaults.items() if name not in documents.columns})
 
 
 def read_statements(
@@ -30,8 +39,8 @@ def read_statements(
 ) -> DataFrame:
     """Parse ``doc_id, rdf_format, base_iri, body`` into the columns of the quads table, plus ``error``.
 
-    Rows that repeat a ``doc_id`` are read once. Statements come as written, repeats included. Naming
-    the ``syntaxes`` of a corpus leaves the other readers out of the plan.
+    Each document is one row, or the rows that ``files.read_document_files`` makes of it. Statements come as
+    written, repeats included. Naming the ``syntaxes`` of a corpus leaves the other readers out of the plan.
     """
     readers = (
         (rdfxml.SYNTAXES, rdfxml.read_rdfxml),
@@ -39,7 +48,7 @@ def read_statements(
         (jsonld.SYNTAXES, partial(jsonld.read_jsonld, contexts=contexts)),
         (lines.SYNTAXES, lines.read_lines),
     )
-    filled = documents.withColumn("body", F.coalesce("body", F.lit(b"")))
+    filled = with_part_columns(documents).withColumn("body", F.coalesce("body", F.lit(b"")))
     parts = [
         read(filled.where(F.col("rdf_format").isin(wanted)))
         for handled, read in readers

@@ -1,10 +1,11 @@
 """JSON-LD 1.1 contexts: what the keys and abbreviations of a document stand for."""
 
-import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
+from ontoprobe.readers.helpers.json_text import load_json
 from ontoprobe.readers.helpers.references import has_scheme, resolve
 
 _SETTINGS = {"@base", "@direction", "@import", "@language", "@propagate", "@protected", "@version", "@vocab"}
@@ -27,8 +28,10 @@ def as_list(value: object) -> list:
     return value if isinstance(value, list) else [value]
 
 
-def load_json(text: str) -> object:
-    return json.loads(text, parse_constant=lambda name: require(False, f"{name} is not JSON"))
+class RemoteContexts(NamedTuple):
+    texts: Mapping[str, str]
+    compiled: "dict[str, Context | None]"
+    """What each URL gives as a document's first context, shared by a task. None where the document matters."""
 
 
 @dataclass
@@ -46,14 +49,15 @@ class Term:
 
 @dataclass
 class Context:
-    remote: Mapping[str, str]
-    document_iri: str
+    remote: RemoteContexts
+    document_iri: str | None
     base: str | None
     vocabulary: str | None = None
     language: str | None = None
     terms: dict[str, Term] = field(default_factory=dict)
     # What nested nodes fall back to when this context does not propagate.
     previous: "Context | None" = None
+    _scopes: dict = field(default_factory=dict, init=False)
 
     def expand(self, value: str, vocabulary: bool = True, relative: bool = False, define=None) -> str | None:
         """A term, compact IRI or reference in full. ``define`` first creates the terms it depends on."""
@@ -86,7 +90,10 @@ class Context:
         """This context with the one that a property's or a type's term brings along."""
         if not term or "@context" not in term.options:
             return self
-        return self.extended(term.options["@context"], term.source, unprotect=not by_type, propagate=not by_type)
+        if (id(term), by_type) not in self._scopes:
+            scope = self.extended(term.options["@context"], term.source, unprotect=not by_type, propagate=not by_type)
+            self._scopes[id(term), by_type] = scope, term
+        return self._scopes[id(term), by_type][0]
 
     def extended(self, local, source, chain=(), unprotect=False, propagate=True, checking=False) -> "Context":
         """This context with the value of a ``@context`` entry, found at ``source``, laid over it."""
@@ -101,22 +108,42 @@ class Context:
             elif isinstance(part, str):
                 url = resolve(source, part)
                 require(checking or url not in chain, f"context {url} includes itself")
-                if url not in chain:
+                if not chain and (compiled := result._compiled(url)):
+                    result = compiled
+                elif url not in chain:
                     result = result.extended(self._load(url), url, (*chain, url), unprotect, checking=checking)
             else:
                 require(isinstance(part, dict), "invalid local context")
+                imports = ()
                 if "@import" in part:
                     require(isinstance(part["@import"], str), "invalid @import")
-                    imported = self._load(resolve(source, part["@import"]))
+                    imports = (("@import", resolve(source, part["@import"])),)
+                    if imports[0] in chain:
+                        continue
+                    imported = self._load(imports[0][1])
                     require(isinstance(imported, dict) and "@import" not in imported, "invalid imported context")
                     part = imported | part
                 result._apply_settings(part, is_remote=bool(chain))
-                result._define_terms(part, source, chain, unprotect)
+                result._define_terms(part, source, chain + imports, unprotect)
         return result
 
+    def _compiled(self, url: str) -> "Context | None":
+        """A remote context laid over this one, if this one is still blank and the result is the same for any base."""
+        if self.terms or self.vocabulary or self.language or self.previous or self.base != self.document_iri:
+            return None
+        if url not in self.remote.compiled:
+            try:
+                self.remote.compiled[url] = Context(self.remote, None, None).extended(self._load(url), url, (url,))
+            except ValueError:
+                self.remote.compiled[url] = None
+        shared = self.remote.compiled[url]
+        if shared is None or shared.previous:
+            return None
+        return replace(self, vocabulary=shared.vocabulary, language=shared.language, terms=dict(shared.terms))
+
     def _load(self, url: str) -> object:
-        require(url in self.remote, f"context {url} is not available")
-        document = load_json(self.remote[url].removeprefix("\uFEFF"))
+        require(url in self.remote.texts, f"context {url} is not available")
+        document = load_json(self.remote.texts[url])
         require(isinstance(document, dict) and "@context" in document, f"{url} is not a context")
         return document["@context"]
 

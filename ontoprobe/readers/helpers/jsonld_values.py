@@ -3,11 +3,20 @@
 import json
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
-from ontoprobe.readers.helpers.jsonld_context import DIRECTIONS, KEYWORDS, Context, Term, as_list, load_json, require
+from ontoprobe.readers.helpers.json_text import any_depth, canonical_json, load_json
+from ontoprobe.readers.helpers.jsonld_context import (
+    DIRECTIONS,
+    KEYWORDS,
+    Context,
+    RemoteContexts,
+    Term,
+    as_list,
+    require,
+)
 from ontoprobe.readers.helpers.references import has_scheme
 from ontoprobe.vocabulary import RDF, XSD
 
@@ -17,26 +26,23 @@ COLUMNS = (
 )
 
 _NO_TERM = Term()
-_ESCAPED_SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
 
 
-def value_rows(base_iri: str, text: str | None, remote: Mapping[str, str]) -> list[tuple]:
-    """The rows of a valid document, or else a single error row. A null text was not UTF-8."""
+def value_rows(base_iri: str, body: bytes, remote: RemoteContexts) -> list[tuple]:
+    """The rows of a valid document, or else a single error row."""
     walk = _Walk()
     try:
-        require(text is not None, "the text is not UTF-8")
-        document = load_json(text)
+        document = load_json(body)
         require(isinstance(document, (dict, list)), "the document is neither an object nor an array")
-        if _ESCAPED_SURROGATE.search(text):
-            json.dumps(document, ensure_ascii=False).encode()
         # Steps yield their sub-steps instead of calling them, so deep nesting needs no deep stack.
         steps = [walk.element(Context(remote, base_iri, base_iri), None, document, None, None, is_root=True)]
-        while steps:
-            if step := next(steps[-1], None):
-                steps.append(step)
-            else:
-                steps.pop()
-    except (ValueError, OverflowError, RecursionError) as error:
+        with any_depth():
+            while steps:
+                if step := next(steps[-1], None):
+                    steps.append(step)
+                else:
+                    steps.pop()
+    except (ValueError, OverflowError) as error:
         return [(0, *[None] * 7, ascii(str(error))[1:-1])]
     return walk.rows
 
@@ -59,23 +65,25 @@ def _literal(value: object, datatype: str | None = None, language: str | None =
 
 
 def _json_literal(value: object) -> tuple:
-    def number(text: str) -> float | int:
-        return int(float(text)) if float(text) % 1 == 0 and abs(float(text)) < 1e21 else float(text)
+    return canonical_json(value), True, RDF + "JSON", None
 
-    value = json.loads(json.dumps(value), parse_float=number)
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False), True, RDF + "JSON", None
+
+def _include(term: tuple) -> None:
+    require(not term[1], "invalid @included value")
 
 
 def _entries(context: Context, element: dict) -> Iterator[tuple[Context, str, str, object]]:
     """The keys of an object that mean something, expanded, with those under ``@nest`` pulled up."""
-    for key, value in element.items():
-        name = context.expand(key)
-        if name == "@nest":
-            for nested in as_list(value):
-                require(isinstance(nested, dict) and "@value" not in map(context.expand, nested), "invalid @nest value")
-                yield from _entries(context.scoped(context.terms.get(key)), nested)
-        elif name and name != "@context" and (":" in name or name in KEYWORDS):
-            yield context, key, name, value
+    pending = [(context, element)]
+    for context, element in pending:
+        for key, value in element.items():
+            name = context.expand(key)
+            if name == "@nest":
+                for nested in as_list(value):
+                    require(isinstance(nested, dict) and "@value" not in map(context.expand, nested), "invalid @nest")
+                    pending.append((context.scoped(context.terms.get(key)), nested))
+            elif name and name != "@context" and (":" in name or name in KEYWORDS):
+                yield context, key, name, value
 
 
 def _value_object(keywords: dict, types: list) -> tuple | None:
@@ -100,6 +108,10 @@ class _Walk:
     def __init__(self):
         self.rows: list[tuple] = []
         self.blank_nodes = (f"_:#{number}" for number in count())
+        self.indexes: dict[tuple, str] = {}
+
+    def index(self, graph: str | None, subject: str, index: str) -> None:
+        require(self.indexes.setdefault((graph, subject), index) == index, "conflicting indexes")
 
     def state(self, graph: str | None, subject: str, predicate: str, term: tuple, reverse: bool = False) -> None:
         if reverse:
@@ -159,6 +171,7 @@ class _Walk:
             if "@set" in names:
                 yield self.element(context, key, keywords["@set"], graph, link)
             elif link:
+                require(link is not _include, "invalid @included value")
                 yield self.list_cells(context, key, as_list(keywords["@list"]), graph, link)
         elif is_root and names == {"@graph"}:
             yield self.element(context, None, keywords["@graph"], None, None)
@@ -167,6 +180,8 @@ class _Walk:
                 subject = context.expand(keywords["@id"], vocabulary=False, relative=True) or ""
             else:
                 subject = map_id or next(self.blank_nodes)
+            if "@index" in names:
+                self.index(graph, subject, keywords["@index"])
             if link:
                 link(_node(subject))
             for name in types:
@@ -187,9 +202,12 @@ class _Walk:
             elif name == "@graph":
                 yield self.element(context, None, value, subject, None)
             elif name == "@included":
-                yield self.element(context, None, value, graph, lambda term: require(not term[1], "invalid @included"))
+                yield self.element(context, None, value, graph, _include)
             elif name == "@reverse":
                 require(isinstance(value, dict), "invalid @reverse")
+                context = context.previous or context
+                if "@context" in value:
+                    context = context.extended(value["@context"], context.document_iri)
                 yield self.node_entries(_entries(context, value), subject, graph, reverse=True)
 
     def property_values(self, context, key, term, value, graph, link):
@@ -222,11 +240,17 @@ class _Walk:
         if "@type" in term.container:
             inner = inner.scoped(inner.terms.get(index), by_type=True)
         found = []
+        is_plain_index = is_keyed and "@index" in term.container and "@index" not in term.options
         for item in items:
+            earlier = len(found)
             if "@graph" in term.container and not (isinstance(item, dict) and "@graph" in map(inner.expand, item)):
                 yield self.graphs(inner, key, [item], found.append, map_id)
             else:
                 yield self.element(inner, key, item, graph, found.append, map_id, in_map=True)
+            if is_plain_index and not (isinstance(item, dict) and "@index" in map(inner.expand, item)):
+                for subject, is_literal, *_ in found[earlier:]:
+                    if not is_literal and subject != RDF + "nil":
+                        self.index(graph, subject, index)
         for member in found:
             link(member)
             if is_keyed and "@type" in term.container and not member[1]:

@@ -6,12 +6,15 @@ standard library tokenises. What the elements mean as RDF is decided in ``reader
 
 import codecs
 import re
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from xml.parsers import expat
 from xml.sax.saxutils import escape
 
 from ontoprobe.readers.helpers.references import resolve
+from ontoprobe.storage import CHUNK_BYTES, read_chunks
 from ontoprobe.vocabulary import RDF
 
 COLUMNS = (
@@ -35,17 +38,24 @@ _SIGNATURES = {
 }
 _ATTRIBUTE_ESCAPES = {'"': "&quot;", "\t": "&#x9;", "\n": "&#xA;", "\r": "&#xD;"}
 _SEPARATOR = "\x01"
-_CHARACTERS_PER_FEED = 1 << 20
 
 
-def element_rows(base_iri: str, body: bytes) -> Iterator[tuple]:
-    """The rows of all complete elements, followed by an error row if the XML is not well formed."""
+def element_rows(base_iri: str, body: bytes, stored_at: str | None = None) -> Iterator[tuple]:
+    """The rows of all complete elements, followed by an error row if the XML is not well formed.
+
+    The document is ``body``, or else the file ``stored_at``, which is streamed.
+    """
+
+    def texts() -> Iterator[str]:
+        inline = (body[start : start + CHUNK_BYTES] for start in range(0, len(body), CHUNK_BYTES))
+        return _decode(read_chunks(stored_at) if stored_at else inline)
+
     flattener = _Flattener(base_iri)
     try:
-        text = _decode(body)
-        for start in range(0, len(text) + 1, _CHARACTERS_PER_FEED):
-            end = start + _CHARACTERS_PER_FEED
-            flattener.parser.Parse(text[start:end], end > len(text))
+        # Bytes that do not decode void the whole document, wherever they stand.
+        deque(texts(), maxlen=0)
+        for text in chain(texts(), [""]):
+            flattener.parser.Parse(text, not text)
             yield from flattener.rows
             flattener.rows.clear()
     except (expat.ExpatError, ValueError, LookupError) as error:
@@ -53,12 +63,14 @@ def element_rows(base_iri: str, body: bytes) -> Iterator[tuple]:
         yield None, flattener.open[-1].top_no or flattener.count + 1, *[None] * 9, str(error)
 
 
-def _decode(body: bytes) -> str:
-    for signature, encoding in _SIGNATURES.items():
-        if body.startswith(signature):
-            return body.decode(encoding)
-    declared = _DECLARED_ENCODING.match(body)
-    return body.decode(declared[1].decode() if declared else "utf-8-sig")
+def _decode(chunks: Iterator[bytes]) -> Iterator[str]:
+    first = next(chunks, b"")
+    declared = _DECLARED_ENCODING.match(first)
+    signed = (encoding for signature, encoding in _SIGNATURES.items() if first.startswith(signature))
+    encoding = next(signed, declared[1].decode() if declared else "utf-8-sig")
+    # Unlike the incremental decoders, this refuses codecs that are no text encodings.
+    "".encode(encoding)
+    return codecs.iterdecode(chain([first], chunks), encoding)
 
 
 def _split_name(raw: str) -> tuple[str, str, str]:

@@ -5,20 +5,21 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontoprobe.functions.text import utf8_text
 from ontoprobe.functions.urls import SCHEME, resolve_reference
 from ontoprobe.operators.closure import transitive_closure
+from ontoprobe.operators.flat_map import flat_map
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
-from ontoprobe.readers.helpers.batches import flat_map_documents
+from ontoprobe.readers.helpers.json_text import context_references, load_json
+from ontoprobe.readers.helpers.jsonld_context import RemoteContexts
 from ontoprobe.readers.helpers.jsonld_values import COLUMNS, value_rows
 from ontoprobe.readers.terminals import LANGUAGE
+from ontoprobe.storage import read_chunks
 
 SYNTAXES = ("json-ld",)
 BROADCAST_CONTEXT_BYTES = 32 << 20
 
 _IRI = rf"""\A{SCHEME}[^\x00-\x20<>"{{}}|^`\\]*+\z"""
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"?+'
 
 
 def read_jsonld(documents: DataFrame, contexts: DataFrame | None = None) -> DataFrame:
@@ -27,14 +28,18 @@ def read_jsonld(documents: DataFrame, contexts: DataFrame | None = None) -> Data
     A small context table is broadcast. A larger one is joined, and each document gets only the
     contexts that it can reach.
     """
-    texts = documents.dropDuplicates(["doc_id"]).select("doc_id", "base_iri", utf8_text(F.col("body")).alias("text"))
+    arguments = ["base_iri", "body", "stored_at"]
     if contexts is None or _bytes_in(contexts) <= BROADCAST_CONTEXT_BYTES:
         table = {} if contexts is None else dict(contexts.select("url", "body").collect())
-        remote = documents.sparkSession.sparkContext.broadcast(table)
-        values = flat_map_documents(texts, lambda base, text: value_rows(base, text, remote.value), COLUMNS)
     else:
-        supplied = _with_reachable_contexts(texts, contexts)
-        values = flat_map_documents(supplied, lambda base, text, own: value_rows(base, text, dict(own or ())), COLUMNS)
+        table, documents, arguments = {}, _with_reachable_contexts(documents, contexts), [*arguments, "own"]
+    shared, compiled = documents.sparkSession.sparkContext.broadcast(table), {}
+
+    def rows_of(base_iri: str, body: bytes, stored_at: str | None, own: list | None = None) -> list[tuple]:
+        body = b"".join(read_chunks(stored_at)) if stored_at else body
+        return value_rows(base_iri, body, RemoteContexts(dict(own) if own else shared.value, compiled))
+
+    values = flat_map(documents, ["doc_id"], rows_of, arguments, COLUMNS)
     return values.where(F.isnotnull("error") | _is_well_formed())
 
 
@@ -57,21 +62,26 @@ def _bytes_in(contexts: DataFrame) -> int:
     return contexts.selectExpr("coalesce(sum(octet_length(url) + octet_length(body)), 0)").first()[0]
 
 
-def _mentions(texts: DataFrame, contexts: DataFrame) -> DataFrame:
-    """``source`` and ``target`` for every string in a ``text`` that is the address of a known context."""
-    strings = texts.select("source", "base_iri", F.explode(F.regexp_extract_all("text", F.lit(_JSON_STRING), 0)))
-    references = strings.withColumn("reference", F.get_json_object("col", "$"))
-    urls = references.select("source", resolve_reference(F.col("base_iri"), F.col("reference")).alias("target"))
-    return join_lookup(materialize(urls.distinct()), contexts.selectExpr("url AS target"), "target", "left_semi")
+def named_contexts(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``url`` of each context that a ``body`` names. A body that is not JSON names none."""
+
+    def references(body: bytes | str | None, stored_at: str | None = None) -> list[tuple]:
+        try:
+            value = load_json(b"".join(read_chunks(stored_at)) if stored_at else body or b"")
+        except ValueError:
+            return []
+        return [(reference,) for reference in context_references(value)]
 
+    arguments = [name for name in ("body", "stored_at") if name in documents.columns]
+    found = flat_map(documents, ["doc_id", "base_iri"], references, arguments, "reference STRING")
+    return found.select("doc_id", resolve_reference(F.col("base_iri"), F.col("reference")).alias("url"))
 
-def _with_reachable_contexts(texts: DataFrame, contexts: DataFrame) -> DataFrame:
-    includes = _mentions(contexts.selectExpr("url AS source", "url AS base_iri", "body AS text"), contexts)
-    reachable = transitive_closure(includes).selectExpr("source AS named", "target AS url")
+
+def _with_reachable_contexts(documents: DataFrame, contexts: DataFrame) -> DataFrame:
+    includes = named_contexts(contexts.selectExpr("url AS doc_id", "url AS base_iri", "body"))
+    reachable = transitive_closure(includes.toDF("source", "target")).selectExpr("source AS named", "target AS url")
     reachable = reachable.unionByName(contexts.selectExpr("url AS named", "url"))
-    named = _mentions(texts.withColumnRenamed("doc_id", "source"), contexts).selectExpr(
-        "source AS doc_id", "target AS named"
-    )
+    named = materialize(named_contexts(documents).toDF("doc_id", "named"))
     needed = materialize(join_lookup(named, reachable, "named").select("doc_id", "url").distinct())
-    own = join_lookup(needed, contexts, "url").groupBy("doc_id")
-    return texts.join(own.agg(F.map_from_entries(F.collect_list(F.struct("url", "body")))), "doc_id", "left")
+    own = F.map_from_entries(F.collect_list(F.struct("url", "body"))).alias("own")
+    return documents.join(join_lookup(needed, contexts, "url").groupBy("doc_id").agg(own), "doc_id", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ontoprobe.functions.columns import let
 from ontoprobe.functions.text import utf8_text
 from ontoprobe.functions.urls import SCHEME
+from ontoprobe.readers.pieces import cut_and_spread
 from ontoprobe.readers.terminals import IRI_TEXT, LANGUAGE, NAME_PART, NAME_START, quoted_text, unescape
 
 SYNTAXES = ("nt", "nquads")
@@ -26,15 +27,16 @@ _FIELDS = {"s": "$1$2", "p": "$3", "o": "$4$5$7", "quote": "$6", "o_datatype": "
 
 
 def read_lines(documents: DataFrame) -> DataFrame:
-    """Cut bodies into runs of lines, spread the runs over the cluster and parse each line."""
+    """Cut bodies into runs of lines, spread those of long ones over the cluster and parse each line."""
     runs = F.lit(rf"(?:[^\r\n]*+(?:\r\n?+|\n|\z)){{1,{LINES_PER_PIECE}}}+")
-    pieces = documents.select(
-        "doc_id",
-        "rdf_format",
-        F.posexplode_outer(F.regexp_extract_all(utf8_text(F.col("body")), runs, 0)).alias("piece_no", "piece"),
-    ).dropDuplicates(["doc_id", "piece_no"])
+
+    def cut(some: DataFrame) -> DataFrame:
+        texts = F.regexp_extract_all(utf8_text(F.col("body")), runs, 0)
+        return some.select("doc_id", "rdf_format", "skipped", F.posexplode_outer(texts).alias("piece_no", "piece"))
+
+    pieces = cut_and_spread(documents, cut)
     lines = pieces.select("*", F.posexplode_outer(F.split("piece", r"\r\n?+|\n")).alias("offset", "line_text"))
-    line_no = F.expr(f"coalesce(piece_no * {LINES_PER_PIECE}L + offset + 1, 0)")
+    line_no = F.expr(f"coalesce(skipped + piece_no * {LINES_PER_PIECE}L + offset + 1, 0)")
     parsed = parse_lines(lines.select("doc_id", "rdf_format", line_no.alias("line_no"), "line_text"))
     return parsed.withColumnRenamed("line_no", "stmt_pos").drop("rdf_format", "line_text")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ontoprobe.functions.columns import null_text
 from ontoprobe.functions.urls import is_absolute
-from ontoprobe.readers.helpers.batches import flat_map_documents
+from ontoprobe.operators.flat_map import flat_map
 from ontoprobe.readers.helpers.xml_elements import COLUMNS, element_rows
 from ontoprobe.vocabulary import RDF
 
@@ -29,8 +29,7 @@ _PROPERTY_ATTRIBUTES = _rdf("parseType", "resource", "nodeID", "datatype")
 
 def read_rdfxml(documents: DataFrame) -> DataFrame:
     """The statements of RDF/XML documents. A fault voids the whole top-level node that holds it."""
-    distinct = documents.select("doc_id", "base_iri", "body").dropDuplicates(["doc_id"])
-    elements = flat_map_documents(distinct, element_rows, COLUMNS)
+    elements = flat_map(documents, ["doc_id"], element_rows, ["base_iri", "body", "stored_at"], COLUMNS)
     checked = (
         elements.withColumn("properties", _property_attributes())
         .withColumn("markers", F.array_except(F.map_keys("attributes"), F.map_keys("properties")))

@@ -16,6 +16,7 @@ from ontoprobe.functions.text import utf8_text
 from ontoprobe.functions.urls import resolve_reference
 from ontoprobe.readers.helpers.nesting import FAULT, arrange_all
 from ontoprobe.readers.helpers.scopes import scopes_of_all
+from ontoprobe.readers.pieces import cut_and_spread
 from ontoprobe.readers.terminals import ESCAPE, HEX, IRI_TEXT, LANGUAGE, NAME_PART, NAME_START, quoted_text, unescape
 from ontoprobe.vocabulary import OWL, RDF, XSD
 
@@ -36,15 +37,19 @@ _DIRECTIVE = (
 )
 _DIRECTIVE_PARTS = rf"\A@?[A-Za-z]++{_GAP}({_PREFIX})?+{_GAP}<([^>]*+)>"
 _NAME_BEFORE_COLON = f"(?<![{NAME_PART}.])[{NAME_PART}.]*+:"
-# In a long run such as "a1a1a1...", each keyword would start another search for the colon of a name.
-_KEYWORD = f"(?:a|true|false|has|is|of)(?![A-Za-z]|[{NAME_PART}.]{{100}})"
+_KEYWORD = "(?:a|true|false|has|is|of)(?![A-Za-z])"
 _BLANK_NODE = rf"_:[{NAME_START}_0-9](?:\.*+[{NAME_PART}]++)*+|\[{_GAP}\]"
 _EMPTY_LIST = rf"\({_GAP}\)"
 _NUMBER = r"[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)[eE][+-]?+[0-9]++|[0-9]*+\.[0-9]++|[0-9]++)"
+# In a run such as "true1true1...", each keyword would start another search for the colon of a name. So the run
+# is first taken as one token, up to a plus sign, which no name holds. No statement starts with a keyword or number.
+_NUMBER_WITH_PLUS = r"\+|-?+[0-9]*+\.?+[0-9]*+[eE]\+"
+_RUN = rf"(?<!(?<!\\)\.)(?:{_KEYWORD}(?:{_KEYWORD}|(?!{_NUMBER_WITH_PLUS}){_NUMBER})*+|{_NUMBER})"
+_RUN_START = rf"(?<![A-Za-z_:/#]){_KEYWORD}-?+\.?+[0-9]"
 _ANNOTATION = rf"(?!{_DIRECTIVE})@{LANGUAGE}|\^\^"
 _IRI = f"<{IRI_TEXT}>|{_PREFIX}(?:{_LOCAL})?+"
 # Any token but the full stop. Order matters: "a:" is a name and not a keyword, and "[ ]" is not a bracket.
-_TOKEN = rf"[;,]|{_IRI}|{_STRING}|{_ANNOTATION}|{_KEYWORD}|{_BLANK_NODE}|{_EMPTY_LIST}|{_NUMBER}|[\[\]()=]"
+_TOKEN = rf"[;,]|{_IRI}|{_STRING}|{_ANNOTATION}|{_RUN}|{_BLANK_NODE}|{_EMPTY_LIST}|[\[\]()=]"
 # Nothing counts after the first fault, so junk takes the rest of the text and no unclosed string is retried.
 _JUNK = rf"(?!{_DIRECTIVE})[^.](?s:.*+)"
 _PREAMBLE = rf"(?:{_GAP}(?:{_DIRECTIVE}))*+"
@@ -60,13 +65,16 @@ _KEYWORD_IRIS = {"a": RDF + "type", "=": OWL + "sameAs"}
 def read_turtle(documents: DataFrame) -> DataFrame:
     """The statements of Turtle and N3 documents. Formulas, variables, paths and rules are errors."""
     scopes = F.arrow_udf(scopes_of_all, "array<struct<base: string, prefixes: map<string, string>>>")
-    pieces = (
-        documents.withColumn("piece", F.regexp_extract_all(utf8_text(F.col("body")), F.lit(_PIECE), 0))
-        .withColumn("scope", scopes("base_iri", _outline()))
-        .select("doc_id", "rdf_format", F.posexplode_outer(F.arrays_zip("piece", "scope")))
-        .selectExpr("doc_id", "rdf_format", "coalesce(pos, 0) AS piece_no", "col.*")
-        .dropDuplicates(["doc_id", "piece_no"])
-    )
+
+    def cut(some: DataFrame) -> DataFrame:
+        return (
+            some.withColumn("piece", F.regexp_extract_all(utf8_text(F.col("body")), F.lit(_PIECE), 0))
+            .withColumn("scope", scopes("base_iri", _outline()))
+            .select("doc_id", "rdf_format", "skipped", F.posexplode_outer(F.arrays_zip("piece", "scope")))
+            .selectExpr("doc_id", "rdf_format", "coalesce(skipped + pos, -1) AS piece_no", "col.*")
+        )
+
+    pieces = cut_and_spread(documents, cut)
     tokens, token_texts, symbols, statements = _piece_steps()
     arranged = F.arrow_udf(arrange_all, "array<struct<s: int, p: int, o: int>>")
     return (
@@ -80,9 +88,15 @@ def read_turtle(documents: DataFrame) -> DataFrame:
 
 @cache
 def _piece_steps() -> tuple[Column, ...]:
+    def undo_run(token: Column) -> Column:
+        is_run = token.rlike(rf"\A{_RUN_START}") & ~token.contains(":")
+        return F.when(is_run, F.regexp_extract_all(token, F.lit(f"{_KEYWORD}|{_NUMBER}"), 0)).otherwise(F.array(token))
+
+    tokens = F.regexp_extract_all("piece", F.lit(_TOKENS), 1)
+    tokens = F.when(F.col("piece").rlike(_RUN_START), F.flatten(F.transform(tokens, undo_run))).otherwise(tokens)
     undecodable = F.array(F.lit(""))
     return (
-        F.coalesce(F.regexp_extract_all("piece", F.lit(_TOKENS), 1), undecodable),
+        F.coalesce(tokens, undecodable),
         F.transform("tokens", _token_text),
         F.zip_with("tokens", "texts", _token_symbol),
         F.transform("triples", _statement),

@@ -1,35 +1,44 @@
 """The audit as a CSV file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontoprobe.operators.audit import AUDIT_COLUMNS, in_list_order
 from ontoprobe.operators.numbering import number_scanned_rows
 from ontoprobe.operators.scratch import materialize
-from ontoprobe.sinks.output import replacing
+from ontoprobe.sinks.output import in_file_order, replacing, write_file, write_files
 
 # RFC 4180. By default Spark would escape quotes with a backslash and trim the cells.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# A part with quoted line breaks cannot be split when it is read, so parts are kept small.
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITING = {"emptyValue": "", **_DIALECT}
+_HEADER = ",".join(AUDIT_COLUMNS) + "\n"
+# A part with quoted line breaks cannot be split by Spark's CSV source, so parts are kept small.
 _RECORDS_PER_PART = 200_000
 
 
 def write_audit_csv(audit: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``AUDIT_COLUMNS`` in list order, as a folder of parts that each start with the header."""
+    """Write ``AUDIT_COLUMNS`` in list order: as a folder of parts that each start with the header, or as one file."""
     # A global sort runs its input twice, first to sample the ranges.
-    cells = in_list_order(materialize(audit)).withColumns(
-        {
-            "parsed_successfully": F.when(F.col("parsed_successfully"), "True").otherwise("False"),
-            "message": F.concat_ws(" ", "message", "detail"),
-        }
-    )
-    records = cells.select(*AUDIT_COLUMNS)
-    writer = replacing(records.coalesce(1) if single_file else records, path).format("csv")
-    writer.options(emptyValue="", maxRecordsPerFile=0 if single_file else _RECORDS_PER_PART, **_DIALECT).save()
+    records = _cells(in_list_order(materialize(audit)).withColumn("message", F.concat_ws(" ", "message", "detail")))
+    if single_file:
+        write_file(records, path, _HEADER, format="csv", **_WRITING)
+    else:
+        replacing(records, path).save(format="csv", header=True, maxRecordsPerFile=_RECORDS_PER_PART, **_WRITING)
+
+
+def write_named_audit_csvs(audit: DataFrame, folder: str, *order: Column | str) -> DataFrame:
+    """Write one file for each ``file_path`` of a stored audit, and return ``file_path``, ``uri`` and ``size``."""
+    records = _cells(in_file_order(audit, "file_path", *order), "file_path")
+    return write_files(records, folder, _HEADER, format="csv", **_WRITING)
+
+
+def _cells(audit: DataFrame, *others: str) -> DataFrame:
+    spelled = F.when(F.col("parsed_successfully"), "True").otherwise("False")
+    return audit.withColumn("parsed_successfully", spelled).select(*AUDIT_COLUMNS, *others)
 
 
 def read_audit_csv(spark: SparkSession, path: str) -> DataFrame:
     """The records of an audit file as text, with ``record_no`` from 1. Empty cells are null."""
     schema = ", ".join(f"{name} STRING" for name in AUDIT_COLUMNS)
-    scan = spark.read.schema(schema).options(multiLine=True, lineSep="\n", **_DIALECT).csv(path)
+    scan = spark.read.schema(schema).options(header=True, multiLine=True, lineSep="\n", **_DIALECT).csv(path)
     return number_scanned_rows(scan, "record_no").select("record_no", *AUDIT_COLUMNS)

@@ -1,11 +1,18 @@
 """Writers for job output that a rerun replaces."""
 
 import re
+from itertools import chain
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from ontoprobe import filesystem
+from ontoprobe.functions.text import natural_order
+from ontoprobe.operators.flat_map import flat_map
+from ontoprobe.operators.scratch import materialize, scratch_path
 from ontoprobe.session import shuffle_partitions
+from ontoprobe.sources.folders import list_folder
+from ontoprobe.storage import read_chunks, write_chunks
 
 _WRITTEN_BY_SPARK = re.compile(r"\.?part-\d.*|\.?_(?:SUCCESS|temporary|started|committed).*|\.spark-staging-.*|\w+=.*")
 
@@ -27,19 +34,53 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_lines(lines: DataFrame, path: str, folder_by: str | None = None, single_file: bool = False) -> None:
+def write_lines(lines: DataFrame, path: str, folder_by: str | None = None) -> None:
     """Write ``line_text`` in ``line_no`` order as UTF-8 parts whose names sort in that order.
 
-    ``folder_by`` names a column whose values each get a text of their own. ``single_file`` is for
-    short texts, since one task then writes everything.
+    ``folder_by`` names a column whose values each get a text of their own.
     """
     folders = [folder_by] if folder_by else []
-    if single_file:
-        lines = lines.repartition(1)
-    elif folder_by:
-        # The cost lies in opening many files, so the tasks must not be merged for holding few bytes.
-        lines = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), folder_by, "line_no")
-    else:
-        lines = lines.repartitionByRange("line_no")
-    ordered = lines.sortWithinPartitions(*folders, "line_no").select(*folders, "line_text")
-    replacing(ordered, path).partitionBy(*folders).format("text").save()
+    ordered = in_file_order(lines, folder_by, "line_no") if folder_by else lines.orderBy("line_no")
+    replacing(ordered.select(*folders, "line_text"), path).partitionBy(*folders).format("text").save()
+
+
+def in_file_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows for many files. The cost lies in opening those, so tasks are not merged for holding few bytes."""
+    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
+
+
+def write_file(ordered: DataFrame, path: str, head: str = "", **options) -> None:
+    """Write rows that are in order as the one file ``path``, after ``head`` and in place of an earlier file.
+
+    All tasks write their parts, by the ``format`` and other ``options``, and one then joins up the bytes.
+    """
+    spark, parts = ordered.sparkSession, scratch_path(ordered.sparkSession, "parts")
+    ordered.write.save(parts, **options)
+    folder, _, name = filesystem.qualified(spark, path).rpartition("/")
+    _join_parts(list_folder(spark, parts).withColumn("file_path", F.lit(name)), folder, head)
+
+
+def write_files(ordered: DataFrame, folder: str, head: str = "", **options) -> DataFrame:
+    """The same for rows ``in_file_order`` of their ``file_path``. Returns ``file_path``, ``uri`` and ``size``."""
+    spark, parts = ordered.sparkSession, scratch_path(ordered.sparkSession, "parts")
+    # A short key leaves room in the name of a folder for the longest name of a file.
+    ordered.withColumnRenamed("file_path", "f").write.save(parts, partitionBy="f", **options)
+    name = F.url_decode(F.replace(F.regexp_extract("file_path", r"\Af=([^/]*+)", 1), F.lit("+"), F.lit("%2B")))
+    listed = list_folder(spark, parts).withColumn("file_path", name)
+    return _join_parts(listed, filesystem.qualified(spark, folder), head)
+
+
+def write_named_texts(lines: DataFrame, folder: str) -> DataFrame:
+    """``write_files`` for ``file_path``, ``line_no`` and ``line_text``."""
+    return write_files(in_file_order(lines, "file_path", "line_no").drop("line_no"), folder, format="text")
+
+
+def _join_parts(parts: DataFrame, folder: str, head: str) -> DataFrame:
+    def join(file_path: str, uris: list[str]) -> list[tuple]:
+        uri = f"{folder}/{file_path}"
+        return [(uri, write_chunks(uri, chain([head.encode()], *map(read_chunks, uris))))]
+
+    uris = F.sort_array(F.collect_list(F.struct(natural_order("uri"), "uri")))["uri"]
+    files = parts.repartition(shuffle_partitions(parts.sparkSession), "file_path").groupBy("file_path")
+    files = files.agg(uris.alias("uris"))
+    return materialize(flat_map(files, ["file_path"], join, files.columns, "uri STRING, size BIGINT"))

@@ -9,22 +9,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ontoprobe.functions.text import natural_order, without_byte_order_mark
+from ontoprobe.functions.text import without_byte_order_mark
+from ontoprobe.operators.flat_map import flat_map
 from ontoprobe.operators.joins import join_lookup
-from ontoprobe.operators.numbering import number_scanned_rows, running_total
 from ontoprobe.operators.scratch import materialize
-from ontoprobe.sources.folders import read_folder, relative_path
+from ontoprobe.sources.folders import list_folder, plan_splits
+from ontoprobe.storage import read_whole_records
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 # From the first misplaced quote on, the text is matched outside the group and gives one empty record.
 _NEXT_RECORD = rf"\G[\r\n]*+(?!\z)(?:({_RECORD})(?:[\r\n]|\z)|(?s:.++))"
 
-# Larger files are read in splits, which takes two more shuffles.
-WHOLE_FILE_BYTES = 128 << 20
-
 # Column types in order of preference, with the cells that fit each. Anything else is text.
-_TYPE_PATTERNS = {"boolean": "(?i)true|false", "integer": "[+-]?[0-9]++", "decimal": r"[+-]?[0-9]++(?:\.[0-9]++)?"}
+TYPE_PATTERNS = {"boolean": "(?i)true|false", "integer": "[+-]?[0-9]++", "decimal": r"[+-]?[0-9]++(?:\.[0-9]++)?"}
 
 
 class CsvTables(NamedTuple):
@@ -48,75 +46,51 @@ class CsvTables(NamedTuple):
 
 def read_csv_files(spark: SparkSession, path: str) -> CsvTables:
     """Parse a file of any size, or all files below a folder. ``csv_id`` is the path below ``path``."""
-    files, large = read_folder(spark, path, WHOLE_FILE_BYTES)
-    records = _split_texts(files.selectExpr("file_path AS csv_id", "try_validate_utf8(string(body)) AS csv_text"))
-    return _tabulate(records if large.isEmpty() else records.unionByName(_split_large_files(spark, path)))
+    return read_listed_csv_files(list_folder(spark, path))
+
+
+def read_listed_csv_files(files: DataFrame) -> CsvTables:
+    """The same for a stored table of ``uri``, ``size`` and ``file_path``."""
+    return _tabulate(scan_rows(files))
 
 
 def parse_csv(texts: DataFrame) -> CsvTables:
-    """Parse a table of ``csv_id`` and ``csv_text``."""
-    return _tabulate(_split_texts(texts))
+    """Parse a table of ``csv_id`` and ``csv_text``. The records of a long text are spread over the cluster."""
+    return _tabulate(_with_cells(_split_texts(texts.withColumn("start", F.lit(0))).repartition("csv_id", "pos")))
+
+
+def scan_rows(files: DataFrame, in_order: bool = False) -> DataFrame:
+    """The ``cells`` of the header and the records of listed files, read in splits where they lie and not stored."""
+
+    def read(uri: str, start: int, end: int, quotes_before: int, quotes: int) -> list[tuple]:
+        return [(read_whole_records(uri, start, end, quotes_before, quotes),)]
+
+    splits = plan_splits(files, quoted=True, in_order=in_order).withColumnRenamed("file_path", "csv_id")
+    runs = flat_map(splits, ["csv_id", "start"], read, ["uri", "start", "end", "marks_before", "marks"], "run BINARY")
+    return _with_cells(_split_texts(runs.withColumn("csv_text", F.expr("try_validate_utf8(string(run))"))))
+
+
+def is_header() -> Column:
+    """Null for the row that stands for a split without records."""
+    return F.expr("start + pos = 0")
 
 
 def _split_texts(texts: DataFrame) -> DataFrame:
-    """Cut whole texts into records, numbered from 0, and spread those over the cluster. Null text is not UTF-8."""
-    split = F.regexp_extract_all(without_byte_order_mark(F.col("csv_text")), F.lit(_NEXT_RECORD), 1)
+    """Cut the text that begins at byte ``start`` of a file into records, by ``pos``. Null text is not UTF-8."""
+    text = F.when(F.col("start") == 0, without_byte_order_mark(F.col("csv_text"))).otherwise(F.col("csv_text"))
+    split = F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
     # The text is dropped before the explode, which would otherwise copy it into every record.
-    return (
-        texts.select("csv_id", F.isnull("csv_text").alias("undecodable"), split.alias("records"))
-        .select("csv_id", "undecodable", F.posexplode_outer("records"))
-        .selectExpr("csv_id", "bigint(pos) AS record_no", "col AS record", "undecodable", "col = '' AS misquoted")
-        .repartition("csv_id", "record_no")
-    )
+    cut = texts.select("csv_id", "start", F.isnull("csv_text").alias("undecodable"), split.alias("records"))
+    return cut.select("csv_id", "start", "undecodable", F.posexplode_outer("records").alias("pos", "record"))
 
 
-def _split_large_files(spark: SparkSession, path: str) -> DataFrame:
-    """The same for files that are read in splits. A line continues a record if an odd number of quotes precede it."""
-    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    large = scan.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).withColumn(
-        "value", F.try_validate_utf8("value")
-    )
-    at_carriage_returns = F.split(F.concat("value", F.lit("\n")), r"(?<=\r)(?!\n)")
-    lines = (
-        number_scanned_rows(large, "line_no", per_file=True)
-        .select(
-            relative_path(spark, path, F.col("path")).alias("csv_id"),
-            "line_no",
-            F.posexplode_outer(at_carriage_returns),
-        )
-        .selectExpr("csv_id", "shiftright(line_no, 18) AS block", "struct(line_no, pos) AS place", "col AS line")
-        .withColumn("quotes", F.regexp_count("line", F.lit('"')))
-    )
-    # With the quotes of its open ends supplied, each line of a valid file is a valid record by itself.
-    mended = F.expr("""concat(if(continues, '"', ''), line, if(running_total % 2 = 1, '"', ''))""")
-    lines = materialize(
-        running_total(lines, ["csv_id"], "block", "place", "quotes")
-        .withColumn("continues", F.expr("(running_total - quotes) % 2 = 1"))
-        .withColumn("misquoted", ~mended.rlike(rf"\A{_RECORD}[\r\n]*+\z"))
-        .withColumn("starts", (~F.col("continues") & F.col("line").rlike(r"[^\r\n]")).cast("int"))
-        .drop("running_total")
-    )
-    faulty = (
-        lines.groupBy("csv_id")
-        .agg(
-            F.expr("bool_or(line IS NULL) AS undecodable"),
-            F.expr("bool_or(misquoted) OR sum(quotes) % 2 = 1 AS misquoted"),
-        )
-        .where("undecodable OR misquoted")
-    )
-    sound = join_lookup(lines.where("continues OR starts = 1"), faulty, "csv_id", "left_anti")
-    records = (
-        running_total(sound, ["csv_id"], "block", "place", "starts")
-        .groupBy("csv_id", (F.col("running_total") - 1).alias("record_no"))
-        .agg(F.expr("array_join(sort_array(collect_list(struct(place, line))).line, '') AS record"))
-    )
-    without_records = faulty.unionByName(lines.select("csv_id").distinct(), allowMissingColumns=True)
-    return records.unionByName(without_records, allowMissingColumns=True)
+def _with_cells(records: DataFrame) -> DataFrame:
+    return records.withColumns({"cells": _cells(F.col("record")), "misquoted": F.col("record") == ""}).drop("record")
 
 
-def _tabulate(records: DataFrame) -> CsvTables:
-    rows = materialize(records.withColumn("cells", _cells(F.col("record"))).drop("record"))
-    header = F.max(F.when(F.col("record_no") == 0, F.col("cells")))
+def describe_files(rows: DataFrame) -> DataFrame:
+    """``CsvTables.files`` for the output of ``scan_rows``."""
+    header = F.max(F.when(is_header(), F.col("cells")))
     problem = (
         F.when(F.bool_or("undecodable"), "the text is not UTF-8")
         .when(F.bool_or("misquoted"), "a quote is misplaced or not closed")
@@ -124,28 +98,19 @@ def _tabulate(records: DataFrame) -> CsvTables:
         .when(F.max(F.size("cells")) > F.size(header), "a record is longer than the header")
     )
     files = rows.groupBy("csv_id").agg(
-        header.alias("header"), F.max("record_no").alias("record_count"), problem.alias("problem")
+        header.alias("header"), F.count_if(~is_header()).alias("record_count"), problem.alias("problem")
     )
-    named = files.withColumn("header", F.expr("transform(header, name -> coalesce(name, ''))"))
-    return CsvTables(materialize(named), rows.where("record_no > 0").select("csv_id", "record_no", "cells"))
+    return materialize(files.withColumn("header", F.expr("transform(header, name -> coalesce(name, ''))")))
 
 
-def concatenate_parts(parts: CsvTables) -> CsvTables:
-    """Treat files that repeat one header as a single table, in the order of their ids (their paths)."""
-    faulty = parts.unreadable.first()
-    if faulty:
-        raise ValueError(f"Cannot read {faulty.csv_id}: {faulty.problem}.")
-    tables = parts.files.groupBy("header").agg(
-        F.sum("record_count").alias("record_count"), F.max("problem").alias("problem")
-    )
-    if tables.count() != 1:
-        raise ValueError("Expected one or more CSV files with the same header.")
-    before = F.sum("record_count").over(Window.orderBy(natural_order("csv_id"), "csv_id")) - F.col("record_count")
-    records = join_lookup(parts.records, parts.files.select("csv_id", before.alias("before")), "csv_id")
-    return CsvTables(
-        tables.withColumn("csv_id", F.lit(0)),
-        records.selectExpr("0 AS csv_id", "record_no + before AS record_no", "cells"),
-    )
+def _tabulate(rows: DataFrame) -> CsvTables:
+    rows = materialize(rows)
+    records = rows.where(~is_header()).withColumn("before", F.expr("0L"))
+    if not records.where("start > 0").isEmpty():
+        so_far = F.sum("size").over(Window.partitionBy("csv_id").orderBy("start"))
+        splits = rows.groupBy("csv_id", "start").agg(F.count("pos").alias("size"))
+        records = records.drop("before").join(splits.withColumn("before", so_far - F.col("size")), ["csv_id", "start"])
+    return CsvTables(describe_files(rows), records.selectExpr("csv_id", "before + pos AS record_no", "cells"))
 
 
 def describe_columns(tables: CsvTables, **measures: Column) -> DataFrame:
@@ -154,9 +119,9 @@ def describe_columns(tables: CsvTables, **measures: Column) -> DataFrame:
     ``measures`` are further aggregates over the non-missing ``cell`` values of a column.
     """
     cell = F.col("cell")
-    fitting = (F.when(F.bool_and(cell.rlike(rf"\A(?:{form})\z")), name) for name, form in _TYPE_PATTERNS.items())
+    fitting = (F.when(F.bool_and(cell.rlike(rf"\A(?:{form})\z")), name) for name, form in TYPE_PATTERNS.items())
     filled = (
-        tables.records.select("csv_id", F.posexplode("cells").alias("pos", "cell"))
+        tables.records.select("*", F.posexplode("cells").alias("pos", "cell"))
         .where(cell.isNotNull())
         .groupBy("csv_id", "pos")
         .agg(

@@ -1,45 +1,88 @@
-"""A folder tree as a table of files. As everywhere in Spark, names that start with ``.`` or ``_`` are hidden."""
+"""A folder tree as a table of files, and files of any size as splits. Executors do the listing and reading."""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ontoprobe import filesystem
+from ontoprobe.functions.text import natural_order
+from ontoprobe.operators.flat_map import flat_map
+from ontoprobe.operators.scratch import materialize
+from ontoprobe.storage import count_marks, list_entries, read_whole_lines
 
+# Decides only how the work is spread.
+SPLIT_BYTES = 16 << 20
 
-def relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
-    """The path of a scanned file below ``folder``, without the escapes of its URI."""
-    escaped = F.regexp_replace(uri, r"\A[^/]*+(?://[^/]*+)?+", "")
-    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(filesystem.absolute_path(spark, folder).rstrip("/")) + 2))
+_BYTES_PER_TASK, _FILES_PER_TASK = 32 << 20, 2000
+# What Hadoop writes beside the data of a job: checksums, the success marker and unfinished attempts.
+_BOOKKEEPING = r"(?:\A|/)(?:\.[^/]*\.crc\z|_SUCCESS\z|_temporary/)"
+_ENTRY = "uri STRING, size BIGINT"
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``uri`` and relative ``file_path`` of every file below a folder."""
-    return _listing(_scan(spark, folder), folder)
+    """``uri``, ``size`` and relative ``file_path`` of every file below a folder, or of a single file."""
+
+    def descend(uri: str, size: int | None) -> Iterator[tuple]:
+        return list_entries(uri, recursive=True) if size is None else iter([(uri, size)])
 
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    root = filesystem.qualified(spark, folder)
+    start = spark.range(1, numPartitions=1).select(F.lit(root).alias("uri"), F.lit(False).alias("recursive"))
+    top = flat_map(start, [], list_entries, start.columns, _ENTRY)
+    entries = flat_map(top.repartition(spark.sparkContext.defaultParallelism, "uri"), [], descend, top.columns, _ENTRY)
+    files = entries.where("size IS NOT NULL").withColumn("file_path", F.substr("uri", F.lit(len(root) + 2)))
+    return materialize(files.where(~F.col("file_path").rlike(_BOOKKEEPING)))
 
-def read_folder(spark: SparkSession, folder: str, max_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The files below a folder, as ``uri`` and relative ``file_path``.
 
-    First those of at most ``max_bytes`` with their ``body``, empty ones included; then the larger ones.
+def plan_splits(files: DataFrame, quoted: bool = False, in_order: bool = False) -> DataFrame:
+    """Add to a stored table of ``uri`` and ``size`` the ``start`` and ``end`` of each split, spread over tasks.
+
+    ``marks`` and ``marks_before`` count the line ends, or if ``quoted`` the quotes, in and before a split that
+    has neighbours. With ``in_order``, tasks and their rows follow the order of the names.
     """
-    scan, uri = _scan(spark, folder), F.col("_metadata.file_path")
-    file_path = relative_path(spark, folder, uri).alias("file_path")
-    fits = F.col("_metadata.file_size") <= max_bytes
-    large = scan.where(~fits).select(uri.alias("uri"), file_path)
-    # The shuffle also packs small files into partitions of a useful size.
-    contents = scan.where(fits).select(file_path, "content").hint("merge")
-    files = _listing(scan, folder).join(contents, "file_path", "left").join(large, "file_path", "left_anti")
-    return files.select("uri", "file_path", F.coalesce("content", F.lit(b"")).alias("body")), large
+    count, total, largest = files.selectExpr("count(*)", "coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, count), total // _BYTES_PER_TASK + count // _FILES_PER_TASK, 1)
+    starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {SPLIT_BYTES}))")
+    splits = files.withColumn("start", starts).withColumn("end", F.col("start") + SPLIT_BYTES)
+    if largest > SPLIT_BYTES:
+
+        def marks(uri: str, size: int, start: int, end: int) -> list[tuple]:
+            return [(count_marks(uri, start, end, quoted) if end < size else 0,)]
+
+        spread = splits.repartition(tasks, "uri", "start")
+        counted = flat_map(spread, splits.columns, marks, ["uri", "size", "start", "end"], "marks BIGINT")
+        so_far = F.sum("marks").over(Window.partitionBy("uri").orderBy("start"))
+        splits = materialize(counted.withColumn("marks_before", so_far - F.col("marks")))
+    else:
+        splits = splits.selectExpr("*", "0L AS marks", "0L AS marks_before")
+    if in_order:
+        order = natural_order("uri"), "uri", "start"
+        return splits.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return splits.repartition(tasks, "uri", "start")
+
+
+def read_line_runs(files: DataFrame) -> DataFrame:
+    """Add ``body``, a run of whole lines, and the number of lines ``skipped`` before it. Every file has a first run."""
 
+    def run(uri: str, start: int, end: int, marks_before: int) -> list[tuple]:
+        body = read_whole_lines(uri, start, end)
+        return [(marks_before + bool(start), body)] if body or not start else []
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    arguments = ["uri", "start", "end", "marks_before"]
+    return flat_map(plan_splits(files), files.columns, run, arguments, "skipped BIGINT, body BINARY")
 
 
-def _listing(scan: DataFrame, folder: str) -> DataFrame:
-    """A scan gives no row for an empty file, but the listing that Spark planned it with has every name."""
-    spark = scan.sparkSession
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    return uris.withColumn("file_path", relative_path(spark, folder, F.col("uri")))
+def read_file_lines(files: DataFrame) -> DataFrame:
+    """Add ``line_no`` and the bytes of each line as ``content``, without its ending or a leading byte-order mark."""
+    # Latin-1 gives each byte a character, so bytes that are not UTF-8 survive the split.
+    text = F.decode("body", "ISO-8859-1")
+    text = F.when(F.col("skipped") == 0, F.regexp_replace(text, r"\A\xEF\xBB\xBF", "")).otherwise(text)
+    lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?+|\n|\z)"), 1)
+    return (
+        read_line_runs(files)
+        .select(*files.columns, "skipped", F.posexplode(lines))
+        .selectExpr(*files.columns, "skipped + pos + 1 AS line_no", "encode(col, 'ISO-8859-1') AS content")
+    )

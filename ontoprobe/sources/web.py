@@ -1,10 +1,13 @@
 """Live HTTP requests from the executors."""
 
 import sys
-from collections.abc import Callable, Iterator
+import uuid
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,21 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ontoprobe.filesystem import qualified
 from ontoprobe.functions.media import shown_content_type
 from ontoprobe.functions.urls import host_of
+from ontoprobe.operators.scratch import scratch_path
 from ontoprobe.session import shuffle_partitions
+from ontoprobe.storage import write_chunks
 from ontoprobe.vocabulary import ACCEPT_HEADERS
 
 # Tasks carry this module with them, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 15
-# A Spark row must stay below 2 GiB, so a larger body is reported as a failed request.
-MAX_BODY_BYTES = 1 << 30
+# A larger body is streamed to a file on the shared scratch storage, and parsed from there.
+INLINE_BYTES = 16 << 20
 
 _RESPONSE = (
     "iri STRING, accept_header STRING, status_code INT, final_url STRING, content_type STRING, body BINARY, "
-    "error_text STRING"
+    "uri STRING, size BIGINT, error_text STRING"
 )
 
 
@@ -44,18 +50,25 @@ def fetch_responses(
     timeout: float = TIMEOUT_SECONDS,
     tasks_per_host: int = 8,
     tasks: int | None = None,
+    accept_headers: Sequence[str] = ACCEPT_HEADERS,
+    inline_bytes: int | None = INLINE_BYTES,
 ) -> DataFrame:
     """One GET per distinct ``iri`` and Accept value, following redirects and never retrying.
 
     A failure becomes a row with ``error_text``. A host is spread over at most ``tasks_per_host``
     tasks, each of which has one request per media type open at a time. Every action on the result
-    sends the requests anew, so store it before using it twice.
+    sends the requests anew, so store it before using it twice. A body of more than ``inline_bytes`` is not
+    in its row but in a file, whose ``uri`` and ``size`` the row has.
     """
     schema = StructType.fromDDL(_RESPONSE)
     lane = F.pmod(F.xxhash64("iri"), F.lit(tasks_per_host))
     tasks = tasks or shuffle_partitions(iris.sparkSession)
     spread = iris.select("iri").distinct().repartition(tasks, host_of("iri"), lane)
-    fetched = spread.mapInArrow(partial(_fetch_all, session_factory, timeout, to_arrow_schema(schema)), schema)
+    keep = partial(_keep_body, inline_bytes, qualified(iris.sparkSession, scratch_path(iris.sparkSession, "bodies")))
+    fetch = partial(_fetch, timeout, keep)
+    fetched = spread.mapInArrow(
+        partial(_fetch_all, session_factory, fetch, accept_headers, to_arrow_schema(schema)), schema
+    )
     return fetched.withColumns(
         {
             "exchange_id": F.monotonically_increasing_id(),
@@ -64,31 +77,38 @@ def fetch_responses(
     )
 
 
-def _fetch_all(session_factory, timeout, schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch_all(session_factory, fetch, accepts, schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with ExitStack() as stack:
-        sessions = [stack.enter_context(session_factory()) for _ in ACCEPT_HEADERS]
-        pool = stack.enter_context(ThreadPoolExecutor(len(ACCEPT_HEADERS)))
+        sessions = [stack.enter_context(session_factory()) for _ in accepts]
+        pool = stack.enter_context(ThreadPoolExecutor(len(accepts)))
         for batch in batches:
             for iri in batch["iri"].to_pylist():
-                responses = pool.map(partial(_fetch, iri, timeout), ACCEPT_HEADERS, sessions)
-                yield pa.RecordBatch.from_pylist(list(responses), schema)
+                yield pa.RecordBatch.from_pylist(list(pool.map(partial(fetch, iri), accepts, sessions)), schema)
+
+
+def _keep_body(inline_bytes: int | None, folder: str, chunks: Iterator[bytes]) -> dict:
+    body = bytearray()
+    for chunk in chunks:
+        body += chunk
+        if inline_bytes is not None and len(body) > inline_bytes:
+            uri = f"{folder}/{uuid.uuid4().hex}"
+            return {"uri": uri, "size": write_chunks(uri, chain([body], chunks))}
+    return {"body": bytes(body)}
 
 
-def _fetch(iri: str, timeout: float, accept: str, session) -> dict:
+def _fetch(timeout: float, keep: Callable[[Iterator[bytes]], dict], iri: str, accept: str, session) -> dict:
     probe = {"iri": iri, "accept_header": accept}
     session.cookies.clear()
     try:
         with session.get(iri, headers={"Accept": accept}, timeout=timeout, stream=True) as response:
-            body = bytearray()
-            for chunk in response.iter_content(1 << 16):
-                body += chunk
-                if len(body) > MAX_BODY_BYTES:
-                    raise OverflowError(f"The body is larger than {MAX_BODY_BYTES} bytes")
-            return probe | {
+            chunks = response.iter_content(1 << 16)
+            body = keep(chunks) if response.status_code == 200 else {}
+            # A response that breaks off is a failed request, whatever its status.
+            deque(chunks, maxlen=0)
+            return probe | body | {
                 "status_code": response.status_code,
                 "final_url": response.url,
                 "content_type": response.headers.get("Content-Type"),
-                "body": bytes(body) if response.status_code == 200 else None,
             }
     except Exception as error:
         # Bad URLs and hostile servers raise far more than the HTTP library's own exception types.

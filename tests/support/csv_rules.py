@@ -3,6 +3,7 @@
 import re
 
 _FIELD = re.compile(r'"((?:[^"]|"")*)"(?!")|([^",\r\n]*)')
+_MISSING = re.compile(r"NA|N/A|n/a|<NA>|#NA|#N/A( N/A)?|NULL|null|None|-?(NaN|nan|1\.#IND|1\.#QNAN)")
 _TYPES = {"boolean": "(?ai)true|false", "integer": "[+-]?[0-9]+", "decimal": r"[+-]?[0-9]+(\.[0-9]+)?"}
 
 
@@ -35,8 +36,14 @@ def markdown(text: str) -> list[str]:
 
     columns = []
     for title, *cells in zip(*records(text) or []):
+        cells = ["" if _MISSING.fullmatch(cell) else cell for cell in cells]
         kind = column_type(cells)
-        shown = ["nan" if not cell else cell.title() if kind == "boolean" else one_line(cell) for cell in cells]
+        if kind == "integer" and all(cells):
+            shown = [str(int(cell)) for cell in cells]
+        elif kind in ("integer", "decimal"):
+            shown = ["%g" % float(cell or "nan") for cell in cells]
+        else:
+            shown = ["nan" if not cell else cell.title() if kind == "boolean" else one_line(cell) for cell in cells]
         width = max([len(one_line(title)) + 2, *map(len, shown)])
         pad = str.ljust if kind in ("text", "boolean") else str.rjust
         head, *body = (f" {pad(cell, width)} " for cell in [one_line(title), *shown])

@@ -5,11 +5,13 @@ import pytest
 
 from ontoprobe import clean_iris, live_auditor, recorded_auditor, unknown_format_as_error
 from ontoprobe.analytics.spot_checks import check_version_iris, estimate_availability
-from ontoprobe.operators.audit import AUDIT_COLUMNS, LEGACY_UNKNOWN_FORMAT
+from ontoprobe.operators.audit import AUDIT_COLUMNS, LEGACY_UNKNOWN_FORMAT, sample_auditor
 from ontoprobe.operators.inspection import OUTCOME
 from ontoprobe.operators.iri_list import expand_probes
-from ontoprobe.operators.redirects import RecordedWeb
+from ontoprobe.operators.redirects import RecordedWeb, current_hops, hops_on_the_way
+from ontoprobe.operators.scratch import materialize
 from ontoprobe.plans import audit as plans
+from ontoprobe.plans import stages
 from ontoprobe.plans.traffic import RESOLVE_REDIRECTS_SQL
 from ontoprobe.vocabulary import ACCEPT_HEADERS
 from tests.support import web
@@ -107,9 +109,12 @@ def test_unknown_format_as_error(audit):
     assert bag(unknown_format_as_error(audit).drop("detail")) == bag(expected)
 
 
-def test_a_live_audit_agrees_and_asks_once(iris, tmp_path):
+@pytest.mark.parametrize("inline_bytes", [1 << 20, 100], ids=["bodies in rows", "bodies in files"])
+def test_a_live_audit_agrees_and_asks_once(iris, tmp_path, monkeypatch, inline_bytes):
+    monkeypatch.setattr("ontoprobe.sources.folders.SPLIT_BYTES", inline_bytes)
     log = tmp_path / "requests.log"
-    live = live_auditor(session_factory=web.ReplayAdapter(web.exchanges(), str(log)).session)(iris).drop("detail")
+    sessions = web.ReplayAdapter(web.exchanges(), str(log)).session
+    live = live_auditor(session_factory=sessions, inline_bytes=inline_bytes)(iris).drop("detail")
     assert bag(live) == bag(live) == bag(expected_rows())
     sent = Counter(log.read_text().splitlines())
     assert all(sent[f"{HOST}{path} {accept} 15"] == 1 for path in ("quads", "slow") for accept in ACCEPT_HEADERS)
@@ -187,3 +192,30 @@ def test_only_the_sample_is_probed(spark):
     usable = len(set(sample) & set(big[:25]))
     assert estimates == bag([("big.example", 50, 20, usable, 2.5 * usable), ("small.example", 1, 1, 0, 0.0)])
     assert sorted(asked) == sorted([*sample, "http://small.example"])
+
+
+def test_a_sample_walks_only_its_own_chains(spark, iris):
+    exchanges = frame(spark, "exchanges", web.exchanges())
+    probes = expand_probes(frame(spark, "iri STRING", [(HOST + "hop/3#x",), (HOST + "loop",), (HOST + "unrecorded",)]))
+    passed = hops_on_the_way(materialize(current_hops(exchanges)), probes).select("url")
+    assert bag(passed) == {(HOST + path,): 5 for path in ("hop/3", "hop/2", "hop/1", "hop/0", "good", "loop")}
+    assert bag(sample_auditor(exchanges)(iris).drop("detail")) == bag(expected_rows())
+
+
+def test_views_of_the_audit(spark, tmp_path):
+    lines = enumerate(HOST + path for path in ("quads", "slow", "missing", "slow"))
+    data_dir = write_tables(tmp_path, exchanges=web.exchanges(), iri_lines=lines)
+    outcomes = {
+        "quads": ("200", HOST + "quads", "application/n-quads", True, "a:2", '1, "old"', 3, "Parsed"),
+        "slow": ("ERROR", None, None, False, None, None, 0, "timed out"),
+        "missing": ("404", HOST + "missing", "Unknown", False, None, None, 0, "HTTP 404"),
+    }
+    assert bag(stages.audit_rows(spark, data_dir)) == bag(
+        (HOST + path, accept, *outcomes[path]) for path in [*outcomes, "slow"] for accept in ACCEPT_HEADERS
+    )
+    assert bag(stages.error_rows(spark, data_dir)) == bag(
+        (line_no, HOST + "slow", accept, *outcomes["slow"], None) for line_no in (1, 3) for accept in ACCEPT_HEADERS
+    )
+    assert bag(stages.outcome_message(spark, data_dir)) == bag(
+        [("200", "Parsed", 5), ("ERROR", "timed out", 10), ("404", "HTTP 404", 5)]
+    )

@@ -1,5 +1,6 @@
 """Reading CSV files and rendering them. The damaged files are made up for the tests."""
 
+import gzip
 import random
 import re
 
@@ -9,14 +10,15 @@ from ontoprobe import csv_to_markdown
 from ontoprobe.jobs.csv_folder import combine_audit_csvs, report_csv_folder
 from ontoprobe.operators.audit import AUDIT_COLUMNS
 from ontoprobe.operators.audit_records import REQUIRED, audit_records
+from ontoprobe.plans import stages
 from ontoprobe.plans.csv_files import scan_csv_columns
-from ontoprobe.sinks.markdown import render_markdown
-from ontoprobe.sources import csv_tables
+from ontoprobe.sinks.markdown import render_in_place, render_markdown
+from ontoprobe.sources import csv_tables, folders
 from ontoprobe.sources.tables import read_table
 from tests.support import csv_rules
 from tests.support.compare import bag
 from tests.support.files import part_texts, write_files
-from tests.support.tables import read_rows, write_tables
+from tests.support.tables import START, read_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +40,7 @@ def texts(sample_dir) -> dict[int, str]:
         '""""',
         '"5"',
         chr(0x1F600),
+        *"NA -nan Null 007 -0 1234565 12345.25 0.1234565 0.00001 999999.5 123456789012345678901234567890".split(),
     ]
 
     def table() -> str:
@@ -92,16 +95,17 @@ def test_audit_records(tables, texts):
     assert bag(audit_records(tables).drop("cells")) == bag(expected)
 
 
-def test_files_read_in_splits_give_the_same_tables(spark, texts, tmp_path, monkeypatch, configure):
-    files = {str(n): text for n, text in texts.items() if n < 400} | {"latin": b"a\n\xe9\n" * 5, "blank": "\n" * 9}
+def test_files_read_in_splits_give_the_same_tables(spark, texts, tmp_path, monkeypatch):
+    files = {str(n): text for n, text in texts.items() if n < 400 and len(text) < 20_000}
+    files |= {"latin": b"a\n\xe9\n" * 5, "blank": "\n" * 9, "_late": "\r\n" * 9 + "a\r1\r2"}
+    files["a.csv.gz"] = gzip.compress(b"a\n1")
     folder = write_files(tmp_path, files)
     whole = csv_tables.read_csv_files(spark, folder)
-    monkeypatch.setattr(csv_tables, "WHOLE_FILE_BYTES", 5)
-    configure("spark.sql.files.maxPartitionBytes", 20_000)
-    configure("spark.sql.files.openCostInBytes", 1)
+    monkeypatch.setattr(folders, "SPLIT_BYTES", 5)
     split = csv_tables.read_csv_files(spark, folder)
     for part in ("readable", "unreadable", "readable_records"):
         assert bag(getattr(split, part)) == bag(getattr(whole, part))
+    assert bag(split.records.where("csv_id = '_late'")) == bag([("_late", 1, ["1"]), ("_late", 2, ["2"])])
 
 
 def test_a_long_text_is_split_in_linear_time(spark):
@@ -114,13 +118,28 @@ def test_a_long_text_is_split_in_linear_time(spark):
 
 def test_report_layout(spark, tmp_path):
     write_files(tmp_path, {"in.csv": "name,ok,n\r\nalpha beta,TRUE,12\r\n,false,\r\n"})
-    csv_to_markdown(spark, str(tmp_path / "in.csv"), str(tmp_path / "report"), single_file=True)
-    assert part_texts(tmp_path / "report") == [
+    csv_to_markdown(spark, str(tmp_path / "in.csv"), str(tmp_path / "report.md"), single_file=True)
+    assert (tmp_path / "report.md").read_text() == (
         "| name       | ok    |   n |\n"
         "|:-----------|:------|----:|\n"
         "| alpha beta | True  |  12 |\n"
         "| nan        | False | nan |\n"
-    ]
+    )
+
+
+def test_a_report_is_rendered_in_order_without_shuffling_its_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "SPLIT_BYTES", 700)
+    records = [f'{n},"line\n{n / 7}",{n / 8}\n' for n in range(300)]
+    header = "n,text,eighths\n"
+    parts = {"part-9": header + "".join(records[:200]), "part-10": header + "".join(records[200:]), "part-8": header}
+    folder = write_files(tmp_path / "in", parts | {"_SUCCESS": ""})
+    write_files(tmp_path, {"report.md": "from an earlier run"})
+    csv_to_markdown(spark, folder, str(tmp_path / "report.md"), single_file=True)
+    assert (tmp_path / "report.md").read_text().splitlines() == csv_rules.markdown(header + "".join(records))
+
+    lines = render_in_place(csv_tables.scan_rows(folders.list_folder(spark, folder), in_order=True))
+    after_reading, _ = lines._jdf.queryExecution().executedPlan().toString().split("MapInArrow")
+    assert "Exchange" not in after_reading
 
 
 @pytest.mark.parametrize("parts", [{"a": 'h\n"'}, {"a": "h\n1", "b": "other\n2"}, {}])
@@ -160,3 +179,29 @@ def test_combining_audits_sorts_records_and_files(spark, tmp_path):
         "other.csv": "no column accept_header, parsed_successfully, triple_count",
         "cut.csv": "a quote is misplaced or not closed",
     }
+
+
+def test_each_step_from_csv_texts_to_reports(spark, tmp_path):
+    text = 'id,size,note\r\n+07,1234567,"a,\nb"\r\n8,NA\r\n'
+    data_dir = write_tables(tmp_path, csv_files=[(1, "a.csv", text), (2, "cut.csv", 'a\n"')])
+    assert bag(stages.scan_csv(spark, data_dir)) == bag([(1, 1, ["+07", "1234567", "a,\nb"]), (1, 2, ["8", "NA"])])
+    assert bag(stages.column_widths(spark, data_dir)) == bag(
+        [(1, 1, "id", "integer", 4, True), (1, 2, "size", "integer", 11, True), (1, 3, "note", "text", 6, False)]
+    )
+    report = [
+        "|   id |        size | note   |",
+        "|-----:|------------:|:-------|",
+        "|    7 | 1.23457e+06 | a, b   |",
+        "|    8 |         nan | nan    |",
+    ]
+    lines = stages.write_markdown(spark, data_dir, str(tmp_path / "out"))
+    assert bag(lines) == bag((1, *line) for line in enumerate(report, start=1))
+    assert "".join(part_texts(tmp_path / "out/csv_id=1")).splitlines() == report
+
+
+def test_logged_and_uploaded_audits_are_united_with_their_repeats(spark, tmp_path):
+    logged = ("a", "text/n3", "404", "b", "text/html", False, None, None, 0, "HTTP 404")
+    uploaded = ("c", "text/n3", "200", None, None, True, None, None, 3, None)
+    text = ",".join(REQUIRED) + "\nc,text/n3,200,TRUE,3" * 2 + "\nc,text/n3,200,maybe,3"
+    data_dir = write_tables(tmp_path, audit_log=[(1, 1, START, *logged)] * 2, csv_files=[(1, "a.csv", text)])
+    assert bag(stages.union_audits(spark, data_dir)) == {logged: 2, uploaded: 2}

@@ -2,8 +2,10 @@
 
 import csv
 import io
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ontoprobe import audit_and_report, recorded_auditor
 from ontoprobe.cli import main
@@ -11,12 +13,14 @@ from ontoprobe.jobs.rdf_folder import ingest_folder, load_dumps
 from ontoprobe.operators.audit import AUDIT_COLUMNS, AUDIT_SCHEMA, LEGACY_UNKNOWN_FORMAT
 from ontoprobe.sinks.audit_csv import read_audit_csv, write_audit_csv
 from ontoprobe.sinks.output import write_table
+from ontoprobe.sources import folders
+from ontoprobe.sources.tables import read_table
 from ontoprobe.sources.text_files import read_numbered_lines
 from ontoprobe.vocabulary import ACCEPT_HEADERS
 from tests.support import csv_rules, web
 from tests.support.compare import bag
 from tests.support.files import part_texts, write_files
-from tests.support.tables import frame, write_tables
+from tests.support.tables import frame, read_rows, write_tables
 from tests.support.web import HEADER, HOST, VERSIONS
 
 
@@ -98,7 +102,7 @@ def test_output_never_replaces_foreign_files(spark, tmp_path, target):
 
 
 def test_ingest_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("ontoprobe.jobs.rdf_folder.MAX_DOCUMENT_BYTES", 1000)
+    monkeypatch.setattr(folders, "SPLIT_BYTES", 1000)
     files = {
         "one.TTL": "_:a <p> <o>, <o> .",
         "d=1/two + 100%.nq": "_:a <a:p> <a:o> .\n_:a <a:p> <a:o> <a:g> .",
@@ -108,6 +112,8 @@ def test_ingest_folder(spark, tmp_path, monkeypatch):
         "cut.nt": HEADER + "<a:s",
         "notes.txt": HEADER,
         "huge.nt": HEADER * 10,
+        "_core.nt": "<a:s> <a:p> <a:o> .",
+        ".hidden/a b.ttl": "<> <a:p> 1 .",
     }
     folder = write_files(tmp_path / "in put", files)
     bases = frame(spark, "file_path STRING, base_iri STRING", [("one.TTL", HOST)])
@@ -122,25 +128,53 @@ def test_ingest_folder(spark, tmp_path, monkeypatch):
             ("empty.json", "Parse error:", 0, 0, None),
             ("cut.nt", "Parse error:", 0, 0, "a:2"),
             ("notes.txt", "Unknown format", 0, 0, None),
-            ("huge.nt", "Parse error:", 0, 0, None),
+            ("huge.nt", "Parsed", 3, 3, "a:2"),
+            ("_core.nt", "Parsed", 1, 1, None),
+            (".hidden/a b.ttl", "Parsed", 1, 1, None),
         ]
     )
-    assert statements.count() == 6
+    assert statements.count() == 11
+    assert statements.where("doc_id LIKE '.hidden%'").first().s.endswith("/in%20put/.hidden/a%20b.ttl")
     assert statements.where("doc_id = 'one.TTL'").first().p == HOST + "p"
     quarantined = spark.read.parquet(str(tmp_path / "out/quarantine"))
-    assert {row.doc_id for row in quarantined.collect()} == {"empty.json", "cut.nt", "notes.txt", "huge.nt"}
+    assert {row.doc_id for row in quarantined.collect()} == {"empty.json", "cut.nt", "notes.txt"}
 
 
-def test_dumps_keep_good_lines_and_set_bad_ones_aside(spark, tmp_path, many_parts):
+def test_the_size_of_a_split_changes_no_answer(spark, tmp_path, monkeypatch, sample_dir):
+    files = {
+        f"{row['file_id']}{Path(row['file_path']).suffix}": row["body"]
+        for row in read_rows(sample_dir, "rdf_files")
+        if len(row["body"]) < 20_000
+    }
+    turtle = """@base <http://e/> . PREFIX p: <a/> <s> p:p '''x. \n@prefix p: <no> . ''', "y. " . # z. '
+        BASE <b/> @prefix p: <c/> . _:x p:BASE <o>, [ p:q 1.5 ] . p:a\\. p:p _:x .\n"""
+    files |= {"scopes.ttl": turtle * 40, "late fault.ttl": turtle * 40 + "q:s", "mark.nt": (HEADER + "\uFEFF") * 40}
+    files |= {"latin.ttl": HEADER.encode() * 40 + b"\xe9", "late fault.nt": HEADER.replace("\n", "\r\n") * 40 + "x"}
+    folder, contexts = write_files(tmp_path / "in", files), read_table(spark, sample_dir, "jsonld_contexts")
+
+    def load(split_bytes):
+        monkeypatch.setattr(folders, "SPLIT_BYTES", split_bytes)
+        statements, status = ingest_folder(spark, folder, str(tmp_path / "out"), contexts)
+        ends = [F.expr(f"if({end}_kind = 'bnode', NULL, {end})") for end in "so"]
+        blank_nodes = statements.where("s_kind = 'bnode'").groupBy("doc_id").agg(F.count_distinct("s"))
+        # A Turtle error quotes the tokens before it as far as its own piece reaches.
+        status = status.withColumn("detail", F.substring_index("detail", " near ", 1))
+        return bag(status), bag(statements.select("doc_id", "p", *ends)), bag(blank_nodes)
+
+    assert load(701) == load(1 << 20)
+
+
+def test_dumps_keep_good_lines_and_set_bad_ones_aside(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "SPLIT_BYTES", 13)
     kinds = [b"<a:s> <a:p> <a:o> .", b"# remark", b"", b"<a:s> <a:p> <a:o> <a:g> .", b"# \xff"]
     dump = b"\xef\xbb\xbf" + b"\r\n".join(kinds * 100)
-    files = {"a.nt": dump, "sub/b.NQUADS": dump.replace(b"\n", b""), "empty.nq": "", "other.ntx": "x", "other.ttl": "x"}
+    files = {"a.nt": dump, "sub/b.NQUADS": dump.replace(b"\n", b""), "_empty.nq": "", "c.ntx": "x", "c.ttl": "x"}
     loaded = load_dumps(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
     assert bag(loaded.summary) == bag(
         [
             ("a.nt", 100, 200, [n for n in range(1, 501) if n % 5 in (4, 0)]),
             ("sub/b.NQUADS", 200, 100, list(range(5, 501, 5))),
-            ("empty.nq", 0, 0, []),
+            ("_empty.nq", 0, 0, []),
         ]
     )
     assert {row.content for row in loaded.quarantine.collect()} == set(kinds[3:])
@@ -151,9 +185,10 @@ def test_command_line(spark, tmp_path):
     data_dir = write_tables(tmp_path, exchanges=web.exchanges(), iri_lines=[(1, HOST + "page")])
     write_files(tmp_path, {"list.txt": HOST + "page"})
     options = ["--recorded", f"{data_dir}/exchanges.parquet", "--unknown-as-error", "--single-file"]
-    main(["audit", f"{tmp_path}/list.txt", f"{tmp_path}/csv", "--report", f"{tmp_path}/report", *options])
-    assert {record[-1] for record in csv_records(tmp_path / "csv")} == {LEGACY_UNKNOWN_FORMAT}
-    assert [text.count("\n") for text in part_texts(tmp_path / "report")] == [7]
+    main(["audit", f"{tmp_path}/list.txt", f"{tmp_path}/audit.csv", "--report", f"{tmp_path}/audit.md", *options])
+    header, *records = csv.reader(io.StringIO((tmp_path / "audit.csv").read_text()))
+    assert (tuple(header), [record[-1] for record in records]) == (AUDIT_COLUMNS, [LEGACY_UNKNOWN_FORMAT] * 5)
+    assert (tmp_path / "audit.md").read_text().count("\n") == 7
 
     main(["plan", "traffic.iri_list_check", data_dir, f"{tmp_path}/checked"])
     assert spark.read.parquet(f"{tmp_path}/checked").first().host == "example.org"

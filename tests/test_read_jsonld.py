@@ -16,6 +16,8 @@ REMOTE = {
     "http://example.org/dir/near": {"@context": ["../far", {"p": "e:p"}]},
     "http://example.org/far": {"@context": {"e": E, "q": "e:q", "@base": "http://ignored/"}},
     "http://c/loop": {"@context": ["http://c/loop"]},
+    "http://c/own": {"@context": {"@vocab": "#"}},
+    "http://c/again": {"@context": {"p": {"@id": E + "p", "@context": {"@import": "http://c/again"}}}},
     "http://c/bare": {"e": E},
     "http://c/tree": {"@context": {"p": {"@id": E + "p", "@context": "http://c/tree"}}},
 }
@@ -91,6 +93,17 @@ VALID = {
         about_s({"r": {"@reverse": "q", "@type": "@id"}}, r="e:a", _reverse={"p": {"@id": "e:b"}, "r": "e:c"}),
         ":a :q :s . :b :p :s . :s :q :c .",
     ),
+    "context within reverse": (
+        {"@id": E + "s", "@reverse": {"@context": {"k": E + "k"}, "k": {"@id": E + "o"}}},
+        ":o :k :s .",
+    ),
+    "json numbers": (
+        with_p([0.00001, 1e-7, 1e21, 1e20, -0.0, 1.5e300, 2**70], type="@json"),
+        ":s :p '[0.00001,1e-7,1e+21,100000000000000000000,0,1.5e+300,1.1805916207174113e+21]'^^rdf:JSON .",
+    ),
+    "an index stated twice": (about_s(_index="i", p={"@id": "e:s", "@index": "i"}), ":s :p :s ."),
+    "remote vocabulary relative to the document": ({"@context": "http://c/own", "@id": "", "p": 1}, "<> <#p> 1 ."),
+    "scope that imports itself": ({"@context": {"@import": "http://c/again"}, "p": {"p": 1}}, "[] :p [ :p 1 ] ."),
     "language map": (with_p({"de": ["a", None], "@none": "b"}, container="@language"), ':s :p "a"@de, "b" .'),
     "index map": (with_p({"k": [1, {"q": 2}]}, container=["@index", "@set"]), ":s :p 1, [ :q 2 ] ."),
     "property index": (
@@ -149,6 +162,9 @@ INVALID = [
     about_s({"id": "@id"}, id="e:t"),
     about_s({"@protected": True, "p": "e:p"}, q={"@context": {"p": "e:other"}}),
     with_p({"en": 1}, container="@language"),
+    about_s(_included={"@list": ["x"]}),
+    about_s(_index="i", p={"@id": "e:s", "@index": "j"}),
+    with_p({"i": {"@id": "e:a"}, "j": {"@id": "e:a"}}, container="@index"),
 ]
 
 
@@ -184,8 +200,10 @@ def test_invalid(readings, document):
 
 
 def test_deep_nesting(spark):
-    (reading,) = read_all(spark, [("json-ld", '{"a:p":' * 900 + "1" + "}" * 900)])
-    assert (len(reading.statements), reading.error) == (900, None)
+    depth = 30_000
+    literal = '{"a:p": {"@type": "@json", "@value": %s}}' % ("[" * depth + "]" * depth)
+    nodes, arrays = read_all(spark, [("json-ld", '{"a:p":' * depth + "1" + "}" * depth), ("json-ld", literal)])
+    assert (len(nodes.statements), nodes.error, len(arrays.statements), arrays.error) == (depth, None, 1, None)
 
 
 def test_arbitrary_json_never_fails_the_job(spark, contexts):

@@ -188,6 +188,14 @@ def test_hostile_repetition_is_rejected_in_linear_time(spark):
     assert all(reading.error for reading in read_all(spark, [("turtle", unit * 200_000) for unit in units]))
 
 
+def test_keywords_may_touch_numbers_of_any_length(spark):
+    digits = "1" * 500
+    bodies = [f"<a:s> <a:p> (true-{digits}false.5true+1true1e+2) .", f"<a:s> <a:p> ({'true1' * 30_000}) ."]
+    mixed, long = read_all(spark, [("turtle", body) for body in bodies])
+    assert_reads_as(mixed, f"<a:s> <a:p> (true -{digits} false .5 true +1 true 1e+2) .")
+    assert (len(long.statements), long.error) == (120_001, None)
+
+
 def test_nesting_has_no_depth_limit(spark):
     (reading,) = read_all(spark, [("turtle", f"{PREFIXES}:s :p {'[ :p ' * 20_000}:o{' ]' * 20_000} .")])
     assert (len(reading.statements), reading.error) == (20_001, None)
