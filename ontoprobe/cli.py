@@ -6,11 +6,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ontoprobe.jobs import audit_files, csv_folder, rdf_folder
-from ontoprobe.operators.audit import live_auditor, recorded_auditor, unknown_format_as_error
+from ontoprobe.functions.media import served_syntax
+from ontoprobe.jobs import audit_files, context_fetch, csv_folder, host_reports, rdf_folder
+from ontoprobe.operators.audit import live_auditor, live_responses, recorded_auditor, unknown_format_as_error
+from ontoprobe.operators.iri_list import clean_iris
 from ontoprobe.session import build_session
 from ontoprobe.sinks.output import write_table
 from ontoprobe.sources.tables import SCHEMAS
+from ontoprobe.sources.text_files import read_numbered_lines
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -41,13 +44,15 @@ def _parser() -> argparse.ArgumentParser:
     command("combine", csv_folder.combine_audit_csvs, "load a folder of audit CSVs into one table", "folder", "output")
     ingest = command("ingest", _ingest, "load a folder of RDF files into a statement table", "folder", "output")
     command("load-dumps", rdf_folder.load_dumps, "load N-Triples and N-Quads dumps leniently", "folder", "output")
+    command("fetch-contexts", _fetch_contexts, "fetch the JSON-LD contexts that a list needs", "list_path", "output")
+    command("host-reports", _host_reports, "write a CSV and a report per host from an audit log", "log_path", "folder")
     command(
         "plan", _plan, "run a query such as history.outage_spans into a Parquet table", "name", "data_dir", "output"
     )
     for parses_rdf in (audit, ingest):
         parses_rdf.add_argument("--contexts", help="Parquet table of the remote JSON-LD contexts that may be used")
     for writes_text in (audit, report):
-        writes_text.add_argument("--single-file", action="store_true", help="write one part file; for short lists")
+        writes_text.add_argument("--single-file", action="store_true", help="write files, not folders of parts")
     return parser
 
 
@@ -71,6 +76,17 @@ def _ingest(spark, folder, output, contexts) -> None:
     rdf_folder.ingest_folder(spark, folder, output, _table(spark, "jsonld_contexts", contexts))
 
 
+def _fetch_contexts(spark, list_path, output) -> None:
+    responses = live_responses(clean_iris(read_numbered_lines(spark, list_path))).documents
+    served = responses.where(served_syntax("content_type") == "json-ld")
+    documents = served.selectExpr("exchange_id AS doc_id", "url AS base_iri", "body", "uri AS stored_at")
+    context_fetch.fetch_contexts(documents, context_fetch.live_source(), output)
+
+
+def _host_reports(spark, log_path, folder) -> None:
+    host_reports.publish_host_reports(_table(spark, "audit_log", log_path), folder)
+
+
 def _plan(spark, name, data_dir, output) -> None:
     module, _, function = name.partition(".")
     try:

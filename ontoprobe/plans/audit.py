@@ -1,14 +1,24 @@
 """Audits of the list in ``iri_lines``."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ontoprobe.analytics import spot_checks
+from ontoprobe.jobs import import_crawl
 from ontoprobe.jobs.resumable_audit import audit_store, resume_audit
-from ontoprobe.operators.audit import Auditor, live_auditor, recorded_auditor, unknown_format_as_error
+from ontoprobe.operators.audit import (
+    Auditor,
+    live_auditor,
+    recorded_auditor,
+    recorded_responses,
+    sample_auditor,
+    unknown_format_as_error,
+)
 from ontoprobe.operators.inspection import inspect_responses, is_success
 from ontoprobe.operators.iri_list import clean_iris
+from ontoprobe.operators.redirects import RecordedWeb
 from ontoprobe.operators.scratch import scratch_path
 from ontoprobe.sources.tables import read_table, read_tables
 
@@ -65,4 +75,13 @@ def version_iri_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_host_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The availability of each host's IRIs, estimated from a repeatable sample of 20."""
-    return spot_checks.estimate_availability(listed_iris(spark, data_dir), auditor_for(spark, data_dir))
+    audit = sample_auditor(*read_tables(spark, data_dir, "exchanges", "jsonld_contexts"))
+    return spot_checks.estimate_availability(listed_iris(spark, data_dir), audit)
+
+
+def crawl_imports(spark: SparkSession, data_dir: str, list_path: str | None = None) -> DataFrame:
+    """Which ontologies can be loaded with all that they import. The IRIs discovered go to ``list_path``."""
+    exchanges, contexts = read_tables(spark, data_dir, "exchanges", "jsonld_contexts")
+    request = partial(recorded_responses, web=RecordedWeb(exchanges))
+    list_path = list_path or scratch_path(spark, "list")
+    return import_crawl.crawl_imports(listed_iris(spark, data_dir), request, list_path, contexts)

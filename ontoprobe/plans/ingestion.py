@@ -7,9 +7,11 @@ Each returns the distinct statements of the valid files, with blank nodes moved
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontoprobe.functions.media import syntax_from_suffix
-from ontoprobe.operators.inspection import distinct_statements, first_errors, valid_statements
+from ontoprobe.functions.media import served_syntax, syntax_from_suffix
+from ontoprobe.jobs.context_fetch import fetch_contexts, table_source
+from ontoprobe.operators.inspection import distinct_statements, first_errors, is_success, valid_statements
 from ontoprobe.operators.scratch import scratch_path
+from ontoprobe.readers import jsonld
 from ontoprobe.readers.documents import read_statements, run_readers
 from ontoprobe.sinks.output import write_table
 from ontoprobe.sources.tables import read_table
@@ -53,9 +55,21 @@ def ingest_nquads(spark: SparkSession, data_dir: str, errors_path: str | None =
     return _ingest(spark, data_dir, "nquads", errors_path)
 
 
+def fetch_jsonld_contexts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fetch into ``output`` the contexts that responses and uploads need. ``jsonld_contexts`` stands in for the web."""
+    responses = read_table(spark, data_dir, "exchanges").where(is_success())
+    served = responses.where(served_syntax("content_type").isin(*jsonld.SYNTAXES))
+    uploaded = uploaded_documents(spark, data_dir).where(F.col("rdf_format").isin(*jsonld.SYNTAXES))
+    documents = served.selectExpr("'response ' || exchange_id AS doc_id", "url AS base_iri", "body").union(
+        uploaded.selectExpr("'upload ' || doc_id", "base_iri", "body")
+    )
+    source = table_source(read_table(spark, data_dir, "jsonld_contexts"))
+    return fetch_contexts(documents, source, output or scratch_path(spark, "contexts"))
+
+
 def _ingest(spark: SparkSession, data_dir: str, syntax: str, errors_path: str | None) -> DataFrame:
     contexts = read_table(spark, data_dir, "jsonld_contexts")
-    parsed = run_readers(read_statements(uploaded_documents(spark, data_dir), contexts, [syntax]))
+    parsed = run_readers(read_statements(uploaded_documents(spark, data_dir).repartition("doc_id"), contexts, [syntax]))
     errors = write_table(first_errors(parsed), errors_path or scratch_path(spark, "errors"))
     return distinct_statements(valid_statements(parsed, errors)).selectExpr(
         "doc_id AS file_id",
