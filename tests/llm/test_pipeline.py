@@ -22,7 +22,8 @@ def test_each_stage_drops_just_what_was_planted_for_it(spark, tmp_path):
     passage = prose(700, 20)
     clean = [(n, prose(n, 40 + 20 * n)) for n in range(100)]
     junk = [(200 + n, prose(200 + n).upper().replace(" ", "!! ")) for n in range(40)]
-    exact, near, leaked = (300, clean[5][1]), (301, clean[99][1].replace(" ", "  ", 1)), (302, f"{prose(302)} {passage}")
+    exact, near = (300, clean[5][1]), (301, clean[99][1].replace(" ", "  ", 1))
+    leaked = (302, f"{prose(302)} {passage}")
     rows = [*clean, *junk, exact, near, leaked, *odd_rows(20_000)]
     labels = {doc_id: 1 for doc_id, _ in rows if doc_id is not None} | {doc_id: 0 for doc_id, _ in junk}
     folder = data_folder(tmp_path, rows, labels, [(1, passage), (2, None)])

@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 from ontoprobe.llm import queries
 from ontoprobe.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash, spanning_links
 from ontoprobe.llm.vantage_tree import Metric, VantageTree
-from tests.llm.support import corpus, odd_rows, prose, read_rows, spaced_words
+from tests.llm.support import corpus, corpus_table, odd_rows, prose, read_rows, spaced_words, write_tables
 from tests.support.compare import bag
 
 
@@ -79,13 +79,16 @@ def test_links_connect_what_all_pairs_connect(spark, configure, distance, shards
     assert len(links) < 6 * len(points)
 
 
-def test_query_matches_brute_force(spark, sample_dir):
-    ids, texts = zip(*sorted(read_rows(sample_dir, "documents", "doc_id", "text")))
+def test_query_matches_brute_force(spark, sample_dir, tmp_path):
+    rows = read_rows(sample_dir, "documents", "doc_id", "text")
+    rows += [(-1 - doc_id, text + " one more") for doc_id, text in rows[:200]]
+    data_dir = write_tables(tmp_path, documents=corpus_table(rows))
+    ids, texts = zip(*sorted(rows))
     prints = [plain_simhash(text) for text in texts]
     leaders = smallest_reachable(len(ids), close_pairs(np.array(prints, np.uint64), 3))
     assert len(set(leaders)) < len(set(prints))
     expected = [(doc_id, f"{value:016x}", ids[leader]) for doc_id, value, leader in zip(ids, prints, leaders)]
-    assert bag(queries.near_duplicates(spark, sample_dir)) == bag(expected)
+    assert bag(queries.near_duplicates(spark, data_dir)) == bag(expected)
 
 
 def test_odd_rows_and_a_large_group_without_broadcasts(spark, configure):
