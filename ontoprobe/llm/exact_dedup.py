@@ -40,7 +40,7 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose ``digest`` is not in the index, by a sort-merge anti-join with one task per bucket."""
-        return digests.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
+        return digests.join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, documents: DataFrame) -> DataFrame:
         """Append the new texts of a batch, and say for each of its rows which document stays.
@@ -51,7 +51,10 @@ class DigestIndex:
         row is counted and answered each time. Adding a batch again, as after a crash, gives the same answer.
         """
         digests = materialize(keyed_texts(documents).select(*KEY, F.unhex(F.sha2("text", 256)).alias("digest")))
-        groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        # Stored, or the optimiser would join a small index first and shuffle every copy of a common text.
+        groups = materialize(
+            digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        )
         self.unseen(groups.select("digest", "keep_id")).write.insertInto(self._table)
         keepers = groups.drop("keep_id").join(self.entries().hint("merge"), "digest")
         return join_lookup(digests, keepers, "digest").select(
