@@ -1,7 +1,9 @@
 """Exact deduplication against a persistent index of SHA-256 digests, in built-in functions only."""
 
-import hashlib
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +27,25 @@ class DigestIndex:
         # Parquet files do not record how many buckets there are, so the name of their folder does.
         stored = [int(found[1]) for name in entry_names(spark, path) if (found := re.fullmatch(r"buckets-(\d+)", name))]
         self.buckets = stored[0] if stored else buckets or shuffle_partitions(spark)
-        location = f"{path.rstrip('/')}/buckets-{self.buckets}"
-        self._spark = spark
-        self._table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{quoted}'"
+        self._spark, self._location = spark, f"{path.rstrip('/')}/buckets-{self.buckets}"
+
+    @contextmanager
+    def _table(self) -> Iterator[str]:
+        """Spark knows of buckets only through its catalog, so the files are an external table there for a moment."""
+        name, location = f"digest_index_{uuid.uuid4().hex}", self._location.replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(
+            f"CREATE TABLE {name} (digest BINARY, keep_id BIGINT) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
-        spark.catalog.refreshTable(self._table)
+        try:
+            yield name
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")
 
     def entries(self) -> DataFrame:
-        return self._spark.table(self._table)
+        """The index as it is now. Later batches do not change the frame."""
+        with self._table() as name:
+            return self._spark.table(name)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose ``digest`` is not in the index, by a sort-merge anti-join with one task per bucket."""
@@ -55,7 +64,8 @@ class DigestIndex:
         groups = materialize(
             digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         )
-        self.unseen(groups.select("digest", "keep_id")).write.insertInto(self._table)
+        with self._table() as name:
+            self.unseen(groups.select("digest", "keep_id")).write.insertInto(name)
         keepers = groups.drop("keep_id").join(self.entries().hint("merge"), "digest")
         return join_lookup(digests, keepers, "digest").select(
             *KEY, "digest", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")

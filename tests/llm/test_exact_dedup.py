@@ -31,9 +31,7 @@ def test_the_largest_id_stays_and_texts_are_not_normalised(spark, tmp_path):
 def test_a_reopened_index_knows_earlier_batches_and_a_rerun_adds_nothing(spark, tmp_path):
     known = spark.catalog.listTables()
     DigestIndex(spark, str(tmp_path), buckets=4).add(corpus(spark, [(n, f"old {n}") for n in range(40)]))
-    for table in spark.catalog.listTables():
-        if table not in known:
-            spark.sql(f"DROP TABLE {table.name}")
+    assert spark.catalog.listTables() == known
 
     index = DigestIndex(spark, str(tmp_path), buckets=9)
     batch = [(50, "old 1"), (51, "new"), (52, "new")]
