@@ -8,6 +8,7 @@ Density cannot tell an article from a wordy notice or comment, so what the marku
 
 import math
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -19,13 +20,18 @@ from ontoprobe.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Element, parse
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sidebar social sponsor sponsored subscribe".split()
+    "ad adbox ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies copyright disqus foot footer gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo related replies reply share sharing side sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as "has-sidebar" says what is beside an element, not what it is.
+_LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _GROUPS = CONTAINERS - {"td"} | {"dl", "ol", "table", "ul"}
+# How many times its sum the container of the headline counts, so that a short article can beat a long notice.
+_HEADLINE_WEIGHT = 4
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -47,8 +53,7 @@ def main_text(html: str) -> str:
     _count(elements)
     left_out = _furniture(elements)
     _weigh(elements, left_out)
-    candidates = (node for node in elements if node.tag in CONTAINERS and node not in left_out)
-    path = [max(candidates, key=lambda node: node.density_sum)]
+    path = [max(_candidates(elements, left_out), key=_merit)]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(node.density for node in path)
@@ -103,35 +108,65 @@ def _weigh(elements: list[Element], left_out: set[Element]) -> None:
             node.parent.density_sum += node.density * (tags / (tags + 1) if node.tag in CONTAINERS else 1)
 
 
-def _furniture(elements: list[Element]) -> set[Element]:
-    """The declared furniture with all that is in it. A wrapper of the whole article is none, whatever its name."""
-    titled, in_article, found = set(), set(), set()
+def _ancestors(elements: list[Element], test: Callable[[Element], bool]) -> set[Element]:
+    """The nodes that pass the test, and all above them."""
+    found = set()
     for node in reversed(elements):
-        if node.tag in ("h1", "main") or node in titled:
-            titled.update((node, node.parent))
-    for node in elements[1:]:
-        if node.tag == "article" or node.parent in in_article:
-            in_article.add(node)
-        if node.parent in found:
+        if node in found or test(node):
+            found.update((node, node.parent))
+    return found
+
+
+def _descendants(elements: list[Element], test: Callable[[Element], bool]) -> set[Element]:
+    """The nodes that pass the test, and all below them."""
+    found = set()
+    for node in elements:
+        if node.parent in found or test(node):
             found.add(node)
-        elif _is_declared_furniture(node):
-            wraps_page = node.tag != "header" and 2 * node.chars > elements[0].chars and not _is_mostly_links(node)
-            if not (node in titled and (wraps_page or node in in_article)):
-                found.add(node)
     return found
 
 
+def _furniture(elements: list[Element]) -> set[Element]:
+    """The declared furniture with all that is in it. A wrapper of the whole article is none, whatever its name."""
+    titled = _ancestors(elements, lambda node: node.tag in ("h1", "main"))
+    wrappers = _ancestors(elements, lambda node: node.tag in ("article", "main") and node in titled)
+    in_article = _descendants(elements, lambda node: node.tag == "article")
+    in_code = _descendants(elements, lambda node: node.tag in ("code", "pre"))
+
+    def is_furniture(node: Element) -> bool:
+        if node in wrappers or node in in_code or not _is_declared_furniture(node):
+            return False
+        fills_page = node.tag != "header" and 2 * node.chars > elements[0].chars and not _is_mostly_links(node)
+        return not (node in titled and (fills_page or node in in_article))
+
+    return _descendants(elements, is_furniture)
+
+
 def _is_declared_furniture(node: Element) -> bool:
     attributes = node.attributes
     if node.tag in _FURNITURE_TAGS or not attributes:
         return node.tag in _FURNITURE_TAGS
     if "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or ""):
         return True
-    names = f"{attributes.get('class')} {attributes.get('id')}" if node.tag in BLOCKS - HEADINGS else ""
+    # The id of a heading is usually made from its own words.
+    names = _LAYOUT_NAME.sub("", f"{attributes.get('class')} {node.tag not in HEADINGS and attributes.get('id')}")
     named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
     return named or attributes.get("role") in _FURNITURE_ROLES
 
 
+def _candidates(elements: list[Element], left_out: set[Element]) -> list[Element]:
+    """The containers that are no furniture. If one is marked as the article and has the headline, those within it."""
+    containers = [node for node in elements if node.tag in CONTAINERS and node not in left_out]
+    titled = _ancestors(elements, lambda node: node.tag == "h1" and node not in left_out)
+    marked = _descendants(elements, lambda node: node.tag in ("article", "main") and node in titled)
+    return [node for node in containers if node in marked] or containers
+
+
+def _merit(node: Element) -> float:
+    tags = {child.tag for child in node.children if isinstance(child, Element)}
+    return node.density_sum * (_HEADLINE_WEIGHT if node.parent and tags >= {"h1", "p"} else 1)
+
+
 def _content(path: list[Element], threshold: float, left_out: set[Element]) -> list[Element]:
     """The densest subtree, or all of the article if it is only one section of it."""
     for node in path:
@@ -141,16 +176,21 @@ def _content(path: list[Element], threshold: float, left_out: set[Element]) -> l
     for node in path[:-1]:
         siblings = [each for each in node.parent.children if isinstance(each, Element) and each not in left_out]
         sections = {each for each in siblings if _are_alike(each, node) and each.density >= threshold}
-        if len(sections) > 1:
-            content = [each for each in siblings if each in sections or each.tag in HEADINGS or each.tag == "p"]
+        if len(sections) > 1 and (node.attributes or node.tag == "section" or _is_plain(node.parent, left_out)):
+            content = [each for each in siblings if each in sections or each.tag in BLOCKS - CONTAINERS]
         elif node is path[0]:
             content = [each for each in siblings if each is node or each.tag == "h1"]
     return content
 
 
 def _are_alike(one: Element, other: Element) -> bool:
-    kind = one.attributes.get("class")
-    return one.tag == other.tag and (one.tag == "section" or bool(kind) and kind == other.attributes.get("class"))
+    kinds = {node.attributes.get("class") or node.attributes.get("id") for node in (one, other)}
+    return one.tag == other.tag != "td" and (one.tag == "section" or len(kinds) == 1)
+
+
+def _is_plain(node: Element, left_out: set[Element]) -> bool:
+    """Whether its nameless children can be taken for parts of one text, and not for the regions of a page."""
+    return node.parent is not None and node.tag in CONTAINERS and left_out.isdisjoint(node.children)
 
 
 def _render(content: list[Element], left_out: set[Element]) -> str:
