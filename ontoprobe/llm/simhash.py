@@ -28,7 +28,8 @@ HASH_SEED = 42
 # thinner boundaries than a single tree would, and together they still meet every close pair.
 _HALVES = (0x00000000FFFFFFFF, 0xFFFFFFFF00000000)
 _SHARD_POINTS, _LEAST_SHARD_POINTS, _MAX_SHARDS = 1 << 18, 1 << 10, 1 << 16
-_SAMPLE_PER_SHARD, _LEAF_POINTS, _COMPARED_AT_ONCE = 32, 256, 4096
+_SAMPLE_PER_SHARD, _LEAF_POINTS = 32, 256
+_HASHED_AT_ONCE, _COMPARED_AT_ONCE = 8192, 4096
 
 
 def near_duplicate_groups(
@@ -68,10 +69,13 @@ def simhash(text: bytes, shingle_words: int) -> int:
     if not spaced:
         return 0
     spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" "))
-    starts, ends = [0, *(spaces + 1).tolist()], [*spaces[shingle_words - 1 :].tolist(), len(spaced)]
-    hashes = np.array([xxh64_intdigest(spaced[start:end], HASH_SEED) for start, end in zip(starts, ends)], ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes())
+    starts, ends = np.append(0, spaces + 1), np.append(spaces[shingle_words - 1 :], len(spaced))
+    votes = np.zeros(64, np.uint32)
+    for first in range(0, len(ends), _HASHED_AT_ONCE):
+        shingles = zip(*(places[first : first + _HASHED_AT_ONCE].tolist() for places in (starts, ends)))
+        hashes = np.array([xxh64_intdigest(spaced[start:end], HASH_SEED) for start, end in shingles], ">u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    return int.from_bytes(np.packbits(votes > len(ends) // 2).tobytes())
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, shards: int | None = None) -> DataFrame:
