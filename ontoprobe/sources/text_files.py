@@ -9,7 +9,8 @@ from ontoprobe.operators.numbering import number_scanned_rows
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``line_text`` of a file, or of a folder of parts taken in the order of their names.
 
-    There is no header, quoting or comment syntax: a list of IRIs is read exactly as it stands.
+    There is no header, quoting or comment syntax: a list of IRIs is read exactly as it stands. Only a
+    byte-order mark at the start of a file is not part of its line.
     """
     numbered = number_scanned_rows(spark.read.text(path), "line_no")
     return numbered.select("line_no", F.make_valid_utf8("value").alias("line_text"))
