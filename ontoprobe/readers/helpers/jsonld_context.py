@@ -14,7 +14,6 @@ _TERM_OPTIONS = set(
     "@container @context @direction @id @index @language @nest @prefix @protected @reverse @type".split()
 )
 KEYWORDS = _SETTINGS | _CONTAINERS | _TERM_OPTIONS | {"@included", "@json", "@none", "@value"}
-DIRECTIONS = (None, "ltr", "rtl")
 
 _is_reserved = re.compile("@[A-Za-z]+").fullmatch
 
@@ -86,6 +85,21 @@ class Context:
             return self.vocabulary + value
         return resolve(self.base, value) if relative else value
 
+    def within(self, element: dict, key: str | None, propagate: bool = False) -> tuple["Context", "Context"]:
+        """The context inside an object that stands under ``key``, before and after its types bring theirs along."""
+        untyped = self
+        if self.previous and not propagate:
+            names = [self.expand(name) for name in element]
+            untyped = self if "@value" in names or names == ["@id"] else self.previous
+        untyped = untyped.scoped(self.terms.get(key))
+        if "@context" in element:
+            untyped = untyped.extended(element["@context"], self.document_iri)
+        typed = untyped
+        for type_key in sorted(name for name in element if untyped.expand(name) == "@type"):
+            for name in sorted(name for name in as_list(element[type_key]) if isinstance(name, str)):
+                typed = typed.scoped(untyped.terms.get(name), by_type=True)
+        return untyped, typed
+
     def scoped(self, term: Term | None, by_type: bool = False) -> "Context":
         """This context with the one that a property's or a type's term brings along."""
         if not term or "@context" not in term.options:
@@ -240,7 +254,7 @@ _OPTION_TYPES = (
 def _check_options(options: dict) -> None:
     for key in options.keys() & _OPTION_TYPES.keys():
         require(isinstance(options[key], _OPTION_TYPES[key]), f"invalid {key}")
-    require(options.get("@direction") in DIRECTIONS, "invalid @direction")
+    require(options.get("@direction") in (None, "ltr", "rtl"), "invalid @direction")
 
 
 def _container(options: dict) -> frozenset:

@@ -1,75 +1,68 @@
-"""Flatten a JSON-LD document into one row per value, with its subject, property and graph."""
+"""Flatten a JSON-LD document into one row per value, with what it inherits from its ancestors and its context.
+
+Whether a value is allowed where it stands, and what it states, is decided in ``readers.jsonld``.
+"""
 
-import json
-import math
-import re
 from collections.abc import Iterator
-from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 from ontoprobe.readers.helpers.json_text import any_depth, canonical_json, load_json
-from ontoprobe.readers.helpers.jsonld_context import (
-    DIRECTIONS,
-    KEYWORDS,
-    Context,
-    RemoteContexts,
-    Term,
-    as_list,
-    require,
-)
-from ontoprobe.readers.helpers.references import has_scheme
-from ontoprobe.vocabulary import RDF, XSD
+from ontoprobe.readers.helpers.jsonld_context import KEYWORDS, Context, RemoteContexts, Term, as_list, require
 
+# ``shape`` lists the keys of an object that mean something: a keyword with the kind of its value, others as "p".
 COLUMNS = (
-    "stmt_pos BIGINT, g STRING, s STRING, p STRING, o STRING, is_literal BOOLEAN, o_datatype STRING, o_lang STRING, "
-    "error STRING"
+    "value_no BIGINT, g STRING, parent STRING, property STRING, is_reverse BOOLEAN, item_no INT, shape STRING, "
+    "node STRING, types ARRAY<STRING>, map_type STRING, size INT, datatype STRING, language STRING, direction STRING, "
+    "kind STRING, text STRING, scientific STRING, error STRING"
 )
 
+_KINDS = {str: "string", bool: "boolean", int: "number", float: "number", list: "array", dict: "object"}
 _NO_TERM = Term()
 
 
-def value_rows(base_iri: str, body: bytes, remote: RemoteContexts) -> list[tuple]:
-    """The rows of a valid document, or else a single error row."""
-    walk = _Walk()
+class _Slot(NamedTuple):
+    context: Context
+    key: str | None = None
+    graph: str | None = None
+    parent: str | None = None
+    property: str | None = None
+    is_reverse: bool = False
+    item_numbers: Iterator[int] | None = None
+    # In an id, index or type map: the map's context, its term, and the key above the value unless that is @none.
+    in_map: tuple[Context, Term, str | None] | None = None
+
+
+def value_rows(base_iri: str, body: bytes, remote: RemoteContexts) -> Iterator[tuple]:
+    """The rows of the values, followed by an error row if the JSON or one of its contexts is at fault."""
     try:
         document = load_json(body)
         require(isinstance(document, (dict, list)), "the document is neither an object nor an array")
-        # Steps yield their sub-steps instead of calling them, so deep nesting needs no deep stack.
-        steps = [walk.element(Context(remote, base_iri, base_iri), None, document, None, None, is_root=True)]
+        # Steps yield their sub-steps instead of running them, so deep nesting needs no deep stack.
+        steps = [_Flattener(document).value(_Slot(Context(remote, base_iri, base_iri)), document)]
         with any_depth():
             while steps:
-                if step := next(steps[-1], None):
+                step = next(steps[-1], None)
+                if isinstance(step, tuple):
+                    yield step
+                elif step:
                     steps.append(step)
                 else:
                     steps.pop()
     except (ValueError, OverflowError) as error:
-        return [(0, *[None] * 7, ascii(str(error))[1:-1])]
-    return walk.rows
-
-
-def _node(identifier: str | None) -> tuple:
-    return identifier or "", False, None, None
-
-
-def _literal(value: object, datatype: str | None = None, language: str | None = None) -> tuple:
-    """A JSON scalar in the canonical lexical form of its datatype."""
-    if isinstance(value, str):
-        return value, True, datatype, None if datatype else language
-    if isinstance(value, bool):
-        return json.dumps(value), True, datatype or XSD + "boolean", None
-    require(math.isfinite(value), "a number is out of range")
-    if value % 1 == 0 and abs(value) < 1e21 and datatype != XSD + "double":
-        return str(int(value)), True, datatype or XSD + "integer", None
-    mantissa, exponent = f"{value:.15E}".split("E")
-    return re.sub(r"(?<=\d)0+$", "", mantissa) + f"E{int(exponent)}", True, datatype or XSD + "double", None
+        yield 0, *[None] * 16, ascii(str(error))[1:-1]
 
 
-def _json_literal(value: object) -> tuple:
-    return canonical_json(value), True, RDF + "JSON", None
+def _scalar(value: object) -> tuple:
+    """``kind``, ``text`` and ``scientific``. A number has a text only if it is whole."""
+    kind = _KINDS.get(type(value))
+    if kind == "number":
+        return kind, str(int(value)) if value == int(value) else None, f"{value:.15E}"
+    return kind, canonical_json(value) if kind == "boolean" else _text(value), None
 
 
-def _include(term: tuple) -> None:
-    require(not term[1], "invalid @included value")
+def _text(value: object) -> str | None:
+    return value if isinstance(value, str) else None
 
 
 def _entries(context: Context, element: dict) -> Iterator[tuple[Context, str, str, object]]:
@@ -80,200 +73,133 @@ def _entries(context: Context, element: dict) -> Iterator[tuple[Context, str, st
             name = context.expand(key)
             if name == "@nest":
                 for nested in as_list(value):
-                    require(isinstance(nested, dict) and "@value" not in map(context.expand, nested), "invalid @nest")
+                    require(isinstance(nested, dict) and not _has(context, nested, "@value"), "invalid @nest")
                     pending.append((context.scoped(context.terms.get(key)), nested))
             elif name and name != "@context" and (":" in name or name in KEYWORDS):
                 yield context, key, name, value
 
 
-def _value_object(keywords: dict, types: list) -> tuple | None:
-    value, language = keywords["@value"], keywords.get("@language")
-    allowed = {"@type"} if "@type" in keywords else {"@language", "@direction"}
-    require(keywords.keys() <= allowed | {"@value", "@index"}, "invalid value object")
-    require(isinstance(keywords.get("@language", ""), str), "invalid @language")
-    require(keywords.get("@direction") in DIRECTIONS, "invalid @direction")
-    if types == ["@json"]:
-        return _json_literal(value)
-    if value is None:
-        return None
-    require(isinstance(value, (str, int, float) if language is None else str), "invalid @value")
-    if "@type" in keywords:
-        require(isinstance(keywords["@type"], str) and has_scheme(types[0] or ""), "invalid typed value")
-    return _literal(value, types[0] if types else None, language)
+def _has(context: Context, value: object, keyword: str) -> bool:
+    return isinstance(value, dict) and keyword in map(context.expand, value)
 
 
-class _Walk:
-    """Each step hands the terms that it finds to ``link``, which is None where values float free."""
+class _Flattener:
+    def __init__(self, root: object):
+        self.root, self.numbers = root, count()
+        self.indexes: dict[tuple, object] = {}
 
-    def __init__(self):
-        self.rows: list[tuple] = []
-        self.blank_nodes = (f"_:#{number}" for number in count())
-        self.indexes: dict[tuple, str] = {}
+    def fresh_node(self) -> str:
+        return f"_:#{next(self.numbers)}"
 
-    def index(self, graph: str | None, subject: str, index: str) -> None:
-        require(self.indexes.setdefault((graph, subject), index) == index, "conflicting indexes")
+    def row(self, slot, shape=None, node=None, types=None, size=None, literal=(None,) * 6, index=None):
+        context, term, key = slot.in_map or (None, _NO_TERM, None)
+        map_type = (context.expand(key, relative=True) or "") if key is not None and "@type" in term.container else None
+        item_no = next(slot.item_numbers) if slot.item_numbers else None
+        place = slot.graph, slot.parent, slot.property, slot.is_reverse, item_no
+        yield next(self.numbers), *place, shape, node, types, map_type, size, *literal, None
 
-    def state(self, graph: str | None, subject: str, predicate: str, term: tuple, reverse: bool = False) -> None:
-        if reverse:
-            require(not term[1], "a reverse property has a literal value")
-            subject, term = term[0], _node(subject)
-        self.rows.append((len(self.rows), graph, subject, predicate, *term, None))
+        if key is not None and (by := term.options.get("@index")) is not None:
+            yield self.value(_Slot(context, by, slot.graph, node, context.expand(by)), key)
+        elif index is None and "@index" in term.container:
+            index = key
+        if index is not None and node is not None:
+            require(self.indexes.setdefault((slot.graph, node), index) == index, "conflicting indexes")
 
-    def element(self, context, key, value, graph, link, map_id=None, in_map=False, in_list=False, is_root=False):
-        term = context.terms.get(key, _NO_TERM)
-        if isinstance(value, list) and in_list:
-            yield self.list_cells(context, key, value, graph, link)
-        elif isinstance(value, list):
-            for item in value:
-                yield self.element(context, key, item, graph, link, map_id, in_map)
+    def value(self, slot, value):
+        if isinstance(value, list):
+            yield from (self.value(slot, item) for item in value)
         elif isinstance(value, dict):
-            if context.previous and not in_map:
-                names = [context.expand(name) for name in value]
-                context = context if "@value" in names or names == ["@id"] else context.previous
-            context = context.scoped(term)
-            if "@context" in value:
-                context = context.extended(value["@context"], context.document_iri)
-            yield self.json_object(context, key, value, graph, link, map_id, is_root)
-        elif value is not None and link:
-            context = context.scoped(term)
-            term = context.terms.get(key, _NO_TERM)
+            yield self.object(slot, value)
+        elif value is not None and slot.property:
+            context = slot.context.scoped(slot.context.terms.get(slot.key))
+            term = context.terms.get(slot.key, _NO_TERM)
             if isinstance(value, str) and term.type in ("@id", "@vocab"):
-                link(_node(context.expand(value, vocabulary=term.type == "@vocab", relative=True)))
+                yield self.row(slot, node=context.expand(value, vocabulary=term.type == "@vocab", relative=True) or "")
             else:
-                datatype = None if term.type in KEYWORDS else term.type
-                link(_literal(value, datatype, term.options.get("@language", context.language)))
-
-    def json_object(self, outer, key, element, graph, link, map_id, is_root):
-        context, types = outer, []
-        for type_key in sorted(name for name in element if outer.expand(name) == "@type"):
-            names = as_list(element[type_key])
-            require(all(isinstance(name, str) for name in names), "invalid @type")
-            for name in sorted(names):
-                context = context.scoped(outer.terms.get(name), by_type=True)
-        entries, keywords = list(_entries(context, element)), {}
-        for _, _, name, value in entries:
-            if name in KEYWORDS:
-                require(name not in keywords or name in ("@type", "@included"), f"{name} is given twice")
-                require(isinstance(value, str) or name not in ("@id", "@index"), f"invalid {name}")
-                keywords[name] = value
-            if name == "@type":
-                require(all(isinstance(item, str) for item in as_list(value)), "invalid @type")
-                types += [outer.expand(item, relative=True) for item in as_list(value)]
-        names = {name for _, _, name, value in entries if value is not None or name in KEYWORDS}
-
-        if "@value" in names:
-            require(names == keywords.keys(), "a value object has properties")
-            literal = _value_object(keywords, types)
-            if literal and link:
-                link(literal)
-        elif "@list" in names or "@set" in names:
-            require(len(names - {"@index"}) == 1, "invalid set or list object")
-            if "@set" in names:
-                yield self.element(context, key, keywords["@set"], graph, link)
-            elif link:
-                require(link is not _include, "invalid @included value")
-                yield self.list_cells(context, key, as_list(keywords["@list"]), graph, link)
-        elif is_root and names == {"@graph"}:
-            yield self.element(context, None, keywords["@graph"], None, None)
-        elif names != {"@language"}:
-            if "@id" in names:
-                subject = context.expand(keywords["@id"], vocabulary=False, relative=True) or ""
-            else:
-                subject = map_id or next(self.blank_nodes)
-            if "@index" in names:
-                self.index(graph, subject, keywords["@index"])
-            if link:
-                link(_node(subject))
-            for name in types:
-                self.state(graph, subject, RDF + "type", _node(name))
-            yield self.node_entries(entries, subject, graph)
-
-    def node_entries(self, entries, subject, graph, reverse=False):
+                language = term.options.get("@language", context.language)
+                yield self.row(slot, literal=(term.type, language, None, *_scalar(value)))
+
+    def object(self, slot, value):
+        untyped, context = slot.context.within(value, slot.key, propagate=bool(slot.in_map))
+        entries = [*_entries(context, value)]
+        keywords = {name: item for _, _, name, item in entries if name in KEYWORDS}
+        keys = [f"{name}:{_KINDS.get(type(item))}" for _, _, name, item in entries if name in keywords]
+        keys += ["p"] * any(name not in keywords and item is not None for _, _, name, item in entries)
+        shape = " ".join(keys)
+        written = [_text(each) for _, _, name, item in entries if name == "@type" for each in as_list(item)]
+        types = [None if name is None else untyped.expand(name, relative=True) or "" for name in written]
+        # A set, a null and a bare language stand for no value of their own.
+        aside = _Slot(context)
+
+        if "@value" in keywords or "@language" in keywords and len(keys) == 1:
+            content, direction = keywords.get("@value"), keywords.get("@direction")
+            scalar = ("json", canonical_json(content), None) if types == ["@json"] else _scalar(content)
+            literal = None, _text(keywords.get("@language")), canonical_json(direction), *scalar
+            yield self.row(slot if scalar[0] else aside, shape, None, types, literal=literal)
+        elif "@set" in keywords:
+            yield self.row(aside, shape, None, types)
+            yield self.value(slot._replace(context=context), keywords["@set"])
+        elif "@list" in keywords:
+            yield self.list(slot._replace(context=context), as_list(keywords["@list"]), shape)
+        elif value is self.root and len(keys) == 1 and "@graph" in keywords:
+            yield self.value(aside, keywords["@graph"])
+        else:
+            map_context, map_term, name = slot.in_map or (None, _NO_TERM, None)
+            if "@id" in keywords or "@id" not in map_term.container:
+                map_context, name = context, _text(keywords.get("@id"))
+            node = self.fresh_node() if name is None else map_context.expand(name, False, relative=True) or ""
+            yield self.row(slot, shape, node, types, index=_text(keywords.get("@index")))
+            yield self.members(entries, slot.graph, node)
+
+    def members(self, entries, graph, node, reverse=False):
         for context, key, name, value in entries:
             require(not reverse or name not in KEYWORDS, "@reverse holds a keyword")
             if name not in KEYWORDS:
                 term = context.terms.get(key, _NO_TERM)
-                backwards = term.reverse != reverse
-                if backwards:
-                    objects = (item for item in as_list(value) if isinstance(item, dict))
-                    require(not any("@list" in map(context.expand, item) for item in objects), "reversed list")
-                link = partial(self.state, graph, subject, name, reverse=backwards)
-                yield self.property_values(context, key, term, value, graph, link)
+                yield self.container(_Slot(context, key, graph, node, name, term.reverse != reverse), term, value)
             elif name == "@graph":
-                yield self.element(context, None, value, subject, None)
+                yield self.value(_Slot(context, graph=node), value)
             elif name == "@included":
-                yield self.element(context, None, value, graph, _include)
+                yield self.value(_Slot(context, None, graph, node, name), value)
             elif name == "@reverse":
                 require(isinstance(value, dict), "invalid @reverse")
-                context = context.previous or context
-                if "@context" in value:
-                    context = context.extended(value["@context"], context.document_iri)
-                yield self.node_entries(_entries(context, value), subject, graph, reverse=True)
+                yield self.members(_entries(context.within(value, None)[0], value), graph, node, reverse=True)
 
-    def property_values(self, context, key, term, value, graph, link):
+    def container(self, slot, term, value):
+        """Unfold the short forms that a term's definition allows."""
+        context = slot.context
         if term.type == "@json":
-            link(_json_literal(value))
-        elif isinstance(value, dict) and "@language" in term.container:
-            for language, texts in value.items():
-                for text in as_list(texts):
-                    require(text is None or isinstance(text, str), "invalid language map")
-                    if text is not None:
-                        link(_literal(text, language=None if context.expand(language) == "@none" else language))
-        elif isinstance(value, dict) and term.container & {"@id", "@index", "@type"}:
-            for index, items in value.items():
-                yield self.map_entry(context, key, term, index, as_list(items), graph, link)
+            yield self.row(slot, literal=(None, None, None, "json", canonical_json(value), None))
+        elif isinstance(value, dict) and term.container & {"@id", "@index", "@language", "@type"}:
+            for key, items in value.items():
+                inner = context if "@index" in term.container else context.previous or context
+                inner = inner.scoped(inner.terms.get(key), by_type=True) if "@type" in term.container else inner
+                in_map = context, term, None if context.expand(key) == "@none" else key
+                keyed = slot._replace(context=inner, in_map=in_map)
+                yield from (self.map_item(keyed, item) for item in as_list(items) if item is not None)
         elif "@graph" in term.container:
-            yield self.graphs(context, key, as_list(value), link)
-        elif "@list" in term.container and value is not None:
-            is_list = isinstance(value, dict) and "@list" in map(context.expand, value)
-            yield (self.element if is_list else self.list_cells)(context, key, as_list(value), graph, link)
+            yield from (self.graph(slot, item, self.fresh_node()) for item in as_list(value) if item is not None)
+        elif "@list" in term.container and value is not None and not _has(context, value, "@list"):
+            yield self.list(slot, as_list(value))
         else:
-            yield self.element(context, key, value, graph, link)
-
-    def map_entry(self, context, key, term, index, items, graph, link):
-        """One key of an id, index or type map. The key says something about each value under it."""
-        is_keyed = context.expand(index) != "@none"
-        map_id = (
-            context.expand(index, vocabulary=False, relative=True) if is_keyed and "@id" in term.container else None
-        )
-        inner = context if "@index" in term.container else context.previous or context
-        if "@type" in term.container:
-            inner = inner.scoped(inner.terms.get(index), by_type=True)
-        found = []
-        is_plain_index = is_keyed and "@index" in term.container and "@index" not in term.options
-        for item in items:
-            earlier = len(found)
-            if "@graph" in term.container and not (isinstance(item, dict) and "@graph" in map(inner.expand, item)):
-                yield self.graphs(inner, key, [item], found.append, map_id)
-            else:
-                yield self.element(inner, key, item, graph, found.append, map_id, in_map=True)
-            if is_plain_index and not (isinstance(item, dict) and "@index" in map(inner.expand, item)):
-                for subject, is_literal, *_ in found[earlier:]:
-                    if not is_literal and subject != RDF + "nil":
-                        self.index(graph, subject, index)
-        for member in found:
-            link(member)
-            if is_keyed and "@type" in term.container and not member[1]:
-                self.state(graph, member[0], RDF + "type", _node(context.expand(index, relative=True)))
-            elif is_keyed and "@index" in term.options:
-                require(not member[1], "a literal is indexed by a property")
-                index_key = term.options["@index"]
-                describe = partial(self.state, graph, member[0], context.expand(index_key))
-                yield self.element(context, index_key, index, graph, describe)
+            yield self.value(slot, value)
+
+    def map_item(self, slot, item):
+        context, term, key = slot.in_map
+        if "@language" in term.container:
+            yield self.row(slot, "@value:any @language:string", literal=(None, key, None, *_scalar(item)))
+        elif "@graph" in term.container and not _has(slot.context, item, "@graph"):
+            is_named = key is not None and "@id" in term.container
+            yield self.graph(slot, item, is_named and context.expand(key, False, relative=True) or self.fresh_node())
+        else:
+            yield self.value(slot, item)
 
-    def graphs(self, context, key, items, link, name=None):
-        for item in items:
-            if item is not None:
-                graph = name or next(self.blank_nodes)
-                link(_node(graph))
-                yield self.element(context, key, item, graph, None)
+    def graph(self, slot, item, name):
+        yield self.row(slot, node=name)
+        yield self.value(_Slot(slot.context, slot.key, name), item)
 
-    def list_cells(self, context, key, items, graph, link):
-        members = []
-        for item in items:
-            yield self.element(context, key, item, graph, members.append, in_list=True)
-        cells = [*(next(self.blank_nodes) for _ in members), RDF + "nil"]
-        link(_node(cells[0]))
-        for cell, member, following in zip(cells, members, cells[1:]):
-            self.state(graph, cell, RDF + "first", member)
-            self.state(graph, cell, RDF + "rest", _node(following))
+    def list(self, slot, items, shape="@list:array"):
+        inside = _Slot(slot.context, slot.key, slot.graph, self.fresh_node(), "@list", item_numbers=count())
+        for item in items if slot.property else ():
+            yield (self.list if isinstance(item, list) else self.value)(inside, item)
+        yield self.row(slot, shape, inside.parent, size=next(inside.item_numbers))

@@ -1,11 +1,16 @@
-"""JSON-LD 1.1. Remote contexts come from a table of ``url`` and ``body``, never from the network."""
+"""JSON-LD 1.1: the grammar of values and their conversion to RDF as column expressions over a table of values.
 
+Remote contexts come from a table of ``url`` and ``body``, never from the network.
+"""
+
+from collections.abc import Iterator
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontoprobe.functions.urls import SCHEME, resolve_reference
+from ontoprobe.functions.columns import null_text
+from ontoprobe.functions.urls import SCHEME, is_absolute, resolve_reference
 from ontoprobe.operators.closure import transitive_closure
 from ontoprobe.operators.flat_map import flat_map
 from ontoprobe.operators.joins import join_lookup
@@ -15,6 +20,7 @@ from ontoprobe.readers.helpers.jsonld_context import RemoteContexts
 from ontoprobe.readers.helpers.jsonld_values import COLUMNS, value_rows
 from ontoprobe.readers.terminals import LANGUAGE
 from ontoprobe.storage import read_chunks
+from ontoprobe.vocabulary import RDF, XSD
 
 SYNTAXES = ("json-ld",)
 BROADCAST_CONTEXT_BYTES = 32 << 20
@@ -23,7 +29,28 @@ _IRI = rf"""\A{SCHEME}[^\x00-\x20<>"{{}}|^`\\]*+\z"""
 
 
 def read_jsonld(documents: DataFrame, contexts: DataFrame | None = None) -> DataFrame:
-    """The statements of JSON-LD documents. An absent, malformed or circular context is an error.
+    """The statements of JSON-LD documents. Any fault, such as an absent context, voids the whole document."""
+    checked = (
+        _values(documents, contexts)
+        .withColumn("form", _form())
+        .withColumns({"error": F.coalesce("error", _fault()), "term": _term()})
+    )
+    placeholder = F.array(_triple(null_text(), null_text(), _resource(null_text())))
+    triples = F.when(F.isnull("error"), _triples()).otherwise(placeholder)
+    statements = checked.select("doc_id", "value_no", "g", "error", F.posexplode(triples)).selectExpr(
+        "doc_id",
+        "if(error IS NULL, shiftleft(value_no, 32) + pos, value_no - shiftleft(1L, 32)) AS stmt_pos",
+        "col.s",
+        "col.p",
+        "col.term.*",
+        "g",
+        "error",
+    )
+    return statements.where(F.isnotnull("error") | _is_well_formed())
+
+
+def _values(documents: DataFrame, contexts: DataFrame | None) -> DataFrame:
+    """One row per value of each document.
 
     A small context table is broadcast. A larger one is joined, and each document gets only the
     contexts that it can reach.
@@ -35,12 +62,118 @@ def read_jsonld(documents: DataFrame, contexts: DataFrame | None = None) -> Data
         table, documents, arguments = {}, _with_reachable_contexts(documents, contexts), [*arguments, "own"]
     shared, compiled = documents.sparkSession.sparkContext.broadcast(table), {}
 
-    def rows_of(base_iri: str, body: bytes, stored_at: str | None, own: list | None = None) -> list[tuple]:
+    def rows_of(base_iri: str, body: bytes, stored_at: str | None, own: list | None = None) -> Iterator[tuple]:
         body = b"".join(read_chunks(stored_at)) if stored_at else body
         return value_rows(base_iri, body, RemoteContexts(dict(own) if own else shared.value, compiled))
 
-    values = flat_map(documents, ["doc_id"], rows_of, arguments, COLUMNS)
-    return values.where(F.isnotnull("error") | _is_well_formed())
+    return flat_map(documents, ["doc_id"], rows_of, arguments, COLUMNS)
+
+
+def _has_only(*keys: str) -> Column:
+    return F.col("shape").rlike(rf"\A(?:(?:{'|'.join(keys)})\S*+ ?)*+\z")
+
+
+@cache
+def _form() -> Column:
+    """What kind of object a value is, or stands for."""
+    shape = F.col("shape")
+    return (
+        F.when(shape.contains("@value:"), "value")
+        .when(shape.contains("@set:"), "set")
+        .when(shape.contains("@list:"), "list")
+        .when(F.isnotnull("node"), "node")
+        .when(shape.isNull(), "scalar")
+    )
+
+
+@cache
+def _fault() -> Column:
+    shape, form, kind = F.col("shape"), F.col("form"), F.col("kind")
+    has_own_keys = _has_only("@value", "@index", "@type") | _has_only("@value", "@index", "@language", "@direction")
+    has_datatype = shape.contains("@type:string") & is_absolute(F.get("types", 0))
+    of_value_object = (
+        F.when(~has_own_keys, "invalid value object")
+        .when(shape.rlike("@language:(?!string)"), "invalid @language")
+        .when(~F.col("direction").isin("null", '"ltr"', '"rtl"'), "invalid @direction")
+        .when(kind.isNull() | (kind == "json"), None)
+        .when(kind.isin("array", "object") | (shape.contains("@language:") & (kind != "string")), "invalid @value")
+        .when(shape.contains("@type:") & ~has_datatype, "invalid typed value")
+    )
+    of_object = (
+        F.when(shape.rlike(r"(@(?!type|included)\w++:).*\1"), "a keyword is given twice")
+        .when(shape.rlike("@(?:id|index):(?!string)"), "@id or @index is not a string")
+        .when(F.exists("types", F.isnull), "invalid @type")
+        .when(form == "value", of_value_object)
+        .when(form.isin("set", "list") & ~(_has_only("@set", "@index") | _has_only("@list", "@index")), "invalid list")
+    )
+    of_place = (
+        F.when(form == "node", None)
+        .when(F.col("is_reverse"), "a reverse property has a value that is no node")
+        .when(F.col("property") == "@included", "invalid @included value")
+        .when(F.isnotnull("property") & F.isnull("parent"), "a literal is indexed by a property")
+    )
+    return F.coalesce(of_object, of_place)
+
+
+def _resource(name: Column) -> Column:
+    return _object(name, F.lit(False), null_text(), null_text())
+
+
+def _object(*fields: Column) -> Column:
+    return F.struct(*(field.alias(name) for field, name in zip(fields, ("o", "is_literal", "o_datatype", "o_lang"))))
+
+
+def _triple(s: Column, p: Column | str, term: Column) -> Column:
+    return F.struct(s.alias("s"), F.lit(p).alias("p"), term.alias("term"))
+
+
+def _cell(of_list: str, index: Column) -> Column:
+    return F.when(index == 0, F.col(of_list)).otherwise(F.format_string("%s.%d", of_list, index))
+
+
+def _cell_or_nil(index: Column) -> Column:
+    return F.when(index < F.col("size"), _cell("node", index)).otherwise(RDF + "nil")
+
+
+@cache
+def _term() -> Column:
+    """The RDF term of a value. Numbers and booleans get the canonical lexical form of their datatype."""
+    kind, coerced = F.col("kind"), F.col("datatype")
+    stated = F.coalesce(F.get("types", 0), F.when(~coerced.startswith("@"), coerced))
+    is_integer = F.col("text").rlike(r"\A-?[0-9]{1,21}\z") & ~stated.eqNullSafe(XSD + "double")
+    is_double = (kind == "number") & ~is_integer.eqNullSafe(True)
+    as_double = F.regexp_replace("scientific", r"(?<=[0-9])0*E(?:\+|(-))0*(?=[0-9])", "E$1")
+    native = F.when(is_double, "double").when(kind == "number", "integer").when(kind == "boolean", "boolean")
+    datatype = F.when(kind == "json", RDF + "JSON").otherwise(F.coalesce(stated, F.concat(F.lit(XSD), native)))
+    language = F.when((kind == "string") & stated.isNull(), F.col("language"))
+    literal = _object(F.when(is_double, as_double).otherwise(F.col("text")), F.lit(True), datatype, language)
+    resource = F.when(F.col("form") == "list", _cell_or_nil(F.lit(0))).otherwise(F.col("node"))
+    return F.when(kind.isNull(), _resource(resource)).otherwise(literal)
+
+
+@cache
+def _triples() -> Column:
+    """Everything that one value states, as an array: its link to its parent, its types, and the spine of a list."""
+    node, parent, name, term = map(F.col, ("node", "parent", "property", "term"))
+    link = (
+        F.when(name == "@list", _triple(_cell("parent", F.col("item_no")), RDF + "first", term))
+        .when(F.col("is_reverse"), _triple(node, name, _resource(parent)))
+        .otherwise(_triple(parent, name, term))
+    )
+
+    def typed(type_name: Column) -> Column:
+        return _triple(node, RDF + "type", _resource(type_name))
+
+    def rest(index: Column) -> Column:
+        return _triple(_cell("node", index), RDF + "rest", _resource(_cell_or_nil(index + 1)))
+
+    productions = F.array(
+        F.when(name != "@included", F.array(link)),
+        F.when(F.col("form") == "node", F.transform("types", typed)),
+        F.when(node.isNotNull() & F.isnotnull("map_type"), F.array(typed(F.col("map_type")))),
+        F.when(F.col("size") > 0, F.transform(F.sequence(F.lit(0), F.col("size") - 1), rest)),
+    )
+    return F.flatten(F.array_compact(productions))
 
 
 @cache
