@@ -37,7 +37,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
     waiting = materialize(pieces.select(size.cast("long").alias("size"), F.struct("*").alias("item")))
     ranges = max(shuffle_partitions(pieces.sparkSession), waiting.count() // _RANGE_ROWS)
-    events = waiting.withColumn("sequence_id", F.lit(None).cast("long"))
+    events = waiting.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS seats")
     placed, sequences = [], 0
     while True:
         swept = materialize(_sweep(events, ranges))
@@ -83,7 +83,7 @@ def _sweep(events: DataFrame, ranges: int) -> DataFrame:
     """Match pieces (rows with an ``item``) to seats (rows with a ``sequence_id``).
 
     A matched piece gets the ``sequence_id``, and the others a ``rank`` from 0 by falling length. ``free`` sums
-    to the gap that each sequence has left.
+    to the gap that each sequence has left, and ``spare`` is that gap if all its seats were filled like this one.
     """
     is_piece = F.col("sequence_id").isNull()
     # The fraction spreads a common size over many ranges.
@@ -94,13 +94,14 @@ def _sweep(events: DataFrame, ranges: int) -> DataFrame:
 
     # A level has at most one seat and one piece of each size, and they take turns.
     levels = summed.withColumn("level", F.col("depth") + F.greatest(step, F.lit(0)))
-    partner = F.lag("sequence_id").over(Window.partitionBy("level").orderBy("position"))
-    matched = levels.withColumn("sequence_id", F.coalesce("sequence_id", partner))
+    seat = F.lag(F.struct("sequence_id", "size", "seats")).over(Window.partitionBy("level").orderBy("position"))
+    matched = levels.withColumn("seat", seat).withColumn("sequence_id", F.coalesce("sequence_id", "seat.sequence_id"))
     return matched.selectExpr(
         "size",
         "item",
         "sequence_id",
         "CASE WHEN item IS NULL THEN size WHEN sequence_id IS NOT NULL THEN -size END AS free",
+        "(seat.size - size) * seat.seats AS spare",
         "CASE WHEN sequence_id IS NULL THEN -level END AS rank",
     )
 
@@ -112,17 +113,19 @@ def _gaps(swept: DataFrame) -> DataFrame:
 
 def _seats(gaps: DataFrame, longest: int) -> DataFrame:
     """Divide a gap that holds the longest waiting piece several times, so that it fills in few passes."""
-    seats = gaps.withColumn("seat", F.expr(f"explode(sequence(1, greatest(size DIV {longest}, 1)))"))
-    rest = f"size - (seat - 1) * {longest}"
-    return seats.selectExpr("sequence_id", f"if({rest} < {2 * longest}, {rest}, {longest}) AS size")
+    seats = gaps.selectExpr("*", f"greatest(size DIV {longest}, 1) AS seats")
+    seats = seats.selectExpr("*", "explode(sequence(1, seats)) AS seat")
+    rest = f"size - (seats - 1) * {longest}"
+    return seats.selectExpr("sequence_id", "seats", f"if(seat < seats, {longest}, {rest}) AS size")
 
 
 def _sizes(swept: DataFrame) -> tuple[dict[int, int], int]:
-    """How many pieces wait at each length, and the widest gap: at most one row per token of capacity, and one."""
-    waiting = swept.where("rank IS NOT NULL").groupBy("size").count()
-    widest = _gaps(swept).selectExpr("0 AS size", "coalesce(max(size), 0) AS count")
-    counts = dict(waiting.unionByName(widest).collect())
-    return counts, counts.pop(0)
+    """How many pieces wait at each length, and the widest gap left: at most one row per token of capacity, and one.
+
+    A seat that stayed empty need not count, since it is too small for every piece that waits.
+    """
+    rows = swept.groupBy(F.expr("if(rank IS NULL, 0, size)")).agg(F.count("*"), F.max("spare")).collect()
+    return {length: count for length, count, _ in rows if length}, max((spare or 0 for *_, spare in rows), default=0)
 
 
 def _open_sequences(lengths: dict[int, int], widest_gap: int, capacity: int, first_id: int) -> tuple[Column, int, int]:
