@@ -36,11 +36,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         F.raise_error(f"Every length must be from 1 to {capacity}.")
     )
     waiting = materialize(pieces.select(size.cast("long").alias("size"), F.struct("*").alias("item")))
-    ranges = max(shuffle_partitions(pieces.sparkSession), waiting.count() // _RANGE_ROWS)
-    events = waiting.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS seats")
+    n_pieces = waiting.count()
+    events = waiting.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS seats", "bigint(NULL) AS seat")
     placed, sequences = [], 0
     while True:
-        swept = materialize(_sweep(events, ranges))
+        swept = materialize(_sweep(events, n_pieces))
         lengths, widest_gap = _sizes(swept)
         opening, opened, longest_left = _open_sequences(lengths, widest_gap, capacity, first_id=sequences)
         sequences += opened
@@ -54,7 +54,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         if not longest_left:
             break
         waiting = swept.where("sequence_id IS NULL").select("size", "item")
-        events = waiting.unionByName(_seats(_gaps(swept), longest_left), allowMissingColumns=True)
+        seats = _seats(_gaps(swept), longest_left, most=min(2 << len(placed), capacity))
+        events = waiting.unionByName(seats, allowMissingColumns=True)
 
     in_order = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "item")
     end = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -79,7 +80,7 @@ def build_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def _sweep(events: DataFrame, ranges: int) -> DataFrame:
+def _sweep(events: DataFrame, n_pieces: int) -> DataFrame:
     """Match pieces (rows with an ``item``) to seats (rows with a ``sequence_id``).
 
     A matched piece gets the ``sequence_id``, and the others a ``rank`` from 0 by falling length. ``free`` sums
@@ -90,18 +91,19 @@ def _sweep(events: DataFrame, ranges: int) -> DataFrame:
     fraction = F.pmod(F.xxhash64("sequence_id", "item"), F.lit(_SPREAD)) / _SPREAD
     events = events.withColumn("position", is_piece.cast("int") - 2 * F.col("size") + fraction)
     step = F.when(is_piece, -1).otherwise(1)
-    summed = Ranges(events, ranges).sums_before(events, {"depth": step}, "sequence_id", "item")
+    ranges = Ranges(events, n_pieces, max(shuffle_partitions(events.sparkSession), n_pieces // _RANGE_ROWS))
+    summed = ranges.sums_before(events, {"depth": step}, "sequence_id", "seat", "item")
 
     # A level has at most one seat and one piece of each size, and they take turns.
     levels = summed.withColumn("level", F.col("depth") + F.greatest(step, F.lit(0)))
-    seat = F.lag(F.struct("sequence_id", "size", "seats")).over(Window.partitionBy("level").orderBy("position"))
-    matched = levels.withColumn("seat", seat).withColumn("sequence_id", F.coalesce("sequence_id", "seat.sequence_id"))
+    gap = F.lag(F.struct("sequence_id", "size", "seats")).over(Window.partitionBy("level").orderBy("position"))
+    matched = levels.withColumn("gap", gap).withColumn("sequence_id", F.coalesce("sequence_id", "gap.sequence_id"))
     return matched.selectExpr(
         "size",
         "item",
         "sequence_id",
-        "CASE WHEN item IS NULL THEN size WHEN sequence_id IS NOT NULL THEN -size END AS free",
-        "(seat.size - size) * seat.seats AS spare",
+        "CASE WHEN seat = 1 THEN size WHEN seat > 1 THEN 0 WHEN sequence_id IS NOT NULL THEN -size END AS free",
+        "if(item IS NULL, NULL, gap.size - size * gap.seats) AS spare",
         "CASE WHEN sequence_id IS NULL THEN -level END AS rank",
     )
 
@@ -111,12 +113,13 @@ def _gaps(swept: DataFrame) -> DataFrame:
     return rooms.where("size > 0")
 
 
-def _seats(gaps: DataFrame, longest: int) -> DataFrame:
-    """Divide a gap that holds the longest waiting piece several times, so that it fills in few passes."""
-    seats = gaps.selectExpr("*", f"greatest(size DIV {longest}, 1) AS seats")
-    seats = seats.selectExpr("*", "explode(sequence(1, seats)) AS seat")
-    rest = f"size - (seats - 1) * {longest}"
-    return seats.selectExpr("sequence_id", "seats", f"if(seat < seats, {longest}, {rest}) AS size")
+def _seats(gaps: DataFrame, longest: int, most: int) -> DataFrame:
+    """Offer a gap as often as it holds the longest waiting piece, so that it fills in few passes.
+
+    ``most`` seats per gap double from pass to pass, or one tiny piece would turn every gap into hundreds of rows.
+    """
+    seats = gaps.selectExpr("*", f"least(greatest(size DIV {longest}, 1), {most}) AS seats")
+    return seats.selectExpr("*", "explode(sequence(1, seats)) AS seat")
 
 
 def _sizes(swept: DataFrame) -> tuple[dict[int, int], int]:

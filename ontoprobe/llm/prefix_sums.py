@@ -3,21 +3,26 @@
 import math
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SAMPLE_PER_RANGE = 20
+
 
 class Ranges:
-    """About ``count`` ranges of the non-null double column ``position``, with similar shares of ``rows``.
+    """About ``count`` ranges of the non-null double column ``position``, with similar shares of the ``rows``.
 
     The borders are fixed here, unlike those of ``repartitionByRange``, so every pass over the rows and every
-    retried task sees the same ranges. They decide how the work is spread, and never a result.
+    retried task sees the same ranges. They come from a few rows per range, sampled from about ``n_rows``, and
+    decide how the work is spread but never a result.
     """
 
-    def __init__(self, rows: DataFrame, count: int):
-        shares = [step / count for step in range(1, count)]
-        borders = rows.approxQuantile("position", shares, 0.1 / count) if shares else []
+    def __init__(self, rows: DataFrame, n_rows: int, count: int):
+        share = min(_SAMPLE_PER_RANGE * count / max(n_rows, 1), 0.1)
+        sample = np.sort(rows.select("position").sample(share, seed=0).toArrow()["position"].to_numpy())
+        borders = sample[:: len(sample) // count + 1].tolist()
         splits = sorted({-math.inf, *borders, math.nextafter(math.inf, 0), math.inf})
         self._bucketizer = Bucketizer(splits=splits, inputCol="position", outputCol="range")
         self._rows = rows

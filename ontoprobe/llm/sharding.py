@@ -35,8 +35,9 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
         F.struct("*").alias("document"),
     )
     sizes = materialize(rows.drop("document"))
-    total = sizes.agg(F.sum("size")).first()[0] or 1
-    ranges = Ranges(sizes, max(_RANGES_PER_TASK * shuffle_partitions(documents.sparkSession), total // _RANGE_BYTES))
+    n_rows, total = sizes.selectExpr("count(*)", "coalesce(sum(size), 1)").first()
+    tasks = shuffle_partitions(documents.sparkSession)
+    ranges = Ranges(sizes, n_rows, max(_RANGES_PER_TASK * tasks, total // _RANGE_BYTES))
 
     def cut(frame: DataFrame) -> DataFrame:
         summed = ranges.sums_before(frame, {"bytes_before": F.col("size"), "rows_before": F.lit(1)}, *KEY)
