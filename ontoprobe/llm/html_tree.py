@@ -1,8 +1,12 @@
-"""A forgiving element tree of a web page, built from the events of the standard library's HTML parser."""
+"""A forgiving element tree of a web page, built in linear time.
 
+The standard library's parser takes quadratic time on unclosed tags, and shows a tag that is cut off as text.
+"""
+
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # Groups of HTML element names.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -17,6 +21,17 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
 _FRAME = frozenset("html head body".split())
 
+# A comment, a tag or a declaration. One that is not closed takes the rest of the page, as in a browser.
+_MARKUP = re.compile(
+    r"<!(?=--)(?s:.*?)(?:-->|\Z)"
+    r"""|<(?P<ends>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
+    r"|<[!?/][^>]*+>?"
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?+""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"(?i)</{tag}(?![^\s/>])|\Z") for tag in ("script", "style", "textarea", "title")}
+# Eight digits already name no character, and Python refuses to convert thousands.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # Start tags that end an open element, with the elements that shield one further out.
 _IMPLIED_ENDS = {
     "a": (("a",), ()),
@@ -35,7 +50,7 @@ class Element:
     """A node, with the counts and densities of its subtree once they are measured."""
 
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     parent: "Element | None"
     children: list["Element | str"] = field(default_factory=list)
     chars: int = 0
@@ -48,28 +63,37 @@ class Element:
 
 def parse_elements(html: str) -> list[Element]:
     """The elements that a reader can see, in page order. The first is the body, whether the page has one or not."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    builder, at = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, at):
+        builder.add_text(html[at : markup.start()])
+        at, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["ends"]:
+            builder.end(tag)
+        elif tag:
+            builder.start(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup["rest"])})
+            if tag in _UNSEEN and markup["rest"].endswith("/"):
+                builder.end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+    builder.add_text(html[at:])
     return builder.elements
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Open elements are indexed by name, so no nesting, however deep or broken, takes more than linear time."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.elements = [Element("body", {}, None)]
         self._open = self.elements[:]
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
         self._unseen = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _FRAME:
             return
         if not self._unseen:
             self._end_implied_by(tag)
-        element = Element(tag, dict(attrs), self._open[-1])
+        element = Element(tag, attributes, self._open[-1])
         self._unseen += tag in _UNSEEN
         if not self._unseen:
             element.parent.children.append(element)
@@ -78,19 +102,15 @@ class _TreeBuilder(HTMLParser):
             self._depths[tag].append(len(self._open))
             self._open.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         depth = self._innermost(HEADINGS) if tag in HEADINGS else self._depths[tag][-1]
         self._end_from(depth)
         if not depth and tag in BLOCKS:
-            self.handle_data(" ")
-
-    def handle_data(self, data: str) -> None:
-        if not self._unseen:
-            self._open[-1].children.append(data)
+            self.add_text(" ")
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![`` as the start of a comment, where the base class may raise."""
-        return self.parse_bogus_comment(i, report)
+    def add_text(self, text: str) -> None:
+        if text and not self._unseen:
+            self._open[-1].children.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)))
 
     def _end_implied_by(self, tag: str) -> None:
         if tag in BLOCKS and tag != "br":
