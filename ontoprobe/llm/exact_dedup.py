@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontoprobe.filesystem import entry_names
+from ontoprobe.filesystem import entry_names, qualified
 from ontoprobe.llm.corpus import KEY, keyed_texts, or_empty, without
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
@@ -18,8 +18,8 @@ from ontoprobe.session import shuffle_partitions
 class DigestIndex:
     """The ``digest`` of every text seen so far with ``keep_id``, the document that stayed for it.
 
-    The index is a Parquet table under the absolute ``path``, bucketed and sorted by digest, so a batch is
-    merged against it without shuffling it. Any later session can open the same path, one writer at a time.
+    The index is a Parquet table under ``path``, bucketed and sorted by digest, so a batch is merged
+    against it without shuffling it. Any later session can open the same path, one writer at a time.
     ``buckets`` counts only for a new index, and defaults to the session's shuffle partitions.
     """
 
@@ -27,7 +27,7 @@ class DigestIndex:
         # Parquet files do not record how many buckets there are, so the name of their folder does.
         stored = [int(found[1]) for name in entry_names(spark, path) if (found := re.fullmatch(r"buckets-(\d+)", name))]
         self.buckets = stored[0] if stored else buckets or shuffle_partitions(spark)
-        self._spark, self._location = spark, f"{path.rstrip('/')}/buckets-{self.buckets}"
+        self._spark, self._location = spark, f"{qualified(spark, path)}/buckets-{self.buckets}"
 
     @contextmanager
     def _table(self) -> Iterator[str]:
