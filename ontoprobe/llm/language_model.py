@@ -37,7 +37,7 @@ def score_texts(
     held_out: Column,
     order: int = 2,
     smoothing: Smoothing = Smoothing(),
-    block_bytes: int = 14 << 20,
+    block_bytes: int = 10 << 20,
     shard_grams: int = 1_500_000,
 ) -> DataFrame:
     """Learn from the rows for which ``held_out`` is not true, and score every input row.
