@@ -21,13 +21,15 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
             yield batch.slice(start, end - start)
 
 
-def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Replace the non-null column ``text`` by ``columns``, which ``compute`` makes from an array of texts."""
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, slice_bytes):
             yield pa.record_batch([*batch.drop_columns("text").columns, *compute(batch["text"])], schema=arrow_schema)
 
     return rows.mapInArrow(replace, schema)

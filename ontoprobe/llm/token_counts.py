@@ -22,6 +22,9 @@ from ontoprobe.llm.corpus import keyed_texts
 WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
 
+# The more text is taken at a time, the fewer of its pre-tokens are distinct.
+_SLICE_BYTES = 32 << 20
+
 
 def read_piece_scores(model_path: str) -> dict[str, float]:
     """The log-probabilities of the ordinary pieces of a SentencePiece model.
@@ -39,7 +42,7 @@ def read_piece_scores(model_path: str) -> dict[str, float]:
     return dict(zip(model.id_to_piece(ids), scores))
 
 
-def count_tokens(documents: DataFrame, piece_scores: Mapping[str, float], max_nodes: int = 600_000) -> DataFrame:
+def count_tokens(documents: DataFrame, piece_scores: Mapping[str, float], max_nodes: int = 20_000) -> DataFrame:
     """One row per input row: ``doc_id``, ``text_key``, ``n_bytes``, ``n_pretokens`` and ``n_tokens``.
 
     A whole text is split at every space, and each part with ``WORD_START`` before it is a pre-token. A character
@@ -56,11 +59,16 @@ def count_tokens(documents: DataFrame, piece_scores: Mapping[str, float], max_no
         parts = pc.split_pattern(texts.cast(pa.large_binary()), " ")
         n_pretokens = parts.value_lengths().to_numpy().astype(np.int64)
         pretokens = parts.flatten().dictionary_encode()
-        distinct = [trie.insert(WORD_START + word.decode(errors="replace")) for word in utf8(pretokens.dictionary)]
-        n_tokens = run_sums(np.array(distinct)[pretokens.indices.to_numpy()], n_pretokens)
+        # In sorted order the pre-tokens of a prefix come in a row, so a small trie shares as much as a large one.
+        order = pc.sort_indices(pretokens.dictionary)
+        words = utf8(pretokens.dictionary.take(order))
+        terminal_counts = np.empty(len(words), np.int32)
+        terminal_counts[order] = [trie.insert(WORD_START + word.decode(errors="replace")) for word in words]
+        n_tokens = run_sums(terminal_counts[pretokens.indices.to_numpy()], n_pretokens)
         return [n_bytes, n_pretokens * (n_bytes > 0), n_tokens * (n_bytes > 0)]
 
-    return map_texts(keyed_texts(documents), counts, "n_bytes BIGINT, n_pretokens BIGINT, n_tokens BIGINT")
+    columns = "n_bytes BIGINT, n_pretokens BIGINT, n_tokens BIGINT"
+    return map_texts(keyed_texts(documents), counts, columns, _SLICE_BYTES)
 
 
 class PretokenTrie:
