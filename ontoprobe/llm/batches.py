@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ontoprobe.operators.scratch import materialize
+from ontoprobe.session import overriding
+
 SLICE_BYTES = 2 << 20
 
 
@@ -35,6 +38,12 @@ def map_texts(
     return rows.mapInArrow(replace, schema)
 
 
+def materialize_from_texts(frame: DataFrame) -> DataFrame:
+    """``materialize`` a Python step over texts. Spark would otherwise buffer 10,000 of them at a time on both sides."""
+    with overriding(frame.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": 2 * SLICE_BYTES}):
+        return materialize(frame)
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The texts as bytes, whose ``lower`` and ``split`` know only A-Z and ASCII white space."""
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ontoprobe.llm.batches import materialize_from_texts
 from ontoprobe.llm.prefix_sums import Ranges
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.session import shuffle_partitions
@@ -35,7 +36,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     size = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(
         F.raise_error(f"Every length must be from 1 to {capacity}.")
     )
-    waiting = materialize(pieces.select(size.cast("long").alias("size"), F.struct("*").alias("item")))
+    waiting = materialize_from_texts(pieces.select(size.cast("long").alias("size"), F.struct("*").alias("item")))
     n_pieces = waiting.count()
     events = waiting.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS seats", "bigint(NULL) AS seat")
     placed, sequences = [], 0
@@ -64,7 +65,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 def build_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     """Pack rows of ``token_pieces``: one row of ``sequence_id``, ``ids``, ``doc_ids`` and ``lengths`` per sequence."""
-    stored = materialize(pieces.select("doc_id", "length", "ids", F.monotonically_increasing_id().alias("row")))
+    numbered = pieces.select("doc_id", "length", "ids", F.monotonically_increasing_id().alias("row"))
+    stored = materialize_from_texts(numbered)
     places = pack_pieces(stored.select("row", "length"), capacity).select("item.row", "sequence_id", "offset")
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
     return (

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Mapping
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +20,8 @@ class Ranges:
 
     def __init__(self, rows: DataFrame, n_rows: int, count: int):
         share = min(_SAMPLE_PER_RANGE * count / max(n_rows, 1), 0.1)
-        sample = np.sort(rows.select("position").sample(share, seed=0).toArrow()["position"].to_numpy())
-        borders = sample[:: len(sample) // count + 1].tolist()
+        sample = sorted(position for (position,) in rows.select("position").sample(share, seed=0).collect())
+        borders = sample[:: len(sample) // count + 1]
         splits = sorted({-math.inf, *borders, math.nextafter(math.inf, 0), math.inf})
         self._bucketizer = Bucketizer(splits=splits, inputCol="position", outputCol="range")
         self._rows = rows

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontoprobe.llm.batches import map_texts
+from ontoprobe.llm.batches import map_texts, materialize_from_texts
 from ontoprobe.llm.corpus import KEY, keyed_texts, without
 from ontoprobe.llm.text_statistics import STATISTICS, text_statistics
 from ontoprobe.operators.scratch import materialize
@@ -67,7 +67,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     repeated row each time. Null labels and null ids teach nothing, and several labels of one id are averaged.
     Without any label nothing speaks against a text, and every score is 1.
     """
-    statistics = materialize(document_statistics(documents))
+    statistics = materialize_from_texts(document_statistics(documents))
     targets = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.avg("quality").alias("label"))
     return fit_quality_model(materialize(statistics.join(targets, "doc_id").drop(*KEY))).score(statistics)
 
@@ -116,8 +116,9 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures) -> tuple[n
             sums += design.T @ np.column_stack([design, batch["label"].to_numpy()])
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
-    cells = examples.mapInArrow(partition_sums, "cell BIGINT, value DOUBLE").groupBy("cell").sum("value")
-    sums = cells.toArrow().sort_by("cell").column(1).to_numpy().reshape(width, width + 1)
+    cells = examples.mapInArrow(partition_sums, "cell BIGINT, value DOUBLE")
+    totals = cells.groupBy("cell").agg(F.sum("value").alias("value"))
+    sums = np.reshape(totals.selectExpr("sort_array(collect_list(struct(cell, value))).value").first()[0], (width, -1))
     return sums[:, :-1], sums[:, -1]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ontoprobe.llm.batches import map_texts, utf8
+from ontoprobe.llm.batches import map_texts, materialize_from_texts, utf8
 from ontoprobe.llm.corpus import KEY, keyed_texts, without
 from ontoprobe.llm.vantage_tree import Metric, VantageTree
 from ontoprobe.operators.components import connected_components
@@ -45,7 +45,7 @@ def near_duplicate_groups(
     def fingerprints(texts: pa.Array) -> list[np.ndarray]:
         return [np.array([simhash(text, shingle_words) for text in utf8(texts)], np.uint64).view(np.int64)]
 
-    hashed = materialize(map_texts(keyed_texts(documents), fingerprints, "fingerprint BIGINT"))
+    hashed = materialize_from_texts(map_texts(keyed_texts(documents), fingerprints, "fingerprint BIGINT"))
     rank = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), *KEY)
     distinct = materialize(hashed.groupBy("fingerprint").agg(F.min(rank).alias("leader")))
 
@@ -89,7 +89,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, shards: int | Non
     by_size = max(count // _SHARD_POINTS, min(shuffle_partitions(spark), count // _LEAST_SHARD_POINTS), 1)
     shards = min(shards or by_size, _MAX_SHARDS)
     share = min((shards - 1) * _SAMPLE_PER_SHARD / max(count, 1), 0.5)
-    sample = _points(fingerprints.sample(share, seed=0).toArrow())
+    sample = np.array([point for (point,) in fingerprints.sample(share, seed=0).collect()], np.int64).view(np.uint64)
     metrics = [(Metric(half, max_distance // 2), Metric(sum(_HALVES), max_distance)) for half in _HALVES]
     tops = [VantageTree(sample, tree_metrics, _SAMPLE_PER_SHARD) for tree_metrics in metrics]
 
@@ -122,7 +122,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, shards: int | Non
     return ordered.mapInArrow(search, "a BIGINT, b BIGINT")
 
 
-def _points(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+def _points(rows: pa.RecordBatch) -> np.ndarray:
     return rows["fingerprint"].to_numpy().view(np.uint64)
 
 

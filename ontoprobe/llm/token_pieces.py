@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from ontoprobe.llm.corpus import KEY, keyed_texts
 
 _ID = np.dtype("<u4")
 _PIECES = "doc_id BIGINT, text_key BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-_REMEMBERED_CHUNKS, _CHUNKS_PER_CALL = 700_000, 256
+_REMEMBERED_CHUNKS, _CHUNKS_PER_CALL = 300_000, 256
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -26,13 +27,15 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int, end
     file, and then ``end_id``; a null or empty text is that alone. Only a document of more than ``max_tokens`` is
     cut, and only its first piece may be shorter. Ids may be null, and a repeated row gives its pieces each time.
     """
-    # A broadcast value stays in a Python worker from task to task, and so does what the encoder remembers.
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(Encoder.of(Tokenizer.from_file(tokenizer_path))))
+    # A broadcast value stays in a Python worker from task to task, and with it the encoder that is made there.
+    shared = documents.sparkSession.sparkContext.broadcast({"settings": Path(tokenizer_path).read_bytes()})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if "encoder" not in shared.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            shared.value["encoder"] = Encoder.of(Tokenizer.from_buffer(shared.value["settings"]))
         for batch in text_slices(batches):
-            ids, counts = Encoder(*shared.value).encode(utf8(batch["text"]))
+            ids, counts = shared.value["encoder"].encode(utf8(batch["text"]))
             ids = np.insert(ids, np.cumsum(counts), end_id)
             pieces = counts // max_tokens + 1
             row = np.repeat(np.arange(len(batch)), pieces)
