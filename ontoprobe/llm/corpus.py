@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ontoprobe.operators.joins import join_lookup
+
 # The hash of the text tells apart rows whose id is null or repeated, so a verdict reaches only its own row.
 KEY = ["doc_id", "text_key"]
 
@@ -36,7 +38,25 @@ def broadcast_if_few(narrow_rows: DataFrame) -> DataFrame:
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``documents``, unchanged, whose ``KEY`` is not in ``rejected``, which should be a stored table."""
-    keys = broadcast_if_few(rejected.select(*KEY)).alias("rejected")
-    same_id = F.col("document.doc_id").eqNullSafe(F.col("rejected.doc_id"))
-    same_text = F.xxhash64(or_empty("document.text")) == F.col("rejected.text_key")
-    return documents.alias("document").join(keys, same_id & same_text, "left_anti")
+    return _filter_by_key(documents, rejected, "left_anti")
+
+
+def only(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows that ``without`` would remove."""
+    return _filter_by_key(documents, chosen, "left_semi")
+
+
+def _filter_by_key(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    keys = broadcast_if_few(listed.select(*KEY)).alias("listed")
+    same_id = F.col("document.doc_id").eqNullSafe(F.col("listed.doc_id"))
+    same_text = F.xxhash64(or_empty("document.text")) == F.col("listed.text_key")
+    return documents.alias("document").join(keys, same_id & same_text, how)
+
+
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add to every row the array columns that ``findings`` has for its ``KEY``, or empty arrays."""
+    arrays = findings.drop(*KEY).columns
+    # Structs are equal also where both ids are null.
+    key = F.struct(*KEY).alias("key")
+    joined = join_lookup(rows.select("*", key), findings.select(key, *arrays), "key", "left")
+    return joined.select(*rows.columns, *(F.coalesce(name, F.array()).alias(name) for name in arrays))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontoprobe.filesystem import entry_names, qualified
-from ontoprobe.llm.corpus import KEY, keyed_texts, or_empty, without
+from ontoprobe.llm.corpus import KEY, keyed_texts, only, or_empty, without
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.session import shuffle_partitions
@@ -75,11 +75,13 @@ class DigestIndex:
 def drop_exact_copies(documents: DataFrame, index: DigestIndex) -> DataFrame:
     """Add a batch to the index, and return the rows that stay with all their columns.
 
-    Of rows that repeat both id and text, any one stays.
+    Of rows that repeat both id and text, any one stays. Only those rows are brought together to choose it.
     """
-    verdicts = materialize(index.add(documents).where("group_size > 1 OR NOT kept").select(*KEY, "kept"))
-    kept = without(documents, verdicts.where("NOT kept"))
-    if verdicts.where("kept").groupBy(*KEY).count().where("count > 1").isEmpty():
-        return kept
-    rows = kept.select("doc_id", F.xxhash64(or_empty("text")).alias("text_key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(KEY).select("row.*")
+    copies = index.add(documents).where("group_size > 1 OR NOT kept").groupBy(*KEY, "kept").count()
+    surplus = materialize(copies.where("count > 1 OR NOT kept"))
+    single, repeated = without(documents, surplus), surplus.where("kept")
+    if repeated.isEmpty():
+        return single
+    text_key = F.xxhash64(or_empty("text")).alias("text_key")
+    rows = only(documents, repeated).select("doc_id", text_key, F.struct("*").alias("row"))
+    return single.union(rows.dropDuplicates(KEY).select("row.*"))

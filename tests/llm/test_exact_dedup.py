@@ -67,5 +67,13 @@ def test_dropping_leaves_one_row_for_each_text(spark, tmp_path):
     assert bag(kept.select("doc_id", "text")) == bag(set(odd_rows()) - {(900, None)})
 
 
+def test_repeats_of_a_row_that_an_earlier_batch_had_all_go(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    index = DigestIndex(spark, str(tmp_path))
+    index.add(corpus(spark, [(1, "old")]))
+    kept = drop_exact_copies(corpus(spark, [*[(2, "old"), (None, "new")] * 200, (3, "other")]), index)
+    assert bag(kept.select("doc_id", "text")) == bag([(None, "new"), (3, "other")])
+
+
 def test_empty_table(spark, tmp_path):
     assert not verdicts(DigestIndex(spark, str(tmp_path)), spark, [])
