@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ontoprobe.llm.corpus import KEY, broadcast_if_few, keyed_texts, or_empty, plain_words, without
+from ontoprobe.llm.corpus import KEY, broadcast_if_few, keyed_texts, or_empty, plain_words, with_findings, without
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
 
-_DOCUMENT = [*KEY, "n_words"]
 # A k-gram competes as one long: its hash, then its position, which settles ties to the left, then k.
 _POSITION_BITS, _K_BITS = 31, 6
 
@@ -23,15 +22,33 @@ _POSITION_BITS, _K_BITS = 31, 6
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 5
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_key``, ``n_words``, the shared ``spans`` and their ``item_ids``.
+    """One row per input row: ``doc_id``, ``text_key``, ``n_words``, the shared ``spans`` and their ``item_ids``.
 
     ``benchmark`` has ``item_id`` and ``text``. A window is ``window_words`` consecutive words of an item, or
     all of a shorter item. Spans are the maximal runs of words inside occurrences of windows, as ``start`` and
     ``end`` (from 0, the end excluded). ``gram_words`` changes the cost but never the result.
 
-    Whole texts are searched; a null or empty one, on either side, has no words. Rows equal in id, null or
-    not, and in text give one row. A repeated item counts once, and one with a null id marks spans unnamed.
+    Whole texts are searched; a null or empty one, on either side, has no words. Ids may be null, and a repeated
+    row is answered each time. A repeated item counts once, and one with a null id marks spans unnamed.
     """
+    texts, occurrences = _search(documents, benchmark, window_words, gram_words)
+    return with_findings(texts, materialize(_merge_spans(occurrences)))
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 5
+) -> DataFrame:
+    """The rows, with all their columns, that hold no window of the benchmark. Repeated rows stay or go together."""
+    # Without their ids, items that share a window give one row for each of its occurrences, and not one each.
+    unnamed = benchmark.select(F.lit(0).alias("item_id"), "text")
+    _, occurrences = _search(documents, unnamed, window_words, gram_words)
+    return without(documents, materialize(occurrences.select(*KEY).distinct()))
+
+
+def _search(
+    documents: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``n_words`` of each input row, and the ``start``, ``end`` and ``item_id`` of each occurring window."""
     if not (window_words > 0 and 0 < gram_words < 1 << _K_BITS):
         raise ValueError(f"window_words must be positive, and gram_words from 1 to {(1 << _K_BITS) - 1}.")
     items = benchmark.select("item_id", plain_words(or_empty("text")).alias("words"))
@@ -44,13 +61,7 @@ def find_contamination(
     hits = materialize(_hits(winnow(texts, lengths, gram_words), materialize(wanted), window_words))
 
     shared = join_lookup(_extend(hits, lengths, gram_words), _item_windows(items), "window").drop("window")
-    return _merge_spans(shared.unionByName(hits.where("is_first").select(*_DOCUMENT), allowMissingColumns=True))
-
-
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The rows, with all their columns, that hold no window of the benchmark. Repeated rows stay or go together."""
-    found = find_contamination(documents, benchmark, window_words)
-    return without(documents, materialize(found.where(F.size("spans") > 0).select(*KEY)))
+    return hits.where("is_first").select(*KEY, "n_words"), shared
 
 
 def winnow(texts: DataFrame, lengths: Sequence[int], gram_words: int) -> DataFrame:
@@ -103,7 +114,7 @@ def _hits(fingerprints: DataFrame, wanted: DataFrame, window_words: int) -> Data
     is_hit = F.col("wanted").isNotNull()
     joined = located.join(broadcast_if_few(wanted), F.col("fingerprint") == F.col("wanted"), "left")
     return joined.where(is_hit | F.col("is_first")).select(
-        *_DOCUMENT, "is_first", "pos", "k", "context_start", F.when(is_hit, F.col("context")).alias("context")
+        *KEY, "n_words", "is_first", "pos", "k", "context_start", F.when(is_hit, F.col("context")).alias("context")
     )
 
 
@@ -114,7 +125,7 @@ def _extend(hits: DataFrame, lengths: Sequence[int], gram_words: int) -> DataFra
         "start", F.expr("explode(sequence(pos + k - length, pos))")
     )
     return runs.where("start >= 0 AND start + length <= n_words").selectExpr(
-        *_DOCUMENT,
+        *KEY,
         "start",
         "start + length AS end",
         "array_join(slice(context, start - context_start + 1, length), ' ') AS window",
@@ -127,17 +138,17 @@ def _item_windows(items: DataFrame) -> DataFrame:
 
 
 def _merge_spans(occurrences: DataFrame) -> DataFrame:
-    """Unite the occurrences that overlap or touch. A row with a null ``start`` only keeps its document listed."""
+    """Unite the occurrences that overlap or touch. Those of repeated rows are dropped before they meet in a task."""
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = occurrences.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
+    marked = occurrences.distinct().withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
     extent = F.struct(F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end"))
     spans = (
         marked.withColumn("span_no", F.sum("opens").over(in_order))
-        .groupBy(*_DOCUMENT, "span_no")
-        .agg(F.when(F.count("start") > 0, extent).alias("span"), F.collect_set("item_id").alias("item_ids"))
+        .groupBy(*KEY, "span_no")
+        .agg(extent.alias("span"), F.collect_set("item_id").alias("item_ids"))
     )
-    return spans.groupBy(*_DOCUMENT).agg(
+    return spans.groupBy(*KEY).agg(
         F.sort_array(F.collect_list("span")).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
     )

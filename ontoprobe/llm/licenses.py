@@ -10,39 +10,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ontoprobe.llm.corpus import KEY, broadcast_if_few, keyed_texts, plain_words
+from ontoprobe.llm.corpus import KEY, broadcast_if_few, keyed_texts, plain_words, with_findings
 from ontoprobe.llm.license_templates import TEMPLATES, Template
-
-_DOCUMENT = [*KEY, "n_words"]
+from ontoprobe.operators.scratch import materialize
 
 
 def scan_licenses(
     documents: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3, max_drift: int = 3
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_key``, ``n_words`` and its verified ``spans`` in text order.
+    """One row per input row: ``doc_id``, ``text_key``, ``n_words`` and its verified ``spans`` in text order.
 
     A span has ``start`` and ``end`` (words from 0, the end excluded), ``template`` (an index into ``templates``),
     ``label`` and ``score``: the words that match in order, over the longer of span and template. Diagonals at
     most ``max_drift`` apart are merged. Spans of different templates may overlap, and all are reported.
 
-    Whole texts are scanned; a null or empty one has no words and no spans. Rows equal in id, null or not, and
-    in text give one row.
+    Whole texts are scanned; a null or empty one has no words and no spans. Ids may be null, and a repeated row
+    is answered each time.
     """
     positions = _template_positions(documents.sparkSession, templates, gram_words)
     texts = keyed_texts(documents).select(*KEY, plain_words("text").alias("words"))
-    # Votes are few, and every later step works within one document, so they are shuffled just this once.
-    votes = _votes(texts, positions, gram_words).repartition(*KEY)
-    diagonals = votes.groupBy(*_DOCUMENT, "template", (F.col("pos") - F.col("template_pos")).alias("diagonal")).agg(
+    matches = materialize(_matches(texts, positions, gram_words))
+    # Every later step works within one document. The votes of repeated rows are dropped before they meet there.
+    votes = matches.where("template IS NOT NULL").distinct().repartition(*KEY)
+    diagonals = votes.groupBy(*KEY, "template", (F.col("pos") - F.col("template_pos")).alias("diagonal")).agg(
         F.collect_list(F.struct("pos", "template_pos")).alias("votes")
     )
-    spans = _merge_neighbours(diagonals, max_drift).select(*_DOCUMENT, _verified_span().alias("span"))
-    return spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    spans = _merge_neighbours(diagonals, max_drift).select(*KEY, _verified_span().alias("span"))
+    found = materialize(spans.groupBy(*KEY).agg(F.sort_array(F.collect_list("span")).alias("spans")))
+    ends = matches.where("template IS NULL").select(*KEY, F.col("pos").cast("long").alias("n_words"))
+    return with_findings(ends, found)
 
 
 def _rolling_grams(gram_words: int) -> Column:
-    """A row of ``pos`` and ``gram`` for each of ``words``, or one of nulls. The last grams end in nulls."""
-    shifted = [F.slice("words", shift + 1, F.size("words")).alias(f"w{shift}") for shift in range(gram_words)]
-    return F.posexplode_outer(F.arrays_zip(*shifted)).alias("pos", "gram")
+    """A row of ``pos`` and ``gram`` for each of ``words`` and for their end. The last grams end in nulls."""
+    with_end = F.concat("words", F.array(F.lit(None).cast("string"))).alias("w0")
+    shifted = [F.slice("words", shift + 1, F.size("words")).alias(f"w{shift}") for shift in range(1, gram_words)]
+    return F.posexplode_outer(F.arrays_zip(with_end, *shifted)).alias("pos", "gram")
 
 
 def _first_words(count: int) -> list[Column]:
@@ -70,16 +73,15 @@ def _template_positions(spark: SparkSession, templates: Sequence[Template], gram
     )
 
 
-def _votes(texts: DataFrame, positions: DataFrame, gram_words: int) -> DataFrame:
-    """The k-grams that a text shares with a template. Its first one stays in any case, to carry ``n_words``."""
+def _matches(texts: DataFrame, positions: DataFrame, gram_words: int) -> DataFrame:
+    """The k-grams that a text shares with a template, and one row without a template for the end of the text."""
     sizes = [size for (size,) in positions.select("template.k").distinct().collect()] or [gram_words]
-    grams = texts.select(*KEY, F.size("words").cast("long").alias("n_words"), _rolling_grams(gram_words))
-    hashed = grams.withColumn("hash", F.explode(F.array(*(F.xxhash64(F.lit(k), *_first_words(k)) for k in sizes))))
-    joined = hashed.join(broadcast_if_few(positions), F.col("hash") == F.col("template_hash"), "left")
+    hashes = F.array(*(F.xxhash64(F.lit(k), *_first_words(k)) for k in sizes))
+    hashed = texts.select(*KEY, _rolling_grams(gram_words)).select("*", F.posexplode(hashes).alias("size_no", "hash"))
     same_words = F.slice(F.array(*_first_words(gram_words)), 1, F.col("template.k")) == F.col("template_words")
-    return joined.where("template_hash IS NOT NULL OR coalesce(pos, 0) = 0").select(
-        *_DOCUMENT, F.when(same_words, F.col("template")).alias("template"), "pos", "template_pos"
-    )
+    joined = hashed.join(broadcast_if_few(positions), (F.col("hash") == F.col("template_hash")) & same_words, "left")
+    is_end = F.expr("gram.w0 IS NULL AND size_no = 0")
+    return joined.where(F.col("template").isNotNull() | is_end).select(*KEY, "template", "pos", "template_pos")
 
 
 def _merge_neighbours(diagonals: DataFrame, max_drift: int) -> DataFrame:
@@ -88,7 +90,7 @@ def _merge_neighbours(diagonals: DataFrame, max_drift: int) -> DataFrame:
     drift = F.col("diagonal") - F.lag("diagonal").over(in_order)
     continues = (F.col("template.min_score") < 1) & (drift <= max_drift) & (drift < F.col("template.length"))
     marked = diagonals.withColumn("opens", F.when(continues, 0).otherwise(1))
-    bands = marked.withColumn("band", F.sum("opens").over(in_order)).groupBy(*_DOCUMENT, "template", "band")
+    bands = marked.withColumn("band", F.sum("opens").over(in_order)).groupBy(*KEY, "template", "band")
     return bands.agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
 
 

@@ -39,15 +39,17 @@ def test_odd_rows_and_close_repeats(spark, tmp_path, configure, threshold):
         (3, "all rights not reserved, cc éby, general public"),
         (4, prose(4, 100_000) + " cc by"),
         (5, "Released under the MIT License."),
+        *[(6, "cc by, all rights reserved")] * 300,
         *odd_rows(),
     ]
     scanned = queries.license_labels(spark, write_tables(tmp_path, documents=corpus_table(rows))).collect()
-    assert bag(row[:6] for row in scanned) == bag(base_columns(*row) for row in set(rows))
+    assert bag(row[:6] for row in scanned) == bag(base_columns(*row) for row in rows)
     assert {row.doc_id: (row.labels, row.score) for row in scanned if row.labels or row.score} == {
         1: ("cc-by", 1),
         2: ("gpl,reserved", 1),
         4: ("cc-by", 1),
         5: ("mit", 1),
+        6: ("cc-by,reserved", 1),
     }
 
 
