@@ -26,8 +26,15 @@ _FURNITURE_WORDS = frozenset(
     "signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# A name such as "has-sidebar" says what is beside an element, not what it is.
-_LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
+# A name such as "has-sidebar" or "tag-social" says what is beside an element or what it is about, not what it is.
+_LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S*")
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# The headings with which a section announces that it is no part of the article.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ )?(?:reader |user )?(?:comments?|replies)(?: \(\d+\))?:?|\d+ responses?|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|advertisement",
+    re.IGNORECASE,
+)
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _GROUPS = CONTAINERS - {"td"} | {"dl", "ol", "table", "ul"}
 # How many times its sum the container of the headline counts, so that a short article can beat a long notice.
@@ -53,14 +60,16 @@ def main_text(html: str) -> str:
     _count(elements)
     left_out = _furniture(elements)
     _weigh(elements, left_out)
-    path = [max(_candidates(elements, left_out), key=_merit)]
+    headlines = _headlines(elements, left_out)
+    titles = _titles(elements, headlines, left_out)
+    path = [_densest(_candidates(elements, headlines, left_out), titles)]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(node.density for node in path)
     left_out.update(
         node for node in elements if node.tag in _GROUPS and node.density < threshold and _is_mostly_links(node)
     )
-    return _render(_content(path, threshold, left_out), left_out) if path[0].density_sum else ""
+    return _render(_content(path, threshold, titles, left_out), left_out) if path[0].density_sum else ""
 
 
 def composite_density(chars: int, link_chars: int, tags: int, links: int, page_link_share: float) -> float:
@@ -126,18 +135,56 @@ def _descendants(elements: list[Element], test: Callable[[Element], bool]) -> se
     return found
 
 
+def _is_marked(node: Element) -> bool:
+    """Whether the markup calls it an article or the main part of the page."""
+    kinds = node.tag, node.attributes.get("role")
+    return "article" in kinds or "main" in kinds or node.attributes.get("itemprop") == "articleBody"
+
+
+def _has_child(node: Element, tag: str) -> bool:
+    return any(isinstance(child, Element) and child.tag == tag for child in node.children)
+
+
+def _opening_heading(node: Element) -> Element | None:
+    shown = (child for child in node.children if (child.strip() if isinstance(child, str) else child.chars))
+    first = next(shown, None)
+    return first if isinstance(first, Element) and first.tag in HEADINGS else None
+
+
+def _name_words(node: Element) -> set[str]:
+    # The id of a heading is usually made from its own words.
+    names = f"{node.attributes.get('class', '')} {'' if node.tag in HEADINGS else node.attributes.get('id', '')}"
+    return set(map(str.lower, _NAME_WORD.findall(_LAYOUT_NAME.sub("", names))))
+
+
 def _furniture(elements: list[Element]) -> set[Element]:
     """The declared furniture with all that is in it. A wrapper of the whole article is none, whatever its name."""
+    body = elements[0]
     titled = _ancestors(elements, lambda node: node.tag in ("h1", "main"))
-    wrappers = _ancestors(elements, lambda node: node.tag in ("article", "main") and node in titled)
-    in_article = _descendants(elements, lambda node: node.tag == "article")
+    headed = _ancestors(elements, lambda node: node.tag in ("h1", "h2"))
+    wrappers = _ancestors(elements, lambda node: node in titled and _is_marked(node))
+    in_marked = _descendants(elements, _is_marked)
+    in_article = _descendants(elements, lambda node: node.tag == "article" and node in titled)
     in_code = _descendants(elements, lambda node: node.tag in ("code", "pre"))
+    with_paragraphs = {node.parent for node in elements if node.tag == "p"} - {body}
+
+    def heads_article(node: Element) -> bool:
+        words = _name_words(node) | {node.tag}
+        is_beside_text = node.parent in with_paragraphs and not node.links
+        return "header" in words and (node in in_marked or is_beside_text or not _ARTICLE_WORDS.isdisjoint(words))
 
     def is_furniture(node: Element) -> bool:
-        if node in wrappers or node in in_code or not _is_declared_furniture(node):
+        if node in wrappers or node in in_code:
             return False
-        fills_page = node.tag != "header" and 2 * node.chars > elements[0].chars and not _is_mostly_links(node)
-        return not (node in titled and (fills_page or node in in_article))
+        # HTML means an article within an article to be a comment on it.
+        if node.tag == "article" and node.parent in in_article:
+            return True
+        if not _is_declared_furniture(node):
+            return node is not body and node not in titled and _announces_furniture(node)
+        if node not in headed:
+            return True
+        share = 0 if node.tag == "header" or _is_mostly_links(node) else node.chars / max(body.chars, 1)
+        return not (share == 1 or heads_article(node) or (node in titled and (share > 0.5 or node in in_article)))
 
     return _descendants(elements, is_furniture)
 
@@ -148,27 +195,64 @@ def _is_declared_furniture(node: Element) -> bool:
         return node.tag in _FURNITURE_TAGS
     if "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or ""):
         return True
-    # The id of a heading is usually made from its own words.
-    names = _LAYOUT_NAME.sub("", f"{attributes.get('class')} {node.tag not in HEADINGS and attributes.get('id')}")
-    named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
-    return named or attributes.get("role") in _FURNITURE_ROLES
+    return attributes.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(_name_words(node))
 
 
-def _candidates(elements: list[Element], left_out: set[Element]) -> list[Element]:
-    """The containers that are no furniture. If one is marked as the article and has the headline, those within it."""
-    containers = [node for node in elements if node.tag in CONTAINERS and node not in left_out]
-    titled = _ancestors(elements, lambda node: node.tag == "h1" and node not in left_out)
-    marked = _descendants(elements, lambda node: node.tag in ("article", "main") and node in titled)
-    return [node for node in containers if node in marked] or containers
+def _announces_furniture(node: Element) -> bool:
+    heading = node.tag in CONTAINERS and _opening_heading(node)
+    own_text = "".join(child for child in heading.children if isinstance(child, str)) if heading else ""
+    return bool(own_text and _FURNITURE_HEADING.fullmatch(" ".join(own_text.split())))
+
+
+def _headlines(elements: list[Element], left_out: set[Element]) -> set[Element]:
+    """The top headings, or else those of the second rank. One that is a link names the site or another page."""
+    found = {node for node in elements if node.tag in ("h1", "h2") and not _is_mostly_links(node)} - left_out
+    return {node for node in found if node.tag == "h1"} or found
 
 
-def _merit(node: Element) -> float:
-    tags = {child.tag for child in node.children if isinstance(child, Element)}
-    return node.density_sum * (_HEADLINE_WEIGHT if node.parent and tags >= {"h1", "p"} else 1)
+def _titles(elements: list[Element], headlines: set[Element], left_out: set[Element]) -> dict[Element, Element]:
+    """For each node without a heading of its own, the headline that stands right before it, bare or wrapped."""
+    wrapped = {node: node for node in headlines}
+    for node in reversed(elements):
+        if node in wrapped and node.parent and node.parent.chars == node.chars:
+            wrapped[node.parent] = wrapped[node]
+    titles, last_child = {}, {}
+    for node in elements:
+        if node.chars and node not in left_out:
+            if (before := last_child.get(node.parent)) in wrapped and not _opening_heading(node):
+                titles[node] = wrapped[before]
+            last_child[node.parent] = node
+    return titles
+
 
+def _candidates(elements: list[Element], headlines: set[Element], left_out: set[Element]) -> list[Element]:
+    """The containers that are no furniture, or just those within what is marked as the article.
 
-def _content(path: list[Element], threshold: float, left_out: set[Element]) -> list[Element]:
-    """The densest subtree, or all of the article if it is only one section of it."""
+    A mark counts if it is the innermost around a headline, or the only one on a page without a top heading.
+    """
+    containers = [node for node in elements if node.tag in CONTAINERS and node not in left_out]
+    titled = _ancestors(elements, lambda node: node in headlines or (node.tag == "h1" and node not in left_out))
+    marked = {node for node in containers if _is_marked(node) and node.chars > node.link_chars}
+    marked = marked & titled or marked
+    marked -= _ancestors(elements, {node.parent for node in marked}.__contains__)
+    if not (marked & titled or (len(marked) == 1 and all(node.tag != "h1" for node in headlines))):
+        return containers
+    within = _descendants(elements, marked.__contains__)
+    return [node for node in containers if node in within]
+
+
+def _densest(candidates: list[Element], titles: dict[Element, Element]) -> Element:
+    """The candidate with the largest sum, where those that hold or follow a top heading count more."""
+    following = {node for node, title in titles.items() if title.tag == "h1" and node.parent.parent}
+    holding = {node for node in candidates if node.parent and _has_child(node, "h1") and _has_child(node, "p")}
+    favoured = holding | following | {node.parent for node in following}
+    return max(candidates, key=lambda node: node.density_sum * (_HEADLINE_WEIGHT if node in favoured else 1))
+
+
+def _content(
+    path: list[Element], threshold: float, titles: dict[Element, Element], left_out: set[Element]
+) -> list[Element]:
+    """The densest subtree with its headline, or all of the article if it is only one section of it."""
     for node in path:
         if node.tag == "article":
             return [node]
@@ -179,13 +263,15 @@ def _content(path: list[Element], threshold: float, left_out: set[Element]) -> l
         if len(sections) > 1 and (node.attributes or node.tag == "section" or _is_plain(node.parent, left_out)):
             content = [each for each in siblings if each in sections or each.tag in BLOCKS - CONTAINERS]
         elif node is path[0]:
-            content = [each for each in siblings if each is node or each.tag == "h1"]
-    return content
+            content = [each for each in siblings if each is node or (each.tag == "h1" and not _is_mostly_links(each))]
+    title = titles.get(content[0])
+    return [title, *content] if title else content
 
 
 def _are_alike(one: Element, other: Element) -> bool:
     kinds = {node.attributes.get("class") or node.attributes.get("id") for node in (one, other)}
-    return one.tag == other.tag != "td" and (one.tag == "section" or len(kinds) == 1)
+    is_same_element = one.tag == other.tag != "td" and _is_marked(one) == _is_marked(other)
+    return is_same_element and (one.tag == "section" or len(kinds) == 1)
 
 
 def _is_plain(node: Element, left_out: set[Element]) -> bool:
