@@ -4,6 +4,10 @@ The texts are encoded once into blocks. Each block sends its distinct n-grams wi
 that own their hashes, so even the commonest travels once per block. A shard adds them up and replies with the
 corpus counts. From the replies a block builds its part of the backoff automaton and traverses it. Nothing
 is pruned, sampled or broadcast.
+
+If every block wrote to every shard, the number of messages would grow with the square of the corpus. So a
+sender has at most ``fan_out`` addressees. Where there are more shards, relays merge the requests of many
+blocks for a range of hashes, ask on like one block, and hand the replies back.
 """
 
 import math
@@ -39,6 +43,7 @@ def score_texts(
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = 10 << 20,
     shard_grams: int = 1_500_000,
+    fan_out: int = 8192,
 ) -> DataFrame:
     """Learn from the rows for which ``held_out`` is not true, and score every input row.
 
@@ -48,10 +53,10 @@ def score_texts(
     just the end. Ids may be null, and a repeated row is counted and scored each time. Equal texts tie. Without
     any training row all scores are 0. N-grams are told apart by 63-bit hashes.
 
-    ``block_bytes`` of text and ``shard_grams`` bound the memory of a task and change no result.
+    ``block_bytes`` of text and ``shard_grams`` bound the memory of a task. Like ``fan_out``, they change no result.
     """
-    if order < 1:
-        raise ValueError("The order must be at least 1.")
+    if order < 1 or fan_out < 2:
+        raise ValueError("The order must be at least 1, and the fan-out at least 2.")
     texts = documents.select(
         F.col("doc_id").cast("long"), held_out.eqNullSafe(True).alias("held_out"), or_empty("text").alias("text")
     )
@@ -59,17 +64,20 @@ def score_texts(
     blocks = materialize(encoded.withColumn("block", F.monotonically_increasing_id()))
 
     shards = math.ceil((blocks.agg(F.sum("size")).first()[0] or 1) * max(order - 1, 1) / shard_grams)
+    hops = max(math.ceil(math.log(shards, fan_out)), 1)
+    addressees = min(math.ceil(shards ** (1 / hops)), fan_out)
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_requests(batch.slice(row, 1), order, shards) for batch in batches for row in range(len(batch)))
+        rows = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+        return (_block_requests(block, order, addressees) for block in rows)
 
-    replies = materialize(blocks.mapInArrow(request, _REQUEST).groupBy("shard").applyInArrow(_replies, _REPLY))
+    replies = _answer(blocks.mapInArrow(request, _REQUEST), addressees, addressees, hops - 1)
     tokens, vocabulary = replies.agg(F.sum("tokens"), F.sum("vocabulary")).first()
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         stream, lengths, grams = _decode_block(block, order)
         counts = np.empty(len(grams.keys))
-        counts[np.argsort(grams.keys)] = np.concatenate(list(map(_unpack, answers.sort_by("shard")["counts"])))
+        counts[np.argsort(grams.keys)] = _answered_counts(answers)
         automaton = BackoffAutomaton(grams, counts, tokens, vocabulary, smoothing)
         starts = np.cumsum(lengths) - lengths
         return pa.table(
@@ -114,42 +122,82 @@ def _decode_block(block: pa.RecordBatch | pa.Table, order: int) -> tuple[np.ndar
     return tokens, lengths, NGrams(tokens, counted, _unpack(block["word_hashes"][0]).astype(np.uint64), order)
 
 
-def _requests(block: pa.RecordBatch, order: int, shards: int) -> pa.RecordBatch:
-    """A row for each shard that owns some of the block's n-grams. Their sorted keys travel as differences."""
+def _answer(requests: DataFrame, ranges: int, addressees: int, relay_levels: int) -> DataFrame:
+    """The stored replies to requests for ``ranges`` of hashes. Each level of relays cuts the ranges finer."""
+    if not relay_levels:
+        return materialize(requests.groupBy("shard").applyInArrow(_shard_replies, _REPLY))
+
+    def ask_on(asked: pa.Table) -> pa.Table:
+        keys, totals, _ = _merge(asked)
+        return pa.table(_requests(asked["relay"][0], keys, totals, ranges * addressees))
+
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, vocabulary = (pc.sum(answers[name]).as_py() for name in ("tokens", "vocabulary"))
+        _, _, places = _merge(asked)
+        return _replies(asked, _answered_counts(answers), places, tokens, vocabulary)
+
+    # A range has as many relays as shards, so a relay is as large as a shard.
+    relays = addressees**relay_levels
+    relay = F.col("shard") * relays + F.pmod(F.xxhash64("block"), F.lit(relays))
+    relayed = materialize(requests.withColumn("relay", relay)).groupBy("relay")
+    answers = _answer(relayed.applyInArrow(ask_on, _REQUEST), ranges * addressees, addressees, relay_levels - 1)
+    return materialize(relayed.cogroup(answers.groupBy("block")).applyInArrow(hand_back, _REPLY))
+
+
+def _block_requests(block: pa.RecordBatch, order: int, ranges: int) -> pa.RecordBatch:
     _, _, grams = _decode_block(block, order)
     by_key = np.argsort(grams.keys)
-    keys, counts = grams.keys[by_key], grams.counts[by_key]
-    owners = (keys >> np.uint64(32)).astype(np.int64) * shards >> 32
+    return _requests(block["block"][0], grams.keys[by_key], grams.counts[by_key], ranges)
+
+
+def _requests(sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """A row for each range of hashes that holds some of the sorted ``keys``, which travel as differences."""
+    owners = (keys >> np.uint64(32)).astype(np.int64) * ranges >> 32
     starts = np.flatnonzero(np.diff(owners, prepend=-1))
     parts = [slice(start, end) for start, end in pairwise([*starts, len(keys)])]
     return pa.record_batch(
         {
             "shard": owners[starts],
-            "block": pa.repeat(block["block"][0], len(parts)),
+            "block": pa.repeat(sender, len(parts)),
             "keys": [_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
             "counts": [_pack(counts[part]) for part in parts],
         }
     )
 
 
-def _replies(requests: pa.Table) -> pa.Table:
-    """The corpus counts in the order asked. The first reply also has the shard's training tokens and words."""
+def _merge(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys in order, their summed counts, and where among them the keys of each request stand."""
     asked = [np.cumsum(_unpack(keys), dtype=np.uint64) for keys in requests["keys"]]
     keys, numbers = np.unique(np.concatenate(asked), return_inverse=True)
     totals = np.bincount(numbers, np.concatenate(list(map(_unpack, requests["counts"])))).astype(np.int64)
+    return keys, totals, np.split(numbers, np.cumsum(list(map(len, asked)))[:-1])
+
+
+def _shard_replies(requests: pa.Table) -> pa.Table:
+    keys, totals, places = _merge(requests)
     unigrams = totals[keys % 2 == 1]
+    return _replies(requests, totals, places, unigrams.sum(), np.count_nonzero(unigrams))
+
+
+def _replies(requests: pa.Table, totals: np.ndarray, places: list[np.ndarray], tokens: int, words: int) -> pa.Table:
+    """The corpus counts in the order asked. The first reply also carries a share of the training tokens and words."""
     is_first = np.arange(len(requests)) == 0
     return pa.table(
         {
             "shard": requests["shard"],
             "block": requests["block"],
-            "counts": [_pack(totals[part]) for part in np.split(numbers, np.cumsum(list(map(len, asked)))[:-1])],
-            "tokens": is_first * unigrams.sum(),
-            "vocabulary": is_first * np.count_nonzero(unigrams),
+            "counts": [_pack(totals[part]) for part in places],
+            "tokens": is_first * tokens,
+            "vocabulary": is_first * words,
         }
     )
 
 
+def _answered_counts(answers: pa.Table) -> np.ndarray:
+    """The counts that one sender got back, in the order of its keys."""
+    return np.concatenate(list(map(_unpack, answers.sort_by("shard")["counts"])))
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress natural numbers byte place by byte place, since the high places hold little."""
     width = np.min_scalar_type(numbers.max()).itemsize

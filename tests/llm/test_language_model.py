@@ -60,6 +60,14 @@ def test_odd_rows_over_many_blocks_and_shards(spark, order):
     assert_same_scores(scores.collect(), expected)
 
 
+@pytest.mark.parametrize("fan_out", [2, 3])
+def test_relays_change_no_score(spark, fan_out):
+    rows = [(n, prose(n, n % 40, 30)) for n in range(150)] + odd_rows(20_000)
+    sizes = {"block_bytes": 2000, "shard_grams": 3000, "fan_out": fan_out}
+    scores = score_texts(corpus(spark, rows), F.col("doc_id") % 4 == 0, **sizes)
+    assert_same_scores(scores.collect(), plain_scores(rows, lambda doc_id: doc_id is not None and doc_id % 4 == 0, 2))
+
+
 def test_the_probabilities_after_any_history_sum_to_one():
     tokens = np.append(np.random.default_rng(0).integers(0, 5, 60), END).astype(np.int32)
     unknown = 5
