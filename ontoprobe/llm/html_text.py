@@ -3,42 +3,25 @@
 Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (SIGIR 2011). A node's density is its
 characters per tag, lowered by its links. The content is the subtree whose children's densities have the
 largest sum, and the least density on the path from there to the body is the threshold for what belongs to it.
-Density cannot tell an article from a wordy notice or comment, so what the markup declares as such is left out.
+Density cannot tell an article from a wordy notice or comment, so what the markup declares as such is left out,
+and the search stays within what the markup or the page's title points to as the article.
 """
 
 import math
-import re
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from ontoprobe.llm.batches import map_texts, utf8
 from ontoprobe.llm.corpus import or_empty
-from ontoprobe.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Element, parse_elements
-
-# The element names, ARIA roles and words of class names or ids that declare page furniture.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad adbox ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disqus foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# A name such as "has-sidebar" or "tag-social" says what is beside an element or what it is about, not what it is.
-_LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S*")
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-# The headings with which a section announces that it is no part of the article.
-_FURNITURE_HEADING = re.compile(
-    r"(?:\d+ )?(?:reader |user )?(?:comments?|replies)(?: \(\d+\))?:?|\d+ responses?|leave a (?:comment|reply)"
-    r"|related (?:articles|posts|stories)|advertisement",
-    re.IGNORECASE,
-)
-_NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+from ontoprobe.llm.html_furniture import furniture, is_marked
+from ontoprobe.llm.html_tree import BLOCKS, CONTAINERS, Element, ancestors, descendants, parse_elements
+
+_TEXT_BLOCKS = BLOCKS - CONTAINERS
 _GROUPS = CONTAINERS - {"td"} | {"dl", "ol", "table", "ul"}
 # How many times its sum the container of the headline counts, so that a short article can beat a long notice.
 _HEADLINE_WEIGHT = 4
+# A line is a bar of links if it has this many, and no more characters between them than this for each.
+_BAR_LINKS, _BAR_SEPARATOR_CHARS = 3, 5
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -57,8 +40,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     elements = parse_elements(html)
-    _count(elements)
-    left_out = _furniture(elements)
+    left_out = furniture(elements)
     _weigh(elements, left_out)
     headlines = _headlines(elements, left_out)
     titles = _titles(elements, headlines, left_out)
@@ -66,9 +48,7 @@ def main_text(html: str) -> str:
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(node.density for node in path)
-    left_out.update(
-        node for node in elements if node.tag in _GROUPS and node.density < threshold and _is_mostly_links(node)
-    )
+    left_out.update(node for node in elements if node.density < threshold and _is_navigation(node))
     return _render(_content(path, threshold, titles, left_out), left_out) if path[0].density_sum else ""
 
 
@@ -82,25 +62,10 @@ def composite_density(chars: int, link_chars: int, tags: int, links: int, page_l
     return chars / tags * math.log1p(unlinked) / math.log(math.log(linked + math.e))
 
 
-def _visible_length(text: str) -> int:
-    return len(text.strip())
-
-
-def _is_mostly_links(node: Element) -> bool:
-    return 2 * node.link_chars > node.chars
-
-
-def _count(elements: list[Element]) -> None:
-    for node in reversed(elements):
-        node.chars += sum(_visible_length(child) for child in node.children if isinstance(child, str))
-        is_link = node.tag == "a" and "href" in node.attributes
-        if is_link:
-            node.link_chars = node.chars
-        if parent := node.parent:
-            parent.chars += node.chars
-            parent.link_chars += node.link_chars
-            parent.tags += node.tags + 1
-            parent.links += node.links + is_link
+def _is_navigation(node: Element) -> bool:
+    is_bar = node.links >= _BAR_LINKS and node.chars - node.link_chars <= _BAR_SEPARATOR_CHARS * node.links
+    is_line = node.tag == "p" or (node.tag == "td" and node.chars == node.parent.chars)
+    return node.is_mostly_links and (node.tag in _GROUPS or (is_line and is_bar))
 
 
 def _weigh(elements: list[Element], left_out: set[Element]) -> None:
@@ -109,104 +74,16 @@ def _weigh(elements: list[Element], left_out: set[Element]) -> None:
     for node in elements:
         node.density = composite_density(node.chars, node.link_chars, node.tags, node.links, link_share)
         if node.tag in CONTAINERS:
-            lengths = (_visible_length(child) for child in node.children if isinstance(child, str))
-            node.density_sum += sum(composite_density(length, 0, 0, 0, link_share) for length in lengths)
+            node.density_sum += sum(composite_density(length, 0, 0, 0, link_share) for length in node.text_lengths())
         if node.parent and node not in left_out:
             # A container also pays for its own tag, or the parent of a one-paragraph article would outweigh it.
             tags = max(node.tags, 1)
             node.parent.density_sum += node.density * (tags / (tags + 1) if node.tag in CONTAINERS else 1)
 
 
-def _ancestors(elements: list[Element], test: Callable[[Element], bool]) -> set[Element]:
-    """The nodes that pass the test, and all above them."""
-    found = set()
-    for node in reversed(elements):
-        if node in found or test(node):
-            found.update((node, node.parent))
-    return found
-
-
-def _descendants(elements: list[Element], test: Callable[[Element], bool]) -> set[Element]:
-    """The nodes that pass the test, and all below them."""
-    found = set()
-    for node in elements:
-        if node.parent in found or test(node):
-            found.add(node)
-    return found
-
-
-def _is_marked(node: Element) -> bool:
-    """Whether the markup calls it an article or the main part of the page."""
-    kinds = node.tag, node.attributes.get("role")
-    return "article" in kinds or "main" in kinds or node.attributes.get("itemprop") == "articleBody"
-
-
-def _has_child(node: Element, tag: str) -> bool:
-    return any(isinstance(child, Element) and child.tag == tag for child in node.children)
-
-
-def _opening_heading(node: Element) -> Element | None:
-    shown = (child for child in node.children if (child.strip() if isinstance(child, str) else child.chars))
-    first = next(shown, None)
-    return first if isinstance(first, Element) and first.tag in HEADINGS else None
-
-
-def _name_words(node: Element) -> set[str]:
-    # The id of a heading is usually made from its own words.
-    names = f"{node.attributes.get('class', '')} {'' if node.tag in HEADINGS else node.attributes.get('id', '')}"
-    return set(map(str.lower, _NAME_WORD.findall(_LAYOUT_NAME.sub("", names))))
-
-
-def _furniture(elements: list[Element]) -> set[Element]:
-    """The declared furniture with all that is in it. A wrapper of the whole article is none, whatever its name."""
-    body = elements[0]
-    titled = _ancestors(elements, lambda node: node.tag in ("h1", "main"))
-    headed = _ancestors(elements, lambda node: node.tag in ("h1", "h2"))
-    wrappers = _ancestors(elements, lambda node: node in titled and _is_marked(node))
-    in_marked = _descendants(elements, _is_marked)
-    in_article = _descendants(elements, lambda node: node.tag == "article" and node in titled)
-    in_code = _descendants(elements, lambda node: node.tag in ("code", "pre"))
-    with_paragraphs = {node.parent for node in elements if node.tag == "p"} - {body}
-
-    def heads_article(node: Element) -> bool:
-        words = _name_words(node) | {node.tag}
-        is_beside_text = node.parent in with_paragraphs and not node.links
-        return "header" in words and (node in in_marked or is_beside_text or not _ARTICLE_WORDS.isdisjoint(words))
-
-    def is_furniture(node: Element) -> bool:
-        if node in wrappers or node in in_code:
-            return False
-        # HTML means an article within an article to be a comment on it.
-        if node.tag == "article" and node.parent in in_article:
-            return True
-        if not _is_declared_furniture(node):
-            return node is not body and node not in titled and _announces_furniture(node)
-        if node not in headed:
-            return True
-        share = 0 if node.tag == "header" or _is_mostly_links(node) else node.chars / max(body.chars, 1)
-        return not (share == 1 or heads_article(node) or (node in titled and (share > 0.5 or node in in_article)))
-
-    return _descendants(elements, is_furniture)
-
-
-def _is_declared_furniture(node: Element) -> bool:
-    attributes = node.attributes
-    if node.tag in _FURNITURE_TAGS or not attributes:
-        return node.tag in _FURNITURE_TAGS
-    if "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or ""):
-        return True
-    return attributes.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(_name_words(node))
-
-
-def _announces_furniture(node: Element) -> bool:
-    heading = node.tag in CONTAINERS and _opening_heading(node)
-    own_text = "".join(child for child in heading.children if isinstance(child, str)) if heading else ""
-    return bool(own_text and _FURNITURE_HEADING.fullmatch(" ".join(own_text.split())))
-
-
 def _headlines(elements: list[Element], left_out: set[Element]) -> set[Element]:
     """The top headings, or else those of the second rank. One that is a link names the site or another page."""
-    found = {node for node in elements if node.tag in ("h1", "h2") and not _is_mostly_links(node)} - left_out
+    found = {node for node in elements if node.tag in ("h1", "h2") and not node.is_mostly_links} - left_out
     return {node for node in found if node.tag == "h1"} or found
 
 
@@ -214,63 +91,143 @@ def _titles(elements: list[Element], headlines: set[Element], left_out: set[Elem
     """For each node without a heading of its own, the headline that stands right before it, bare or wrapped."""
     wrapped = {node: node for node in headlines}
     for node in reversed(elements):
-        if node in wrapped and node.parent and node.parent.chars == node.chars:
+        if node in wrapped and node.parent and not _outweighs(node.parent, wrapped[node]):
             wrapped[node.parent] = wrapped[node]
     titles, last_child = {}, {}
     for node in elements:
         if node.chars and node not in left_out:
-            if (before := last_child.get(node.parent)) in wrapped and not _opening_heading(node):
+            if (before := last_child.get(node.parent)) in wrapped and not node.opening_heading():
                 titles[node] = wrapped[before]
             last_child[node.parent] = node
     return titles
 
 
+def _outweighs(node: Element, heading: Element) -> bool:
+    """Whether a node is more than a wrapper of its heading, with a byline or date at most."""
+    return node.chars > 2 * heading.chars
+
+
 def _candidates(elements: list[Element], headlines: set[Element], left_out: set[Element]) -> list[Element]:
-    """The containers that are no furniture, or just those within what is marked as the article.
+    """The containers that are no furniture, or just those within what is marked or named as the article.
 
     A mark counts if it is the innermost around a headline, or the only one on a page without a top heading.
     """
     containers = [node for node in elements if node.tag in CONTAINERS and node not in left_out]
-    titled = _ancestors(elements, lambda node: node in headlines or (node.tag == "h1" and node not in left_out))
-    marked = {node for node in containers if _is_marked(node) and node.chars > node.link_chars}
+    titled = ancestors(elements, lambda node: node in headlines or (node.tag == "h1" and node not in left_out))
+    marked = {node for node in containers if is_marked(node) and node.chars > node.link_chars}
     marked = marked & titled or marked
-    marked -= _ancestors(elements, {node.parent for node in marked}.__contains__)
-    if not (marked & titled or (len(marked) == 1 and all(node.tag != "h1" for node in headlines))):
-        return containers
-    within = _descendants(elements, marked.__contains__)
-    return [node for node in containers if node in within]
+    marked -= ancestors(elements, {node.parent for node in marked}.__contains__)
+    if marked & titled or (len(marked) == 1 and all(node.tag != "h1" for node in headlines)):
+        containers = _within(marked, containers, elements)
+    named = _named_by_title(containers, elements[0].attributes.get("title", ""), left_out)
+    return _within({named}, containers, elements) if named else containers
+
+
+def _within(tops: set[Element], nodes: list[Element], elements: list[Element]) -> list[Element]:
+    below = descendants(elements, tops.__contains__)
+    return [node for node in nodes if node in below]
+
+
+def _named_by_title(containers: list[Element], title: str, left_out: set[Element]) -> Element | None:
+    """The only container of a headline and paragraphs, if that headline makes up most of the page's title.
+
+    Where another has more paragraphs, this one may be just the head of the article, and density must decide.
+    """
+    paragraphs = {node: sum(child.tag == "p" for child in node.child_elements()) for node in containers}
+    headed = [node for node in containers if paragraphs[node] and node.has_child("h1", "h2")]
+    if len(headed) != 1 or paragraphs[headed[0]] < max(paragraphs.values()):
+        return None
+    headline = _render([child for child in headed[0].child_elements() if child.tag in ("h1", "h2")][:1], left_out)
+    return headed[0] if 2 * len(headline) > len(title) and headline in title else None
 
 
 def _densest(candidates: list[Element], titles: dict[Element, Element]) -> Element:
     """The candidate with the largest sum, where those that hold or follow a top heading count more."""
-    following = {node for node, title in titles.items() if title.tag == "h1" and node.parent.parent}
-    holding = {node for node in candidates if node.parent and _has_child(node, "h1") and _has_child(node, "p")}
+
+    def is_headed_by(node: Element, heading: Element) -> bool:
+        return heading.tag == "h1" and node.parent is not None and _outweighs(node, heading)
+
+    following = {node for node, title in titles.items() if is_headed_by(node.parent, title)}
+    with_paragraphs = (node for node in candidates if node.has_child("p"))
+    holding = {node for node in with_paragraphs if any(is_headed_by(node, child) for child in node.child_elements())}
     favoured = holding | following | {node.parent for node in following}
     return max(candidates, key=lambda node: node.density_sum * (_HEADLINE_WEIGHT if node in favoured else 1))
 
 
 def _content(
     path: list[Element], threshold: float, titles: dict[Element, Element], left_out: set[Element]
-) -> list[Element]:
+) -> list[Element | str]:
     """The densest subtree with its headline, or all of the article if it is only one section of it."""
     for node in path:
         if node.tag == "article":
             return [node]
+    if len(path) == 1 and path[0].has_child("p"):
+        return _without_margins(path[0].children, threshold)
     content = path[:1]
     for node in path[:-1]:
-        siblings = [each for each in node.parent.children if isinstance(each, Element) and each not in left_out]
-        sections = {each for each in siblings if _are_alike(each, node) and each.density >= threshold}
-        if len(sections) > 1 and (node.attributes or node.tag == "section" or _is_plain(node.parent, left_out)):
-            content = [each for each in siblings if each in sections or each.tag in BLOCKS - CONTAINERS]
+        siblings = [each for each in node.parent.child_elements() if each not in left_out]
+        sections = {each for each in _sections(node, siblings, left_out) if each.density >= threshold}
+        if len(sections) > 1:
+            content = [each for each in siblings if each in sections or each.tag in _TEXT_BLOCKS]
         elif node is path[0]:
-            content = [each for each in siblings if each is node or (each.tag == "h1" and not _is_mostly_links(each))]
-    title = titles.get(content[0])
+            content = _with_lead(node, siblings)
+    title = titles.get(content[0]) if content else None
     return [title, *content] if title else content
 
 
+def _sections(node: Element, siblings: list[Element], left_out: set[Element]) -> list[Element]:
+    """The siblings that could be parts of one text with the node, and not other regions of the page."""
+    alike = [each for each in siblings if _are_alike(each, node)]
+    if node.attributes or node.tag == "section" or _is_paragraph_row(node):
+        return alike
+    if not _is_plain(node.parent, left_out):
+        return []
+    if node in alike and node.has_child("h1"):
+        return [node, *(each for each in alike[alike.index(node) :] if each.has_child("p", "h2") or each.own_text())]
+    return alike
+
+
+def _is_paragraph_row(node: Element) -> bool:
+    """Whether it is a table row that holds just one paragraph, as where a table lays out running text."""
+    cells = [cell for cell in node.child_elements() if cell.chars] if node.tag == "tr" else []
+    return len(cells) == 1 and sum(each.tag in BLOCKS for each in cells[0].child_elements() if each.chars) <= 1
+
+
+def _with_lead(node: Element, siblings: list[Element]) -> list[Element]:
+    """The node with the blocks of text from a top heading on: up to the node, or to the end of their container."""
+    content, is_open = [], False
+    for each in siblings:
+        is_open |= each.tag == "h1" and not each.is_mostly_links
+        if each is node or (is_open and each.tag in _TEXT_BLOCKS - _GROUPS):
+            content.append(each)
+        if each is node and not node.parent.parent:
+            is_open = False
+    return content
+
+
+def _without_margins(children: list[Element | str], threshold: float) -> list[Element | str]:
+    """Of an article right in the body, all from the first to the last line of text. Thin regions around it go."""
+
+    def is_text(child: Element | str) -> bool:
+        if isinstance(child, str):
+            return any(map(str.isalnum, child))
+        if child.tag in CONTAINERS or child.tag == "address":
+            return child.density >= threshold or child.has_child("h1")
+        return child.tag == "p" or child.chars > child.link_chars
+
+    def line_end(at: int, step: int) -> int:
+        while 0 <= at + step < len(children) and not (is_block[at] or is_block[at + step]):
+            at += step
+        return at
+
+    is_block = [isinstance(child, Element) and child.tag in BLOCKS for child in children]
+    places = [at for at, child in enumerate(children) if is_text(child)]
+    return children[line_end(places[0], -1) : line_end(places[-1], 1) + 1]
+
+
 def _are_alike(one: Element, other: Element) -> bool:
     kinds = {node.attributes.get("class") or node.attributes.get("id") for node in (one, other)}
-    is_same_element = one.tag == other.tag != "td" and _is_marked(one) == _is_marked(other)
+    is_same_element = one.tag == other.tag != "td" and is_marked(one) == is_marked(other)
     return is_same_element and (one.tag == "section" or len(kinds) == 1)
 
 
@@ -279,7 +236,7 @@ def _is_plain(node: Element, left_out: set[Element]) -> bool:
     return node.parent is not None and node.tag in CONTAINERS and left_out.isdisjoint(node.children)
 
 
-def _render(content: list[Element], left_out: set[Element]) -> str:
+def _render(content: list[Element | str], left_out: set[Element]) -> str:
     parts, pending = [], content[::-1]
     while pending:
         node = pending.pop()

@@ -5,6 +5,7 @@ The standard library's parser takes quadratic time on unclosed tags, and shows a
 
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -47,7 +48,7 @@ _IMPLIED_ENDS = {
 
 @dataclass(eq=False)
 class Element:
-    """A node, with the counts and densities of its subtree once they are measured."""
+    """A node with the counts of its subtree, and its densities once they are measured."""
 
     tag: str
     attributes: dict[str, str]
@@ -60,9 +61,34 @@ class Element:
     density: float = 0.0
     density_sum: float = 0.0
 
+    @property
+    def is_mostly_links(self) -> bool:
+        return 2 * self.link_chars > self.chars
+
+    def child_elements(self) -> Iterator["Element"]:
+        return (child for child in self.children if isinstance(child, Element))
+
+    def has_child(self, *tags: str) -> bool:
+        return any(child.tag in tags for child in self.child_elements())
+
+    def text_lengths(self) -> Iterator[int]:
+        """The length of each run of text that stands right in it, without outer white space."""
+        return (len(child.strip()) for child in self.children if isinstance(child, str))
+
+    def own_text(self) -> str:
+        return " ".join("".join(child for child in self.children if isinstance(child, str)).split())
+
+    def opening_heading(self) -> "Element | None":
+        shown = (child for child in self.children if (child.strip() if isinstance(child, str) else child.chars))
+        first = next(shown, None)
+        return first if isinstance(first, Element) and first.tag in HEADINGS else None
+
 
 def parse_elements(html: str) -> list[Element]:
-    """The elements that a reader can see, in page order. The first is the body, whether the page has one or not."""
+    """The elements that a reader can see, in page order.
+
+    The first is the body, whether the page has one or not. Its attribute ``title`` is the title of the page.
+    """
     builder, at = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, at):
         builder.add_text(html[at : markup.start()])
@@ -75,10 +101,48 @@ def parse_elements(html: str) -> list[Element]:
                 builder.end(tag)
             elif tag in _RAW_TEXT_ENDS:
                 at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+                if tag == "title":
+                    builder.elements[0].attributes.setdefault(tag, " ".join(_decode(html[markup.end() : at]).split()))
     builder.add_text(html[at:])
+    _count(builder.elements)
     return builder.elements
 
 
+def ancestors(elements: list[Element], test: Callable[[Element], bool]) -> set[Element]:
+    """The nodes that pass the test, and all above them."""
+    found = set()
+    for node in reversed(elements):
+        if node in found or test(node):
+            found.update((node, node.parent))
+    return found
+
+
+def descendants(elements: list[Element], test: Callable[[Element], bool]) -> set[Element]:
+    """The nodes that pass the test, and all below them."""
+    found = set()
+    for node in elements:
+        if node.parent in found or test(node):
+            found.add(node)
+    return found
+
+
+def _decode(text: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _count(elements: list[Element]) -> None:
+    for node in reversed(elements):
+        node.chars += sum(node.text_lengths())
+        is_link = node.tag == "a" and "href" in node.attributes
+        if is_link:
+            node.link_chars = node.chars
+        if parent := node.parent:
+            parent.chars += node.chars
+            parent.link_chars += node.link_chars
+            parent.tags += node.tags + 1
+            parent.links += node.links + is_link
+
+
 class _TreeBuilder:
     """Open elements are indexed by name, so no nesting, however deep or broken, takes more than linear time."""
 
@@ -110,7 +174,7 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         if text and not self._unseen:
-            self._open[-1].children.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)))
+            self._open[-1].children.append(_decode(text))
 
     def _end_implied_by(self, tag: str) -> None:
         if tag in BLOCKS and tag != "br":
