@@ -1,8 +1,6 @@
 """Cut a corpus into contiguous shards of nearly equal size by global prefix sums."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoprobe.llm.corpus import KEY, or_empty
@@ -30,10 +28,9 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     rows = documents.select(
         "doc_id",
         F.xxhash64(text).alias("text_key"),
-        F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)).alias("position"),
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.struct("*").alias("document"),
-    )
+    ).withColumn("position", key_position())
     sizes = materialize(rows.drop("document"))
     n_rows, total = sizes.selectExpr("count(*)", "coalesce(sum(size), 1)").first()
     tasks = shuffle_partitions(documents.sparkSession)
@@ -50,6 +47,13 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     return placed.selectExpr("shard", "rows_before - first_row AS slot", "size", "document")
 
 
+def key_position() -> Column:
+    """A number that never falls as ``KEY`` rises, so that rows of one id, or of none, can be cut into many ranges."""
+    fraction = F.col("text_key") / 2.0**64 + 0.5
+    # A quarter is lost in rounding wherever two ids share a double, so it never puts them out of order.
+    return F.coalesce(F.col("doc_id").cast("double") + fraction / 4, (fraction - 2) * 2.0**64)
+
+
 def write_shards(documents: DataFrame, path: str, shards: int) -> DataFrame:
     """Write ``assign_shards`` to the new folder ``path`` as Parquet under ``shard=N``, and return it read back."""
     placed = assign_shards(documents, shards)

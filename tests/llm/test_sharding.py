@@ -5,7 +5,7 @@ from itertools import accumulate
 import pytest
 
 from ontoprobe.llm import queries
-from ontoprobe.llm.sharding import assign_shards, write_shards
+from ontoprobe.llm.sharding import assign_shards, key_position, write_shards
 from tests.llm.support import assert_matches_sql, corpus, odd_rows, prose, read_rows
 from tests.support.compare import bag
 
@@ -36,6 +36,23 @@ def test_written_shards_hold_every_row_in_order_and_in_balance(spark, tmp_path,
     assert all(abs(filled[shard] - total / shards) <= max(sizes) for shard in range(shards))
 
 
+def test_a_null_or_repeated_id_spreads_over_positions_that_keep_the_order(spark):
+    ids = [None, -(2**63), -(2**53) - 1, -(2**53), -1, 0, 1, 2**52, 2**52 + 1, 2**53, 2**53 + 1, 2**63 - 1]
+    text_keys = [-(2**63), *range(-(2**62), 2**62, 2**57), 2**63 - 1]
+    keys = spark.createDataFrame([(n, key) for n in ids for key in text_keys], "doc_id BIGINT, text_key BIGINT")
+    placed = keys.select("doc_id", key_position()).collect()
+    positions = [position for _, position in placed]
+    assert positions == sorted(positions)
+    assert all(len({position for n, position in placed if n == hot}) == len(text_keys) for hot in (None, 0, 1))
+
+
+def test_slots_are_gapless_where_most_ids_are_null_or_equal(spark):
+    documents = corpus(spark, [([None, 7, n][n % 3], f"text {n:04}") for n in range(3000)])
+    placed = sorted(assign_shards(documents, 6).select("shard", "slot", "document.doc_id").collect())
+    assert [row[:2] for row in placed] == [divmod(n, 500) for n in range(3000)]
+    assert [row.doc_id for row in placed] == [None] * 1000 + sorted([7] * 1000 + list(range(2, 3000, 3)))
+
+
 def test_empty_table(spark, tmp_path):
     assert write_shards(corpus(spark, []), str(tmp_path / "shards"), 4).collect() == []
 
