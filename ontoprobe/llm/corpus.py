@@ -30,10 +30,14 @@ def plain_words(text: Column | str) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def broadcast_if_few(narrow_rows: DataFrame) -> DataFrame:
-    """Count a table of short rows, and mark it for broadcast if they are few and the session allows any."""
+def may_broadcast(narrow_rows: DataFrame) -> bool:
+    """Count a table of short rows, and tell whether they are few and the session allows any broadcast."""
     allowed = narrow_rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return F.broadcast(narrow_rows) if allowed and narrow_rows.count() <= _BROADCAST_ROWS else narrow_rows
+    return allowed and narrow_rows.count() <= _BROADCAST_ROWS
+
+
+def broadcast_if_few(narrow_rows: DataFrame) -> DataFrame:
+    return F.broadcast(narrow_rows) if may_broadcast(narrow_rows) else narrow_rows
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ontoprobe.llm.corpus import KEY, broadcast_if_few, keyed_texts, or_empty, plain_words, with_findings, without
+from ontoprobe.llm.corpus import KEY, keyed_texts, may_broadcast, or_empty, plain_words, with_findings, without
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
 
 # A k-gram competes as one long: its hash, then its position, which settles ties to the left, then k.
 _POSITION_BITS, _K_BITS = 31, 6
+# The most rows of two longs that a Bloom filter has. With ten million fingerprints it lets about 1% of others pass.
+_FILTER_BLOCKS = 1 << 21
 
 
 def find_contamination(
@@ -56,7 +58,7 @@ def _search(
     lengths = sorted(length for (length,) in items.select("length").distinct().collect()) or [window_words]
 
     own_size = F.col("k") == F.least("length", F.lit(gram_words))
-    wanted = winnow(items, lengths, gram_words).where(own_size).select(F.col("fingerprint").alias("wanted")).distinct()
+    wanted = winnow(items, lengths, gram_words).where(own_size).select("fingerprint").distinct()
     texts = keyed_texts(documents).select(*KEY, plain_words("text").alias("words"))
     hits = materialize(_hits(winnow(texts, lengths, gram_words), materialize(wanted), window_words))
 
@@ -111,13 +113,30 @@ def _hits(fingerprints: DataFrame, wanted: DataFrame, window_words: int) -> Data
             "context": F.slice("words", context_start + 1, F.col("pos") + window_words - context_start),
         }
     ).drop("words")
-    is_hit = F.col("wanted").isNotNull()
-    joined = located.join(broadcast_if_few(wanted), F.col("fingerprint") == F.col("wanted"), "left")
+    marked, is_hit = wanted.withColumn("is_wanted", F.lit(True)), F.col("is_wanted").isNotNull()
+    if may_broadcast(wanted):
+        joined = located.join(F.broadcast(marked), "fingerprint", "left")
+    else:
+        candidates = screen(located, wanted).where("may_match OR is_first")
+        joined = join_lookup(materialize(candidates), marked, "fingerprint", "left")
     return joined.where(is_hit | F.col("is_first")).select(
         *KEY, "n_words", "is_first", "pos", "k", "context_start", F.when(is_hit, F.col("context")).alias("context")
     )
 
 
+def screen(rows: DataFrame, wanted: DataFrame, blocks: int = _FILTER_BLOCKS) -> DataFrame:
+    """Add ``may_match``, which is true for every ``fingerprint`` that is in ``wanted`` and for few others.
+
+    A Bloom filter of 64-bit ``blocks`` is broadcast in place of a benchmark of any size, so that the bulk of the
+    corpus need not be shuffled to meet it.
+    """
+    block = F.pmod("fingerprint", F.lit(blocks)).alias("block")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {at}) & 63))" for at in (40, 46, 52, 58)))
+    bloom = wanted.groupBy(block).agg(F.bit_or(bits).alias("set_bits"))
+    joined = rows.select("*", block).join(F.broadcast(bloom), "block", "left")
+    return joined.select(*rows.columns, F.col("set_bits").bitwiseAND(bits).eqNullSafe(bits).alias("may_match"))
+
+
 def _extend(hits: DataFrame, lengths: Sequence[int], gram_words: int) -> DataFrame:
     """Grow each hit to the left and right into every run that could be a window."""
     sized = hits.where("context IS NOT NULL").withColumn("length", F.explode(F.lit(list(lengths))))
