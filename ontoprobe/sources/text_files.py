@@ -1,16 +1,34 @@
 """Plain text files, read in splits and numbered by line."""
 
+from codecs import BOM_UTF8
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ontoprobe.operators.flat_map import flat_map
 from ontoprobe.operators.numbering import number_scanned_rows
+from ontoprobe.operators.scratch import materialize
+from ontoprobe.storage import read_chunks
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``line_text`` of a file, or of a folder of parts taken in the order of their names.
 
-    There is no header, quoting or comment syntax: a list of IRIs is read exactly as it stands. Only a
-    byte-order mark at the start of a file is not part of its line.
+    There is no header, quoting or comment syntax: a list of IRIs is read exactly as it stands, wherever it was
+    cut into plain parts. Only a byte-order mark at the very start of the text is not part of its line.
     """
     numbered = number_scanned_rows(spark.read.text(path), "line_no")
-    return numbered.select("line_no", F.make_valid_utf8("value").alias("line_text"))
+    restored = numbered.join(_inner_marks(numbered), "line_no", "left")
+    return restored.select("line_no", F.concat_ws("", "mark", F.make_valid_utf8("value")).alias("line_text"))
+
+
+def _inner_marks(numbered: DataFrame) -> DataFrame:
+    """``line_no`` and ``mark`` where a later part starts with U+FEFF, which Spark drops from every file."""
+
+    def mark_of(path: str) -> list[tuple]:
+        head = next(read_chunks(unquote(path), len(BOM_UTF8)), b"")
+        return [(head.decode(),)] if head == BOM_UTF8 else []
+
+    starts = numbered.groupBy("path").agg(F.min("line_no").alias("line_no")).where("line_no > 1")
+    return materialize(flat_map(starts, ["line_no"], mark_of, ["path"], "mark STRING"))

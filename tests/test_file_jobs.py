@@ -48,6 +48,13 @@ def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path, many_parts)
     assert bag(read_numbered_lines(spark, write_files(tmp_path, parts))) == bag(enumerate(lines, start=1))
 
 
+@pytest.mark.parametrize("part_lines", [1, 2, 5])
+def test_zero_width_characters_do_not_depend_on_where_a_list_is_cut(spark, tmp_path, part_lines):
+    lines = ["\ufeffa:1", "\ufeffa:2", "\ufeff", "a:4", "\ufeff\ufeffa:5"]
+    parts = {f"part {at}+%": "\n".join(lines[at : at + part_lines]) + "\n" for at in range(0, 5, part_lines)}
+    assert bag(read_numbered_lines(spark, write_files(tmp_path, parts))) == bag(enumerate(["a:1", *lines[1:]], 1))
+
+
 def test_awkward_cells_survive_the_csv(spark, tmp_path):
     texts = [
         "a,b",
