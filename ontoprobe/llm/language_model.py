@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -26,6 +26,7 @@ from ontoprobe.llm.backoff_automaton import END, BackoffAutomaton, NGrams, Smoot
 from ontoprobe.llm.batches import run_sums, text_slices, utf8
 from ontoprobe.llm.corpus import or_empty
 from ontoprobe.operators.scratch import materialize
+from ontoprobe.session import shuffle_partitions
 
 _BLOCK = "doc_ids ARRAY<BIGINT>, held_out ARRAY<BOOLEAN>, size BIGINT, tokens BINARY, word_hashes BINARY"
 _REQUEST = "shard BIGINT, block BIGINT, keys BINARY, counts BINARY"
@@ -66,12 +67,13 @@ def score_texts(
     shards = math.ceil((blocks.agg(F.sum("size")).first()[0] or 1) * max(order - 1, 1) / shard_grams)
     hops = max(math.ceil(math.log(shards, fan_out)), 1)
     addressees = min(math.ceil(shards ** (1 / hops)), fan_out)
+    tasks = max(shards, shuffle_partitions(documents.sparkSession))
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
         return (_block_requests(block, order, addressees) for block in rows)
 
-    replies = _answer(blocks.mapInArrow(request, _REQUEST), addressees, addressees, hops - 1)
+    replies = _answer(blocks.mapInArrow(request, _REQUEST), addressees, addressees, hops - 1, tasks)
     tokens, vocabulary = replies.agg(F.sum("tokens"), F.sum("vocabulary")).first()
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -93,7 +95,12 @@ def score_texts(
         )
 
     answers = replies.select("block", "shard", "counts")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    return _grouped(blocks, "block", tasks).cogroup(_grouped(answers, "block", tasks)).applyInArrow(score, _SCORES)
+
+
+def _grouped(rows: DataFrame, key: str, tasks: int) -> GroupedData:
+    """With the session's fixed number of partitions, what a task has to sort would grow with the corpus."""
+    return rows.repartition(tasks, key).groupBy(key)
 
 
 def _encode_block(texts: pa.RecordBatch) -> pa.RecordBatch:
@@ -122,10 +129,10 @@ def _decode_block(block: pa.RecordBatch | pa.Table, order: int) -> tuple[np.ndar
     return tokens, lengths, NGrams(tokens, counted, _unpack(block["word_hashes"][0]).astype(np.uint64), order)
 
 
-def _answer(requests: DataFrame, ranges: int, addressees: int, relay_levels: int) -> DataFrame:
+def _answer(requests: DataFrame, ranges: int, addressees: int, relay_levels: int, tasks: int) -> DataFrame:
     """The stored replies to requests for ``ranges`` of hashes. Each level of relays cuts the ranges finer."""
     if not relay_levels:
-        return materialize(requests.groupBy("shard").applyInArrow(_shard_replies, _REPLY))
+        return materialize(_grouped(requests, "shard", tasks).applyInArrow(_shard_replies, _REPLY))
 
     def ask_on(asked: pa.Table) -> pa.Table:
         keys, totals, _ = _merge(asked)
@@ -139,8 +146,8 @@ def _answer(requests: DataFrame, ranges: int, addressees: int, relay_levels: int
     # A range has as many relays as shards, so a relay is as large as a shard.
     relays = addressees**relay_levels
     relay = F.col("shard") * relays + F.pmod(F.xxhash64("block"), F.lit(relays))
-    relayed = materialize(requests.withColumn("relay", relay)).groupBy("relay")
-    answers = _answer(relayed.applyInArrow(ask_on, _REQUEST), ranges * addressees, addressees, relay_levels - 1)
+    relayed = _grouped(materialize(requests.withColumn("relay", relay)), "relay", tasks)
+    answers = _answer(relayed.applyInArrow(ask_on, _REQUEST), ranges * addressees, addressees, relay_levels - 1, tasks)
     return materialize(relayed.cogroup(answers.groupBy("block")).applyInArrow(hand_back, _REPLY))
 
 
