@@ -129,6 +129,8 @@ def _sure_cuts(data: np.ndarray) -> np.ndarray:
     """
     # UTF-8 sequences that start with C2 or E1 to E3 may be white space.
     is_visible = (data > 0x20) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
+    # Added tokens are taken out before the pattern applies, so the white space ahead of one stays in one piece.
+    is_visible &= (data != ord("<")) & (data != ord("["))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = ((data == ord(" ")) | (data == ord("\n")))[:-1] & is_visible[1:]
     is_cut[1:-1] |= ((data >= ord("a")) & (data <= ord("z")))[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]

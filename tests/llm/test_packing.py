@@ -7,7 +7,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -15,7 +15,7 @@ from ontoprobe.llm import queries
 from ontoprobe.llm.packing import build_sequences, pack_pieces
 from ontoprobe.llm.tables import tokenizer_file
 from ontoprobe.llm.token_pieces import Encoder, token_pieces
-from tests.llm.support import corpus, odd_rows, read_rows
+from tests.llm.support import corpus, corpus_table, odd_rows, read_rows, write_tables
 from tests.support.compare import bag
 
 FRAGMENTS = [*"ab Z1.,'\n\t\r\x00\x1c\x85  　é中😀", "  ", "'s", "'ll", "...", " the", "<|endoftext|>"]
@@ -57,6 +57,7 @@ def assert_well_packed(places, capacity):
     st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=15).map("".join), min_size=1, max_size=5),
     st.sampled_from([queries.BYTE_TOKENIZER] * 4 + ["word_bpe_49k.json"]),
 )
+@example(["End of story.\n\n<|endoftext|>Next", "a  <|endoftext|>  b \n<c"], queries.BYTE_TOKENIZER)
 def test_chunked_encoding_gives_the_ids_of_the_tokenizer(texts, name):
     expected = [encoder(name).tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     ids, counts = encoder(name).encode([text.encode() for text in texts])
@@ -71,6 +72,13 @@ def test_query_packs_every_token_as_tightly_as_sequential_best_fit(spark, sample
     assert_well_packed([(row.sequence_id, row.offset, row.length) for row in rows], 2048)
 
 
+def test_query_keeps_the_white_space_before_a_special_token_whole(spark, tmp_path):
+    rows = [(1, "End of story.\n\n<|endoftext|>Next"), (2, "a \n\n\n<|endoftext|> \n\n<b>")]
+    packed = queries.packed_sequences(spark, write_tables(tmp_path, documents=corpus_table(rows)))
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(rows, 2048)]
+    assert bag(packed.drop("sequence_id", "offset")) == bag(expected)
+
+
 @pytest.mark.parametrize(
     "lengths",
     [[1] * 3000 + [60] * 40, [33] + [24] * 400, [random.Random(n).randint(1, 100) for n in range(1500)]],
