@@ -53,3 +53,23 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sums of consecutive runs of integers. A run may be empty."""
     totals = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
     return np.diff(totals[np.cumsum(lengths)], prepend=0)
+
+
+def run_starts(lengths: np.ndarray) -> np.ndarray:
+    return np.cumsum(lengths) - lengths
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``range(start, start + length)`` of every pair, in a row."""
+    return np.arange(lengths.sum()) + np.repeat(starts - run_starts(lengths), lengths)
+
+
+def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
+    """The consecutive runs of ``values`` as lists."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values)
+
+
+def binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of the consecutive runs of ``values`` that end at ``ends``, without a copy."""
+    offsets = np.concatenate([[0], ends]).astype(np.int64) * values.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)])

@@ -8,16 +8,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ontoprobe.llm.batches import run_sums, text_slices, utf8
+from ontoprobe.llm.batches import binaries, text_slices, utf8
+from ontoprobe.llm.chunk_memory import TOKEN_ID, ChunkMemory
 from ontoprobe.llm.corpus import KEY, keyed_texts
 
-_ID = np.dtype("<u4")
 _PIECES = "doc_id BIGINT, text_key BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-_REMEMBERED_CHUNKS, _CHUNKS_PER_CALL = 300_000, 256
+_CHUNKS_PER_CALL = 256
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -44,7 +43,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int, end
             length = np.minimum(end, max_tokens)
             columns = {"piece": piece.astype(np.int32), "start": end - length, "length": length}
             keys = {name: batch[name].take(row) for name in KEY}
-            yield pa.record_batch({**keys, **columns, "ids": _binaries(ids, np.cumsum(length)).cast(pa.binary())})
+            yield pa.record_batch({**keys, **columns, "ids": binaries(ids, np.cumsum(length)).cast(pa.binary())})
 
     return keyed_texts(documents).mapInArrow(cut, _PIECES)
 
@@ -75,37 +74,19 @@ class Encoder(NamedTuple):
         if not self.splits_by_pattern:
             each = self._ask([text.decode(errors="replace") for text in texts], is_pretokenized=False)
             return np.concatenate(each), np.array(list(map(len, each)))
-        data, text_ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum(list(map(len, texts)))
-        is_end = _sure_cuts(data)
-        is_end[text_ends] = True
-        ends = np.flatnonzero(is_end)
-        chunks = _binaries(data, ends).dictionary_encode()
-        encoded = pa.array(self._look_up(utf8(chunks.dictionary)), pa.large_binary()).take(chunks.indices)
-        chunk_counts = np.diff(np.searchsorted(ends, text_ends, side="right"), prepend=0)
-        counts = run_sums(pc.binary_length(encoded).to_numpy(), chunk_counts) // _ID.itemsize
-        return np.frombuffer(encoded.buffers()[2], _ID, counts.sum()), counts
-
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        found = np.array(list(map(self.known.get, chunks)), object)
-        missing = np.flatnonzero(np.equal(found, None))
-        if len(missing):
-            new = [chunks[index] for index in missing.tolist()]
-            found[missing] = self._encode_chunks([chunk.decode(errors="replace") for chunk in new])
-            # Common words come early, so a full memory is kept as it is.
-            if len(self.known) < _REMEMBERED_CHUNKS:
-                self.known.update(zip(new, found[missing]))
-        return found.tolist()
-
-    def _encode_chunks(self, chunks: list[str]) -> np.ndarray:
+        return ChunkMemory(sure_cuts, self.encode_chunks, self.known).encode(texts)
+
+    def encode_chunks(self, chunks: list[str]) -> np.ndarray:
+        """The ids of each chunk as bytes. Only for a tokenizer that ``splits_by_pattern``."""
         groups = [chunks[start : start + _CHUNKS_PER_CALL] for start in range(0, len(chunks), _CHUNKS_PER_CALL)]
         ids = np.concatenate([self._ask([group], is_pretokenized=True)[0] for group in groups])
         chunk_ends = np.cumsum([len(chunk.encode()) for chunk in chunks])
         ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), chunk_ends, side="right")
-        return _binaries(ids, ends).to_numpy(zero_copy_only=False)
+        return binaries(ids, ends).to_numpy(zero_copy_only=False)
 
     def _ask(self, inputs: list, is_pretokenized: bool) -> list[np.ndarray]:
         encodings = self.tokenizer.encode_batch_fast(inputs, is_pretokenized, add_special_tokens=False)
-        return [np.array(encoding.ids, _ID) for encoding in encodings]
+        return [np.array(encoding.ids, TOKEN_ID) for encoding in encodings]
 
 
 def _splits_by_pattern(settings: dict) -> bool:
@@ -117,12 +98,12 @@ def _splits_by_pattern(settings: dict) -> bool:
     def stays_whole(token: dict) -> bool:
         spelled = np.frombuffer(token["content"].encode(), np.uint8)
         is_fenced = token["content"].isascii() and token["content"][0] + token["content"][-1] in ("<>", "[]")
-        return is_fenced and not (token["lstrip"] or token["rstrip"] or _sure_cuts(spelled).any())
+        return is_fenced and not (token["lstrip"] or token["rstrip"] or sure_cuts(spelled).any())
 
     return is_plain and not (settings["normalizer"] or is_marked) and all(map(stays_whole, settings["added_tokens"]))
 
 
-def _sure_cuts(data: np.ndarray) -> np.ndarray:
+def sure_cuts(data: np.ndarray) -> np.ndarray:
     """For each offset up to the end, whether a pre-token surely starts there.
 
     One does at the last white space before a visible character, and at a full stop or comma after a letter.
@@ -135,9 +116,3 @@ def _sure_cuts(data: np.ndarray) -> np.ndarray:
     is_cut[:-2] = ((data == ord(" ")) | (data == ord("\n")))[:-1] & is_visible[1:]
     is_cut[1:-1] |= ((data >= ord("a")) & (data <= ord("z")))[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
     return is_cut
-
-
-def _binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The bytes of the consecutive runs of ``values`` that end at ``ends``, without a copy."""
-    offsets = np.concatenate([[0], ends]).astype(np.int64) * values.itemsize
-    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)])

@@ -58,6 +58,7 @@ def assert_well_packed(places, capacity):
     st.sampled_from([queries.BYTE_TOKENIZER] * 4 + ["word_bpe_49k.json"]),
 )
 @example(["End of story.\n\n<|endoftext|>Next", "a  <|endoftext|>  b \n<c"], queries.BYTE_TOKENIZER)
+@example(["", "One text ends.\n\n", "Another starts."], queries.BYTE_TOKENIZER)
 def test_chunked_encoding_gives_the_ids_of_the_tokenizer(texts, name):
     expected = [encoder(name).tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     ids, counts = encoder(name).encode([text.encode() for text in texts])
