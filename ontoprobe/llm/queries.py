@@ -3,12 +3,18 @@
 The ``*_SQL`` constants state the same results for DuckDB, where SQL can.
 """
 
+import hashlib
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ontoprobe.llm.batches import run_sums, utf8
 from ontoprobe.llm.corpus import or_empty
 from ontoprobe.llm.decontamination import find_contamination
 from ontoprobe.llm.exact_dedup import DigestIndex
+from ontoprobe.llm.filter_audit import LATER_COPY, audit_filters
 from ontoprobe.llm.html_text import extract_main_text
 from ontoprobe.llm.language_model import score_texts
 from ontoprobe.llm.license_templates import BASE_PHRASES, TEMPLATES
@@ -18,14 +24,16 @@ from ontoprobe.llm.quality import score_quality
 from ontoprobe.llm.sharding import write_shards
 from ontoprobe.llm.simhash import near_duplicate_groups
 from ontoprobe.llm.tables import read_corpus_table, tokenizer_file
+from ontoprobe.llm.token_alignment import ID_PAIRS, Columns, align_tokens, score_links
 from ontoprobe.llm.token_counts import count_tokens, read_piece_scores
 from ontoprobe.llm.token_pieces import token_pieces
+from ontoprobe.llm.toxicity import fit_toxicity_model
 from ontoprobe.operators.scratch import scratch_path
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 WINDOW_WORDS = 10
 SHARDS = 16
-QUALITY_THRESHOLD = 0.7
+QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.7, 0.5
 SEQUENCE_TOKENS, END_ID = 2048, 0
 PIECE_MODEL, BYTE_TOKENIZER = "piece_bpe_32k.model", "byte_bpe_50k.json"
 
@@ -189,3 +197,87 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """``packed_pieces`` of all documents."""
     return packed_pieces(read_corpus_table(spark, data_dir, "documents"))
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are in the corpus."""
+    measures = "n_a BIGINT, n_b BIGINT, n_groups BIGINT, n_links BIGINT, groups_sha256 STRING"
+    files = tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    scored = score_links(align_tokens(documents, *files, f"{measures}, {ID_PAIRS}", _measure_alignments))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def _measure_alignments(alignment: Columns) -> Columns:
+    """The sizes of each alignment, and the digest of its groups written as ``a1,a2|b1;a3|b2,b3``."""
+    a, b = (alignment[name].flatten() for name in ("a_groups", "b_groups"))
+    n_groups = alignment["a_groups"].value_lengths().to_numpy()
+    groups = pc.binary_join_element_wise(*(pc.binary_join(ids.cast(pa.list_(pa.string())), ",") for ids in (a, b)), "|")
+    written = pc.binary_join(pa.ListArray.from_arrays(alignment["a_groups"].offsets, groups), ";")
+    return {
+        "n_a": run_sums(a.value_lengths().to_numpy(), n_groups),
+        "n_b": run_sums(b.value_lengths().to_numpy(), n_groups),
+        "n_groups": n_groups,
+        "n_links": alignment["links"].value_lengths(),
+        "groups_sha256": [hashlib.sha256(text).hexdigest() if text else "" for text in utf8(written)],
+    }
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, what five cleaning filters remove in every order, and which labelled documents they cost."""
+    filters = {
+        "A": F.expr("size(words) < 50"),
+        "B": F.expr("100L * size(array_distinct(words)) < 65L * size(words)"),
+        "C": F.expr("100L * regexp_count(text, '[A-Z]') > 5L * length(text)"),
+        "D": F.expr("text RLIKE '[#$%&*|]'"),
+        "E": LATER_COPY,
+    }
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    marks = labels.selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    return audit_filters(documents, filters, "source", marks)
+
+
+# Every order is applied outright here, without coalitions or potentials.
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS runs
+    FROM documents),
+marks AS (SELECT doc_id, bool_or(quality = 1) AS good, bool_or(toxic = 1) AS bad FROM labels GROUP BY doc_id),
+judged AS (
+    SELECT part, good, bad, concat(
+        if(len(runs) < 50, 'A', ''),
+        if(100 * len(list_distinct(runs)) < 65 * len(runs), 'B', ''),
+        if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 5 * length(whole), 'C', ''),
+        if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')) AS fails
+    FROM texts LEFT JOIN marks USING (doc_id)),
+kinds AS (SELECT *, count(*) AS n FROM judged GROUP BY ALL),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders AS (
+    SELECT a.letter || b.letter || c.letter || d.letter || e.letter AS filter_order
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE list_unique([a.letter, b.letter, c.letter, d.letter, e.letter]) = 5),
+applied AS (
+    SELECT *, coalesce(list_min([i FOR i IN range(1, 6) IF contains(fails, filter_order[i])]), 6) AS leaves_at
+    FROM kinds, orders),
+steps AS (
+    SELECT part, filter_order, step::INT AS step,
+           sum(if(leaves_at > step, n, 0))::BIGINT AS kept,
+           sum(if(leaves_at = step, n, 0))::BIGINT AS removed,
+           sum(if(leaves_at < step AND contains(fails, filter_order[step]), n, 0))::BIGINT AS redundant,
+           sum(if(fails = filter_order[step], n, 0))::BIGINT AS unique_fails,
+           sum(if(leaves_at = step AND good, n, 0))::BIGINT AS good_lost,
+           sum(if(leaves_at = step AND bad, n, 0))::BIGINT AS toxic_lost
+    FROM applied, range(1, 6) AS numbers(step) GROUP BY ALL)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM steps
+"""
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic. A fifth of the labels is held out to measure the classifier."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _fold(5).eqNullSafe(0)
+    scores = fit_toxicity_model(documents, labels.where(~held_out)).score(documents)
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -75,7 +75,7 @@ def spaced_words(text: str | None) -> list[str]:
 
 def assert_matches_sql(frame, data_dir: str, sql: str) -> None:
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in set(re.findall(r"FROM (documents|benchmark|labels)\b", sql)):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(sql).to_arrow_table()
     assert frame.columns == expected.column_names
