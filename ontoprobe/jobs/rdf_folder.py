@@ -25,12 +25,18 @@ class LoadedDumps(NamedTuple):
 
 
 def ingest_folder(
-    spark: SparkSession, folder: str, output: str, contexts: DataFrame | None = None, bases: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    contexts: DataFrame | None = None,
+    bases: DataFrame | None = None,
+    split_bytes: int | None = None,
 ) -> Ingested:
     """Load files of any size in mixed syntaxes, each whole or not at all. ``doc_id`` is a file's relative path.
 
     Writes ``statements``, ``status`` and ``quarantine`` under ``output``, in place of an earlier load.
     ``bases`` gives the ``base_iri`` at which a ``file_path`` was published; the default is its own URI.
+    A file of more than ``split_bytes`` is parsed by several tasks, with the same result.
     """
     files = list_folder(spark, folder)
     based = files.withColumn("base_iri", null_text()) if bases is None else files.join(bases, "file_path", "left")
@@ -41,7 +47,7 @@ def ingest_folder(
         "uri",
         "size",
     )
-    ingested = ingest(read_document_files(named), contexts)
+    ingested = ingest(read_document_files(named, split_bytes), contexts)
 
     statements = write_table(ingested.statements, f"{output}/statements")
     status = write_table(ingested.status, f"{output}/status")

@@ -51,46 +51,84 @@ def valid_statements(statements: DataFrame, errors: DataFrame) -> DataFrame:
 def ingest(documents: DataFrame, contexts: DataFrame | None = None) -> Ingested:
     """Parse what ``read_statements`` takes, in any mix of syntaxes, once, and keep the statements."""
     staged = stage_by_syntax(documents)
+    listed = with_part_columns(staged).where("skipped = 0").drop("body", "skipped", "stored_at", "part")
+    return ingest_staged(listed, staged, contexts)
+
+
+def ingest_staged(listed: DataFrame, staged: DataFrame, contexts: DataFrame | None = None) -> Ingested:
+    """``ingest`` for documents from ``stage_by_syntax``, with a status for each ``doc_id, rdf_format`` in ``listed``."""
     parsed = run_readers(distinct_statements(read_statements(staged, contexts)))
     statements = valid_statements(parsed, first_errors(parsed)).select("doc_id", "stmt_pos", *TRIPLE, "g")
-    listed = with_part_columns(staged).where("skipped = 0").drop("body", "skipped", "stored_at")
     return Ingested(statements, _with_outcome(listed, _summarize(parsed)))
 
 
+def inspect_staged(listed: DataFrame, staged: DataFrame, contexts: DataFrame | None = None) -> DataFrame:
+    """That status alone. Statements are reduced to counts as they are read and never stored."""
+    return _with_outcome(listed, _summarize(distinct_statements(read_statements(staged, contexts))))
+
+
 def inspect_responses(
     responses: DataFrame, contexts: DataFrame | None = None, reached: DataFrame | None = None
 ) -> DataFrame:
     """``rdf_format`` and the ``OUTCOME`` columns for each distinct ``exchange_id``, or for those ``reached``.
 
     Also needs ``url``, ``content_type`` and ``body``. The served type decides the syntax. A body that
-    one URL serves again, for instance whatever the Accept value, is parsed once. Statements are
-    reduced to counts as they are read and never stored.
+    one URL serves again, for instance whatever the Accept value, is parsed once.
     """
-    exchanges, documents = stage_responses(responses, reached)
-    summaries = _summarize(distinct_statements(read_statements(documents, contexts)))
-    return _with_outcome(exchanges, summaries).select("exchange_id", "rdf_format", *OUTCOME)
+    inspected = inspect_staged(*stage_responses(responses, reached), contexts)
+    return inspected.select("exchange_id", "rdf_format", *OUTCOME)
 
 
 def stage_responses(responses: DataFrame, reached: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``exchange_id, rdf_format, doc_id`` of the responses, and their distinct documents ready for the readers.
 
-    A first scan hashes the bodies where they lie. Only one copy of each is then wanted, and bodies cross the
-    single shuffle that picks it. A response may have a ``uri`` and ``size`` in place of a body.
+    Bodies cross the single shuffle that picks one copy of each. A response may have the ``uri``, ``size`` and
+    ``file_sha256`` of a file in place of a body.
     """
-    served = responses.withColumns({"rdf_format": served_syntax("content_type"), "base_iri": F.col("url")})
-    files = [name for name in ("uri", "size") if name in responses.columns]
-    content = F.concat_ws(" ", "rdf_format", "base_iri", *files, F.sha2(F.coalesce("body", F.lit(b"")), 256))
-    doc_id = F.when(F.isnotnull("rdf_format"), F.unhex(F.substring(F.sha2(content, 256), 1, 32)))
-    exchanges = served.select("exchange_id", "rdf_format", doc_id.alias("doc_id"))
-    exchanges = materialize((exchanges if reached is None else exchanges.join(reached, "exchange_id")).distinct())
-
+    if reached is None and "uri" not in responses.columns:
+        return _stage_in_one_scan(_identified(responses))
+    exchanges = list_responses(responses, reached)
     firsts = exchanges.groupBy("doc_id").agg(F.min("exchange_id").alias("exchange_id"))
-    bodies = served.where("rdf_format IS NOT NULL").select("exchange_id", "rdf_format", "base_iri", "body", *files)
-    staged = stage_by_syntax(bodies.join(firsts, "exchange_id").dropDuplicates(["exchange_id"]).drop("exchange_id"))
+    return exchanges, stage_bodies(responses, firsts)
+
+
+def list_responses(responses: DataFrame, reached: DataFrame | None, *columns: str) -> DataFrame:
+    """Hash the bodies where they lie, and store ``exchange_id, rdf_format, doc_id`` with further ``columns``."""
+    exchanges = _identified(responses).select("exchange_id", "rdf_format", "doc_id", *columns)
+    return materialize((exchanges if reached is None else exchanges.join(reached, "exchange_id")).distinct())
+
+
+def stage_bodies(responses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The document of each ``exchange_id, doc_id`` that is ``wanted``, ready for the readers."""
+    files = [name for name in ("uri", "size") if name in responses.columns]
+    served = _identified(responses).where("rdf_format IS NOT NULL")
+    bodies = served.select("exchange_id", "rdf_format", "base_iri", "body", *files)
+    chosen = bodies.join(wanted.select("exchange_id", "doc_id"), "exchange_id").dropDuplicates(["exchange_id"])
+    staged = stage_by_syntax(chosen.drop("exchange_id"))
     if files and not (large := staged.where("uri IS NOT NULL").drop("body")).isEmpty():
         inline = staged.where("uri IS NULL").drop(*files)
-        staged = inline.unionByName(stage_by_syntax(read_document_files(large)), allowMissingColumns=True)
-    return exchanges, staged
+        return inline.unionByName(stage_by_syntax(read_document_files(large)), allowMissingColumns=True)
+    return staged
+
+
+def _identified(responses: DataFrame) -> DataFrame:
+    """Add ``rdf_format``, ``base_iri``, ``body_sha256`` and, where there is a syntax, the ``doc_id`` of the three."""
+    digests = [*{"file_sha256"}.intersection(responses.columns), F.sha2(F.coalesce("body", F.lit(b"")), 256)]
+    named = {"rdf_format": served_syntax("content_type"), "base_iri": F.col("url"), "body_sha256": F.coalesce(*digests)}
+    doc_id = F.unhex(F.substring(F.sha2(F.concat_ws(" ", *named), 256), 1, 32))
+    return responses.withColumns(named).withColumn("doc_id", F.when(F.isnotnull("rdf_format"), doc_id))
+
+
+def _stage_in_one_scan(served: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where all bodies are wanted, each response becomes a row without its body and one without its id."""
+    halves = F.array(
+        F.expr("struct(exchange_id, '' AS base_iri, X'' AS body, 'exchanges' AS folder)"),
+        F.expr("struct(0L AS exchange_id, base_iri, coalesce(body, X'') AS body, rdf_format AS folder)"),
+    )
+    rows = served.selectExpr("*", "rdf_format AS served_as").select("doc_id", "served_as", F.inline(halves))
+    staged = stage_by_syntax(rows.where("folder IS NOT NULL").distinct().withColumnRenamed("folder", "rdf_format"))
+    exchanges = staged.where("rdf_format = 'exchanges'").selectExpr("exchange_id", "served_as AS rdf_format", "doc_id")
+    return exchanges, staged.where("rdf_format != 'exchanges'").drop("exchange_id", "served_as")
 
 
 def _summarize(statements: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from ontoprobe.functions.columns import null_text
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.operators.statements import TRIPLE, normalize_literals
 from ontoprobe.readers import jsonld, lines, rdfxml, turtle
+from ontoprobe.readers.helpers.xml_elements import PART
 from ontoprobe.session import overriding
 
 SYNTAXES = (*rdfxml.SYNTAXES, *turtle.SYNTAXES, *jsonld.SYNTAXES, *lines.SYNTAXES)
@@ -29,8 +30,8 @@ def stage_by_syntax(documents: DataFrame) -> DataFrame:
 
 
 def with_part_columns(documents: DataFrame) -> DataFrame:
-    """Supply ``skipped`` and ``stored_at`` where every row is a whole document with its body."""
-    defaults = {"skipped": F.expr("0L"), "stored_at": null_text()}
+    """Supply ``skipped``, ``stored_at`` and ``part`` where every row is a whole document with its body."""
+    defaults = {"skipped": F.expr("0L"), "stored_at": null_text(), "part": F.lit(None).cast(PART)}
     return documents.withColumns({name: value for name, value in defaults.items() if name not in documents.columns})
 
 

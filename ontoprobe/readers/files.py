@@ -1,44 +1,43 @@
 """RDF files of any size as rows for the readers. No file has to fit into a row."""
 
-from collections.abc import Iterator
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoprobe.operators.flat_map import flat_map
-from ontoprobe.readers import lines, turtle
-from ontoprobe.readers.helpers.turtle_parts import turtle_parts
+from ontoprobe.readers import lines, rdfxml, turtle
+from ontoprobe.readers.splitting import split_rdfxml, split_turtle
 from ontoprobe.session import shuffle_partitions
 from ontoprobe.sources import folders
 from ontoprobe.storage import read_chunks
 
 
-def read_document_files(files: DataFrame) -> DataFrame:
-    """Replace ``uri`` and ``size`` in a stored table with ``rdf_format`` by ``skipped``, ``stored_at`` and ``body``.
+def read_document_files(files: DataFrame, split_bytes: int | None = None) -> DataFrame:
+    """Replace ``uri`` and ``size`` in a stored table of ``doc_id, rdf_format, base_iri`` by what the readers take.
 
-    A large file of lines or of Turtle becomes several rows that are parsed apart. A large XML or JSON-LD file
-    stays where it is ``stored_at``, and its reader opens it. A file in no known syntax is not read.
+    A file of more than ``split_bytes`` becomes several rows that are parsed apart; the first has ``skipped`` nothing.
+    Large JSON-LD, and the parts of XML, stay where they are ``stored_at``. A file in no known syntax is not read.
     """
-    part_bytes, cut_syntaxes = folders.SPLIT_BYTES, turtle.SYNTAXES
-
-    def parts(rdf_format: str | None, uri: str, size: int) -> Iterator[tuple]:
-        if rdf_format in cut_syntaxes:
-            for skipped, body in turtle_parts(read_chunks(uri, min(size, part_bytes))):
-                yield skipped, None, body
-        elif rdf_format is None or size > part_bytes:
-            yield 0, uri, None
-        else:
-            yield 0, None, b"".join(read_chunks(uri))
-
-    is_lines = F.col("rdf_format").isin(*lines.SYNTAXES).eqNullSafe(True)
+    split_bytes = split_bytes or folders.SPLIT_BYTES
+
+    def whole(rdf_format: str | None, uri: str, size: int) -> list[tuple]:
+        return [(0, uri, None) if rdf_format is None or size > split_bytes else (0, None, b"".join(read_chunks(uri)))]
+
+    is_lines, is_xml, is_turtle = (F.col("rdf_format").isin(*reader.SYNTAXES) for reader in (lines, rdfxml, turtle))
+    is_large = F.col("size") > split_bytes
+    uncut = files.where(~(is_lines | is_large & (is_xml | is_turtle)).eqNullSafe(True))
+    spread = uncut.repartition(shuffle_partitions(files.sparkSession), "uri")
+    made = "skipped BIGINT, stored_at STRING, body BINARY"
     # A space keeps a byte-order mark in the middle of a file from passing for one at its start.
     spaced = F.expr("if(skipped = 0, body, concat(X'20', body))")
-    runs = folders.read_line_runs(files.where(is_lines)).drop("uri", "size").withColumn("body", spaced)
-    others = flat_map(
-        files.where(~is_lines).repartition(shuffle_partitions(files.sparkSession), "uri"),
-        files.drop("uri", "size").columns,
-        parts,
-        ["rdf_format", "uri", "size"],
-        "skipped BIGINT, stored_at STRING, body BINARY",
-    )
-    return others.unionByName(runs, allowMissingColumns=True)
+    rows = [
+        flat_map(spread, files.columns, whole, ["rdf_format", "uri", "size"], made),
+        folders.read_line_runs(files.where(is_lines), split_bytes).withColumn("body", spaced),
+    ]
+    any_xml, any_turtle = files.where(is_large).select(F.bool_or(is_xml), F.bool_or(is_turtle)).first()
+    if any_xml:
+        rows.append(split_rdfxml(files.where(is_large & is_xml), split_bytes).withColumn("stored_at", F.col("uri")))
+    if any_turtle:
+        rows.append(split_turtle(files.where(is_large & is_turtle), split_bytes))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows).drop("uri", "size")

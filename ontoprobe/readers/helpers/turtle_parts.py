@@ -1,42 +1,72 @@
-"""Cut a stream of Turtle between statements, into parts that can each be read as a document."""
+"""What a task finds out about one range of a Turtle file. ``readers.splitting`` puts the ranges together.
+
+This is just enough of the grammar to tell directives and full stops from what only looks like them. Bytes travel as
+Latin-1 text, so those that are not UTF-8 reach the reader unchanged.
+"""
 
 import re
-from collections.abc import Iterable, Iterator
+
+from ontoprobe.storage import read_range, seek_past
+
+OUTCOME = "first_byte BIGINT, first_stop BIGINT, all_in_string BOOLEAN"
+SURVEY = (
+    "directives BIGINT, full_stops BIGINT, names ARRAY<STRING>, "
+    "declarations ARRAY<STRUCT<prefix STRING, needs ARRAY<STRUCT<at BIGINT, text STRING>>, inherits BOOLEAN>>"
+)
+
+# A split starts after one of these bytes, and so neither within an IRI, a name, an escape nor a run of quotes.
+_BORDER = re.compile(rb"[ \t\r\n>]")
+# The states in which it can then start, by the text that leads into each.
+_OPENERS = (b"", b"#", b'"', b"'", b'"""', b"'''")
+_STRING = rb'"""(?:[^"\\]++|\\.|"(?!""))*+"""|"(?!"")(?:[^"\\\r\n]++|\\.)*+["\r\n]'
+_OPAQUE = b"|".join([_STRING, _STRING.replace(b'"', b"'"), rb"<[^> \t\r\n]*+|#[^\r\n]*+[\r\n]|\\."])
+_NAME_BYTE = rb"[\w:%\\\-\x80-\xff]"
+_TO_STOP = re.compile(rb"""(?:[^"'<#\\.]++|%s|\.(?=%s|\.))*+\.""" % (_OPAQUE, _NAME_BYTE), re.DOTALL)
+_TO_UNCLOSED = re.compile(rb"""(?:[^"'<#\\]++|%s)*+""" % _OPAQUE, re.DOTALL)
 
 _GAP = rb"(?:[ \t\r\n]++|#[^\r\n]*+)*+"
-_NAME_PART = rb"(?:[\w:%\-\x80-\xff]|\\.)"
-# Just enough of the grammar to tell directives and full stops from what only looks like them.
-_TOKEN = re.compile(
-    b"|".join(
-        [
-            rb"(?:@prefix|(?i:prefix)(?=[\s#]))%s(?P<prefix>[^\s:<#]*+:)%s(?P<namespace><[^>]*+>)" % (_GAP, _GAP),
-            rb"(?:@base|(?i:base))%s(?P<base><[^>]*+>)" % _GAP,
-            rb"(?P<stop>\.(?=[^\w:%\\.\-\x80-\xff]))",
-            rb"""(?P<long>["'])(?P=long){2}(?:[^"'\\]++|\\.?|(?!(?P=long){3}).)*+(?:(?P=long){3}|\Z)""",
-            rb""""(?:[^"\\]++|\\.?)*+"?|'(?:[^'\\]++|\\.?)*+'?|<[^>]*+>?|#[^\r\n]*+|@[\w\-]++|\A\xef\xbb\xbf""",
-            rb"[A-Za-z_:\x80-\xff](?:\.*+%s)*+" % _NAME_PART,
-        ]
-    ),
-    re.DOTALL,
+_DIRECTIVE = (
+    rb"(?:@(?:prefix(?![A-Za-z])%(gap)s[^\s:<#]*+:|base)%(gap)s<[^>\s]*+>%(gap)s\."
+    rb"|(?:(?i:prefix)(?=[\s#])%(gap)s[^\s:<#]*+:|(?i:base))%(gap)s<[^>\s]*+>)" % {b"gap": _GAP}
+)
+_NAME = rb"\A\xef\xbb\xbf|@[\w\-]++|:(?=\.)|(?:[A-Za-z_:\x80-\xff])(?:(?<!:)\.++(?=%s)|\\.|%s)*+" % (2 * (_NAME_BYTE,))
+_TO_DIRECTIVE = re.compile(
+    rb"""(?:[\s;,>]++|%s|(?!%s)(?:%s|[^"'#]))*+(%s)""" % (_OPAQUE, _DIRECTIVE, _NAME, _DIRECTIVE), re.DOTALL
 )
+_DIRECTIVE_PARTS = re.compile(rb"@?[A-Za-z]++%s([^\s:<#]*+:)?+%s(<[^>]*+>)" % (_GAP, _GAP))
+_ABSOLUTE = re.compile(r"<[A-Za-z][A-Za-z0-9+.\-]*+:")
+_NAME_BEFORE_COLON = re.compile(rb"""%s|([\w.\-\x80-\xff]*+:)|[\w.\-\x80-\xff]++|["'#].*+""" % _OPAQUE, re.DOTALL)
+
+
+def lex_split(uri: str, start: int, end: int) -> list[tuple]:
+    """One row with, for each state at the start of the split, the state at its end and the ``OUTCOME``."""
+    first = start and seek_past(uri, start, _BORDER)
+    data, outcomes = read_range(uri, first, seek_past(uri, end, _BORDER)), []
+    for opener in _OPENERS:
+        text = opener + b" " + data
+        stop, unclosed = _TO_STOP.match(text), _TO_UNCLOSED.match(text).end()
+        end_state = max(state for state, each in enumerate(_OPENERS) if text.startswith(each, unclosed))
+        all_in_string = unclosed == 0 and opener != b"#"
+        outcomes.append((end_state, first, stop and first + stop.end() - len(opener) - 1, all_in_string))
+    return [(outcomes,)]
+
+
+def survey_part(uri: str, start: int, end: int) -> list[tuple]:
+    """The ``SURVEY`` of a run of whole statements: what stands before its colons, and what it leaves declared.
+
+    The last declaration of a prefix ``needs`` its own directive and those of the bases that it rests on. It
+    ``inherits`` if it also rests on the base at the start of the part.
+    """
+    text, declared, directives, at = read_range(uri, start, end), {}, 0, 0
+    while found := _TO_DIRECTIVE.match(text, at):
+        prefix, iri = (each.decode("latin-1") for each in _DIRECTIVE_PARTS.match(found[1]).groups(b""))
+        directives, at = directives + 1, found.end()
+        bases, inherits = ([], False) if _ABSOLUTE.match(iri) else declared.get("", ([], True))
+        declared[prefix] = [*bases, (start + at, f"{'@prefix' if prefix else '@base'} {prefix} {iri} .\n")], inherits
+    names = [name.decode("latin-1") for name in set(_NAME_BEFORE_COLON.findall(text))]
+    return [(directives, text.count(b"."), names, [(prefix, *rest) for prefix, rest in declared.items()])]
 
 
-def turtle_parts(chunks: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
-    """Each part starts with the directives in force, and has a number that leaves room for the statements before."""
-    in_force: dict[object, bytes] = {}
-    skipped, text = 0, b""
-    for chunk in chunks:
-        tokens = [token for token in _TOKEN.finditer(text) if token.lastgroup in ("namespace", "base", "stop")]
-        while tokens and not tokens[-1]["stop"]:
-            tokens.pop()
-        if tokens:
-            yield skipped, b"".join(in_force.values()) + text[: tokens[-1].end()]
-            for number, token in enumerate(tokens, start=skipped):
-                if token["base"]:
-                    in_force[number] = b"@base %s .\n" % token["base"]
-                elif token["prefix"]:
-                    in_force.pop(token["prefix"], None)
-                    in_force[token["prefix"]] = b"@prefix %s %s .\n" % token.group("prefix", "namespace")
-            skipped, text = skipped + len(tokens) + 1, b" " + text[tokens[-1].end() :]
-        text += chunk
-    yield skipped, b"".join(in_force.values()) + text
+def read_part(uri: str, start: int, end: int, preamble: str | None) -> list[tuple]:
+    # A space keeps a byte-order mark in the middle of a file from passing for one at its start.
+    return [((preamble or " " * bool(start)).encode("latin-1") + read_range(uri, start, end),)]

@@ -21,6 +21,11 @@ COLUMNS = (
     "element_no BIGINT, top_no BIGINT, is_node BOOLEAN, name STRING, attributes MAP<STRING, STRING>, "
     "node STRING, parent_node STRING, item_no INT, members ARRAY<STRING>, text STRING, language STRING, error STRING"
 )
+# A range of a file, the text that makes it a document, where in the file it starts, and an id that is already in use.
+PART = (
+    "STRUCT<encoding STRING, opening STRING, closing STRING, start BIGINT, end BIGINT, line BIGINT, column BIGINT, "
+    "taken_id STRING>"
+)
 
 _XML = "http://www.w3.org/XML/1998/namespace"
 _ABOUT, _RESOURCE, _ID, _NODE_ID, _PARSE_TYPE = (RDF + n for n in ("about", "resource", "ID", "nodeID", "parseType"))
@@ -28,52 +33,68 @@ _IRI_VALUED = {_ABOUT, _RESOURCE, RDF + "datatype", RDF + "type"}
 _MAY_BE_UNQUALIFIED = {"ID", "about", "resource", "parseType", "type"}
 _NC_NAME = re.compile(r"[^\W\d][\w.\-\u00B7\u0300-\u036F\u203F\u2040]*")
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*?encoding\s*=\s*["']([\w.\-]+)""")
-_SIGNATURES = {
-    codecs.BOM_UTF32_LE: "utf-32",
-    codecs.BOM_UTF32_BE: "utf-32",
-    codecs.BOM_UTF16_LE: "utf-16",
-    codecs.BOM_UTF16_BE: "utf-16",
-    b"<\0": "utf-16-le",
-    b"\0<": "utf-16-be",
-}
+# Encodings that show by their byte-order mark, or else by how they write "<".
+_MARKED, _UNMARKED = ("utf-8", "utf-32-le", "utf-32-be", "utf-16-le", "utf-16-be"), ("utf-16-le", "utf-16-be")
 _ATTRIBUTE_ESCAPES = {'"': "&quot;", "\t": "&#x9;", "\n": "&#xA;", "\r": "&#xD;"}
 _SEPARATOR = "\x01"
 
 
-def element_rows(base_iri: str, body: bytes, stored_at: str | None = None) -> Iterator[tuple]:
+def element_rows(
+    base_iri: str, body: bytes, stored_at: str | None = None, skipped: int = 0, part: dict | None = None
+) -> Iterator[tuple]:
     """The rows of all complete elements, followed by an error row if the XML is not well formed.
 
-    The document is ``body``, or else the file ``stored_at``, which is streamed.
+    The document is ``body``, or else the file ``stored_at`` or a ``PART`` of it, which is streamed. Its elements are
+    numbered after the ``skipped`` ones.
     """
+    return Flattener(base_iri, skipped).read(body, stored_at, part)
 
-    def texts() -> Iterator[str]:
-        inline = (body[start : start + CHUNK_BYTES] for start in range(0, len(body), CHUNK_BYTES))
-        return _decode(read_chunks(stored_at) if stored_at else inline)
 
-    flattener = _Flattener(base_iri)
-    try:
-        # Bytes that do not decode void the whole document, wherever they stand.
-        deque(texts(), maxlen=0)
-        for text in chain(texts(), [""]):
-            flattener.parser.Parse(text, not text)
-            yield from flattener.rows
-            flattener.rows.clear()
-    except (expat.ExpatError, ValueError, LookupError) as error:
-        yield from flattener.rows
-        yield None, flattener.open[-1].top_no or flattener.count + 1, *[None] * 9, str(error)
-
-
-def _decode(chunks: Iterator[bytes]) -> Iterator[str]:
-    first = next(chunks, b"")
-    declared = _DECLARED_ENCODING.match(first)
-    signed = (encoding for signature, encoding in _SIGNATURES.items() if first.startswith(signature))
-    encoding = next(signed, declared[1].decode() if declared else "utf-8-sig")
+def detect_encoding(head: bytes) -> tuple[str, int]:
+    """The encoding of a document, with its byte order, and the length of its byte-order mark."""
+    for encoding in _MARKED:
+        if head.startswith(mark := "\uFEFF".encode(encoding)):
+            return encoding, len(mark)
+    declared = _DECLARED_ENCODING.match(head)
+    unmarked = (encoding for encoding in _UNMARKED if head.startswith("<".encode(encoding)))
+    encoding = next(unmarked, declared[1].decode() if declared else "utf-8")
     # Unlike the incremental decoders, this refuses codecs that are no text encodings.
     "".encode(encoding)
-    return codecs.iterdecode(chain([first], chunks), encoding)
+    return codecs.lookup(encoding).name, 0
+
+
+def new_parser() -> "expat.XMLParserType":
+    parser = expat.ParserCreate(namespace_separator=_SEPARATOR)
+    parser.namespace_prefixes = parser.buffer_text = True
+    parser.SetParamEntityParsing(expat.XML_PARAM_ENTITY_PARSING_ALWAYS)
+    parser.ExternalEntityRefHandler = parser.SkippedEntityHandler = _refuse_external_entity
+    return parser
+
+
+def _texts(body: bytes, stored_at: str | None, part: dict | None) -> Iterator[str]:
+    if part:
+        encoding, chunks = part["encoding"], read_chunks(stored_at, part["start"], part["end"])
+    else:
+        inline = (body[start : start + CHUNK_BYTES] for start in range(0, len(body), CHUNK_BYTES))
+        chunks = read_chunks(stored_at) if stored_at else inline
+        first = next(chunks, b"")
+        encoding, text_start = detect_encoding(first)
+        chunks = chain([first[text_start:]], chunks)
+    try:
+        texts = codecs.iterdecode(chunks, encoding)
+        yield from filter(None, chain([part["opening"]], texts, [part["closing"]])) if part else texts
+    except UnicodeError:
+        raise ValueError(f"the text is not {encoding.upper()}") from None
+
+
+def _in_file(error: expat.ExpatError, part: dict) -> str:
+    """The message of an error within a part, with its place in the whole file."""
+    line = error.lineno - len(re.findall(r"\r\n?|\n", part["opening"]))
+    column = error.offset + (part["column"] if line == 1 else 0)
+    return f"{expat.ErrorString(error.code)}: line {part['line'] + line}, column {column}"
 
 
-def _split_name(raw: str) -> tuple[str, str, str]:
+def split_name(raw: str) -> tuple[str, str, str]:
     """Namespace, local name and prefix."""
     parts = raw.split(_SEPARATOR)
     return ("", raw, "") if len(parts) == 1 else (*parts, "")[:3]
@@ -98,16 +119,15 @@ class _Element:
     text: list = field(default_factory=list)
 
 
-class _Flattener:
-    def __init__(self, base_iri: str):
-        self.rows, self.count, self.ids = [], 0, set()
+class Flattener:
+    """Reads one document. Its ``ids`` are those that it has met, in order."""
+
+    def __init__(self, base_iri: str, skipped: int = 0):
+        self.rows, self.count, self.ids = [], skipped, {}
         self.open = [_Element(base_iri, None)]
         # While inside an XML literal: the end tag and the namespaces declared at each level.
         self.markup: list[tuple[str, dict]] = []
-        self.parser = parser = expat.ParserCreate(namespace_separator=_SEPARATOR)
-        parser.namespace_prefixes = parser.buffer_text = True
-        parser.SetParamEntityParsing(expat.XML_PARAM_ENTITY_PARSING_ALWAYS)
-        parser.ExternalEntityRefHandler = parser.SkippedEntityHandler = _refuse_external_entity
+        self.parser = parser = new_parser()
         parser.StartElementHandler, parser.EndElementHandler = self.start, self.end
         parser.CharacterDataHandler = self.characters
         parser.CommentHandler = lambda text: self.keep_in_literal(f"<!--{text}-->")
@@ -115,16 +135,35 @@ class _Flattener:
             f"<?{' '.join(filter(None, parts))}?>"
         )
 
+    def read(self, body: bytes, stored_at: str | None, part: dict | None) -> Iterator[tuple]:
+        try:
+            deque(_texts(body, stored_at, part), maxlen=0)
+        except (ValueError, LookupError) as error:
+            # Bytes that do not decode void the whole document, wherever they stand.
+            yield None, 0, *[None] * 9, str(error)
+            return
+        if part and part["taken_id"]:
+            self.ids[part["taken_id"]] = None
+        try:
+            for text in chain(_texts(body, stored_at, part), [""]):
+                self.parser.Parse(text, not text)
+                yield from self.rows
+                self.rows.clear()
+        except (expat.ExpatError, ValueError) as error:
+            yield from self.rows
+            message = _in_file(error, part) if part and isinstance(error, expat.ExpatError) else str(error)
+            yield None, self.open[-1].top_no or self.count + 1, *[None] * 9, message
+
     def start(self, raw_name: str, raw_attributes: dict) -> None:
         if self.markup:
             return self.start_markup(raw_name, raw_attributes)
         parent = self.open[-1]
         self.count += 1
-        name = "".join(_split_name(raw_name)[:2])
+        name = "".join(split_name(raw_name)[:2])
         element = _Element(parent.base, parent.language, self.count, parent.top_no or self.count, name)
         self.read_attributes(element, raw_attributes)
         attributes = element.attributes
-        if self.count == 1 and name == RDF + "RDF":
+        if len(self.open) == 1 and name == RDF + "RDF":
             element.top_no = 0
         else:
             named = attributes.get(_ABOUT) or attributes.get(_ID) if parent.holds_nodes else attributes.get(_RESOURCE)
@@ -137,7 +176,7 @@ class _Flattener:
     def read_attributes(self, element: _Element, raw_attributes: dict) -> None:
         attributes = element.attributes
         for raw, value in raw_attributes.items():
-            namespace, local, prefix = _split_name(raw)
+            namespace, local, prefix = split_name(raw)
             if namespace == _XML and local == "base":
                 element.base = resolve(element.base, value)
             elif namespace == _XML and local == "lang":
@@ -153,7 +192,7 @@ class _Flattener:
                 attributes[name] = iri = resolve(element.base, "#" + value)
                 if iri in self.ids:
                     raise ValueError(f"rdf:ID {value!r} is used twice")
-                self.ids.add(iri)
+                self.ids[iri] = None
 
     def end(self, _raw_name: str) -> None:
         if self.markup:
@@ -189,8 +228,8 @@ class _Flattener:
         def qualified(*parts: str) -> str:
             return ":".join(filter(None, parts))
 
-        namespace, local, prefix = _split_name(raw_name)
-        attributes = sorted((*_split_name(raw), value) for raw, value in raw_attributes.items())
+        namespace, local, prefix = split_name(raw_name)
+        attributes = sorted((*split_name(raw), value) for raw, value in raw_attributes.items())
         used = {prefix: namespace} | {short: iri for iri, _, short, _ in attributes if short}
         declared = self.markup[-1][1]
         pairs = [(qualified("xmlns", short), iri) for short, iri in sorted(used.items()) if declared.get(short) != iri]

@@ -19,7 +19,7 @@ def _rdf(*names: str) -> list[str]:
 
 
 # Names that belong to the syntax itself, with those withdrawn from it.
-_SYNTAX_NAMES = _rdf(
+SYNTAX_NAMES = _rdf(
     "RDF", "ID", "about", "parseType", "resource", "nodeID", "datatype", "aboutEach", "aboutEachPrefix", "bagID"
 )
 # An element may carry one attribute of its kind's set; a property may add rdf:ID.
@@ -29,7 +29,8 @@ _PROPERTY_ATTRIBUTES = _rdf("parseType", "resource", "nodeID", "datatype")
 
 def read_rdfxml(documents: DataFrame) -> DataFrame:
     """The statements of RDF/XML documents. A fault voids the whole top-level node that holds it."""
-    elements = flat_map(documents, ["doc_id"], element_rows, ["base_iri", "body", "stored_at"], COLUMNS)
+    arguments = ["base_iri", "body", "stored_at", "skipped", "part"]
+    elements = flat_map(documents, ["doc_id"], element_rows, arguments, COLUMNS)
     checked = (
         elements.withColumn("properties", _property_attributes())
         .withColumn("markers", F.array_except(F.map_keys("attributes"), F.map_keys("properties")))
@@ -40,7 +41,7 @@ def read_rdfxml(documents: DataFrame) -> DataFrame:
     triples = F.when(F.isnull("error"), _triples()).otherwise(placeholder)
     return checked.select("doc_id", "element_no", "top_no", "error", F.posexplode(triples)).selectExpr(
         "doc_id",
-        "if(error IS NULL, shiftleft(element_no, 32) + pos + 1, shiftleft(top_no, 32)) AS stmt_pos",
+        "if(error IS NULL, shiftleft(element_no, 26) + pos + 1, shiftleft(top_no, 26)) AS stmt_pos",
         "col.*",
         "CAST(NULL AS STRING) AS g",
         "error",
@@ -54,7 +55,7 @@ def _attribute(name: str) -> Column:
 @cache
 def _property_attributes() -> Column:
     """The attributes that state something. The others are *markers* that steer the syntax."""
-    return F.map_filter("attributes", lambda name, _: ~name.isin(*_SYNTAX_NAMES, *_rdf("Description", "li")))
+    return F.map_filter("attributes", lambda name, _: ~name.isin(*SYNTAX_NAMES, *_rdf("Description", "li")))
 
 
 @cache
@@ -84,7 +85,7 @@ def _fault() -> Column:
         | (has_properties & marker.isin(_rdf("parseType", "datatype")))
         | ((form == "nested") & (has_properties | F.isnotnull(marker)))
     )
-    misplaced = name.isin(_SYNTAX_NAMES) | (name == F.when(is_node, RDF + "li").otherwise(RDF + "Description"))
+    misplaced = name.isin(SYNTAX_NAMES) | (name == F.when(is_node, RDF + "li").otherwise(RDF + "Description"))
     unqualified = ~(is_absolute(name) & F.forall(F.map_keys("properties"), is_absolute))
     problem = (
         F.when(unqualified, "uses a name without a namespace")

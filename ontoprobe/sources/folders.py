@@ -1,6 +1,7 @@
 """A folder tree as a table of files, and files of any size as splits. Executors do the listing and reading."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,11 +16,22 @@ from ontoprobe.storage import count_marks, list_entries, read_whole_lines
 SPLIT_BYTES = 16 << 20
 
 _BYTES_PER_TASK, _FILES_PER_TASK = 32 << 20, 2000
-# What Hadoop writes beside the data of a job: checksums, the success marker and unfinished attempts.
-_BOOKKEEPING = r"(?:\A|/)(?:\.[^/]*\.crc\z|_SUCCESS\z|_temporary/)"
+# What jobs write beside their data: checksums, the success marker and unfinished attempts.
+_BOOKKEEPING = r"(?:\A|/)(?:\.[^/]*\.crc\z|\.[0-9a-f]{32}\.tmp\z|_SUCCESS\z|_temporary/)"
 _ENTRY = "uri STRING, size BIGINT"
 
 
+class Splits(NamedTuple):
+    rows: DataFrame
+    """The rows of the files, once for the ``start`` and ``end`` of each split."""
+    tasks: int
+    most_per_file: int
+
+    @property
+    def spread(self) -> DataFrame:
+        return self.rows.repartition(self.tasks, "uri", "start")
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``uri``, ``size`` and relative ``file_path`` of every file below a folder, or of a single file."""
 
@@ -36,18 +48,32 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(files.where(~F.col("file_path").rlike(_BOOKKEEPING)))
 
 
-def plan_splits(files: DataFrame, quoted: bool = False, in_order: bool = False) -> DataFrame:
-    """Add to a stored table of ``uri`` and ``size`` the ``start`` and ``end`` of each split, spread over tasks.
+def task_count(spark: SparkSession, pieces: int, total_bytes: int) -> int:
+    """How many tasks should read this many files or splits."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(cores, pieces), total_bytes // _BYTES_PER_TASK + pieces // _FILES_PER_TASK, 1)
+
+
+def cut_into_splits(files: DataFrame, split_bytes: int | None = None) -> Splits:
+    """Cut the files of a stored table of ``uri`` and ``size`` at equal distances. An empty file has one split."""
+    split_bytes = split_bytes or SPLIT_BYTES
+    per_file = F.expr(f"greatest(size - 1, 0) DIV {split_bytes} + 1")
+    count, total, most = files.select(F.sum(per_file), F.sum("size"), F.max(per_file)).first()
+    starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {split_bytes}))")
+    rows = files.withColumn("start", starts).withColumn("end", F.col("start") + split_bytes)
+    return Splits(rows, task_count(files.sparkSession, count or 0, total or 0), most or 1)
+
+
+def plan_splits(
+    files: DataFrame, quoted: bool = False, in_order: bool = False, split_bytes: int | None = None
+) -> DataFrame:
+    """The rows of ``cut_into_splits``, spread over tasks.
 
     ``marks`` and ``marks_before`` count the line ends, or if ``quoted`` the quotes, in and before a split that
-    has neighbours. With ``in_order``, tasks and their rows follow the order of the names.
+    has neighbours. With ``in_order``, tasks and their rows follow the order of ``file_path``.
     """
-    count, total, largest = files.selectExpr("count(*)", "coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, count), total // _BYTES_PER_TASK + count // _FILES_PER_TASK, 1)
-    starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {SPLIT_BYTES}))")
-    splits = files.withColumn("start", starts).withColumn("end", F.col("start") + SPLIT_BYTES)
-    if largest > SPLIT_BYTES:
+    splits, tasks, most_per_file = cut_into_splits(files, split_bytes)
+    if most_per_file > 1:
 
         def marks(uri: str, size: int, start: int, end: int) -> list[tuple]:
             return [(count_marks(uri, start, end, quoted) if end < size else 0,)]
@@ -59,27 +85,28 @@ def plan_splits(files: DataFrame, quoted: bool = False, in_order: bool = False)
     else:
         splits = splits.selectExpr("*", "0L AS marks", "0L AS marks_before")
     if in_order:
-        order = natural_order("uri"), "uri", "start"
+        order = natural_order("file_path"), "file_path", "start"
         return splits.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return splits.repartition(tasks, "uri", "start")
 
 
-def read_line_runs(files: DataFrame) -> DataFrame:
+def read_line_runs(files: DataFrame, split_bytes: int | None = None) -> DataFrame:
     """Add ``body``, a run of whole lines, and the number of lines ``skipped`` before it. Every file has a first run."""
 
     def run(uri: str, start: int, end: int, marks_before: int) -> list[tuple]:
         body = read_whole_lines(uri, start, end)
         return [(marks_before + bool(start), body)] if body or not start else []
 
-    arguments = ["uri", "start", "end", "marks_before"]
-    return flat_map(plan_splits(files), files.columns, run, arguments, "skipped BIGINT, body BINARY")
+    splits, arguments = plan_splits(files, split_bytes=split_bytes), ["uri", "start", "end", "marks_before"]
+    return flat_map(splits, files.columns, run, arguments, "skipped BIGINT, body BINARY")
 
 
-def read_file_lines(files: DataFrame) -> DataFrame:
-    """Add ``line_no`` and the bytes of each line as ``content``, without its ending or a leading byte-order mark."""
+def read_file_lines(files: DataFrame, keep_marks: bool = False) -> DataFrame:
+    """Add ``line_no`` and the bytes of each line as ``content``, without its ending or the file's byte-order mark."""
     # Latin-1 gives each byte a character, so bytes that are not UTF-8 survive the split.
     text = F.decode("body", "ISO-8859-1")
-    text = F.when(F.col("skipped") == 0, F.regexp_replace(text, r"\A\xEF\xBB\xBF", "")).otherwise(text)
+    if not keep_marks:
+        text = F.when(F.col("skipped") == 0, F.regexp_replace(text, r"\A\xEF\xBB\xBF", "")).otherwise(text)
     lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?+|\n|\z)"), 1)
     return (
         read_line_runs(files)

@@ -1,34 +1,33 @@
 """Plain text files, read in splits and numbered by line."""
 
-from codecs import BOM_UTF8
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ontoprobe.operators.flat_map import flat_map
-from ontoprobe.operators.numbering import number_scanned_rows
+from ontoprobe.functions.text import natural_order
+from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
-from ontoprobe.storage import read_chunks
+from ontoprobe.sources.folders import list_folder, read_file_lines
+from ontoprobe.sources.packed_files import unpack_files
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no`` and ``line_text`` of a file, or of a folder of parts taken in the order of their names.
+    """``line_no`` and ``line_text`` of a file, or of all files below a folder in the order of their names.
 
-    There is no header, quoting or comment syntax: a list of IRIs is read exactly as it stands, wherever it was
-    cut into plain parts. Only a byte-order mark at the very start of the text is not part of its line.
+    ``path`` is no pattern, and no name hides a file. Packed files are unpacked; a damaged one is an error, as is a
+    missing path, so that a list never comes out shorter than it is. There is no header, quoting or comment syntax:
+    the text is read as it stands, wherever it was cut into parts. Only a byte-order mark at its very start is not
+    part of its line, and bytes that are not UTF-8 become U+FFFD.
     """
-    numbered = number_scanned_rows(spark.read.text(path), "line_no")
-    restored = numbered.join(_inner_marks(numbered), "line_no", "left")
-    return restored.select("line_no", F.concat_ws("", "mark", F.make_valid_utf8("value")).alias("line_text"))
-
-
-def _inner_marks(numbered: DataFrame) -> DataFrame:
-    """``line_no`` and ``mark`` where a later part starts with U+FEFF, which Spark drops from every file."""
-
-    def mark_of(path: str) -> list[tuple]:
-        head = next(read_chunks(unquote(path), len(BOM_UTF8)), b"")
-        return [(head.decode(),)] if head == BOM_UTF8 else []
-
-    starts = numbered.groupBy("path").agg(F.min("line_no").alias("line_no")).where("line_no > 1")
-    return materialize(flat_map(starts, ["line_no"], mark_of, ["path"], "mark STRING"))
+    files = unpack_files(list_folder(spark, path))
+    if damaged := files.where("damage IS NOT NULL").first():
+        raise ValueError(f"Cannot read {damaged.uri}: {damaged.damage}.")
+    text = F.make_valid_utf8(F.col("content").cast("string")).alias("text")
+    lines = materialize(read_file_lines(files, keep_marks=True).select("file_path", "line_no", text))
+
+    counts = lines.groupBy("file_path").count()
+    so_far = F.sum("count").over(Window.orderBy(natural_order("file_path"), "file_path"))
+    shifted = join_lookup(lines, counts.select("file_path", (so_far - F.col("count")).alias("before")), "file_path")
+    return shifted.selectExpr(
+        "before + line_no AS line_no",
+        "if(before + line_no = 1 AND startswith(text, '﻿'), substr(text, 2), text) AS line_text",
+    )

@@ -4,6 +4,7 @@ Spark skips empty files and names that start with ``_`` or ``.``, holds a whole
 the names of what it writes. Paths here are qualified and unescaped, as ``filesystem.qualified`` gives them.
 """
 
+import hashlib
 import re
 import sys
 import uuid
@@ -33,7 +34,7 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, top.rstrip("/") + path
 
 
-def _open(uri: str) -> pa.NativeFile:
+def open_file(uri: str) -> pa.NativeFile:
     system, path = _locate(uri)
     return system.open_input_file(path)
 
@@ -46,10 +47,31 @@ def list_entries(uri: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
         yield uri + entry.path[len(path) :], entry.size
 
 
-def read_chunks(uri: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
-    with _open(uri) as file:
-        while chunk := file.read(chunk_bytes):
-            yield chunk
+def read_chunks(uri: str, start: int = 0, end: int | None = None) -> Iterator[bytes]:
+    with open_file(uri) as file:
+        end = file.size() if end is None else min(end, file.size())
+        for at in range(start, end, CHUNK_BYTES):
+            yield file.read_at(min(CHUNK_BYTES, end - at), at)
+
+
+def read_range(uri: str, start: int, end: int) -> bytes:
+    return b"".join(read_chunks(uri, start, end))
+
+
+def file_sha256(uri: str) -> str:
+    digest = hashlib.sha256()
+    for chunk in read_chunks(uri):
+        digest.update(chunk)
+    return digest.hexdigest()
+
+
+def seek_past(uri: str, offset: int, byte: re.Pattern) -> int:
+    """The offset after the next byte that matches, or the size of the file."""
+    for number, chunk in enumerate(read_chunks(uri, offset)):
+        if found := byte.search(chunk):
+            return offset + number * CHUNK_BYTES + found.end()
+    with open_file(uri) as file:
+        return file.size()
 
 
 def write_chunks(uri: str, chunks: Iterable[bytes]) -> int:
@@ -59,7 +81,7 @@ def write_chunks(uri: str, chunks: Iterable[bytes]) -> int:
     passing = f"{folder}/.{uuid.uuid4().hex}.tmp"
     system.create_dir(folder)
     try:
-        with system.open_output_stream(passing) as file:
+        with system.open_output_stream(passing, buffer_size=1 << 16) as file:
             size = sum(map(file.write, chunks))
         system.move(passing, path)
     except Exception:
@@ -70,7 +92,7 @@ def write_chunks(uri: str, chunks: Iterable[bytes]) -> int:
 
 def count_marks(uri: str, start: int, end: int, quoted: bool) -> int:
     """The double quotes in a range of bytes if ``quoted``, and otherwise the line ends."""
-    with _open(uri) as file:
+    with open_file(uri) as file:
         data, size = file.read_at(end - start + 1, start), end - start
     if quoted:
         return data.count(b'"', 0, size)
@@ -79,7 +101,7 @@ def count_marks(uri: str, start: int, end: int, quoted: bool) -> int:
 
 def read_whole_lines(uri: str, start: int, end: int) -> bytes:
     """A range of bytes with both ends moved past the next line end, so that adjacent ranges share out the lines."""
-    with _open(uri) as file:
+    with open_file(uri) as file:
         first, last = start and _past_line_end(file, start), _past_line_end(file, end)
         return file.read_at(last - first, first)
 
@@ -94,7 +116,7 @@ def _past_line_end(file: pa.NativeFile, offset: int) -> int:
 
 def read_whole_records(uri: str, start: int, end: int, quotes_before: int, quotes_within: int) -> bytes:
     """The same for CSV, where a line end counts only after an even number of quotes. The first range has the header."""
-    with _open(uri) as file:
+    with open_file(uri) as file:
         header = _first_content(file) if start or end < file.size() else 0
         first = start and _past_record_end(file, max(start, header), quotes_before)
         last = _past_record_end(file, max(end, header), quotes_before + quotes_within)

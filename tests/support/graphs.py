@@ -25,15 +25,19 @@ def read_all(spark, documents: list[tuple[str, str | bytes]], contexts=None) ->
         for n, (syntax, body) in enumerate(documents)
     ]
     table = frame(spark, "doc_id INT, rdf_format STRING, base_iri STRING, body BINARY", rows)
+    return readings_of(read_statements(table, contexts, {syntax for syntax, _ in documents}), len(documents))
+
+
+def readings_of(read, count: int) -> list[Reading]:
+    """Sort the output of the readers by ``doc_id``, from 0."""
     statements, errors = defaultdict(list), {}
-    read = read_statements(table, contexts, {syntax for syntax, _ in documents})
     for row in sorted(read.toArrow().to_pylist(), key=lambda row: row["stmt_pos"]):
         if row["error"] is not None:
             errors.setdefault(row["doc_id"], row["error"])
         elif row["doc_id"] not in errors:
             graph = [("bnode" if row["g"].startswith("_:") else "iri", row["g"], None, None)] if row["g"] else []
             statements[row["doc_id"]].append((*triple_of(row), *graph))
-    return [Reading(statements[number], errors.get(number)) for number in range(len(documents))]
+    return [Reading(statements[number], errors.get(number)) for number in range(count)]
 
 
 def triple_of(row: dict) -> tuple:

@@ -1,6 +1,7 @@
 """Jobs from files to files. The broken inputs are made up for the tests."""
 
 import csv
+import gzip
 import io
 from pathlib import Path
 
@@ -55,6 +56,36 @@ def test_zero_width_characters_do_not_depend_on_where_a_list_is_cut(spark, tmp_p
     assert bag(read_numbered_lines(spark, write_files(tmp_path, parts))) == bag(enumerate(["a:1", *lines[1:]], 1))
 
 
+@pytest.mark.parametrize("name", ["_iris.txt", ".iris", "iris[1].txt", "{a,b}*?.csv", "a:b 100%.txt", "_SUCCESS"])
+def test_a_list_may_have_any_name(spark, tmp_path, name):
+    write_files(tmp_path, {name: b"a:1\r\n\ra:\xff", "iris1.txt": "another list"})
+    assert bag(read_numbered_lines(spark, str(tmp_path / name))) == bag([(1, "a:1"), (2, ""), (3, "a:\ufffd")])
+
+
+def test_every_part_of_a_list_counts_but_no_bookkeeping(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "SPLIT_BYTES", 7)
+    parts = {".a": "1\n2", "_b.txt": "3\n", "_c/d[1]": "4", "e.gz": gzip.compress(b"5\r\n" * 20)}
+    folder = write_files(tmp_path / "_list", parts | {"_SUCCESS": "{}", "._b.txt.crc": "x", "_temporary/0/part": "x"})
+    assert bag(read_numbered_lines(spark, folder)) == bag(enumerate("1234" + "5" * 20, start=1))
+
+
+@pytest.mark.parametrize("name", ["_iris.txt", ".iris"])
+def test_a_list_of_a_hidden_name_gets_five_records_per_line(spark, tmp_path, name):
+    write_files(tmp_path, {name: "a:1\n\na:2\na:1"})
+    audit_and_report(spark, *(str(tmp_path / each) for each in (name, "csv", "report")), web.unreachable_auditor)
+    expected = [[iri, accept] for iri in ("a:1", "a:2", "a:1") for accept in ACCEPT_HEADERS]
+    assert [record[:2] for record in csv_records(tmp_path / "csv")] == expected
+    assert "".join(part_texts(tmp_path / "report")).count("\n") == 2 + len(expected)
+
+
+@pytest.mark.parametrize("name, error", [("absent.txt", FileNotFoundError), ("cut.txt.gz", ValueError)])
+def test_a_list_that_cannot_be_read_leaves_the_earlier_audit(spark, tmp_path, name, error):
+    write_files(tmp_path, {"cut.txt.gz": gzip.compress(b"a:1\n" * 50)[:-4], "csv/part-0.csv": "earlier"})
+    with pytest.raises(error):
+        audit_and_report(spark, *(str(tmp_path / each) for each in (name, "csv", "report")), web.unreachable_auditor)
+    assert part_texts(tmp_path / "csv") == ["earlier"]
+
+
 def test_awkward_cells_survive_the_csv(spark, tmp_path):
     texts = [
         "a,b",
