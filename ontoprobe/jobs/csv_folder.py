@@ -1,4 +1,8 @@
-"""Jobs over a folder of CSV files, each with a layout of its own. ``csv_id`` is a file's relative path."""
+"""Jobs over a folder of CSV files, each with a layout of its own. ``csv_id`` is a file's relative path.
+
+A file may be compressed or archived, as its suffix says. One that is damaged is named among the unreadable ones, and
+nothing of it is used.
+"""
 
 from typing import NamedTuple
 

@@ -2,16 +2,14 @@
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontoprobe.functions.columns import null_text
+from ontoprobe.functions.numbers import DIGITS, general_format
 from ontoprobe.functions.text import natural_order
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
-from ontoprobe.sources.csv_tables import TYPE_PATTERNS, CsvTables, describe_columns, describe_files, is_header
+from ontoprobe.sources.csv_tables import TYPE_PATTERNS, CsvTables, describe_columns, is_header, survey_parts
 
 # How a missing cell is shown.
 MISSING = "nan"
@@ -25,7 +23,7 @@ _RIGHT_ALIGNED = ("integer", "decimal", "empty")
 
 def column_layout(tables: CsvTables) -> DataFrame:
     """The ``title``, ``width`` and alignment of every column. A title gets two spare characters."""
-    return _columns(tables).drop("is_rounded")
+    return _columns(describe_columns(_by_value(tables), **_lengths())).drop("is_rounded")
 
 
 def render_markdown(tables: CsvTables) -> DataFrame:
@@ -33,9 +31,10 @@ def render_markdown(tables: CsvTables) -> DataFrame:
 
     Numbers are shown by value: in full in a column of integers without missing cells, and otherwise to six digits.
     """
-    layouts = _layouts(tables)
+    tables = _by_value(tables)
+    layouts = materialize(_layouts(describe_columns(tables, **_lengths())))
     heads = layouts.select("csv_id", F.posexplode(_head())).selectExpr("csv_id", "pos + 1L AS line_no", "col")
-    records = join_lookup(_by_value(tables.records), layouts, "csv_id")
+    records = join_lookup(tables.records, layouts, "csv_id")
     lines = heads.union(records.select("csv_id", F.col("record_no") + 2, _record()))
     return lines.withColumnRenamed("col", "line_text")
 
@@ -43,62 +42,55 @@ def render_markdown(tables: CsvTables) -> DataFrame:
 def render_in_place(rows: DataFrame) -> DataFrame:
     """The ``line_text`` of one table from ``scan_rows(in_order=True)`` over files that repeat one header.
 
-    The lines come in their order, and no record is shuffled or stored.
+    One pass finds the faults, types and widths, and a second renders the lines in their order. No record is shuffled
+    or stored.
     """
-    files = describe_files(rows)
-    fault, headers, header, count, first = files.select(
+    rows = rows.withColumn("cells", F.when(is_header(), F.col("cells")).otherwise(_present_cells()))
+    files, columns = survey_parts(rows, **_lengths())
+    fault, headers, first = files.select(
         F.min(F.when(F.isnotnull("problem"), F.format_string("Cannot read %s: %s.", "csv_id", "problem"))),
         F.count_distinct("header"),
-        F.max("header"),
-        F.sum("record_count"),
         F.min(F.struct(natural_order("csv_id"), "csv_id"))["csv_id"],
     ).first()
     if fault or headers != 1:
         raise ValueError(fault or "Expected one or more CSV files with the same header.")
 
-    whole = files.sparkSession.range(1, numPartitions=1).select(
-        F.lit(0).alias("csv_id"), F.lit(header).alias("header"), F.lit(count).alias("record_count")
-    )
-    records = rows.where(~is_header()).selectExpr("0 AS csv_id", "cells")
     # One row, with an entry for each column.
-    layout = _layouts(CsvTables(whole.withColumn("problem", null_text()), records)).select("layout")
+    layout = _layouts(columns).select("layout")
     constant = F.from_json(F.lit(layout.select(F.to_json("layout")).first()[0]), layout.schema["layout"].dataType)
     lines = F.when(~is_header(), F.array(_record())).when(is_header() & (F.col("csv_id") == first), _head())
-    return _by_value(rows).withColumn("layout", constant).select(F.explode(lines).alias("line_text"))
-
-
-def _by_value(records: DataFrame) -> DataFrame:
-    """Null the ``cells`` that count as missing, and add those that are numbers as ``rounded`` by C's ``%g``."""
-
-    # Java rounds the shortest decimal form of a number and not its binary value, which differs on ties.
-    @F.arrow_udf("array<string>")
-    def rounded(rows: pa.Array) -> pa.Array:
-        numbers = rows.flatten().dictionary_encode()
-        texts = pa.array([f"{number:g}" for number in numbers.dictionary.to_pylist()], pa.string())
-        offsets = np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0))])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), texts.take(numbers.indices))
-
-    is_number = rf"\A{TYPE_PATTERNS['decimal']}\z"
-    return records.withColumns(
-        {
-            "cells": F.transform("cells", lambda cell: F.when(~cell.isin(*MISSING_TEXTS), cell)),
-            "rounded": rounded(F.transform("cells", lambda cell: F.when(cell.rlike(is_number), cell.cast("double")))),
-        }
-    )
+    return rows.withColumn("layout", constant).select(F.explode(lines).alias("line_text"))
+
+
+def _by_value(tables: CsvTables) -> CsvTables:
+    return tables._replace(records=tables.records.withColumn("cells", _present_cells()))
+
+
+def _present_cells() -> Column:
+    return F.transform("cells", lambda cell: F.when(~cell.isin(*MISSING_TEXTS), cell))
+
+
+def _rounded(number: Column) -> Column:
+    is_short = number.rlike(rf"\A-?(?:0|[1-9][0-9]{{0,{DIGITS - 1}}})\z")
+    return F.when(is_short, number).otherwise(general_format(number.cast("double")))
 
 
 def _in_full(integer: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(integer, r"\A(?:\+|(-))?0*(?=[0-9])", "$1"), r"\A-0\z", "0")
 
 
-def _columns(tables: CsvTables) -> DataFrame:
+def _lengths() -> dict[str, Column]:
+    """The length of a ``cell`` in each way that its column might turn out to be shown."""
     cell = F.col("cell")
-    columns = describe_columns(
-        tables._replace(records=_by_value(tables.records)),
-        as_text=F.max(F.length(_one_line(cell))),
-        in_full=F.max(F.length(F.when(F.get("rounded", "pos").isNotNull(), _in_full(cell)))),
-        as_rounded=F.max(F.length(F.get("rounded", "pos"))),
-    )
+    is_number = cell.rlike(rf"\A{TYPE_PATTERNS['decimal']}\z")
+    return {
+        "as_text": F.length(_one_line(cell)),
+        "in_full": F.when(is_number, F.length(_in_full(cell))),
+        "as_rounded": F.when(is_number, F.length(_rounded(cell))),
+    }
+
+
+def _columns(columns: DataFrame) -> DataFrame:
     is_rounded = F.expr("column_type = 'decimal' OR column_type = 'integer' AND missing_count > 0")
     longest = F.when(is_rounded, F.col("as_rounded")).otherwise(F.expr("if(column_type = 'integer', in_full, as_text)"))
     title = _one_line(F.col("column_name"))
@@ -113,9 +105,9 @@ def _columns(tables: CsvTables) -> DataFrame:
     )
 
 
-def _layouts(tables: CsvTables) -> DataFrame:
+def _layouts(columns: DataFrame) -> DataFrame:
     column = F.struct("column_no", "title", "column_type", "width", "right_aligned", "is_rounded")
-    return materialize(_columns(tables).groupBy("csv_id").agg(F.sort_array(F.collect_list(column)).alias("layout")))
+    return _columns(columns).groupBy("csv_id").agg(F.sort_array(F.collect_list(column)).alias("layout"))
 
 
 def _head() -> Column:
@@ -133,7 +125,7 @@ def _one_line(text: Column) -> Column:
 def _shown(index: Column, column: Column) -> Column:
     cell = F.get("cells", index)
     text = (
-        F.when(column["is_rounded"], F.get("rounded", index))
+        F.when(column["is_rounded"], _rounded(cell))
         .when(column["column_type"] == "integer", _in_full(cell))
         .when(column["column_type"] == "boolean", F.initcap(cell))
         .otherwise(_one_line(cell))

@@ -9,11 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ontoprobe.functions.columns import null_text
 from ontoprobe.functions.text import without_byte_order_mark
 from ontoprobe.operators.flat_map import flat_map
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.sources.folders import list_folder, plan_splits
+from ontoprobe.sources.packed_files import unpack_files
 from ontoprobe.storage import read_whole_records
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
@@ -45,7 +47,7 @@ class CsvTables(NamedTuple):
 
 
 def read_csv_files(spark: SparkSession, path: str) -> CsvTables:
-    """Parse a file of any size, or all files below a folder. ``csv_id`` is the path below ``path``."""
+    """Parse a file of any size, packed or not, or all files below a folder. ``csv_id`` is the path below ``path``."""
     return read_listed_csv_files(list_folder(spark, path))
 
 
@@ -56,17 +58,19 @@ def read_listed_csv_files(files: DataFrame) -> CsvTables:
 
 def parse_csv(texts: DataFrame) -> CsvTables:
     """Parse a table of ``csv_id`` and ``csv_text``. The records of a long text are spread over the cluster."""
-    return _tabulate(_with_cells(_split_texts(texts.withColumn("start", F.lit(0))).repartition("csv_id", "pos")))
+    whole = texts.withColumns({"start": F.lit(0), "damage": null_text()})
+    return _tabulate(_with_cells(_split_texts(whole).repartition("csv_id", "pos")))
 
 
 def scan_rows(files: DataFrame, in_order: bool = False) -> DataFrame:
     """The ``cells`` of the header and the records of listed files, read in splits where they lie and not stored."""
 
-    def read(uri: str, start: int, end: int, quotes_before: int, quotes: int) -> list[tuple]:
-        return [(read_whole_records(uri, start, end, quotes_before, quotes),)]
+    def read(damage: str | None, *extent: str | int) -> list[tuple]:
+        return [(None if damage else read_whole_records(*extent),)]
 
-    splits = plan_splits(files, quoted=True, in_order=in_order).withColumnRenamed("file_path", "csv_id")
-    runs = flat_map(splits, ["csv_id", "start"], read, ["uri", "start", "end", "marks_before", "marks"], "run BINARY")
+    splits = plan_splits(unpack_files(files), quoted=True, in_order=in_order).withColumnRenamed("file_path", "csv_id")
+    arguments = ["damage", "uri", "start", "end", "marks_before", "marks"]
+    runs = flat_map(splits, ["csv_id", "start", "damage"], read, arguments, "run BINARY")
     return _with_cells(_split_texts(runs.withColumn("csv_text", F.expr("try_validate_utf8(string(run))"))))
 
 
@@ -76,31 +80,37 @@ def is_header() -> Column:
 
 
 def _split_texts(texts: DataFrame) -> DataFrame:
-    """Cut the text that begins at byte ``start`` of a file into records, by ``pos``. Null text is not UTF-8."""
+    """Cut the text that begins at byte ``start`` of a file into records, by ``pos``. Null text is a ``fault``."""
     text = F.when(F.col("start") == 0, without_byte_order_mark(F.col("csv_text"))).otherwise(F.col("csv_text"))
     split = F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
+    fault = F.when(F.isnull("csv_text"), F.coalesce("damage", F.lit("the text is not UTF-8")))
     # The text is dropped before the explode, which would otherwise copy it into every record.
-    cut = texts.select("csv_id", "start", F.isnull("csv_text").alias("undecodable"), split.alias("records"))
-    return cut.select("csv_id", "start", "undecodable", F.posexplode_outer("records").alias("pos", "record"))
+    cut = texts.select("csv_id", "start", fault.alias("fault"), split.alias("records"))
+    return cut.select("csv_id", "start", "fault", F.posexplode_outer("records").alias("pos", "record"))
 
 
 def _with_cells(records: DataFrame) -> DataFrame:
     return records.withColumns({"cells": _cells(F.col("record")), "misquoted": F.col("record") == ""}).drop("record")
 
 
-def describe_files(rows: DataFrame) -> DataFrame:
-    """``CsvTables.files`` for the output of ``scan_rows``."""
-    header = F.max(F.when(is_header(), F.col("cells")))
-    problem = (
-        F.when(F.bool_or("undecodable"), "the text is not UTF-8")
-        .when(F.bool_or("misquoted"), "a quote is misplaced or not closed")
+def _with_shape(rows: DataFrame) -> DataFrame:
+    """Add what of a row matters to its file, and the number of ``records`` that it is."""
+    header, records = F.when(is_header(), F.col("cells")), F.when(~is_header(), 1).otherwise(0)
+    return rows.withColumns({"header": header, "width": F.size("cells"), "records": records})
+
+
+def _describe_files(shapes: DataFrame) -> DataFrame:
+    header = F.max("header")
+    problem = F.coalesce(
+        F.max("fault"),
+        F.when(F.bool_or("misquoted"), "a quote is misplaced or not closed")
         .when(header.isNull(), "there is no header")
-        .when(F.max(F.size("cells")) > F.size(header), "a record is longer than the header")
+        .when(F.max("width") > F.size(header), "a record is longer than the header"),
     )
-    files = rows.groupBy("csv_id").agg(
-        header.alias("header"), F.count_if(~is_header()).alias("record_count"), problem.alias("problem")
+    files = shapes.groupBy("csv_id").agg(
+        header.alias("header"), F.sum("records").alias("record_count"), problem.alias("problem")
     )
-    return materialize(files.withColumn("header", F.expr("transform(header, name -> coalesce(name, ''))")))
+    return files.withColumn("header", F.expr("transform(header, name -> coalesce(name, ''))"))
 
 
 def _tabulate(rows: DataFrame) -> CsvTables:
@@ -110,34 +120,51 @@ def _tabulate(rows: DataFrame) -> CsvTables:
         so_far = F.sum("size").over(Window.partitionBy("csv_id").orderBy("start"))
         splits = rows.groupBy("csv_id", "start").agg(F.count("pos").alias("size"))
         records = records.drop("before").join(splits.withColumn("before", so_far - F.col("size")), ["csv_id", "start"])
-    return CsvTables(describe_files(rows), records.selectExpr("csv_id", "before + pos AS record_no", "cells"))
+    files = materialize(_describe_files(_with_shape(rows)))
+    return CsvTables(files, records.selectExpr("csv_id", "before + pos AS record_no", "cells"))
 
 
-def describe_columns(tables: CsvTables, **measures: Column) -> DataFrame:
+def describe_columns(tables: CsvTables, **largest: Column) -> DataFrame:
     """Name, inferred type and missing cells of every column of the readable files.
 
-    ``measures`` are further aggregates over the non-missing ``cell`` values of a column.
+    For each of ``largest``, an expression of a non-missing ``cell``, a column also gets the largest value.
     """
-    cell = F.col("cell")
-    fitting = (F.when(F.bool_and(cell.rlike(rf"\A(?:{form})\z")), name) for name, form in TYPE_PATTERNS.items())
-    filled = (
-        tables.records.select("*", F.posexplode("cells").alias("pos", "cell"))
-        .where(cell.isNotNull())
-        .groupBy("csv_id", "pos")
-        .agg(
-            F.coalesce(*fitting, F.lit("text")).alias("column_type"),
-            F.count("*").alias("filled"),
-            *(measure.alias(name) for name, measure in measures.items()),
-        )
-    )
-    columns = tables.readable.select("csv_id", "record_count", F.posexplode("header").alias("pos", "column_name"))
-    return columns.join(filled, ["csv_id", "pos"], "left").selectExpr(
+    cells = tables.records.select("csv_id", F.posexplode("cells").alias("pos", "cell")).where("cell IS NOT NULL")
+    return _name_columns(tables.readable, cells.groupBy("csv_id", "pos").agg(*_tallies(largest)), *largest)
+
+
+def survey_parts(rows: DataFrame, **largest: Column) -> tuple[DataFrame, DataFrame]:
+    """In a single pass over ``scan_rows``: ``CsvTables.files``, and ``describe_columns`` of all as one table."""
+    shape = ["csv_id", "header", "width", "fault", "misquoted"]
+    cells = _with_shape(rows).select(*shape, "records", F.posexplode_outer("cells").alias("pos", "cell"))
+    grouped = cells.withColumn("cell", F.expr("if(header IS NULL, cell, NULL)")).groupBy(*shape, "pos")
+    survey = materialize(grouped.agg(F.expr("sum(if(pos = 0, records, 0)) AS records"), *_tallies(largest)))
+
+    files, csv_id = _describe_files(survey), F.lit(0).alias("csv_id")
+    whole = files.select(csv_id, F.max("header").alias("header"), F.sum("record_count").alias("record_count"))
+    merges = {"fits": F.bit_and, "filled": F.sum, **dict.fromkeys(largest, F.max)}
+    merged = survey.groupBy("pos").agg(csv_id, *(merge(name).alias(name) for name, merge in merges.items()))
+    return files, _name_columns(whole, merged, *largest)
+
+
+def _tallies(largest: dict[str, Column]) -> list[Column]:
+    """Bit n of ``fits`` tells whether all cells fit the n-th of ``TYPE_PATTERNS``."""
+    forms = enumerate(TYPE_PATTERNS.values())
+    fits = sum(F.col("cell").rlike(rf"\A(?:{form})\z").cast("int") * (1 << bit) for bit, form in forms)
+    maxima = (F.max(measure).alias(name) for name, measure in largest.items())
+    return [F.bit_and(fits).alias("fits"), F.count("cell").alias("filled"), *maxima]
+
+
+def _name_columns(files: DataFrame, tallies: DataFrame, *measures: str) -> DataFrame:
+    fitting = (F.when(F.bit_get("fits", F.lit(bit)) == 1, name) for bit, name in enumerate(TYPE_PATTERNS))
+    columns = files.select("csv_id", "record_count", F.posexplode("header").alias("pos", "column_name"))
+    return columns.join(tallies, ["csv_id", "pos"], "left").select(
         "csv_id",
-        "pos + 1 AS column_no",
+        F.expr("pos + 1 AS column_no"),
         "column_name",
-        "coalesce(column_type, 'empty') AS column_type",
+        F.coalesce(*fitting, F.expr("if(fits IS NULL, 'empty', 'text')")).alias("column_type"),
         "record_count",
-        "record_count - coalesce(filled, 0) AS missing_count",
+        F.expr("record_count - coalesce(filled, 0) AS missing_count"),
         *measures,
     )
 
