@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoprobe.functions.media import media_type, registered_syntax, served_syntax, shown_content_type
-from ontoprobe.functions.urls import host_of
+from ontoprobe.functions.urls import host_of, without_fragment
 from ontoprobe.operators.chains import trace_chains
+from ontoprobe.operators.frontier import crawl_frontier
 from ontoprobe.operators.inspection import is_success
 from ontoprobe.operators.iri_list import expand_probes
 from ontoprobe.operators.numbering import running_total
@@ -128,3 +129,16 @@ def latency_quantiles(exchanges: DataFrame, accuracy: int = 1000) -> DataFrame:
         )
         .selectExpr("host", "requests", "at_timeout", "q[0] AS p50_ms", "q[1] AS p95_ms", "q[2] AS p99_ms")
     )
+
+
+def request_frontier(iris: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Rehearse a live audit on recorded traffic: the ``requests`` and ``redirects`` by ``hop`` and ``host``.
+
+    The hosts with the most requests in a hop set the pace of that pass, and they need not be on the list.
+    """
+    link = "struct(url, accept_header) AS request", "struct(next_url AS url, accept_header) AS next"
+    onward = materialize(current_hops(exchanges).where("next_url IS NOT NULL").selectExpr(*link))
+    first = expand_probes(iris).select(F.struct(without_fragment("iri").alias("url"), "accept_header").alias("request"))
+    hops = crawl_frontier(first, lambda requests: requests.join(onward, "request", "left"))
+    by_host = hops.groupBy("hop", host_of("request.url").alias("host"))
+    return by_host.agg(F.count("*").alias("requests"), F.count("next").alias("redirects"))

@@ -13,7 +13,7 @@ from ontoprobe.operators.scratch import materialize
 from ontoprobe.readers.helpers.json_text import load_json
 from ontoprobe.readers.jsonld import named_contexts
 from ontoprobe.sinks.output import write_table
-from ontoprobe.sources.web import fetch_responses
+from ontoprobe.sources.web import fetch_hops, probe_responses
 
 # Takes distinct values of ``url`` and adds ``status_code``, ``error_text`` and ``body``.
 ContextSource = Callable[[DataFrame], DataFrame]
@@ -22,11 +22,11 @@ _ACCEPT = "application/ld+json"
 
 
 def live_source(**fetch_options) -> ContextSource:
-    """Ask the servers. ``fetch_options`` go to ``sources.web.fetch_responses``."""
+    """Ask the servers. ``fetch_options`` go to ``sources.web.fetch_hops``."""
 
     def ask(urls: DataFrame) -> DataFrame:
-        asked = fetch_responses(urls.toDF("iri"), accept_headers=[_ACCEPT], inline_bytes=None, **fetch_options)
-        return asked.withColumnRenamed("iri", "url")
+        hops = fetch_hops(urls.toDF("iri"), accept_headers=[_ACCEPT], inline_bytes=None, **fetch_options)
+        return probe_responses(hops, "body").withColumnRenamed("iri", "url")
 
     return ask
 

@@ -12,7 +12,7 @@ from ontoprobe.operators.inspection import UNKNOWN_FORMAT, inspect_responses, is
 from ontoprobe.operators.iri_list import expand_probes
 from ontoprobe.operators.redirects import RecordedWeb
 from ontoprobe.operators.scratch import materialize
-from ontoprobe.sources.web import fetch_responses
+from ontoprobe.sources.web import fetch_hops, probe_responses
 from ontoprobe.vocabulary import ACCEPT_HEADERS
 
 # The columns of an audit file, in order.
@@ -41,6 +41,8 @@ LEGACY_UNKNOWN_FORMAT = "not enough values to unpack (expected 4, got 3)"
 
 # Takes a frame with a column ``iri`` and gives its audit. Jobs take one, to run recorded or live alike.
 Auditor = Callable[[DataFrame], DataFrame]
+# ``inspect_responses``, or the method ``inspect`` of a ``SummaryStore``, which parses only what it has not seen.
+Inspector = Callable[[DataFrame, DataFrame | None, DataFrame | None], DataFrame]
 
 
 class Responses(NamedTuple):
@@ -52,9 +54,11 @@ class Responses(NamedTuple):
     """The ``exchange_id`` of the documents that some probe ends at, unless that is all of them."""
 
 
-def recorded_auditor(exchanges: DataFrame, contexts: DataFrame | None = None) -> Auditor:
+def recorded_auditor(
+    exchanges: DataFrame, contexts: DataFrame | None = None, inspect: Inspector = inspect_responses
+) -> Auditor:
     """An auditor that answers from recorded traffic, whose redirects it works out only once."""
-    return partial(audit_recorded, web=RecordedWeb(exchanges), contexts=contexts)
+    return partial(audit_recorded, web=RecordedWeb(exchanges), contexts=contexts, inspect=inspect)
 
 
 def sample_auditor(exchanges: DataFrame, contexts: DataFrame | None = None) -> Auditor:
@@ -67,27 +71,31 @@ def sample_auditor(exchanges: DataFrame, contexts: DataFrame | None = None) -> A
     return audit
 
 
-def live_auditor(contexts: DataFrame | None = None, **fetch_options) -> Auditor:
+def live_auditor(contexts: DataFrame | None = None, inspect: Inspector = inspect_responses, **fetch_options) -> Auditor:
     """An auditor that asks the servers."""
-    return partial(audit_live, contexts=contexts, **fetch_options)
+    return partial(audit_live, contexts=contexts, inspect=inspect, **fetch_options)
 
 
-def audit_recorded(iris: DataFrame, web: RecordedWeb, contexts: DataFrame | None = None) -> DataFrame:
+def audit_recorded(
+    iris: DataFrame, web: RecordedWeb, contexts: DataFrame | None = None, inspect: Inspector = inspect_responses
+) -> DataFrame:
     """Audit a column ``iri`` against recorded traffic: five rows for every input row, whatever fails.
 
     The result has the input's columns, ``AUDIT_COLUMNS`` and the ``detail`` of a parse error. Only the
     bodies that some probe ends at are parsed, each of them once.
     """
-    return _audit_rows(recorded_responses(_packed(iris), web), contexts, iris)
+    return _audit_rows(recorded_responses(_packed(iris), web), contexts, inspect, iris)
 
 
-def audit_live(iris: DataFrame, contexts: DataFrame | None = None, **fetch_options) -> DataFrame:
+def audit_live(
+    iris: DataFrame, contexts: DataFrame | None = None, inspect: Inspector = inspect_responses, **fetch_options
+) -> DataFrame:
     """The same audit against live servers. An IRI that is listed twice is requested once.
 
     Responses are stored as they arrive, so that no later stage or retry of one asks the servers
-    again. ``fetch_options`` go to ``sources.web.fetch_responses``.
+    again. ``fetch_options`` go to ``sources.web.fetch_hops``.
     """
-    return _audit_rows(live_responses(_packed(iris), **fetch_options), contexts, iris)
+    return _audit_rows(live_responses(_packed(iris), **fetch_options), contexts, inspect, iris)
 
 
 def recorded_responses(iris: DataFrame, web: RecordedWeb) -> Responses:
@@ -97,9 +105,8 @@ def recorded_responses(iris: DataFrame, web: RecordedWeb) -> Responses:
 
 
 def live_responses(iris: DataFrame, **fetch_options) -> Responses:
-    fetched = materialize(fetch_responses(iris, **fetch_options))
-    documents = fetched.where(is_success()).withColumnRenamed("final_url", "url")
-    return Responses(iris.join(fetched.drop("body", "uri", "size"), "iri"), documents, None)
+    hops = fetch_hops(iris, **fetch_options)
+    return Responses(iris.join(materialize(probe_responses(hops)), "iri"), hops.where(is_success()), None)
 
 
 def failed_requests(iris: DataFrame, web: RecordedWeb) -> DataFrame:
@@ -131,8 +138,8 @@ def _packed(iris: DataFrame) -> DataFrame:
     return iris.select("iri", F.struct("*").alias("given"))
 
 
-def _audit_rows(responses: Responses, contexts: DataFrame | None, iris: DataFrame) -> DataFrame:
-    inspected = inspect_responses(responses.documents, contexts, responses.reached)
+def _audit_rows(responses: Responses, contexts: DataFrame | None, inspect: Inspector, iris: DataFrame) -> DataFrame:
+    inspected = inspect(responses.documents, contexts, responses.reached)
     return _shown(responses.probes.join(inspected, "exchange_id", "left"), iris)
 
 

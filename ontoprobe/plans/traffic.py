@@ -41,6 +41,20 @@ SELECT line_no, iri, accept_header, failure AS error_text FROM resolved WHERE fa
 """
 
 
+def request_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests a live audit of the list would send to each host in each pass, to plan for politeness."""
+    lines, exchanges = read_tables(spark, data_dir, "iri_lines", "exchanges")
+    return traffic.request_frontier(clean_iris(lines), exchanges)
+
+
+REQUEST_FRONTIER_SQL = f"""
+WITH RECURSIVE {RESOLVED},
+sent AS (SELECT urls[-1] AS url, accept_header, min(len(urls) - 1)::INT AS hop FROM requests GROUP BY ALL)
+SELECT hop, {host('url')} AS host, count(*) AS requests, count(next_url) AS redirects
+FROM sent LEFT JOIN hops USING (url, accept_header) WHERE hop <= 30 GROUP BY ALL
+"""
+
+
 def detect_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every served Content-Type, the RDF syntax it stands for, and how many responses have it."""
     return traffic.served_formats(read_table(spark, data_dir, "exchanges"))

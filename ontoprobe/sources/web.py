@@ -1,13 +1,16 @@
-"""Live HTTP requests from the executors."""
+"""Live HTTP requests from the executors, one hop at a time."""
 
+import json
 import sys
+import time
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
+from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,22 +21,25 @@ from pyspark.sql.types import StructType
 
 from ontoprobe.filesystem import qualified
 from ontoprobe.functions.media import shown_content_type
-from ontoprobe.functions.urls import host_of
+from ontoprobe.functions.urls import host_of, without_fragment
+from ontoprobe.operators.frontier import crawl_frontier, final_responses
 from ontoprobe.operators.scratch import scratch_path
 from ontoprobe.session import shuffle_partitions
-from ontoprobe.storage import write_chunks
+from ontoprobe.storage import file_sha256, write_chunks
 from ontoprobe.vocabulary import ACCEPT_HEADERS
 
 # Tasks carry this module with them, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 15
+REQUESTS_PER_TASK = 5
 # A larger body is streamed to a file on the shared scratch storage, and parsed from there.
 INLINE_BYTES = 16 << 20
 
-_RESPONSE = (
-    "iri STRING, accept_header STRING, status_code INT, final_url STRING, content_type STRING, body BINARY, "
-    "uri STRING, size BIGINT, error_text STRING"
+_REQUEST = "STRUCT<url STRING, accept_header STRING, cookies STRING>"
+_HOP = (
+    f"request {_REQUEST}, next {_REQUEST}, fetched_at TIMESTAMP, elapsed_ms INT, url STRING, status_code INT, "
+    "content_type STRING, error_text STRING, uri STRING, size BIGINT, file_sha256 STRING, body BINARY"
 )
 
 
@@ -44,7 +50,7 @@ def http_session():
     return requests.Session()
 
 
-def fetch_responses(
+def fetch_hops(
     iris: DataFrame,
     session_factory: Callable = http_session,
     timeout: float = TIMEOUT_SECONDS,
@@ -53,37 +59,64 @@ def fetch_responses(
     accept_headers: Sequence[str] = ACCEPT_HEADERS,
     inline_bytes: int | None = INLINE_BYTES,
 ) -> DataFrame:
-    """One GET per distinct ``iri`` and Accept value, following redirects and never retrying.
+    """Request every ``iri`` with every Accept value, follow the redirects, and return each stored hop.
 
-    A failure becomes a row with ``error_text``. A host is spread over at most ``tasks_per_host``
-    tasks, each of which has one request per media type open at a time. Every action on the result
-    sends the requests anew, so store it before using it twice. A body of more than ``inline_bytes`` is not
-    in its row but in a file, whose ``uri`` and ``size`` the row has.
+    Nothing is retried, and a failure becomes a row with ``error_text``. Any host, listed or redirected to, is asked
+    by at most ``tasks_per_host`` tasks, each with up to ``REQUESTS_PER_TASK`` requests open. An address that many
+    redirects lead to is asked once per Accept value, unless they bring different cookies, which stay within their own
+    chain. A body of more than ``inline_bytes`` is not in its row but in a file, whose ``uri``, ``size`` and
+    ``file_sha256`` the row has.
     """
-    schema = StructType.fromDDL(_RESPONSE)
-    lane = F.pmod(F.xxhash64("iri"), F.lit(tasks_per_host))
-    tasks = tasks or shuffle_partitions(iris.sparkSession)
-    spread = iris.select("iri").distinct().repartition(tasks, host_of("iri"), lane)
-    keep = partial(_keep_body, inline_bytes, qualified(iris.sparkSession, scratch_path(iris.sparkSession, "bodies")))
-    fetch = partial(_fetch, timeout, keep)
-    fetched = spread.mapInArrow(
-        partial(_fetch_all, session_factory, fetch, accept_headers, to_arrow_schema(schema)), schema
+    spark, schema = iris.sparkSession, StructType.fromDDL(_HOP)
+    keep = partial(_keep_body, inline_bytes, qualified(spark, scratch_path(spark, "bodies")))
+    send = partial(_send_all, session_factory, partial(_send, timeout, keep), to_arrow_schema(schema))
+    lane = host_of("request.url"), F.pmod(F.xxhash64("request.url"), F.lit(tasks_per_host))
+
+    def ask(requests: DataFrame) -> DataFrame:
+        answers = requests.repartition(tasks or shuffle_partitions(spark), *lane).mapInArrow(send, schema)
+        return answers.withColumn("exchange_id", F.monotonically_increasing_id())
+
+    probes = iris.select("iri", F.explode(F.lit(list(accept_headers))).alias("accept_header"))
+    hops = crawl_frontier(probes.selectExpr("struct(iri AS url, accept_header, '[]' AS cookies) AS request"), ask)
+    return hops.withColumn("exchange_id", F.expr("exchange_id + shiftleft(bigint(hop), 56)"))
+
+
+def probe_responses(hops: DataFrame, *columns: str) -> DataFrame:
+    """For each distinct ``iri`` and ``accept_header`` of ``fetch_hops``, its final response with further ``columns``."""
+    return final_responses(hops).select(
+        F.col("request.url").alias("iri"),
+        "request.accept_header",
+        "exchange_id",
+        "status_code",
+        F.col("url").alias("final_url"),
+        F.when(F.isnull("error_text"), shown_content_type("content_type")).alias("content_type"),
+        "error_text",
+        *columns,
     )
-    return fetched.withColumns(
-        {
-            "exchange_id": F.monotonically_increasing_id(),
-            "content_type": F.when(F.isnull("error_text"), shown_content_type("content_type")),
-        }
+
+
+def record_traffic(iris: DataFrame, **fetch_options) -> DataFrame:
+    """``fetch_hops`` as rows of the table ``exchanges``, from which audits can be replayed without the network."""
+    return fetch_hops(iris, inline_bytes=None, **fetch_options).select(
+        "exchange_id",
+        "fetched_at",
+        without_fragment("request.url").alias("url"),
+        "request.accept_header",
+        "status_code",
+        F.col("next.url").alias("location_header"),
+        "content_type",
+        "body",
+        "error_text",
+        "elapsed_ms",
     )
 
 
-def _fetch_all(session_factory, fetch, accepts, schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_all(session_factory, send, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with ExitStack() as stack:
-        sessions = [stack.enter_context(session_factory()) for _ in accepts]
-        pool = stack.enter_context(ThreadPoolExecutor(len(accepts)))
-        for batch in batches:
-            for iri in batch["iri"].to_pylist():
-                yield pa.RecordBatch.from_pylist(list(pool.map(partial(fetch, iri), accepts, sessions)), schema)
+        sessions = [stack.enter_context(session_factory()) for _ in range(REQUESTS_PER_TASK)]
+        pool = stack.enter_context(ThreadPoolExecutor(len(sessions)))
+        for requests in batched(chain.from_iterable(batch["request"].to_pylist() for batch in batches), len(sessions)):
+            yield pa.RecordBatch.from_pylist(list(pool.map(send, requests, sessions)), schema)
 
 
 def _keep_body(inline_bytes: int | None, folder: str, chunks: Iterator[bytes]) -> dict:
@@ -92,24 +125,28 @@ def _keep_body(inline_bytes: int | None, folder: str, chunks: Iterator[bytes]) -
         body += chunk
         if inline_bytes is not None and len(body) > inline_bytes:
             uri = f"{folder}/{uuid.uuid4().hex}"
-            return {"uri": uri, "size": write_chunks(uri, chain([body], chunks))}
+            return {"uri": uri, "size": write_chunks(uri, chain([body], chunks)), "file_sha256": file_sha256(uri)}
     return {"body": bytes(body)}
 
 
-def _fetch(timeout: float, keep: Callable[[Iterator[bytes]], dict], iri: str, accept: str, session) -> dict:
-    probe = {"iri": iri, "accept_header": accept}
+def _send(timeout: float, keep: Callable[[Iterator[bytes]], dict], request: dict, session) -> dict:
+    sent, started = {"request": request, "fetched_at": datetime.now(UTC)}, time.monotonic()
     session.cookies.clear()
+    for name, value, domain, path, secure in json.loads(request["cookies"]):
+        session.cookies.set(name, value, domain=domain, path=path, secure=secure)
     try:
-        with session.get(iri, headers={"Accept": accept}, timeout=timeout, stream=True) as response:
-            chunks = response.iter_content(1 << 16)
-            body = keep(chunks) if response.status_code == 200 else {}
-            # A response that breaks off is a failed request, whatever its status.
-            deque(chunks, maxlen=0)
-            return probe | body | {
-                "status_code": response.status_code,
-                "final_url": response.url,
-                "content_type": response.headers.get("Content-Type"),
-            }
+        headers = {"Accept": request["accept_header"]}
+        with session.get(request["url"], headers=headers, timeout=timeout, stream=True, allow_redirects=False) as got:
+            answer = {"url": got.url, "status_code": got.status_code, "content_type": got.headers.get("Content-Type")}
+            if got.next:
+                cookies = [(each.name, each.value, each.domain, each.path, each.secure) for each in session.cookies]
+                answer["next"] = request | {"url": got.next.url, "cookies": json.dumps(cookies)}
+            else:
+                chunks = got.iter_content(1 << 16)
+                answer |= keep(chunks) if got.status_code == 200 else {}
+                # A response that breaks off is a failed request, whatever its status.
+                deque(chunks, maxlen=0)
     except Exception as error:
         # Bad URLs and hostile servers raise far more than the HTTP library's own exception types.
-        return probe | {"error_text": str(error) or type(error).__name__}
+        answer = {"error_text": str(error) or type(error).__name__}
+    return sent | answer | {"elapsed_ms": round(1000 * (time.monotonic() - started))}
