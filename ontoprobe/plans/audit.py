@@ -4,10 +4,12 @@ import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ontoprobe.analytics import spot_checks
 from ontoprobe.jobs import import_crawl
 from ontoprobe.jobs.resumable_audit import audit_store, resume_audit
+from ontoprobe.jobs.summary_store import SummaryStore
 from ontoprobe.operators.audit import (
     Auditor,
     live_auditor,
@@ -68,6 +70,21 @@ def inspect_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspect_responses(exchanges.where(is_success()), contexts)
 
 
+def summary_store(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The summary of every fetched document as a store at ``path`` keeps it, with the runs that met and parsed it.
+
+    The first run sees the first day of the crawl, before any remote context is there. The second sees all days and
+    contexts, and a third confirms that nothing is left to parse.
+    """
+    exchanges, contexts = read_tables(spark, data_dir, "exchanges", "jsonld_contexts")
+    store, responses = SummaryStore(spark, path or scratch_path(spark, "summaries")), exchanges.where(is_success())
+    utc_day = F.floor(F.unix_seconds("fetched_at") / 86_400)
+    store.inspect(responses.where(utc_day == exchanges.select(F.min(utc_day)).first()[0]))
+    store.inspect(responses, contexts)
+    store.inspect(responses, contexts)
+    return store.read(contexts).drop("detail")
+
+
 def version_iri_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each declared version IRI can itself be fetched and serves that very release."""
     return spot_checks.check_version_iris(listed_iris(spark, data_dir), auditor_for(spark, data_dir))

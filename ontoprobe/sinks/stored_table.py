@@ -55,6 +55,11 @@ class StoredTable:
         """Only the parts that ``rows`` would fall in."""
         return self.read({part for (part,) in rows.select(self._part).distinct().collect()}.__contains__)
 
+    def next_load_no(self) -> int:
+        """One more than the number of the last complete load, or 0."""
+        self._folders()
+        return max((int(re.fullmatch(_LOAD, name)[1]) + 1 for name in self._complete), default=0)
+
     def append(self, rows: DataFrame, load_no: int | None = None) -> None:
         """Add rows. A ``load_no`` that is already complete is skipped, which makes a replayed batch harmless."""
         self.replace(None, rows, load_no)
@@ -62,7 +67,7 @@ class StoredTable:
     def replace(self, keys: DataFrame | None, rows: DataFrame, load_no: int | None = None) -> None:
         """Drop the stored rows under ``keys`` and add ``rows``, in one step."""
         piled_up = {part: folders for part, folders in self._folders().items() if len(folders) > self._max_deltas}
-        following = max((int(re.fullmatch(_LOAD, name)[1]) + 1 for name in self._complete), default=0)
+        following = self.next_load_no()
         if load_no is not None and load_no < following:
             return
         replaced = keys.select(*self._key).distinct() if keys is not None and following else None
