@@ -7,13 +7,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ontoprobe.functions.media import served_syntax
-from ontoprobe.jobs import audit_files, context_fetch, csv_folder, host_reports, rdf_folder
-from ontoprobe.operators.audit import live_auditor, live_responses, recorded_auditor, unknown_format_as_error
+from ontoprobe.jobs import audit_files, context_fetch, csv_folder, host_reports, rdf_folder, syntax_repair
+from ontoprobe.jobs.summary_store import SummaryStore
+from ontoprobe.operators.audit import (
+    live_auditor,
+    live_responses,
+    recorded_auditor,
+    recorded_responses,
+    unknown_format_as_error,
+)
+from ontoprobe.operators.inspection import inspect_responses
 from ontoprobe.operators.iri_list import clean_iris
+from ontoprobe.operators.redirects import RecordedWeb
 from ontoprobe.session import build_session
 from ontoprobe.sinks.output import write_table
 from ontoprobe.sources.tables import SCHEMAS
 from ontoprobe.sources.text_files import read_numbered_lines
+from ontoprobe.sources.web import record_traffic
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
 
     audit = command("audit", _audit, "audit a list of IRIs into a CSV", "list_path", "csv_path")
     audit.add_argument("--report", help="also render the CSV as Markdown here")
-    audit.add_argument("--recorded", help="answer from this Parquet table of exchanges instead of the network")
+    audit.add_argument("--summaries", help="keep what parsing finds in this folder, and parse only what is new to it")
     audit.add_argument("--unknown-as-error", action="store_true", help="report unknown formats as older audit files do")
     report = command("report", audit_files.csv_to_markdown, "render a CSV as Markdown", "csv_path", "report_path")
     command("report-folder", csv_folder.report_csv_folder, "render every CSV of a folder", "folder", "output")
@@ -45,11 +55,15 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "load a folder of RDF files into a statement table", "folder", "output")
     command("load-dumps", rdf_folder.load_dumps, "load N-Triples and N-Quads dumps leniently", "folder", "output")
     command("fetch-contexts", _fetch_contexts, "fetch the JSON-LD contexts that a list needs", "list_path", "output")
+    command("record", _record, "request a list and keep every hop as a table of exchanges", "list_path", "output")
+    repair = command("repair", _repair, "write the syntaxes that the listed IRIs fail to serve", "list_path", "output")
     command("host-reports", _host_reports, "write a CSV and a report per host from an audit log", "log_path", "folder")
     command(
         "plan", _plan, "run a query such as history.outage_spans into a Parquet table", "name", "data_dir", "output"
     )
-    for parses_rdf in (audit, ingest):
+    for requests in (audit, repair):
+        requests.add_argument("--recorded", help="answer from this Parquet table of exchanges instead of the network")
+    for parses_rdf in (audit, repair, ingest):
         parses_rdf.add_argument("--contexts", help="Parquet table of the remote JSON-LD contexts that may be used")
     for writes_text in (audit, report):
         writes_text.add_argument("--single-file", action="store_true", help="write files, not folders of parts")
@@ -60,9 +74,10 @@ def _table(spark: SparkSession, name: str, path: str | None) -> DataFrame | None
     return spark.read.schema(SCHEMAS[name]).parquet(path) if path else None
 
 
-def _audit(spark, list_path, csv_path, report, recorded, contexts, unknown_as_error, single_file) -> None:
-    supplied = _table(spark, "jsonld_contexts", contexts)
-    auditor = recorded_auditor(_table(spark, "exchanges", recorded), supplied) if recorded else live_auditor(supplied)
+def _audit(spark, list_path, csv_path, report, recorded, contexts, summaries, unknown_as_error, single_file) -> None:
+    inspect = SummaryStore(spark, summaries).inspect if summaries else inspect_responses
+    parsing = _table(spark, "jsonld_contexts", contexts), inspect
+    auditor = recorded_auditor(_table(spark, "exchanges", recorded), *parsing) if recorded else live_auditor(*parsing)
 
     def audit(iris: DataFrame) -> DataFrame:
         return unknown_format_as_error(auditor(iris)) if unknown_as_error else auditor(iris)
@@ -83,6 +98,17 @@ def _fetch_contexts(spark, list_path, output) -> None:
     context_fetch.fetch_contexts(documents, context_fetch.live_source(), output)
 
 
+def _record(spark, list_path, output) -> None:
+    write_table(record_traffic(clean_iris(read_numbered_lines(spark, list_path))), output)
+
+
+def _repair(spark, list_path, output, recorded, contexts) -> None:
+    iris = clean_iris(read_numbered_lines(spark, list_path)).select("iri").distinct()
+    exchanges = _table(spark, "exchanges", recorded)
+    responses = recorded_responses(iris, RecordedWeb(exchanges)) if recorded else live_responses(iris)
+    syntax_repair.fill_missing_syntaxes(responses, output, _table(spark, "jsonld_contexts", contexts))
+
+
 def _host_reports(spark, log_path, folder) -> None:
     host_reports.publish_host_reports(_table(spark, "audit_log", log_path), folder)
 

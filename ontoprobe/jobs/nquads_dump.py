@@ -12,9 +12,8 @@ from ontoprobe.operators.statements import TRIPLE
 from ontoprobe.readers.documents import with_term_kinds
 from ontoprobe.readers.lines import parse_lines
 from ontoprobe.sinks.output import replacing, write_table
+from ontoprobe.sinks.rdf_text import quoted
 
-# The escapes that N-Quads requires in a literal. The backslash must come first.
-_ESCAPES = {"\\": "\\\\", '"': '\\"', "\n": "\\n", "\r": "\\r"}
 _QUAD = (*TRIPLE, "g")
 
 
@@ -58,11 +57,8 @@ def nquads_line() -> Column:
     def node(end: str) -> Column:
         return F.expr(f"if({end}_kind = 'bnode', {end}, concat('<', {end}, '>'))")
 
-    escaped = F.col("o")
-    for character, escape in _ESCAPES.items():
-        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
     annotation = F.expr("coalesce(concat('@', o_lang), concat('^^<', o_datatype, '>'), '')")
-    value = F.when(F.col("o_kind") == "literal", F.concat(F.lit('"'), escaped, F.lit('"'), annotation))
+    value = F.when(F.col("o_kind") == "literal", F.concat(quoted(F.col("o")), annotation))
     return F.concat(node("s"), F.lit(" <"), "p", F.lit("> "), value.otherwise(node("o")), F.expr("' <' || g || '> .'"))
 
 

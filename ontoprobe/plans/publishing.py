@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontoprobe.jobs import host_reports
+from ontoprobe.filesystem import qualified
+from ontoprobe.jobs import host_reports, syntax_repair
 from ontoprobe.jobs.nquads_dump import export_nquads, nquads_line
+from ontoprobe.operators.audit import recorded_responses
+from ontoprobe.operators.flat_map import flat_map
+from ontoprobe.operators.iri_list import clean_iris
+from ontoprobe.operators.redirects import RecordedWeb
 from ontoprobe.operators.scratch import scratch_path
+from ontoprobe.session import shuffle_partitions
 from ontoprobe.sources.folders import read_file_lines
-from ontoprobe.sources.tables import read_archive, read_table
+from ontoprobe.sources.tables import read_archive, read_table, read_tables
+from ontoprobe.storage import read_chunks
 
 
 def publish_host_reports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -30,3 +37,19 @@ def export_nquads_dump(spark: SparkSession, data_dir: str, output: str | None =
     unlabelled = dump.exported.withColumns(labels).withColumns(bare)
     lines = unlabelled.select("doc_id", "stmt_pos", nquads_line().alias("line_text"), *labels)
     return lines.unionByName(dump.quarantine.select("doc_id", "stmt_pos"), allowMissingColumns=True)
+
+
+def fill_missing_syntaxes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write under ``output`` what each working IRI fails to serve, and return every repair with its file read back."""
+    lines, exchanges, contexts = read_tables(spark, data_dir, "iri_lines", "exchanges", "jsonld_contexts")
+    responses = recorded_responses(clean_iris(lines).select("iri").distinct(), RecordedWeb(exchanges))
+    output = qualified(spark, output or scratch_path(spark, "repairs"))
+    index = syntax_repair.fill_missing_syntaxes(responses, output, contexts).index
+
+    def content(file_name: str | None) -> list[tuple]:
+        return [(file_name and b"".join(read_chunks(f"{output}/files/{file_name}")),)]
+
+    spread = index.repartition(shuffle_partitions(spark), "iri", "accept_header")
+    return flat_map(spread, index.columns, content, ["file_name"], "content BINARY").selectExpr(
+        *index.columns[:4], "reason IS NULL AS written", "file_name", "string(content) AS file_text"
+    )

@@ -1,8 +1,12 @@
 """Writers for job output that a rerun replaces."""
 
 import re
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -72,7 +76,29 @@ def write_files(ordered: DataFrame, folder: str, head: str = "", **options) -> D
 
 def write_named_texts(lines: DataFrame, folder: str) -> DataFrame:
     """``write_files`` for ``file_path``, ``line_no`` and ``line_text``."""
-    return write_files(in_file_order(lines, "file_path", "line_no").drop("line_no"), folder, format="text")
+    return write_texts(in_file_order(lines, "file_path", "line_no"), folder)
+
+
+def write_texts(ordered: DataFrame, folder: str) -> DataFrame:
+    """The same for rows that are ``in_file_order``.
+
+    Each task streams its share of a text to a part and returns the name. Spark's writer would make a folder for every
+    text, and have the machine that runs the job move and list them all.
+    """
+    spark = ordered.sparkSession
+    parts = filesystem.qualified(spark, scratch_path(spark, "parts"))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        for number, (file_path, lines) in enumerate(groupby(rows, itemgetter(0))):
+            uri = f"{parts}/{task.partitionId()}/{task.taskAttemptId()}-{number}"
+            write_chunks(uri, map(itemgetter(1), lines))
+            yield pa.record_batch({"file_path": [file_path], "uri": [uri]})
+
+    encoded = ordered.select("file_path", F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
+    written = encoded.mapInArrow(write, "file_path STRING, uri STRING")
+    return _join_parts(written, filesystem.qualified(spark, folder), "")
 
 
 def _join_parts(parts: DataFrame, folder: str, head: str) -> DataFrame:
