@@ -9,23 +9,27 @@ from ontoprobe.operators.scratch import materialize
 from ontoprobe.sinks.audit_csv import write_named_audit_csvs
 from ontoprobe.sinks.markdown import render_markdown
 from ontoprobe.sinks.output import write_named_texts
+from ontoprobe.sinks.stored_table import StoredTable
 from ontoprobe.sources.csv_tables import read_listed_csv_files
 
 OTHER_SITE = "_other"
+RETIRED = "No IRI of this site is in the audit log any longer."
 
 
 def publish_host_reports(log: DataFrame, folder: str) -> DataFrame:
     """Write ``audit-SITE.csv`` and ``audit-SITE.md`` into ``folder``, from the newest log entry of each probe.
 
-    A site is a host that can stand in a file name, or else ``_other``. Files of these names are replaced, and all
-    others are left alone. Returns each report's ``uri``, ``size`` and ``report_name`` with its ``csv_name`` and
-    ``csv_records``. A large site is sorted and rendered by many tasks, and one only joins up the bytes.
+    A site is a host that can stand in a file name, or else ``_other``. Files of these names are replaced. The table
+    ``folder/_published`` remembers them, and once a site has left the log, its CSV keeps only the header and its report
+    says so. All other files are left alone. Returns each current report's ``uri``, ``size`` and ``report_name`` with
+    its ``csv_name`` and ``csv_records``. Many tasks sort and render a large site, and one only joins up the bytes.
     """
     newest = F.max(F.struct("audited_at", "entry_id", *AUDIT_COLUMNS[2:])).alias("newest")
     host = host_of("iri")
     site = F.when(host.rlike(r"\A[a-z0-9.\-]{1,240}\z"), host).otherwise(OTHER_SITE)
     audits = log.groupBy("iri", "accept_header").agg(newest).select("iri", "accept_header", "newest.*")
     named = materialize(audits.withColumn("file_path", F.format_string("audit-%s.csv", site)))
+    _retire_others(named.select("file_path").distinct(), folder)
     order = "iri", F.nullif(accept_position(), F.lit(0)).asc_nulls_last(), "accept_header"
     tables = read_listed_csv_files(write_named_audit_csvs(named, folder, *order))
 
@@ -36,3 +40,14 @@ def publish_host_reports(log: DataFrame, folder: str) -> DataFrame:
     return reports.join(sources, "file_path").withColumnsRenamed(
         {"file_path": "report_name", "record_count": "csv_records"}
     )
+
+
+def _retire_others(current: DataFrame, folder: str) -> None:
+    """Names are recorded before their files are written, so an interrupted run leaves none unrecorded."""
+    published = StoredTable(current.sparkSession, f"{folder}/_published", "file_path STRING")
+    earlier = published.read()
+    published.append(current.subtract(earlier))
+    if not (departed := materialize(earlier.subtract(current))).isEmpty():
+        tables = departed.select("file_path", F.lit(1), F.lit(",".join(AUDIT_COLUMNS)))
+        reports = departed.select(F.regexp_replace("file_path", r"csv\z", "md"), F.lit(1), F.lit(RETIRED))
+        write_named_texts(tables.union(reports).toDF("file_path", "line_no", "line_text"), folder)

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from ontoprobe.jobs.host_reports import RETIRED
 from ontoprobe.operators.audit import AUDIT_COLUMNS
 from ontoprobe.plans.publishing import export_nquads_dump, publish_host_reports
 from ontoprobe.vocabulary import XSD
@@ -35,7 +36,7 @@ def test_each_site_gets_two_files_of_its_name(spark, tmp_path):
 
     sizes = {"a.example": 4, "_other": 2, longest: 1}
     names = {f"audit-{site}.{suffix}" for site in sizes for suffix in ("csv", "md")}
-    assert {path.name for path in folder.iterdir()} == names | {"notes.txt"}
+    assert {path.name for path in folder.iterdir()} == names | {"notes.txt", "_published"}
     with open(folder / "audit-a.example.csv", newline="") as file:
         header, *records = csv.reader(file)
     assert tuple(header) == AUDIT_COLUMNS
@@ -52,6 +53,17 @@ def test_each_site_gets_two_files_of_its_name(spark, tmp_path):
     )
 
 
+def test_only_the_files_of_a_departed_site_are_retired(spark, tmp_path):
+    foreign = {"audit-2024.csv": ",".join(AUDIT_COLUMNS) + "\nkeep", "audit-2024.md": "keep"}
+    folder = write_files(tmp_path / "out", foreign)
+    for hosts in (["old.example", "new.example"], ["new.example"]):
+        log = [entry(n, f"http://{host}/") for n, host in enumerate(hosts)]
+        lines = publish_host_reports(spark, write_tables(tmp_path, audit_log=log), folder)
+    assert bag(lines.select("report_name")) == {("audit-new.example.md",): 3}
+    retired = {"audit-old.example.csv": ",".join(AUDIT_COLUMNS) + "\n", "audit-old.example.md": RETIRED + "\n"}
+    assert {name: (tmp_path / "out" / name).read_text() for name in foreign | retired} == foreign | retired
+
+
 def test_the_dump_holds_what_reads_back_and_the_quarantine_the_rest(spark, tmp_path):
     documents = [(1, 1, "a:one"), (2, 2, "a:one"), (3, 1, "a:two"), (4, 1, "not absolute")]
     quads = [
