@@ -1,33 +1,45 @@
-"""What the markup of a page declares to be no part of its article: menus, notices, adverts, forms and comments."""
+"""What the markup of a page says against its elements being part of the article, as a weight on their density.
+
+HTML itself defines some elements as menus, margins or hidden, and those weigh nothing. A class name or id is only a
+hint, so it lowers the weight, and density decides whether the element stays.
+"""
 
 import re
 
-from ontoprobe.llm.html_tree import CONTAINERS, HEADINGS, Element, ancestors, descendants
+from ontoprobe.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Element, ancestors, descendants
+
+# The weight of what is called furniture and nothing else, as in "ad-slot", and of a name like "side-effects".
+UNLIKELY, DOUBTFUL = 0.01, 0.8
 
-# The element names, ARIA roles and words of class names or ids that declare page furniture.
-_FURNITURE_TAGS = frozenset("aside button dialog fieldset footer form header label menu nav".split())
+# The element names, ARIA roles and words of class names or ids that stand for page furniture.
+_FURNITURE_TAGS = frozenset("aside button dialog fieldset footer header label menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = (
-    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disqus foot footer gdpr header masthead menu modal nav "
-    "navigation newsletter notice pager pagination popup promo related replies reply share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar".split()
+_COMMENT_WORDS = "comment comments disqus replies reply".split()
+_FURNITURE_WORDS = _COMMENT_WORDS + (
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent cookie "
+    "cookies copyright foot footer gdpr header masthead menu modal nav navigation newsletter notice pager pagination "
+    "popup promo related share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
-# Such a word may be run together with a place or a shape, as in "sitefooter" and "commentlist".
-_FURNITURE_NAME = re.compile(
-    rf"(?:bottom|left|main|page|right|site|top)?(?:{'|'.join(_FURNITURE_WORDS)})"
-    r"(?:area|banner|bar|block|box|form|links|list|section|slot|wrap|wrapper)?"
+# The places and shapes that go with such a word, as in "site-footer" and "commentlist".
+_PLACES = "bottom global inline left main page right site top".split()
+_SHAPES = (
+    "area articles banner bar block box buttons container content form links list message panel posts section slot "
+    "stories text unit widget wrap wrapper".split()
 )
+_FURNITURE_NAME = re.compile(rf"(?:{'|'.join(_PLACES)})?({'|'.join(_FURNITURE_WORDS)})(?:{'|'.join(_SHAPES)})?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A name such as "has-sidebar" or "tag-social" says what is beside an element or what it is about, not what it is.
 _LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without|category|tag|content[-_]sidebar)[-_]\S*")
 _ARTICLE_WORDS = frozenset("article entry post story".split())
-# The headings and labels with which a section announces that it is no part of the article.
+_TABLE_PARTS = frozenset("caption tbody tfoot th thead tr".split())
+# The headings and labels with which a section announces that it is no part of the article, or that it may not be.
 _FURNITURE_HEADING = re.compile(
     r"(?:\d+ )?(?:reader |user )?(?:comments?|replies)(?: \(\d+\))?:?|\d+ responses?|leave a (?:comment|reply)"
     r"|related (?:articles|posts|stories)|advertisement",
     re.IGNORECASE,
 )
+_THREAD_HEADING = re.compile(r"(?:join the )?(?:conversation|discussion|feedback|responses)(?: \(\d+\))?:?", re.I)
+_LONGEST_BYLINE = 50
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -37,8 +49,8 @@ def is_marked(node: Element) -> bool:
     return "article" in kinds or "main" in kinds or node.attributes.get("itemprop") == "articleBody"
 
 
-def furniture(elements: list[Element]) -> set[Element]:
-    """The declared furniture with all that is in it. A wrapper of the whole article is none, whatever its name."""
+def weigh_markup(elements: list[Element]) -> None:
+    """Give each node its ``weight`` times that of its parent. A wrapper of the article has 1, whatever its name."""
     body = elements[0]
     titled = ancestors(elements, lambda node: node.tag in ("h1", "main"))
     headed = ancestors(elements, lambda node: node.tag in ("h1", "h2"))
@@ -46,44 +58,72 @@ def furniture(elements: list[Element]) -> set[Element]:
     in_marked = descendants(elements, is_marked)
     in_article = descendants(elements, lambda node: node.tag == "article" and node in titled)
     in_code = descendants(elements, lambda node: node.tag in ("code", "pre"))
+    in_heading = descendants(elements, lambda node: node.tag in HEADINGS)
     with_paragraphs = {node.parent for node in elements if node.tag == "p"} - {body}
 
     def heads_article(node: Element) -> bool:
-        words = _name_words(node) | {node.tag}
+        words = {node.tag}.union(*_names(node))
         is_beside_text = node.parent in with_paragraphs and not node.links
         is_header = any("header" in word for word in words)
         return is_header and (node in in_marked or is_beside_text or not _ARTICLE_WORDS.isdisjoint(words))
 
-    def is_furniture(node: Element) -> bool:
-        if node is body or node in wrappers or node in in_code:
-            return False
+    def own_weight(node: Element) -> float:
+        if node in wrappers or node in in_code:
+            return 1
         # HTML means an article within an article to be a comment on it.
         if node.tag == "article" and node.parent in in_article:
-            return True
-        if not _is_declared_furniture(node):
-            return node.tag in CONTAINERS and node not in titled and _announces_furniture(node, node in headed)
-        if node not in headed:
-            return True
+            return 0
+        if node.tag in CONTAINERS and node not in titled and _announces_furniture(node, node in headed):
+            return 0
+        weight = 0 if _is_defined_as_furniture(node) else 1 if node in in_heading else _weight_of_name(node)
+        if weight == 1:
+            return 1
         share = 0 if node.tag == "header" or node.is_mostly_links else node.chars / max(body.chars, 1)
-        return not (share == 1 or heads_article(node) or (node in titled and (share > 0.5 or node in in_article)))
+        holds_the_text = share > 0.5 and (node in titled or (weight and not _is_named_for_comments(node)))
+        if node not in headed:
+            return 1 if holds_the_text and body not in headed else weight
+        is_head = heads_article(node) or (node in titled and node in in_article)
+        return 1 if share == 1 or is_head or (holds_the_text and (node in titled or body not in titled)) else weight
 
-    return descendants(elements, is_furniture)
+    for node in elements[1:]:
+        node.weight = node.parent.weight and node.parent.weight * own_weight(node)
 
 
-def _name_words(node: Element) -> set[str]:
-    # The id of a heading is usually made from its own words.
-    keys = ("class",) if node.tag in HEADINGS else ("class", "id", "itemprop")
-    names = " ".join(node.attributes.get(key, "") for key in keys)
-    return set(map(str.lower, _NAME_WORD.findall(_LAYOUT_NAME.sub("", names))))
+def _is_defined_as_furniture(node: Element) -> bool:
+    attributes = node.attributes
+    is_hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style", ""))
+    return bool(node.tag in _FURNITURE_TAGS or is_hidden or attributes.get("role") in _FURNITURE_ROLES)
 
 
-def _is_declared_furniture(node: Element) -> bool:
-    attributes = node.attributes
-    if node.tag in _FURNITURE_TAGS or not attributes:
-        return node.tag in _FURNITURE_TAGS
-    if "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or ""):
-        return True
-    return attributes.get("role") in _FURNITURE_ROLES or any(map(_FURNITURE_NAME.fullmatch, _name_words(node)))
+def _names(node: Element) -> list[list[str]]:
+    """The words of each class name, of the id and of the item property."""
+    names = _LAYOUT_NAME.sub("", " ".join(node.attributes.get(key, "") for key in ("class", "id", "itemprop")))
+    return [[word.lower() for word in _NAME_WORD.findall(name)] for name in names.split()]
+
+
+def _weight_of_name(node: Element) -> float:
+    if node.tag == "form":
+        return UNLIKELY
+    # Within a table of data, a "header" or "footer" is that of the table.
+    if not node.attributes or node.tag in _TABLE_PARTS or _is_data_cell(node):
+        return 1
+    weight, heading = 1, node.opening_heading()
+    for words in _names(node):
+        others = [word for word in words if not _FURNITURE_NAME.fullmatch(word)]
+        if others != words and all(word in _PLACES or word in _SHAPES for word in others):
+            return UNLIKELY
+        if others != words and not (heading and words == _NAME_WORD.findall(heading.own_text().lower())):
+            weight = DOUBTFUL
+    return UNLIKELY if weight < 1 and _is_named_for_comments(node) else weight
+
+
+def _is_data_cell(node: Element) -> bool:
+    return node.tag == "td" and node.chars < node.parent.chars and not (node.parent.links or node.has_child(*BLOCKS))
+
+
+def _is_named_for_comments(node: Element) -> bool:
+    found = (_FURNITURE_NAME.fullmatch(word) for words in _names(node) for word in words)
+    return any(each[1] in _COMMENT_WORDS for each in found if each)
 
 
 def _announces_furniture(node: Element, has_headline: bool) -> bool:
@@ -92,5 +132,22 @@ def _announces_furniture(node: Element, has_headline: bool) -> bool:
     captions = node.attributes.get("aria-label", ""), heading.own_text() if heading else ""
     if any(map(_FURNITURE_HEADING.fullmatch, captions)):
         return True
+    if any(map(_THREAD_HEADING.fullmatch, captions)):
+        return _is_thread(node)
     controls = (child for child in node.child_elements() if child.tag in ("a", "button"))
     return not (has_headline or is_marked(node)) and any(each.own_text().lower() == "reply" for each in controls)
+
+
+def _is_thread(node: Element) -> bool:
+    """Whether most of its text lies in entries that each open with a name, and not in running paragraphs."""
+
+    def is_signed(entry: Element) -> bool:
+        name = entry.opening_element()
+        while name and 2 * name.chars > entry.chars:
+            name = name.opening_element()
+        return name is not None and name.tag not in HEADINGS and name.chars <= _LONGEST_BYLINE
+
+    entries = [child for child in node.child_elements() if child.chars and child.tag not in HEADINGS]
+    while len(entries) == 1 and not is_signed(entries[0]):
+        entries = [child for child in entries[0].child_elements() if child.chars]
+    return 2 * sum(entry.chars for entry in entries if is_signed(entry)) > node.chars

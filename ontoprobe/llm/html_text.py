@@ -2,26 +2,43 @@
 
 Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (SIGIR 2011). A node's density is its
 characters per tag, lowered by its links. The content is the subtree whose children's densities have the
-largest sum, and the least density on the path from there to the body is the threshold for what belongs to it.
-Density cannot tell an article from a wordy notice or comment, so what the markup declares as such is left out,
-and the search stays within what the markup or the page's title points to as the article.
+largest sum, together with the blocks beside it that reach the least density on the path from there to the body.
+Markup only weighs on those densities: a headline raises the sum of its container, while the name of a piece of
+furniture, or a place outside what the page marks as its article, lowers it.
 """
 
 import math
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from ontoprobe.llm.batches import map_texts, utf8
 from ontoprobe.llm.corpus import or_empty
-from ontoprobe.llm.html_furniture import furniture, is_marked
-from ontoprobe.llm.html_tree import BLOCKS, CONTAINERS, Element, ancestors, descendants, parse_elements
+from ontoprobe.llm.html_furniture import UNLIKELY, is_marked, weigh_markup
+from ontoprobe.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Element, ancestors, descendants, parse_elements
 
-_TEXT_BLOCKS = BLOCKS - CONTAINERS
 _GROUPS = CONTAINERS - {"td"} | {"dl", "ol", "table", "ul"}
 # How many times its sum the container of the headline counts, so that a short article can beat a long notice.
 _HEADLINE_WEIGHT = 4
 # A line is a bar of links if it has this many, and no more characters between them than this for each.
 _BAR_LINKS, _BAR_SEPARATOR_CHARS = 3, 5
+# On a page with fewer links than this, the formula would give a line nearly the density of a long paragraph.
+LEAST_LINK_SHARE = 0.1
+
+
+class Page(NamedTuple):
+    """Measured ``elements``, the ``path`` from the densest one up to the body, and the least density on it."""
+
+    elements: list[Element]
+    path: list[Element]
+    threshold: float
+    headlines: set[Element]
+    focus: set[Element]
+
+    def reaches(self, node: Element, density: float) -> bool:
+        """Whether a density reaches the threshold, given how much less the node weighs than the densest one."""
+        return density * _weight(node, self.focus) >= self.threshold * _weight(self.path[0], self.focus)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -30,6 +47,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     The whole page is read, however long, deep or broken. Character references are decoded, and the blocks are
     joined in page order with all white space as single spaces. The text is empty if ``html`` is null or holds
     no content. Of subtrees with equal sums the first wins. Ids and URLs are only carried, null or repeated.
+    Other columns are ignored, whatever their names, and an empty table gives an empty result.
     """
     return map_texts(
         pages.select("page_id", "url", or_empty("html").alias("text")),
@@ -39,17 +57,29 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
+    page = measure_page(html)
+    if not page.path[0].density_sum:
+        return ""
+
+    def is_left_out(node: Element) -> bool:
+        is_doubted = node.weight < node.parent.weight and not page.reaches(node, node.peak_density)
+        return not node.weight or is_doubted or (node.density < page.threshold and _is_navigation(node))
+
+    left_out = set(filter(is_left_out, page.elements[1:])).difference(page.path)
+    return _render(_content(page, left_out), left_out)
+
+
+def measure_page(html: str) -> Page:
     elements = parse_elements(html)
-    left_out = furniture(elements)
-    _weigh(elements, left_out)
+    weigh_markup(elements)
+    _measure(elements)
+    left_out = {node for node in elements if node.weight <= UNLIKELY}
     headlines = _headlines(elements, left_out)
-    titles = _titles(elements, headlines, left_out)
-    path = [_densest(_candidates(elements, headlines, left_out), titles)]
+    focus = _focus(elements, headlines, left_out)
+    path = [_densest(elements, _titles(elements, headlines, left_out), focus)]
     while path[-1].parent:
         path.append(path[-1].parent)
-    threshold = min(node.density for node in path)
-    left_out.update(node for node in elements if node.density < threshold and _is_navigation(node))
-    return _render(_content(path, threshold, titles, left_out), left_out) if path[0].density_sum else ""
+    return Page(elements, path, min(node.density for node in path), headlines, focus)
 
 
 def composite_density(chars: int, link_chars: int, tags: int, links: int, page_link_share: float) -> float:
@@ -68,17 +98,31 @@ def _is_navigation(node: Element) -> bool:
     return node.is_mostly_links and (node.tag in _GROUPS or (is_line and is_bar))
 
 
-def _weigh(elements: list[Element], left_out: set[Element]) -> None:
-    """Give every node its density and the sum of its children's. Text right in a container is a child too."""
-    link_share = max(elements[0].link_chars, 1) / max(elements[0].chars, 1)
-    for node in elements:
+def _measure(elements: list[Element]) -> None:
+    """Give every node its density, the highest within it, and the weighted sum of its children's.
+
+    Text right in a container is a child too.
+    """
+    link_share = max(elements[0].link_chars / max(elements[0].chars, 1), LEAST_LINK_SHARE)
+    for node in reversed(elements):
         node.density = composite_density(node.chars, node.link_chars, node.tags, node.links, link_share)
+        node.peak_density = max(node.peak_density, node.density)
         if node.tag in CONTAINERS:
-            node.density_sum += sum(composite_density(length, 0, 0, 0, link_share) for length in node.text_lengths())
-        if node.parent and node not in left_out:
-            # A container also pays for its own tag, or the parent of a one-paragraph article would outweigh it.
-            tags = max(node.tags, 1)
-            node.parent.density_sum += node.density * (tags / (tags + 1) if node.tag in CONTAINERS else 1)
+            own_texts = (composite_density(length, 0, 0, 0, link_share) for length in node.text_lengths())
+            node.density_sum += node.weight * sum(own_texts)
+        if node.parent and node.weight:
+            node.parent.density_sum += node.weight * _as_child(node)
+            node.parent.peak_density = max(node.parent.peak_density, node.peak_density)
+
+
+def _as_child(node: Element) -> float:
+    """A container also pays for its own tag, or the parent of a one-paragraph article would outweigh it."""
+    tags = max(node.tags, 1)
+    return node.density * (tags / (tags + 1) if node.tag in CONTAINERS else 1)
+
+
+def _weight(node: Element, focus: set[Element]) -> float:
+    return node.weight * (1 if node in focus else UNLIKELY)
 
 
 def _headlines(elements: list[Element], left_out: set[Element]) -> set[Element]:
@@ -107,8 +151,8 @@ def _outweighs(node: Element, heading: Element) -> bool:
     return node.chars > 2 * heading.chars
 
 
-def _candidates(elements: list[Element], headlines: set[Element], left_out: set[Element]) -> list[Element]:
-    """The containers that are no furniture, or just those within what is marked or named as the article.
+def _focus(elements: list[Element], headlines: set[Element], left_out: set[Element]) -> set[Element]:
+    """The nodes within what is marked or named as the article, or else all.
 
     A mark counts if it is the innermost around a headline, or the only one on a page without a top heading.
     """
@@ -118,14 +162,9 @@ def _candidates(elements: list[Element], headlines: set[Element], left_out: set[
     marked = marked & titled or marked
     marked -= ancestors(elements, {node.parent for node in marked}.__contains__)
     if marked & titled or (len(marked) == 1 and all(node.tag != "h1" for node in headlines)):
-        containers = _within(marked, containers, elements)
-    named = _named_by_title(containers, elements[0].attributes.get("title", ""), left_out)
-    return _within({named}, containers, elements) if named else containers
-
-
-def _within(tops: set[Element], nodes: list[Element], elements: list[Element]) -> list[Element]:
-    below = descendants(elements, tops.__contains__)
-    return [node for node in nodes if node in below]
+        return descendants(elements, marked.__contains__)
+    named = _named_by_title(containers, elements[0].attributes.get("title", ""), left_out) or elements[0]
+    return descendants(elements, lambda node: node is named)
 
 
 def _named_by_title(containers: list[Element], title: str, left_out: set[Element]) -> Element | None:
@@ -141,8 +180,9 @@ def _named_by_title(containers: list[Element], title: str, left_out: set[Element
     return headed[0] if 2 * len(headline) > len(title) and headline in title else None
 
 
-def _densest(candidates: list[Element], titles: dict[Element, Element]) -> Element:
-    """The candidate with the largest sum, where those that hold or follow a top heading count more."""
+def _densest(elements: list[Element], titles: dict[Element, Element], focus: set[Element]) -> Element:
+    """The container with the largest sum, where those that hold or follow a top heading count more."""
+    candidates = [node for node in elements if node.tag in CONTAINERS]
 
     def is_headed_by(node: Element, heading: Element) -> bool:
         return heading.tag == "h1" and node.parent is not None and _outweighs(node, heading)
@@ -151,40 +191,69 @@ def _densest(candidates: list[Element], titles: dict[Element, Element]) -> Eleme
     with_paragraphs = (node for node in candidates if node.has_child("p"))
     holding = {node for node in with_paragraphs if any(is_headed_by(node, child) for child in node.child_elements())}
     favoured = holding | following | {node.parent for node in following}
-    return max(candidates, key=lambda node: node.density_sum * (_HEADLINE_WEIGHT if node in favoured else 1))
-
-
-def _content(
-    path: list[Element], threshold: float, titles: dict[Element, Element], left_out: set[Element]
-) -> list[Element | str]:
-    """The densest subtree with its headline, or all of the article if it is only one section of it."""
-    for node in path:
-        if node.tag == "article":
-            return [node]
-    if len(path) == 1 and path[0].has_child("p"):
-        return _without_margins(path[0].children, threshold)
-    content = path[:1]
-    for node in path[:-1]:
-        siblings = [each for each in node.parent.child_elements() if each not in left_out]
-        sections = {each for each in _sections(node, siblings, left_out) if each.density >= threshold}
-        if len(sections) > 1:
-            content = [each for each in siblings if each in sections or each.tag in _TEXT_BLOCKS]
-        elif node is path[0]:
-            content = _with_lead(node, siblings)
-    title = titles.get(content[0]) if content else None
-    return [title, *content] if title else content
-
-
-def _sections(node: Element, siblings: list[Element], left_out: set[Element]) -> list[Element]:
-    """The siblings that could be parts of one text with the node, and not other regions of the page."""
-    alike = [each for each in siblings if _are_alike(each, node)]
-    if node.attributes or node.tag == "section" or _is_paragraph_row(node):
-        return alike
-    if not _is_plain(node.parent, left_out):
-        return []
-    if node in alike and node.has_child("h1"):
-        return [node, *(each for each in alike[alike.index(node) :] if each.has_child("p", "h2") or each.own_text())]
-    return alike
+
+    def merit(node: Element) -> float:
+        return node.density_sum * (_HEADLINE_WEIGHT if node in favoured else 1) * (1 if node in focus else UNLIKELY)
+
+    return max(candidates, key=merit)
+
+
+def _content(page: Page, left_out: set[Element]) -> list[Element | str]:
+    """The densest subtree, and at each level above it the siblings that belong to the same text."""
+    if len(page.path) == 1 and page.path[0].has_child("p"):
+        return _without_margins(page.path[0].children, page.threshold)
+    headed = ancestors(page.elements, page.headlines.__contains__)
+    before, after = [], []
+    for node in page.path[:-1]:
+        siblings = node.parent.children
+        at = siblings.index(node)
+        first, last = (0, len(siblings)) if node.parent.tag == "article" else _extent(at, node, page, headed, left_out)
+        before += [" ", *reversed(siblings[first:at])]
+        after += [" ", *siblings[at + 1 : last + 1]]
+    return [*reversed(before), page.path[0], *after]
+
+
+def _extent(at: int, node: Element, page: Page, headed: set[Element], left_out: set[Element]) -> tuple[int, int]:
+    """The places of the first and the last sibling that go with a node of the path.
+
+    The text starts at its headline and runs on to the last block that reaches the threshold. Among the regions of a
+    page, such a block must also be like the node, or come right after a headline with no more than a lead.
+    """
+    children = [(n, each) for n, each in enumerate(node.parent.children) if isinstance(each, Element) and each.chars]
+    siblings = {n: each for n, each in children if each not in left_out}
+    are_regions = _holds_regions(node, page.path[-1], left_out)
+    following = next((n for n in siblings if n > at), None) if node in headed and _is_lead(node) else None
+
+    def belongs(place: int, each: Element) -> bool:
+        is_dense, is_alike = page.reaches(each, _as_child(each)), _are_alike(each, node)
+        return is_dense and (is_alike or place == following) if are_regions else is_dense or is_alike
+
+    kept = [n for n, each in siblings.items() if n == at or belongs(n, each)]
+    has_top_heading = any(each.tag == "h1" for each in islice(page.headlines, 1))
+    heads = [n for n, each in siblings.items() if n <= at and each in headed]
+    if are_regions or not has_top_heading:
+        previous = max((n for n, _ in children if n < at), default=None)
+        heads = [n for n in heads if n in kept or (n == previous and node not in headed and not node.opening_heading())]
+    first, last = min(heads if heads and has_top_heading else heads + kept), kept[-1]
+    if first < last and not are_regions:
+        others = [n for n, each in siblings.items() if each.tag in CONTAINERS]
+        last = min((n for n in others if n > last), default=len(node.parent.children)) - 1
+        first = first if heads and has_top_heading else max((n for n in others if n < first), default=-1) + 1
+    return first, last
+
+
+def _holds_regions(node: Element, body: Element, left_out: set[Element]) -> bool:
+    """Whether its parent lays out the page: the body, a table, or a wrapper of everything with the menus in it."""
+    parent = node.parent
+    if parent is body or node.tag in ("td", "tr"):
+        return not _is_paragraph_row(node)
+    menus = (each for each in parent.child_elements() if each in left_out and each.links)
+    return parent.chars == body.chars and not is_marked(parent) and any(menus)
+
+
+def _is_lead(node: Element) -> bool:
+    blocks = [each.tag for each in node.child_elements() if each.chars and each.tag not in HEADINGS]
+    return blocks == ["p"]
 
 
 def _is_paragraph_row(node: Element) -> bool:
@@ -193,18 +262,6 @@ def _is_paragraph_row(node: Element) -> bool:
     return len(cells) == 1 and sum(each.tag in BLOCKS for each in cells[0].child_elements() if each.chars) <= 1
 
 
-def _with_lead(node: Element, siblings: list[Element]) -> list[Element]:
-    """The node with the blocks of text from a top heading on: up to the node, or to the end of their container."""
-    content, is_open = [], False
-    for each in siblings:
-        is_open |= each.tag == "h1" and not each.is_mostly_links
-        if each is node or (is_open and each.tag in _TEXT_BLOCKS - _GROUPS):
-            content.append(each)
-        if each is node and not node.parent.parent:
-            is_open = False
-    return content
-
-
 def _without_margins(children: list[Element | str], threshold: float) -> list[Element | str]:
     """Of an article right in the body, all from the first to the last line of text. Thin regions around it go."""
 
@@ -226,14 +283,9 @@ def _without_margins(children: list[Element | str], threshold: float) -> list[El
 
 
 def _are_alike(one: Element, other: Element) -> bool:
-    kinds = {node.attributes.get("class") or node.attributes.get("id") for node in (one, other)}
-    is_same_element = one.tag == other.tag != "td" and is_marked(one) == is_marked(other)
-    return is_same_element and (one.tag == "section" or len(kinds) == 1)
-
-
-def _is_plain(node: Element, left_out: set[Element]) -> bool:
-    """Whether its nameless children can be taken for parts of one text, and not for the regions of a page."""
-    return node.parent is not None and node.tag in CONTAINERS and left_out.isdisjoint(node.children)
+    """Whether both are sections, or the same element of the same class."""
+    is_same_element = one.tag == other.tag != "td" and not (is_marked(one) or is_marked(other))
+    return is_same_element and (one.tag == "section" or one.attributes.get("class", 0) == other.attributes.get("class"))
 
 
 def _render(content: list[Element | str], left_out: set[Element]) -> str:

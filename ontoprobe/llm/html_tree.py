@@ -58,7 +58,9 @@ class Element:
     link_chars: int = 0
     tags: int = 0
     links: int = 0
+    weight: float = 1.0
     density: float = 0.0
+    peak_density: float = 0.0
     density_sum: float = 0.0
 
     @property
@@ -78,10 +80,13 @@ class Element:
     def own_text(self) -> str:
         return " ".join("".join(child for child in self.children if isinstance(child, str)).split())
 
-    def opening_heading(self) -> "Element | None":
+    def opening_element(self) -> "Element | None":
+        """The child that holds its first characters."""
         shown = (child for child in self.children if (child.strip() if isinstance(child, str) else child.chars))
-        first = next(shown, None)
-        return first if isinstance(first, Element) and first.tag in HEADINGS else None
+        return first if isinstance(first := next(shown, None), Element) else None
+
+    def opening_heading(self) -> "Element | None":
+        return first if (first := self.opening_element()) and first.tag in HEADINGS else None
 
 
 def parse_elements(html: str) -> list[Element]:
