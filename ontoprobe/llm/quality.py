@@ -2,7 +2,8 @@
 
 Random Fourier features (Rahimi and Recht, NIPS 2007) stand in for a Gaussian kernel. Each partition sums its
 own normal equations, so all labelled rows count and only matrices of fixed size leave the executors.
-Isotonic regression then maps ridge scores to probabilities.
+Isotonic regression then maps ridge scores to probabilities. A Gaussian kernel fades far from all examples, but
+cosines go on for ever, so beyond the examples a Gaussian of the distance takes the probability down to 0.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,8 @@ from ontoprobe.operators.scratch import materialize
 
 # A statistic that hardly varies among the examples must not make every other text an outlier.
 _LEAST_SPREAD, _MAX_DEVIATIONS = 0.05, 4.0
+# The width, in standard deviations, of the Gaussian by which a score fades beyond the examples.
+FADING = 2.0
 # Calibration counts all examples, with their ridge scores rounded to this many steps between the two labels.
 _SCORE_STEPS = 500
 
@@ -33,21 +36,28 @@ class FourierFeatures:
     frequencies: np.ndarray
     phases: np.ndarray
 
+    def standardised(self, batch: pa.RecordBatch) -> np.ndarray:
+        return (np.column_stack([batch[name].to_numpy() for name in STATISTICS]) - self.mean) / self.spread
+
     def __call__(self, batch: pa.RecordBatch) -> np.ndarray:
-        values = np.column_stack([batch[name].to_numpy() for name in STATISTICS])
-        standard = np.clip((values - self.mean) / self.spread, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        standard = np.clip(self.standardised(batch), -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
         waves = np.sqrt(2 / len(self.phases)) * np.cos(standard @ self.frequencies + self.phases)
         return np.column_stack([waves, np.ones(len(batch))])
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge weights, and the rising curve through ``knots`` and ``probabilities`` that calibrates their scores."""
+    """Ridge weights, and the rising curve through ``knots`` and ``probabilities`` that calibrates their scores.
+
+    The model vouches for standardised statistics from ``lowest`` to ``highest``.
+    """
 
     features: FourierFeatures
     weights: np.ndarray
     knots: np.ndarray
     probabilities: np.ndarray
+    lowest: np.ndarray | float = -np.inf
+    highest: np.ndarray | float = np.inf
 
     def score(self, statistics: DataFrame) -> DataFrame:
         """``doc_id``, ``text_key`` and ``score``, the probability of label 1, for rows of ``document_statistics``."""
@@ -55,6 +65,9 @@ class QualityModel:
         def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 score = np.interp(self.features(batch) @ self.weights, self.knots, self.probabilities)
+                standard = self.features.standardised(batch)
+                beyond = np.linalg.norm(standard - standard.clip(self.lowest, self.highest), axis=1)
+                score *= np.exp(-((beyond / FADING) ** 2) / 2)
                 yield batch.select(KEY).append_column("score", pa.array(score.round(9)))
 
         return statistics.mapInArrow(scores, "doc_id BIGINT, text_key BIGINT, score DOUBLE")
@@ -65,7 +78,8 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     A score depends on the whole text alone, so equal texts tie. A null text is scored as an empty one, and a
     repeated row each time. Null labels and null ids teach nothing, and several labels of one id are averaged.
-    Without any label nothing speaks against a text, and every score is 1.
+    A text far from all examples, as an empty or blank one or a single huge word usually is, scores near 0. But if
+    no example is bad, nothing speaks against any text, and every score is 1.
     """
     statistics = materialize_from_texts(document_statistics(documents))
     targets = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.avg("quality").alias("label"))
@@ -86,9 +100,8 @@ def fit_quality_model(
     examples: DataFrame, n_features: int = 256, bandwidth: float = 4.0, ridge: float = 0.05, seed: int = 0
 ) -> QualityModel:
     """Fit to rows of statistics with a ``label``. The kernel's ``bandwidth`` is in standard deviations."""
-    count, mean, spread = examples.select(
-        F.count("*"), F.array(*map(F.avg, STATISTICS)), F.array(*map(F.stddev_pop, STATISTICS))
-    ).first()
+    measures = (F.array(*map(measure, STATISTICS)) for measure in (F.avg, F.stddev_pop, F.min, F.max))
+    worst, mean, spread, least, most = examples.select(F.min("label"), *measures).first()
     random = np.random.default_rng(seed)
     features = FourierFeatures(
         np.nan_to_num(np.array(mean, float)),
@@ -96,14 +109,16 @@ def fit_quality_model(
         random.normal(scale=1 / bandwidth, size=(len(STATISTICS), n_features)),
         random.uniform(0, 2 * np.pi, n_features),
     )
-    if not count:
+    if worst in (None, 1):
         return QualityModel(features, np.zeros(n_features + 1), np.zeros(1), np.ones(1))
     gram, moments = _normal_equations(examples, features)
     # Not np.linalg.inv: the threaded LU of OpenBLAS can hang in a process that has forked to start the JVM.
     eigenvalues, eigenvectors = np.linalg.eigh(gram)
     inverse = eigenvectors / (eigenvalues + ridge) @ eigenvectors.T
     weights = inverse @ moments
-    return QualityModel(features, weights, *isotonic_curve(_score_counts(examples, features, weights, inverse)))
+    curve = isotonic_curve(_score_counts(examples, features, weights, inverse))
+    lowest, highest = (np.array([least, most]) - features.mean) / features.spread
+    return QualityModel(features, weights, *curve, lowest.clip(max=-_MAX_DEVIATIONS), highest.clip(_MAX_DEVIATIONS))
 
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures) -> tuple[np.ndarray, np.ndarray]:

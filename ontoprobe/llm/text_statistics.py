@@ -47,7 +47,7 @@ def _statistics(text: bytes) -> list[float]:
         _repeated_share([line for line in text.splitlines() if line]),
     ]
     # The square root makes the noise of a small share about as large as that of a big one.
-    return [math.log1p(len(words)), math.log1p(len(text) / n_words), *map(math.sqrt, shares)]
+    return [math.log1p(len(words)), math.log1p(len(text) / n_words if words else 0), *map(math.sqrt, shares)]
 
 
 def _repeated_share(items: list[bytes]) -> float:

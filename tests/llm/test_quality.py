@@ -9,7 +9,7 @@ import pytest
 
 from ontoprobe.llm import queries
 from ontoprobe.llm.quality import drop_low_quality, fit_quality_model, isotonic_curve, score_quality
-from ontoprobe.llm.text_statistics import STATISTICS
+from ontoprobe.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.support import corpus, odd_rows, prose, read_rows, write_tables
 from tests.support.compare import bag
 
@@ -39,6 +39,40 @@ def test_held_out_labels_are_predicted_but_never_read(spark, large_sample_dir, t
     assert [row.score for row in again] == pytest.approx([row.score for row in scores], abs=1e-5)
 
 
+def test_texts_unlike_any_example_are_rejected(spark, large_sample_dir):
+    junk = [None, "", " ", " \t\r\n  ", "x" * 5000, "QUJD" * 2000, "7" * 40]
+    documents = spark.read.parquet(f"{large_sample_dir}/documents.parquet").select("doc_id", "text")
+    documents = documents.union(spark.createDataFrame([(-1, text) for text in junk], documents.schema))
+    scores = score_quality(documents, queries.training_labels(spark, large_sample_dir)).where("doc_id = -1").collect()
+    assert len(scores) == len(junk) and max(row.score for row in scores) < 0.5
+
+
+def test_statistics_worked_out_by_hand():
+    found = [column[0] for column in text_statistics(pa.array(["A a 12.\nok! #\nok! #"]))]
+    shares = [1 / 19, 2 / 19, 1 / 19, 2 / 19, 2 / 19, 2 / 19, 4 / 7, 3 / 7, 1 / 7, 1 / 6, 1 / 3]
+    assert found == pytest.approx([np.log(8), np.log(1 + 19 / 7), *np.sqrt(shares)])
+
+
+def test_scores_match_refitting_without_each_example(spark):
+    statistics = dict(zip(STATISTICS, text_statistics(pa.array([text for _, text in EXAMPLES[:60]]))))
+    label = np.array([float(n % 3 > 0 and n % 10 > 0) for n in range(60)])
+    batch = pa.record_batch({"doc_id": range(60), "text_key": range(60), **statistics, "label": label})
+    examples = spark.createDataFrame(pa.table(batch)).repartition(3)
+    model = fit_quality_model(examples, n_features=32, ridge=0.05)
+    design = model.features(batch)
+
+    def fitted(rows):
+        padded = np.vstack([design[rows], np.sqrt(0.05) * np.eye(33)]), np.append(label[rows], np.zeros(33))
+        return design @ np.linalg.lstsq(*padded)[0]
+
+    left_out = np.round(500 * np.array([fitted(np.arange(60) != n)[n] for n in range(60)])) / 500
+    knots = np.unique(left_out)
+    means = {(a, b): label[(a <= left_out) & (left_out <= b)].mean() for a in knots for b in knots if a <= b}
+    curve = [max(min(means[a, b] for b in knots[knots >= at]) for a in knots[knots <= at]) for at in knots]
+    expected = np.interp(fitted(slice(None)), knots, curve)
+    assert [row.score for row in sorted(model.score(examples).collect())] == pytest.approx(expected, abs=1e-6)
+
+
 def test_partition_sums_give_the_ridge_fit_of_a_gaussian_kernel(spark):
     values = np.random.default_rng(0).normal(size=(400, len(STATISTICS))).clip(-3, 3)
     label = (np.abs(values[:, 0]) < 0.7).astype(float)
