@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ontoprobe.functions.columns import fingerprint, multiset_fingerprint
 from ontoprobe.llm.corpus import KEY, keyed_texts, may_broadcast, or_empty, plain_words, with_findings, without
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
@@ -33,24 +34,32 @@ def find_contamination(
     Whole texts are searched; a null or empty one, on either side, has no words. Ids may be null, and a repeated
     row is answered each time. A repeated item counts once, and one with a null id marks spans unnamed.
     """
-    texts, occurrences = _search(documents, benchmark, window_words, gram_words)
-    return with_findings(texts, materialize(_merge_spans(occurrences)))
+    texts, runs, windows = _search(documents, benchmark, window_words, gram_words)
+    # Templated items share their prompts. So an occurrence carries one stand-in for all the items that own its
+    # window, and those are listed only at the end, once for each distinct combination of owners.
+    owners = windows.withColumn("item", fingerprint("item_id")).groupBy("window")
+    owners = materialize(owners.agg(multiset_fingerprint("item").alias("owner")))
+    found = materialize(_merge_spans(join_lookup(runs, owners, "window").drop("window")))
+    members = windows.join(owners, "window").select("owner", "item_id").distinct()
+    combinations = found.select("owners").distinct().withColumn("owner", F.explode("owners"))
+    named = join_lookup(combinations, members, "owner").groupBy("owners")
+    named = named.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return with_findings(texts, materialize(join_lookup(found, named, "owners").drop("owners")))
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 5
 ) -> DataFrame:
     """The rows, with all their columns, that hold no window of the benchmark. Repeated rows stay or go together."""
-    # Without their ids, items that share a window give one row for each of its occurrences, and not one each.
-    unnamed = benchmark.select(F.lit(0).alias("item_id"), "text")
-    _, occurrences = _search(documents, unnamed, window_words, gram_words)
+    _, runs, windows = _search(documents, benchmark, window_words, gram_words)
+    occurrences = join_lookup(runs, windows.select("window").distinct(), "window", "left_semi")
     return without(documents, materialize(occurrences.select(*KEY).distinct()))
 
 
 def _search(
     documents: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int
-) -> tuple[DataFrame, DataFrame]:
-    """The ``n_words`` of each input row, and the ``start``, ``end`` and ``item_id`` of each occurring window."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``n_words`` of each input row, its runs that may be a ``window``, and the windows of each ``item_id``."""
     if not (window_words > 0 and 0 < gram_words < 1 << _K_BITS):
         raise ValueError(f"window_words must be positive, and gram_words from 1 to {(1 << _K_BITS) - 1}.")
     items = benchmark.select("item_id", plain_words(or_empty("text")).alias("words"))
@@ -62,8 +71,7 @@ def _search(
     texts = keyed_texts(documents).select(*KEY, plain_words("text").alias("words"))
     hits = materialize(_hits(winnow(texts, lengths, gram_words), materialize(wanted), window_words))
 
-    shared = join_lookup(_extend(hits, lengths, gram_words), _item_windows(items), "window").drop("window")
-    return hits.where("is_first").select(*KEY, "n_words"), shared
+    return hits.where("is_first").select(*KEY, "n_words"), _extend(hits, lengths, gram_words), _item_windows(items)
 
 
 def winnow(texts: DataFrame, lengths: Sequence[int], gram_words: int) -> DataFrame:
@@ -165,9 +173,9 @@ def _merge_spans(occurrences: DataFrame) -> DataFrame:
     spans = (
         marked.withColumn("span_no", F.sum("opens").over(in_order))
         .groupBy(*KEY, "span_no")
-        .agg(extent.alias("span"), F.collect_set("item_id").alias("item_ids"))
+        .agg(extent.alias("span"), F.collect_set("owner").alias("owners"))
     )
     return spans.groupBy(*KEY).agg(
         F.sort_array(F.collect_list("span")).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("owners")))).alias("owners"),
     )
