@@ -29,7 +29,8 @@ def failed_filters(documents: DataFrame, filters: Mapping[str, Column | str], pa
 
     A filter is ``LATER_COPY`` or a condition of failure on ``text`` and ``words``, its runs between ASCII white space.
     Whole texts are read. A null text or part counts as empty, and a null condition as passed. Rows with the same id
-    are not copies of one another, and a null id is neither smaller nor larger than any other.
+    are not copies of one another, and a null id is neither smaller nor larger than any other. Further columns may
+    have any name.
     """
     bits = {name: 1 << place for place, name in enumerate(filters)}
     conditions = {name: fails for name, fails in filters.items() if isinstance(fails, Column)}

@@ -64,7 +64,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def build_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Pack rows of ``token_pieces``: one row of ``sequence_id``, ``ids``, ``doc_ids`` and ``lengths`` per sequence."""
+    """Pack rows of ``token_pieces``: one row of ``sequence_id``, ``ids``, ``doc_ids`` and ``lengths`` per sequence.
+
+    Every row is placed once, repeated or not, and a null id stays null. Which of several pieces of one length goes
+    where is left open. Other columns are ignored, and an empty table gives no sequences.
+    """
     numbered = pieces.select("doc_id", "length", "ids", F.monotonically_increasing_id().alias("row"))
     stored = materialize_from_texts(numbered)
     places = pack_pieces(stored.select("row", "length"), capacity).select("item.row", "sequence_id", "offset")

@@ -43,7 +43,8 @@ def align_tokens(
     ``a_groups`` and ``b_groups`` hold the ids of each group, and ``links`` the places, from 0, of overlapping tokens.
     Both tokenizers get a space before the text, and read the strings of special tokens as plain text. All arrays are
     empty for a text that is null or empty, or that the tokens of either side do not spell exactly. Ids are only
-    carried, null or repeated, and a repeated row is aligned each time.
+    carried, null or repeated, and a repeated row is aligned each time. Other columns are ignored, whatever their names,
+    and an empty table gives an empty result.
 
     An alignment is many times as large as its text. So ``derive`` may reduce the Arrow columns of a batch to further
     ones where they are made, and only ``columns`` are returned.

@@ -43,7 +43,8 @@ class ToxicityModel:
         """``doc_id``, ``text_key`` and ``score``, the probability of being toxic, for every row, without a shuffle.
 
         A score depends on the whole text alone, so equal texts tie. A null text is scored as an empty one, whose
-        features are all 0. Ids may be null, and a repeated row is scored each time.
+        features are all 0. Ids may be null, and a repeated row is scored each time. Other columns are ignored, whatever
+        their names, and an empty table gives an empty result.
         """
 
         def scores(texts: pa.Array) -> list[np.ndarray]:

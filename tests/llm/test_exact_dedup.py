@@ -4,8 +4,9 @@ import pyarrow.parquet as pq
 
 from ontoprobe.llm import queries
 from ontoprobe.llm.exact_dedup import DigestIndex, drop_exact_copies
-from tests.llm.support import assert_matches_sql, corpus, odd_rows, plan_of
+from tests.llm.support import assert_matches_sql, corpus, odd_rows, plan_of, read_rows
 from tests.support.compare import bag
+from tests.support.plans import executed_plans, uses_python
 
 
 def verdicts(index, spark, rows):
@@ -16,6 +17,20 @@ def test_query_matches_sql(spark, sample_dir):
     assert_matches_sql(queries.exact_duplicates(spark, sample_dir), sample_dir, queries.EXACT_DUPLICATES_SQL)
 
 
+def test_query_matches_plain_python_and_uses_none(spark, sample_dir):
+    groups = {}
+    for doc_id, text in read_rows(sample_dir, "documents", "doc_id", "text"):
+        groups.setdefault(text or "", []).append(doc_id)
+    with executed_plans(spark) as plans:
+        found = bag(queries.exact_duplicates(spark, sample_dir))
+    assert found == bag(
+        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )
+    assert any("documents.parquet" in plan for plan in plans) and not any(map(uses_python, plans))
+
+
 def test_the_largest_id_stays_and_texts_are_not_normalised(spark, tmp_path):
     long = "w" * 2_000_000
     rows = [(1, "a"), (7, "a"), (None, "a"), (2, "A"), (3, "a "), (4, None), (5, ""), (8, long), (9, long + "!")]

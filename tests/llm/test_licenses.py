@@ -1,12 +1,11 @@
-import re
-
 import pytest
 
 from ontoprobe.llm import queries
 from ontoprobe.llm.license_templates import Template
 from ontoprobe.llm.licenses import scan_licenses
-from tests.llm.support import corpus, corpus_table, odd_rows, plain_words, plan_of, prose, read_rows, write_tables
+from tests.llm.support import corpus, corpus_table, odd_rows, plain_words, prose, read_rows, write_tables
 from tests.support.compare import bag
+from tests.support.plans import executed_plans, uses_python
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -24,10 +23,11 @@ def base_columns(doc_id, text):
 
 
 def test_query_matches_brute_force_without_python(spark, sample_dir):
-    scanned = queries.license_labels(spark, sample_dir)
+    with executed_plans(spark) as plans:
+        scanned = bag(queries.license_labels(spark, sample_dir).drop("labels", "score"))
     expected = [base_columns(*row) for row in read_rows(sample_dir, "documents", "doc_id", "text")]
-    assert bag(scanned.drop("labels", "score")) == bag(expected)
-    assert not re.search("Python|Arrow|Pandas", plan_of(scanned))
+    assert scanned == bag(expected)
+    assert any("documents.parquet" in plan for plan in plans) and not any(map(uses_python, plans))
 
 
 @pytest.mark.parametrize("threshold", ["10m", -1])

@@ -121,3 +121,4 @@ def test_a_length_that_fits_no_sequence_is_an_error(spark, length):
 
 def test_empty_table(spark):
     assert queries.packed_pieces(corpus(spark, [])).collect() == []
+    assert build_sequences(spark.createDataFrame([], "doc_id LONG, length LONG, ids BINARY"), 8).collect() == []

@@ -36,7 +36,7 @@ def test_each_stage_drops_just_what_was_planted_for_it(spark, tmp_path):
         assert docs.dtypes == columns
         assert bag(docs.select("doc_id", "text")) == left
 
-    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    pieces = corpus_pipeline.run(spark, folder)
     assert bag(pieces.where("piece = 0").select("doc_id")) == bag(docs.select("doc_id"))
 
 
