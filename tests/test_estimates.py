@@ -128,6 +128,8 @@ def test_held_out_matches_are_found(spark, large_sample_dir):
 def test_typos_added_words_and_namesakes_in_context_are_matched(spark):
     own = {"typo": "mepal", "added": "tensile test method", "child": "sample", "sibling": "sample", "alone": "x y z"}
     imported = {"metal": "Metal", "test": "tensile test", **{f"sample{n}": "sample" for n in range(1, 5)}}
+    own |= {"ph": "sulphur", "uk": "colour centre", "joined": "tensiletest", "long": "uniaxial tensile test method"}
+    imported |= {"f": "sulfur", "us": "color center"}
     rows = [(1, "own", OWL + "imports", "other", "iri")]
     for doc_id, labels in ((1, own), (2, imported)):
         for name, label in labels.items():
@@ -142,6 +144,10 @@ def test_typos_added_words_and_namesakes_in_context_are_matched(spark):
         "added": "test",
         "child": "sample2",
         "sibling": "sample3",
+        "ph": "f",
+        "uk": "us",
+        "joined": "test",
+        "long": "test",
     }
 
 
