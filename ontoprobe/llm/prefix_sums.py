@@ -11,7 +11,7 @@ _SAMPLE_PER_RANGE = 20
 
 
 class Ranges:
-    """About ``count`` ranges of the non-null double column ``position``, with similar shares of the ``rows``.
+    """Up to about ``count`` ranges of the non-null double column ``position``, with similar shares of the ``rows``.
 
     The borders are fixed here, unlike those of ``repartitionByRange``, so every pass over the rows and every
     retried task sees the same ranges. They come from a few rows per range, sampled from about ``n_rows``, and
@@ -21,28 +21,30 @@ class Ranges:
     def __init__(self, rows: DataFrame, n_rows: int, count: int):
         share = min(_SAMPLE_PER_RANGE * count / max(n_rows, 1), 0.1)
         sample = sorted(position for (position,) in rows.select("position").sample(share, seed=0).collect())
-        borders = sample[:: len(sample) // count + 1]
+        borders = sample[_SAMPLE_PER_RANGE::_SAMPLE_PER_RANGE]
         splits = sorted({-math.inf, *borders, math.nextafter(math.inf, 0), math.inf})
         self._bucketizer = Bucketizer(splits=splits, inputCol="position", outputCol="range")
-        self._rows = rows
+        self._rows, self._count = rows, len(splits) - 2
 
     def sums_before(self, rows: DataFrame, weights: Mapping[str, Column], *tie_breaks: Column | str) -> DataFrame:
         """Add for each weight, under its name, the sum over all earlier rows in the order of ``position``.
 
-        ``rows`` are those that the ranges were made for, with any further columns. Each range is sorted by
-        itself, and starts from the totals of the ranges before it: a table of one row per range.
+        ``rows`` are those that the ranges were made for, with any further columns. Each range is sorted by a task
+        of its own, and starts from the totals of the ranges before it: a table of one row per range.
         """
-        totals = self._bucketizer.transform(self._rows).groupBy("range")
+        totals = self._with_range(self._rows).groupBy("range")
         totals = totals.agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
         offsets = F.struct(*(_sum_before(F.col(name), Window.orderBy("range")).alias(name) for name in weights))
         within = Window.partitionBy("range").orderBy("position", *tie_breaks)
-        local = self._bucketizer.transform(rows).withColumns(
-            {name: _sum_before(weight, within) for name, weight in weights.items()}
-        )
+        dealt = self._with_range(rows).repartitionById(self._count, "range")
+        local = dealt.withColumns({name: _sum_before(weight, within) for name, weight in weights.items()})
         shifted = local.join(F.broadcast(totals.select("range", offsets.alias("offsets"))), "range", "left")
         sums = {name: F.col(name) + F.col("offsets")[name] for name in weights}
         return shifted.withColumns(sums).drop("range", "offsets")
 
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        return self._bucketizer.transform(rows).withColumn("range", F.col("range").cast("int"))
+
 
 def _sum_before(weight: Column, order: Window) -> Column:
     return F.sum(weight).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - weight

@@ -8,9 +8,7 @@ from ontoprobe.llm.prefix_sums import Ranges
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.session import shuffle_partitions
 
-_RANGE_BYTES = 256 << 20
-# Ranges reach tasks by their hash, so it takes several for each task to even the load.
-_RANGES_PER_TASK = 4
+_RANGE_BYTES = 128 << 20
 
 
 def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
@@ -34,7 +32,7 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     sizes = materialize(rows.drop("document"))
     n_rows, total = sizes.selectExpr("count(*)", "coalesce(sum(size), 1)").first()
     tasks = shuffle_partitions(documents.sparkSession)
-    ranges = Ranges(sizes, n_rows, max(_RANGES_PER_TASK * tasks, total // _RANGE_BYTES))
+    ranges = Ranges(sizes, n_rows, max(tasks, total // _RANGE_BYTES))
 
     def cut(frame: DataFrame) -> DataFrame:
         summed = ranges.sums_before(frame, {"bytes_before": F.col("size"), "rows_before": F.lit(1)}, *KEY)

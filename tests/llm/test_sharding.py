@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from ontoprobe.llm import queries
 from ontoprobe.llm.sharding import assign_shards, key_position, write_shards
@@ -53,6 +54,14 @@ def test_slots_are_gapless_where_most_ids_are_null_or_equal(spark):
     assert [row.doc_id for row in placed] == [None] * 1000 + sorted([7] * 1000 + list(range(2, 3000, 3)))
 
 
+def test_tasks_grow_with_the_corpus_and_each_has_one_range(spark, monkeypatch):
+    monkeypatch.setattr("ontoprobe.llm.sharding._RANGE_BYTES", 2000)
+    placed = assign_shards(spark.range(20_000).selectExpr("id AS doc_id", "'abc' AS text"), 2)
+    tasks = placed.groupBy(F.spark_partition_id()).agg(*(each("document.doc_id") for each in (F.count, F.min, F.max)))
+    sizes = [(rows, last - first + 1) for _, rows, first, last in tasks.collect()]
+    assert 30 < len(sizes) < 50 and all(rows == span < 1100 for rows, span in sizes)
+
+
 def test_empty_table(spark, tmp_path):
     assert write_shards(corpus(spark, []), str(tmp_path / "shards"), 4).collect() == []
 
