@@ -31,8 +31,8 @@ def intersect(a: Tokens, b: Tokens) -> tuple[Overlaps, Overlaps]:
     starts = run_starts(a.counts), run_starts(b.counts) + len(a.ends)
     shorter, longer = np.minimum(a.counts, b.counts), np.maximum(a.counts, b.counts)
     driving_start, sought_start = np.where(a.counts <= b.counts, starts, starts[::-1])
-    drivers = ranges(driving_start, shorter)
-    needles = ends[drivers]
+    driving = ranges(driving_start, shorter)
+    needles = ends[driving]
     ranks = _ranks(ends, needles, np.repeat(sought_start, shorter), np.repeat(sought_start + longer - 1, shorter))
 
     is_common = ends[ranks] == needles
@@ -40,12 +40,12 @@ def intersect(a: Tokens, b: Tokens) -> tuple[Overlaps, Overlaps]:
     first_overlapped[run_starts(shorter)[shorter > 0]] = sought_start[shorter > 0]
     overlapped = ranks - first_overlapped + 1
 
-    def by_side(one: np.ndarray, other: np.ndarray, per_driver: np.ndarray) -> Overlaps:
-        return Overlaps(np.minimum(one, other), np.maximum(one, other) - len(a.ends), run_sums(per_driver, shorter))
+    def by_side(one: np.ndarray, other: np.ndarray, per_needle: np.ndarray) -> Overlaps:
+        return Overlaps(np.minimum(one, other), np.maximum(one, other) - len(a.ends), run_sums(per_needle, shorter))
 
     return (
-        by_side(drivers[is_common], ranks[is_common], is_common),
-        by_side(np.repeat(drivers, overlapped), ranges(first_overlapped, overlapped), overlapped),
+        by_side(driving[is_common], ranks[is_common], is_common),
+        by_side(np.repeat(driving, overlapped), ranges(first_overlapped, overlapped), overlapped),
     )
 
 

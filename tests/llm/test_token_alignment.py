@@ -21,7 +21,7 @@ from tests.llm.support import corpus, corpus_table, odd_rows, prose, read_rows,
 from tests.support.compare import bag
 
 FRAGMENTS = [
-    *"ab Z1.,'<[\n\t\r\x00\x1c\x85\xa0 　▁�é中😀",
+    *"ab Z1.,'<[\n\t\r\x00\x1c\x85\xa0\u2003\u3000▁\uFFFDé中😀",
     *("  ", "    ", "'s", "...", " the", "ing", "<|endoftext|>", "<s>", "<unk>", "<0x41>"),
 ]
 
