@@ -3,7 +3,8 @@
 Each stage takes all that the one before it kept. The four filters return the surviving rows with their columns
 unchanged, whatever those are, and the last stage returns one row per packed piece. A null text counts as empty.
 Rows with a null or repeated id are told apart by their text, and of rows equal in both, one survives the second
-stage. An empty table passes through. The operators' docstrings say how ties are settled.
+stage. A very long text is judged whole and cut only for packing. An empty table passes through. The operators'
+docstrings say how ties are settled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
