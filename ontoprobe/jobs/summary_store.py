@@ -26,7 +26,7 @@ _SUMMARIES = (
 
 
 class SummaryStore:
-    """Runs are numbered from 1, and one runs at a time. One that is interrupted leaves no trace, not even its number."""
+    """Runs are numbered from 1, and one runs at a time. One that is interrupted changes nothing."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._table = spark, StoredTable(spark, path, _SUMMARIES, key=["doc_id"])
@@ -59,7 +59,7 @@ class SummaryStore:
         return known.fillna(unknown).select("exchange_id", "rdf_format", *OUTCOME)
 
     def read(self, contexts: DataFrame | None = None) -> DataFrame:
-        """The summaries that hold under ``contexts``, with the ``first_run`` that met each and its ``parsed_in_run``."""
+        """The summaries that hold under ``contexts``, each with its ``first_run`` and ``parsed_in_run``."""
         stored = self._table.read()
         holding = stored.join(_outdated(stored, self._context_states(contexts)), "doc_id", "left_anti")
         return holding.drop("doc_id", "contexts")

@@ -56,7 +56,7 @@ def ingest(documents: DataFrame, contexts: DataFrame | None = None) -> Ingested:
 
 
 def ingest_staged(listed: DataFrame, staged: DataFrame, contexts: DataFrame | None = None) -> Ingested:
-    """``ingest`` for documents from ``stage_by_syntax``, with a status for each ``doc_id, rdf_format`` in ``listed``."""
+    """``ingest`` for documents from ``stage_by_syntax``, with a status for each listed ``doc_id, rdf_format``."""
     parsed = run_readers(distinct_statements(read_statements(staged, contexts)))
     statements = valid_statements(parsed, first_errors(parsed)).select("doc_id", "stmt_pos", *TRIPLE, "g")
     return Ingested(statements, _with_outcome(listed, _summarize(parsed)))

@@ -9,7 +9,7 @@ import re
 from ontoprobe.storage import read_range, seek_past
 
 OUTCOME = "first_byte BIGINT, first_stop BIGINT, all_in_string BOOLEAN"
-SURVEY = (
+OUTLINE = (
     "directives BIGINT, full_stops BIGINT, names ARRAY<STRING>, "
     "declarations ARRAY<STRUCT<prefix STRING, needs ARRAY<STRUCT<at BIGINT, text STRING>>, inherits BOOLEAN>>"
 )
@@ -51,8 +51,8 @@ def lex_split(uri: str, start: int, end: int) -> list[tuple]:
     return [(outcomes,)]
 
 
-def survey_part(uri: str, start: int, end: int) -> list[tuple]:
-    """The ``SURVEY`` of a run of whole statements: what stands before its colons, and what it leaves declared.
+def outline_part(uri: str, start: int, end: int) -> list[tuple]:
+    """The ``OUTLINE`` of a run of whole statements: what stands before its colons, and what it leaves declared.
 
     The last declaration of a prefix ``needs`` its own directive and those of the bases that it rests on. It
     ``inherits`` if it also rests on the base at the start of the part.

@@ -17,7 +17,7 @@ from ontoprobe.vocabulary import RDF
 
 FRAME = "STRUCT<encoding STRING, text_start BIGINT, content_start BIGINT, opening STRING, closing STRING>"
 OUTCOME = "deeper_by BIGINT, start_tags ARRAY<BIGINT>"
-SURVEY = "elements BIGINT, lines BIGINT, tail BIGINT, ids ARRAY<STRING>"
+OUTLINE = "elements BIGINT, lines BIGINT, tail BIGINT, ids ARRAY<STRING>"
 
 # The encodings in which a code unit below 128 is always that ASCII character.
 _SEEKABLE = re.compile(r"utf-8|utf-(16|32)-[lb]e|ascii|iso8859-\d+|cp125\d")
@@ -87,8 +87,8 @@ def lex_split(uri: str, start: int, end: int, frame: dict) -> list[tuple]:
     return [(list(map(outcome, _OPENERS)),)]
 
 
-def survey_part(base_iri: str, uri: str, part: dict) -> list[tuple]:
-    """The ``SURVEY`` of a part: a bound on its elements, its line ends, the characters after the last, and its ids."""
+def outline_part(base_iri: str, uri: str, part: dict) -> list[tuple]:
+    """The ``OUTLINE`` of a part: a bound on its elements, its line ends, the characters after the last, and its ids."""
     decoder = io.IncrementalNewlineDecoder(codecs.getincrementaldecoder(part["encoding"])("replace"), translate=True)
     elements, lines, tail, has_ids, overlap = 1, 0, 0, False, ""
     for chunk in chain(read_chunks(uri, start=part["start"], end=part["end"]), [b""]):

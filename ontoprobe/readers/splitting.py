@@ -2,7 +2,7 @@
 
 A task that opens a file in the middle cannot know whether it is within a string or a comment. So it lexes its split
 once for every state that it might start in, and a prefix scan over those few outcomes then picks the true one, as in
-Hillis and Steele, "Data Parallel Algorithms" (1986). That gives each split its first safe cut. A second pass surveys
+Hillis and Steele, "Data Parallel Algorithms" (1986). That gives each split its first safe cut. A second pass outlines
 the parts between the cuts for what later parts inherit. Windows here have at most one row per split of a file.
 """
 
@@ -46,12 +46,12 @@ def split_rdfxml(files: DataFrame, split_bytes: int) -> DataFrame:
 
     parts = _between(cut, lexed, splits)
     unplaced, arguments = parts.withColumn("part", part(F.lit(0), F.lit(0), F.lit(None))), ["base_iri", "uri", "part"]
-    surveyed = materialize(flat_map(unplaced, parts.columns, xml_parts.survey_part, arguments, xml_parts.SURVEY))
-    ids = surveyed.select("doc_id", "start", F.posexplode("ids").alias("pos", "id"))
+    outlined = materialize(flat_map(unplaced, parts.columns, xml_parts.outline_part, arguments, xml_parts.OUTLINE))
+    ids = outlined.select("doc_id", "start", F.posexplode("ids").alias("pos", "id"))
     repeats = ids.withColumn("first", F.min("start").over(Window.partitionBy("doc_id", "id"))).where("start > first")
     taken = repeats.groupBy("doc_id", "start").agg(F.min_by("id", "pos").alias("taken_id"))
     placed = (
-        surveyed.drop("ids")
+        outlined.drop("ids")
         .join(taken, ["doc_id", "start"], "left")
         .withColumns({"skipped": _sum_before("elements"), "last_line": F.sum("lines").over(_in_order())})
         .withColumn("last_column", F.sum("tail").over(_in_order("last_line")))
@@ -74,11 +74,11 @@ def split_turtle(files: DataFrame, split_bytes: int) -> DataFrame:
     is_void = F.bool_and("all_in_string").over(Window.partitionBy("doc_id").orderBy(F.desc("start")))
     cut = F.when(F.col("start") == 0, 0).when(is_void, F.col("first_byte")).otherwise(F.col("first_stop"))
     parts, extent = _between(cut, lexed, splits), ["uri", "start", "end"]
-    surveyed = materialize(flat_map(parts, parts.columns, turtle_parts.survey_part, extent, turtle_parts.SURVEY))
+    outlined = materialize(flat_map(parts, parts.columns, turtle_parts.outline_part, extent, turtle_parts.OUTLINE))
 
-    counted = surveyed.selectExpr(*parts.columns, f"directives + full_stops DIV {STATEMENTS_PER_PIECE} + 2 AS pieces")
+    counted = outlined.selectExpr(*parts.columns, f"directives + full_stops DIV {STATEMENTS_PER_PIECE} + 2 AS pieces")
     placed = counted.withColumn("skipped", _sum_before("pieces"))
-    complete = placed.join(_preambles(surveyed), ["doc_id", "start"], "left")
+    complete = placed.join(_preambles(outlined), ["doc_id", "start"], "left")
     spread = complete.repartition(splits.tasks, "doc_id", "skipped")
     return flat_map(spread, [*files.columns, "skipped"], turtle_parts.read_part, [*extent, "preamble"], "body BINARY")
 
@@ -87,7 +87,7 @@ def _lex(splits: Splits, lex_split: Callable, outcome: str, *arguments: str) ->
     """Add the fields of the ``outcome`` that ``lex_split`` gives for the state in which each split really starts."""
     rows, made = splits.spread, f"outcomes ARRAY<STRUCT<end_state INT, {outcome}>>"
     lexed = materialize(flat_map(rows, rows.columns, lex_split, ["uri", "start", "end", *arguments], made))
-    # "leads_to" maps the state before a run of splits to the state after it, and each round doubles that run.
+    # "leads_to" maps the state before a run of splits to the state after it, and each step doubles that run.
     lexed = lexed.withColumn("leads_to", F.col("outcomes.end_state"))
     for done in range((splits.most_per_file - 1).bit_length()):
         lexed = lexed.withColumn("earlier", F.lag("leads_to", 1 << done).over(_in_order()))
@@ -103,25 +103,25 @@ def _between(cut: Column, lexed: DataFrame, splits: Splits) -> DataFrame:
     return parts.where("start < end").select(*splits.rows.columns).repartition(splits.tasks, "doc_id", "start")
 
 
-def _preambles(surveyed: DataFrame) -> DataFrame:
+def _preambles(outlined: DataFrame) -> DataFrame:
     """The directives that each part inherits: an as-of join of the prefixes that it may use to their declarations.
 
     The base counts as the prefix without a name. A relative declaration ``needs`` the bases before it as well.
     """
     bases = (
-        surveyed.selectExpr("doc_id", "start", "get(filter(declarations, d -> d.prefix = ''), 0) AS base")
+        outlined.selectExpr("doc_id", "start", "get(filter(declarations, d -> d.prefix = ''), 0) AS base")
         .withColumn("absolute_bases", F.count_if(~F.col("base.inherits")).over(_in_order()))
         .withColumn("chain", F.flatten(F.collect_list("base.needs").over(_in_order("absolute_bases"))))
         .select("doc_id", "start", F.coalesce(F.lag("chain").over(_in_order()), F.array()).alias("bases"))
     )
-    declared = surveyed.select("doc_id", "start", F.inline("declarations"))
+    declared = outlined.select("doc_id", "start", F.inline("declarations"))
     complete = declared.join(bases, ["doc_id", "start"]).selectExpr(
         "doc_id", "start", "prefix", "if(inherits, concat(bases, needs), needs) AS needs"
     )
     # A name can be run together with the token before it, so any ending of it may be the prefix.
     lengths = declared.groupBy("doc_id").agg(F.collect_set(F.length("prefix")).alias("lengths"))
     used = (
-        surveyed.join(materialize(lengths), "doc_id")
+        outlined.join(materialize(lengths), "doc_id")
         .select("doc_id", "start", "lengths", F.explode(F.array_append("names", "")).alias("name"))
         .selectExpr("doc_id", "start", "explode(transform(lengths, n -> right(name, n))) AS prefix")
         .distinct()

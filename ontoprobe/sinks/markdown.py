@@ -9,7 +9,7 @@ from ontoprobe.functions.numbers import DIGITS, general_format
 from ontoprobe.functions.text import natural_order
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
-from ontoprobe.sources.csv_tables import TYPE_PATTERNS, CsvTables, describe_columns, is_header, survey_parts
+from ontoprobe.sources.csv_tables import TYPE_PATTERNS, CsvTables, describe_columns, describe_parts, is_header
 
 # How a missing cell is shown.
 MISSING = "nan"
@@ -46,7 +46,7 @@ def render_in_place(rows: DataFrame) -> DataFrame:
     or stored.
     """
     rows = rows.withColumn("cells", F.when(is_header(), F.col("cells")).otherwise(_present_cells()))
-    files, columns = survey_parts(rows, **_lengths())
+    files, columns = describe_parts(rows, **_lengths())
     fault, headers, first = files.select(
         F.min(F.when(F.isnotnull("problem"), F.format_string("Cannot read %s: %s.", "csv_id", "problem"))),
         F.count_distinct("header"),

@@ -87,7 +87,7 @@ def obstacle(syntax: str) -> Column:
     texts = F.concat_ws("", iris, F.expr("if(o_kind = 'literal', o, NULL)"), "o_lang")
     is_reserved = F.col("p").isin(*SYNTAX_NAMES, RDF + "Description", RDF + "li")
     return (
-        problem.when(texts.rlike(r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"), "XML 1.0 lacks one of the characters")
+        problem.when(texts.rlike(r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"), "XML 1.0 lacks one of the characters")
         .when(is_reserved, F.format_string("<%s> belongs to the syntax and cannot be a property", "p"))
         .when(_xml_local_name(F.col("p")) == "", F.format_string("<%s> does not end in an XML name", "p"))
     )
@@ -172,7 +172,8 @@ def _as_turtle() -> Column:
     def stated(value: Column, index: Column) -> Column:
         verb = F.when(value["p"] == RDF + "type", "a").otherwise(name(value["p"]))
         opening = _joined(F.when(index == 0, "").otherwise(" ;"), "\n    ", verb, " ")
-        return F.concat(F.when(_repeats_predicate(value, index), ",\n        ").otherwise(opening), _object(value, name))
+        lead = F.when(_repeats_predicate(value, index), ",\n        ").otherwise(opening)
+        return F.concat(lead, _object(value, name))
 
     return _joined("\n", _subject(name), _each_value(stated), " .")
 

@@ -133,17 +133,17 @@ def describe_columns(tables: CsvTables, **largest: Column) -> DataFrame:
     return _name_columns(tables.readable, cells.groupBy("csv_id", "pos").agg(*_tallies(largest)), *largest)
 
 
-def survey_parts(rows: DataFrame, **largest: Column) -> tuple[DataFrame, DataFrame]:
+def describe_parts(rows: DataFrame, **largest: Column) -> tuple[DataFrame, DataFrame]:
     """In a single pass over ``scan_rows``: ``CsvTables.files``, and ``describe_columns`` of all as one table."""
     shape = ["csv_id", "header", "width", "fault", "misquoted"]
     cells = _with_shape(rows).select(*shape, "records", F.posexplode_outer("cells").alias("pos", "cell"))
     grouped = cells.withColumn("cell", F.expr("if(header IS NULL, cell, NULL)")).groupBy(*shape, "pos")
-    survey = materialize(grouped.agg(F.expr("sum(if(pos = 0, records, 0)) AS records"), *_tallies(largest)))
+    profile = materialize(grouped.agg(F.expr("sum(if(pos = 0, records, 0)) AS records"), *_tallies(largest)))
 
-    files, csv_id = _describe_files(survey), F.lit(0).alias("csv_id")
+    files, csv_id = _describe_files(profile), F.lit(0).alias("csv_id")
     whole = files.select(csv_id, F.max("header").alias("header"), F.sum("record_count").alias("record_count"))
     merges = {"fits": F.bit_and, "filled": F.sum, **dict.fromkeys(largest, F.max)}
-    merged = survey.groupBy("pos").agg(csv_id, *(merge(name).alias(name) for name, merge in merges.items()))
+    merged = profile.groupBy("pos").agg(csv_id, *(merge(name).alias(name) for name, merge in merges.items()))
     return files, _name_columns(whole, merged, *largest)
 
 

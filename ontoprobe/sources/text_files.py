@@ -29,5 +29,5 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     shifted = join_lookup(lines, counts.select("file_path", (so_far - F.col("count")).alias("before")), "file_path")
     return shifted.selectExpr(
         "before + line_no AS line_no",
-        "if(before + line_no = 1 AND startswith(text, '﻿'), substr(text, 2), text) AS line_text",
+        "if(before + line_no = 1 AND startswith(text, '\uFEFF'), substr(text, 2), text) AS line_text",
     )

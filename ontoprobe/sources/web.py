@@ -82,7 +82,7 @@ def fetch_hops(
 
 
 def probe_responses(hops: DataFrame, *columns: str) -> DataFrame:
-    """For each distinct ``iri`` and ``accept_header`` of ``fetch_hops``, its final response with further ``columns``."""
+    """For each ``iri`` and ``accept_header`` of ``fetch_hops``, its final response with further ``columns``."""
     return final_responses(hops).select(
         F.col("request.url").alias("iri"),
         "request.accept_header",

@@ -80,6 +80,6 @@ def test_recorded_traffic_replays_as_it_was_served(spark, tmp_path):
     recorded = record_traffic(iris, session_factory=web.ReplayAdapter(web.exchanges(), str(tmp_path / "log")).session)
     served = frame(spark, SCHEMAS["exchanges"], web.exchanges())
     assert recorded.dtypes == served.dtypes
-    replayed, expected = (RecordedWeb(each).fetch(expand_probes(iris)).drop("exchange_id") for each in (recorded, served))
-    assert bag(replayed) == bag(expected)
+    replayed, expected = (RecordedWeb(each).fetch(expand_probes(iris)) for each in (recorded, served))
+    assert bag(replayed.drop("exchange_id")) == bag(expected.drop("exchange_id"))
     assert (tmp_path / "log").read_text().count("/loop ") == len(ACCEPT_HEADERS)

@@ -22,7 +22,7 @@ from tests.support.compare import bag
 from tests.support.files import write_files
 from tests.support.plans import executed_plans
 
-TEXT = "﻿n,remark\r\n" + "".join(f'{n / 7},"line {n}\nwith ""é"""\r\n' for n in range(120))
+TEXT = "\uFEFFn,remark\r\n" + "".join(f'{n / 7},"line {n}\nwith ""é"""\r\n' for n in range(120))
 
 
 def zipped(members: dict[str, bytes]) -> bytes:
@@ -96,7 +96,7 @@ def test_damage_is_never_taken_for_a_shorter_file(spark, tmp_path):
 
 
 def test_joined_streams_and_empty_contents(spark, tmp_path):
-    files = {f"two.{suffix}": compress(b"one") + compress(b"") + compress(b"two") for suffix, compress in STREAMS.items()}
+    files = {f"two.{suffix}": pack(b"one") + pack(b"") + pack(b"two") for suffix, pack in STREAMS.items()}
     files["padded.xz"] = lzma.compress(b"one") + bytes(8) + lzma.compress(b"two") + bytes(4)
     empty = {f"empty{packing}": packed(b"", packing) for packing in PACKINGS}
     assert unpacked(spark, tmp_path, files | empty) == dict.fromkeys(files, b"onetwo") | dict.fromkeys(empty, b"")

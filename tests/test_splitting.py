@@ -71,7 +71,7 @@ def assert_parts_read_as_the_whole(spark, parts, documents):
 def test_rdfxml_in_parts(spark, tmp_path):
     pick = random.Random(0)
     long = xml.document("".join(NODES * 10), PROLOG).replace("<r:RDF ", '<r:RDF xml:base="b/" xml:lang="en" ')
-    spread = [long, *(f"﻿{long}".encode(name) for name in ("utf-8", "utf-16-le", "utf-16-be", "utf-32-le"))]
+    spread = [long, *(f"\uFEFF{long}".encode(name) for name in ("utf-8", "utf-16-le", "utf-16-be", "utf-32-le"))]
     spread.append(f'<?xml version="1.0" encoding="ISO-8859-1"?>{long}'.encode("latin-1", "xmlcharrefreplace"))
     with_ids = "".join(f'<T r:ID="n{n}"><p r:ID = "s{n}">x</p></T>' for n in range(20))
     others = [
@@ -99,7 +99,7 @@ def test_rdfxml_in_parts(spark, tmp_path):
 def test_turtle_and_n3_in_parts(spark, tmp_path):
     pick, start = random.Random(0), PREFIXES + "PREFIX p: <p#> "
     spread = [
-        "﻿" + start + " ".join(STATEMENTS * 10),
+        "\uFEFF" + start + " ".join(STATEMENTS * 10),
         "".join(f"@prefix ns{n}: <{n}#> . ns{n}:s ns{n // 2}:p ns0:o . " for n in range(300)),
         "<s><p><o>." * 500,
         start + ':s :p :o . :s :p """' + " :s :p :o ." * 500,
@@ -107,7 +107,7 @@ def test_turtle_and_n3_in_parts(spark, tmp_path):
     others = [spread[3].encode() + b"\xff", *(start + text for text, _ in [*turtle.VALID.values(), turtle.N3_VERBS])]
     others = [text for text in others if len(text) < 10_000] + [f"{start}{text} :s :p :o ." for text in turtle.INVALID]
     for _ in range(400):
-        others.append(damaged(start + " ".join(pick.choices(STATEMENTS, k=6)), pick, [*" .<>\"'#\\\n﻿", '"""']))
+        others.append(damaged(start + " ".join(pick.choices(STATEMENTS, k=6)), pick, [*" .<>\"'#\\\n\uFEFF", '"""']))
     documents = [(pick.choice(["turtle", "n3"]), text) for text in spread + others]
 
     parts = in_parts(spark, tmp_path, documents)

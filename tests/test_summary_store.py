@@ -27,7 +27,8 @@ def naming(context) -> tuple:
 
 
 def contexts(spark, **definitions):
-    return frame(spark, "jsonld_contexts", [(HOST + url, json.dumps({"@context": of})) for url, of in definitions.items()])
+    rows = [(HOST + path, json.dumps({"@context": definition})) for path, definition in definitions.items()]
+    return frame(spark, "jsonld_contexts", rows)
 
 
 def kept(store, supplied=None):
@@ -50,7 +51,8 @@ def test_only_new_documents_and_those_with_changed_contexts_are_parsed(spark, tm
         "indirect": naming("outer"),
         "waiting": naming("late"),
     }
-    store, before = SummaryStore(spark, str(tmp_path)), {"steady": {"p": "a:p"}, "outer": "inner", "inner": {"p": "a:p"}}
+    store = SummaryStore(spark, str(tmp_path))
+    before = {"steady": {"p": "a:p"}, "outer": "inner", "inner": {"p": "a:p"}}
     store.inspect(responses(spark, documents | {"unvisited": naming("outer")}), contexts(spark, **before))
 
     after = contexts(spark, **before | {"inner": {"@vocab": "a:"}, "late": {"q": "a:q"}})
@@ -103,4 +105,5 @@ def test_three_runs_leave_what_inspecting_everything_gives(spark, request, data)
             first_runs.setdefault(document, 1 + (row["fetched_at"].date() > exchanges[0]["fetched_at"].date()))
     stored = plans.summary_store(spark, data_dir).collect()
     assert bag(row[:-1] for row in stored) == bag((*document, run) for document, run in first_runs.items())
-    assert all(row.parsed_in_run == row.first_run or (row.rdf_format, row.parsed_in_run) == ("json-ld", 2) for row in stored)
+    parsed_again = {(row.rdf_format, row.parsed_in_run) for row in stored if row.parsed_in_run != row.first_run}
+    assert parsed_again <= {("json-ld", 2)}

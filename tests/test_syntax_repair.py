@@ -20,7 +20,7 @@ from tests.support.web import HOST
 XML, TURTLE, JSON_LD, N_TRIPLES, N3 = ACCEPT_HEADERS
 
 GRAPHS = {
-    "literals": r''':s a owl:Class, :T ; :p "", " a\r\n\tb ", "<&>]]>\"\\", "é😀\u0085﻿"@de-CH, ""@en, ""^^:t, 01,
+    "literals": r''':s a owl:Class, :T ; :p "", " a\r\n\tb ", "<&>]]>\"\\", "é😀\u0085\uFEFF"@de-CH, ""@en, ""^^:t, 01,
         1.50e0, true, "<b>x"^^rdf:XMLLiteral, "{ }"^^rdf:JSON, "_:a", "@id", "http://e/o", :o .''',
     "nodes": "_:a :p _:b, _:a, ( 1 [ a [] ] ) . _:b.1 :q _:b . <a:x&y'> a 'a literal' ; rdf:_1 rdf:, owl:a.b .",
     "names": "<http://e/a/../b> <http://e/größe> 1 ; <http://e/1a> 2 ; <http://e/?a&b=c> 3 ; <http://e/名> 4 .",
