@@ -24,13 +24,15 @@ def test_each_stage_drops_just_what_was_planted_for_it(spark, tmp_path):
     junk = [(200 + n, prose(200 + n).upper().replace(" ", "!! ")) for n in range(40)]
     exact, near = (300, clean[5][1]), (301, clean[99][1].replace(" ", "  ", 1))
     leaked = (302, f"{prose(302)} {passage}")
-    rows = [*clean, *junk, exact, near, leaked, *odd_rows(20_000)]
+    # Empty texts are labelled good here, and spaces are like them. The label of the other blank text is held out.
+    spaces, unfamiliar = (911, "  "), (902, " \t\r\n\v\f")
+    rows = [*clean, *junk, exact, near, leaked, spaces, *odd_rows(20_000)]
     labels = {doc_id: 1 for doc_id, _ in rows if doc_id is not None} | {doc_id: 0 for doc_id, _ in junk}
     folder = data_folder(tmp_path, rows, labels, [(1, passage), (2, None)])
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, left = docs.dtypes, bag(rows)
-    planted = [junk, [clean[5], (900, None), (910, prose(910))], [near, (902, " \t\r\n\v\f")], [leaked]]
+    planted = [[*junk, unfamiliar], [clean[5], (900, None), (910, prose(910))], [near, spaces], [leaked]]
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, planted):
         docs, left = materialize(stage(spark, docs, folder)), left - bag(dropped)
         assert docs.dtypes == columns
