@@ -78,7 +78,11 @@ def write_graphs(triples: DataFrame, wanted: DataFrame, folder: str) -> WrittenG
 def obstacle(syntax: str) -> Column:
     """Why a syntax cannot state the triple of a row, or null. Only RDF/XML differs from the others."""
     iris = F.array(F.expr("if(s_kind = 'iri', s, NULL)"), "p", F.expr("if(o_kind = 'iri', o, NULL)"), "o_datatype")
-    problem = F.when(F.exists(iris, lambda iri: ~is_absolute(iri)), "an IRI is relative")
+    problem = (
+        F.when(F.exists(iris, lambda iri: ~is_absolute(iri)), "an IRI is relative")
+        .when(F.isnotnull("o_datatype") & F.isnotnull("o_lang"), "a literal has both a datatype and a language")
+        .when(F.col("o_lang") == "", "a language tag is empty")
+    )
     if syntax != "xml":
         has_barred = F.array_join(iris, "").rlike(r'[\x00-\x20<>"{}|^`\\]')
         return problem.when(has_barred, "an IRI holds a character that IRIs may not").when(

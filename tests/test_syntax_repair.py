@@ -14,7 +14,7 @@ from tests.support import turtle
 from tests.support.compare import bag
 from tests.support.files import write_files
 from tests.support.graphs import PREFIXES, graph, isomorphic, read_all
-from tests.support.tables import START, write_tables
+from tests.support.tables import START, frame, write_tables
 from tests.support.web import HOST
 
 XML, TURTLE, JSON_LD, N_TRIPLES, N3 = ACCEPT_HEADERS
@@ -69,6 +69,12 @@ def test_every_file_holds_exactly_the_graph_of_its_source(spark, tmp_path, monke
             assert is_valid and isomorphic(triples, expected)
 
 
+def test_terms_that_no_syntax_has_are_obstacles(spark):
+    objects = [("rel", "iri"), ("x", "literal", "a:type", "en"), ("x", "literal", "rel"), ("x", "literal", None, "")]
+    triples = frame(spark, "quads", [(1, 0, "a:s", "iri", "a:p", *each) for each in objects])
+    assert all(map(all, triples.select(*map(rdf_text.obstacle, ("xml", "turtle"))).collect()))
+
+
 def test_sources_gaps_and_a_second_run(spark, tmp_path):
     spaced = f'<r:Description xmlns:r="{RDF}" r:about="a:two words" r:value="x"/>'
     answers = [
