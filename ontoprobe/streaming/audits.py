@@ -8,6 +8,7 @@ from ontoprobe.operators.audit import AUDIT_SCHEMA, Auditor
 from ontoprobe.operators.iri_list import clean_iris
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.streaming.job import StreamingJob, bucket_of
+from ontoprobe.streaming.tails import probe_tails
 
 _ENTRIES = (
     "iri STRING, accept_header STRING, audited_at TIMESTAMP, entry_id BIGINT, parsed_successfully BOOLEAN, "
@@ -17,6 +18,7 @@ _ALERTS = (
     "iri STRING, accept_header STRING, last_parsed_at TIMESTAMP, failing_since TIMESTAMP, failures BIGINT, "
     "last_status STRING"
 )
+_ORDER = "struct(audited_at, entry_id)"
 
 
 class ContinuousAudit(StreamingJob):
@@ -40,39 +42,45 @@ class ContinuousAudit(StreamingJob):
 class ProbeAlerts(StreamingJob):
     """Watches a stream of ``audit_log`` rows for probes that once parsed and have failed repeatedly since.
 
-    All that is kept of a probe is its *tail*: its last success and the failures after it. No later
-    row can make the earlier ones matter again.
+    The state store holds each probe's last success and the failures after it, so a batch costs the same however
+    many other probes there are. Only a probe with more than ``max_held`` such entries overflows into a table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_failures: int = 3):
+    def __init__(self, spark: SparkSession, path: str, min_failures: int = 3, max_held: int = 1000):
         super().__init__(spark, path)
-        self._min_failures = min_failures
-        self._tails = self._table("tails", _ENTRIES, PROBE, bucket_of("iri"))
+        self._min_failures, self._max_held = min_failures, max_held
+        self._overflow = self._table("overflow", _ENTRIES, part=bucket_of("iri"))
         self._alerts = self._table("alerts", _ALERTS, PROBE, bucket_of("iri"))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*PROBE, "audited_at", "entry_id", "parsed_successfully", "http_status")
+        return probe_tails(stream, self._max_held)
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        touched = batch.select(*PROBE).distinct()
-        entries = join_lookup(self._tails.read_near(batch), touched, PROBE, "left_semi").unionByName(batch)
-        order = F.struct("audited_at", "entry_id")
-        successes = entries.where("parsed_successfully").groupBy(*PROBE).agg(F.max(order).alias("last_success"))
-        tails = join_lookup(entries.distinct(), successes, PROBE, "left")
-        self._tails.replace(touched, tails.where(F.isnull("last_success") | (order >= F.col("last_success"))), batch_no)
-
         alerts = (
-            join_lookup(self._tails.read_near(batch), touched, PROBE, "left_semi")
+            self._whole_tails(batch, batch_no)
             .groupBy(*PROBE)
             .agg(
                 F.expr("max(audited_at) FILTER (WHERE parsed_successfully) AS last_parsed_at"),
                 F.expr("min(audited_at) FILTER (WHERE NOT parsed_successfully) AS failing_since"),
                 F.expr("count_if(NOT parsed_successfully) AS failures"),
-                F.max_by("http_status", order).alias("last_status"),
+                F.expr(f"max_by(http_status, {_ORDER}) AS last_status"),
             )
             .where(F.isnotnull("last_parsed_at") & (F.col("failures") >= self._min_failures))
         )
-        self._alerts.replace(touched, alerts, batch_no)
+        self._alerts.replace(batch, alerts, batch_no)
+
+    def _whole_tails(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Store the entries that the state gave up, and add the stored ones that it lacks."""
+        held = batch.where("NOT is_evicted").drop("is_evicted", "is_partial")
+        partial = batch.where("is_partial").select(*PROBE)
+        if partial.isEmpty():
+            return held
+        self._overflow.append(batch.where("is_evicted"), batch_no)
+        stored = join_lookup(self._overflow.read_near(partial), partial.distinct(), PROBE, "left_semi")
+        entries = held.unionByName(stored)
+        successes = entries.where("parsed_successfully").groupBy(*PROBE).agg(F.expr(f"max({_ORDER}) AS last_success"))
+        judged = join_lookup(entries.distinct(), successes, PROBE, "left")
+        return judged.where(f"last_success IS NULL OR {_ORDER} >= last_success")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ontoprobe.functions.urls import host_of
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
-from ontoprobe.streaming.job import StreamingJob, bucket_of, day_of
+from ontoprobe.sinks.stored_table import StoredTable
+from ontoprobe.streaming.job import StreamingJob, day_of
 
 _HOURS = (
     "host STRING, hour_start TIMESTAMP, requests BIGINT, transport_errors BIGINT, ok BIGINT, redirected BIGINT, "
@@ -59,14 +60,14 @@ class ErrorBursts(StreamingJob):
     """Incidents per host: two or more failures, none further than ``gap`` from the next.
 
     A late failure can join two bursts. Each batch therefore rebuilds a host's bursts from the earliest
-    one that it can touch, and leaves those before alone.
+    one that it can touch. Bursts are stored by the day they ended, so those of earlier days are not read.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=10)):
         super().__init__(spark, path)
         self._gap = gap
         self._failures = self._table("failures", _FAILURES, part=day_of("fetched_at"))
-        self._bursts = self._table("bursts", _BURSTS, ["host", "started_at"], bucket_of("host"))
+        self._bursts = self._table("bursts", _BURSTS, ["host", "ended_at"], day_of("ended_at"))
 
     def read(self) -> DataFrame:
         return self._bursts.read()
@@ -81,15 +82,19 @@ class ErrorBursts(StreamingJob):
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         self._failures.append(batch, batch_no)
         reach = batch.groupBy("host").agg((F.min("fetched_at") - self._gap).alias("since"))
-        nearby = join_lookup(self._bursts.read_near(batch), reach, "host")
-        superseded = nearby.where("ended_at >= since").select("host", "started_at")
-        starts = materialize(reach.union(superseded).groupBy("host").agg(F.min("since").alias("since")))
-        first_day = starts.agg(F.min(day_of("since"))).first()[0]
-        failures = self._failures.read(lambda day: first_day is not None and day >= first_day)
-        recent = materialize(join_lookup(failures, starts, "host").where("fetched_at >= since"))
+        superseded = _rows_since(self._bursts, "ended_at", reach)
+        starts = reach.union(superseded.select("host", "started_at")).groupBy("host").agg(F.min("since").alias("since"))
+        recent = materialize(_rows_since(self._failures, "fetched_at", materialize(starts)))
         self._bursts.replace(superseded, failure_bursts(recent, self._gap), batch_no)
 
 
+def _rows_since(table: StoredTable, time: str, starts: DataFrame) -> DataFrame:
+    """The rows of a table in parts by the day of ``time``, for each ``host`` of ``starts`` from its ``since`` on."""
+    first_day = starts.agg(F.min(day_of("since"))).first()[0]
+    rows = table.read(lambda day: first_day is not None and day >= first_day)
+    return join_lookup(rows, starts, "host").where(F.col(time) >= F.col("since"))
+
+
 def failure_bursts(failures: DataFrame, gap: timedelta) -> DataFrame:
     """Group ``host, fetched_at, url`` into bursts.
 

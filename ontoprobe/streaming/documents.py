@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ontoprobe.functions.columns import fingerprint
 from ontoprobe.functions.media import syntax_from_suffix
@@ -62,7 +63,11 @@ class DocumentSummaries(StreamingJob):
 
 
 class StatementStore(StreamingJob):
-    """From a stream of ``rdf_files``, keeps for each path the statements of its newest upload that parsed."""
+    """From a stream of ``rdf_files``, keeps for each path the statements of its newest upload that parsed.
+
+    The state store knows each path's newest upload, which wins if it parses. The table of earlier uploads is read
+    only for a path that got a good upload older than that.
+    """
 
     def __init__(self, spark: SparkSession, path: str, contexts: DataFrame | None = None):
         super().__init__(spark, path)
@@ -84,24 +89,33 @@ class StatementStore(StreamingJob):
         )
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["file_id"]).withColumns(
+        uploads = stream.dropDuplicates(["file_id"]).withColumns(
             {"doc_id": F.col("file_id"), "rdf_format": syntax_from_suffix("file_path")}
         )
+        newest = stream.groupBy("file_path").agg(F.expr("max(struct(modified_at, file_id)).file_id AS newest_file_id"))
+        return uploads.unionByName(newest, allowMissingColumns=True)
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        ingested = ingest(batch, self._contexts)
-        self._uploads.append(ingested.status, batch_no)
-        uploads = self._uploads.read_near(batch)
+        files = batch.where("newest_file_id IS NULL").drop("newest_file_id")
+        newest = batch.where("newest_file_id IS NOT NULL").selectExpr("newest_file_id AS doc_id")
+        ingested = ingest(files, self._contexts)
+        uploads = materialize(ingested.status.select(*StructType.fromDDL(_UPLOADS).names))
+        self._uploads.append(uploads, batch_no)
         reasons = uploads.where("NOT parsed_successfully").select("doc_id", "message", "detail")
-        self.quarantine.append(batch.join(reasons, "doc_id"), batch_no)
+        self.quarantine.append(files.join(reasons, "doc_id"), batch_no)
 
-        standings = _standings(join_lookup(uploads, batch.select("file_path").distinct(), "file_path", "left_semi"))
-        winners = materialize(
-            standings.selectExpr("file_path", "stored_file_id AS doc_id").join(batch, "doc_id", "left_semi")
-        )
+        best = _best_uploads(uploads)
+        late = materialize(best.join(newest, "doc_id", "left_anti").select("file_path"))
+        best_ever = _best_uploads(join_lookup(self._uploads.read_near(late), late, "file_path", "left_semi"))
+        winners = materialize(best.join(newest.union(best_ever.select("doc_id")), "doc_id", "left_semi"))
         self.statements.replace(winners, join_lookup(ingested.statements, winners, "doc_id"), batch_no)
 
 
+def _best_uploads(uploads: DataFrame) -> DataFrame:
+    """For each path, the ``doc_id`` of the newest upload that parsed."""
+    return _standings(uploads.where("parsed_successfully")).selectExpr("file_path", "stored_file_id AS doc_id")
+
+
 def _standings(uploads: DataFrame) -> DataFrame:
     upload = F.struct("modified_at", "doc_id", "current_version")
     return (
