@@ -3,7 +3,8 @@
 Blank nodes are coloured by their surroundings (colour refinement). A node whose colour is unique in
 its graph is *fixed*: the colour can stand in for its name. The nodes still *open* are nearly always
 few, and get an exact canonical form. Where they are many, they are split into connected parts, and a
-large part is treated as a graph of its own and refined further, until it falls apart or is stable.
+large part is treated as a graph of its own and refined further, until it falls apart or is stable. A stable
+part of over ``SMALL_KNOT_EDGES`` edges is searched by joins (see ``knots``), so no task holds more than that.
 
 An edge table has ``scope`` (the graph), ``s_node`` and ``o_node`` (null unless open) and a ``label``
 that stands for everything else.
@@ -18,9 +19,11 @@ from ontoprobe.operators.canonical_form import canonical_form
 from ontoprobe.operators.chains import follow_chains
 from ontoprobe.operators.components import connected_components
 from ontoprobe.operators.joins import join_lookup
+from ontoprobe.operators.knots import knot_shapes
 from ontoprobe.operators.scratch import materialize
 
 SMALL_PART_EDGES = 1000
+SMALL_KNOT_EDGES = 20_000
 
 _IS_OPEN = "s_node IS NOT NULL OR o_node IS NOT NULL"
 _JOINS_OPEN_NODES = "s_node IS NOT NULL AND o_node IS NOT NULL"
@@ -40,7 +43,7 @@ def shape_fingerprints(triples: DataFrame) -> DataFrame:
 def _shapes(edges: DataFrame) -> DataFrame:
     """``scope`` and ``shape``: a sum over the settled edges and the shapes of what is open."""
     pieces = edges.where(f"NOT ({_IS_OPEN})").select("scope", "label")
-    small, large = _by_size(edges.where(_IS_OPEN))
+    small, large = _by_size(edges.where(_IS_OPEN), SMALL_PART_EDGES)
     pieces = pieces.union(_searched(small))
     if large is not None:
         parted = _with_parts(large)
@@ -50,7 +53,7 @@ def _shapes(edges: DataFrame) -> DataFrame:
 
 
 def _part_shapes(edges: DataFrame) -> DataFrame:
-    small, large = _by_size(edges)
+    small, large = _by_size(edges, SMALL_PART_EDGES)
     if large is None:
         return _searched(small)
     labels, open_ends = _progress(large)
@@ -74,7 +77,11 @@ def _stable_shapes(edges: DataFrame) -> DataFrame:
     sizes = nodes.union(links).distinct().groupBy("scope").agg(F.expr("2 * count(other) > count(*) AS is_knot"))
     judged = materialize(join_lookup(edges, sizes, "scope"))
     plain = judged.where("NOT is_knot").groupBy("scope").agg(multiset_fingerprint("label").alias("shape"))
-    return plain.union(_searched(judged.where("is_knot")))
+    small, large = _by_size(judged.where("is_knot").drop("is_knot"), SMALL_KNOT_EDGES)
+    shapes = plain.union(_searched(small))
+    if large is None:
+        return shapes
+    return shapes.union(knot_shapes(large, _colours(large), lambda trials, hints: _shapes(_refine(trials, hints))))
 
 
 def _along_paths(edges: DataFrame) -> DataFrame:
@@ -104,9 +111,9 @@ def _along_paths(edges: DataFrame) -> DataFrame:
     return materialize(edges)
 
 
-def _by_size(edges: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The edges of the scopes that are small enough to search, and those of the others, if any."""
-    oversized = edges.groupBy("scope").count().where(F.col("count") > SMALL_PART_EDGES)
+def _by_size(edges: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The edges of the scopes that have at most ``limit``, and those of the others, if any."""
+    oversized = edges.groupBy("scope").count().where(F.col("count") > limit)
     if oversized.isEmpty():
         return edges, None
     large = materialize(join_lookup(edges, oversized, "scope", "left_semi"))
@@ -124,15 +131,20 @@ def _progress(edges: DataFrame) -> tuple:
     return tuple(edges.selectExpr("count(DISTINCT scope, label)", "count(s_node) + count(o_node)").first())
 
 
-def _refine(edges: DataFrame, hints: DataFrame | None = None) -> DataFrame:
-    """Colour each open node by its edges and ``hints``, fold the colours into the labels and fix unique nodes."""
+def _colours(edges: DataFrame, hints: DataFrame | None = None) -> DataFrame:
+    """``scope, node, colour`` of each open node, from its edges and ``hints``."""
     views = (
         edges.selectExpr("scope", "label", "posexplode(array(s_node, o_node)) AS (side, node)")
         .where("node IS NOT NULL")
         .select("scope", "node", fingerprint("side", "label").alias("view"))
     )
     views = views if hints is None else views.union(hints)
-    colours = materialize(views.groupBy("scope", "node").agg(multiset_fingerprint("view").alias("colour")))
+    return materialize(views.groupBy("scope", "node").agg(multiset_fingerprint("view").alias("colour")))
+
+
+def _refine(edges: DataFrame, hints: DataFrame | None = None) -> DataFrame:
+    """Fold the colours of the open nodes into the labels, and fix the nodes whose colour is unique."""
+    colours = _colours(edges, hints)
     shared = colours.groupBy("scope", "colour").agg((F.count("*") > 1).alias("is_open")).where("is_open")
     nodes = join_lookup(colours, shared, ["scope", "colour"], "left")
     for end in "so":
