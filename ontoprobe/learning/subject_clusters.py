@@ -1,63 +1,38 @@
 """Group ontologies into subject areas by the words of their labels and definitions."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ontoprobe.analytics.archive import current_statements
+from ontoprobe.functions.columns import fingerprint, multiset_fingerprint
 from ontoprobe.functions.text import words
+from ontoprobe.learning.kmeans import sparse_kmeans
 from ontoprobe.operators.joins import join_lookup
-from ontoprobe.operators.numbering import running_total
-from ontoprobe.operators.scratch import materialize, scratch_path
+from ontoprobe.operators.scratch import materialize
 from ontoprobe.vocabulary import RDFS, SKOS
 
 _TEXT_PREDICATES = (RDFS + "label", RDFS + "comment", SKOS + "definition")
-_NUMBERING_BLOCKS = 4096
-_MAX_STARTS = 8
 
 
 def cluster_ontologies(documents: DataFrame, quads: DataFrame, clusters: int = 8) -> DataFrame:
     """``iri, word_count, cluster_no`` by k-means over unit vectors of the words that ontologies share.
 
-    Every shared word has a dimension of its own.
+    Every shared word has a dimension of its own. Ontologies with the same words are one point, and so stay together.
     """
     texts = quads.where(F.col("p").isin(*_TEXT_PREDICATES) & (F.col("o_kind") == "literal"))
     uses = materialize(
         current_statements(documents, texts).select("iri", F.explode(words("o")).alias("word")).distinct()
     )
-    shared = uses.groupBy("word").count().where("count > 1")
-    shared = materialize(shared.selectExpr("word", f"pmod(hash(word), {_NUMBERING_BLOCKS}) AS block", "1 AS one"))
-    numbered = running_total(shared, [], "block", "word", "one").selectExpr("word", "int(running_total - 1) AS index")
-    indices = F.sort_array(F.collect_list("index")).alias("indices")
-    indexed = join_lookup(uses, materialize(numbered), "word")
-    profiles = indexed.groupBy("iri").agg(F.count("*").alias("word_count"), indices)
-    dimensions = shared.count()
-    if not dimensions:
-        return profiles.selectExpr("iri", "word_count", "0 AS cluster_no")
-
-    vectors = _unit_vectors(profiles, dimensions)
-    return _fit(vectors, clusters).transform(vectors).select("iri", "word_count", "cluster_no")
-
-
-def _unit_vectors(profiles: DataFrame, dimensions: int) -> DataFrame:
-    """SQL cannot build a sparse vector, but it can write the fields that one is stored as."""
-    values = "array_repeat(1 / sqrt(word_count), int(word_count))"
-    sparse = f"struct(0Y AS type, {dimensions} AS size, indices, {values} AS values) AS features"
-    path = scratch_path(profiles.sparkSession)
-    profiles.selectExpr("iri", "word_count", sparse).write.parquet(path)
-    schema = StructType(profiles.drop("indices").schema.fields[:]).add("features", VectorUDT())
-    return profiles.sparkSession.read.schema(schema).parquet(path)
-
-
-def _fit(vectors: DataFrame, clusters: int) -> KMeansModel:
-    """On sparse text, k-means can settle on a few outliers and one cluster for the rest. Then it starts anew."""
-    models = []
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=30, solver="row", predictionCol="cluster_no").fit(vectors)
-        sizes = model.summary.clusterSizes
-        if model.summary.trainingCost < 1e-9 or (min(sizes) > 0 and 2 * max(sizes) <= sum(sizes)):
-            return model
-        models.append(model)
-    return min(models, key=lambda model: max(model.summary.clusterSizes))
+    shared = materialize(uses.groupBy("word").count().where("count > 1"))
+    uses = materialize(join_lookup(uses, shared, "word", "left_semi"))
+    profiles = materialize(
+        uses.withColumn("hashed", fingerprint("word"))
+        .groupBy("iri")
+        .agg(F.count("*").alias("word_count"), multiset_fingerprint("hashed").alias("point"))
+    )
+    points = profiles.groupBy("point", "word_count").agg(F.min("iri").alias("iri"), F.count("*").alias("copies"))
+    entries = uses.join(materialize(points), "iri").selectExpr(
+        "point", "copies", "word AS feature", "1 / sqrt(word_count) AS value"
+    )
+    assigned = sparse_kmeans(materialize(entries), clusters)
+    return profiles.join(assigned, "point").select("iri", "word_count", "cluster_no")
