@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 import pytest
 
 from ontoprobe.llm import queries
@@ -75,5 +78,47 @@ def test_neighbouring_diagonals_merge_into_verified_spans(spark):
     }
 
 
+def plain_spans(words, template, gram_words=3, max_drift=3):
+    """Compare every place of the text with every place of the template, without hashes."""
+    wording, votes, bands = template.text.split(), defaultdict(list), []
+    k = min(gram_words, len(wording))
+    for at in range(len(words) - k + 1):
+        for place in range(len(wording) - k + 1):
+            if words[at : at + k] == wording[place : place + k]:
+                votes[at - place].append((at, place))
+    reach = min(max_drift, len(wording) - 1) if template.min_score < 1 else 0
+    for diagonal in sorted(votes):
+        if not any(diagonal - step in votes for step in range(1, reach + 1)):
+            bands.append([])
+        bands[-1] += votes[diagonal]
+    for band in map(sorted, bands):
+        paired = []
+        for at, place in ((at + shift, place + shift) for at, place in band for shift in range(k)):
+            if not paired or (at > paired[-1][0] and place > paired[-1][1]):
+                paired.append((at, place))
+        start, end = paired[0][0], paired[-1][0] + 1
+        if (score := len(paired) / max(len(wording), end - start)) >= template.min_score:
+            yield start, end, template.label, score
+
+
+def test_spans_of_edited_wordings_match_brute_force(spark):
+    rng, vocabulary = random.Random(11), [f"w{n}" for n in range(9)]
+    templates = [
+        Template(f"made-up-{size}", " ".join(rng.choices(vocabulary, k=size)), min_score)
+        for size, min_score in [(2, 1.0), (3, 0.5), (6, 1.0), (15, 0.6), (40, 0.5)]
+    ]
+
+    def edited(template):
+        edits = ([[word], [], [word, rng.choice(vocabulary)], ["other"]] for word in template.text.split())
+        return [word for options in edits for word in rng.choices(options, [30, 1, 1, 1])[0]]
+
+    texts = [[word for template in rng.choices(templates, k=4) for word in edited(template)] for _ in range(200)]
+    scanned = scan_licenses(corpus(spark, list(enumerate(map(" ".join, texts)))), templates).collect()
+    expected = [(n, *span) for n, words in enumerate(texts) for each in templates for span in plain_spans(words, each)]
+    assert sum(score < 1 for *_, score in expected) > 100
+    found = [(row.doc_id, span.start, span.end, span.label, span.score) for row in scanned for span in row.spans]
+    assert bag(found) == bag(expected)
+
+
 def test_empty_table(spark):
     assert scan_licenses(corpus(spark, [])).collect() == []
