@@ -2,6 +2,10 @@
 
 The centres are a table with one row per feature, and points meet them in a join. Only the size and the squared
 length of each centre leave the executors. Several starts run side by side and share every join.
+
+In so many dimensions, a point of a small cluster pulls the mean close enough to stay there. The first passes
+therefore move it to where it would add least to the cost (Hartigan's rule). All points moving at once by that rule
+may never settle, so later passes choose the nearest mean (Lloyd's rule).
 """
 
 import math
@@ -14,6 +18,8 @@ from pyspark.sql import functions as F
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
 
+_HARTIGAN_PASSES = 8
+
 
 class _Outcome(NamedTuple):
     """Where one start ended. The smallest is the best."""
@@ -42,7 +48,9 @@ def sparse_kmeans(
     total, outcomes, labelled = sizes[0].sum(), [], {}
     for passes in range(1, max_passes + 1):
         centres, squares = _centres(entries, points, sizes)
-        points = materialize(_reassigned(entries, points, centres, squares))
+        measured = _distances(entries, centres, squares).join(points, "point")
+        costs = _added_costs(sizes) if passes <= _HARTIGAN_PASSES else F.col("distances")
+        points = materialize(_reassigned(measured.withColumn("costs", costs), starts, clusters))
         next_sizes, moved = _tally(points, starts, clusters)
         for start in set(range(starts)) - labelled.keys():
             is_unsettled = moved[start] > tolerance * total
@@ -84,13 +92,29 @@ def _centres(entries: DataFrame, points: DataFrame, sizes: np.ndarray) -> tuple[
     return centres, np.where(sizes > 0, np.reshape(squares, sizes.shape), math.inf)
 
 
-def _reassigned(entries: DataFrame, points: DataFrame, centres: DataFrame, squares: np.ndarray) -> DataFrame:
-    """The points with the nearest centre of each start as ``labels``, and their earlier labels as ``before``."""
-    starts, clusters = squares.shape
-    products = _array([f"sum(value * means[{at}])" for at in range(squares.size)])
-    met = join_lookup(entries, centres, "feature").groupBy("point").agg(products.alias("products"))
-    distances = F.zip_with(F.lit(squares.ravel()), "products", lambda square, product: square - 2 * product)
-    choices = (f"slice(distances, {start * clusters + 1}, {clusters})" for start in range(starts))
-    nearest = _array([f"int(array_position({choice}, array_min({choice})) - 1)" for choice in choices])
-    measured = met.select("point", distances.alias("distances")).join(points, "point")
-    return measured.select("point", "copies", F.col("labels").alias("before"), nearest.alias("labels"))
+def _distances(entries: DataFrame, centres: DataFrame, squares: np.ndarray) -> DataFrame:
+    """Each ``point`` with its squared ``distances`` to all centres."""
+    terms = _array([f"sum(value * (value - 2 * means[{at}]))" for at in range(squares.size)])
+    met = join_lookup(entries, centres, "feature").groupBy("point").agg(terms.alias("terms"))
+    distances = F.zip_with("terms", F.lit(squares.ravel()), lambda term, square: term + square)
+    return met.select("point", distances.alias("distances"))
+
+
+def _added_costs(sizes: np.ndarray) -> Column:
+    """What a point adds to the sum of squares of each cluster, against that cluster without it, per copy."""
+    clusters = sizes.shape[1]
+
+    def added(distance: Column, at: Column) -> Column:
+        size, copies = F.lit(sizes.ravel())[at], F.col("copies")
+        is_own = F.col("labels")[(at / clusters).cast("int")] == at % clusters
+        leaving = F.when(size > copies, distance * size / (size - copies)).otherwise(0)
+        return F.when(is_own, leaving).when(size > 0, distance * size / (size + copies)).otherwise(math.inf)
+
+    return F.transform("distances", added)
+
+
+def _reassigned(points: DataFrame, starts: int, clusters: int) -> DataFrame:
+    """The points with the cluster of least ``costs`` in each start as ``labels``, and the old ones as ``before``."""
+    choices = (f"slice(costs, {start * clusters + 1}, {clusters})" for start in range(starts))
+    cheapest = _array([f"int(array_position({choice}, array_min({choice})) - 1)" for choice in choices])
+    return points.select("point", "copies", F.col("labels").alias("before"), cheapest.alias("labels"))
