@@ -4,25 +4,27 @@ Each pass range-sorts the waiting pieces and the gaps of the open sequences toge
 as brackets, with a gap opening and a piece closing, that order pairs every piece with the smallest gap that
 holds it and that no longer piece has taken. The depth of a bracket is a prefix sum, and partners are
 neighbours at the same depth, so the sweep needs no task that sees everything. Pieces that want gaps of the
-same size get them by rank. Then the gaps are updated, the longest pieces that fit nowhere open new sequences,
+same size get them by rank. The longest pieces that fit nowhere open new sequences, the gaps are updated,
 and the next pass starts. The number of passes depends on the capacity, not on the number of pieces.
+
+A pass is planned from a histogram of sizes, which has at most two rows per token of capacity. It gives the
+borders of the ranges and the number of sequences to open.
 """
 
 import math
 from collections import Counter
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontoprobe.llm.batches import materialize_from_texts
-from ontoprobe.llm.prefix_sums import Ranges
+from ontoprobe.llm.prefix_sums import bracket_depths
 from ontoprobe.operators.scratch import materialize
-from ontoprobe.session import shuffle_partitions
 
 # Pieces down to this share of the longest open sequences in the same pass. More would pack tighter in more passes.
 _OPENING_SHARE = 0.7
-_RANGE_ROWS = 2_000_000
 _SPREAD = 1 << 32
 
 
@@ -37,30 +39,22 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         F.raise_error(f"Every length must be from 1 to {capacity}.")
     )
     waiting = materialize_from_texts(pieces.select(size.cast("long").alias("size"), F.struct("*").alias("item")))
-    n_pieces = waiting.count()
-    events = waiting.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS seats", "bigint(NULL) AS seat")
-    placed, sequences = [], 0
-    while True:
-        swept = materialize(_sweep(events, n_pieces))
-        lengths, widest_gap = _sizes(swept)
-        opening, opened, longest_left = _open_sequences(lengths, widest_gap, capacity, first_id=sequences)
+    state = waiting.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset")
+    lengths, gaps = _histogram(state)
+    passes, sequences = [], 0
+    while lengths:
+        # A gap is offered as often as it holds the longest piece, so that it fills in few passes. The most seats
+        # per gap double from pass to pass, or one tiny piece would turn every gap into hundreds of rows.
+        seating = _Seating(min(lengths), max(lengths), most=min(2 << len(passes), capacity))
+        unseated, widest_gap = _left_by_sweep(lengths, gaps, seating)
+        opening, opened, some_wait = _open_sequences(unseated, widest_gap, capacity, first_id=sequences)
+        swept = _sweep(state.where("offset IS NULL"), lengths, gaps, seating)
+        state = materialize(_fill(swept.withColumn("sequence_id", F.coalesce("sequence_id", opening)), capacity))
+        passes.append(state)
         sequences += opened
-        swept = swept.withColumn("new", opening).selectExpr(
-            "size",
-            "item",
-            "coalesce(sequence_id, new.sequence_id) AS sequence_id",
-            "coalesce(free, new.room - size) AS free",
-        )
-        placed.append(swept.where("item IS NOT NULL AND sequence_id IS NOT NULL"))
-        if not longest_left:
-            break
-        waiting = swept.where("sequence_id IS NULL").select("size", "item")
-        seats = _seats(_gaps(swept), longest_left, most=min(2 << len(placed), capacity))
-        events = waiting.unionByName(seats, allowMissingColumns=True)
-
-    in_order = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "item")
-    end = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return reduce(DataFrame.unionByName, placed).select("item", "sequence_id", (end - F.col("size")).alias("offset"))
+        lengths, gaps = _histogram(state) if some_wait else ({}, {})
+    placed = reduce(DataFrame.unionByName, passes or [state]).where("offset IS NOT NULL")
+    return placed.select("item", "sequence_id", "offset")
 
 
 def build_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -86,62 +80,94 @@ def build_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def _sweep(events: DataFrame, n_pieces: int) -> DataFrame:
-    """Match pieces (rows with an ``item``) to seats (rows with a ``sequence_id``).
+class _Seating(NamedTuple):
+    """How many pieces a gap may take in one pass, given the lengths that wait."""
+
+    shortest: int
+    longest: int
+    most: int
+
+    def seats(self, gap: int) -> int:
+        return min(max(gap // self.longest, 1), self.most) if gap >= self.shortest else 0
+
+    def offer(self, rows: DataFrame) -> DataFrame:
+        """A row per ``seat`` of each gap. A piece keeps its one row, and a gap that holds no piece is closed."""
+        seats = f"least(greatest(size DIV {self.longest}, 1), {self.most})"
+        return rows.where(f"size >= {self.shortest}").selectExpr("*", f"explode(sequence(1, {seats})) AS seat")
+
+
+def _histogram(state: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """How many pieces wait at each length, and how many gaps there are of each size."""
+    rows = state.where("offset IS NULL").groupBy("size", F.isnull("sequence_id")).count().collect()
+    lengths = {size: count for size, is_piece, count in rows if is_piece}
+    return lengths, {size: count for size, is_piece, count in rows if not is_piece}
+
 
-    A matched piece gets the ``sequence_id``, and the others a ``rank`` from 0 by falling length. ``free`` sums
-    to the gap that each sequence has left, and ``spare`` is that gap if all its seats were filled like this one.
+def _sweep(rows: DataFrame, lengths: dict[int, int], gaps: dict[int, int], seating: _Seating) -> DataFrame:
+    """Match pieces (rows with an ``item``) to gaps (rows with a ``sequence_id``).
+
+    A matched piece gets the ``sequence_id`` and the size of the gap as ``room``, and the others a ``rank`` from 0
+    by falling length. Each gap keeps one row.
     """
     is_piece = F.col("sequence_id").isNull()
     # The fraction spreads a common size over many ranges.
     fraction = F.pmod(F.xxhash64("sequence_id", "item"), F.lit(_SPREAD)) / _SPREAD
-    events = events.withColumn("position", is_piece.cast("int") - 2 * F.col("size") + fraction)
-    step = F.when(is_piece, -1).otherwise(1)
-    ranges = Ranges(events, n_pieces, max(shuffle_partitions(events.sparkSession), n_pieces // _RANGE_ROWS))
-    summed = ranges.sums_before(events, {"depth": step}, "sequence_id", "seat", "item")
+    position, step = is_piece.cast("int") - 2 * F.col("size") + fraction, F.when(is_piece, -1).otherwise(1)
+    events = seating.offer(rows).withColumns({"position": position, "step": step})
+    steps = {-2 * gap: count * seating.seats(gap) for gap, count in gaps.items()}
+    steps |= {1 - 2 * length: -count for length, count in lengths.items()}
+    summed = bracket_depths(events, steps, "sequence_id", "seat", "item")
 
     # A level has at most one seat and one piece of each size, and they take turns.
-    levels = summed.withColumn("level", F.col("depth") + F.greatest(step, F.lit(0)))
-    gap = F.lag(F.struct("sequence_id", "size", "seats")).over(Window.partitionBy("level").orderBy("position"))
-    matched = levels.withColumn("gap", gap).withColumn("sequence_id", F.coalesce("sequence_id", "gap.sequence_id"))
-    return matched.selectExpr(
-        "size",
-        "item",
-        "sequence_id",
-        "CASE WHEN seat = 1 THEN size WHEN seat > 1 THEN 0 WHEN sequence_id IS NOT NULL THEN -size END AS free",
-        "if(item IS NULL, NULL, gap.size - size * gap.seats) AS spare",
-        "CASE WHEN sequence_id IS NULL THEN -level END AS rank",
-    )
-
-
-def _gaps(swept: DataFrame) -> DataFrame:
-    rooms = swept.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(F.sum("free").alias("size"))
-    return rooms.where("size > 0")
+    levels = summed.withColumn("level", F.expr("depth + greatest(step, 0)"))
+    own = F.struct("sequence_id", "size")
+    gap = F.when(is_piece, F.lag(own).over(Window.partitionBy("level").orderBy("position"))).otherwise(own)
+    matched = levels.withColumn("gap", gap).where("seat = 1")
+    return matched.selectExpr("size", "item", "gap.sequence_id", "gap.size AS room", "-level AS rank")
 
 
-def _seats(gaps: DataFrame, longest: int, most: int) -> DataFrame:
-    """Offer a gap as often as it holds the longest waiting piece, so that it fills in few passes.
+def _fill(swept: DataFrame, capacity: int) -> DataFrame:
+    """Give each piece that has a ``sequence_id`` its ``offset``, and list the gaps that remain.
 
-    ``most`` seats per gap double from pass to pass, or one tiny piece would turn every gap into hundreds of rows.
+    Returns placed pieces, waiting pieces (with neither of the two) and gaps (with no ``item`` and no ``offset``).
     """
-    seats = gaps.selectExpr("*", f"least(greatest(size DIV {longest}, 1), {most}) AS seats")
-    return seats.selectExpr("*", "explode(sequence(1, seats)) AS seat")
+    # Each waiting piece is a group by itself, or all of them would meet in one task.
+    in_order = "PARTITION BY coalesce(sequence_id, -1 - rank) ORDER BY size DESC, item"
+    taken = f"sum(if(item IS NULL, 0, size)) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    filled = swept.selectExpr(
+        "*", f"coalesce(room, {capacity}) - {taken} AS free", f"lead(size) OVER ({in_order}) IS NULL AS is_last"
+    )
+    piece = f"struct(size, item, sequence_id, if(sequence_id IS NULL, NULL, {capacity} - free - size) AS offset)"
+    gap = "struct(if(is_last, free, 0) AS size, NULL AS item, sequence_id, bigint(NULL) AS offset)"
+    rows = filled.selectExpr(f"inline(array(if(item IS NULL, NULL, {piece}), if(sequence_id IS NULL, NULL, {gap})))")
+    return rows.where("size > 0")
 
 
-def _sizes(swept: DataFrame) -> tuple[dict[int, int], int]:
-    """How many pieces wait at each length, and the widest gap left: at most one row per token of capacity, and one.
+def _left_by_sweep(lengths: dict[int, int], gaps: dict[int, int], seating: _Seating) -> tuple[dict[int, int], int]:
+    """How many pieces of each length will find no seat, and a bound on the gaps that are left for them.
 
-    A seat that stayed empty need not count, since it is too small for every piece that waits.
+    A seat that stays empty need not count, since it is too small for every piece that waits.
     """
-    rows = swept.groupBy(F.expr("if(rank IS NULL, 0, size)")).agg(F.count("*"), F.max("spare")).collect()
-    return {length: count for length, count, _ in rows if length}, max((spare or 0 for *_, spare in rows), default=0)
-
-
-def _open_sequences(lengths: dict[int, int], widest_gap: int, capacity: int, first_id: int) -> tuple[Column, int, int]:
+    unseated, widest_gap, vacant = {}, 0, []
+    for size in sorted({*lengths, *gaps}, reverse=True):
+        if size in gaps:
+            vacant.append((size, gaps[size] * seating.seats(size)))
+        wanted = lengths.get(size, 0)
+        while wanted > 0 and vacant:
+            gap, seats = vacant.pop()
+            widest_gap = max(widest_gap, gap - size * seating.seats(gap))
+            if seats > wanted:
+                vacant.append((gap, seats - wanted))
+            wanted -= seats
+        if wanted > 0:
+            unseated[size] = wanted
+    return unseated, widest_gap
+
+
+def _open_sequences(lengths: dict[int, int], widest_gap: int, capacity: int, first_id: int) -> tuple[Column, int, bool]:
     """Deal the longest pieces that fit no gap to new sequences by ``rank``, as many to each as surely fit.
 
-    Returns a column of ``sequence_id`` and ``room`` (the capacity, for one piece of each sequence), the number of
-    new sequences, and the longest length that still waits, or 0.
+    Returns a column of their ``sequence_id``, the number of new sequences, and whether any piece still waits.
     """
     longest = max(lengths, default=capacity)
     too_short = max(widest_gap, min(capacity // (capacity // longest + 1), int(longest * _OPENING_SHARE)))
@@ -149,17 +175,11 @@ def _open_sequences(lengths: dict[int, int], widest_gap: int, capacity: int, fir
     for length, count in lengths.items():
         by_fit[capacity // length] += count * (length > too_short)
 
-    opening, ranked, dealt, opened = F.when(F.lit(False), F.expr("struct(0L AS sequence_id, 0 AS room)")), 0, 0, 0
+    opening, ranked, dealt, opened = F.when(F.lit(False), F.lit(0).cast("long")), 0, 0, 0
     for fit, count in sorted(by_fit.items()):
         ranked += count
         if ranked > dealt:
-            place, new = f"(rank - {dealt})", math.ceil((ranked - dealt) / fit)
-            sequence, room = f"{first_id + opened} + {place} DIV {fit}", f"if({place} % {fit} = 0, {capacity}, 0)"
+            sequence, new = f"{first_id + opened} + (rank - {dealt}) DIV {fit}", math.ceil((ranked - dealt) / fit)
             dealt, opened = dealt + new * fit, opened + new
-            opening = opening.when(F.col("rank") < dealt, F.expr(f"struct({sequence} AS sequence_id, {room} AS room)"))
-
-    for length in sorted(lengths, reverse=True):
-        dealt -= lengths[length]
-        if dealt < 0:
-            return opening, opened, length
-    return opening, opened, 0
+            opening = opening.when(F.col("rank") < dealt, F.expr(sequence))
+    return opening, opened, dealt < sum(lengths.values())

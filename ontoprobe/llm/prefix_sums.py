@@ -2,12 +2,16 @@
 
 import math
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ontoprobe.session import shuffle_partitions
+
 _SAMPLE_PER_RANGE = 20
+_FEWEST_RANGE_ROWS, _MOST_RANGE_ROWS = 1_000, 2_000_000
 
 
 class Ranges:
@@ -46,5 +50,35 @@ class Ranges:
         return self._bucketizer.transform(rows).withColumn("range", F.col("range").cast("int"))
 
 
+def bracket_depths(rows: DataFrame, steps: Mapping[int, int], *tie_breaks: Column | str) -> DataFrame:
+    """Add ``depth``, the sum of ``step`` (1 or -1) over all earlier rows in the order of ``position``.
+
+    Rows whose positions have the same floor step the same way, and ``steps`` has their sum for each floor. So the
+    ranges need no sample, and the rows are counted again only if a floor is too common for one range.
+    """
+    even_share = math.ceil(sum(map(abs, steps.values())) / shuffle_partitions(rows.sparkSession))
+    share = min(max(even_share, _FEWEST_RANGE_ROWS), _MOST_RANGE_ROWS)
+    borders, totals, filled = [], [], math.inf
+    for floor, step in sorted(steps.items()):
+        if filled + abs(step) > share:
+            parts = max(math.ceil(abs(step) / share), 1)
+            borders += [floor + part / parts for part in range(parts)]
+            totals.append(0)
+            filled = 0
+        totals[-1] += step
+        filled += abs(step)
+
+    splits = [-math.inf, *borders[1:], math.nextafter(math.inf, 0), math.inf]
+    ranged = Bucketizer(splits=splits, inputCol="position", outputCol="range").transform(rows)
+    ranged = ranged.withColumn("range", F.col("range").cast("int"))
+    if len(totals) < len(borders):
+        counted = dict(ranged.groupBy("range").sum("step").collect())
+        totals = [counted.get(number, 0) for number in range(len(borders))]
+    offsets = F.expr(f"array({', '.join(f'{offset}L' for offset in accumulate(totals, initial=0))})")
+    within = _sum_before(F.col("step"), Window.partitionBy("range").orderBy("position", *tie_breaks))
+    dealt = ranged.repartitionById(len(splits) - 2, "range")
+    return dealt.withColumn("depth", offsets[F.col("range")] + within).drop("range")
+
+
 def _sum_before(weight: Column, order: Window) -> Column:
     return F.sum(weight).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - weight

@@ -1,8 +1,9 @@
 import bisect
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from ontoprobe.llm import queries
 from ontoprobe.llm.packing import build_sequences, pack_pieces
+from ontoprobe.llm.prefix_sums import bracket_depths
 from ontoprobe.llm.tables import tokenizer_file
 from ontoprobe.llm.token_pieces import Encoder, token_pieces
 from tests.llm.support import corpus, corpus_table, odd_rows, read_rows, write_tables
@@ -100,6 +102,16 @@ def test_each_piece_takes_the_tightest_gap_that_no_longer_one_wants(spark, confi
     assert bag(pack_pieces(pieces, 100).select("item.length", "sequence_id", "offset")) == bag(expected)
 
 
+def test_a_common_size_is_spread_over_ranges_without_changing_any_depth(spark):
+    pick, steps = random.Random(0), {-8: 300, -7: -9000, -6: 4000, -4: 0, -3: -200}
+    brackets = [(floor + pick.random(), total // abs(total)) for floor, total in steps.items() for _ in range(abs(total))]
+    positions, signs = zip(*sorted(brackets))
+    rows = spark.createDataFrame(pa.table({"position": positions, "step": signs})).repartition(3)
+    found = sorted(bracket_depths(rows, steps).selectExpr("position", "depth", "spark_partition_id() AS task").collect())
+    assert [row.depth for row in found] == [*accumulate(signs[:-1], initial=0)]
+    assert max(Counter(row.task for row in found).values()) < len(found) / 7
+
+
 def test_odd_documents_come_back_whole_from_their_sequences(spark):
     rows = [*odd_rows(20_000), (1, " the" * 255), (2, " the" * 256)]
     pieces = token_pieces(corpus(spark, rows), tokenizer_file(queries.BYTE_TOKENIZER), 256, 0)
