@@ -87,5 +87,5 @@ def _parsed(responses: DataFrame, wanted: DataFrame, contexts: DataFrame | None,
     staged = stage_bodies(responses, wanted)
     named = jsonld.named_contexts(staged.where(F.col("rdf_format").isin(*jsonld.SYNTAXES)))
     used = join_lookup(named, states, "url", "left", costly_rows=True).groupBy("doc_id")
-    listed = used.agg(F.collect_list(F.struct("url", "state")).alias("contexts"))
+    listed = used.agg(F.collect_set(F.struct("url", "state")).alias("contexts"))
     return inspect_staged(wanted, staged, contexts).join(listed, "doc_id", "left")

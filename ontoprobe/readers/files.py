@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoprobe.operators.flat_map import flat_map
-from ontoprobe.readers import lines, rdfxml, turtle
-from ontoprobe.readers.splitting import split_rdfxml, split_turtle
+from ontoprobe.readers import jsonld, lines, rdfxml, turtle
+from ontoprobe.readers.splitting import split_jsonld, split_rdfxml, split_turtle
 from ontoprobe.session import shuffle_partitions
 from ontoprobe.sources import folders
 from ontoprobe.storage import read_chunks
@@ -17,16 +17,18 @@ def read_document_files(files: DataFrame, split_bytes: int | None = None) -> Dat
     """Replace ``uri`` and ``size`` in a stored table of ``doc_id, rdf_format, base_iri`` by what the readers take.
 
     A file of more than ``split_bytes`` becomes several rows that are parsed apart; the first has ``skipped`` nothing.
-    Large JSON-LD, and the parts of XML, stay where they are ``stored_at``. A file in no known syntax is not read.
+    The parts of XML, and large files that cannot be cut, stay where they are ``stored_at``. A file in no known
+    syntax is not read.
     """
     split_bytes = split_bytes or folders.SPLIT_BYTES
 
     def whole(rdf_format: str | None, uri: str, size: int) -> list[tuple]:
         return [(0, uri, None) if rdf_format is None or size > split_bytes else (0, None, b"".join(read_chunks(uri)))]
 
-    is_lines, is_xml, is_turtle = (F.col("rdf_format").isin(*reader.SYNTAXES) for reader in (lines, rdfxml, turtle))
+    readers = lines, rdfxml, turtle, jsonld
+    is_lines, is_xml, is_turtle, is_json = (F.col("rdf_format").isin(*reader.SYNTAXES) for reader in readers)
     is_large = F.col("size") > split_bytes
-    uncut = files.where(~(is_lines | is_large & (is_xml | is_turtle)).eqNullSafe(True))
+    uncut = files.where(~(is_lines | is_large & (is_xml | is_turtle | is_json)).eqNullSafe(True))
     spread = uncut.repartition(shuffle_partitions(files.sparkSession), "uri")
     made = "skipped BIGINT, stored_at STRING, body BINARY"
     # A space keeps a byte-order mark in the middle of a file from passing for one at its start.
@@ -35,9 +37,11 @@ def read_document_files(files: DataFrame, split_bytes: int | None = None) -> Dat
         flat_map(spread, files.columns, whole, ["rdf_format", "uri", "size"], made),
         folders.read_line_runs(files.where(is_lines), split_bytes).withColumn("body", spaced),
     ]
-    any_xml, any_turtle = files.where(is_large).select(F.bool_or(is_xml), F.bool_or(is_turtle)).first()
+    any_xml, any_turtle, any_json = files.where(is_large).select(*map(F.bool_or, (is_xml, is_turtle, is_json))).first()
     if any_xml:
         rows.append(split_rdfxml(files.where(is_large & is_xml), split_bytes).withColumn("stored_at", F.col("uri")))
     if any_turtle:
         rows.append(split_turtle(files.where(is_large & is_turtle), split_bytes))
+    if any_json:
+        rows.append(split_jsonld(files.where(is_large & is_json), split_bytes))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows).drop("uri", "size")

@@ -14,7 +14,7 @@ from ontoprobe.readers.helpers.jsonld_context import KEYWORDS, Context, RemoteCo
 COLUMNS = (
     "value_no BIGINT, g STRING, parent STRING, property STRING, is_reverse BOOLEAN, item_no INT, shape STRING, "
     "node STRING, types ARRAY<STRING>, map_type STRING, size INT, datatype STRING, language STRING, direction STRING, "
-    "kind STRING, text STRING, scientific STRING, error STRING"
+    "kind STRING, text STRING, scientific STRING, index STRING, error STRING"
 )
 
 _KINDS = {str: "string", bool: "boolean", int: "number", float: "number", list: "array", dict: "object"}
@@ -33,13 +33,13 @@ class _Slot(NamedTuple):
     in_map: tuple[Context, Term, str | None] | None = None
 
 
-def value_rows(base_iri: str, body: bytes, remote: RemoteContexts) -> Iterator[tuple]:
+def value_rows(base_iri: str, body: bytes, remote: RemoteContexts, first_no: int) -> Iterator[tuple]:
     """The rows of the values, followed by an error row if the JSON or one of its contexts is at fault."""
     try:
         document = load_json(body)
         require(isinstance(document, (dict, list)), "the document is neither an object nor an array")
         # Steps yield their sub-steps instead of running them, so deep nesting needs no deep stack.
-        steps = [_Flattener(document).value(_Slot(Context(remote, base_iri, base_iri)), document)]
+        steps = [_Flattener(document, first_no).value(_Slot(Context(remote, base_iri, base_iri)), document)]
         with any_depth():
             while steps:
                 step = next(steps[-1], None)
@@ -50,7 +50,7 @@ def value_rows(base_iri: str, body: bytes, remote: RemoteContexts) -> Iterator[t
                 else:
                     steps.pop()
     except (ValueError, OverflowError) as error:
-        yield 0, *[None] * 16, ascii(str(error))[1:-1]
+        yield first_no, *[None] * 17, ascii(str(error))[1:-1]
 
 
 def _scalar(value: object) -> tuple:
@@ -84,24 +84,27 @@ def _has(context: Context, value: object, keyword: str) -> bool:
 
 
 class _Flattener:
-    def __init__(self, root: object):
-        self.root, self.numbers = root, count()
+    def __init__(self, root: object, first_no: int):
+        self.root, self.next_no = root, first_no
         self.indexes: dict[tuple, object] = {}
 
     def fresh_node(self) -> str:
-        return f"_:#{next(self.numbers)}"
+        self.next_no += 1
+        return f"_:#{self.next_no}"
 
     def row(self, slot, shape=None, node=None, types=None, size=None, literal=(None,) * 6, index=None):
         context, term, key = slot.in_map or (None, _NO_TERM, None)
         map_type = (context.expand(key, relative=True) or "") if key is not None and "@type" in term.container else None
         item_no = next(slot.item_numbers) if slot.item_numbers else None
         place = slot.graph, slot.parent, slot.property, slot.is_reverse, item_no
-        yield next(self.numbers), *place, shape, node, types, map_type, size, *literal, None
+        by = term.options.get("@index")
+        index = key if index is None and by is None and "@index" in term.container else index
+        # A value takes a number for each triple that it may state.
+        value_no, self.next_no = self.next_no, self.next_no + 2 + len(types or ()) + (size or 0)
+        yield value_no, *place, shape, node, types, map_type, size, *literal, index, None
 
-        if key is not None and (by := term.options.get("@index")) is not None:
+        if key is not None and by is not None:
             yield self.value(_Slot(context, by, slot.graph, node, context.expand(by)), key)
-        elif index is None and "@index" in term.container:
-            index = key
         if index is not None and node is not None:
             require(self.indexes.setdefault((slot.graph, node), index) == index, "conflicting indexes")
 

@@ -25,21 +25,25 @@ from ontoprobe.vocabulary import RDF, XSD
 SYNTAXES = ("json-ld",)
 BROADCAST_CONTEXT_BYTES = 32 << 20
 
+# No byte of JSON takes more value numbers than this, so the parts of a file can be numbered by their offsets.
+_NUMBERS_PER_BYTE = 16
 _IRI = rf"""\A{SCHEME}[^\x00-\x20<>"{{}}|^`\\]*+\z"""
 
 
 def read_jsonld(documents: DataFrame, contexts: DataFrame | None = None) -> DataFrame:
-    """The statements of JSON-LD documents. Any fault, such as an absent context, voids the whole document."""
-    checked = (
-        _values(documents, contexts)
-        .withColumn("form", _form())
-        .withColumns({"error": F.coalesce("error", _fault()), "term": _term()})
-    )
+    """The statements of JSON-LD documents. Any fault, such as an absent context, voids the whole document.
+
+    A document is one row, or the rows that ``splitting.split_jsonld`` makes of it.
+    """
+    values = _values(documents, contexts)
+    if not documents.where("skipped > 0").isEmpty():
+        values = _across_parts(materialize(values))
+    checked = values.withColumn("form", _form()).withColumns({"error": F.coalesce("error", _fault()), "term": _term()})
     placeholder = F.array(_triple(null_text(), null_text(), _resource(null_text())))
     triples = F.when(F.isnull("error"), _triples()).otherwise(placeholder)
     statements = checked.select("doc_id", "value_no", "g", "error", F.posexplode(triples)).selectExpr(
         "doc_id",
-        "if(error IS NULL, shiftleft(value_no, 32) + pos, value_no - shiftleft(1L, 32)) AS stmt_pos",
+        "if(error IS NULL, value_no + pos, value_no - shiftleft(1L, 62)) AS stmt_pos",
         "col.s",
         "col.p",
         "col.term.*",
@@ -55,18 +59,31 @@ def _values(documents: DataFrame, contexts: DataFrame | None) -> DataFrame:
     A small context table is broadcast. A larger one is joined, and each document gets only the
     contexts that it can reach.
     """
-    arguments = ["base_iri", "body", "stored_at"]
+    arguments = ["base_iri", "body", "stored_at", "skipped"]
     if contexts is None or _bytes_in(contexts) <= BROADCAST_CONTEXT_BYTES:
         table = {} if contexts is None else dict(contexts.select("url", "body").collect())
     else:
         table, documents, arguments = {}, _with_reachable_contexts(documents, contexts), [*arguments, "own"]
     shared, compiled = documents.sparkSession.sparkContext.broadcast(table), {}
 
-    def rows_of(base_iri: str, body: bytes, stored_at: str | None, own: list | None = None) -> Iterator[tuple]:
+    def rows_of(base_iri: str, body: bytes, stored_at: str | None, skipped: int, own: list | None = None) -> Iterator:
         body = b"".join(read_chunks(stored_at)) if stored_at else body
-        return value_rows(base_iri, body, RemoteContexts(dict(own) if own else shared.value, compiled))
-
-    return flat_map(documents, ["doc_id"], rows_of, arguments, COLUMNS)
+        remote = RemoteContexts(dict(own) if own else shared.value, compiled)
+        return value_rows(base_iri, body, remote, skipped * _NUMBERS_PER_BYTE)
+
+    return flat_map(documents, ["doc_id", "skipped"], rows_of, arguments, COLUMNS)
+
+
+def _across_parts(values: DataFrame) -> DataFrame:
+    """What no part can know by itself: where in the file its fault lies, and whether a node has two indexes."""
+    place_in_part, place_in_file = r": line \d+ column \d+ \(char \d+\)\z", F.format_string(": after byte %d", "skipped")
+    error = F.when(F.col("skipped") > 0, F.regexp_replace("error", F.lit(place_in_part), place_in_file))
+    indexed = values.where("index IS NOT NULL AND node IS NOT NULL").groupBy("doc_id", "g", "node")
+    conflicts = indexed.agg(
+        F.max("value_no").alias("value_no"),
+        F.when(F.min("index") != F.max("index"), "conflicting indexes").alias("error"),
+    ).where("error IS NOT NULL")
+    return values.withColumn("error", F.coalesce(error, "error")).unionByName(conflicts, allowMissingColumns=True)
 
 
 def _has_only(*keys: str) -> Column:

@@ -1,4 +1,4 @@
-"""Cut large RDF/XML and Turtle files into parts that are parsed apart, without any task reading a whole file.
+"""Cut large RDF/XML, Turtle and JSON-LD files into parts that are parsed apart, so that no task reads a whole file.
 
 A task that opens a file in the middle cannot know whether it is within a string or a comment. So it lexes its split
 once for every state that it might start in, and a prefix scan over those few outcomes then picks the true one, as in
@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from ontoprobe.operators.flat_map import flat_map
 from ontoprobe.operators.scratch import materialize
-from ontoprobe.readers.helpers import turtle_parts, xml_parts
+from ontoprobe.readers.helpers import json_parts, turtle_parts, xml_parts
 from ontoprobe.readers.turtle import STATEMENTS_PER_PIECE
 from ontoprobe.sources.folders import Splits, cut_into_splits
 
+# Every part of a JSON-LD file repeats the text around its nodes, which is mostly its context.
+_LARGEST_FRAME_BYTES = 16 << 20
+
 
 def split_rdfxml(files: DataFrame, split_bytes: int) -> DataFrame:
     """For rows of ``doc_id, base_iri, uri, size``: one row per run of top-level nodes, with ``skipped`` and ``part``.
@@ -83,6 +86,44 @@ def split_turtle(files: DataFrame, split_bytes: int) -> DataFrame:
     return flat_map(spread, [*files.columns, "skipped"], turtle_parts.read_part, [*extent, "preamble"], "body BINARY")
 
 
+def split_jsonld(files: DataFrame, split_bytes: int) -> DataFrame:
+    """For rows of ``doc_id, uri, size``: one row per run of nodes, with the bytes ``skipped`` and a ``body``.
+
+    A cut is a comma of the array of nodes: the document itself, or the ``@graph`` of its only object if that has no
+    more than a context and an id, before or after it. A body is that frame around some of the nodes, so it can be
+    read as a document. A file of any other shape has one row and stays where it is ``stored_at``.
+    """
+    splits = cut_into_splits(files, split_bytes)
+    lexed = _lex(splits, json_parts.lex_split, json_parts.OUTCOME).withColumn("depth", _sum_before("deeper_by"))
+    marks = lexed.select(*files.columns, "depth", F.inline("marks")).withColumn("level", F.expr("depth + level"))
+    commas = materialize(_commas_of_arrays(marks.where(F.col("level").between(1, json_parts.DEEPEST_LEVEL))))
+
+    array = ["level", "opened_at", "closed_at"]
+    arrays = commas.groupBy(*files.columns, *array).count()
+    longest = arrays.groupBy(*files.columns).agg(F.max(F.struct("count", *array)).alias("most")).select("*", "most.*")
+    bulk = longest.where(f"opened_at + size - coalesce(closed_at, size) <= {_LARGEST_FRAME_BYTES}")
+    carried, made = [*files.columns, "opened_at"], "head BINARY, tail BINARY"
+    framed = materialize(flat_map(bulk, carried, json_parts.read_frame, ["uri", "size", *array], made))
+
+    cuts = commas.selectExpr("doc_id", "opened_at", "at AS start").union(framed.selectExpr("doc_id", "opened_at", "0L"))
+    extents = cuts.withColumn("end", F.lead("start").over(_in_order("opened_at"))).join(framed, ["doc_id", "opened_at"])
+    parts = extents.withColumns({"skipped": F.col("start"), "end": F.coalesce("end", "size")})
+    spread = parts.repartition(splits.tasks, "doc_id", "skipped")
+    arguments = ["uri", "size", "start", "end", "head", "tail"]
+    bodies = flat_map(spread, [*files.columns, "skipped"], json_parts.read_part, arguments, "body BINARY")
+    whole = files.join(framed.select("doc_id"), "doc_id", "left_anti")
+    return bodies.unionByName(whole.selectExpr("*", "0L AS skipped", "uri AS stored_at"), allowMissingColumns=True)
+
+
+def _commas_of_arrays(marks: DataFrame) -> DataFrame:
+    """Match brackets across splits: a comma's array is ``opened_at`` and ``closed_at`` the nearest on its level."""
+    level = Window.partitionBy("doc_id", "level")
+    bracket = F.last(F.when(F.col("mark") != ",", F.struct("mark", "at")), ignorenulls=True)
+    before, after = bracket.over(level.orderBy("at")), bracket.over(level.orderBy(F.desc("at")))
+    commas = marks.withColumns({"before": before, "after": after}).where("mark = ',' AND before.mark = '['")
+    return commas.selectExpr("*", "before.at AS opened_at", "after.at AS closed_at").drop("before", "after")
+
+
 def _lex(splits: Splits, lex_split: Callable, outcome: str, *arguments: str) -> DataFrame:
     """Add the fields of the ``outcome`` that ``lex_split`` gives for the state in which each split really starts."""
     rows, made = splits.spread, f"outcomes ARRAY<STRUCT<end_state INT, {outcome}>>"

@@ -1,13 +1,16 @@
 """A file that many tasks read must give what one task does. All documents and their faults are made up."""
 
+import json
 import random
 from collections import Counter
 
 import pytest
 
 from ontoprobe.operators.scratch import materialize
+from ontoprobe.readers import jsonld
 from ontoprobe.readers.documents import read_statements
 from ontoprobe.readers.files import read_document_files
+from tests import test_read_jsonld as linked
 from tests import test_read_rdfxml as xml
 from tests import test_read_turtle as turtle
 from tests.support.files import write_files
@@ -40,6 +43,21 @@ STATEMENTS = [
     "@prefix : <http://g/> .",
 ]
 
+JSON_NODES = [
+    {"@id": "_:shared", "p": ['], "[{, \\', "\\" * 70, "é 😀" * 20]},
+    {"p": {"@list": [1, [2.5, []], {"q": {"@id": "_:shared"}}]}, "@type": ["T", "U"]},
+    {"@id": "#g", "@graph": [{"p": n} for n in range(3)]},
+    {"@context": {"@vocab": "http://f/"}, "p": '"],' * 30},
+    [{"http://e/p": {"http://e/p": [[[{"http://e/p": True}]]]}}, None],
+    {},
+]
+JSON_FRAMES = [
+    "[%s]",
+    '\uFEFF {"@context": ["near", {"@vocab": "http://e/"}], "@graph": [%s]}\n',
+    '{"@graph": [%s], "@id": "_:shared", "@context": {"@vocab": "http://e/", "@language": "en", "@base": "b/"}}',
+    '[{"@context": {"@vocab": "http://e/", "@propagate": false}, "@id": "#all", "@graph": [%s]}]',
+]
+
 
 def damaged(text: str, pick: random.Random, inserts: list[str]) -> str:
     at = pick.randrange(len(text))
@@ -118,7 +136,41 @@ def test_turtle_and_n3_in_parts(spark, tmp_path):
     assert all(size < len(spread[doc_id]) / 10 for doc_id, size in sizes)
 
 
-@pytest.mark.parametrize("syntax, text", [("xml", xml.document("<T/>" * 500)), ("turtle", "<s> <p> [] .\n" * 200)])
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast contexts", "joined contexts"])
+def test_jsonld_in_parts(spark, tmp_path, monkeypatch, broadcast_bytes):
+    def items(nodes):
+        return ",\n".join(json.dumps(node, ensure_ascii=False) for node in nodes)
+
+    monkeypatch.setattr(jsonld, "BROADCAST_CONTEXT_BYTES", broadcast_bytes)
+    pick, many = random.Random(0), items(JSON_NODES * 15)
+    indexed = '[{"@id": "a:n", "@index": "i"}, %s, {"@id": "a:n", "@index": "%s"}]'
+    valid = [*(around % many for around in JSON_FRAMES), indexed % (many, "i")]
+    invalid = [indexed % (many, "j"), f"[{many}{' ' * 99},{' ' * 99}]", valid[1][:-200], f"[{many}] []"]
+    uncut = ['[{"@graph": [%s]}]', '{"a:p": {"a:p": 1}, "@graph": [%s]}', '{"@graph": [%s], "@graph": [0]}']
+    texts = [*valid, *invalid, *(around % many for around in uncut)]
+    texts.append(f"[{items(document for document, _ in linked.VALID.values())}]")
+    texts += [f"[{items([*JSON_NODES, fault])}]" for fault in linked.INVALID if isinstance(fault, dict)]
+    for _ in range(300):
+        texts.append(damaged(pick.choice(JSON_FRAMES) % items(pick.choices(JSON_NODES, k=6)), pick, [*'[]{},"\\ ']))
+    documents = [("json-ld", text) for text in texts]
+    contexts = frame(spark, "jsonld_contexts", [(url, json.dumps(body)) for url, body in linked.REMOTE.items()])
+
+    parts = in_parts(spark, tmp_path, documents)
+    found = readings_of(read_statements(parts, contexts, jsonld.SYNTAXES), len(documents))
+    for reading, whole, text in zip(found, read_all(spark, documents, contexts), texts):
+        assert (comparable(reading)[0], reading.error is None) == (comparable(whole)[0], whole.error is None), text
+    assert [reading.error for reading in found[: len(valid) + 1]] == [None] * len(valid) + ["conflicting indexes"]
+    assert ": after byte " in found[len(valid) + 1].error
+    assert 50 < sum(reading.error is None for reading in found) < len(found) - 50
+    sizes = parts.where(f"doc_id < {len(valid + invalid) - 1}").selectExpr("doc_id", "length(body)").collect()
+    assert all(size < len(texts[doc_id]) / 10 for doc_id, size in sizes)
+
+
+@pytest.mark.parametrize(
+    "syntax, text",
+    [("xml", xml.document("<T/>" * 500)), ("turtle", "<s> <p> [] .\n" * 200), ("json-ld", json.dumps([{}] * 500))],
+    ids=["xml", "turtle", "json-ld"],
+)
 def test_the_parts_of_one_file_go_to_many_tasks(spark, tmp_path, syntax, text):
     parts = in_parts(spark, tmp_path, [(syntax, text)])
     assert parts.where("skipped = 0").count() == 1
