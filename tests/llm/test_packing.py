@@ -104,10 +104,11 @@ def test_each_piece_takes_the_tightest_gap_that_no_longer_one_wants(spark, confi
 
 def test_a_common_size_is_spread_over_ranges_without_changing_any_depth(spark):
     pick, steps = random.Random(0), {-8: 300, -7: -9000, -6: 4000, -4: 0, -3: -200}
-    brackets = [(floor + pick.random(), total // abs(total)) for floor, total in steps.items() for _ in range(abs(total))]
+    brackets = [(floor + pick.random(), n // abs(n)) for floor, n in steps.items() for _ in range(abs(n))]
     positions, signs = zip(*sorted(brackets))
     rows = spark.createDataFrame(pa.table({"position": positions, "step": signs})).repartition(3)
-    found = sorted(bracket_depths(rows, steps).selectExpr("position", "depth", "spark_partition_id() AS task").collect())
+    depths = bracket_depths(rows, steps).selectExpr("position", "depth", "spark_partition_id() AS task")
+    found = sorted(depths.collect())
     assert [row.depth for row in found] == [*accumulate(signs[:-1], initial=0)]
     assert max(Counter(row.task for row in found).values()) < len(found) / 7
 
