@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     command("report-folder", csv_folder.report_csv_folder, "render every CSV of a folder", "folder", "output")
     command("combine", csv_folder.combine_audit_csvs, "load a folder of audit CSVs into one table", "folder", "output")
     ingest = command("ingest", _ingest, "load a folder of RDF files into a statement table", "folder", "output")
-    command("load-dumps", rdf_folder.load_dumps, "load N-Triples and N-Quads dumps leniently", "folder", "output")
+    dumps = command("load-dumps", rdf_folder.load_dumps, "load N-Triples and N-Quads leniently", "folder", "output")
     command("fetch-contexts", _fetch_contexts, "fetch the JSON-LD contexts that a list needs", "list_path", "output")
     command("record", _record, "request a list and keep every hop as a table of exchanges", "list_path", "output")
     repair = command("repair", _repair, "write the syntaxes that the listed IRIs fail to serve", "list_path", "output")
@@ -65,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
         requests.add_argument("--recorded", help="answer from this Parquet table of exchanges instead of the network")
     for parses_rdf in (audit, repair, ingest):
         parses_rdf.add_argument("--contexts", help="Parquet table of the remote JSON-LD contexts that may be used")
+    for loads_files in (ingest, dumps):
+        loads_files.add_argument("--unpack", action="store_true", help="also load packed files, such as dump.nq.gz")
     for writes_text in (audit, report):
         writes_text.add_argument("--single-file", action="store_true", help="write files, not folders of parts")
     return parser
@@ -87,8 +89,8 @@ def _audit(spark, list_path, csv_path, report, recorded, contexts, summaries, un
         audit_files.csv_to_markdown(spark, csv_path, report, single_file)
 
 
-def _ingest(spark, folder, output, contexts) -> None:
-    rdf_folder.ingest_folder(spark, folder, output, _table(spark, "jsonld_contexts", contexts))
+def _ingest(spark, folder, output, contexts, unpack) -> None:
+    rdf_folder.ingest_folder(spark, folder, output, _table(spark, "jsonld_contexts", contexts), unpack=unpack)
 
 
 def _fetch_contexts(spark, list_path, output) -> None:

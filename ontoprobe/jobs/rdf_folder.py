@@ -1,5 +1,9 @@
-"""Load folders of RDF files into statement tables. The suffix of a file names its syntax."""
+"""Load folders of RDF files into statement tables. The suffix of a file names its syntax.
 
+With ``unpack``, a packing may follow that suffix, as in ``dump.nq.gz``. A damaged file is named and never used in part.
+"""
+
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,14 +11,15 @@ from pyspark.sql import functions as F
 
 from ontoprobe.functions.columns import null_text
 from ontoprobe.functions.media import syntax_from_suffix
-from ontoprobe.operators.inspection import Ingested, ingest
+from ontoprobe.operators.inspection import PARSE_ERROR, Ingested, ingest
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.operators.statements import TRIPLE
 from ontoprobe.readers import lines
-from ontoprobe.readers.documents import with_term_kinds
+from ontoprobe.readers.documents import SYNTAXES, with_term_kinds
 from ontoprobe.readers.files import read_document_files
 from ontoprobe.sinks.output import write_table
 from ontoprobe.sources.folders import list_folder, read_file_lines
+from ontoprobe.sources.packed_files import packing_of, unpack_files
 
 
 class LoadedDumps(NamedTuple):
@@ -31,6 +36,7 @@ def ingest_folder(
     contexts: DataFrame | None = None,
     bases: DataFrame | None = None,
     split_bytes: int | None = None,
+    unpack: bool = False,
 ) -> Ingested:
     """Load files of any size in mixed syntaxes, each whole or not at all. ``doc_id`` is a file's relative path.
 
@@ -38,23 +44,44 @@ def ingest_folder(
     ``bases`` gives the ``base_iri`` at which a ``file_path`` was published; the default is its own URI.
     A file of more than ``split_bytes`` is parsed by several tasks, with the same result.
     """
-    files = list_folder(spark, folder)
+    files = _list_rdf_files(spark, folder, SYNTAXES, unpack)
     based = files.withColumn("base_iri", null_text()) if bases is None else files.join(bases, "file_path", "left")
     named = based.select(
         F.col("file_path").alias("doc_id"),
-        syntax_from_suffix("file_path").alias("rdf_format"),
-        F.coalesce("base_iri", _escaped(F.col("uri"))).alias("base_iri"),
+        "rdf_format",
+        F.coalesce("base_iri", _escaped(F.col("listed_as"))).alias("base_iri"),
         "uri",
         "size",
+        "damage",
     )
-    ingested = ingest(read_document_files(named, split_bytes), contexts)
+    ingested = ingest(read_document_files(named.where("damage IS NULL").drop("damage"), split_bytes), contexts)
+    failed = {"parsed_successfully": False, "triple_count": 0, "message": PARSE_ERROR, "stored_statements": 0}
+    damaged = named.where("damage IS NOT NULL").drop("uri", "size").withColumnRenamed("damage", "detail")
+    damaged = damaged.withColumns({name: F.lit(value) for name, value in failed.items()})
 
     statements = write_table(ingested.statements, f"{output}/statements")
-    status = write_table(ingested.status, f"{output}/status")
+    status = write_table(ingested.status.unionByName(damaged, allowMissingColumns=True), f"{output}/status")
     write_table(status.where("NOT parsed_successfully").select("doc_id", "message", "detail"), f"{output}/quarantine")
     return Ingested(statements, status)
 
 
+def _list_rdf_files(spark: SparkSession, folder: str, syntaxes: Collection[str], unpack: bool) -> DataFrame:
+    """``list_folder`` with ``rdf_format``, ``damage`` and the URI that a file was ``listed_as`` before unpacking.
+
+    A file in none of the ``syntaxes`` has no format and is not unpacked.
+    """
+    name = F.col("file_path")
+    if unpack:
+        name = F.left(name, F.length(name) - F.length(packing_of(name)))
+    syntax = syntax_from_suffix(name)
+    described = {"rdf_format": F.when(syntax.isin(*syntaxes), syntax), "listed_as": F.col("uri")}
+    files = list_folder(spark, folder).withColumns(described)
+    if not unpack:
+        return files.withColumn("damage", null_text())
+    unpacked = unpack_files(files.where("rdf_format IS NOT NULL"))
+    return unpacked.unionByName(files.where("rdf_format IS NULL"), allowMissingColumns=True)
+
+
 def _escaped(path: Column) -> Column:
     escaped = F.url_encode(path)
     for written, meant in {"%2F": "/", "%3A": ":", "+": "%20"}.items():
@@ -62,14 +89,15 @@ def _escaped(path: Column) -> Column:
     return escaped
 
 
-def load_dumps(spark: SparkSession, folder: str, output: str) -> LoadedDumps:
+def load_dumps(spark: SparkSession, folder: str, output: str, unpack: bool = False) -> LoadedDumps:
     """Load N-Triples and N-Quads files of any size leniently, reading them in splits.
 
     Good lines go to ``output/statements``. Bad ones go to ``output/quarantine`` with their number and bytes.
+    A file that cannot be unpacked has the one bad line 0.
     """
-    files = list_folder(spark, folder).withColumn("rdf_format", syntax_from_suffix("file_path"))
-    dumps = files.where(F.col("rdf_format").isin(*lines.SYNTAXES))
-    numbered = read_file_lines(dumps).withColumn("line_text", F.expr("try_validate_utf8(string(content))"))
+    dumps = _list_rdf_files(spark, folder, lines.SYNTAXES, unpack).where("rdf_format IS NOT NULL")
+    readable = dumps.where("damage IS NULL").drop("damage", "listed_as")
+    numbered = read_file_lines(readable).withColumn("line_text", F.expr("try_validate_utf8(string(content))"))
     parsed = lines.parse_lines(numbered)
     judged = materialize(
         with_term_kinds(parsed).select(
@@ -82,7 +110,9 @@ def load_dumps(spark: SparkSession, folder: str, output: str) -> LoadedDumps:
         )
     )
     statements = write_table(judged.where("error IS NULL").drop("error", "content"), f"{output}/statements")
-    quarantine = write_table(judged.where("error IS NOT NULL").drop(*TRIPLE, "g"), f"{output}/quarantine")
+    damaged = dumps.where("damage IS NOT NULL").selectExpr("file_path", "0L", "damage", "NULL")
+    bad_lines = judged.where("error IS NOT NULL").drop(*TRIPLE, "g").union(damaged)
+    quarantine = write_table(bad_lines, f"{output}/quarantine")
 
     summary = (
         statements.selectExpr("file_path", "line_no AS good", "NULL AS bad")

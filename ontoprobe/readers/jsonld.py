@@ -76,8 +76,8 @@ def _values(documents: DataFrame, contexts: DataFrame | None) -> DataFrame:
 
 def _across_parts(values: DataFrame) -> DataFrame:
     """What no part can know by itself: where in the file its fault lies, and whether a node has two indexes."""
-    place_in_part, place_in_file = r": line \d+ column \d+ \(char \d+\)\z", F.format_string(": after byte %d", "skipped")
-    error = F.when(F.col("skipped") > 0, F.regexp_replace("error", F.lit(place_in_part), place_in_file))
+    in_part, in_file = F.lit(r": line \d+ column \d+ \(char \d+\)\z"), F.format_string(": after byte %d", "skipped")
+    error = F.when(F.col("skipped") > 0, F.regexp_replace("error", in_part, in_file))
     indexed = values.where("index IS NOT NULL AND node IS NOT NULL").groupBy("doc_id", "g", "node")
     conflicts = indexed.agg(
         F.max("value_no").alias("value_no"),

@@ -1,4 +1,4 @@
-"""Compressed and archived CSV files. The damaged ones are made up for the tests."""
+"""Compressed and archived CSV and RDF files. The damaged ones are made up for the tests."""
 
 import bz2
 import gzip
@@ -13,6 +13,7 @@ import pytest
 
 from ontoprobe import csv_to_markdown
 from ontoprobe.jobs.csv_folder import report_csv_folder
+from ontoprobe.jobs.rdf_folder import ingest_folder, load_dumps
 from ontoprobe.sources import folders, packed_files
 from ontoprobe.sources.folders import list_folder
 from ontoprobe.sources.packed_files import PACKINGS, unpack_files
@@ -124,3 +125,34 @@ def test_a_failure_of_the_storage_is_no_damage(monkeypatch, packing):
     monkeypatch.setattr(packed_files, "open_file", lambda uri: Unreachable())
     with pytest.raises(packed_files._StorageFailure):
         list(packed_files._content("s3://bucket/key", packing))
+
+
+def test_packed_rdf_files_are_ingested_like_plain_ones(spark, tmp_path):
+    turtle = "".join(f"<a:s> <a:p> <a:{n}> .\n" for n in range(50)).encode()
+    nodes = ",".join(f'{{"@id": "a:s", "a:p": {{"@id": "a:{n}"}}}}' for n in range(50))
+    sound = {f"a.ttl{packing}": packed(turtle, packing) for packing in PACKINGS}
+    sound |= {"b.nt": turtle, "c.JSONLD.GZ": gzip.compress(f"[{nodes}]".encode())}
+    others = {"cut.nt.gz": gzip.compress(turtle)[:-9], "notes.gz": b"?", "own.n3.gz": gzip.compress(b"<> <a:p> 1 .")}
+    write_files(tmp_path / "in", sound | others)
+
+    statements, status = ingest_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out", split_bytes=300, unpack=True)
+    expected = [(name, "a:s", f"a:{n}") for name in sound for n in range(50)]
+    own = status.where("doc_id = 'own.n3.gz'").first().base_iri
+    assert own.endswith("/in/own.n3.gz")
+    assert bag(statements.select("doc_id", "s", "o")) == bag([*expected, ("own.n3.gz", own, "1")])
+    failed = {row.doc_id: row for row in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()}
+    messages = {name: row.message for name, row in failed.items()}
+    assert messages == {"notes.gz": "Unknown format", "cut.nt.gz": "Parse error:"}
+    assert failed["cut.nt.gz"].detail.startswith("cannot unpack .gz")
+
+    left_packed = ingest_folder(spark, f"{tmp_path}/in", f"{tmp_path}/plain").status
+    assert bag(left_packed.where("message != 'Unknown format'").select("doc_id")) == bag([("b.nt",)])
+
+
+def test_packed_dumps_keep_their_line_numbers_and_damaged_ones_give_nothing(spark, tmp_path):
+    dump = b"<a:s> <a:p> <a:o> .\nno statement\n<a:s> <a:p> <a:o> <a:g> .\n"
+    files = {"a.nq": dump, "b.nq.bz2": bz2.compress(dump), "cut.nq.gz": gzip.compress(dump)[:-4], "c.ttl.gz": b"?"}
+    write_files(tmp_path / "in", files)
+    summary = load_dumps(spark, f"{tmp_path}/in", f"{tmp_path}/out", unpack=True).summary
+    expected = [("a.nq", 2, 1, [2]), ("b.nq.bz2", 2, 1, [2]), ("cut.nq.gz", 0, 1, [0])]
+    assert sorted(map(tuple, summary.collect())) == expected
