@@ -10,6 +10,8 @@ from ontoprobe.storage import read_range, seek_past
 OUTCOME = "deeper_by BIGINT, marks ARRAY<STRUCT<at BIGINT, mark STRING, level BIGINT>>"
 # The array of nodes is the document, the graph of its root, or the graph of an object in its root array.
 DEEPEST_LEVEL = 3
+# Stands in a part for the items of other parts, so that a stray comma stays a fault.
+OTHER_ITEMS = b"null"
 
 _NO_BACKSLASH, _ESCAPE = re.compile(rb"[^\\]"), re.compile(rb"\\.", re.DOTALL)
 
@@ -57,6 +59,6 @@ def _nodes(document: object) -> object:
 
 
 def read_part(uri: str, size: int, start: int, end: int, head: bytes, tail: bytes) -> list[tuple]:
-    """The items between two commas as a document. Nulls stand for the other items, so a stray comma stays a fault."""
-    before, after = head + b"null" if start else b"", b",null" + tail if end < size else b""
+    """The items between two commas as a document."""
+    before, after = head + OTHER_ITEMS if start else b"", b"," + OTHER_ITEMS + tail if end < size else b""
     return [(before + read_range(uri, start, end) + after,)]

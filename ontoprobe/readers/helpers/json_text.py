@@ -27,8 +27,20 @@ def _refuse(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def load_json(text: str | bytes) -> object:
-    """The value of a UTF-8 text, whose leading byte-order mark is ignored. Any fault is a ``ValueError``."""
+def load_json(text: str | bytes, skipped: int = 0) -> object:
+    """The value of a UTF-8 text, whose leading byte-order mark is ignored.
+
+    Any fault is a ``ValueError``. Its place counts the ``skipped`` bytes that stand before the text in a file.
+    """
+    try:
+        return _decode(text)
+    except json.JSONDecodeError as error:
+        size = len(text if isinstance(text, bytes) else text.encode())
+        place = skipped + size - len(error.doc[error.pos :].encode())
+        raise ValueError(f"{error.msg.removesuffix(' at')} at byte {place}") from None
+
+
+def _decode(text: str | bytes) -> object:
     try:
         text = (text.decode() if isinstance(text, bytes) else text).removeprefix("\uFEFF")
     except UnicodeDecodeError:

@@ -19,6 +19,8 @@ COLUMNS = (
 
 _KINDS = {str: "string", bool: "boolean", int: "number", float: "number", list: "array", dict: "object"}
 _NO_TERM = Term()
+# No byte of JSON takes more value numbers than this, so the parts of a file can be numbered by their offsets.
+_NUMBERS_PER_BYTE = 16
 
 
 class _Slot(NamedTuple):
@@ -33,10 +35,11 @@ class _Slot(NamedTuple):
     in_map: tuple[Context, Term, str | None] | None = None
 
 
-def value_rows(base_iri: str, body: bytes, remote: RemoteContexts, first_no: int) -> Iterator[tuple]:
+def value_rows(base_iri: str, body: bytes, remote: RemoteContexts, skipped: int) -> Iterator[tuple]:
     """The rows of the values, followed by an error row if the JSON or one of its contexts is at fault."""
+    first_no = skipped * _NUMBERS_PER_BYTE
     try:
-        document = load_json(body)
+        document = load_json(body, skipped)
         require(isinstance(document, (dict, list)), "the document is neither an object nor an array")
         # Steps yield their sub-steps instead of running them, so deep nesting needs no deep stack.
         steps = [_Flattener(document, first_no).value(_Slot(Context(remote, base_iri, base_iri)), document)]

@@ -25,8 +25,6 @@ from ontoprobe.vocabulary import RDF, XSD
 SYNTAXES = ("json-ld",)
 BROADCAST_CONTEXT_BYTES = 32 << 20
 
-# No byte of JSON takes more value numbers than this, so the parts of a file can be numbered by their offsets.
-_NUMBERS_PER_BYTE = 16
 _IRI = rf"""\A{SCHEME}[^\x00-\x20<>"{{}}|^`\\]*+\z"""
 
 
@@ -68,22 +66,31 @@ def _values(documents: DataFrame, contexts: DataFrame | None) -> DataFrame:
 
     def rows_of(base_iri: str, body: bytes, stored_at: str | None, skipped: int, own: list | None = None) -> Iterator:
         body = b"".join(read_chunks(stored_at)) if stored_at else body
-        remote = RemoteContexts(dict(own) if own else shared.value, compiled)
-        return value_rows(base_iri, body, remote, skipped * _NUMBERS_PER_BYTE)
+        return value_rows(base_iri, body, RemoteContexts(dict(own) if own else shared.value, compiled), skipped)
 
-    return flat_map(documents, ["doc_id", "skipped"], rows_of, arguments, COLUMNS)
+    return flat_map(documents, ["doc_id"], rows_of, arguments, COLUMNS)
 
 
 def _across_parts(values: DataFrame) -> DataFrame:
-    """What no part can know by itself: where in the file its fault lies, and whether a node has two indexes."""
-    in_part, in_file = F.lit(r": line \d+ column \d+ \(char \d+\)\z"), F.format_string(": after byte %d", "skipped")
-    error = F.when(F.col("skipped") > 0, F.regexp_replace("error", in_part, in_file))
+    """What no part can know by itself: whether a node has two indexes, and which fault of the file comes first.
+
+    A whole document is decoded, then parsed as JSON and only then expanded, so its faults rank by those steps.
+    """
     indexed = values.where("index IS NOT NULL AND node IS NOT NULL").groupBy("doc_id", "g", "node")
     conflicts = indexed.agg(
         F.max("value_no").alias("value_no"),
         F.when(F.min("index") != F.max("index"), "conflicting indexes").alias("error"),
     ).where("error IS NOT NULL")
-    return values.withColumn("error", F.coalesce(error, "error")).unionByName(conflicts, allowMissingColumns=True)
+    error = F.col("error")
+    steps_ahead = (
+        F.when(error.isNull(), 0)
+        .when(error == "the text is not UTF-8", 4)
+        .when(error == "half a surrogate pair is not JSON", 3)
+        .when(error.rlike(r"(?: at byte \d++|(?:NaN|Infinity) is not JSON)\z"), 2)
+        .otherwise(1)
+    )
+    both = values.unionByName(conflicts, allowMissingColumns=True)
+    return both.withColumn("value_no", F.col("value_no") - F.shiftleft(steps_ahead.cast("long"), 58))
 
 
 def _has_only(*keys: str) -> Column:

@@ -91,7 +91,8 @@ def split_jsonld(files: DataFrame, split_bytes: int) -> DataFrame:
 
     A cut is a comma of the array of nodes: the document itself, or the ``@graph`` of its only object if that has no
     more than a context and an id, before or after it. A body is that frame around some of the nodes, so it can be
-    read as a document. A file of any other shape has one row and stays where it is ``stored_at``.
+    read as a document. An offset in it plus ``skipped`` is the offset in the file. A file of any other shape has
+    one row and stays where it is ``stored_at``.
     """
     splits = cut_into_splits(files, split_bytes)
     lexed = _lex(splits, json_parts.lex_split, json_parts.OUTCOME).withColumn("depth", _sum_before("deeper_by"))
@@ -105,10 +106,11 @@ def split_jsonld(files: DataFrame, split_bytes: int) -> DataFrame:
     carried, made = [*files.columns, "opened_at"], "head BINARY, tail BINARY"
     framed = materialize(flat_map(bulk, carried, json_parts.read_frame, ["uri", "size", *array], made))
 
-    cuts = commas.selectExpr("doc_id", "opened_at", "at AS start").union(framed.selectExpr("doc_id", "opened_at", "0L"))
+    skipped = f"at - opened_at - 1 - {len(json_parts.OTHER_ITEMS)} AS skipped"
+    later = commas.selectExpr("doc_id", "opened_at", "at AS start", skipped).where("skipped > 0")
+    cuts = later.union(framed.selectExpr("doc_id", "opened_at", "0L", "0L"))
     extents = cuts.withColumn("end", F.lead("start").over(_in_order("opened_at"))).join(framed, ["doc_id", "opened_at"])
-    parts = extents.withColumns({"skipped": F.col("start"), "end": F.coalesce("end", "size")})
-    spread = parts.repartition(splits.tasks, "doc_id", "skipped")
+    spread = extents.withColumn("end", F.coalesce("end", "size")).repartition(splits.tasks, "doc_id", "skipped")
     arguments = ["uri", "size", "start", "end", "head", "tail"]
     bodies = flat_map(spread, [*files.columns, "skipped"], json_parts.read_part, arguments, "body BINARY")
     whole = files.join(framed.select("doc_id"), "doc_id", "left_anti")

@@ -158,9 +158,9 @@ def test_jsonld_in_parts(spark, tmp_path, monkeypatch, broadcast_bytes):
     parts = in_parts(spark, tmp_path, documents)
     found = readings_of(read_statements(parts, contexts, jsonld.SYNTAXES), len(documents))
     for reading, whole, text in zip(found, read_all(spark, documents, contexts), texts):
-        assert (comparable(reading)[0], reading.error is None) == (comparable(whole)[0], whole.error is None), text
+        assert comparable(reading) == comparable(whole), text
     assert [reading.error for reading in found[: len(valid) + 1]] == [None] * len(valid) + ["conflicting indexes"]
-    assert ": after byte " in found[len(valid) + 1].error
+    assert found[len(valid + invalid) - 1].error == f"Extra data at byte {len(many.encode()) + 3}"
     assert 50 < sum(reading.error is None for reading in found) < len(found) - 50
     sizes = parts.where(f"doc_id < {len(valid + invalid) - 1}").selectExpr("doc_id", "length(body)").collect()
     assert all(size < len(texts[doc_id]) / 10 for doc_id, size in sizes)
