@@ -7,8 +7,9 @@ from ontoprobe.analytics.archive import current_documents, current_statements
 from ontoprobe.functions.literals import is_ill_typed
 from ontoprobe.functions.text import is_blank
 from ontoprobe.functions.urls import local_name, namespace_of
-from ontoprobe.operators.joins import join_lookup
+from ontoprobe.operators.joins import join_lookup, with_ids
 from ontoprobe.operators.scratch import materialize
+from ontoprobe.operators.spreading import spread_by
 from ontoprobe.operators.statements import TRIPLE, declares, default_graph, distinct_triples
 from ontoprobe.operators.versions import declared_versions, is_header_statement, ontology_subjects
 from ontoprobe.vocabulary import OWL, RDF, RDFS, SKOS, XSD
@@ -147,27 +148,28 @@ def ill_typed_literals(quads: DataFrame) -> DataFrame:
 
 def namespace_reuse(documents: DataFrame, quads: DataFrame) -> DataFrame:
     """Use of each namespace in current ontologies. One *reuses* it if it declares none of its terms."""
-    mentions = (
-        current_statements(documents, quads)
-        .select("doc_id", *TRIPLE)
+    current = with_ids(default_graph(quads), current_documents(documents).select("doc_id")).select("doc_id", *TRIPLE)
+    # A mention counts once towards its term and once towards its document.
+    tallies = (
+        spread_by(current, *current.columns)
         .distinct()
         .selectExpr(
             "doc_id",
             f"stack(3, s, s_kind, p = '{RDF}type', p, 'iri', false, o, o_kind, false) AS (term, kind, declared)",
         )
         .where("kind = 'iri'")
-        .groupBy("doc_id", "term")
+        .withColumn("namespace_iri", namespace_of("term"))
+        .selectExpr("namespace_iri", "declared", "stack(2, term, NULL, NULL, doc_id) AS (term, doc_id)")
+        .groupBy("namespace_iri", "term", "doc_id")
         .agg(F.count("*").alias("mentions"), F.bool_or("declared").alias("declared"))
     )
-    ontologies = F.count_distinct("doc_id")
     return (
-        mentions.withColumn("namespace_iri", namespace_of("term"))
-        .groupBy("namespace_iri")
+        tallies.groupBy("namespace_iri")
         .agg(
-            F.count_distinct("term").alias("terms"),
-            F.sum("mentions").alias("mentions"),
-            ontologies.alias("ontologies"),
-            (ontologies - F.expr("count(DISTINCT doc_id) FILTER (WHERE declared)")).alias("reusing_ontologies"),
+            F.count("term").alias("terms"),
+            F.expr("sum(mentions) FILTER (WHERE term IS NOT NULL) AS mentions"),
+            F.count("doc_id").alias("ontologies"),
+            F.expr("count(doc_id) FILTER (WHERE declared IS NOT TRUE) AS reusing_ontologies"),
         )
         .where("namespace_iri != ''")
     )

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.session import shuffle_partitions
 
+# So many 64-bit ids make a hash table of some tens of megabytes.
+MAX_BROADCAST_IDS = 1_000_000
+
 _MAX_HOT_KEYS = 1000
 _SALTS_PER_PARTITION = 8
 # Types that Spark cannot hash, or that are too large to be worth it.
@@ -55,6 +58,14 @@ def join_lookup(
     return rows.withColumn("salt", salt).join(replicated, [*keys, "salt"], how).drop("salt")
 
 
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that match a one-column table of whole numbers. Unless those are very many, no row is shuffled."""
+    ids = materialize(ids)
+    if ids.count() > MAX_BROADCAST_IDS:
+        return join_lookup(rows, ids, ids.columns, "left_semi")
+    return rows.join(F.broadcast(ids), ids.columns, "left_semi")
+
+
 def _salts_by_hash(rows: DataFrame, key_hash: str) -> dict[int, int]:
     """Into how many parts to split each key that would fill more than half a shuffle partition by itself."""
     partitions = shuffle_partitions(rows.sparkSession)
