@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ontoprobe.functions.media import media_type, registered_syntax, served_syntax, shown_content_type
 from ontoprobe.functions.urls import host_of, without_fragment
 from ontoprobe.operators.chains import trace_chains
-from ontoprobe.operators.frontier import crawl_frontier
+from ontoprobe.operators.frontier import crawl_frontier, narrowed_to
 from ontoprobe.operators.inspection import is_success
 from ontoprobe.operators.iri_list import expand_probes
 from ontoprobe.operators.numbering import running_total
@@ -139,6 +139,6 @@ def request_frontier(iris: DataFrame, exchanges: DataFrame) -> DataFrame:
     link = "struct(url, accept_header) AS request", "struct(next_url AS url, accept_header) AS next"
     onward = materialize(current_hops(exchanges).where("next_url IS NOT NULL").selectExpr(*link))
     first = expand_probes(iris).select(F.struct(without_fragment("iri").alias("url"), "accept_header").alias("request"))
-    hops = crawl_frontier(first, lambda requests: requests.join(onward, "request", "left"))
+    hops = crawl_frontier(first, lambda requests: requests.join(narrowed_to(onward, requests), "request", "left"))
     by_host = hops.groupBy("hop", host_of("request.url").alias("host"))
     return by_host.agg(F.count("*").alias("requests"), F.count("next").alias("redirects"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoprobe.operators.chains import follow_chains
+from ontoprobe.operators.joins import MAX_BROADCAST_IDS
 from ontoprobe.operators.redirects import MAX_REDIRECTS, TOO_MANY_REDIRECTS
 from ontoprobe.operators.scratch import materialize, scratch_path
 
@@ -30,10 +31,21 @@ def crawl_frontier(requests: DataFrame, ask: Callable[[DataFrame], DataFrame]) -
         onward = hops.where(f"hop = {hop} AND next IS NOT NULL").selectExpr("next AS request")
         if onward.isEmpty():
             break
-        frontier = onward.distinct().join(hops, "request", "left_anti")
+        frontier = materialize(onward.distinct().join(narrowed_to(hops, onward), "request", "left_anti"))
     return hops
 
 
+def narrowed_to(table: DataFrame, requests: DataFrame) -> DataFrame:
+    """Ahead of a join on ``request``, drop in the scan nearly all rows of a table that cannot match.
+
+    A few long chains keep a crawl going for many passes, each of which would otherwise shuffle the whole table.
+    """
+    if requests.count() > MAX_BROADCAST_IDS:
+        return table
+    hashes = F.broadcast(requests.select(F.xxhash64("request").alias("wanted")))
+    return table.join(hashes, F.xxhash64("request") == F.col("wanted"), "left_semi")
+
+
 def final_responses(hops: DataFrame) -> DataFrame:
     """For each first ``request`` of a crawl, the columns of the response that it ends at, or else ``error_text``."""
     links = hops.where("next IS NOT NULL").selectExpr("request AS node", "next")

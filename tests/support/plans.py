@@ -23,3 +23,10 @@ def executed_plans(spark) -> Iterator[list[str]]:
 
 def uses_python(plan: str) -> bool:
     return bool(re.search(r"EvalPython|InArrow|InPandas", plan))
+
+
+def shuffled_bytes(spark) -> int:
+    """What the session has written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

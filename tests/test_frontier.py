@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import requests
 from pyspark import TaskContext, cloudpickle
 
+from ontoprobe.analytics.traffic import request_frontier
 from ontoprobe.operators.iri_list import expand_probes
 from ontoprobe.operators.redirects import RecordedWeb
 from ontoprobe.sources.tables import SCHEMAS
@@ -17,7 +18,8 @@ from ontoprobe.sources.web import fetch_hops, probe_responses, record_traffic
 from ontoprobe.vocabulary import ACCEPT_HEADERS
 from tests.support import web
 from tests.support.compare import bag
-from tests.support.tables import frame
+from tests.support.plans import shuffled_bytes
+from tests.support.tables import START, frame
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -83,3 +85,20 @@ def test_recorded_traffic_replays_as_it_was_served(spark, tmp_path):
     replayed, expected = (RecordedWeb(each).fetch(expand_probes(iris)) for each in (recorded, served))
     assert bag(replayed.drop("exchange_id")) == bag(expected.drop("exchange_id"))
     assert (tmp_path / "log").read_text().count("/loop ") == len(ACCEPT_HEADERS)
+
+
+def test_one_long_chain_does_not_shuffle_all_traffic_in_every_pass(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    iris = frame(spark, "iri STRING", [(f"{web.HOST}{n}/0",) for n in range(5000)])
+
+    def cost(length: int) -> int:
+        links = [(n, step) for n in range(5000) for step in range(1 if n else length)]
+        rows = [
+            (number, START, f"{web.HOST}{n}/{step}", "text/n3", 302, str(step + 1))
+            for number, (n, step) in enumerate(links)
+        ]
+        before = shuffled_bytes(spark)
+        assert len(request_frontier(iris, frame(spark, "exchanges", rows)).collect()) == length + 1
+        return shuffled_bytes(spark) - before
+
+    assert cost(7) < 1.2 * cost(1)
