@@ -21,6 +21,11 @@ _SMALLER_TASKS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.files.maxPartitionBytes": "16m",
 }
+# A row is a whole document, and Python needs many times its bytes for it. Spark would send 10,000 at a time.
+_SMALLER_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 256,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 1 << 20,
+}
 
 
 def stage_by_syntax(documents: DataFrame) -> DataFrame:
@@ -60,7 +65,7 @@ def read_statements(
 
 def run_readers(frame: DataFrame) -> DataFrame:
     """Materialise ``read_statements`` or what is derived from it, so that each document is parsed once."""
-    with overriding(frame.sparkSession, _SMALLER_TASKS):
+    with overriding(frame.sparkSession, _SMALLER_TASKS | _SMALLER_BATCHES):
         return materialize(frame)
 
 

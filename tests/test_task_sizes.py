@@ -2,10 +2,12 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from ontoprobe.operators import joins, spreading
 from ontoprobe.plans import quality
+from ontoprobe.readers.documents import run_readers
 from ontoprobe.sources.tables import read_table
 from tests.support.compare import assert_matches_sql
 
@@ -33,3 +35,13 @@ def test_namespaces_are_counted_without_gathering_a_document(spark, awkward_dir,
 def test_namespaces_are_counted_alike_with_too_many_ids_to_broadcast(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
     assert_matches_sql(quality.namespace_reuse(spark, awkward_dir), awkward_dir, quality.NAMESPACE_REUSE_SQL)
+
+
+@pytest.mark.parametrize("count, size, most", [(5000, 100, 256), (200, 100_000, 20)])
+def test_readers_get_few_documents_at_a_time(spark, count, size, most):
+    def lengths(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    documents = spark.range(count, numPartitions=1).selectExpr(f"rpad(id, {size}, ' ') AS body")
+    seen = [rows for (rows,) in run_readers(documents.mapInArrow(lengths, "rows BIGINT")).collect()]
+    assert sum(seen) == count and max(seen) <= most
