@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ontoprobe.operators.spreading import spread_by
 from ontoprobe.vocabulary import RDF, XSD
 
 TRIPLE = ("s", "s_kind", "p", "o", "o_kind", "o_datatype", "o_lang")
@@ -37,7 +38,7 @@ def distinct_triples(quads: DataFrame) -> DataFrame:
 def compact_statements(quads: DataFrame) -> DataFrame:
     """Each statement once per document and graph, with the number of positions that state it."""
     return (
-        normalize_literals(quads)
+        spread_by(normalize_literals(quads), "doc_id", *TRIPLE, "g")
         .groupBy("doc_id", *TRIPLE, "g")
         .agg(F.min("stmt_pos").alias("stmt_pos"), F.count_distinct("stmt_pos").alias("times_stated"))
         .select("doc_id", "stmt_pos", *TRIPLE, "g", "times_stated")

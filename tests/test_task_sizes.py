@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from ontoprobe.operators import joins, spreading
+from ontoprobe.operators.statements import compact_statements
 from ontoprobe.plans import quality
 from ontoprobe.readers.documents import run_readers
 from ontoprobe.sources.tables import read_table
@@ -45,3 +46,8 @@ def test_readers_get_few_documents_at_a_time(spark, count, size, most):
     documents = spark.range(count, numPartitions=1).selectExpr(f"rpad(id, {size}, ' ') AS body")
     seen = [rows for (rows,) in run_readers(documents.mapInArrow(lengths, "rows BIGINT")).collect()]
     assert sum(seen) == count and max(seen) <= most
+
+
+def test_compacting_shuffles_statements_once(spark, awkward_dir):
+    steps = statement_steps(compact_statements(read_table(spark, awkward_dir, "quads")))
+    assert steps[0] == "Exchange" and steps.count("Exchange") == 1
