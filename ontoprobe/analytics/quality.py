@@ -28,7 +28,8 @@ _REFERRING_PREDICATES = (
 def ontology_profile(documents: DataFrame, quads: DataFrame) -> DataFrame:
     """How many classes, properties, individuals, restrictions, blank nodes, predicates and literals each document has.
 
-    Every statement lists the items that it adds to each count, so all seven share one scan and one shuffle.
+    Every statement lists the items that it adds to each count, so six of them share one scan and one shuffle.
+    Predicates repeat so much that they are better made distinct where they are read.
     """
     named = F.col("s_kind") == "iri"
     is_property = declares(OWL + "ObjectProperty", OWL + "DatatypeProperty", OWL + "AnnotationProperty")
@@ -39,15 +40,17 @@ def ontology_profile(documents: DataFrame, quads: DataFrame) -> DataFrame:
         ("restrictions", declares(OWL + "Restriction"), "s", "s_kind"),
         ("blank_nodes", F.col("s_kind") == "bnode", "s"),
         ("blank_nodes", F.col("o_kind") == "bnode", "o"),
-        ("predicates", F.lit(True), "p"),
         ("literal_triples", F.col("o_kind") == "literal", *TRIPLE),
     )
     items = (
         F.when(applies, F.struct(F.lit(measure).alias("measure"), F.array(*identity).alias("item")))
         for measure, applies, *identity in contributions
     )
-    counted = default_graph(quads).select("doc_id", F.inline(F.array(*items))).where("measure IS NOT NULL").distinct()
-    measures = dict.fromkeys(measure for measure, *_ in contributions)
+    stated = default_graph(quads)
+    listed = stated.select("doc_id", F.inline(F.array(*items))).where("measure IS NOT NULL")
+    predicates = stated.select("doc_id", "p").distinct().selectExpr("doc_id", "'predicates' AS measure")
+    counted = spread_by(listed, *listed.columns).distinct().drop("item").union(predicates)
+    measures = "classes", "properties", "individuals", "restrictions", "blank_nodes", "predicates", "literal_triples"
     counts = counted.groupBy("doc_id").agg(*(F.count_if(F.col("measure") == name).alias(name) for name in measures))
     return documents.select("doc_id").join(counts, "doc_id", "left").fillna(0)
 

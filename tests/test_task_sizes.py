@@ -51,3 +51,7 @@ def test_readers_get_few_documents_at_a_time(spark, count, size, most):
 def test_compacting_shuffles_statements_once(spark, awkward_dir):
     steps = statement_steps(compact_statements(read_table(spark, awkward_dir, "quads")))
     assert steps[0] == "Exchange" and steps.count("Exchange") == 1
+
+
+def test_items_of_a_profile_are_spread_before_they_are_made_distinct(spark, awkward_dir):
+    assert statement_steps(quality.ontology_profile(spark, awkward_dir))[0] == "Exchange"
