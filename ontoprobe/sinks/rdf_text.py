@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoprobe.functions.columns import let, translate
-from ontoprobe.functions.urls import is_absolute
+from ontoprobe.functions.urls import is_absolute, local_name
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.readers.rdfxml import SYNTAX_NAMES
@@ -90,10 +90,11 @@ def obstacle(syntax: str) -> Column:
         )
     texts = F.concat_ws("", iris, F.expr("if(o_kind = 'literal', o, NULL)"), "o_lang")
     is_reserved = F.col("p").isin(*SYNTAX_NAMES, RDF + "Description", RDF + "li")
+    is_nameless = ~F.substring("p", -1, 1).between("a", "z") & (_xml_local_name(F.col("p")) == "")
     return (
         problem.when(texts.rlike(r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"), "XML 1.0 lacks one of the characters")
         .when(is_reserved, F.format_string("<%s> belongs to the syntax and cannot be a property", "p"))
-        .when(_xml_local_name(F.col("p")) == "", F.format_string("<%s> does not end in an XML name", "p"))
+        .when(is_nameless, F.format_string("<%s> does not end in an XML name", "p"))
     )
 
 
@@ -200,6 +201,8 @@ def _as_jsonld() -> Column:
 
 def _xml_local_name(iri: Column) -> Column:
     """The longest ending that is an XML name, or "". Latin letters come first, since every edition of XML has them."""
+    # The patterns are tried anew from every character, and no name reaches back over a slash or a hash.
+    iri = local_name(iri)
     latin = F.regexp_extract(iri, rf"[{_LATIN}_][{_LATIN}_0-9.\-]*+\z", 0)
     return F.when(latin != "", latin).otherwise(F.regexp_extract(iri, rf"[{NAME_START}_][{NAME_PART}.]*+\z", 0))
 

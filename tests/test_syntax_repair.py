@@ -1,6 +1,7 @@
 """Ontologies written in the syntaxes that their IRIs fail to serve. The awkward documents are made up."""
 
 import json
+import time
 from xml.etree import ElementTree
 
 from pyspark.sql import functions as F
@@ -118,3 +119,12 @@ def test_the_repairs_follow_from_the_audit(spark, sample_dir):
 
 def test_empty_tables(spark, empty_dir):
     assert fill_missing_syntaxes(spark, empty_dir).collect() == []
+
+
+def test_the_search_for_an_xml_name_leaves_out_the_namespace(spark):
+    endings = {"name": True, "Name1": True, "名": True, "1": False, "": False}
+    rows = [(1, 0, "a:s", "iri", f"a:{'x' * 200_000}/{ending}", ending, "literal") for ending in endings]
+    triples, started = frame(spark, "quads", rows), time.monotonic()
+    assert dict(triples.select("o", rdf_text.obstacle("xml").isNull()).collect()) == endings
+    # A search from every character of such namespaces takes many minutes.
+    assert time.monotonic() - started < 60
