@@ -8,7 +8,7 @@ from ontoprobe.operators.audit import AUDIT_SCHEMA, Auditor
 from ontoprobe.operators.iri_list import clean_iris
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.streaming.job import StreamingJob, bucket_of
-from ontoprobe.streaming.tails import probe_tails
+from ontoprobe.streaming.tails import STATE_BUCKETS, probe_tails
 
 _ENTRIES = (
     "iri STRING, accept_header STRING, audited_at TIMESTAMP, entry_id BIGINT, parsed_successfully BOOLEAN, "
@@ -42,13 +42,16 @@ class ContinuousAudit(StreamingJob):
 class ProbeAlerts(StreamingJob):
     """Watches a stream of ``audit_log`` rows for probes that once parsed and have failed repeatedly since.
 
-    The state store holds each probe's last success and the failures after it, so a batch costs the same however
-    many other probes there are. Only a probe with more than ``max_held`` such entries overflows into a table.
+    The state store holds each probe's last success and the failures after it, in one of ``buckets`` rows, and a batch
+    reads only the rows that it touches. Their number must never change, and should keep each to some thousand probes
+    at most. Only a probe with more than ``max_held`` such entries overflows into a table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_failures: int = 3, max_held: int = 1000):
+    def __init__(
+        self, spark: SparkSession, path: str, min_failures: int = 3, max_held: int = 1000, buckets: int = STATE_BUCKETS
+    ):
         super().__init__(spark, path)
-        self._min_failures, self._max_held = min_failures, max_held
+        self._min_failures, self._max_held, self._buckets = min_failures, max_held, buckets
         self._overflow = self._table("overflow", _ENTRIES, part=bucket_of("iri"))
         self._alerts = self._table("alerts", _ALERTS, PROBE, bucket_of("iri"))
 
@@ -56,7 +59,7 @@ class ProbeAlerts(StreamingJob):
         return self._alerts.read()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return probe_tails(stream, self._max_held)
+        return probe_tails(stream, self._max_held, self._buckets)
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         alerts = (

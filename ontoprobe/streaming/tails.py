@@ -3,6 +3,7 @@
 A *tail* is the last success and the failures after it. No later row can make the earlier ones matter again.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -12,14 +13,19 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from ontoprobe.analytics.history import PROBE
+from ontoprobe.streaming.job import bucket_of
+
+# A call into Python costs milliseconds, far more than advancing one tail, so probes share their calls and state rows.
+STATE_BUCKETS = 8192
 
 # Times are microseconds here, which no time zone can shift.
 _ENTRY = "audited_at BIGINT, entry_id BIGINT, parsed_successfully BOOLEAN, http_status STRING"
-_STATE = f"tail ARRAY<STRUCT<{_ENTRY}>>, evicted_until BIGINT"
+_HELD = f"iri STRING, accept_header STRING, tail ARRAY<STRUCT<{_ENTRY}>>, evicted_until BIGINT"
+_STATE = f"probes ARRAY<STRUCT<{_HELD}>>"
 _OUTPUT = f"iri STRING, accept_header STRING, {_ENTRY}, is_evicted BOOLEAN, is_partial BOOLEAN"
 
 
-def probe_tails(log: DataFrame, max_held: int) -> DataFrame:
+def probe_tails(log: DataFrame, max_held: int, buckets: int = STATE_BUCKETS) -> DataFrame:
     """For each probe that a batch of the stream touches, the entries of its tail.
 
     The state of a probe holds ``max_held`` entries at most. A longer tail hands entries over with ``is_evicted``,
@@ -27,22 +33,38 @@ def probe_tails(log: DataFrame, max_held: int) -> DataFrame:
     """
     fields, columns = StructType.fromDDL(_ENTRY).names, StructType.fromDDL(_OUTPUT).names
 
-    def advance(probe: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        tail, evicted_until = state.get if state.exists else ([], None)
-        for batch in batches:
-            tail = sorted({*map(tuple, tail), *zip(*(batch[name].tolist() for name in fields))})
-            del tail[: max((place for place, (_, _, parsed, _) in enumerate(tail) if parsed), default=0)]
-            if len(tail) > max_held:
-                newest = tail[-1][0]
-                evicted_until = newest if evicted_until is None else max(newest, evicted_until)
-                yield pd.DataFrame([(*probe, *entry, True, True) for entry in tail[1:]], columns=columns)
-                del tail[1:]
+    def advance(probe: tuple, held: dict, entries: list[tuple]) -> list[tuple]:
+        """Add entries to what is held of a probe, and return the rows that it gives up."""
+        tail, evicted_until = held.get(probe, ([], None))
+        tail, evicted = sorted({*map(tuple, tail), *entries}), []
+        del tail[: max((place for place, (_, _, parsed, _) in enumerate(tail) if parsed), default=0)]
+        if len(tail) > max_held:
+            newest = tail[-1][0]
+            evicted_until = newest if evicted_until is None else max(newest, evicted_until)
+            tail, evicted = tail[:1], tail[1:]
         first_time, _, first_parsed, _ = tail[0]
         if evicted_until is not None and first_parsed and first_time > evicted_until:
             evicted_until = None
-        state.update((tail, evicted_until))
-        yield pd.DataFrame([(*probe, *entry, False, evicted_until is not None) for entry in tail], columns=columns)
+        held[probe] = tail, evicted_until
+        return [(*probe, *entry, True, True) for entry in evicted]
+
+    def advance_all(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = {(iri, accept): rest for iri, accept, *rest in (state.get[0] if state.exists else ())}
+        touched = set()
+        for batch in batches:
+            arrived = defaultdict(list)
+            for row in zip(*(batch[name].tolist() for name in (*PROBE, *fields))):
+                arrived[row[:2]].append(row[2:])
+            touched.update(arrived)
+            if evicted := [row for probe, entries in arrived.items() for row in advance(probe, held, entries)]:
+                yield pd.DataFrame(evicted, columns=columns)
+        state.update(([(*probe, *rest) for probe, rest in held.items()],))
+        rows = [(*probe, *entry, False, held[probe][1] is not None) for probe in touched for entry in held[probe][0]]
+        yield pd.DataFrame(rows, columns=columns)
 
-    entries = log.withColumn("audited_at", F.unix_micros("audited_at")).select(*PROBE, *fields).groupBy(*PROBE)
-    tails = entries.applyInPandasWithState(advance, _OUTPUT, _STATE, "update", GroupStateTimeout.NoTimeout)
+    bucket = bucket_of(*PROBE, buckets=buckets).alias("bucket")
+    entries = log.withColumn("audited_at", F.unix_micros("audited_at")).select(bucket, *PROBE, *fields)
+    tails = entries.groupBy("bucket").applyInPandasWithState(
+        advance_all, _OUTPUT, _STATE, "update", GroupStateTimeout.NoTimeout
+    )
     return tails.withColumn("audited_at", F.timestamp_micros("audited_at"))
