@@ -7,10 +7,13 @@ import pytest
 
 from ontoprobe.operators import joins, spreading
 from ontoprobe.operators.statements import compact_statements
-from ontoprobe.plans import quality
+from ontoprobe.plans import audit, quality
+from ontoprobe.readers import turtle
 from ontoprobe.readers.documents import run_readers
+from ontoprobe.readers.helpers.scopes import scopes_of_all
 from ontoprobe.sources.tables import read_table
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, bag
+from tests.support.tables import START, write_tables
 
 
 def statement_steps(result) -> list[str]:
@@ -55,3 +58,22 @@ def test_compacting_shuffles_statements_once(spark, awkward_dir):
 
 def test_items_of_a_profile_are_spread_before_they_are_made_distinct(spark, awkward_dir):
     assert statement_steps(quality.ontology_profile(spark, awkward_dir))[0] == "Exchange"
+
+
+@pytest.fixture
+def crowded_dir(spark, tmp_path, monkeypatch):
+    """Made-up traffic with 3,000 documents, whose reader refuses a large batch."""
+
+    def scopes_of_few(bases: pa.Array, outlines: pa.Array) -> pa.Array:
+        if len(bases) > 256:
+            raise MemoryError(f"{len(bases)} documents at once")
+        return scopes_of_all(bases, outlines)
+
+    monkeypatch.setattr(turtle, "scopes_of_all", scopes_of_few)
+    lines = [(n, f"http://a.example/{n}") for n in range(3000)]
+    exchanges = [(n, START, url, "text/turtle", 200, None, "text/turtle", b"<> <a:p> 1 .") for n, url in lines]
+    return write_tables(tmp_path, iri_lines=lines, exchanges=exchanges)
+
+
+def test_documents_are_inspected_in_small_batches(spark, crowded_dir):
+    assert bag(audit.inspect_documents(spark, crowded_dir).select("triple_count")) == {(1,): 3000}
