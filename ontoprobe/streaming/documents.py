@@ -48,11 +48,12 @@ class DocumentSummaries(StreamingJob):
             .withColumn("role", F.explode(roles))
             .select("doc_id", triple.alias("triple"), header.alias("header"))
             .dropDuplicates()
+            .selectExpr("doc_id", "triple IS NOT NULL AS is_triple", "header")
         )
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         self._headers.append(batch.where("header IS NOT NULL").select("doc_id", "header.*"), batch_no)
-        added = materialize(batch.groupBy("doc_id").agg(F.count("triple").alias("added")))
+        added = materialize(batch.groupBy("doc_id").agg(F.count_if("is_triple").alias("added")))
         versions = declared_versions(join_lookup(self._headers.read_near(added), added, "doc_id", "left_semi"))
         summaries = (
             added.join(self._summaries.read_near(added).select("doc_id", "triple_count"), "doc_id", "left")
