@@ -32,7 +32,8 @@ def default_graph(quads: DataFrame) -> DataFrame:
 
 def distinct_triples(quads: DataFrame) -> DataFrame:
     """Each document's triples, at the position where they are first stated."""
-    return default_graph(quads).groupBy("doc_id", *TRIPLE).agg(F.min("stmt_pos").alias("stmt_pos"))
+    spread = spread_by(default_graph(quads), "doc_id", *TRIPLE)
+    return spread.groupBy("doc_id", *TRIPLE).agg(F.min("stmt_pos").alias("stmt_pos"))
 
 
 def compact_statements(quads: DataFrame) -> DataFrame:

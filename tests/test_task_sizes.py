@@ -7,7 +7,7 @@ import pytest
 
 from ontoprobe.operators import joins, spreading
 from ontoprobe.operators.statements import compact_statements
-from ontoprobe.plans import audit, quality
+from ontoprobe.plans import audit, quality, stages
 from ontoprobe.readers import turtle
 from ontoprobe.readers.documents import run_readers
 from ontoprobe.readers.helpers.scopes import scopes_of_all
@@ -77,3 +77,7 @@ def crowded_dir(spark, tmp_path, monkeypatch):
 
 def test_documents_are_inspected_in_small_batches(spark, crowded_dir):
     assert bag(audit.inspect_documents(spark, crowded_dir).select("triple_count")) == {(1,): 3000}
+
+
+def test_triples_are_spread_before_they_are_made_distinct(spark, awkward_dir):
+    assert statement_steps(stages.distinct_triples(spark, awkward_dir))[0] == "Exchange"
