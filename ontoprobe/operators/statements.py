@@ -52,7 +52,7 @@ def triple_counts(documents: DataFrame, quads: DataFrame) -> DataFrame:
     The shuffle is keyed by the whole triple, so a huge document spreads over all tasks.
     """
     triples = (
-        normalize_literals(quads)
+        spread_by(normalize_literals(quads), "doc_id", *TRIPLE)
         .groupBy("doc_id", *TRIPLE)
         .agg(F.bool_or(F.isnull("g")).alias("in_default_graph"))
         .select("doc_id", "in_default_graph")

@@ -81,3 +81,7 @@ def test_documents_are_inspected_in_small_batches(spark, crowded_dir):
 
 def test_triples_are_spread_before_they_are_made_distinct(spark, awkward_dir):
     assert statement_steps(stages.distinct_triples(spark, awkward_dir))[0] == "Exchange"
+
+
+def test_summaries_spread_triples_for_both_counts_and_versions(spark, awkward_dir):
+    assert statement_steps(stages.attach_summaries(spark, awkward_dir)) == 2 * ["Exchange", "Aggregate", "Aggregate"]
