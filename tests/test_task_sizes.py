@@ -7,7 +7,7 @@ import pytest
 
 from ontoprobe.operators import joins, spreading
 from ontoprobe.operators.statements import compact_statements
-from ontoprobe.plans import audit, quality, stages
+from ontoprobe.plans import audit, quality, stages, statements
 from ontoprobe.readers import turtle
 from ontoprobe.readers.documents import run_readers
 from ontoprobe.readers.helpers.scopes import scopes_of_all
@@ -85,3 +85,7 @@ def test_triples_are_spread_before_they_are_made_distinct(spark, awkward_dir):
 
 def test_summaries_spread_triples_for_both_counts_and_versions(spark, awkward_dir):
     assert statement_steps(stages.attach_summaries(spark, awkward_dir)) == 2 * ["Exchange", "Aggregate", "Aggregate"]
+
+
+def test_triples_are_spread_before_they_are_counted(spark, awkward_dir):
+    assert statement_steps(statements.triple_counts(spark, awkward_dir))[0] == "Exchange"
