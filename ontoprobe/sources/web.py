@@ -1,6 +1,7 @@
 """Live HTTP requests from the executors, one hop at a time."""
 
 import json
+import os
 import sys
 import time
 import uuid
@@ -36,6 +37,7 @@ REQUESTS_PER_TASK = 5
 # A larger body is streamed to a file on the shared scratch storage, and parsed from there.
 INLINE_BYTES = 16 << 20
 
+_HOPS_PER_BATCH, _BYTES_PER_BATCH = 1000, 4 << 20
 _REQUEST = "STRUCT<url STRING, accept_header STRING, cookies STRING>"
 _HOP = (
     f"request {_REQUEST}, next {_REQUEST}, fetched_at TIMESTAMP, elapsed_ms INT, url STRING, status_code INT, "
@@ -47,7 +49,14 @@ def http_session():
     """A ``requests`` session. Only live audits need that package."""
     import requests
 
-    return requests.Session()
+    session = requests.Session()
+    # A session that trusts the environment searches it anew for every request, even if it has nothing to find.
+    session.trust_env = bool(
+        requests.utils.getproxies()
+        or {"NETRC", "REQUESTS_CA_BUNDLE", "CURL_CA_BUNDLE"}.intersection(os.environ)
+        or any(os.path.exists(os.path.expanduser(f"~/{name}")) for name in requests.utils.NETRC_FILES)
+    )
+    return session
 
 
 def fetch_hops(
@@ -115,8 +124,16 @@ def _send_all(session_factory, send, schema: pa.Schema, batches: Iterator[pa.Rec
     with ExitStack() as stack:
         sessions = [stack.enter_context(session_factory()) for _ in range(REQUESTS_PER_TASK)]
         pool = stack.enter_context(ThreadPoolExecutor(len(sessions)))
+        hops, size = [], 0
         for requests in batched(chain.from_iterable(batch["request"].to_pylist() for batch in batches), len(sessions)):
-            yield pa.RecordBatch.from_pylist(list(pool.map(send, requests, sessions)), schema)
+            for hop in pool.map(send, requests, sessions):
+                hops.append(hop)
+                size += len(hop.get("body", b""))
+            if len(hops) >= _HOPS_PER_BATCH or size >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(hops, schema)
+                hops, size = [], 0
+        if hops:
+            yield pa.RecordBatch.from_pylist(hops, schema)
 
 
 def _keep_body(inline_bytes: int | None, folder: str, chunks: Iterator[bytes]) -> dict:

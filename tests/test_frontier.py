@@ -14,7 +14,7 @@ from ontoprobe.analytics.traffic import request_frontier
 from ontoprobe.operators.iri_list import expand_probes
 from ontoprobe.operators.redirects import RecordedWeb
 from ontoprobe.sources.tables import SCHEMAS
-from ontoprobe.sources.web import fetch_hops, probe_responses, record_traffic
+from ontoprobe.sources.web import fetch_hops, http_session, probe_responses, record_traffic
 from ontoprobe.vocabulary import ACCEPT_HEADERS
 from tests.support import web
 from tests.support.compare import bag
@@ -102,3 +102,15 @@ def test_one_long_chain_does_not_shuffle_all_traffic_in_every_pass(spark, config
         return shuffled_bytes(spark) - before
 
     assert cost(7) < 1.2 * cost(1)
+
+
+def test_the_environment_is_searched_only_if_it_has_settings(monkeypatch, tmp_path):
+    def is_trusted(**settings: str) -> bool:
+        with monkeypatch.context() as patch:
+            patch.setattr("os.environ", {"HOME": str(tmp_path), **settings})
+            return http_session().trust_env
+
+    assert not is_trusted()
+    assert is_trusted(https_proxy="http://proxy.example") and is_trusted(REQUESTS_CA_BUNDLE="roots.pem")
+    (tmp_path / ".netrc").touch()
+    assert is_trusted()
