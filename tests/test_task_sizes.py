@@ -89,3 +89,7 @@ def test_summaries_spread_triples_for_both_counts_and_versions(spark, awkward_di
 
 def test_triples_are_spread_before_they_are_counted(spark, awkward_dir):
     assert statement_steps(statements.triple_counts(spark, awkward_dir))[0] == "Exchange"
+
+
+def test_documents_are_audited_in_small_batches(spark, crowded_dir):
+    assert bag(audit.audit_iris(spark, crowded_dir).select("triple_count")) == {(1,): 3000, (0,): 12_000}
