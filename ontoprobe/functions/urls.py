@@ -20,7 +20,9 @@ def without_fragment(url: ColumnOrName) -> Column:
 
 
 def is_absolute(reference: ColumnOrName) -> Column:
-    return F.regexp_like(reference, F.lit(rf"\A{SCHEME}"))
+    """Whether a reference has a scheme. The two usual ones are known without decoding the text for a pattern."""
+    is_web = F.startswith(reference, F.lit("http:")) | F.startswith(reference, F.lit("https:"))
+    return is_web | F.regexp_like(reference, F.lit(rf"\A{SCHEME}"))
 
 
 def namespace_of(iri: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ and exact text; literals also by datatype and language. Blank node labels are lo
 """
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,10 +30,10 @@ def default_graph(quads: DataFrame) -> DataFrame:
     return normalize_literals(quads.where("g IS NULL")).drop("g")
 
 
-def distinct_triples(quads: DataFrame) -> DataFrame:
-    """Each document's triples, at the position where they are first stated."""
-    spread = spread_by(default_graph(quads), "doc_id", *TRIPLE)
-    return spread.groupBy("doc_id", *TRIPLE).agg(F.min("stmt_pos").alias("stmt_pos"))
+def distinct_triples(quads: DataFrame, within: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Each document's triples, at the position where they are first stated. ``within`` nothing, documents merge."""
+    spread = spread_by(default_graph(quads), *within, *TRIPLE)
+    return spread.groupBy(*within, *TRIPLE).agg(F.min("stmt_pos").alias("stmt_pos"))
 
 
 def compact_statements(quads: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ _NAME = rb"\A\xef\xbb\xbf|@[\w\-]++|:(?=\.)|(?:[A-Za-z_:\x80-\xff])(?:(?<!:)\.++
 _TO_DIRECTIVE = re.compile(
     rb"""(?:[\s;,>]++|%s|(?!%s)(?:%s|[^"'#]))*+(%s)""" % (_OPAQUE, _DIRECTIVE, _NAME, _DIRECTIVE), re.DOTALL
 )
+# In lower case, every directive holds this. Text without it need not be lexed for one.
+_SIGN_OF_DIRECTIVE = re.compile(rb"prefix(?![a-z])|base[ \t\r\n]*+[#<]")
 _DIRECTIVE_PARTS = re.compile(rb"@?[A-Za-z]++%s([^\s:<#]*+:)?+%s(<[^>]*+>)" % (_GAP, _GAP))
 _ABSOLUTE = re.compile(r"<[A-Za-z][A-Za-z0-9+.\-]*+:")
 _NAME_BEFORE_COLON = re.compile(rb"""%s|([\w.\-\x80-\xff]*+:)|[\w.\-\x80-\xff]++|["'#].*+""" % _OPAQUE, re.DOTALL)
@@ -42,9 +44,16 @@ def lex_split(uri: str, start: int, end: int) -> list[tuple]:
     """One row with, for each state at the start of the split, the state at its end and the ``OUTCOME``."""
     first = start and seek_past(uri, start, _BORDER)
     data, outcomes = read_range(uri, first, seek_past(uri, end, _BORDER)), []
+    # States that reach the same full stop read the rest alike. This has the unclosed bytes by the length of that rest.
+    left_open = {}
     for opener in _OPENERS:
         text = opener + b" " + data
-        stop, unclosed = _TO_STOP.match(text), _TO_UNCLOSED.match(text).end()
+        if stop := _TO_STOP.match(text):
+            if (rest := len(text) - stop.end()) not in left_open:
+                left_open[rest] = len(text) - _TO_UNCLOSED.match(text, stop.end()).end()
+            unclosed = len(text) - left_open[rest]
+        else:
+            unclosed = _TO_UNCLOSED.match(text).end()
         end_state = max(state for state, each in enumerate(_OPENERS) if text.startswith(each, unclosed))
         all_in_string = unclosed == 0 and opener != b"#"
         outcomes.append((end_state, first, stop and first + stop.end() - len(opener) - 1, all_in_string))
@@ -58,7 +67,8 @@ def outline_part(uri: str, start: int, end: int) -> list[tuple]:
     ``inherits`` if it also rests on the base at the start of the part.
     """
     text, declared, directives, at = read_range(uri, start, end), {}, 0, 0
-    while found := _TO_DIRECTIVE.match(text, at):
+    lowered = text.lower()
+    while _SIGN_OF_DIRECTIVE.search(lowered, at) and (found := _TO_DIRECTIVE.match(text, at)):
         prefix, iri = (each.decode("latin-1") for each in _DIRECTIVE_PARTS.match(found[1]).groups(b""))
         directives, at = directives + 1, found.end()
         bases, inherits = ([], False) if _ABSOLUTE.match(iri) else declared.get("", ([], True))

@@ -1,17 +1,27 @@
 """The terminals that N-Triples, N-Quads and Turtle share, as Java regular expressions.
 
 Every repetition is possessive. Java matches a greedy group by recursion, which overflows the stack
-on a literal of a few thousand characters.
+on a literal of a few thousand characters. Long runs of one class are written ``(?>[...]+)``, which means the same
+as ``[...]++`` and which Java matches in a tighter loop.
+
+Java tries the ranges of a class one after another, but looks single Latin-1 characters up in a table. So the
+classes that meet every character of a document spell out their ASCII members, and test those first.
 """
 
+from string import ascii_letters
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NAME_START = (
-    r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C-\u200D\u2070-\u218F"
+_WIDE_LETTERS = (
+    r"\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C-\u200D\u2070-\u218F"
     r"\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD\x{10000}-\x{EFFFF}"
 )
-NAME_PART = NAME_START + r"_\-0-9\u00B7\u0300-\u036F\u203F-\u2040"
+NAME_START = rf"[{ascii_letters}][\x80-\x{{EFFFF}}&&[{_WIDE_LETTERS}]]"
+NAME_PART = rf"[{ascii_letters}0123456789_\-][\x80-\x{{EFFFF}}&&[{_WIDE_LETTERS}\u00B7\u0300-\u036F\u203F-\u2040]]"
+
+_CONTROLS_AND_SPACE = "".join(rf"\x{code:02X}" for code in range(0x21))
+IRI_CHARACTER = rf"""[^{_CONTROLS_AND_SPACE}<>"{{}}|^`\\]"""
 
 HEX = "[0-9A-Fa-f]"
 _SURROGATE = "[Dd][89A-Fa-f]"
@@ -22,13 +32,13 @@ _CODE_POINT = (
 _BARRED_IN_IRI = rf"\\(?:u|U0000)00(?:[01]{HEX}|2[02]|[35][CEce]|60|7[B-Db-d])"
 
 ESCAPE = rf"""\\[tbnrf"'\\]|{_CODE_POINT}"""
-IRI_TEXT = rf"""(?:[^\x00-\x20<>"{{}}|^`\\]++|(?!{_BARRED_IN_IRI}){_CODE_POINT})*+"""
+IRI_TEXT = rf"(?:(?>{IRI_CHARACTER}+)|(?!{_BARRED_IN_IRI}){_CODE_POINT})*+"
 LANGUAGE = "[a-zA-Z]++(?:-[a-zA-Z0-9]++)*+"
 
 
 def quoted_text(quote: str) -> str:
     """The inside of a one-line string between two ``quote`` characters."""
-    return rf"(?:[^{quote}\\\r\n]++|{ESCAPE})*+"
+    return rf"(?:(?>[^{quote}\\\r\n]+)|{ESCAPE})*+"
 
 
 def unescape(text: Column) -> Column:

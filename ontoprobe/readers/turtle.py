@@ -36,8 +36,9 @@ _DIRECTIVE = (
     rf"|(?:(?i:PREFIX)(?=[ \t\r\n#]){_GAP}{_PREFIX}|(?i:BASE)){_GAP}<{IRI_TEXT}>"
 )
 _DIRECTIVE_PARTS = rf"\A@?[A-Za-z]++{_GAP}({_PREFIX})?+{_GAP}<([^>]*+)>"
-_NAME_BEFORE_COLON = f"(?<![{NAME_PART}.])[{NAME_PART}.]*+:"
-_KEYWORD = "(?:a|true|false|has|is|of)(?![A-Za-z])"
+_NAME_BEFORE_COLON = rf"\G(?:(?>[{NAME_PART}.]*)(?>[^{NAME_PART}.:]+))*+((?>[{NAME_PART}.]*):)"
+_KEYWORDS = "(?:a|true|false|has|is|of)"
+_KEYWORD = f"{_KEYWORDS}(?![A-Za-z])"
 _BLANK_NODE = rf"_:[{NAME_START}_0-9](?:\.*+[{NAME_PART}]++)*+|\[{_GAP}\]"
 _EMPTY_LIST = rf"\({_GAP}\)"
 _NUMBER = r"[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)[eE][+-]?+[0-9]++|[0-9]*+\.[0-9]++|[0-9]++)"
@@ -45,7 +46,9 @@ _NUMBER = r"[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)[eE][+-]?+[0-9]++|[0-9]*+\.
 # is first taken as one token, up to a plus sign, which no name holds. No statement starts with a keyword or number.
 _NUMBER_WITH_PLUS = r"\+|-?+[0-9]*+\.?+[0-9]*+[eE]\+"
 _RUN = rf"(?<!(?<!\\)\.)(?:{_KEYWORD}(?:{_KEYWORD}|(?!{_NUMBER_WITH_PLUS}){_NUMBER})*+|{_NUMBER})"
-_RUN_START = rf"(?<![A-Za-z_:/#]){_KEYWORD}-?+\.?+[0-9]"
+_NUMBER_START = r"-?+\.?+[0-9]"
+# A run is sought by the last letter of its keyword, so that most characters are passed over with one look.
+_HAS_RUN = rf"[aefs](?={_NUMBER_START})(?<=(?<![A-Za-z_:/#]){_KEYWORDS})"
 _ANNOTATION = rf"(?!{_DIRECTIVE})@{LANGUAGE}|\^\^"
 _IRI = f"<{IRI_TEXT}>|{_PREFIX}(?:{_LOCAL})?+"
 # Any token but the full stop. Order matters: "a:" is a name and not a keyword, and "[ ]" is not a bracket.
@@ -89,11 +92,11 @@ def read_turtle(documents: DataFrame) -> DataFrame:
 @cache
 def _piece_steps() -> tuple[Column, ...]:
     def undo_run(token: Column) -> Column:
-        is_run = token.rlike(rf"\A{_RUN_START}") & ~token.contains(":")
+        is_run = ~token.contains(":") & token.rlike(rf"\A{_KEYWORDS}{_NUMBER_START}")
         return F.when(is_run, F.regexp_extract_all(token, F.lit(f"{_KEYWORD}|{_NUMBER}"), 0)).otherwise(F.array(token))
 
     tokens = F.regexp_extract_all("piece", F.lit(_TOKENS), 1)
-    tokens = F.when(F.col("piece").rlike(_RUN_START), F.flatten(F.transform(tokens, undo_run))).otherwise(tokens)
+    tokens = F.when(F.col("piece").rlike(_HAS_RUN), F.flatten(F.transform(tokens, undo_run))).otherwise(tokens)
     undecodable = F.array(F.lit(""))
     return (
         F.coalesce(tokens, undecodable),
@@ -113,7 +116,7 @@ def _outline() -> Column:
 
     def outline(piece: Column) -> Column:
         directives = F.transform(F.regexp_extract_all(piece, F.lit(rf"\G{_GAP}({_DIRECTIVE})"), 1), parts)
-        names = F.array_distinct(F.regexp_extract_all(piece, F.lit(_NAME_BEFORE_COLON), 0))
+        names = F.array_distinct(F.regexp_extract_all(piece, F.lit(_NAME_BEFORE_COLON), 1))
         return F.struct(directives.alias("directives"), F.when(F.size("piece") > 1, names).alias("names"))
 
     return F.transform("piece", outline)
@@ -127,14 +130,17 @@ def _token_text(token: Column, position: Column) -> Column:
     """What a token stands for; null for a name whose prefix was not declared."""
 
     def inside(width: Column | int) -> Column:
-        return F.substring(token, width + 1, F.length(token) - 2 * width)
+        # Brackets and quotes take one byte each, so no characters have to be counted.
+        return F.substring(token.cast("binary"), width + 1, F.octet_length(token) - 2 * width).cast("string")
 
     lead = F.substring(token, 1, 1)
     colon = F.instr(token, ":")
     quotes = F.when(token.startswith(F.repeat(lead, 3)), 3).otherwise(1)
     namespace = F.try_element_at("scope.prefixes", F.left(token, colon))
+    is_web_iri = (token.startswith("<http:") | token.startswith("<https:")) & ~token.contains("\\")
     return (
         F.when(token.isin(";", ",", "."), token)
+        .when(is_web_iri, inside(1))
         .when(lead == "<", let(unescape(inside(1)), lambda iri: resolve_reference(F.col("scope.base"), iri)))
         .when(lead.isin('"', "'"), let(inside(quotes), unescape))
         .when(lead == "@", F.substr(token, F.lit(2)))

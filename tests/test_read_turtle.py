@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
+from ontoprobe.readers.helpers import nesting
 from ontoprobe.readers.turtle import STATEMENTS_PER_PIECE
 from tests.support import turtle
 from tests.support.graphs import BASE, PREFIXES, assert_reads_as, isomorphic, read_all
@@ -221,3 +223,13 @@ def test_sample_files_agree_with_a_plain_reader(spark, large_sample_dir):
         if (suffix := row["file_path"].rpartition(".")[2]) in syntaxes
     ]
     assert assert_agree_with_plain_reader(spark, documents) > 100
+
+
+def test_statements_with_the_same_symbols_are_arranged_once(monkeypatch):
+    pieces = ["IaI;IS@,S^I." * 200 + "IiIoI.(NN)I[IN]." * 200, "", "III.II.III.", "III.I[I.", "III.II"]
+    arrange, seen = nesting.arrange, []
+    monkeypatch.setattr(nesting, "arrange", lambda symbols: seen.append(symbols) or arrange(symbols))
+    arranged = nesting.arrange_all(pa.array(pieces)).to_pylist()
+    assert [[tuple(triple.values()) for triple in piece] for piece in arranged] == [*map(arrange, pieces)]
+    assert sum(map(len, seen)) < 50
+    assert nesting.arrange_all(pa.array([""])).to_pylist() == [[]]
