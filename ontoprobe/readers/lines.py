@@ -28,14 +28,16 @@ _FIELDS = {"s": "$1$2", "p": "$3", "o": "$4$5$7", "quote": "$6", "o_datatype": "
 
 def read_lines(documents: DataFrame) -> DataFrame:
     """Cut bodies into runs of lines, spread those of long ones over the cluster and parse each line."""
-    runs = F.lit(rf"(?:[^\r\n]*+(?:\r\n?+|\n|\z)){{1,{LINES_PER_PIECE}}}+")
+    runs = F.lit(rf"(?:(?>[^\r\n]*)(?:\r\n?+|\n|\z)){{1,{LINES_PER_PIECE}}}+")
 
     def cut(some: DataFrame) -> DataFrame:
         texts = F.regexp_extract_all(utf8_text(F.col("body")), runs, 0)
         return some.select("doc_id", "rdf_format", "skipped", F.posexplode_outer(texts).alias("piece_no", "piece"))
 
     pieces = cut_and_spread(documents, cut)
-    lines = pieces.select("*", F.posexplode_outer(F.split("piece", r"\r\n?+|\n")).alias("offset", "line_text"))
+    # Java splits at a single character without a pattern.
+    split = F.when(F.col("piece").contains("\r"), F.split("piece", r"\r\n?+|\n")).otherwise(F.split("piece", "\n"))
+    lines = pieces.select("*", F.posexplode_outer(split).alias("offset", "line_text"))
     line_no = F.expr(f"coalesce(skipped + piece_no * {LINES_PER_PIECE}L + offset + 1, 0)")
     parsed = parse_lines(lines.select("doc_id", "rdf_format", line_no.alias("line_no"), "line_text"))
     return parsed.withColumnRenamed("line_no", "stmt_pos").drop("rdf_format", "line_text")
@@ -69,7 +71,7 @@ def _statement_columns() -> dict[str, Column]:
     problem = (
         F.when(p.isNull(), "is not a statement")
         .when((graph != "") & (F.col("rdf_format") == "nt"), "has a fourth term")
-        .when(~iris.rlike(rf"\A(?:(?:{SCHEME}|_:)[^\n]*+\n*+)++\z"), "has a relative IRI")
+        .when(~iris.rlike(rf"\A(?:(?:{SCHEME}|_:)(?>[^\n]*)\n*+)++\z"), "has a relative IRI")
     )
     error = F.when(F.isnull("line_text"), "the text is not UTF-8").otherwise(
         F.concat(F.format_string("line %d ", "line_no"), problem)

@@ -139,12 +139,12 @@ def _triples() -> Column:
         _triple(statement, RDF + "object", *target),
     )
     is_property = form != "node"
+    link = F.array(_triple(subject, predicate, *target))
     productions = F.array(
-        F.when(is_property, F.array(_triple(subject, predicate, *target))).when(
-            name != RDF + "Description", F.array(_triple(node, RDF + "type", name))
-        ),
+        F.when(is_property, link).when(name != RDF + "Description", F.array(_triple(node, RDF + "type", name))),
         F.transform(F.map_entries("properties"), attribute_triple),
         F.when(form == "Collection", F.flatten(F.transform("members", list_cell))),
         F.when(is_property & F.isnotnull(statement), reification),
     )
-    return F.flatten(F.array_compact(productions))
+    only_links = is_property & (form != "Collection") & (F.size("properties") == 0) & F.isnull(statement)
+    return F.when(only_links, link).otherwise(F.flatten(F.array_compact(productions)))

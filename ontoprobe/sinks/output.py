@@ -2,10 +2,11 @@
 
 import re
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -82,23 +83,35 @@ def write_named_texts(lines: DataFrame, folder: str) -> DataFrame:
 def write_texts(ordered: DataFrame, folder: str) -> DataFrame:
     """The same for rows that are ``in_file_order``.
 
-    Each task streams its share of a text to a part and returns the name. Spark's writer would make a folder for every
-    text, and have the machine that runs the job move and list them all.
+    A task writes a text that it sees whole straight to its file. Of any other it streams its share to a part and
+    returns the name. Spark's writer would make a folder for every text, and have the machine that runs the job move
+    and list them all.
     """
     spark = ordered.sparkSession
-    parts = filesystem.qualified(spark, scratch_path(spark, "parts"))
+    folder, parts = (filesystem.qualified(spark, path) for path in (folder, scratch_path(spark, "parts")))
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[str, bool, bytes]]:
+        """The bytes of each text in a batch. A text that stands between two others is whole."""
+        paths, lines = pc.run_end_encode(batch["file_path"]), batch["line"].to_pylist()
+        ends = paths.run_ends.to_pylist()
+        for file_path, start, end in zip(paths.values.to_pylist(), [0, *ends], ends):
+            yield file_path, 0 < start and end < len(lines), b"".join(lines[start:end])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get()
-        rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
-        for number, (file_path, lines) in enumerate(groupby(rows, itemgetter(0))):
-            uri = f"{parts}/{task.partitionId()}/{task.taskAttemptId()}-{number}"
-            write_chunks(uri, map(itemgetter(1), lines))
-            yield pa.record_batch({"file_path": [file_path], "uri": [uri]})
+        task, texts = TaskContext.get(), groupby(chain.from_iterable(map(runs, batches)), itemgetter(0, 1))
+
+        def rows() -> Iterator[dict]:
+            for number, ((file_path, is_whole), chunks) in enumerate(texts):
+                part = f"{parts}/{task.partitionId()}/{task.taskAttemptId()}-{number}"
+                uri = f"{folder}/{file_path}" if is_whole else part
+                size = write_chunks(uri, map(itemgetter(2), chunks))
+                yield {"file_path": file_path, "uri": uri, "size": size, "is_whole": is_whole}
+
+        return map(pa.RecordBatch.from_pylist, batched(rows(), 1000))
 
     encoded = ordered.select("file_path", F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
-    written = encoded.mapInArrow(write, "file_path STRING, uri STRING")
-    return _join_parts(written, filesystem.qualified(spark, folder), "")
+    written = materialize(encoded.mapInArrow(write, "file_path STRING, uri STRING, size BIGINT, is_whole BOOLEAN"))
+    return written.where("is_whole").drop("is_whole").union(_join_parts(written.where("NOT is_whole"), folder, ""))
 
 
 def _join_parts(parts: DataFrame, folder: str, head: str) -> DataFrame:
