@@ -18,14 +18,19 @@ from ontoprobe.operators.scratch import materialize
 from ontoprobe.readers.helpers.json_text import context_references, load_json
 from ontoprobe.readers.helpers.jsonld_context import RemoteContexts
 from ontoprobe.readers.helpers.jsonld_values import COLUMNS, value_rows
-from ontoprobe.readers.terminals import LANGUAGE
+from ontoprobe.readers.terminals import IRI_CHARACTER, LANGUAGE
 from ontoprobe.storage import read_chunks
 from ontoprobe.vocabulary import RDF, XSD
 
 SYNTAXES = ("json-ld",)
 BROADCAST_CONTEXT_BYTES = 32 << 20
 
-_IRI = rf"""\A{SCHEME}[^\x00-\x20<>"{{}}|^`\\]*+\z"""
+_IRI = rf"\A{SCHEME}(?>{IRI_CHARACTER}*)\z"
+# The commonest objects. Their shape alone shows that they break no rule.
+_SOUND_SHAPES = (
+    *("@id:string", "@id:string p", "@id:string @type:string p"),
+    *("@value:string", "@value:string @language:string", "@language:string @value:string"),
+)
 
 
 def read_jsonld(documents: DataFrame, contexts: DataFrame | None = None) -> DataFrame:
@@ -124,7 +129,8 @@ def _fault() -> Column:
         .when(shape.contains("@type:") & ~has_datatype, "invalid typed value")
     )
     of_object = (
-        F.when(shape.rlike(r"(@(?!type|included)\w++:).*\1"), "a keyword is given twice")
+        F.when(shape.isin(*_SOUND_SHAPES), None)
+        .when(shape.rlike(r"(@(?!type|included)\w++:).*\1"), "a keyword is given twice")
         .when(shape.rlike("@(?:id|index):(?!string)"), "@id or @index is not a string")
         .when(F.exists("types", F.isnull), "invalid @type")
         .when(form == "value", of_value_object)

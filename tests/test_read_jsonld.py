@@ -6,7 +6,8 @@ import random
 import pytest
 
 from ontoprobe.readers import jsonld
-from ontoprobe.readers.helpers.jsonld_context import KEYWORDS
+from ontoprobe.readers.helpers import jsonld_values
+from ontoprobe.readers.helpers.jsonld_context import KEYWORDS, Context, RemoteContexts
 from ontoprobe.vocabulary import XSD
 from tests.support.graphs import assert_reads_as, read_all
 from tests.support.tables import frame
@@ -223,3 +224,31 @@ def test_arbitrary_json_never_fails_the_job(spark, contexts):
     documents += [about_s({"p": value(2), "q": value(2)}, p=value(3), q=value(2)) for _ in range(15_000)]
     readings = read_all(spark, [("json-ld", json.dumps(document)) for document in documents], contexts)
     assert 0 < sum(reading.error is None for reading in readings) < len(readings)
+
+
+def flattened(document) -> list[tuple]:
+    remote = RemoteContexts({url: json.dumps(context) for url, context in REMOTE.items()}, {})
+    return list(jsonld_values.value_rows("http://example.org/dir/doc", json.dumps(document).encode(), remote, 0))
+
+
+def test_repeated_keys_are_expanded_once(monkeypatch):
+    expand, seen = Context.expand, []
+
+    def counted(context, value, *arguments, **options):
+        seen.append(value)
+        return expand(context, value, *arguments, **options)
+
+    monkeypatch.setattr(Context, "expand", counted)
+    assert len(flattened([{E + "p": [{"@value": str(n), "@language": "en"}]} for n in range(500)])) == 1000
+    assert seen == [E + "p"]
+
+
+def test_plain_values_give_the_rows_of_any_other_object(monkeypatch):
+    typed = [{"@value": "x", "@type": name} for name in ("e:T", "T", "@json", "@other")]
+    leaves = [{"@id": "e:o"}, {"@id": 1}, {"@value": ""}, {"@language": "en", "@value": "x"}, *typed]
+    scope = {"@id": "e:x", "@context": {"e": "http://other/"}}
+    documents = [about_s(context, p=leaves, q={"@list": leaves}) for context in ({}, {"p": scope}, {"T": scope})]
+    documents += [document for document, _ in VALID.values() if isinstance(document, (dict, list))]
+    quick = [*map(flattened, documents)]
+    monkeypatch.setattr(jsonld_values._Flattener, "leaf", lambda *_: None)
+    assert quick == [*map(flattened, documents)]
