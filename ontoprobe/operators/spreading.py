@@ -6,20 +6,40 @@ compressed size. Statements compress some thirty-fold, so either table can take
 
 from pyspark.sql import DataFrame
 
-from ontoprobe.session import shuffle_partitions
+from ontoprobe.operators.scratch import materialize
+from ontoprobe.session import overriding, shuffle_partitions
 
 # About half a million statements in Parquet. This decides only how the work is spread.
 STORED_BYTES_PER_TASK = 4 << 20
 # More tasks than this are used only if the session has more shuffle partitions.
 _MANY_TASKS = 20_000
+# Sorting rows takes less memory than grouping them, so a split may hold the rows of several tasks.
+_TASKS_PER_SPLIT = 4
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over more tasks the larger their tables are. Groupings that include the keys shuffle no more."""
+    return rows.repartition(_task_count(rows), *keys)
+
+
+def in_small_splits(summary: DataFrame, rows: DataFrame) -> DataFrame:
+    """A summary of ``spread_by(rows)``, computed now and from small input splits if the rows go to many tasks.
+
+    For many tasks, Spark sorts the output of a split in memory instead of streaming it to their files. A split of
+    the usual size unpacks to gigabytes. No split is smaller than a Parquet row group.
+    """
+    spark = rows.sparkSession
+    if _task_count(rows) <= int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200")):
+        return summary
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": _TASKS_PER_SPLIT * STORED_BYTES_PER_TASK}):
+        return materialize(summary)
+
+
+def _task_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     stored = sum(tables.apply(number).stats().sizeInBytes() for number in range(tables.size()))
     if stored >= spark._jconf.defaultSizeInBytes():
-        return rows.repartition(shuffle_partitions(spark), *keys)
+        return shuffle_partitions(spark)
     tasks = min(stored // STORED_BYTES_PER_TASK + 1, max(_MANY_TASKS, shuffle_partitions(spark)))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    return max(tasks, spark.sparkContext.defaultParallelism)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontoprobe.operators.spreading import spread_by
+from ontoprobe.operators.spreading import in_small_splits, spread_by
 from ontoprobe.vocabulary import RDF, XSD
 
 TRIPLE = ("s", "s_kind", "p", "o", "o_kind", "o_datatype", "o_lang")
@@ -58,7 +58,7 @@ def triple_counts(documents: DataFrame, quads: DataFrame) -> DataFrame:
         .select("doc_id", "in_default_graph")
     )
     graphs = quads.where("g IS NOT NULL").select("doc_id", "g").distinct()
-    return (
+    counts = (
         triples.unionByName(graphs, allowMissingColumns=True)
         .unionByName(documents.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
@@ -68,6 +68,7 @@ def triple_counts(documents: DataFrame, quads: DataFrame) -> DataFrame:
             F.count("g").alias("named_graphs"),
         )
     )
+    return in_small_splits(counts, quads)
 
 
 def is_ground() -> Column:

@@ -3,17 +3,19 @@
 import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ontoprobe.operators import joins, spreading
-from ontoprobe.operators.statements import compact_statements
+from ontoprobe.operators.statements import compact_statements, triple_counts
 from ontoprobe.plans import audit, quality, stages, statements
 from ontoprobe.readers import turtle
 from ontoprobe.readers.documents import run_readers
 from ontoprobe.readers.helpers.scopes import scopes_of_all
 from ontoprobe.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, bag
-from tests.support.tables import START, write_tables
+from tests.support.tables import START, arrow_table, write_tables
 
 
 def statement_steps(result) -> list[str]:
@@ -93,3 +95,11 @@ def test_triples_are_spread_before_they_are_counted(spark, awkward_dir):
 
 def test_documents_are_audited_in_small_batches(spark, crowded_dir):
     assert bag(audit.audit_iris(spark, crowded_dir).select("triple_count")) == {(1,): 3000, (0,): 12_000}
+
+
+def test_triples_for_many_tasks_are_counted_from_small_splits(spark, tmp_path, monkeypatch):
+    rows = [(1, n, f"a:{n}", "iri", "a:p", "x", "literal") for n in range(4000)]
+    pq.write_table(arrow_table("quads", rows), path := tmp_path / "quads.parquet", row_group_size=500)
+    monkeypatch.setattr(spreading, "STORED_BYTES_PER_TASK", path.stat().st_size // 201)
+    by_split = read_table(spark, str(tmp_path), "quads").withColumn("doc_id", F.spark_partition_id())
+    assert bag(triple_counts(spark.range(0).toDF("doc_id"), by_split).select("triple_count")) == {(500,): 8}
