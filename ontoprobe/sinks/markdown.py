@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ontoprobe.functions.columns import let
 from ontoprobe.functions.numbers import DIGITS, general_format
 from ontoprobe.functions.text import natural_order
 from ontoprobe.operators.joins import join_lookup
@@ -119,7 +120,8 @@ def _record() -> Column:
 
 
 def _one_line(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, r"\r\n?|\n", " "))
+    has_breaks = text.contains("\n") | text.contains("\r")
+    return F.trim(F.when(has_breaks, F.regexp_replace(text, r"\r\n?|\n", " ")).otherwise(text))
 
 
 def _shown(index: Column, column: Column) -> Column:
@@ -134,11 +136,13 @@ def _shown(index: Column, column: Column) -> Column:
 
 
 def _padded(text: Column, column: Column) -> Column:
-    space = F.lit(" ")
-    aligned = F.when(column["right_aligned"], F.lpad(text, column["width"], space)).otherwise(
-        F.rpad(text, column["width"], space)
-    )
-    return F.concat(space, aligned, space)
+    # "lpad" and "rpad" would copy the spaces one at a time, and they are most of a wide table.
+    def aligned(shown: Column) -> Column:
+        space = F.lit(" ")
+        fill = F.repeat(space, column["width"] - F.length(shown) + 1)
+        return F.when(column["right_aligned"], F.concat(fill, shown, space)).otherwise(F.concat(space, shown, fill))
+
+    return let(text, aligned)
 
 
 def _rule(column: Column, _index: Column) -> Column:

@@ -18,7 +18,7 @@ from ontoprobe.sources.folders import list_folder, plan_splits
 from ontoprobe.sources.packed_files import unpack_files
 from ontoprobe.storage import read_whole_records
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_FIELD = r'(?:"(?:(?>[^"]+)|"")*+"|(?>[^",\r\n]*))'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 # From the first misplaced quote on, the text is matched outside the group and gives one empty record.
 _NEXT_RECORD = rf"\G[\r\n]*+(?!\z)(?:({_RECORD})(?:[\r\n]|\z)|(?s:.++))"

@@ -107,7 +107,7 @@ def read_file_lines(files: DataFrame, keep_marks: bool = False) -> DataFrame:
     text = F.decode("body", "ISO-8859-1")
     if not keep_marks:
         text = F.when(F.col("skipped") == 0, F.regexp_replace(text, r"\A\xEF\xBB\xBF", "")).otherwise(text)
-    lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?+|\n|\z)"), 1)
+    lines = F.regexp_extract_all(text, F.lit(r"(?!\z)((?>[^\r\n]*))(?:\r\n?+|\n|\z)"), 1)
     return (
         read_line_runs(files)
         .select(*files.columns, "skipped", F.posexplode(lines))

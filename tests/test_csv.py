@@ -18,6 +18,7 @@ from ontoprobe.sources.tables import read_table
 from tests.support import csv_rules
 from tests.support.compare import bag
 from tests.support.files import part_texts, write_files
+from tests.support.plans import executed_plans
 from tests.support.tables import START, read_rows, write_tables
 
 
@@ -205,3 +206,12 @@ def test_logged_and_uploaded_audits_are_united_with_their_repeats(spark, tmp_pat
     text = ",".join(REQUIRED) + "\nc,text/n3,200,TRUE,3" * 2 + "\nc,text/n3,200,maybe,3"
     data_dir = write_tables(tmp_path, audit_log=[(1, 1, START, *logged)] * 2, csv_files=[(1, "a.csv", text)])
     assert bag(stages.union_audits(spark, data_dir)) == {logged: 2, uploaded: 2}
+
+
+def test_wide_cells_are_padded_in_one_piece(spark):
+    text = f'name,n\n{"é" * 5000},1\n"ü\r\nb",1234\n'
+    tables = csv_tables.parse_csv(spark.createDataFrame([(1, text)], "csv_id BIGINT, csv_text STRING"))
+    with executed_plans(spark) as plans:
+        lines = {row.line_no: row.line_text for row in render_markdown(tables).collect()}
+    assert (lines[3], lines[4]) == (f"| {'é' * 5000} |    1 |", f"| {'ü b':<5000} | 1234 |")
+    assert plans and not any(re.search(r"\b[lr]pad\(", plan) for plan in plans)
