@@ -44,12 +44,12 @@ def fetch_contexts(documents: DataFrame, source: ContextSource, output: str) ->
     a ``reason`` for the rest. Returns per URL its ``outcome``, stored ``body``, ``depth`` (1 if a document names it)
     and the number of ``documents`` that reach it.
     """
-    named = materialize(named_contexts(documents))
+    named = named_contexts(documents)
     wanted, levels, includes = materialize(named.select("url").distinct()), [], []
     while not levels or not wanted.isEmpty():
         levels.append(materialize(_judged(source(wanted)).withColumn("depth", F.lit(len(levels) + 1))))
         usable = levels[-1].where("outcome = 'stored'").selectExpr("url AS doc_id", "url AS base_iri", "body")
-        includes.append(materialize(named_contexts(usable)))
+        includes.append(named_contexts(usable))
         fetched = reduce(DataFrame.union, levels)
         wanted = materialize(includes[-1].select("url").distinct().join(fetched, "url", "left_anti"))
 

@@ -86,6 +86,6 @@ def _outdated(stored: DataFrame, states: DataFrame) -> DataFrame:
 def _parsed(responses: DataFrame, wanted: DataFrame, contexts: DataFrame | None, states: DataFrame) -> DataFrame:
     staged = stage_bodies(responses, wanted)
     named = jsonld.named_contexts(staged.where(F.col("rdf_format").isin(*jsonld.SYNTAXES)))
-    used = join_lookup(named, states, "url", "left", costly_rows=True).groupBy("doc_id")
+    used = join_lookup(named, states, "url", "left").groupBy("doc_id")
     listed = used.agg(F.collect_set(F.struct("url", "state")).alias("contexts"))
     return inspect_staged(wanted, staged, contexts).join(listed, "doc_id", "left")

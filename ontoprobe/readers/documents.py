@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoprobe.functions.columns import null_text
+from ontoprobe.operators.flat_map import DOCUMENT_BATCHES
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.operators.statements import TRIPLE, normalize_literals
 from ontoprobe.readers import jsonld, lines, rdfxml, turtle
@@ -21,11 +22,6 @@ _SMALLER_TASKS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.files.maxPartitionBytes": "16m",
 }
-# A row is a whole document, and Python needs many times its bytes for it. Spark would send 10,000 at a time.
-_SMALLER_BATCHES = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": 256,
-    "spark.sql.execution.arrow.maxBytesPerBatch": 1 << 20,
-}
 
 
 def stage_by_syntax(documents: DataFrame) -> DataFrame:
@@ -65,7 +61,7 @@ def read_statements(
 
 def run_readers(frame: DataFrame) -> DataFrame:
     """Materialise ``read_statements`` or what is derived from it, so that each document is parsed once."""
-    with overriding(frame.sparkSession, _SMALLER_TASKS | _SMALLER_BATCHES):
+    with overriding(frame.sparkSession, _SMALLER_TASKS | DOCUMENT_BATCHES):
         return materialize(frame)
 
 

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from ontoprobe.functions.columns import null_text
 from ontoprobe.functions.urls import SCHEME, is_absolute, resolve_reference
 from ontoprobe.operators.closure import transitive_closure
-from ontoprobe.operators.flat_map import flat_map
+from ontoprobe.operators.flat_map import DOCUMENT_BATCHES, flat_map
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
 from ontoprobe.readers.helpers.json_text import context_references, load_json
 from ontoprobe.readers.helpers.jsonld_context import RemoteContexts
 from ontoprobe.readers.helpers.jsonld_values import COLUMNS, value_rows
 from ontoprobe.readers.terminals import IRI_CHARACTER, LANGUAGE
+from ontoprobe.session import overriding
 from ontoprobe.storage import read_chunks
 from ontoprobe.vocabulary import RDF, XSD
 
@@ -226,7 +227,7 @@ def _bytes_in(contexts: DataFrame) -> int:
 
 
 def named_contexts(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``url`` of each context that a ``body`` names. A body that is not JSON names none."""
+    """Store ``doc_id`` and the ``url`` of each context that a ``body`` names. A body that is not JSON names none."""
 
     def references(body: bytes | str | None, stored_at: str | None = None) -> list[tuple]:
         try:
@@ -237,14 +238,16 @@ def named_contexts(documents: DataFrame) -> DataFrame:
 
     arguments = [name for name in ("body", "stored_at") if name in documents.columns]
     found = flat_map(documents, ["doc_id", "base_iri"], references, arguments, "reference STRING")
-    return found.select("doc_id", resolve_reference(F.col("base_iri"), F.col("reference")).alias("url"))
+    named = found.select("doc_id", resolve_reference(F.col("base_iri"), F.col("reference")).alias("url"))
+    with overriding(documents.sparkSession, DOCUMENT_BATCHES):
+        return materialize(named)
 
 
 def _with_reachable_contexts(documents: DataFrame, contexts: DataFrame) -> DataFrame:
     includes = named_contexts(contexts.selectExpr("url AS doc_id", "url AS base_iri", "body"))
     reachable = transitive_closure(includes.toDF("source", "target")).selectExpr("source AS named", "target AS url")
     reachable = reachable.unionByName(contexts.selectExpr("url AS named", "url"))
-    named = materialize(named_contexts(documents).toDF("doc_id", "named"))
+    named = named_contexts(documents).toDF("doc_id", "named")
     needed = materialize(join_lookup(named, reachable, "named").select("doc_id", "url").distinct())
     own = F.map_from_entries(F.collect_list(F.struct("url", "body"))).alias("own")
     return documents.join(join_lookup(needed, contexts, "url").groupBy("doc_id").agg(own), "doc_id", "left")

@@ -1,7 +1,9 @@
 """JSON-LD. The contexts and the faulty documents are made up for the tests."""
 
+import gc
 import json
 import random
+import tracemalloc
 
 import pytest
 
@@ -252,3 +254,45 @@ def test_plain_values_give_the_rows_of_any_other_object(monkeypatch):
     quick = [*map(flattened, documents)]
     monkeypatch.setattr(jsonld_values._Flattener, "leaf", lambda *_: None)
     assert quick == [*map(flattened, documents)]
+
+
+def property_under(url: str, remote: RemoteContexts) -> str | None:
+    """What the term ``p0`` stands for in a document that names this context."""
+    body = json.dumps({"@context": url, "p0": 1}).encode()
+    return [*jsonld_values.value_rows(E, body, remote, 0)][-1][3]
+
+
+def context_text(namespace: str, terms: int = 1, padding: int = 0) -> str:
+    return json.dumps({"@context": {f"p{n}": f"{namespace}#p{n}" for n in range(terms)}}) + " " * padding
+
+
+@pytest.mark.parametrize(
+    "count, terms, padding", [(200, 10, 0), (6, 10_000, 0), (10, 1, 200_000)], ids=["many", "large", "padded"]
+)
+def test_memory_does_not_grow_with_the_contexts_that_a_task_meets(count, terms, padding):
+    compiled = {}
+
+    def bytes_held_after(numbers: range) -> int:
+        for url in (f"http://c/{n}" for n in numbers):
+            remote = RemoteContexts({url: context_text(url, terms, padding)}, compiled)
+            assert property_under(url, remote) == f"{url}#p0"
+        gc.collect()
+        return tracemalloc.get_traced_memory()[0]
+
+    tracemalloc.start()
+    try:
+        halfway, at_the_end = bytes_held_after(range(count)), bytes_held_after(range(count, 2 * count))
+    finally:
+        tracemalloc.stop()
+    assert at_the_end < 1.2 * halfway
+
+
+def test_a_popular_context_is_compiled_once_and_a_forgotten_one_again():
+    urls = [f"http://c/{n}" for n in range(300)]
+    remote = RemoteContexts({url: context_text(url) for url in (E, *urls)}, {})
+    assert property_under(E, remote) == f"{E}#p0"
+    popular = remote.compiled[E]
+    for url in 2 * urls:
+        assert url not in remote.compiled
+        assert (property_under(url, remote), property_under(E, remote)) == (f"{url}#p0", f"{E}#p0")
+    assert remote.compiled[E] is popular

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ontoprobe.operators import joins, spreading
 from ontoprobe.operators.statements import compact_statements, triple_counts
 from ontoprobe.plans import audit, quality, stages, statements
-from ontoprobe.readers import turtle
+from ontoprobe.readers import jsonld, turtle
 from ontoprobe.readers.documents import run_readers
 from ontoprobe.readers.helpers.scopes import scopes_of_all
 from ontoprobe.sources.tables import read_table
@@ -103,3 +103,25 @@ def test_triples_for_many_tasks_are_counted_from_small_splits(spark, tmp_path, m
     monkeypatch.setattr(spreading, "STORED_BYTES_PER_TASK", path.stat().st_size // 201)
     by_split = read_table(spark, str(tmp_path), "quads").withColumn("doc_id", F.spark_partition_id())
     assert bag(triple_counts(spark.range(0).toDF("doc_id"), by_split).select("triple_count")) == {(500,): 8}
+
+
+def test_documents_with_their_own_contexts_are_audited_in_small_batches(spark, tmp_path, monkeypatch):
+    """Made-up traffic with 3,000 documents and as many contexts, and Python steps that refuse a large batch."""
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def few(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if len(batch) > 256:
+            raise MemoryError(f"{len(batch)} documents at once")
+        return batch
+
+    def map_few(rows, step, schema):
+        return map_in_arrow(rows, lambda batches: step(map(few, batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", map_few)
+    monkeypatch.setattr(jsonld, "BROADCAST_CONTEXT_BYTES", 0)
+    lines, media_type = [(n, f"http://a.example/{n}/") for n in range(3000)], "application/ld+json"
+    exchanges = [(n, START, url, media_type, 200, None, media_type, b'{"@context": "c", "p": 1}') for n, url in lines]
+    contexts = [(url + "c", '{"@context": {"p": "a:p"}}') for _, url in lines]
+    data_dir = write_tables(tmp_path, iri_lines=lines, exchanges=exchanges, jsonld_contexts=contexts)
+    assert bag(audit.audit_iris(spark, data_dir).select("triple_count")) == {(1,): 3000, (0,): 12_000}
