@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontoprobe import filesystem
@@ -11,7 +11,6 @@ from ontoprobe.functions.media import media_type, registered_syntax
 from ontoprobe.operators.audit import Responses, accept_position
 from ontoprobe.operators.flat_map import flat_map
 from ontoprobe.operators.inspection import ingest_staged, inspect_staged, stage_responses
-from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize, scratch_path
 from ontoprobe.readers.documents import stage_by_syntax
 from ontoprobe.readers.files import read_document_files
@@ -41,17 +40,17 @@ def fill_missing_syntaxes(responses: Responses, output: str, contexts: DataFrame
     an earlier run are replaced; a file that is not written again is listed as retired, and never deleted.
     """
     spark = responses.probes.sparkSession
-    statements, status = ingest_staged(*stage_responses(responses.documents, responses.reached), contexts)
-    gaps = materialize(_gaps(materialize(responses.probes.join(status.drop("rdf_format"), "exchange_id", "left"))))
+    parsed = ingest_staged(*stage_responses(responses.documents, responses.reached), contexts)
+    gaps = materialize(_gaps(responses.probes.join(parsed.status.drop("rdf_format"), "exchange_id", "left")))
 
     wanted = gaps.select("doc_id", "rdf_format", "triple_count").distinct()
     wanted = materialize(wanted.withColumn("file_path", _named(F.hex("doc_id"))))
-    triples = materialize(join_lookup(statements.where("g IS NULL"), wanted, "doc_id", "left_semi"))
+    triples = materialize(parsed.statements(wanted).where("g IS NULL"))
     drafts, refused = write_graphs(triples, wanted, scratch_path(spark, "drafts"))
-    verdicts = materialize(_checked(materialize(drafts)).unionByName(refused, allowMissingColumns=True))
+    verdicts = _checked(materialize(drafts)).unionByName(refused, allowMissingColumns=True)
 
     repairs = gaps.join(verdicts.select("doc_id", "rdf_format", "uri", "reason"), ["doc_id", "rdf_format"])
-    repairs = repairs.withColumn("file_name", F.when(F.isnull("reason"), _named(_stem(F.col("iri")))))
+    repairs = materialize(repairs.withColumn("file_name", F.when(F.isnull("reason"), _named(_stem(F.col("iri"))))))
     folder = filesystem.qualified(spark, f"{output}/files")
     _publish(repairs.where("reason IS NULL"), folder)
     listed = repairs.select("iri", "accept_header", "source_accept", "triple_count", "file_name", "reason")
@@ -65,12 +64,14 @@ def fill_missing_syntaxes(responses: Responses, output: str, contexts: DataFrame
 def _gaps(probes: DataFrame) -> DataFrame:
     """The probes to repair, with the ``rdf_format`` that each asks for and the document of its IRI's source."""
     source = F.struct(accept_position(), F.col("accept_header").alias("source_accept"), "doc_id", "triple_count")
-    sources = probes.where("parsed_successfully").groupBy("iri").agg(F.min(source).alias("source"))
+    # An IRI has one probe for each media type, so the windows stay small.
+    first_parsed = F.min(F.when(F.col("parsed_successfully"), source)).over(Window.partitionBy("iri"))
     is_served = F.col("parsed_successfully") & (media_type("content_type") == F.col("accept_header"))
     return (
-        probes.where(~is_served.eqNullSafe(True))
-        .select("iri", "accept_header", registered_syntax(F.col("accept_header")).alias("rdf_format"))
-        .join(sources.select("iri", "source.source_accept", "source.doc_id", "source.triple_count"), "iri")
+        probes.where("iri IS NOT NULL")
+        .withColumns({"source": first_parsed, "rdf_format": registered_syntax(F.col("accept_header"))})
+        .where(F.isnotnull("source") & ~is_served.eqNullSafe(True))
+        .select("iri", "accept_header", "rdf_format", "source.source_accept", "source.doc_id", "source.triple_count")
     )
 
 

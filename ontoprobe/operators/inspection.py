@@ -28,6 +28,26 @@ class Ingested(NamedTuple):
     """Every input row without its body, plus the ``OUTCOME`` columns and ``stored_statements``."""
 
 
+class ParsedDocuments(NamedTuple):
+    rows: DataFrame
+    """The stored ``distinct_statements`` of all documents, valid or not."""
+    errors: DataFrame
+    """Their ``first_errors``."""
+    status: DataFrame
+    """As in ``Ingested``."""
+
+    def statements(self, documents: DataFrame | None = None) -> DataFrame:
+        """As in ``Ingested``, for all documents or for those that a stored table names by ``doc_id``."""
+        if documents is None:
+            kept = valid_statements(self.rows, self.errors)
+        else:
+            # Invalid documents leave the list instead, so the statements meet a single join. It is between stored
+            # tables, where adaptive execution splits a large document.
+            valid = materialize(valid_statements(documents.select("doc_id"), self.errors).distinct())
+            kept = self.rows.join(valid, "doc_id", "left_semi")
+        return kept.select("doc_id", "stmt_pos", *TRIPLE, "g")
+
+
 def is_success() -> Column:
     """Only a complete response with status 200 is worth parsing; 203 and 206 are not."""
     return F.expr("status_code = 200 AND error_text IS NULL")
@@ -52,14 +72,16 @@ def ingest(documents: DataFrame, contexts: DataFrame | None = None) -> Ingested:
     """Parse what ``read_statements`` takes, in any mix of syntaxes, once, and keep the statements."""
     staged = stage_by_syntax(documents)
     listed = with_part_columns(staged).where("skipped = 0").drop("body", "skipped", "stored_at", "part")
-    return ingest_staged(listed, staged, contexts)
+    parsed = ingest_staged(listed, staged, contexts)
+    return Ingested(parsed.statements(), parsed.status)
 
 
-def ingest_staged(listed: DataFrame, staged: DataFrame, contexts: DataFrame | None = None) -> Ingested:
+def ingest_staged(listed: DataFrame, staged: DataFrame, contexts: DataFrame | None = None) -> ParsedDocuments:
     """``ingest`` for documents from ``stage_by_syntax``, with a status for each listed ``doc_id, rdf_format``."""
-    parsed = run_readers(distinct_statements(read_statements(staged, contexts)))
-    statements = valid_statements(parsed, first_errors(parsed)).select("doc_id", "stmt_pos", *TRIPLE, "g")
-    return Ingested(statements, _with_outcome(listed, _summarize(parsed)))
+    rows = run_readers(distinct_statements(read_statements(staged, contexts)))
+    summaries = _summarize(rows)
+    # A summary has the first fault of its document, which saves searching the statements again.
+    return ParsedDocuments(rows, first_errors(summaries.select("doc_id", "fault.*")), _with_outcome(listed, summaries))
 
 
 def inspect_staged(listed: DataFrame, staged: DataFrame, contexts: DataFrame | None = None) -> DataFrame:

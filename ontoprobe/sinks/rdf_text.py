@@ -64,21 +64,21 @@ def write_graphs(triples: DataFrame, wanted: DataFrame, folder: str) -> WrittenG
     is_xml = F.col("rdf_format").eqNullSafe("xml")
     any_xml, any_other = wanted.select(F.bool_or(is_xml), F.bool_or(~is_xml)).first()
     in_xml, elsewhere = obstacle("xml") if any_xml else null_text(), obstacle("nt") if any_other else null_text()
-    reasons = triples.select("doc_id", in_xml.alias("in_xml"), elsewhere.alias("elsewhere"))
-    reasons = reasons.where("coalesce(in_xml, elsewhere) IS NOT NULL").groupBy("doc_id")
-    reasons = reasons.agg(F.min("in_xml").alias("in_xml"), F.min("elsewhere").alias("elsewhere"))
+    obstacles = {"in_xml": in_xml, "elsewhere": elsewhere}
+    descriptions = _descriptions(triples, obstacles)
+    graphs = descriptions.groupBy("doc_id").agg(F.min("place").alias("first_place"), *map(_least, obstacles))
     reason = "if(rdf_format = 'xml', in_xml, elsewhere) AS reason"
-    judged = materialize(wanted.join(reasons, "doc_id", "left").selectExpr(*wanted.columns, reason))
+    judged = materialize(wanted.join(graphs, "doc_id", "left").selectExpr(*wanted.columns, "first_place", reason))
 
-    descriptions, writable = _descriptions(triples), judged.where("reason IS NULL").drop("reason")
-    firsts = descriptions.groupBy("doc_id").agg(F.min("place").alias("first_place"))
-    bodies = join_lookup(descriptions, materialize(writable.join(firsts, "doc_id")), "doc_id")
+    writable = judged.where("reason IS NULL").drop("reason")
+    bodies = join_lookup(descriptions.drop(*obstacles), writable, "doc_id")
     head, tail = (translate(F.col("rdf_format"), {name: ends[n] for name, ends in _FRAMES.items()}) for n in (0, 1))
     frames = writable.select("file_path", F.posexplode(F.array(head, F.lit(None), tail)).alias("section", "frame"))
     rows = bodies.withColumn("section", F.lit(1)).unionByName(frames.dropna(), allowMissingColumns=True)
     ordered = in_file_order(rows, "file_path", "section", "place")
     files = write_texts(ordered.select("file_path", F.coalesce("frame", _description()).alias("line_text")), folder)
-    return WrittenGraphs(writable.join(files, "file_path"), judged.where("reason IS NOT NULL"))
+    written, refused = writable.join(files, "file_path"), judged.where("reason IS NOT NULL")
+    return WrittenGraphs(written.drop("first_place"), refused.drop("first_place"))
 
 
 def obstacle(syntax: str) -> Column:
@@ -109,16 +109,24 @@ def quoted(text: Column) -> Column:
     return F.concat(F.lit('"'), _escaped(text, _STRING_ESCAPES), F.lit('"'))
 
 
-def _descriptions(triples: DataFrame) -> DataFrame:
-    """The ``values`` of each subject, types first and then by predicate, and its ``place`` in the document."""
+def _descriptions(triples: DataFrame, obstacles: dict[str, Column]) -> DataFrame:
+    """The ``values`` of each subject, types first and then by predicate, and its ``place`` in the document.
+
+    The same pass finds the least of each of the ``obstacles`` among those triples.
+    """
     subject = ["doc_id", "s", "s_kind"]
     large = materialize(triples.groupBy(*subject).count().where(F.col("count") > TRIPLES_PER_DESCRIPTION))
     share = F.expr(f"coalesce(pmod(xxhash64(p, o), count DIV {TRIPLES_PER_DESCRIPTION} + 1), 0) AS share")
     labels = {end: F.expr(f"if({end}_kind = 'bnode', concat('_:b', hex({end})), {end})") for end in "so"}
     value = F.struct(F.col("p") != RDF + "type", "p", "o", "o_kind", "o_datatype", "o_lang")
-    gathered = join_lookup(triples, large, subject, "left").withColumns(labels).groupBy(*subject, share)
-    gathered = gathered.agg(F.min("stmt_pos").alias("stmt_pos"), F.sort_array(F.collect_list(value)).alias("values"))
-    return materialize(gathered.select(*subject, "values", F.struct("stmt_pos", "s", "share").alias("place")))
+    gathered = join_lookup(triples, large, subject, "left").withColumns(obstacles | labels).groupBy(*subject, share)
+    gathered = gathered.agg(F.sort_array(F.collect_list(value)).alias("values"), *map(_least, ["stmt_pos", *obstacles]))
+    place = F.struct("stmt_pos", "s", "share").alias("place")
+    return materialize(gathered.select(*subject, "values", place, *obstacles))
+
+
+def _least(name: str) -> Column:
+    return F.min(name).alias(name)
 
 
 @cache

@@ -1,12 +1,17 @@
 """Ontologies written in the syntaxes that their IRIs fail to serve. The awkward documents are made up."""
 
 import json
+import re
 import time
 from xml.etree import ElementTree
 
 from pyspark.sql import functions as F
 
 from ontoprobe.cli import main
+from ontoprobe.jobs import syntax_repair
+from ontoprobe.operators.audit import recorded_responses
+from ontoprobe.operators.inspection import ingest_staged, stage_responses
+from ontoprobe.operators.redirects import RecordedWeb
 from ontoprobe.plans.audit import audit_iris
 from ontoprobe.plans.publishing import fill_missing_syntaxes
 from ontoprobe.sinks import rdf_text
@@ -15,6 +20,7 @@ from tests.support import turtle
 from tests.support.compare import bag
 from tests.support.files import write_files
 from tests.support.graphs import PREFIXES, graph, isomorphic, read_all
+from tests.support.plans import executed_plans
 from tests.support.tables import START, frame, write_tables
 from tests.support.web import HOST
 
@@ -106,6 +112,37 @@ def test_sources_gaps_and_a_second_run(spark, tmp_path):
     assert (tmp_path / "out/files" / as_turtle).read_text().endswith(" .\n\n<a:s>\n    <a:p> <a:o> .\n")
 
 
+def test_no_table_of_statements_is_read_more_than_twice(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1000)
+    configure("spark.sql.maxMetadataStringLength", 2000)
+    exchanges = served(("a", XML, TURTLE, PREFIXES + GRAPHS["hub"]), ("a", N3, N3, "<a:s> <a:p> <a:o> . <cut"))
+    data_dir = write_tables(tmp_path, exchanges=exchanges, iri_lines=[(1, HOST + "a")])
+    with executed_plans(spark) as plans:
+        assert [row.triple_count for row in fill_missing_syntaxes(spark, data_dir).collect()] == [50] * 5
+    stored = {table for plan in plans for table in re.findall(r"(table-\w+), false, Parquet, .*\bo_kind, ", plan)}
+    assert [sum(f"{table}]\n" in plan for plan in plans) for table in stored] == [2, 2]
+
+
+def test_null_and_repeated_iris(spark, tmp_path):
+    web = RecordedWeb(frame(spark, "exchanges", served(("a", TURTLE, TURTLE, "<a:s> <a:p> <a:o> ."))))
+    iris = frame(spark, "iri STRING", [(HOST + "a",), (HOST + "a",), (HOST + "a#",), (None,)])
+    responses = recorded_responses(iris, web)
+    nameless = responses.probes.withColumn("iri", F.nullif("iri", F.lit(HOST + "a#")))
+    index = syntax_repair.fill_missing_syntaxes(responses._replace(probes=nameless), str(tmp_path)).index
+    expected = {(HOST + "a", accept, TURTLE, 1, None): 2 for accept in (XML, JSON_LD, N_TRIPLES, N3)}
+    assert bag(index.drop("file_name")) == expected
+
+
+def test_statements_of_chosen_documents_leave_out_the_invalid(spark):
+    bodies = ["<a:s> <a:p> 0 .", "<a:s> <a:p> 1 . <cut", "<a:s> <a:p> 2 .", ""]
+    exchanges = frame(spark, "exchanges", served(*((str(n), TURTLE, TURTLE, body) for n, body in enumerate(bodies))))
+    listed, staged = stage_responses(exchanges)
+    parsed, chosen = ingest_staged(listed, staged), listed.where("exchange_id != 2").select("doc_id")
+    chosen = chosen.union(chosen).union(frame(spark, "doc_id BINARY", [(None,)]))
+    assert bag(parsed.statements(chosen).select("o")) == bag([("0",)])
+    assert bag(parsed.statements().select("o")) == bag([("0",), ("2",)])
+
+
 def test_the_repairs_follow_from_the_audit(spark, sample_dir):
     probes, expected = {(row.iri, row.accept_header): row for row in audit_iris(spark, sample_dir).collect()}, []
     for (iri, accept), row in probes.items():
