@@ -15,11 +15,14 @@ from ontoprobe import filesystem
 from ontoprobe.functions.text import natural_order
 from ontoprobe.operators.flat_map import flat_map
 from ontoprobe.operators.scratch import materialize, scratch_path
-from ontoprobe.session import shuffle_partitions
+from ontoprobe.session import overriding, shuffle_partitions
 from ontoprobe.sources.folders import list_folder
-from ontoprobe.storage import read_chunks, write_chunks
+from ontoprobe.storage import CHUNK_BYTES, is_reachable, read_chunks, write_chunks
 
 _WRITTEN_BY_SPARK = re.compile(r"\.?part-\d.*|\.?_(?:SUCCESS|temporary|started|committed).*|\.spark-staging-.*|\w+=.*")
+# How Spark names the folder of a partition: the characters that it escapes, and what stands for a null or empty value.
+_FOLDER_ESCAPES = {code: f"%{code:02X}" for code in (*range(1, 32), *b"\"#%'*/:=?[\\]^{\x7f")}
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
@@ -46,7 +49,11 @@ def write_lines(lines: DataFrame, path: str, folder_by: str | None = None) -> No
     """
     folders = [folder_by] if folder_by else []
     ordered = in_file_order(lines, folder_by, "line_no") if folder_by else lines.orderBy("line_no")
-    replacing(ordered.select(*folders, "line_text"), path).partitionBy(*folders).format("text").save()
+    texts = ordered.select(*folders, "line_text")
+    if folder_by and is_reachable(folder := filesystem.qualified(lines.sparkSession, path)):
+        _write_partitions(texts, folder, folder_by)
+    else:
+        replacing(texts, path).partitionBy(*folders).format("text").save()
 
 
 def in_file_order(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -114,6 +121,33 @@ def write_texts(ordered: DataFrame, folder: str) -> DataFrame:
     return written.where("is_whole").drop("is_whole").union(_join_parts(written.where("NOT is_whole"), folder, ""))
 
 
+def _write_partitions(ordered: DataFrame, folder: str, folder_by: str) -> None:
+    """Give the folders and texts of Spark's partitioned writer, with each task putting its parts in place itself.
+
+    That writer would stage a folder and a checksum for every text, and have the machine that runs the job move them one
+    by one. Here it gets no rows: it only clears the earlier output before the tasks start, and marks their success.
+    """
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+        values, lines = pc.run_end_encode(batch["value"]), batch["line"].to_pylist()
+        ends = values.run_ends.to_pylist()
+        for value, start, end in zip(values.values.to_pylist(), [0, *ends], ends):
+            yield f"{folder_by}={value.translate(_FOLDER_ESCAPES)}", b"".join(lines[start:end])
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Another attempt of the task has the same rows, and replaces the same parts.
+        part = f"part-{TaskContext.get().partitionId():05}.txt"
+        for name, chunks in groupby(chain.from_iterable(map(runs, batches)), itemgetter(0)):
+            write_chunks(f"{folder}/{name}/{part}", map(itemgetter(1), chunks))
+        return iter(())
+
+    value = F.coalesce(F.nullif(F.col(folder_by).cast("string"), F.lit("")), F.lit(_NO_VALUE))
+    line = F.concat_ws("", "line_text", F.lit("\n")).cast("binary")
+    no_rows = ordered.select(value.alias("value"), line.alias("line")).mapInArrow(write, ordered.schema)
+    with overriding(ordered.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": CHUNK_BYTES}):
+        replacing(no_rows, folder).save(format="text", partitionBy=folder_by, partitionOverwriteMode="static")
+
+
 def _join_parts(parts: DataFrame, folder: str, head: str) -> DataFrame:
     def join(file_path: str, uris: list[str]) -> list[tuple]:
         uri = f"{folder}/{file_path}"

@@ -34,6 +34,16 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, top.rstrip("/") + path
 
 
+def is_reachable(uri: str) -> bool:
+    """Whether the functions here can use the file system of a path. Spark's own sources and sinks know more of them."""
+    try:
+        system, path = _locate(uri)
+        system.get_file_info(path)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def open_file(uri: str) -> pa.NativeFile:
     system, path = _locate(uri)
     return system.open_input_file(path)

@@ -1,9 +1,19 @@
 """Writing many named texts."""
 
+import pytest
+
 from ontoprobe.sinks import output
+from ontoprobe.storage import is_reachable
 from tests.support.compare import bag
+from tests.support.files import part_texts, write_files
 from tests.support.tables import frame
 
+LINES = "name STRING, line_no BIGINT, line_text STRING"
+
+
+def texts_by_folder(path):
+    return {folder.name: "".join(part_texts(folder)) for folder in path.iterdir() if folder.is_dir()}
+
 
 def test_only_texts_that_reach_the_edge_of_a_batch_are_written_twice(spark, tmp_path, monkeypatch, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
@@ -18,3 +28,39 @@ def test_only_texts_that_reach_the_edge_of_a_batch_are_written_twice(spark, tmp_
     listed = written.selectExpr("file_path", "size", "endswith(uri, '/texts/' || file_path)")
     assert bag(listed) == {(name, len(text), True): 1 for name, text in texts.items()}
     assert len(list((tmp_path / "parts").glob("*/*"))) < 50
+
+
+def test_tasks_put_their_parts_in_place_and_nothing_beside_them(spark, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    output.write_lines(frame(spark, LINES, [("gone", 1, "x"), ("short", 1, "x")]), str(tmp_path), folder_by="name")
+    rows = [("short", 1, "y"), *(("long", at, str(at)) for at in range(400))]
+    output.write_lines(frame(spark, LINES, rows[::-1]), str(tmp_path), folder_by="name")
+
+    assert {file.name[:5] for file in tmp_path.glob("name=*/*")} == {"part-"}
+    assert texts_by_folder(tmp_path) == {"name=short": "y\n", "name=long": "".join(f"{at}\n" for at in range(400))}
+    assert len(part_texts(tmp_path / "name=long")) > 1 and (tmp_path / "_SUCCESS").exists()
+
+
+def test_odd_names_and_lines_come_out_as_from_the_built_in_writer(spark, tmp_path, monkeypatch):
+    names = [None, "", "..", "größe.csv.gz", "sub dir/a%41.csv", *(f"a{chr(code)}b" for code in range(1, 128))]
+    lines = [(1, "é\r"), (2, None), (3, ""), (4, "twice"), (4, "twice")]
+    table = frame(spark, LINES, [(name, *line) for name in names for line in lines])
+    output.write_lines(table, str(tmp_path / "by tasks%20"), folder_by="name")
+    monkeypatch.setattr(output, "is_reachable", lambda _: False)
+    output.write_lines(table, str(tmp_path / "built-in"), folder_by="name")
+
+    assert texts_by_folder(tmp_path / "by tasks%20") == texts_by_folder(tmp_path / "built-in")
+    assert len(texts_by_folder(tmp_path / "built-in")) == len(names) - 1
+    assert is_reachable(f"file:{tmp_path}/new") and not is_reachable("unknown://store/folder")
+
+
+def test_no_lines_replace_earlier_texts_but_nothing_foreign(spark, tmp_path):
+    for rows in ([("gone", 1, "x")], []):
+        output.write_lines(frame(spark, LINES, rows), str(tmp_path / "out"), folder_by="name")
+    assert texts_by_folder(tmp_path / "out") == {}
+
+    foreign = write_files(tmp_path / "foreign", {"notes.txt": "keep"})
+    with pytest.raises(FileExistsError):
+        output.write_lines(frame(spark, LINES, [("a", 1, "x")]), foreign, folder_by="name")
+    assert [file.name for file in (tmp_path / "foreign").iterdir()] == ["notes.txt"]
