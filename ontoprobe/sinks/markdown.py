csv_report: spare plain cells the repeated pattern matching

Symptom: Markdown reports spent most of their CPU on splitting, typing and showing single cells.
Evidence: On ten times sf0.1 those three steps took 17.7 of 22.1 raw JVM CPU seconds. Every cell met four or more regular expressions, and was tested for missing values three times just to measure it.
Fix: Type each cell once and reuse that for its widths. Records without quotes, plain integers, short decimals and booleans take a direct route to the same text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1282 -> 372 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 5887 -> 812 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 43 -> 13 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 925 -> 368 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -10,7 +10,7 @@ from ontoprobe.functions.numbers import DIGITS, general_format
 from ontoprobe.functions.text import natural_order
 from ontoprobe.operators.joins import join_lookup
 from ontoprobe.operators.scratch import materialize
-from ontoprobe.sources.csv_tables import TYPE_PATTERNS, CsvTables, describe_columns, describe_parts, is_header
+from ontoprobe.sources.csv_tables import CsvTables, describe_columns, describe_parts, is_header, is_number
 
 # How a missing cell is shown.
 MISSING = "nan"
@@ -20,6 +20,9 @@ MISSING_TEXTS = (
     *(sign + text for text in ("NaN", "nan", "1.#IND", "1.#QNAN") for sign in ("", "-")),
 )
 _RIGHT_ALIGNED = ("integer", "decimal", "empty")
+# Numbers that need neither rounding nor an exponent, and have no plus sign or spare zeros in front.
+_SHORT_INTEGER = rf"\A-?(?:0|[1-9][0-9]{{0,{DIGITS - 1}}})\z"
+_SHORT_FRACTION = rf"\A-?(?:0\.0{{0,3}}[1-9][0-9]{{0,{DIGITS - 1}}}|(?=[0-9]++\.)[1-9][0-9.]{{1,{DIGITS}}}|0\.)0*+\z"
 
 
 def column_layout(tables: CsvTables) -> DataFrame:
@@ -72,22 +75,31 @@ def _present_cells() -> Column:
 
 
 def _rounded(number: Column) -> Column:
-    is_short = number.rlike(rf"\A-?(?:0|[1-9][0-9]{{0,{DIGITS - 1}}})\z")
-    return F.when(is_short, number).otherwise(general_format(number.cast("double")))
+    return (
+        F.when(number.isNull() | number.rlike(_SHORT_INTEGER), number)
+        .when(number.rlike(_SHORT_FRACTION), F.rtrim(F.rtrim(number, F.lit("0")), F.lit(".")))
+        .otherwise(general_format(number.cast("double")))
+    )
 
 
 def _in_full(integer: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(integer, r"\A(?:\+|(-))?0*(?=[0-9])", "$1"), r"\A-0\z", "0")
+    stripped = F.regexp_replace(F.regexp_replace(integer, r"\A(?:\+|(-))?0*(?=[0-9])", "$1"), r"\A-0\z", "0")
+    # As text, whatever starts with a sign or a zero sorts before "1".
+    return F.when((integer >= "1") | (integer == "0"), integer).otherwise(stripped)
+
+
+def _truth_value(boolean: Column) -> Column:
+    # "initcap" would search every cell for Unicode word boundaries.
+    return F.when(F.substring(boolean, 1, 1).isin("t", "T"), "True").when(boolean.isNotNull(), "False")
 
 
 def _lengths() -> dict[str, Column]:
     """The length of a ``cell`` in each way that its column might turn out to be shown."""
     cell = F.col("cell")
-    is_number = cell.rlike(rf"\A{TYPE_PATTERNS['decimal']}\z")
     return {
         "as_text": F.length(_one_line(cell)),
-        "in_full": F.when(is_number, F.length(_in_full(cell))),
-        "as_rounded": F.when(is_number, F.length(_rounded(cell))),
+        "in_full": F.when(is_number(), F.length(_in_full(cell))),
+        "as_rounded": F.when(is_number(), F.length(_rounded(cell))),
     }
 
 
@@ -129,7 +141,7 @@ def _shown(index: Column, column: Column) -> Column:
     text = (
         F.when(column["is_rounded"], _rounded(cell))
         .when(column["column_type"] == "integer", _in_full(cell))
-        .when(column["column_type"] == "boolean", F.initcap(cell))
+        .when(column["column_type"] == "boolean", _truth_value(cell))
         .otherwise(_one_line(cell))
     )
     return F.coalesce(text, F.lit(MISSING))

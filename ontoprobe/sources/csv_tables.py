@@ -25,6 +25,7 @@ _NEXT_RECORD = rf"\G[\r\n]*+(?!\z)(?:({_RECORD})(?:[\r\n]|\z)|(?s:.++))"
 
 # Column types in order of preference, with the cells that fit each. Anything else is text.
 TYPE_PATTERNS = {"boolean": "(?i)true|false", "integer": "[+-]?[0-9]++", "decimal": r"[+-]?[0-9]++(?:\.[0-9]++)?"}
+_TYPE_BITS = {name: 1 << bit for bit, name in enumerate(TYPE_PATTERNS)}
 
 
 class CsvTables(NamedTuple):
@@ -129,15 +130,16 @@ def describe_columns(tables: CsvTables, **largest: Column) -> DataFrame:
 
     For each of ``largest``, an expression of a non-missing ``cell``, a column also gets the largest value.
     """
-    cells = tables.records.select("csv_id", F.posexplode("cells").alias("pos", "cell")).where("cell IS NOT NULL")
-    return _name_columns(tables.readable, cells.groupBy("csv_id", "pos").agg(*_tallies(largest)), *largest)
+    # An inner explode would work out derived ``cells`` twice more, only to see whether there are any.
+    cells = tables.records.select("csv_id", F.posexplode_outer("cells").alias("pos", "cell")).where("cell IS NOT NULL")
+    return _name_columns(tables.readable, _with_fits(cells).groupBy("csv_id", "pos").agg(*_tallies(largest)), *largest)
 
 
 def describe_parts(rows: DataFrame, **largest: Column) -> tuple[DataFrame, DataFrame]:
     """In a single pass over ``scan_rows``: ``CsvTables.files``, and ``describe_columns`` of all as one table."""
     shape = ["csv_id", "header", "width", "fault", "misquoted"]
     cells = _with_shape(rows).select(*shape, "records", F.posexplode_outer("cells").alias("pos", "cell"))
-    grouped = cells.withColumn("cell", F.expr("if(header IS NULL, cell, NULL)")).groupBy(*shape, "pos")
+    grouped = _with_fits(cells.withColumn("cell", F.expr("if(header IS NULL, cell, NULL)"))).groupBy(*shape, "pos")
     profile = materialize(grouped.agg(F.expr("sum(if(pos = 0, records, 0)) AS records"), *_tallies(largest)))
 
     files, csv_id = _describe_files(profile), F.lit(0).alias("csv_id")
@@ -147,12 +149,30 @@ def describe_parts(rows: DataFrame, **largest: Column) -> tuple[DataFrame, DataF
     return files, _name_columns(whole, merged, *largest)
 
 
+def is_number() -> Column:
+    """For the measures of ``describe_columns`` and ``describe_parts``: whether the ``cell`` is a number."""
+    return F.col("fits").bitwiseAND(_TYPE_BITS["decimal"]) != 0
+
+
+def _with_fits(cells: DataFrame) -> DataFrame:
+    """Add ``fits``, the bits of the types that a ``cell`` fits. Its first byte or size rules out most patterns."""
+    cell = F.col("cell")
+    matches = {name: cell.rlike(rf"\A(?:{form})\z") for name, form in TYPE_PATTERNS.items()}
+    # The signs and digits lie between these two characters.
+    may_be_number = cell.between("+", ":")
+    fits = (
+        F.when(may_be_number & matches["integer"], _TYPE_BITS["integer"] | _TYPE_BITS["decimal"])
+        .when(may_be_number & matches["decimal"], _TYPE_BITS["decimal"])
+        .when((F.octet_length(cell) <= len("false")) & matches["boolean"], _TYPE_BITS["boolean"])
+        .when(cell.isNotNull(), 0)
+    )
+    return cells.withColumn("fits", fits)
+
+
 def _tallies(largest: dict[str, Column]) -> list[Column]:
     """Bit n of ``fits`` tells whether all cells fit the n-th of ``TYPE_PATTERNS``."""
-    forms = enumerate(TYPE_PATTERNS.values())
-    fits = sum(F.col("cell").rlike(rf"\A(?:{form})\z").cast("int") * (1 << bit) for bit, form in forms)
     maxima = (F.max(measure).alias(name) for name, measure in largest.items())
-    return [F.bit_and(fits).alias("fits"), F.count("cell").alias("filled"), *maxima]
+    return [F.bit_and("fits").alias("fits"), F.count("cell").alias("filled"), *maxima]
 
 
 def _name_columns(files: DataFrame, tallies: DataFrame, *measures: str) -> DataFrame:
@@ -174,4 +194,6 @@ def _cells(record: Column) -> Column:
         inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inside).otherwise(field))
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), value)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), value)
+    plain = F.transform(F.split(record, ","), lambda field: F.when(field != "", field))
+    return F.when(record.contains('"'), quoted).otherwise(plain)

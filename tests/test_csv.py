@@ -215,3 +215,34 @@ def test_wide_cells_are_padded_in_one_piece(spark):
         lines = {row.line_no: row.line_text for row in render_markdown(tables).collect()}
     assert (lines[3], lines[4]) == (f"| {'é' * 5000} |    1 |", f"| {'ü b':<5000} | 1234 |")
     assert plans and not any(re.search(r"\b[lr]pad\(", plan) for plan in plans)
+
+
+def test_a_cell_is_typed_once(spark):
+    text = "n,ok\n1.50,tRUE\nNA,"
+    tables = csv_tables.parse_csv(spark.createDataFrame([(1, text)], "csv_id BIGINT, csv_text STRING"))
+    with executed_plans(spark) as plans:
+        lines = {row.line_no: row.line_text for row in render_markdown(tables).collect()}
+    assert (lines[3], lines[4]) == ("| 1.5 | True |", "| nan | nan  |")
+    steps = [step for plan in plans for step in plan.splitlines()]
+    assert max(step.count(csv_tables.TYPE_PATTERNS["decimal"]) for step in steps) == 1
+    assert not any("initcap" in step or step.startswith("Condition") and "transform(" in step for step in steps)
+
+
+def test_cells_at_the_edges_of_their_types(spark):
+    wholes = ["0", "00", "07", "1", "10", "99999", "100000", "999999", "1000000", "1234567"]
+    fractions = ["", ".", ".0", ".000000000", ".5", ".50", ".05", ".0001", ".00001", ".000123456", ".0001234567"]
+    fractions += [".12345", ".123456", ".1234560", ".9999995"]
+    cells = [sign + whole + fraction for sign in ("", "-", "+") for whole in wholes for fraction in fractions]
+    cells += ["+", "-", ".5", "/1", ":", "1:", "1.2.3", "1e3", " 1", "٣", "tRuE", "FALSE", "falſe", "truee", "t", ""]
+    texts = dict(enumerate(f"a,b\n{cell},\n{more}" for cell in cells for more in ("", ",x", f'"{cell}",","')))
+    tables = csv_tables.parse_csv(spark.createDataFrame(list(texts.items()), "csv_id BIGINT, csv_text STRING"))
+    expected = [(n, *line) for n, text in texts.items() for line in enumerate(csv_rules.markdown(text), start=1)]
+    assert bag(render_markdown(tables)) == bag(expected)
+
+
+def test_null_empty_and_repeated_texts(spark):
+    rows = [(1, "n\n07"), (1, "n\n07"), (2, None), (3, ""), (None, "n\n1")]
+    tables = csv_tables.parse_csv(spark.createDataFrame(rows, "csv_id BIGINT, csv_text STRING"))
+    heads = [(csv_id, *line) for csv_id in (1, None) for line in ((1, "|   n |"), (2, "|----:|"))]
+    assert bag(render_markdown(tables)) == bag(heads + [(1, 3, "|   7 |")] * 2)
+    assert dict(tables.unreadable.collect()) == {2: "the text is not UTF-8", 3: "there is no header"}
