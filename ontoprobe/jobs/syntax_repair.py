@@ -10,13 +10,13 @@ from ontoprobe.functions.columns import translate
 from ontoprobe.functions.media import media_type, registered_syntax
 from ontoprobe.operators.audit import Responses, accept_position
 from ontoprobe.operators.flat_map import flat_map
-from ontoprobe.operators.inspection import ingest_staged, inspect_staged, stage_responses
+from ontoprobe.operators.inspection import ParsedDocuments, ingest_staged, inspect_staged, stage_responses
 from ontoprobe.operators.scratch import materialize, scratch_path
 from ontoprobe.readers.documents import stage_by_syntax
 from ontoprobe.readers.files import read_document_files
-from ontoprobe.session import shuffle_partitions
+from ontoprobe.session import overriding, shuffle_partitions
 from ontoprobe.sinks.output import write_table
-from ontoprobe.sinks.rdf_text import write_graphs
+from ontoprobe.sinks.rdf_text import is_large, write_graphs
 from ontoprobe.sources.folders import list_folder
 from ontoprobe.storage import file_sha256, read_chunks, write_chunks
 
@@ -45,8 +45,8 @@ def fill_missing_syntaxes(responses: Responses, output: str, contexts: DataFrame
 
     wanted = gaps.select("doc_id", "rdf_format", "triple_count").distinct()
     wanted = materialize(wanted.withColumn("file_path", _named(F.hex("doc_id"))))
-    triples = materialize(parsed.statements(wanted).where("g IS NULL"))
-    drafts, refused = write_graphs(triples, wanted, scratch_path(spark, "drafts"))
+    triples = _source_triples(parsed, wanted)
+    drafts, refused = write_graphs(triples, wanted, scratch_path(spark, "drafts"), F.col("in_large_graph"))
     verdicts = _checked(materialize(drafts)).unionByName(refused, allowMissingColumns=True)
 
     repairs = gaps.join(verdicts.select("doc_id", "rdf_format", "uri", "reason"), ["doc_id", "rdf_format"])
@@ -75,6 +75,15 @@ def _gaps(probes: DataFrame) -> DataFrame:
     )
 
 
+def _source_triples(parsed: ParsedDocuments, wanted: DataFrame) -> DataFrame:
+    """Store the triples of the wanted documents, with those ``in_large_graph`` apart so that they can be read alone."""
+    sources = wanted.withColumn("in_large_graph", is_large("triple_count"))
+    triples = parsed.statements(sources, "in_large_graph").where("g IS NULL")
+    # With more writers than folders, a task streams its rows to them instead of sorting them first.
+    with overriding(wanted.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
+        return materialize(triples, partition_by=["in_large_graph"])
+
+
 def _checked(drafts: DataFrame) -> DataFrame:
     """Parse each draft, and add the ``reason`` why it must not be published, or null."""
     files = drafts.selectExpr("file_path AS doc_id", "rdf_format", "uri AS base_iri", "uri", "size")

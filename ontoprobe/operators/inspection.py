@@ -36,16 +36,19 @@ class ParsedDocuments(NamedTuple):
     status: DataFrame
     """As in ``Ingested``."""
 
-    def statements(self, documents: DataFrame | None = None) -> DataFrame:
-        """As in ``Ingested``, for all documents or for those that a stored table names by ``doc_id``."""
+    def statements(self, documents: DataFrame | None = None, *per_document: str) -> DataFrame:
+        """As in ``Ingested``, for all documents or for those that a stored table names by ``doc_id``.
+
+        The statements also get the ``per_document`` columns of that table, which have one value for each document.
+        """
         if documents is None:
             kept = valid_statements(self.rows, self.errors)
         else:
             # Invalid documents leave the list instead, so the statements meet a single join. It is between stored
             # tables, where adaptive execution splits a large document.
-            valid = materialize(valid_statements(documents.select("doc_id"), self.errors).distinct())
-            kept = self.rows.join(valid, "doc_id", "left_semi")
-        return kept.select("doc_id", "stmt_pos", *TRIPLE, "g")
+            valid = materialize(valid_statements(documents.select("doc_id", *per_document), self.errors).distinct())
+            kept = self.rows.join(valid, "doc_id")
+        return kept.select("doc_id", "stmt_pos", *TRIPLE, "g", *per_document)
 
 
 def is_success() -> Column:

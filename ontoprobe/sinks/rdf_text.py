@@ -55,23 +55,29 @@ class WrittenGraphs(NamedTuple):
     """The others, with the ``reason`` why their syntax cannot express the graph."""
 
 
-def write_graphs(triples: DataFrame, wanted: DataFrame, folder: str) -> WrittenGraphs:
+def write_graphs(
+    triples: DataFrame, wanted: DataFrame, folder: str, in_large_graph: Column | None = None
+) -> WrittenGraphs:
     """Write one file for each stored row of ``doc_id``, ``rdf_format`` and ``file_path``, in place of an earlier one.
 
     ``triples`` is a stored table with the columns of the quads table, whose ``stmt_pos`` orders the subjects. Blank
     nodes get new labels. A document without triples gives a valid file of an empty graph.
+
+    A caller that has counted the graphs can tell by ``in_large_graph`` whether a triple's graph ``is_large``. The other
+    triples are then not searched for large subjects.
     """
     is_xml = F.col("rdf_format").eqNullSafe("xml")
     any_xml, any_other = wanted.select(F.bool_or(is_xml), F.bool_or(~is_xml)).first()
     in_xml, elsewhere = obstacle("xml") if any_xml else null_text(), obstacle("nt") if any_other else null_text()
     obstacles = {"in_xml": in_xml, "elsewhere": elsewhere}
-    descriptions = _descriptions(triples, obstacles)
+    descriptions = _descriptions(triples, obstacles, in_large_graph)
     graphs = descriptions.groupBy("doc_id").agg(F.min("place").alias("first_place"), *map(_least, obstacles))
     reason = "if(rdf_format = 'xml', in_xml, elsewhere) AS reason"
     judged = materialize(wanted.join(graphs, "doc_id", "left").selectExpr(*wanted.columns, "first_place", reason))
 
     writable = judged.where("reason IS NULL").drop("reason")
-    bodies = join_lookup(descriptions.drop(*obstacles), writable, "doc_id")
+    # Both tables are stored, so adaptive execution splits a large document without a pass to find it.
+    bodies = descriptions.drop(*obstacles).join(writable, "doc_id")
     head, tail = (translate(F.col("rdf_format"), {name: ends[n] for name, ends in _FRAMES.items()}) for n in (0, 1))
     frames = writable.select("file_path", F.posexplode(F.array(head, F.lit(None), tail)).alias("section", "frame"))
     rows = bodies.withColumn("section", F.lit(1)).unionByName(frames.dropna(), allowMissingColumns=True)
@@ -81,6 +87,11 @@ def write_graphs(triples: DataFrame, wanted: DataFrame, folder: str) -> WrittenG
     return WrittenGraphs(written.drop("first_place"), refused.drop("first_place"))
 
 
+def is_large(triple_count: str) -> Column:
+    """Whether a graph or subject has more triples than one description holds."""
+    return F.col(triple_count) > TRIPLES_PER_DESCRIPTION
+
+
 def obstacle(syntax: str) -> Column:
     """Why a syntax cannot state the triple of a row, or null. Only RDF/XML differs from the others."""
     iris = F.expr("if(s_kind = 'iri', s, NULL)"), "p", F.expr("if(o_kind = 'iri', o, NULL)"), "o_datatype"
@@ -109,13 +120,14 @@ def quoted(text: Column) -> Column:
     return F.concat(F.lit('"'), _escaped(text, _STRING_ESCAPES), F.lit('"'))
 
 
-def _descriptions(triples: DataFrame, obstacles: dict[str, Column]) -> DataFrame:
+def _descriptions(triples: DataFrame, obstacles: dict[str, Column], in_large_graph: Column | None) -> DataFrame:
     """The ``values`` of each subject, types first and then by predicate, and its ``place`` in the document.
 
     The same pass finds the least of each of the ``obstacles`` among those triples.
     """
     subject = ["doc_id", "s", "s_kind"]
-    large = materialize(triples.groupBy(*subject).count().where(F.col("count") > TRIPLES_PER_DESCRIPTION))
+    searched = triples if in_large_graph is None else triples.where(in_large_graph)
+    large = materialize(searched.groupBy(*subject).count().where(is_large("count")))
     share = F.expr(f"coalesce(pmod(xxhash64(p, o), count DIV {TRIPLES_PER_DESCRIPTION} + 1), 0) AS share")
     labels = {end: F.expr(f"if({end}_kind = 'bnode', concat('_:b', hex({end})), {end})") for end in "so"}
     value = F.struct(F.col("p") != RDF + "type", "p", "o", "o_kind", "o_datatype", "o_lang")

@@ -119,10 +119,27 @@ def test_no_table_of_statements_is_read_more_than_twice(spark, tmp_path, configu
     data_dir = write_tables(tmp_path, exchanges=exchanges, iri_lines=[(1, HOST + "a")])
     with executed_plans(spark) as plans:
         assert [row.triple_count for row in fill_missing_syntaxes(spark, data_dir).collect()] == [50] * 5
-    stored = {table for plan in plans for table in re.findall(r"(table-\w+), false, Parquet, .*\bo_kind, ", plan)}
+    written = r"(table-\w+), false, (?:\[\S+\], )?Parquet, .*\bo_kind, "
+    stored = {table for plan in plans for table in re.findall(written, plan)}
     assert [sum(f"{table}]\n" in plan for plan in plans) for table in stored] == [2, 2]
 
 
+def test_only_large_graphs_are_read_again_to_count_their_keys(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", 100)
+    configure("spark.sql.maxMetadataStringLength", 2000)
+    monkeypatch.setattr(rdf_text, "TRIPLES_PER_DESCRIPTION", 20)
+    bodies = {str(size): "".join(f"<a:s> <a:p> {n} ." for n in range(size)) * 2 for size in (0, 20, 21)}
+    exchanges = served(*((path, TURTLE, TURTLE, body) for path, body in bodies.items()))
+    data_dir = write_tables(tmp_path, exchanges=exchanges, iri_lines=enumerate(HOST + path for path in bodies))
+    with executed_plans(spark) as plans:
+        rows = fill_missing_syntaxes(spark, data_dir).collect()
+    descriptions = {row.triple_count: row.file_text.count("<a:s>") for row in rows if row.accept_header == N3}
+    assert descriptions == {0: 0, 20: 1, 21: 2}
+    assert sum(bool(re.search(r"PartitionFilters: .*in_large_graph", plan)) for plan in plans) == 1
+    (stored,) = {table for plan in plans for table in re.findall(r"(table-\w+), false, Parquet, .*\bvalues, ", plan)}
+    assert sum(f"{stored}]\n" in plan for plan in plans) == 2
+
+
 def test_null_and_repeated_iris(spark, tmp_path):
     web = RecordedWeb(frame(spark, "exchanges", served(("a", TURTLE, TURTLE, "<a:s> <a:p> <a:o> ."))))
     iris = frame(spark, "iri STRING", [(HOST + "a",), (HOST + "a",), (HOST + "a#",), (None,)])
