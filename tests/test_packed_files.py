@@ -15,6 +15,7 @@ from ontoprobe import csv_to_markdown
 from ontoprobe.jobs.csv_folder import report_csv_folder
 from ontoprobe.jobs.rdf_folder import ingest_folder, load_dumps
 from ontoprobe.sources import folders, packed_files
+from ontoprobe.sources.csv_tables import TYPE_PATTERNS
 from ontoprobe.sources.folders import list_folder
 from ontoprobe.sources.packed_files import PACKINGS, unpack_files
 from ontoprobe.storage import read_chunks
@@ -80,6 +81,18 @@ def test_a_packed_file_is_parsed_twice_for_its_report(spark, tmp_path):
     assert sum("regexp_extract_all" in plan for plan in plans) == 2
 
 
+def test_the_cells_of_packed_files_are_typed_once(spark, tmp_path):
+    text = 'n,ok,note\n1.50,tRUE,"a,b"\n1.50,tRUE,"a,b"\nNA\n,,\n-007,false,x'
+    texts = {"odd.csv.gz": text, "header.csv.gz": "n", "empty.csv.gz": ""}
+    folder = write_files(tmp_path / "in", {name: gzip.compress(text.encode()) for name, text in texts.items()})
+    with executed_plans(spark) as plans:
+        reports = report_csv_folder(spark, folder, str(tmp_path / "out"))
+    expected = [(name, *line) for name, text in texts.items() for line in enumerate(csv_rules.markdown(text), 1)]
+    assert bag(reports.lines) == bag(expected)
+    assert dict(reports.unreadable.collect()) == {"empty.csv.gz": "there is no header"}
+    assert max(step.count(TYPE_PATTERNS["decimal"]) for plan in plans for step in plan.splitlines()) == 1
+
+
 def test_damage_is_never_taken_for_a_shorter_file(spark, tmp_path):
     data, files = TEXT.encode(), {}
     for packing in PACKINGS:
